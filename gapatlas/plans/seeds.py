@@ -1,0 +1,23 @@
+"""Loading the hand-kept CSV seeds into typed tables."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from gapatlas.sources.csv_files import check_header, read_csv
+from gapatlas.sources.schemas import SCHEMAS
+from gapatlas.sources.warehouse import Warehouse
+
+SEEDS = ("brand_rules", "country_units", "brand_totals", "franchisees")
+
+
+def load_seeds(seed_dir: str, warehouse: Warehouse, names: Sequence[str] = SEEDS) -> dict[str, DataFrame]:
+    """Replace each seed's table with the rows of ``seed_dir/<name>.csv``.
+
+    All headers are checked before anything is written. A cell that does not fit its type fails the
+    load and leaves that table as it was.
+    """
+    paths = {name: f"{seed_dir}/{name}.csv" for name in names}
+    for name, path in paths.items():
+        check_header(warehouse.spark, path, SCHEMAS[name])
+    return {name: warehouse.replace(name, read_csv(warehouse.spark, path, SCHEMAS[name])) for name, path in paths.items()}
