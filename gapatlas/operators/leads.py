@@ -30,17 +30,13 @@ def warm_franchisees(franchisees: DataFrame) -> DataFrame:
     )
 
 
-def qualify_leads(
-    franchisees: DataFrame, whitespace: DataFrame, footprint: DataFrame, countries: Countries
-) -> DataFrame:
+def qualify_leads(franchisees: DataFrame, valued_markets: DataFrame, countries: Countries) -> DataFrame:
     """Give every franchisee row its warmth, its market's gap and the kind of sales play.
 
     Each franchisee of a market is offered the whole gap. Where no count is published the gap is
     unknown, never zero.
     """
-    markets = whitespace.select(*MARKET, "external_units", "gap_units", "value_25pct").join(
-        footprint.select(*MARKET, "internal_stores"), MARKET, "full"
-    )
+    markets = valued_markets.select(*MARKET, "external_units", "internal_stores", "gap_units", "value_25pct")
     warm = warm_franchisees(franchisees).selectExpr("*", "true AS is_client")
     leads = lookup(lookup(countries.with_region(franchisees), warm, "operator_name"), markets, MARKET)
     return leads.selectExpr(

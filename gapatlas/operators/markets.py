@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gapatlas.functions.money import AMOUNT, rounded_quotient
 from gapatlas.operators.countries import Countries
 from gapatlas.operators.evidence import PROVENANCE
-from gapatlas.operators.revenue import blended_benchmark
+from gapatlas.operators.joins import union_all
 
 MARKET = ["merchant", "country"]
 GAP_KINDS = ("NEW_COUNTRY", "WIN_BACK", "DEPTH")
@@ -26,42 +26,57 @@ _SERVED_FIGURES = {
 }
 
 
-def with_benchmark(markets: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Add the benchmark to value a market by, as ``ttm_revenue`` over ``revenue_stores``.
+def market_positions(published: DataFrame, footprint: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """One row per market that is published, served or earning, with the benchmark to value it by.
 
-    It is the market's own, even if zero or negative, and otherwise the merchant's blend.
+    That benchmark, ``ttm_revenue`` over ``revenue_stores``, is the market's own even if zero or
+    negative, and otherwise the merchant's over all its markets: a ratio of sums.
+
+    The inputs have one row per merchant and country, so lining them up by merchant in a single
+    shuffle replaces five joins and computes each input once.
     """
-    own = benchmark.selectExpr(*MARKET, "ttm_revenue AS own_revenue", "revenue_stores AS own_stores")
-    blend = blended_benchmark(benchmark).select("merchant", "ttm_revenue", "revenue_stores")
+    rows = union_all(
+        [
+            published.select(*MARKET, "external_units", *PROVENANCE),
+            footprint.select(*MARKET, "vertical", "internal_stores", "former_stores"),
+            benchmark.select(*MARKET, "ttm_revenue", "revenue_stores"),
+        ]
+    )
+    merchant = "OVER (PARTITION BY merchant)"
     return (
-        markets.join(own, MARKET, "left")
-        .join(blend, "merchant", "left")
+        rows.repartition("merchant")
+        .groupBy(*MARKET)
+        .agg(*(F.expr(f"max({column}) AS {column}") for column in rows.columns if column not in MARKET))
         .selectExpr(
-            *markets.columns,
-            "coalesce(own_revenue, ttm_revenue) AS ttm_revenue",
-            "coalesce(own_stores, revenue_stores) AS revenue_stores",
-            "if(own_stores IS NULL, 'MERCHANT_BLENDED', 'COUNTRY_REALISED') AS benchmark_basis",
+            *MARKET,
+            f"max(vertical) {merchant} AS vertical",
+            "external_units",
+            "coalesce(internal_stores, 0) AS internal_stores",
+            "coalesce(former_stores, 0) AS former_stores",
+            f"coalesce(ttm_revenue, sum(ttm_revenue) {merchant}) AS ttm_revenue",
+            f"coalesce(revenue_stores, sum(revenue_stores) {merchant}) AS revenue_stores",
+            "if(revenue_stores IS NULL, 'MERCHANT_BLENDED', 'COUNTRY_REALISED') AS benchmark_basis",
+            *PROVENANCE,
         )
     )
 
 
-def country_whitespace(
-    published: DataFrame, footprint: DataFrame, benchmark: DataFrame, countries: Countries
-) -> DataFrame:
-    """The unserved units of every published market, valued under each capture scenario."""
-    verticals = footprint.select("merchant", "vertical").distinct()
-    gaps = (
-        published.join(footprint.select(*MARKET, "internal_stores", "former_stores"), MARKET, "left")
-        .fillna(0, ["internal_stores", "former_stores"])
-        .selectExpr("*", "greatest(external_units - internal_stores, 0) AS gap_units")
+def value_gaps(positions: DataFrame) -> DataFrame:
+    """Add ``gap_units`` and their value under each capture scenario; unknown where nothing is published."""
+    gaps = positions.selectExpr("*", "external_units - least(internal_stores, external_units) AS gap_units")
+    return gaps.withColumns(
+        {
+            column: rounded_quotient(f"ttm_revenue * gap_units * {percent}", "revenue_stores * 100")
+            for percent, column in CAPTURE_SCENARIOS.items()
+        }
     )
-    values = {
-        column: rounded_quotient(f"ttm_revenue * gap_units * {percent}", "revenue_stores * 100")
-        for percent, column in CAPTURE_SCENARIOS.items()
-    }
+
+
+def country_whitespace(valued: DataFrame, countries: Countries) -> DataFrame:
+    """The whitespace mart: every published market of ``value_gaps``, with or without a gap."""
     return (
-        countries.with_region(with_benchmark(gaps, benchmark).join(verticals, "merchant", "left"))
-        .withColumns({**values, "cents_per_store": rounded_quotient("ttm_revenue * 100", "revenue_stores")})
+        countries.with_region(valued.where("external_units IS NOT NULL"))
+        .withColumn("cents_per_store", rounded_quotient("ttm_revenue * 100", "revenue_stores"))
         .selectExpr(
             "merchant",
             "vertical",
@@ -77,7 +92,7 @@ def country_whitespace(
                     ELSE 'NEW_COUNTRY' END AS gap_kind""",
             f"CAST(cents_per_store * 0.01 AS {AMOUNT}) AS benchmark_per_store",
             "benchmark_basis",
-            *values,
+            *CAPTURE_SCENARIOS.values(),
             *PROVENANCE,
         )
     )
@@ -136,10 +151,10 @@ def merchant_coverage(brand_totals: DataFrame, footprint: DataFrame, published:
 
 
 def whitespace_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The markets that are in only one of two whitespace tables, or whose published units differ."""
+    """The markets whose published units differ between two ``value_gaps`` tables, or are in just one."""
 
-    def side(whitespace: DataFrame, name: str) -> DataFrame:
-        return whitespace.selectExpr(
+    def side(valued: DataFrame, name: str) -> DataFrame:
+        return valued.selectExpr(
             *MARKET, f"external_units AS units_{name}", f"gap_units AS gap_{name}", f"value_25pct AS value_{name}"
         )
 

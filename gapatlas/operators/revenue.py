@@ -18,13 +18,16 @@ TRAILING_MONTHS = 12
 REVENUE_PER_STORE = "CAST(ttm_revenue AS double) / revenue_stores AS revenue_per_store"
 
 
-def latest_month(revenue: DataFrame) -> Column:
-    """The greatest ``datemonth`` of any outlet, as a scalar subquery that reaches the Parquet scan."""
-    return stage_revenue(revenue).selectExpr("max(datemonth)").scalar()
+def months_before_latest(revenue: DataFrame, months: int) -> Column:
+    """A date counted back from the greatest ``datemonth`` of any outlet.
+
+    It is a bare scalar subquery, so a filter on it reaches the Parquet scan like a constant.
+    """
+    return stage_revenue(revenue).select(F.add_months(F.max("datemonth"), -months)).scalar()
 
 
 def _in_window(revenue: DataFrame, months: int) -> Column:
-    return F.col("datemonth") > F.add_months(latest_month(revenue), -months)
+    return F.col("datemonth") > months_before_latest(revenue, months)
 
 
 def trailing_revenue(revenue: DataFrame, months: int = TRAILING_MONTHS) -> DataFrame:
@@ -120,7 +123,7 @@ def dormant_outlets(
             F.expr("sum(if(in_window, total_revenue, NULL)) AS revenue"),
         )
     )
-    is_recent = F.col("last_earned") > F.add_months(latest_month(revenue), -idle_months)
+    is_recent = F.col("last_earned") > months_before_latest(revenue, idle_months)
     return (
         served.join(activity, "uid", "left")
         .where(~is_recent.eqNullSafe(True))

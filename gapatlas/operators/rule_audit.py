@@ -22,6 +22,15 @@ def rule_hit_counts(staged: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def shared_locations(resolved: DataFrame) -> DataFrame:
+    """Each combination of merchants that the rules put at the same outlets, with how many of them."""
+    return (
+        resolved.where("is_shared_location")
+        .groupBy("merchants_at_location")
+        .agg(F.expr("count(DISTINCT merchant) AS merchant_count"), F.expr("count(DISTINCT uid) AS outlet_count"))
+    )
+
+
 def vetoed_claims(hits: DataFrame) -> DataFrame:
     """Each pool's claimed merchants, paired with every exclude rule that vetoes them there."""
     veto = "struct(merchant AS rule_merchant, match_mode, pattern, country_scope)"

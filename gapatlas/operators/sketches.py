@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapatlas.functions.money import AMOUNT
+from gapatlas.operators.joins import lookup
+from gapatlas.operators.markets import MARKET
 from gapatlas.operators.revenue import TRAILING_MONTHS, credit_to_merchants
 from gapatlas.operators.staging import stage_revenue
 
 # 2^14 HyperLogLog registers take about 8 kB and give a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
+QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
 
@@ -46,17 +50,21 @@ def estimate_earning_stores(sketches: DataFrame, months: int = TRAILING_MONTHS)
 
 
 def store_revenue_quantiles(stores: DataFrame) -> DataFrame:
-    """Low, median and high revenue per store in each market, which one giant outlet cannot distort."""
-    quantiles = F.percentile_approx("revenue", [0.1, 0.5, 0.9], QUANTILE_ACCURACY)
+    """Low, median and high revenue per store in each market, which one giant outlet cannot distort.
+
+    The sketch works on doubles, so each quantile is traced back to a store for its exact amount.
+    """
+    sketched = stores.groupBy(*MARKET).agg(
+        F.percentile_approx(F.expr("double(revenue)"), list(QUANTILES.values()), QUANTILE_ACCURACY).alias("near")
+    )
     return (
-        stores.groupBy("merchant", "country")
-        .agg(F.expr("count(*) AS revenue_stores"), quantiles.cast(f"array<{AMOUNT}>").alias("quantiles"))
-        .selectExpr(
-            "merchant",
-            "country",
-            "revenue_stores",
-            "quantiles[0] AS p10",
-            "quantiles[1] AS p50",
-            "quantiles[2] AS p90",
+        lookup(stores, sketched, MARKET, "inner")
+        .groupBy(*MARKET)
+        .agg(
+            F.expr("count(*) AS revenue_stores"),
+            *(
+                F.expr(f"CAST(min(if(double(revenue) = near[{index}], revenue, NULL)) AS {AMOUNT}) AS {name}")
+                for index, name in enumerate(QUANTILES)
+            ),
         )
     )

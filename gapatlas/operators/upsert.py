@@ -5,13 +5,15 @@ each key and cell, the last value proposed. That is an aggregate, so a key that
 times is reduced map-side and nothing needs replaying.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapatlas.errors import SchemaError
 from gapatlas.functions.text import composite_key, strip_white_space
 from gapatlas.operators.candidates import ENVELOPE, EvidenceKind
-from gapatlas.operators.joins import union_all
+from gapatlas.operators.joins import lookup, union_all
 from gapatlas.operators.ordering import with_previous
 
 ROW_ID = "entry_id"
@@ -28,7 +30,7 @@ def candidates_for(candidates: DataFrame, base: DataFrame, kind: EvidenceKind) -
     return candidates.where(F.col("kind") == kind.name).select("candidate_id", *cells)
 
 
-def keyed_text(rows: DataFrame, cells: list[str], kind: EvidenceKind) -> DataFrame:
+def _keyed_text(rows: DataFrame, cells: list[str], kind: EvidenceKind) -> DataFrame:
     """Cells as text, empty or absent ones null, and a ``_key`` that ignores case and padding."""
     others = [column for column in rows.columns if column not in cells]
     texts = (f"nullif(string({cell if cell in rows.columns else 'NULL'}), '') AS {cell}" for cell in cells)
@@ -36,57 +38,60 @@ def keyed_text(rows: DataFrame, cells: list[str], kind: EvidenceKind) -> DataFra
     return rows.selectExpr(*others, *texts).withColumns(parts).withColumn("_key", composite_key(*parts)).drop(*parts)
 
 
+def _keyed_base(base: DataFrame, kind: EvidenceKind) -> DataFrame:
+    """The row that candidates update has a null ``_slot``; each other row of its key has its own."""
+    keyed = _keyed_text(base, cells_of(base), kind)
+    targets = keyed.groupBy("_key").agg(F.max(kind.precedence).alias("_target"))
+    return lookup(keyed, targets, "_key").selectExpr(
+        "* EXCEPT (_target)",
+        f"if({kind.precedence} <=> _target, NULL, coalesce(string({kind.precedence}), '')) AS _slot",
+        "bigint(NULL) AS candidate_id",
+    )
+
+
 def _keyed_candidates(candidates: DataFrame, base: DataFrame, kind: EvidenceKind) -> DataFrame:
     foreign = [column for column in candidates.columns if column not in (*ENVELOPE, *cells_of(base))]
     if foreign:
         raise SchemaError(f"Candidates have the columns {foreign}, which {kind.name} lacks.")
-    return keyed_text(candidates, cells_of(base), kind)
+    keyed = _keyed_text(candidates, cells_of(base), kind)
+    return keyed.selectExpr("*", "string(NULL) AS _slot", f"bigint(NULL) AS {ROW_ID}")
 
 
-def _updatable_rows(keyed_base: DataFrame, kind: EvidenceKind, *figures: Column) -> DataFrame:
-    return keyed_base.groupBy("_key").agg(F.max(kind.precedence).alias("_target"), *figures)
+def _stamped(keyed: DataFrame, base: DataFrame) -> DataFrame:
+    stamp = "if({0} IS NULL, NULL, struct(candidate_id, {0} AS value)) AS {0}"
+    return keyed.selectExpr("_key", "_slot", *map(stamp.format, base.columns))
 
 
-def proposals(candidates: DataFrame, base: DataFrame, kind: EvidenceKind) -> DataFrame:
-    """Per key and cell, the last proposed value together with the ``candidate_id`` behind it."""
-    stamped = (
-        f"if({cell} IS NULL, NULL, struct(candidate_id, {cell} AS value)) AS {cell}" for cell in cells_of(base)
-    )
-    return latest_proposals(_keyed_candidates(candidates, base, kind).selectExpr("_key", *stamped))
+def stamped_base(base: DataFrame, kind: EvidenceKind) -> DataFrame:
+    """The base rows with each value stamped as older than any candidate."""
+    return _stamped(_keyed_base(base, kind), base)
 
 
-def latest_proposals(proposed: DataFrame) -> DataFrame:
-    """Reduce any union of ``proposals`` to one row per key. Order and repeats do not matter."""
-    cells = [column for column in proposed.columns if column != "_key"]
-    return proposed.groupBy("_key").agg(*(F.expr(f"max({cell}) AS {cell}") for cell in cells))
+def stamped_candidates(candidates: DataFrame, base: DataFrame, kind: EvidenceKind) -> DataFrame:
+    """Candidates with each value stamped with its ``candidate_id``. A column the base lacks is refused."""
+    return _stamped(_keyed_candidates(candidates, base, kind), base)
 
 
-def apply_proposals(base: DataFrame, proposed: DataFrame, kind: EvidenceKind) -> DataFrame:
-    """The base table, as text, with the proposals applied. New keys are added without an id."""
-    cells = cells_of(base)
-    keyed = keyed_text(base, cells, kind)
-    # Each proposal is addressed to a single row, so a key that the base repeats cannot skew the join.
-    addressed = proposed.join(_updatable_rows(keyed, kind), "_key", "left").selectExpr(
-        "_key AS _proposed_key", "_target", *(f"{cell}.value AS _new_{cell}" for cell in cells)
-    )
-    merged = keyed.join(addressed, F.expr(f"_key = _proposed_key AND {kind.precedence} <=> _target"), "full")
-    return merged.selectExpr(
-        *(f"coalesce(_new_{column}, {column}) AS {column}" if column in cells else column for column in base.columns)
-    )
+def newest_values(stamped: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Merge stamped rows, keeping the stamps. Neither order nor repeats affect the result."""
+    return stamped.groupBy("_key", "_slot").agg(*(F.expr(f"max({column}) AS {column}") for column in columns))
+
+
+def unstamped(stamped: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The plain values of stamped rows."""
+    return stamped.selectExpr(*(f"{column}.value AS {column}" for column in columns))
 
 
 def upsert(base: DataFrame, candidates: DataFrame, kind: EvidenceKind) -> DataFrame:
-    """Merge candidates into ``base`` in ``candidate_id`` order. A column it lacks is refused."""
-    return apply_proposals(base, proposals(candidates, base, kind), kind)
+    """The base table, as text, after the candidates. New keys are added without an id."""
+    rows = stamped_base(base, kind).unionByName(stamped_candidates(candidates, base, kind))
+    return unstamped(newest_values(rows, base.columns), base.columns)
 
 
 def upsert_steps(base: DataFrame, candidates: DataFrame, kind: EvidenceKind) -> DataFrame:
     """Each key's updatable base row, with a null ``candidate_id``, and its candidates."""
-    cells = cells_of(base)
-    row = F.expr(f"max_by(struct({', '.join(cells)}), struct({kind.precedence})) AS row")
-    start = _updatable_rows(keyed_text(base, cells, kind), kind, row).select("_key", "row.*")
-    steps = union_all([start, _keyed_candidates(candidates, base, kind).select("_key", "candidate_id", *cells)])
-    return steps.withColumns({"kind": F.lit(kind.name), "_key": F.concat(F.lit(kind.name), "_key")})
+    steps = union_all([_keyed_base(base, kind).where("_slot IS NULL"), _keyed_candidates(candidates, base, kind)])
+    return steps.selectExpr(f"'{kind.name}' AS kind", f"'{kind.name}' || _key AS _key", "candidate_id", *cells_of(base))
 
 
 def upsert_outcomes(steps: DataFrame) -> DataFrame:

@@ -128,3 +128,8 @@ def weekly_tests() -> dict[str, list[Check]]:
 def offences(models: Models, checks: Sequence[Check]) -> DataFrame:
     """All offending rows of one test."""
     return union_all(check.offences(models) for check in checks)
+
+
+def passes(models: Models, table: str, tests: Mapping[str, Sequence[Check]]) -> bool:
+    """Whether a table passes every test that looks at it."""
+    return all(check.offences(models).isEmpty() for test in tests.values() for check in test if check.table == table)

@@ -1,12 +1,12 @@
 """Keeping the stored history of merchant coverage."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapatlas.functions.instants import instant
+from gapatlas.functions.instants import in_utc, instant
 from gapatlas.operators.footprint import internal_footprint
 from gapatlas.operators.history import COVERAGE_HISTORY_COLUMNS, extend_coverage_history
 from gapatlas.operators.joins import union_all
@@ -25,13 +25,22 @@ def record_coverage(warehouse: Warehouse, coverage: DataFrame, run_time: datetim
     return warehouse.replace(TABLE, extend_coverage_history(history, coverage, run_time))
 
 
+def _last_change(warehouse: Warehouse) -> datetime:
+    newest = warehouse.read(TABLE).agg(F.max("valid_from")).first()[0] if warehouse.has(TABLE) else None
+    return newest.astimezone(UTC) if newest else datetime.min.replace(tzinfo=UTC)
+
+
 def replay_coverage(models: Models, past_runs: Sequence[datetime]) -> DataFrame:
     """Record the coverage that builds at ``past_runs`` would have seen, and then today's.
 
-    A past run sees the records loaded before it. Records are staged and matched only once.
+    A past run sees the records loaded before it. Runs that the stored history has already passed are
+    left out, so a stopped replay can be started again. Records are staged and matched only once.
     """
     models.share("staged_outlets", "rule_hits")
-    runs = {run: F.col("loaded_at") < instant(run) for run in sorted(past_runs)}
+    recorded_until = _last_change(models.warehouse)
+    runs = {
+        run: F.col("loaded_at") < instant(run) for run in sorted(map(in_utc, past_runs)) if run > recorded_until
+    }
     runs[models.settings.run_time] = F.lit(True)
 
     def coverage_at(run: datetime) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gapatlas.operators import dashboard
 from gapatlas.operators.dashboard import View
 from gapatlas.plans.models import MARTS
+from gapatlas.sources.concurrency import for_each
 from gapatlas.sources.csv_files import read_csv, write_csv
 from gapatlas.sources.warehouse import Warehouse
 
@@ -35,7 +36,8 @@ def export_downloads(warehouse: Warehouse, downloads: Warehouse, view: View) ->
         "leads": dashboard.leads_shown(leads, coverage, view).orderBy("priority_rank"),
         "source_catalog": dashboard.source_catalog(coverage, whitespace).orderBy("position"),
     }
-    return {
-        name: read_csv(downloads.spark, downloads.save_files(name, partial(write_csv, rows)), rows.schema)
-        for name, rows in views.items()
-    }
+
+    def export(name: str, rows: DataFrame) -> DataFrame:
+        return read_csv(downloads.spark, downloads.save_files(name, partial(write_csv, rows)), rows.schema)
+
+    return for_each(downloads.spark, views, export)

@@ -88,6 +88,6 @@ def preview_refresh(models: Models) -> DataFrame:
     base = models.inputs.as_stored(COUNTRY_UNITS.name)
     merged = upsert.upsert(base, upsert.candidates_for(_accepted(models.inputs), base, COUNTRY_UNITS), COUNTRY_UNITS)
     published = evidence.published_markets(models.admitted_evidence(with_declared_types(COUNTRY_UNITS.name, merged)))
-    before = models.country_whitespace
-    after = markets.country_whitespace(published, models.internal_footprint, models.value_benchmark, models.countries)
-    return markets.whitespace_changes(before, after)
+    models.share_market_figures()
+    after = markets.market_positions(published, models.internal_footprint, models.value_benchmark)
+    return markets.whitespace_changes(models.valued_markets, markets.value_gaps(after))

@@ -1,5 +1,6 @@
 """How each derived table is made from the inputs and from the other derived tables."""
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from gapatlas.operators import (
     estate,
     evidence,
     footprint,
+    history,
     leads,
     locations,
     locators,
@@ -23,6 +25,7 @@ from gapatlas.operators import (
 )
 from gapatlas.operators.countries import Countries
 from gapatlas.settings import DEFAULTS, Settings
+from gapatlas.sources.concurrency import for_each
 from gapatlas.sources.inputs import Inputs
 from gapatlas.sources.schemas import SCHEMAS
 from gapatlas.sources.scratch import materialize
@@ -30,6 +33,25 @@ from gapatlas.sources.warehouse import Warehouse
 
 MARTS = ("merchant_coverage", "country_whitespace", "franchisee_leads")
 
+# What the aggregates need of a resolved record. Its long free-text columns stay behind.
+_SERVED_COLUMNS = (
+    "merchant",
+    "vertical",
+    "uid",
+    "account_id",
+    "account_vertical",
+    "data_source",
+    "country",
+    "city",
+    "store",
+    "opportunity_id",
+    "is_shared_location",
+    "is_decommissioned",
+)
+
+# Once the first table is stored it serves as the second too, which is just some of its columns.
+_ALSO_SERVES_AS = {"brand_resolution": "served_outlets", "franchisee_leads": "qualified_leads"}
+
 
 class Models:
     """The derived tables of one run, as attributes.
@@ -55,26 +77,31 @@ class Models:
         """An input or a derived table by name."""
         return self.inputs[name] if name in SCHEMAS else getattr(self, name)
 
-    def publish(self, name: str) -> DataFrame:
-        """Replace the warehouse table of that name with this run's rows, and read them back."""
-        return self._keep(name, self.warehouse.replace(name, getattr(self, name)))
+    def publish(self, *names: str) -> DataFrame:
+        """Replace the warehouse tables of these names, side by side, and read the first one back."""
+        self._keep(self.warehouse.replace_all({name: self.table(name) for name in names}))
+        return self.table(names[0])
 
     def publish_marts(self) -> None:
         """Publish the three marts that the dashboard and the monitor read."""
-        self.share("brand_resolution", "internal_footprint")
-        for name in MARTS:
-            self.publish(name)
+        self.share_market_figures()
+        self.publish(*MARTS)
 
     def share(self, *names: str) -> None:
-        """Compute these tables once, in this order, because several readers are about to need them."""
-        for name in names:
-            if name not in self._stored:
-                self._keep(name, materialize(getattr(self, name)))
+        """Compute these tables once, side by side, because several readers are about to need them."""
+        pending = {name: self.table(name) for name in names if name not in self._stored}
+        self._keep(for_each(self.inputs.spark, pending, lambda _, table: materialize(table)))
+
+    def share_market_figures(self) -> None:
+        """Reduce the large inputs to one row per market, after which every mart is cheap."""
+        self.share("served_outlets", "published_markets")
+        self.share("internal_footprint", "value_benchmark")
 
-    def _keep(self, name: str, stored: DataFrame) -> DataFrame:
-        setattr(self, name, stored)
-        self._stored.add(name)
-        return stored
+    def _keep(self, stored: Mapping[str, DataFrame]) -> None:
+        for name, table in stored.items():
+            for role in {name, _ALSO_SERVES_AS.get(name, name)}:
+                setattr(self, role, table)
+                self._stored.add(role)
 
     # What the provider serves
 
@@ -94,13 +121,21 @@ class Models:
     def brand_resolution(self) -> DataFrame:
         return resolution.resolve_brands(self.staged_outlets, self.inputs["brand_rules"])
 
+    @cached_property
+    def served_outlets(self) -> DataFrame:
+        return self.brand_resolution.selectExpr(*_SERVED_COLUMNS)
+
+    @cached_property
+    def rule_problems(self) -> DataFrame:
+        return resolution.rule_problems(self.inputs["brand_rules"])
+
     @cached_property
     def pattern_tagging(self) -> DataFrame:
         return resolution.tag_by_brand(self.inputs["outlets"], self.inputs["brand_rules"])
 
     @cached_property
     def internal_footprint(self) -> DataFrame:
-        return footprint.internal_footprint(self.brand_resolution)
+        return footprint.internal_footprint(self.served_outlets)
 
     # What it earns
 
@@ -114,7 +149,7 @@ class Models:
 
     @cached_property
     def store_revenue(self) -> DataFrame:
-        return revenue.store_revenue(self.trailing_revenue, self.brand_resolution, self.countries)
+        return revenue.store_revenue(self.trailing_revenue, self.served_outlets, self.countries)
 
     @cached_property
     def value_benchmark(self) -> DataFrame:
@@ -155,18 +190,24 @@ class Models:
         return markets.merchant_coverage(self.inputs["brand_totals"], self.internal_footprint, self.published_markets)
 
     @cached_property
-    def country_whitespace(self) -> DataFrame:
-        self.share("brand_resolution")
-        return markets.country_whitespace(
-            self.published_markets, self.internal_footprint, self.value_benchmark, self.countries
+    def coverage_history(self) -> DataFrame:
+        stored = self.warehouse.read("coverage_history") if self.warehouse.has("coverage_history") else None
+        return history.extend_coverage_history(stored, self.merchant_coverage, self.settings.run_time)
+
+    @cached_property
+    def valued_markets(self) -> DataFrame:
+        self.share("served_outlets")
+        return markets.value_gaps(
+            markets.market_positions(self.published_markets, self.internal_footprint, self.value_benchmark)
         )
 
+    @cached_property
+    def country_whitespace(self) -> DataFrame:
+        return markets.country_whitespace(self.valued_markets, self.countries)
+
     @cached_property
     def qualified_leads(self) -> DataFrame:
-        self.share("brand_resolution")
-        return leads.qualify_leads(
-            self.franchisee_evidence, self.country_whitespace, self.internal_footprint, self.countries
-        )
+        return leads.qualify_leads(self.franchisee_evidence, self.valued_markets, self.countries)
 
     @cached_property
     def franchisee_leads(self) -> DataFrame:
@@ -174,7 +215,7 @@ class Models:
 
     @cached_property
     def briefing_facts(self) -> DataFrame:
-        self.share("country_whitespace")
+        self.share_market_figures()
         return briefings.briefing_facts(self.merchant_coverage, self.country_whitespace, self.qualified_leads)
 
     @cached_property
@@ -186,7 +227,7 @@ class Models:
     @cached_property
     def gateway_volume(self) -> DataFrame:
         return payments.gateway_volume(
-            self.inputs["payment_volumes"], self.brand_resolution, self.settings.as_of, self.settings.lookback_months
+            self.inputs["payment_volumes"], self.served_outlets, self.settings.as_of, self.settings.lookback_months
         )
 
     @cached_property
@@ -197,9 +238,9 @@ class Models:
 
     @cached_property
     def internal_estate(self) -> DataFrame:
-        self.share("brand_resolution")
+        self.share("served_outlets")
         return estate.internal_estate(
-            self.brand_resolution,
+            self.served_outlets,
             self.inputs["store_master"],
             self.gateway_volume,
             self.settings.as_of,
@@ -208,22 +249,22 @@ class Models:
 
     @cached_property
     def estate_weights(self) -> DataFrame:
-        return estate.estate_weights(self.brand_resolution, self.inputs["store_master"])
+        return estate.estate_weights(self.served_outlets, self.inputs["store_master"])
 
     @cached_property
     def estate_totals(self) -> DataFrame:
-        self.share("brand_resolution")
+        self.share("served_outlets")
         return products.estate_totals(estate.estate_markets(self.estate_weights, self.gateway_volume), self.countries)
 
     @cached_property
     def product_eligibility(self) -> DataFrame:
         return products.product_eligibility(
-            self.brand_resolution, self.settings.product_families, self.settings.product_eligibility
+            self.served_outlets, self.settings.product_families, self.settings.product_eligibility
         )
 
     @cached_property
     def eligible_crosssell(self) -> DataFrame:
-        self.share("brand_resolution")
+        self.share("served_outlets")
         return products.eligible_crosssell(self.product_eligibility, self.estate_totals)
 
     # Discovered stores
@@ -239,11 +280,11 @@ class Models:
     @cached_property
     def fuzzy_location_match(self) -> DataFrame:
         self.share("discovered_locations")
-        return locations.match_locations(self.discovered_locations, self.brand_resolution)
+        return locations.match_locations(self.discovered_locations, self.served_outlets)
 
     @cached_property
     def location_gaps(self) -> DataFrame:
-        self.share("brand_resolution")
+        self.share("served_outlets", "discovered_locations")
         return locations.location_gaps(self.fuzzy_location_match, self.estate_weights, self.settings.gap_statuses)
 
     @cached_property
@@ -252,6 +293,6 @@ class Models:
         return crm.intelligence_report(
             self.location_gaps,
             self.eligible_crosssell,
-            crm.merchant_accounts(self.brand_resolution),
+            crm.merchant_accounts(self.served_outlets),
             crm.open_opportunities(self.inputs["crm_accounts"]),
         )

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from gapatlas.sources.concurrency import for_each
 from gapatlas.sources.csv_files import check_header, read_csv
 from gapatlas.sources.schemas import SCHEMAS
 from gapatlas.sources.warehouse import Warehouse
@@ -17,7 +18,6 @@ def load_seeds(seed_dir: str, warehouse: Warehouse, names: Sequence[str] = SEEDS
     All headers are checked before anything is written. A cell that does not fit its type fails the
     load and leaves that table as it was.
     """
-    paths = {name: f"{seed_dir}/{name}.csv" for name in names}
-    for name, path in paths.items():
-        check_header(warehouse.spark, path, SCHEMAS[name])
-    return {name: warehouse.replace(name, read_csv(warehouse.spark, path, SCHEMAS[name])) for name, path in paths.items()}
+    spark, paths = warehouse.spark, {name: f"{seed_dir}/{name}.csv" for name in names}
+    for_each(spark, paths, lambda name, path: check_header(spark, path, SCHEMAS[name]))
+    return warehouse.replace_all({name: read_csv(spark, path, SCHEMAS[name]) for name, path in paths.items()})

@@ -5,28 +5,24 @@ from pyspark.sql import functions as F
 
 from gapatlas.errors import QualityError
 from gapatlas.operators.joins import union_all
-from gapatlas.plans import checks, coverage_history
+from gapatlas.plans import checks
 from gapatlas.plans.models import Models
 
 INPUTS = ("outlets", "outlet_revenue", "franchisees", "brand_rules", "country_regions", "country_units", "brand_totals")
 
-# Everything that is built or tested, in build order, with what it is made from.
-LINEAGE = {
-    "brand_rules": (),
-    "brand_totals": (),
-    "staged_outlets": (),
-    "franchisee_evidence": (),
-    "external_footprint": (),
-    "brand_resolution": ("staged_outlets", "brand_rules"),
-    "internal_footprint": ("brand_resolution",),
-    "value_benchmark": ("brand_resolution",),
-    "merchant_coverage": ("brand_totals", "internal_footprint", "external_footprint"),
-    "country_whitespace": ("internal_footprint", "value_benchmark", "external_footprint"),
-    "franchisee_leads": ("franchisee_evidence", "country_whitespace"),
-    coverage_history.TABLE: ("merchant_coverage",),
-    "merchant_briefings": ("merchant_coverage", "franchisee_leads"),
-}
-TESTED_ONLY = ("brand_rules", "brand_totals", "staged_outlets", "franchisee_evidence")
+# Everything that is built or tested, with what it is made from. The tables of a wave are independent.
+WAVES = (
+    {"brand_rules": (), "brand_totals": (), "staged_outlets": (), "franchisee_evidence": ()},
+    {"brand_resolution": ("staged_outlets", "brand_rules"), "external_footprint": ()},
+    {"internal_footprint": ("brand_resolution",), "value_benchmark": ("brand_resolution",)},
+    {
+        "merchant_coverage": ("brand_totals", "internal_footprint", "external_footprint"),
+        "country_whitespace": ("internal_footprint", "value_benchmark", "external_footprint"),
+    },
+    {"franchisee_leads": ("franchisee_evidence", "country_whitespace"), "coverage_history": ("merchant_coverage",)},
+    {"merchant_briefings": ("merchant_coverage", "franchisee_leads")},
+)
+TESTED_ONLY = WAVES[0]
 
 
 def run_weekly_build(models: Models, strict: bool = False) -> DataFrame:
@@ -38,34 +34,26 @@ def run_weekly_build(models: Models, strict: bool = False) -> DataFrame:
     """
     models.inputs.require(*INPUTS)
     tests = checks.weekly_tests()
-    tables: dict[str, DataFrame] = {}
+    built: list[str] = []
     failed: list[str] = []
     skipped: list[str] = []
 
-    for name, sources in LINEAGE.items():
-        if any(source in failed + skipped for source in sources):
-            skipped.append(name)
-            continue
-        if name not in TESTED_ONLY:
-            tables[name] = _build(models, name)
-        own_checks = (check for test in tests.values() for check in test if check.table == name)
-        if strict and not all(check.offences(models).isEmpty() for check in own_checks):
-            failed.append(name)
+    for wave in WAVES:
+        skipped += [name for name, sources in wave.items() if set(sources) & {*failed, *skipped}]
+        ready = [name for name in wave if name not in skipped]
+        if ready and wave is not TESTED_ONLY:
+            models.publish(*ready)
+            built += ready
+        if strict:
+            failed += [name for name in ready if not checks.passes(models, name, tests)]
 
-    findings = {}
-    for name, test in tests.items():
-        runnable = [check for check in test if check.table not in skipped]
-        if runnable:
-            findings[name] = models.warehouse.replace(name, checks.offences(models, runnable))
+    runnable = {name: [check for check in test if check.table not in skipped] for name, test in tests.items()}
+    findings = models.warehouse.replace_all(
+        {name: checks.offences(models, test) for name, test in runnable.items() if test}
+    )
     if failed:
         raise QualityError(f"Tests failed on {failed}; not rebuilt: {skipped}. See {models.warehouse.folder}.")
-    return _report(tables, findings)
-
-
-def _build(models: Models, name: str) -> DataFrame:
-    if name == coverage_history.TABLE:
-        return coverage_history.record_coverage(models.warehouse, models.merchant_coverage, models.settings.run_time)
-    return models.publish(name)
+    return _report({name: models.table(name) for name in built}, findings)
 
 
 def _report(tables: dict[str, DataFrame], findings: dict[str, DataFrame]) -> DataFrame:

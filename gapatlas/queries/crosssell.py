@@ -24,8 +24,10 @@ def intelligence_report(
     settings = replace(settings, **{name: value for name, value in window.items() if value is not None})
     models = Models.over(spark, data_dir, output_dir, settings)
     models.inputs.require("outlets", "payment_volumes", "store_master", "crm_accounts", "locator_pages")
-    for table in ("internal_estate", "fuzzy_location_match", "location_gaps", "eligible_crosssell"):
-        models.publish(table)
+    models.share("served_outlets", "discovered_locations")
+    models.share("gateway_volume", "estate_weights")
+    models.publish("internal_estate", "fuzzy_location_match", "eligible_crosssell")
+    models.publish("location_gaps")
     return models.publish("intelligence_report")
 
 
@@ -34,6 +36,7 @@ def crosssell_briefings(
 ) -> DataFrame:
     """A short briefing on the gaps of each merchant that nobody is selling to yet."""
     models = Models.over(spark, data_dir, output_dir, settings)
+    models.share("intelligence_report")
     narrated = briefings.crosssell_briefings(models.intelligence_report, settings.briefing_model)
     return models.warehouse.replace("crosssell_briefings", narrated)
 
@@ -73,8 +76,8 @@ def acquiring_volume(spark: SparkSession, data_dir: str, settings: Settings = DE
 def conversion_uptake(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The volume eligible for currency conversion that each merchant leaves unconverted."""
     models = Models.over(spark, data_dir, settings=settings)
-    models.share("brand_resolution")
-    return payments.conversion_uptake(models.gateway_volume, models.acquiring_volume, models.brand_resolution)
+    models.share("served_outlets")
+    return payments.conversion_uptake(models.gateway_volume, models.acquiring_volume, models.served_outlets)
 
 
 def internal_estate(
@@ -87,7 +90,7 @@ def internal_estate(
 def channel_position(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per merchant and country, whether the provider takes payments in store, online or both."""
     models = Models.over(spark, data_dir, settings=settings)
-    models.share("brand_resolution")
+    models.share("served_outlets")
     return estate.channel_position(
         models.estate_weights, models.gateway_volume, settings.online_keywords, settings.in_store_keywords
     )

@@ -1,11 +1,17 @@
-"""What the sales dashboard shows and offers for download."""
+"""What the sales dashboard shows and offers for download.
+
+The coverage mart has one row per row of ``brand_totals``. Where only its list of merchants matters,
+that input stands in for it.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gapatlas.operators import dashboard, metrics
 from gapatlas.operators.dashboard import View
 from gapatlas.plans.downloads import export_downloads
-from gapatlas.plans.models import Models
+from gapatlas.plans.models import MARTS, Models
 from gapatlas.sources.warehouse import Warehouse
 
 EVERYTHING = View()
@@ -27,10 +33,16 @@ def dashboard_export(
 def portfolio_kpis(spark: SparkSession, data_dir: str, view: View = CORE_REGIONS) -> DataFrame:
     """The headline figures for the chosen merchants, regions and capture scenario."""
     models = Models.over(spark, data_dir)
-    models.share("country_whitespace")
+    models.share_market_figures()
     return dashboard.portfolio_kpis(models.merchant_coverage, models.country_whitespace, models.qualified_leads, view)
 
 
+def filter_view(spark: SparkSession, data_dir: str, view: View = WARM_IN_CORE_REGIONS) -> DataFrame:
+    """The lead list under the filters, with the ranks of the unfiltered list."""
+    models = Models.over(spark, data_dir)
+    return dashboard.leads_shown(models.franchisee_leads, models.inputs["brand_totals"], view)
+
+
 def lead_kpis(spark: SparkSession, data_dir: str, view: View = WARM_IN_CORE_REGIONS) -> DataFrame:
     """A summary of the lead list under the filters and the warm-only switch."""
     models = Models.over(spark, data_dir)
@@ -73,13 +85,23 @@ def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.filter_domains(models.inputs["brand_totals"], markets, leads)
 
 
+def _marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    models = Models.over(spark, data_dir)
+    models.share_market_figures()
+    models.share("merchant_coverage", "valued_markets")
+    return dict(zip(MARTS, (models.merchant_coverage, models.country_whitespace, models.qualified_leads)))
+
+
 def metric_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five business metrics by each dimension that they reach."""
-    models = Models.over(spark, data_dir)
-    models.share("country_whitespace", "merchant_coverage")
-    marts = {
-        "merchant_coverage": models.merchant_coverage,
-        "country_whitespace": models.country_whitespace,
-        "franchisee_leads": models.qualified_leads,
-    }
-    return metrics.metrics_by_each_dimension(marts)
+    return metrics.metrics_by_each_dimension(_marts(spark, data_dir))
+
+
+def metrics_by_dimensions(
+    spark: SparkSession,
+    data_dir: str,
+    measures: Sequence[str] = ("total_gap_units", "total_value_25", "lead_value_25"),
+    dimensions: Sequence[str] = ("vertical", "region"),
+) -> DataFrame:
+    """Any metrics side by side, split by several dimensions at once."""
+    return metrics.metrics_by(_marts(spark, data_dir), measures, dimensions)

@@ -30,7 +30,7 @@ def published_markets(spark: SparkSession, data_dir: str, settings: Settings = D
     return Models.over(spark, data_dir, settings=settings).published_markets
 
 
-def franchisee_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def evidence_franchisees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The franchisee map as the leads read it: canonical countries and a definite relationship flag."""
     return Models.over(spark, data_dir).franchisee_evidence
 
@@ -38,7 +38,7 @@ def franchisee_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def research_backlog(spark: SparkSession, data_dir: str, fresh_from: str = "2025") -> DataFrame:
     """The markets whose unit counts should be sourced or refreshed, with the leads waiting on them."""
     models = Models.over(spark, data_dir)
-    models.share("country_whitespace")
+    models.share("valued_markets")
     return leads.research_backlog(models.qualified_leads, models.country_whitespace, fresh_from)
 
 

@@ -72,6 +72,16 @@ def relationship_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return leads.audit_relationships(models.franchisee_evidence, models.brand_resolution)
 
 
+def gap_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant, the markets with a gap and what closing them is worth."""
+    return briefings.gap_totals(Models.over(spark, data_dir).country_whitespace)
+
+
+def winback_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant, the published countries where only former terminals are left."""
+    return briefings.winback_countries(Models.over(spark, data_dir).country_whitespace)
+
+
 def top_gaps_per_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's five most valuable market gaps as one line of text."""
     return briefings.top_gaps_text(Models.over(spark, data_dir).country_whitespace)

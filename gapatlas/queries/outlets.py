@@ -28,9 +28,22 @@ def brand_corrections(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def brand_resolution(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Outlet records with their merchants. Faulty rules are published as ``rule_problems``."""
-    models = Models.over(spark, data_dir, output_dir)
-    models.warehouse.replace("rule_problems", resolution.rule_problems(models.inputs["brand_rules"]))
-    return models.publish("brand_resolution")
+    return Models.over(spark, data_dir, output_dir).publish("brand_resolution", "rule_problems")
+
+
+def rule_match_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rule that hits each terminal: the answer to "why was this outlet matched?"."""
+    return Models.over(spark, data_dir).rule_hits.select("row_id", "uid", *resolution.RULE_COLUMNS).distinct()
+
+
+def rule_vetoes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every merchant that an exclude rule takes from a terminal: "why was this outlet not matched?"."""
+    return rule_audit.vetoed_claims(Models.over(spark, data_dir).rule_hits)
+
+
+def shared_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which merchants share outlets, and how many: these count once for each of them."""
+    return rule_audit.shared_locations(Models.over(spark, data_dir).brand_resolution)
 
 
 def internal_footprint(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,7 +15,8 @@ MEASURED_AT = datetime(2026, 7, 6, 1, tzinfo=UTC)
 
 def _test_built_tables(spark: SparkSession, data_dir: str, test: Sequence[checks.Check]) -> DataFrame:
     models = Models.over(spark, data_dir)
-    models.share("country_whitespace")
+    models.share("brand_resolution", "external_footprint")
+    models.share("internal_footprint", "value_benchmark", "published_markets")
     return checks.offences(models, test)
 
 

@@ -16,6 +16,12 @@ def value_benchmark(spark: SparkSession, data_dir: str, output_dir: str | None =
     return Models.over(spark, data_dir, output_dir).publish("value_benchmark")
 
 
+def trailing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue rows of the last twelve months of data, with canonical countries."""
+    models = Models.over(spark, data_dir)
+    return models.countries.canonicalize(models.trailing_revenue)
+
+
 def revenue_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores behind each benchmark: trailing revenue per merchant, country and outlet."""
     return Models.over(spark, data_dir).store_revenue

@@ -12,7 +12,7 @@ WITH leads AS (
                 WHEN f.internal_stores > 0 THEN 'KNOWN_COUNTRY_NEW_OPERATOR'
                 ELSE 'NEW_OPERATOR_NEW_COUNTRY' END AS opportunity_type,
            0 AS priority_rank, evidence, e.source_url, e.as_of_period
-    FROM franchisee_evidence e
+    FROM evidence_franchisees e
     LEFT JOIN warm_franchisees warm USING (operator_name)
     LEFT JOIN country_whitespace USING (merchant, country)
     LEFT JOIN internal_footprint f USING (merchant, country)

@@ -1,5 +1,5 @@
 -- needs: country_names
-SELECT uid, product, datemonth, total_revenue, canonical AS country
+SELECT uid, brand, canonical AS country, product, datemonth, total_revenue, count_transactions
 FROM outlet_revenue
 LEFT JOIN country_names ON raw = country
 WHERE uid IS NOT NULL AND total_revenue IS NOT NULL

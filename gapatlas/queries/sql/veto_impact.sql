@@ -1,13 +1,7 @@
--- needs: outlet_merchants revenue_by_outlet
-WITH vetoes AS (
-    SELECT DISTINCT veto.merchant AS rule_merchant, veto.match_mode, veto.pattern, veto.country_scope,
-           claim.merchant, veto.row_id
-    FROM rule_hits veto
-    JOIN rule_hits claim ON claim.row_id = veto.row_id AND veto.merchant IN (claim.merchant, '*')
-    WHERE veto.rule_type = 'exclude' AND claim.rule_type IN ('include', 'subbrand')
-), per_outlet AS (
-    SELECT vetoes.* EXCLUDE (row_id), uid, count(*) AS records
-    FROM vetoes JOIN staged_outlets USING (row_id)
+-- needs: rule_vetoes outlet_merchants revenue_by_outlet
+WITH per_outlet AS (
+    SELECT rule_vetoes.* EXCLUDE (row_id), count(*) AS records
+    FROM rule_vetoes JOIN staged_outlets USING (row_id)
     GROUP BY ALL
 ), judged AS (
     SELECT *, uid IS NOT NULL AND NOT EXISTS (

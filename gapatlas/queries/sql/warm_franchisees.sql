@@ -1,5 +1,5 @@
--- needs: franchisee_evidence
+-- needs: evidence_franchisees
 SELECT operator_name, string_agg(DISTINCT country, ', ' ORDER BY country) AS served_in
-FROM franchisee_evidence
+FROM evidence_franchisees
 WHERE existing_relationship
 GROUP BY operator_name

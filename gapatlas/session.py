@@ -13,6 +13,11 @@ SESSION_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # Recording the Python call site of every expression costs more than planning the small marts.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A build generates several hundred classes, and streams repeat theirs with every batch.
+    "spark.sql.codegen.cache.maxEntries": "4096",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

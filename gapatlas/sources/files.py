@@ -1,5 +1,7 @@
 """Folder lookups through Hadoop's file system API, so they work on any store that Spark can read."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -41,14 +43,23 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     store.mkdirs(location)
 
 
-def make_transient_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder that did not exist before and that goes away when the application ends."""
+def make_transient_folder(spark: SparkSession, folder: str) -> Callable[[], None]:
+    """Create a folder that did not exist before, and return the function that removes it again.
+
+    If that is never called, the folder goes when the application ends.
+    """
     store, location = _locate(spark, folder)
     if store.exists(location):
         raise FileExistsError(folder)
     store.mkdirs(location)
     store.deleteOnExit(location)
 
+    def remove() -> None:
+        store.delete(location, True)
+        store.cancelDeleteOnExit(location)
+
+    return remove
+
 
 def parquet_columns(spark: SparkSession, path: str) -> list[str]:
     """The lower-cased column names of a Parquet file or folder.

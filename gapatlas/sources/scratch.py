@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,7 @@ from gapatlas.errors import GapAtlasError
 from gapatlas.sources import files
 
 _application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,15 +27,32 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """An unused path inside this application's own folder, which is removed when it ends."""
+def _application_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     if owner not in _application_folders:
         folder = f"{shared}/gapatlas-{uuid.uuid4().hex}"
         files.make_transient_folder(spark, folder)
         _application_folders[owner] = folder
-    return f"{_application_folders[owner]}/{uuid.uuid4().hex}"
+    return _application_folders[owner]
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path that lasts until the enclosing ``scratch_scope`` or else the application ends."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that this thread takes inside the block, for long-lived sessions."""
+    folder = scratch_folder(spark)
+    remove = files.make_transient_folder(spark, folder)
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        remove()
 
 
 def materialize(frame: DataFrame) -> DataFrame:

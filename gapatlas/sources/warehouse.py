@@ -7,13 +7,14 @@ holds on object stores too, and a table can be rebuilt from its own previous ver
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gapatlas.errors import MissingTableError
 from gapatlas.sources import files
+from gapatlas.sources.concurrency import for_each
 from gapatlas.sources.scratch import scratch_folder
 
 _VERSION = re.compile(r"v(\d{8})-[0-9a-f]{8}")
@@ -53,6 +54,10 @@ class Warehouse:
         """Write ``frame`` as the table's next version and read it back."""
         return self.spark.read.schema(frame.schema).parquet(self.save_files(name, frame.write.parquet))
 
+    def replace_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """``replace`` several tables that do not depend on each other, side by side."""
+        return for_each(self.spark, frames, self.replace)
+
     def replace_partitions(self, name: str, frame: DataFrame, partition: Column, cleared: Iterable[str] = ()) -> None:
         """Replace, all at once, the partitions that ``frame`` has rows for and those named in ``cleared``."""
 

@@ -1,5 +1,7 @@
 """Validating and merging proposed evidence as researchers submit it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from gapatlas.operators.joins import lookup
 from gapatlas.plans.models import Models
 from gapatlas.sources.scratch import materialize
 from gapatlas.streaming.job import StreamJob
-from gapatlas.streaming.running_table import BATCH, RunningTable, latest_per
+from gapatlas.streaming.running_table import RunningTable
 
 
 def rejected_batches(candidates: DataFrame, issues: DataFrame) -> DataFrame:
@@ -34,21 +36,15 @@ class EvidenceRefreshStream(StreamJob):
         self.quarantine = f"{self.name}_quarantine"
         self._kind = kind
         self._base = models.inputs.as_stored(kind.name)
-        self._cells = upsert.cells_of(self._base)
-        self._proposals = RunningTable(self.warehouse, self.state_name("proposals"), upsert.latest_proposals)
-        self._table = RunningTable(self.warehouse, self.name, latest_per("_key"))
-        self._table.start_from(upsert.keyed_text(self._base, self._cells, kind))
+        merge = partial(upsert.newest_values, columns=self._base.columns)
+        self._table = RunningTable(self.warehouse, self.name, merge)
+        self._table.start_from(upsert.stamped_base(self._base, kind))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         issues = materialize(candidate_issues(batch, self.models.inputs["brand_rules"]))
         self.warehouse.replace_partitions(self.quarantine, rejected_batches(batch, issues), F.lit(batch_id))
-
         accepted = upsert.candidates_for(accepted_candidates(batch, issues), self._base, self._kind)
-        touched = self._proposals.add(batch_id, upsert.proposals(accepted, self._base, self._kind))
-        proposed = upsert.latest_proposals(self._proposals.history_of(touched, ["_key"]))
-        earlier = self._table.history_of(touched, ["_key"]).where(f"{BATCH} < {batch_id}")
-        merged = upsert.apply_proposals(latest_per("_key")(earlier).select(*self._base.columns), proposed, self._kind)
-        self._table.add(batch_id, upsert.keyed_text(merged, self._cells, self._kind))
+        self._table.add(batch_id, upsert.stamped_candidates(accepted, self._base, self._kind))
 
     def result(self) -> DataFrame:
-        return self._table.read().select(*self._base.columns)
+        return upsert.unstamped(self._table.read(), self._base.columns)

@@ -70,7 +70,7 @@ class InternalFootprintStream(StreamJob):
 
     def _count_changes(self, touched: DataFrame, batch_id: int) -> DataFrame:
         members = (
-            _before_and_after(self._support.history_of(touched, _MEMBER), batch_id)
+            _before_and_after(self._support.history_of(touched, ["merchant", "country", "member"]), batch_id)
             .groupBy(*_MEMBER, "side")
             .agg(
                 F.expr("side * int(sum(support) > 0) AS members"),

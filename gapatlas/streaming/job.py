@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gapatlas.plans.models import Models
 from gapatlas.sources.schemas import SCHEMAS
+from gapatlas.sources.scratch import scratch_scope
 
 
 class StreamJob(ABC):
@@ -33,7 +34,7 @@ class StreamJob(ABC):
         return (
             self.prepare(reader.parquet(str(arrivals_dir)))
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.absorb)
+            .foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.warehouse.folder}/{self.state_name('checkpoint')}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
@@ -64,3 +65,7 @@ class StreamJob(ABC):
         """A static input as it was at the first start, since the stored state depends on it."""
         name = self.state_name(part)
         return self.warehouse.read(name) if self.warehouse.has(name) else self.warehouse.replace(name, build())
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.warehouse.spark):
+            self.absorb(batch, batch_id)
