@@ -2,7 +2,6 @@
 
 from collections import Counter
 from collections.abc import Iterable, Mapping
-from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
@@ -12,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gapatlas.plans.models import Models
+from gapatlas.settings import DEFAULTS, Settings
+from gapatlas.sources.inputs import Inputs
 from gapatlas.sources.schemas import SCHEMAS
-
-LOADED = datetime(2026, 1, 1, tzinfo=UTC)
+from gapatlas.sources.warehouse import Warehouse
+from tests.samples import REGIONS
 
 
 def arrow_table(schema: StructType, rows: Iterable[Mapping]) -> pa.Table:
@@ -33,6 +35,18 @@ def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame
     return spark.createDataFrame(arrow_table(schema, (dict(zip(schema.names, row, strict=True)) for row in rows)))
 
 
+def models_of(spark: SparkSession, settings: Settings = DEFAULTS, **tables: Iterable[Mapping]) -> Models:
+    """The models of some in-memory input tables."""
+    given = {name: table(spark, name, rows) for name, rows in {"country_regions": REGIONS, **tables}.items()}
+    return Models(Inputs(spark, tables=given), Warehouse(spark), settings)
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan as it stands after running, and so after adaptive changes."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def write_table(path: Path, name: str, rows: Iterable[Mapping]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(SCHEMAS[name], rows), path)
