@@ -60,7 +60,8 @@ def _settings(options: argparse.Namespace) -> Settings:
 
 def _weekly_build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild and test every table, and extend the coverage history."""
-    _show(marts.weekly_build(spark, options.input, options.output, options.run_time, options.strict, _settings(options)))
+    settings = _settings(options)
+    _show(marts.weekly_build(spark, options.input, options.output, options.run_time, options.strict, settings))
 
 
 def _intelligence_report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -98,7 +99,13 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the dashboard's CSV downloads from the marts stored in the input folder."""
-    view = View(tuple(options.merchant), tuple(options.region), tuple(options.gap_kind), options.warm_only, options.capture)
+    view = View(
+        merchants=tuple(options.merchant),
+        regions=tuple(options.region),
+        gap_kinds=tuple(options.gap_kind),
+        warm_only=options.warm_only,
+        capture_pct=options.capture,
+    )
     downloads.export_downloads(Warehouse(spark, options.input), Warehouse(spark, options.output), view)
 
 
@@ -150,7 +157,9 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--as-of", type=date.fromisoformat, default=now.date(), help="default: today")
     sub.add_argument("--lookback-months", type=int)
 
-    command("load-seeds", _load_seeds).add_argument("--seed", action="append", choices=seeds.SEEDS)
+    sub = command("load-seeds", _load_seeds)
+    sub.add_argument("--seed", action="append", choices=seeds.LOADABLE, help="default: all but the country lookup")
+
     command("validate", _validate)
 
     sub = command("refresh", _refresh)

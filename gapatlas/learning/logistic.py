@@ -9,6 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gapatlas.sources.scratch import materialize
+
 FEATURE_SLOTS = 4096
 
 _SCORE_STEPS = 10_000
@@ -19,11 +21,12 @@ def fit_logistic(examples: DataFrame, inputs: Sequence[str]) -> PipelineModel |
 
     Text and boolean inputs are categories, which need no vocabulary because they are hashed.
     """
+    examples = materialize(examples.selectExpr(*inputs, "double(label) AS label", "weight"))
     if examples.isEmpty():
         return None
     hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=FEATURE_SLOTS)
     learner = LogisticRegression(weightCol="weight", regParam=0.02, maxIter=25, tol=1e-4)
-    return PipelineModel([hasher, learner.fit(hasher.transform(examples.withColumn("label", F.expr("double(label)"))))])
+    return PipelineModel([hasher, learner.fit(hasher.transform(examples))])
 
 
 def with_probability(rows: DataFrame, model: PipelineModel | None, name: str) -> DataFrame:

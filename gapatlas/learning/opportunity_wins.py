@@ -70,4 +70,4 @@ def learn_wins(labels: DataFrame, profiles: DataFrame) -> PipelineModel | None:
 def predict_wins(labels: DataFrame, profiles: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Every opportunity with the ``win_probability`` of its account."""
     accounts = with_probability(profiles, model, "win_probability").select("account_id", "held_out", "win_probability")
-    return lookup(labels, accounts, "account_id", "inner")
+    return lookup(labels, accounts, "account_id")

@@ -10,12 +10,12 @@ from gapatlas.learning.holdout import is_held_out
 from gapatlas.learning.logistic import fit_logistic, with_probability
 from gapatlas.operators.products import with_product_family
 
-# Each input is a category within the scored family, so that one model serves all families.
+# Categories are qualified by the scored family, so that one model serves all families.
 _INPUTS = {
-    "family_input": "''",
-    "vertical_input": "vertical",
-    "mix_input": "array_join(transform(others, records -> int(records > 0)), '')",
-    "size_input": "floor(2 * log2(1 + aggregate(others, 0L, (total, records) -> total + records)))",
+    "family": "product_family",
+    "family_in_vertical": "concat_ws(':', product_family, vertical)",
+    "family_beside_others": "concat_ws(':', product_family, transform(others, records -> string(records > 0)))",
+    "size": "round(log1p(aggregate(others, 0L, (total, records) -> total + records)), 1)",
 }
 
 
@@ -27,7 +27,8 @@ def account_products(resolved: DataFrame, families: Mapping[str, str]) -> DataFr
         with_product_family(resolved.where("account_id IS NOT NULL"), families)
         .groupBy("merchant", "vertical", "account_id")
         .agg(counts.alias("counts"))
-        .select("*", is_held_out("account_id").alias("held_out"), F.posexplode(F.lit(names)).alias("own", "product_family"))
+        .withColumn("held_out", is_held_out("account_id"))
+        .select("*", F.posexplode(F.lit(names)).alias("own", "product_family"))
         .selectExpr("*", "transform(counts, (records, index) -> if(index = own, 0, records)) AS others")
         .selectExpr(
             "merchant",
@@ -35,14 +36,19 @@ def account_products(resolved: DataFrame, families: Mapping[str, str]) -> DataFr
             "product_family",
             "counts[own] > 0 AS currently_uses",
             "held_out",
-            *(f"concat_ws(':', product_family, string({value})) AS {name}" for name, value in _INPUTS.items()),
+            *(f"{value} AS {name}" for name, value in _INPUTS.items()),
         )
     )
 
 
 def learn_propensity(rows: DataFrame) -> PipelineModel | None:
-    """Fit on the accounts that are not held out."""
-    return fit_logistic(rows.where("NOT held_out").selectExpr("*", "currently_uses AS label", "1D AS weight"), list(_INPUTS))
+    """Fit on the accounts that are not held out. Rows with equal inputs become one weighted example."""
+    examples = (
+        rows.where("NOT held_out")
+        .groupBy(*_INPUTS, F.col("currently_uses").alias("label"))
+        .agg(F.expr("count(*) AS weight"))
+    )
+    return fit_logistic(examples, list(_INPUTS))
 
 
 def predict_propensity(rows: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -15,7 +15,12 @@ FOLDS = 10
 JUDGED_FROM_STORES = 5
 
 _SWEEPS = ("merchant", "country", "merchant")
-_SHRINKAGE = 0.5
+_SHRINKAGE = 0.3
+
+# One stray revenue row makes a market of one store, and one web shop can multiply a market's mean.
+# So markets count fully only from a handful of stores, and none may pull a fit by more than this.
+_WEIGHT = "pow(revenue_stores, 3) / (pow(revenue_stores, 3) + 64)"
+_STRONGEST_PULL = 1.0
 
 
 def _shrunk_mean(residual: str, group: str, shrinkage: float) -> str:
@@ -37,15 +42,15 @@ def predict_store_revenue(published: DataFrame, benchmark: DataFrame) -> DataFra
         .selectExpr(
             "*",
             "if(revenue_per_store > 0, ln(revenue_per_store), NULL) AS target",
-            "if(revenue_per_store > 0 AND NOT is_left_out, revenue_stores / (revenue_stores + 2), NULL) AS weight",
+            f"if(revenue_per_store > 0 AND NOT is_left_out, {_WEIGHT}, NULL) AS weight",
             "0D AS merchant_effect",
             "0D AS country_effect",
         )
         .withColumn("level", F.expr(_shrunk_mean("target", "fold", 0)))
     )
+    pull = f"greatest(-{_STRONGEST_PULL}, least({_STRONGEST_PULL}, target - level - merchant_effect - country_effect))"
     for factor in _SWEEPS:
-        residual = f"target - level - merchant_effect - country_effect + {factor}_effect"
-        effect = _shrunk_mean(residual, f"fold, {factor}", _SHRINKAGE)
+        effect = _shrunk_mean(f"{factor}_effect + {pull}", f"fold, {factor}", _SHRINKAGE)
         fitted = fitted.withColumn(f"{factor}_effect", F.expr(f"coalesce({effect}, 0)"))
     return fitted.where("is_published AND is_left_out").selectExpr(
         *MARKET,

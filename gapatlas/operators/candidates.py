@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from gapatlas.errors import SchemaError
 from gapatlas.functions.text import strip_white_space
-from gapatlas.operators.joins import broadcast_if_small, lookup
+from gapatlas.operators.joins import lookup
+from gapatlas.operators.sizing import broadcast_if_small
 
 
 @dataclass(frozen=True)

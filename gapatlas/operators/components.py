@@ -86,4 +86,4 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
         merged_into = materialize(roots).selectExpr("node AS root", "root AS final_root")
         roots = lookup(levels.pop(), merged_into, "root").selectExpr("node", "coalesce(final_root, root) AS root")
     components = roots.groupBy("root").agg(F.expr("min(node) AS component"), F.expr("count(*) AS size"))
-    return lookup(roots, components, "root", "inner").select("node", "component", "size")
+    return lookup(roots, components, "root").select("node", "component", "size")

@@ -5,7 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapatlas.operators.joins import broadcast_if_small, union_all
+from gapatlas.operators.joins import union_all
+from gapatlas.operators.sizing import broadcast_if_small
 
 # Cleaned values of a country column that name no country.
 NOT_A_COUNTRY = (

@@ -1,24 +1,13 @@
-"""Join helpers for hot keys and lookup tables."""
+"""Joining and stacking tables."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 _EVERY_PARTITION = 2**31 - 1
 
 
-def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark a lookup table for broadcast if its size, known from its files, is within the limit.
-
-    A larger table, or one of unknown size, is left to an ordinary shuffle join.
-    """
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(table) if size <= limit_bytes else table
-
-
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str] | Column, how: str = "left") -> DataFrame:
     """Join rows, among which one key may be very common, to a table with few rows per key.
 
@@ -26,7 +15,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str] | Column,
     shuffle and nothing downstream relies on the join's partitioning. That fails in the commonest
     case: a table that was just aggregated on the join key. Hiding the partitioning on all three
     edges keeps the split available, and costs nothing when the table turns out to be broadcast.
+
+    An inner join is pinned to sort-merge. Rows full of copies compress so well that Spark would
+    otherwise take them for the small side and broadcast them.
     """
+    if how == "inner":
+        table = table.hint("merge")
     keys = on if isinstance(on, str | Column) else list(on)
     return _hide_partitioning(_hide_partitioning(rows).join(_hide_partitioning(table), keys, how))
 

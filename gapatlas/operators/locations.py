@@ -62,7 +62,7 @@ def _nearest_served_names(names: DataFrame, names_per_tile: int) -> DataFrame:
         .where("grid_rows > 0 AND grid_columns > 0")
     )
     tiles = (
-        lookup(names, grids, MARKET, "inner")
+        names.join(grids, MARKET)
         .selectExpr("*", "outlet IS NULL AS is_probe")
         .selectExpr("*", "explode(sequence(0, if(is_probe, grid_columns, grid_rows) - 1)) AS copy")
         .selectExpr(

@@ -9,7 +9,7 @@ with the rules broadcast it all happens inside the scan's stage.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapatlas.operators.joins import broadcast_if_small
+from gapatlas.operators.sizing import broadcast_if_small
 
 MATCH_MODES = ("ilike", "word", "prefix", "leading")
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapatlas.operators.joins import broadcast_if_small, lookup
+from gapatlas.operators.joins import lookup
 from gapatlas.operators.matching import MATCH_MODES, rule_hits
+from gapatlas.operators.sizing import broadcast_if_small
 
 RULE_TYPES = ("include", "subbrand", "exclude")
 RESOLUTION_METHODS = ("DIRECT", "SUBBRAND")

@@ -23,12 +23,17 @@ def earning_store_sketches(revenue: DataFrame, resolved: DataFrame) -> DataFrame
     earning = (
         stage_revenue(revenue)
         .where("datemonth IS NOT NULL AND total_revenue IS NOT NULL")
-        .selectExpr("uid", "trunc(datemonth, 'month') AS month")
-        .distinct()
+        .groupBy("uid")
+        .agg(F.expr("collect_set(trunc(datemonth, 'month')) AS months"))
     )
     # Hashing first also counts an empty id, which the sketch would skip as text.
     sketch = F.hll_sketch_agg(F.xxhash64("uid"), SKETCH_PRECISION)
-    return credit_to_merchants(earning, resolved).groupBy("merchant", "month").agg(sketch.alias("sketch"))
+    return (
+        credit_to_merchants(earning, resolved)
+        .selectExpr("merchant", "uid", "explode(months) AS month")
+        .groupBy("merchant", "month")
+        .agg(sketch.alias("sketch"))
+    )
 
 
 def estimate_earning_stores(sketches: DataFrame, months: int = TRAILING_MONTHS) -> DataFrame:
@@ -58,7 +63,7 @@ def store_revenue_quantiles(stores: DataFrame) -> DataFrame:
         F.percentile_approx(F.expr("double(revenue)"), list(QUANTILES.values()), QUANTILE_ACCURACY).alias("near")
     )
     return (
-        lookup(stores, sketched, MARKET, "inner")
+        lookup(stores, sketched, MARKET)
         .groupBy(*MARKET)
         .agg(
             F.expr("count(*) AS revenue_stores"),

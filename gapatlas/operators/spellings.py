@@ -34,7 +34,7 @@ def _trigram_sets(outlets: DataFrame) -> DataFrame:
     )
     frequencies = grams.groupBy("gram").agg(F.expr("count(*) AS frequency"))
     return (
-        lookup(grams, frequencies, "gram", "inner")
+        lookup(grams, frequencies, "gram")
         .groupBy("name", "records")
         .agg(
             F.expr("sort_array(collect_list(struct(frequency, gram))).gram AS grams"),
@@ -119,7 +119,7 @@ def similar_spellings(outlets: DataFrame, threshold: float, crowded_above: int =
     )
     for side in ("a", "b"):
         named = sets.selectExpr(f"id AS {side}_id", f"struct(name, records, grams, size) AS {side}")
-        pairs = lookup(pairs, named, f"{side}_id", "inner")
+        pairs = lookup(pairs, named, f"{side}_id")
     return (
         pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "size(array_intersect(a.grams, b.grams)) AS n")
         .selectExpr(

@@ -48,10 +48,8 @@ def refresh_table(inputs: Inputs, warehouse: Warehouse, kind: EvidenceKind) -> D
 
 def refresh_from_file(inputs: Inputs, warehouse: Warehouse, kind: EvidenceKind, path: str) -> DataFrame:
     """Like ``refresh_table`` for a single CSV file, which is one batch whose rows apply in order."""
-    batch = read_csv_text(inputs.spark, path).withColumns(
-        {"candidate_id": F.monotonically_increasing_id() + 1, "batch_id": F.lit(1).cast("bigint"), "kind": F.lit(kind.name)}
-    )
-    batch = materialize(batch)
+    envelope = "monotonically_increasing_id() + 1 AS candidate_id", "1L AS batch_id", f"'{kind.name}' AS kind"
+    batch = materialize(read_csv_text(inputs.spark, path).selectExpr(*envelope, "*"))
     issues = warehouse.replace(REJECTIONS, candidate_issues(batch, inputs["brand_rules"]))
     merged = upsert.upsert(inputs.as_stored(kind.name), accepted_candidates(batch, issues), kind)
     return warehouse.replace(kind.name, merged)

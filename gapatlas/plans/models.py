@@ -24,6 +24,7 @@ from gapatlas.operators import (
     staging,
 )
 from gapatlas.operators.countries import Countries
+from gapatlas.operators.sizing import spread
 from gapatlas.settings import DEFAULTS, Settings
 from gapatlas.sources.concurrency import for_each
 from gapatlas.sources.inputs import Inputs
@@ -111,7 +112,7 @@ class Models:
 
     @cached_property
     def staged_outlets(self) -> DataFrame:
-        return staging.stage_outlets(self.inputs["outlets"], self.countries)
+        return staging.stage_outlets(spread(self.inputs["outlets"]), self.countries)
 
     @cached_property
     def rule_hits(self) -> DataFrame:
@@ -163,7 +164,7 @@ class Models:
         feeds = evidence.feeds_in_tiers(self.settings.feed_tiers, self.settings.enabled_tiers)
         if feeds:
             pages = self.inputs["locator_pages"].where(F.col("source_id").isin(feeds))
-            stores = locators.locator_stores(pages, self.settings.allowed_hosts)
+            stores = locators.locator_stores(spread(pages), self.settings.allowed_hosts)
             parts.append(evidence.feed_evidence(stores, self.countries))
         return evidence.admit_evidence(parts, self.settings.source_registry)
 
@@ -215,7 +216,8 @@ class Models:
 
     @cached_property
     def briefing_facts(self) -> DataFrame:
-        self.share_market_figures()
+        if "country_whitespace" not in self._stored:
+            self.share_market_figures()
         return briefings.briefing_facts(self.merchant_coverage, self.country_whitespace, self.qualified_leads)
 
     @cached_property
@@ -271,7 +273,7 @@ class Models:
 
     @cached_property
     def locator_stores(self) -> DataFrame:
-        return locators.locator_stores(self.inputs["locator_pages"], self.settings.allowed_hosts)
+        return locators.locator_stores(spread(self.inputs["locator_pages"]), self.settings.allowed_hosts)
 
     @cached_property
     def discovered_locations(self) -> DataFrame:

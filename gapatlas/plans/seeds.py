@@ -2,15 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from gapatlas.sources.concurrency import for_each
 from gapatlas.sources.csv_files import check_header, read_csv
-from gapatlas.sources.schemas import SCHEMAS
+from gapatlas.sources.schemas import SCHEMAS, TEXT
 from gapatlas.sources.warehouse import Warehouse
 
 SEEDS = ("brand_rules", "country_units", "brand_totals", "franchisees")
 
+# The country lookup seldom changes, so it is loaded only on request.
+LOADABLE = (*SEEDS, "country_regions")
+
+
+def read_seed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a seed with its declared types. The cell of a list column holds its entries joined by ``|``."""
+    lists = [field.name for field in schema if isinstance(field.dataType, ArrayType)]
+    flat = StructType([StructField(field.name, TEXT) if field.name in lists else field for field in schema])
+    check_header(spark, path, flat)
+    return read_csv(spark, path, flat).withColumns({name: F.split(name, "[|]") for name in lists})
+
 
 def load_seeds(seed_dir: str, warehouse: Warehouse, names: Sequence[str] = SEEDS) -> dict[str, DataFrame]:
     """Replace each seed's table with the rows of ``seed_dir/<name>.csv``.
@@ -18,6 +31,8 @@ def load_seeds(seed_dir: str, warehouse: Warehouse, names: Sequence[str] = SEEDS
     All headers are checked before anything is written. A cell that does not fit its type fails the
     load and leaves that table as it was.
     """
-    spark, paths = warehouse.spark, {name: f"{seed_dir}/{name}.csv" for name in names}
-    for_each(spark, paths, lambda name, path: check_header(spark, path, SCHEMAS[name]))
-    return warehouse.replace_all({name: read_csv(spark, path, SCHEMAS[name]) for name, path in paths.items()})
+
+    def read(name: str, schema: StructType) -> DataFrame:
+        return read_seed(warehouse.spark, f"{seed_dir}/{name}.csv", schema)
+
+    return warehouse.replace_all(for_each(warehouse.spark, {name: SCHEMAS[name] for name in names}, read))

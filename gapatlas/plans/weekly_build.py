@@ -33,6 +33,7 @@ def run_weekly_build(models: Models, strict: bool = False) -> DataFrame:
     ends in a ``QualityError``. A stopped run can simply be started again.
     """
     models.inputs.require(*INPUTS)
+    models.publish("rule_problems")
     tests = checks.weekly_tests()
     built: list[str] = []
     failed: list[str] = []

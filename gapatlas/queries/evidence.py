@@ -46,7 +46,8 @@ def validate_candidates(spark: SparkSession, data_dir: str, output_dir: str | No
     """Every issue of every proposed row. The verdict on each batch is published as ``batch_verdicts``."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     submitted = inputs["evidence_candidates"]
-    issues = warehouse.replace(evidence_refresh.REJECTIONS, candidates.candidate_issues(submitted, inputs["brand_rules"]))
+    found = candidates.candidate_issues(submitted, inputs["brand_rules"])
+    issues = warehouse.replace(evidence_refresh.REJECTIONS, found)
     warehouse.replace("batch_verdicts", candidates.batch_verdicts(submitted, issues))
     return issues
 

@@ -3,12 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gapatlas.operators import locators, model_extraction, proximity
+from gapatlas.operators.sizing import spread
 from gapatlas.plans.models import Models
 from gapatlas.settings import DEFAULTS, Settings
 from gapatlas.sources.inputs import Inputs
 from gapatlas.sources.warehouse import Warehouse
 
 
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(Inputs(spark, data_dir)["locator_pages"])
+
+
 def page_capture(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The stored page, or an error value, for every locator and every cited source link."""
     inputs = Inputs(spark, data_dir)
@@ -20,7 +25,7 @@ def locator_harvest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every fetch as store rows, a raw page, an error or a marker."""
-    harvested = locators.harvest(Inputs(spark, data_dir)["locator_pages"], settings.allowed_hosts)
+    harvested = locators.harvest(_pages(spark, data_dir), settings.allowed_hosts)
     return Warehouse(spark, output_dir).replace("locator_harvest", harvested)
 
 
@@ -38,7 +43,7 @@ def model_store_extraction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The stores that ``settings.extraction_model`` finds in raw pages or knows for pageless merchants."""
-    prompts = model_extraction.extraction_prompts(Inputs(spark, data_dir)["locator_pages"], settings.allowed_hosts)
+    prompts = model_extraction.extraction_prompts(_pages(spark, data_dir), settings.allowed_hosts)
     stores = model_extraction.extract_stores_with_model(prompts, settings.extraction_model)
     return Warehouse(spark, output_dir).replace("model_store_extraction", stores)
 

@@ -6,7 +6,8 @@ WITH counts AS (
            count(*) - count(COLUMNS(['merchant', 'is_shared_location', 'is_decommissioned']))
     FROM brand_resolution
     UNION ALL BY NAME
-    SELECT 'internal_footprint' AS table_name, count(*) - count(COLUMNS(['merchant', 'country'])) FROM internal_footprint
+    SELECT 'internal_footprint' AS table_name, count(*) - count(COLUMNS(['merchant', 'country']))
+    FROM internal_footprint
     UNION ALL BY NAME
     SELECT 'value_benchmark' AS table_name, count(*) - count(COLUMNS(['merchant', 'country'])) FROM value_benchmark
     UNION ALL BY NAME
@@ -16,7 +17,8 @@ WITH counts AS (
     SELECT 'country_whitespace' AS table_name, count(*) - count(COLUMNS(['merchant', 'country', 'source_url']))
     FROM country_whitespace
     UNION ALL BY NAME
-    SELECT 'merchant_coverage' AS table_name, count(*) - count(COLUMNS(['merchant', 'source_url'])) FROM merchant_coverage
+    SELECT 'merchant_coverage' AS table_name, count(*) - count(COLUMNS(['merchant', 'source_url']))
+    FROM merchant_coverage
     UNION ALL BY NAME
     SELECT 'franchisee_leads' AS table_name,
            count(*) - count(COLUMNS(['merchant', 'operator_name', 'source_url', 'priority_rank']))

@@ -2,7 +2,8 @@
 WITH sums AS (
     SELECT merchant, feed, count(DISTINCT id) AS outlet_count,
            coalesce(sum(COLUMNS(['volume', 'dcc_eligible_amount', 'dcc_converted_amount'])), 0)
-    FROM (SELECT 'gateway' AS feed, location_no AS id, gateway_volume AS volume, dcc_eligible_amount, dcc_converted_amount
+    FROM (SELECT 'gateway' AS feed, location_no AS id, gateway_volume AS volume,
+                 dcc_eligible_amount, dcc_converted_amount
           FROM gateway_volume
           UNION ALL
           SELECT 'acquiring', merchant_id, acquiring_volume, dcc_eligible_amount, dcc_converted_amount

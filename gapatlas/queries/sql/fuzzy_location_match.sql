@@ -16,7 +16,8 @@ WITH places AS (
     SELECT DISTINCT ON (merchant, country, name)
            merchant, country, name, uid AS matched_location_no, city AS matched_city, store AS matched_store,
            if(name = '' OR served_name = '', 0, floor(100 * jaro_winkler_similarity(
-               translate(name, alphabet, bytes), translate(served_name, alphabet, bytes)) + 1e-9))::INT AS city_similarity
+               translate(name, alphabet, bytes), translate(served_name, alphabet, bytes)) + 1e-9))::INT
+               AS city_similarity
     FROM pairs
     ORDER BY merchant, country, name, city_similarity DESC, uid, city, store
 )

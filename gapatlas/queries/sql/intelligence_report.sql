@@ -8,5 +8,6 @@ FROM (SELECT merchant, 'FOOTPRINT_GAP' AS intelligence_type, country || ': ' ||
              gap_type, source_tier
       FROM location_gaps
       UNION ALL BY NAME
-      SELECT merchant, 'ELIGIBLE_CROSSSELL' AS intelligence_type, missing_product, annual_gateway_volume, opportunity_size
+      SELECT merchant, 'ELIGIBLE_CROSSSELL' AS intelligence_type,
+             missing_product, annual_gateway_volume, opportunity_size
       FROM eligible_crosssell)

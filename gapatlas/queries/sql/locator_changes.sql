@@ -3,7 +3,8 @@ WITH captures AS (
     SELECT *, lag(capture_id) OVER (PARTITION BY merchant, url ORDER BY fetched_at, capture_id) AS earlier_id
     FROM (SELECT DISTINCT capture_id, merchant, url, fetched_at FROM locator_stores)
 ), places AS (
-    SELECT DISTINCT capture_id AS seen_in, lower(trim(coalesce(city, ''), ' ')) AS city, lower(trim(address, ' ')) AS address
+    SELECT DISTINCT capture_id AS seen_in, lower(trim(coalesce(city, ''), ' ')) AS city,
+           lower(trim(address, ' ')) AS address
     FROM locator_stores
     WHERE trim(address, ' ') <> ''
 )

@@ -14,8 +14,10 @@ WITH lists AS (
 SELECT capture_id, position, merchant, url, fetched_at, source_tier,
        coalesce(e->>'country', e->>'countryCode', e->>'country_code', e->>'countryName') AS country,
        coalesce(e->>'city', e->>'locality', e->>'town') AS city,
-       coalesce(e->>'address', e->>'streetAddress', e->>'street', e->>'addressLine1', e->>'formattedAddress') AS address,
+       coalesce(e->>'address', e->>'streetAddress', e->>'street', e->>'addressLine1', e->>'formattedAddress')
+           AS address,
        coalesce(e->>'name', e->>'storeName', e->>'store_name', e->>'title', e->>'hotelName') AS store_name,
        [x FOR x IN TRY_CAST(e->>['$.latitude', '$.lat', '$.geo.lat'] AS DOUBLE[]) IF isfinite(x)][1] AS latitude,
-       [x FOR x IN TRY_CAST(e->>['$.longitude', '$.lng', '$.lon', '$.geo.lng'] AS DOUBLE[]) IF isfinite(x)][1] AS longitude
+       [x FOR x IN TRY_CAST(e->>['$.longitude', '$.lng', '$.lon', '$.geo.lng'] AS DOUBLE[]) IF isfinite(x)][1]
+           AS longitude
 FROM entries JOIN locator_pages USING (capture_id)

@@ -4,7 +4,8 @@ WITH steps AS (
            row_number() OVER (PARTITION BY kind, key ORDER BY candidate_id NULLS FIRST) AS step,
            [merchant, source_name, source_url, as_of_period] || CASE kind
                WHEN 'country_units' THEN [country, external_units, granularity, source_id, source_tier]
-               WHEN 'brand_totals' THEN [unit_type, brand_total_units, brand_total_countries, operating_model, source_tier]
+               WHEN 'brand_totals'
+                   THEN [unit_type, brand_total_units, brand_total_countries, operating_model, source_tier]
                ELSE [country, operator_name, operator_role, existing_relationship, evidence] END AS cells
     FROM refresh_steps
     WHERE slot = 1

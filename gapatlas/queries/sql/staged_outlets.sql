@@ -1,6 +1,7 @@
 -- needs: named_outlets country_names
 SELECT md5(array_to_string(
-           [coalesce(strlen(part) || ':' || part, '-') FOR part IN [account_id, uid, data_source, country, city, store]],
+           [coalesce(strlen(part) || ':' || part, '-')
+            FOR part IN [account_id, uid, data_source, country, city, store]],
            '')) AS row_id,
        account_id, account_name, brand, customer_name, brand_id, acquirer, data_source, uid,
        country AS country_raw, canonical AS country, city, store, address, account_vertical, new_vertical,

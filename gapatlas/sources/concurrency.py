@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,10 +14,18 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def for_each(spark: SparkSession, items: Mapping[str, Item], action: Callable[[str, Item], Result]) -> dict[str, Result]:
-    """Run ``action(name, item)`` for all items and wait for them. The first failure is raised."""
+def for_each(
+    spark: SparkSession, items: Mapping[str, Item], action: Callable[[str, Item], Result]
+) -> dict[str, Result]:
+    """Run ``action(name, item)`` for all items and wait for them. The first failure is raised.
+
+    The actions inherit the caller's Spark job group and scratch scope.
+    """
     if len(items) < 2:
         return {name: action(name, item) for name, item in items.items()}
     with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(action), name, item) for name, item in items.items()}
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), name, item)
+            for name, item in items.items()
+        }
     return {name: future.result() for name, future in running.items()}

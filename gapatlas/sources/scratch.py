@@ -44,7 +44,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch space that this thread takes inside the block, for long-lived sessions."""
+    """Free the scratch space taken inside the block when it ends, for long-lived sessions."""
     folder = scratch_folder(spark)
     remove = files.make_transient_folder(spark, folder)
     outer = _scope_folder.set(folder)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapatlas.functions.money import AMOUNT, total
+from gapatlas.functions.money import total
 from gapatlas.operators.countries import Countries
 from gapatlas.operators.footprint import MARKET
 from gapatlas.operators.joins import union_all
@@ -46,7 +46,8 @@ class ValueBenchmarkStream(StreamJob):
         self._ledger = RunningTable(self.warehouse, self.state_name("ledger"), _by_month)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return stage_revenue(arrivals).where("datemonth IS NOT NULL").select("uid", "country", "datemonth", "total_revenue")
+        dated = stage_revenue(arrivals).where("datemonth IS NOT NULL")
+        return dated.select("uid", "country", "datemonth", "total_revenue")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         earned = batch.where("total_revenue IS NOT NULL")
@@ -69,6 +70,6 @@ class ValueBenchmarkStream(StreamJob):
         return (
             ledger.where(F.isnotnull("merchant") & (F.col("datemonth") > start))
             .groupBy(*MARKET)
-            .agg(F.expr(f"CAST(sum(revenue) AS {AMOUNT}) AS ttm_revenue"), F.expr("sum(stores) AS revenue_stores"))
+            .agg(total("revenue").alias("ttm_revenue"), F.expr("sum(stores) AS revenue_stores"))
             .selectExpr("*", REVENUE_PER_STORE)
         )

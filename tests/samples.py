@@ -81,7 +81,11 @@ SMALL_WORLD = {
         outlet("a3", "Acme", "Sudia", customer_name="Acme CLOSED"),
         outlet("b1", "Bolt", "Sudia"),
     ],
-    "outlet_revenue": [earning("a1", "2026-06", 100), earning("a2", "2026-05", 300), earning("b1", "2026-06", 40, "Sudia")],
+    "outlet_revenue": [
+        earning("a1", "2026-06", 100),
+        earning("a2", "2026-05", 300),
+        earning("b1", "2026-06", 40, "Sudia"),
+    ],
     "country_units": [units(1, "Acme", "Norland", 12), units(2, "Acme", "Sudia", 8), units(3, "Bolt", "Isla", 20)],
     "brand_totals": [totals("Acme", 20, 2), totals("Bolt", 21, 4)],
     "franchisees": [
@@ -172,7 +176,7 @@ ODD_ROWS = {
         candidate(_ODD_ID + 7, "gossip", batch_id=_ODD_ID + 6, merchant="*"),
     ],
     "locator_pages": [
-        fetch(_ODD_ID + 1, [{"country": "NL", "city": "OSLE", "address": "1 A St", "lat": 1, "lng": 179.9999}, 7, None]),
+        fetch(_ODD_ID + 1, [{"country": "NL", "city": "OSLE", "address": "Quay", "lat": 1, "lng": 179.9999}, 7, None]),
         fetch(_ODD_ID + 2, {"data": [{"country": "nl", "street": {"z": 1, "a": [2]}, "lat": "1", "lng": -179.9999}]}),
         fetch(_ODD_ID + 3, [{"country": "Sudia", "town": "Berne"}], url="HTTP://U@X.EXAMPLE:80", source_id="places"),
         fetch(_ODD_ID + 4, [{"country": "Sudia", "town": "𝔘lms"}], merchant="Bolt"),

@@ -87,11 +87,9 @@ def _comparable(rows: Iterable[tuple]) -> Counter:
 
 def assert_same_rows(found: Iterable[tuple], expected: Iterable[tuple]) -> None:
     found, expected = _comparable(found), _comparable(expected)
-    surplus, missing = list((found - expected).elements()), list((expected - found).elements())
-    if surplus or missing:
-        raise AssertionError(
-            f"{len(surplus)} surplus: {sorted(surplus, key=str)[:3]}\n{len(missing)} missing: {sorted(missing, key=str)[:3]}"
-        )
+    surplus, missing = found - expected, expected - found
+    examples = f"surplus: {sorted(surplus, key=str)[:3]}\nmissing: {sorted(missing, key=str)[:3]}"
+    assert (surplus.total(), missing.total()) == (0, 0), examples
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:

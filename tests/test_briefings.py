@@ -54,7 +54,11 @@ def test_the_location_list_is_cut_as_if_all_locations_had_been_joined(spark):
     report = frame(
         spark,
         "merchant string, location_detail string, annual_gateway_volume decimal(38,2), has_open_opportunity boolean",
-        [*(("Many", place, None, False) for place in places * 2), ("None", None, Decimal("2.50"), False), ("Busy", "x", None, True)],
+        [
+            *(("Many", place, None, False) for place in places * 2),
+            ("None", None, Decimal("2.50"), False),
+            ("Busy", "x", None, True),
+        ],
     ).selectExpr("*", "string(NULL) AS missing_product", "1 AS location_gap_count", "0 AS product_gap_count")
     written = {row["merchant"]: row for row in briefings.crosssell_briefings(report, STAND_IN_WRITER).collect()}
     assert set(written) == {"Many", "None"}

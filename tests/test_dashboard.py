@@ -1,6 +1,7 @@
 """Filters, headline figures and metrics over three hand-made marts."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from gapatlas.operators import dashboard, metrics
 from gapatlas.operators.dashboard import View
@@ -9,36 +10,38 @@ from tests.support import frame, rows_of
 
 @pytest.fixture(scope="module")
 def marts(spark):
+    coverage = frame(
+        spark,
+        "merchant string, vertical string, operating_model string, served_stores long, country_whitespace_count long",
+        [("Acme", "Retail", "owned", 7, 2), ("Bolt", "F&B", None, 1, 5)],
+    )
+    whitespace = frame(
+        spark,
+        "merchant string, country string, region string, gap_kind string, gap_units long,"
+        "value_full long, value_25pct long, value_10pct long",
+        [
+            ("Acme", "NORLAND", "WEST", "DEPTH", 6, 1200, 300, 120),
+            ("Acme", "SUDIA", "EAST", "WIN_BACK", 2, 400, 100, 40),
+            ("Bolt", "SUDIA", "EAST", "NEW_COUNTRY", 10, 3000, 750, 300),
+            ("Bolt", "ATLANTIS", None, "NEW_COUNTRY", 1, None, None, None),
+            ("Untracked", "SUDIA", "EAST", "NEW_COUNTRY", 9, 9000, 2250, 900),
+        ],
+    )
+    leads = frame(
+        spark,
+        "merchant string, country string, region string, is_warm boolean, gap_status string, est_gap_value_25pct long",
+        [
+            ("Acme", "NORLAND", "WEST", True, "OPEN_GAP", 300),
+            ("Bolt", "SUDIA", "EAST", False, "OPEN_GAP", 750),
+            ("Bolt", "SUDIA", "EAST", False, "OPEN_GAP", 750),
+            ("Acme", "ISLA", "EAST", True, "UNSIZED", None),
+            ("Bolt", "ISLA", "EAST", False, "UNSIZED", None),
+        ],
+    )
     return {
-        "merchant_coverage": frame(
-            spark,
-            "merchant string, vertical string, operating_model string, served_stores long, country_whitespace_count long",
-            [("Acme", "Retail", "owned", 7, 2), ("Bolt", "F&B", None, 1, 5)],
-        ),
-        "country_whitespace": frame(
-            spark,
-            "merchant string, country string, region string, gap_kind string, gap_units long, value_full long",
-            [
-                ("Acme", "NORLAND", "WEST", "DEPTH", 6, 1200),
-                ("Acme", "SUDIA", "EAST", "WIN_BACK", 2, 400),
-                ("Bolt", "SUDIA", "EAST", "NEW_COUNTRY", 10, 3000),
-                ("Bolt", "ATLANTIS", None, "NEW_COUNTRY", 1, None),
-                ("Untracked", "SUDIA", "EAST", "NEW_COUNTRY", 9, 9000),
-            ],
-        ).selectExpr(
-            "*", "value_full div 4 value_25pct", "value_full div 10 value_10pct", "true is_whitespace", "'A' source_tier"
-        ),
-        "franchisee_leads": frame(
-            spark,
-            "merchant string, country string, region string, is_warm boolean, gap_status string, est_gap_value_25pct long",
-            [
-                ("Acme", "NORLAND", "WEST", True, "OPEN_GAP", 300),
-                ("Bolt", "SUDIA", "EAST", False, "OPEN_GAP", 750),
-                ("Bolt", "SUDIA", "EAST", False, "OPEN_GAP", 750),
-                ("Acme", "ISLA", "EAST", True, "UNSIZED", None),
-                ("Bolt", "ISLA", "EAST", False, "UNSIZED", None),
-            ],
-        ).selectExpr("*", "'' operator_name", "'' operator_role", "'' opportunity_type", "false existing_relationship"),
+        "merchant_coverage": coverage,
+        "country_whitespace": whitespace.selectExpr("*", "true AS is_whitespace", "'A' AS source_tier"),
+        "franchisee_leads": leads.withColumns(dict.fromkeys(metrics.DIMENSIONS["franchisee_leads"], F.lit(""))),
     }
 
 
@@ -81,7 +84,12 @@ def test_metrics_of_different_marts_do_not_multiply_each_other(marts):
 
 @pytest.mark.parametrize(
     ("asked", "dimension"),
-    [(["total_served_stores"], "region"), (["total_value_25"], "operator_name"), (["profit"], "merchant"), ([], "merchant")],
+    [
+        (["total_served_stores"], "region"),
+        (["total_value_25"], "operator_name"),
+        (["profit"], "merchant"),
+        ([], "merchant"),
+    ],
 )
 def test_impossible_questions_are_refused(marts, asked, dimension):
     with pytest.raises(ValueError):

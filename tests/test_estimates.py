@@ -2,6 +2,7 @@
 
 import math
 from decimal import Decimal
+from itertools import product
 
 import numpy as np
 import pytest
@@ -46,7 +47,8 @@ def test_quantiles_are_real_stores_within_one_percent_of_their_rank(spark):
     }
     markets["beyond doubles"] = [Decimal("9999999999990000.97") + 1000 * step for step in range(3)]
     rows = [("Acme", country, amount) for country, amounts in markets.items() for amount in amounts]
-    found = rows_of(sketches.store_revenue_quantiles(frame(spark, "merchant string, country string, revenue decimal(38,2)", rows)))
+    stores = frame(spark, "merchant string, country string, revenue decimal(38,2)", rows)
+    found = rows_of(sketches.store_revenue_quantiles(stores))
     assert len(found) == len(markets)
     for _, country, size, *quantiles in found:
         assert size == len(markets[country])
@@ -85,7 +87,8 @@ def test_win_probabilities_rank_held_out_opportunities(spark, data_dir, tmp_path
     assert (rows.groupby("account_id").held_out.nunique() == 1).all()
     labelled = rows.dropna(subset="label")
     assert 0.1 <= labelled.held_out.mean() <= 0.3
-    won, lost = (labelled[labelled.held_out & (labelled.label == side)].win_probability.to_numpy() for side in (True, False))
+    held_out = labelled[labelled.held_out]
+    won, lost = (held_out[held_out.label == side].win_probability.to_numpy() for side in (True, False))
     area = (np.sign(won[:, None] - lost[None, :]).mean() + 1) / 2
     assert area >= 0.68
 
@@ -112,7 +115,8 @@ def test_propensities_beat_each_familys_rate(spark, data_dir, tmp_path):
 
 def test_a_familys_own_records_are_no_input_for_it(spark):
     records = [("with", "gateway"), ("with", "gateway_web"), ("with", "pms"), ("without", "pms")]
-    resolved = frame(spark, "account_id string, data_source string", records).selectExpr("*", "'A' merchant", "'B' vertical")
+    accounts = frame(spark, "account_id string, data_source string", records)
+    resolved = accounts.selectExpr("*", "'Acme' AS merchant", "'Retail' AS vertical")
     rows = product_propensity.account_products(resolved, PRODUCT_FAMILIES).where("product_family = 'Gateway'")
     assert set(rows_of(rows, "account_id", "currently_uses")) == {("with", True), ("without", False)}
     assert list(rows_of(rows.drop("account_id", "currently_uses", "held_out")).values()) == [2]
@@ -131,7 +135,8 @@ def test_store_revenue_estimates_beat_the_median(spark, data_dir, tmp_path):
 
 def test_a_markets_own_revenue_does_not_inform_its_estimate(spark):
     def estimate(own_revenue: float):
-        grid = [(f"m{a}", f"c{b}", 9, float(a * b) if a + b > 2 else own_revenue) for a in range(1, 5) for b in range(1, 5)]
+        markets = product(range(1, 5), repeat=2)
+        grid = [(f"m{a}", f"c{b}", 9, own_revenue if a == b == 1 else float(a * b)) for a, b in markets]
         benchmark = frame(spark, "merchant string, country string, revenue_stores long, revenue_per_store double", grid)
         published = frame(spark, "merchant string, country string", [("m1", "c1")])
         return rows_of(store_revenue.predict_store_revenue(published, benchmark), "predicted_per_store")

@@ -21,7 +21,8 @@ CANDIDATE_COLUMNS = "candidate_id long, merchant string, country string, note st
 
 def test_each_format_rule_reports_its_own_issue(spark):
     cases = [
-        ({"external_units": "0", "as_of_period": "2024-99", "merchant": "\xa0Acme\t", "source_url": "HTTP://a.b c"}, None),
+        ({"external_units": "0", "as_of_period": "2024-99"}, None),
+        ({"merchant": "\xa0Acme\t", "source_url": "HTTP://a.b c"}, None),
         ({"external_units": "-1"}, "bad_units"),
         ({"external_units": "1.5"}, "bad_units"),
         ({"external_units": "٣"}, "bad_units"),
@@ -54,8 +55,9 @@ def test_input_without_a_column_that_its_kind_requires_is_refused(spark):
 
 
 def test_a_column_that_the_base_lacks_is_refused(spark):
+    proposed = frame(spark, f"{CANDIDATE_COLUMNS}, gossip string", [])
     with pytest.raises(SchemaError, match="gossip"):
-        upsert.upsert(frame(spark, BASE_COLUMNS, []), frame(spark, f"{CANDIDATE_COLUMNS}, gossip string", []), COUNTRY_UNITS)
+        upsert.upsert(frame(spark, BASE_COLUMNS, []), proposed, COUNTRY_UNITS)
 
 
 def apply_one_by_one(base, candidates):
@@ -85,7 +87,8 @@ def test_merging_equals_applying_candidates_one_by_one(spark, many_partitions):
         return chance.choice(merchants), country, chance.choice(["1", "2", " ", *[""] * 20, *[None] * 20])
 
     base = [(number, *cells(["a", "A", "b"])) for number in range(12)]
-    proposed = [(number, *cells(["a"] * 12 + ["a\t", "b", "c", "d"])) for number in chance.sample(range(-500, 500), 400)]
+    numbers = chance.sample(range(-500, 500), 400)
+    proposed = [(number, *cells(["a"] * 12 + ["a\t", "b", "c", "d"])) for number in numbers]
     base_rows, proposed_rows = frame(spark, BASE_COLUMNS, base), frame(spark, CANDIDATE_COLUMNS, proposed)
     expected_table, expected_outcomes = apply_one_by_one(base, proposed)
 
@@ -111,7 +114,8 @@ def test_a_refresh_in_place_reaches_the_next_build(spark, tmp_path):
         ("Acme", "SUDIA", 30),
         ("Bolt", "ISLA", 20),
     }
-    assert rows_of(Warehouse(spark, folder).read(evidence_refresh.REJECTIONS)) == {(3, 7, "country_units", "bad_units"): 1}
+    rejections = Warehouse(spark, folder).read(evidence_refresh.REJECTIONS)
+    assert rows_of(rejections) == {(3, 7, "country_units", "bad_units"): 1}
 
 
 def test_a_csv_file_is_one_batch_whose_rows_apply_in_order(spark, tmp_path):

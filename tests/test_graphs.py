@@ -62,21 +62,23 @@ def test_clusters_equal_linking_every_close_pair(spark, radius):
             north, east = (chance.uniform(-metres, metres) * DEGREES_PER_METRE for _ in range(2))
             yield latitude + north, (longitude + east + 180) % 360 - 180
 
+    # Crowds whose nearest members are only just within, or only just beyond, reach of each other.
+    crowds = [-33 + step * (radius + 5.8) * DEGREES_PER_METRE for step in range(5)]
     points = [
         *scatter(48, 11, 400, 200),
         *scatter(0, 180, 200, 60),
         *((90 - chance.uniform(0, 150) * DEGREES_PER_METRE, chance.uniform(-180, 180)) for _ in range(30)),
-        # Crowds whose nearest members are only just within, or only just beyond, reach of each other.
-        *(point for step in range(5) for point in scatter(-33 + step * (radius + 5.8) * DEGREES_PER_METRE, 151, 3, 120)),
+        *(point for latitude in crowds for point in scatter(latitude, 151, 3, 120)),
         *[(1.0, 1.0)] * 50,
     ]
-    sightings = {(number // 7, number % 7): ("Bolt" if number % 10 == 0 else "Acme", point) for number, point in enumerate(points)}
+    sightings = {divmod(number, 7): ("Acme" if number % 10 else "Bolt", point) for number, point in enumerate(points)}
     links = (
         (a, b)
         for (a, (merchant_a, point_a)), (b, (merchant_b, point_b)) in combinations(sightings.items(), 2)
         if merchant_a == merchant_b and metres_between(point_a, point_b) <= radius
     )
-    expected = Counter((*key, sightings[key][0], *min(group), len(group)) for key, group in components_of(sightings, links).items())
+    groups = components_of(sightings, links)
+    expected = Counter((*key, sightings[key][0], *min(group), len(group)) for key, group in groups.items())
 
     implausible = [(0.0, 0.0), (91.0, 0.0), (1.0, -181.0), (None, 1.0), (math.nan, 1.0)]
     stores = frame(

@@ -36,7 +36,8 @@ def test_clean_data_passes_and_a_second_run_changes_nothing(spark, built):
 def test_a_strict_build_skips_what_depends_on_a_failed_table(spark, tmp_path, capsys):
     unsourced = {**SMALL_WORLD, "country_units": [units(1, "Acme", "Norland", 12, source_url=" ")]}
     warehouse = Warehouse(spark, tmp_path / "out")
-    assert main(["weekly-build", "--strict", "--input", write_inputs(tmp_path, **unsourced), "--output", warehouse.folder]) == 1
+    data_dir = write_inputs(tmp_path, **unsourced)
+    assert main(["weekly-build", "--strict", "--input", data_dir, "--output", warehouse.folder]) == 1
     assert "external_footprint" in capsys.readouterr().err
     assert rows_of(warehouse.read("check_provenance"), "entry_id") == {1: 1}
     assert warehouse.has("value_benchmark")
@@ -50,7 +51,8 @@ def test_a_missing_input_fails_before_anything_is_written(spark, tmp_path):
 
 
 def test_downloads_are_filtered_sorted_csv(spark, built, tmp_path):
-    assert main(["export", "--input", built[1].folder, "--output", str(tmp_path), "--region", "WEST", "--region", "EAST"]) == 0
+    regions = ["--region", "WEST", "--region", "EAST"]
+    assert main(["export", "--input", built[1].folder, "--output", str(tmp_path), *regions]) == 0
 
     def column(download: str, name: str) -> list[str]:
         parts = sorted(Path(Warehouse(spark, tmp_path).location(download)).glob("*.csv"))
@@ -102,15 +104,21 @@ def test_rerunning_months_of_the_backfill_replaces_only_those(spark, tmp_path):
     def backfill(version: str, earnings, anchors=()):
         data_dir = write_inputs(tmp_path / version, **{**SMALL_WORLD, "outlet_revenue": earnings})
         history = revenue.benchmark_backfill(spark, data_dir, str(tmp_path / "out"), anchors)
-        return {str(month): figures for month, *figures in rows_of(history, "anchor_month", "ttm_revenue", "revenue_stores")}
-
-    first = [earning("a1", "2024-01", 1), earning("a1", "2024-02", 2), earning("a2", "2025-01", 4), earning("a2", "2025-02", 8)]
-    assert backfill("first", first) == {"2024-01-01": [1, 1], "2024-02-01": [3, 1], "2025-01-01": [6, 2], "2025-02-01": [12, 1]}
+        rows = rows_of(history, "anchor_month", "ttm_revenue", "revenue_stores")
+        return {f"{month:%Y-%m}": figures for month, *figures in rows}
+
+    first = [
+        earning("a1", "2024-01", 1),
+        earning("a1", "2024-02", 2),
+        earning("a2", "2025-01", 4),
+        earning("a2", "2025-02", 8),
+    ]
+    assert backfill("first", first) == {"2024-01": [1, 1], "2024-02": [3, 1], "2025-01": [6, 2], "2025-02": [12, 1]}
     restated = [earning("a1", "2024-02", 20), earning("a2", "2025-01-31", 40)]
     assert backfill("restated", restated, [date(2024, 1, 1), date(2025, 1, 15)]) == {
-        "2024-02-01": [3, 1],
-        "2025-01-01": [60, 2],
-        "2025-02-01": [12, 1],
+        "2024-02": [3, 1],
+        "2025-01": [60, 2],
+        "2025-02": [12, 1],
     }
 
 

@@ -48,7 +48,8 @@ def test_a_match_that_should_have_been_vetoed_is_found(spark):
         "merchant string, uid string, country string, brand string, customer_name string, account_name string",
         [("Acme", "1", None, "Acme Laundry", None, None), ("Bolt", "2", None, "Acme Laundry", None, "Valet")],
     )
-    rules = table(spark, "brand_rules", [rule("Acme", "%LAUNDRY%", "exclude"), rule("*", "valet", "exclude", "leading")])
+    vetoes = [rule("Acme", "%LAUNDRY%", "exclude"), rule("*", "valet", "exclude", "leading")]
+    rules = table(spark, "brand_rules", vetoes)
     assert set(rows_of(exclusion_leaks(matched, rules), "uid", "pattern")) == {("1", "%laundry%"), ("2", "valet")}
 
 

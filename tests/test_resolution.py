@@ -6,7 +6,7 @@ from functools import cache
 
 import pytest
 
-from gapatlas.operators import joins, matching
+from gapatlas.operators import matching, sizing
 from gapatlas.operators.countries import Countries
 from tests.samples import REGIONS, outlet, rule
 from tests.support import frame, models_of, rows_of, table
@@ -77,7 +77,7 @@ def hits(text, country, mode, pattern, scope) -> bool:
 def test_indexed_matching_equals_trying_every_rule(spark, configure, monkeypatch, rules_fit_in_memory):
     if not rules_fit_in_memory:
         configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-        monkeypatch.setattr(matching, "broadcast_if_small", lambda rules: joins.broadcast_if_small(rules, 0))
+        monkeypatch.setattr(matching, "broadcast_if_small", lambda rules: sizing.broadcast_if_small(rules, 0))
     chance = random.Random(7)
     pieces = ["a", "a", "ab", "aab", "1", " ", "| ", "é", "𝔘", ".", "\\", "%", "_", "\n", "[", "$"]
 

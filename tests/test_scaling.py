@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from gapatlas.operators import ordering
 from gapatlas.operators.briefings import top_leads_text
-from gapatlas.operators.joins import broadcast_if_small, lookup
+from gapatlas.operators.joins import lookup
+from gapatlas.operators.sizing import broadcast_if_small
 from gapatlas.plans.models import Models
 from tests.support import final_plan, frame, rows_of
 
@@ -49,7 +50,15 @@ def test_a_lookup_table_is_broadcast_only_within_the_limit(models, nothing_is_sm
 
 
 @pytest.mark.parametrize(
-    "name", ["brand_resolution", "pattern_tagging", "merchant_coverage", "qualified_leads", "eligible_crosssell", "locator_stores"]
+    "name",
+    [
+        "brand_resolution",
+        "pattern_tagging",
+        "merchant_coverage",
+        "qualified_leads",
+        "eligible_crosssell",
+        "locator_stores",
+    ],
 )
 def test_no_nested_loops_and_no_python_in_the_core_models(models, nothing_is_small, name):
     assert not re.search("Cartesian|NestedLoop|Python|InArrow", planned(models.table(name).select("*")))
@@ -87,5 +96,5 @@ def test_previous_values_carry_over_the_slices_of_a_hot_key(spark, many_partitio
         earlier = latest.get(key, (None, None))
         expected[key, time, *values, *earlier] += 1
         latest[key] = tuple(old if new is None else new for old, new in zip(earlier, values))
-    found = ordering.with_previous(frame(spark, "key string, time long, rare long, dense long", rows), "key", ["time"], ["rare", "dense"])
-    assert rows_of(found) == expected
+    timeline = frame(spark, "key string, time long, rare long, dense long", rows)
+    assert rows_of(ordering.with_previous(timeline, "key", ["time"], ["rare", "dense"])) == expected

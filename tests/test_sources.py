@@ -61,12 +61,19 @@ def test_any_text_survives_csv_in_both_directions(spark, tmp_path):
 
 
 def test_a_seed_from_a_spreadsheet_loads_with_declared_types(spark, tmp_path):
-    (tmp_path / "brand_totals.csv").write_bytes(f'﻿{TOTALS_HEADER}\r\n"A, Inc.",,007,,"", ,u,2024,A\r\n'.encode())
+    (tmp_path / "brand_totals.csv").write_bytes(f'\ufeff{TOTALS_HEADER}\r\n"A, Inc.",,007,,"", ,u,2024,A\r\n'.encode())
     load_seeds(tmp_path, Warehouse(spark, tmp_path / "tables"), ["brand_totals"])
     loaded = Inputs(spark, tmp_path / "tables")["brand_totals"]
     assert rows_of(loaded) == {("A, Inc.", None, 7, None, None, " ", "u", "2024", "A"): 1}
 
 
+def test_a_list_is_one_cell_of_its_seed(spark, tmp_path):
+    lines = ["country,iso2,region,tax_refund,aliases", "NORLAND,NL,WEST,TRUE,NL|N.L.", "ISLA,,ISLANDS,,"]
+    (tmp_path / "country_regions.csv").write_text("\n".join(lines))
+    loaded = load_seeds(tmp_path, Warehouse(spark), ["country_regions"])["country_regions"]
+    assert list(map(tuple, loaded.select("tax_refund", "aliases").collect())) == [(True, ["NL", "N.L."]), (None, None)]
+
+
 @pytest.mark.parametrize(
     ("text", "failure"),
     [

@@ -1,6 +1,5 @@
 """Each stream over several arrivals, with late rows, restarts and a crash just before a commit."""
 
-from collections import Counter
 from datetime import UTC, date, datetime
 
 import pytest
@@ -54,7 +53,12 @@ def test_later_records_undo_and_share_earlier_matches(follow):
     arrivals = [
         [outlet("1", "Acme"), outlet("2", "Acme", "Sudia"), outlet("3", "Acme", store="x"), outlet("4", "Plain")],
         [outlet("1", "Bolt"), outlet("2", "Valet", "Sudia"), outlet("3", "Acme", store="y"), outlet("4", "Acme test")],
-        [outlet("1", "Acme"), outlet("2", "Acme", "Sudia"), outlet("3", "Valet", store="x"), outlet(None, "Bolt", "Isla")],
+        [
+            outlet("1", "Acme"),
+            outlet("2", "Acme", "Sudia"),
+            outlet("3", "Valet", store="x"),
+            outlet(None, "Bolt", "Isla"),
+        ],
     ]
     columns = ("merchant", "country", "internal_stores", "former_stores", "shared_location_stores")
     assert follow(InternalFootprintStream, arrivals, *columns) == [
@@ -67,7 +71,12 @@ def test_later_records_undo_and_share_earlier_matches(follow):
 def test_stores_and_markets_leave_the_benchmark_as_the_window_moves(follow):
     arrivals = [
         [earning("a1", "2025-01", 1), earning("a2", "2025-03", 2), earning("b1", "2025-02", 4)],
-        [earning("a1", "2025-06", 8), earning("a1", "2025-06", 8, "NL"), earning("a2", "2025-01", 32), earning("a2", "2020-01", 64)],
+        [
+            earning("a1", "2025-06", 8),
+            earning("a1", "2025-06", 8, "NL"),
+            earning("a2", "2025-01", 32),
+            earning("a2", "2020-01", 64),
+        ],
         [earning("stranger", "2026-03", None), earning(None, "2030-01", 1)],
     ]
     assert follow(ValueBenchmarkStream, arrivals, "merchant", "ttm_revenue", "revenue_stores") == [
@@ -81,7 +90,11 @@ def test_a_late_record_lands_in_the_middle_of_a_timeline(follow):
     def seen(number, name):
         return outlet("u", name, loaded_at=day(number))
 
-    arrivals = [[seen(1, "shop"), seen(5, "shop")], [seen(3, "closed"), seen(7, "closed")], [seen(7, "shop"), seen(9, None)]]
+    arrivals = [
+        [seen(1, "shop"), seen(5, "shop")],
+        [seen(3, "closed"), seen(7, "closed")],
+        [seen(7, "shop"), seen(9, None)],
+    ]
     assert follow(OutletStatusStream, arrivals) == [
         [("u", "ACTIVE", day(1), day(1), 0, 0)],
         [("u", "DECOMMISSIONED", day(7), day(1), 2, 1)],
@@ -94,7 +107,10 @@ def test_rows_count_in_their_own_utc_hour(follow, configure):
     january, february = datetime(2026, 1, 31, 23, tzinfo=UTC), datetime(2026, 2, 1, tzinfo=UTC)
     arrivals = [
         [earning("u", "2025-12-31", 1, loaded_at=february)],
-        [earning(None, "2025-12", None, loaded_at=january.replace(minute=59)), earning("u", None, 2, loaded_at=february)],
+        [
+            earning(None, "2025-12", None, loaded_at=january.replace(minute=59)),
+            earning("u", None, 2, loaded_at=february),
+        ],
     ]
     assert follow(LoadMonitorStream, arrivals)[-1] == [
         (january, 1, 1, 0, 1, 0, 0, date(2025, 12, 1)),
@@ -133,7 +149,7 @@ def test_a_late_batch_fills_cells_but_overwrites_none(spark, follow, tmp_path):
         (None, "Added", None, None),
     ]
     quarantine = Warehouse(spark, tmp_path / "out").read_partitions("live_franchisees_quarantine")
-    assert rows_of(quarantine.selectExpr("candidate_id", "array_join(issues, ',')")) == Counter([(7, None), (8, "bad_period")])
+    assert rows_of(quarantine.selectExpr("candidate_id", "issues[0]")) == {(7, None): 1, (8, "bad_period"): 1}
 
 
 def test_compaction_and_repeated_batches_leave_a_running_total_right(spark):
