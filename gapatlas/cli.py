@@ -4,7 +4,9 @@ Exit status 0 means success, and 1 that the data failed a test or was refused.
 """
 
 import argparse
+import inspect
 import json
+import logging
 import pkgutil
 import sys
 from collections.abc import Sequence
@@ -19,12 +21,13 @@ from gapatlas.operators.candidates import EVIDENCE_KINDS
 from gapatlas.operators.dashboard import View
 from gapatlas.operators.markets import CAPTURE_SCENARIOS, GAP_KINDS
 from gapatlas.operators.text_model import TextModel
-from gapatlas.plans import downloads, evidence_refresh, monitor, seeds
+from gapatlas.plans import downloads, evidence_refresh, monitor
 from gapatlas.plans.models import Models
 from gapatlas.queries import crosssell, evidence, marts, revenue
 from gapatlas.queries.catalog import all_queries
 from gapatlas.session import build_session
 from gapatlas.settings import Settings
+from gapatlas.sources import seeds
 from gapatlas.sources.inputs import Inputs
 from gapatlas.sources.warehouse import Warehouse
 from gapatlas.streaming.evidence_refresh import EvidenceRefreshStream
@@ -127,8 +130,17 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer any query by name, and store the answer if there is an output folder."""
-    answer = all_queries()[options.name](spark, options.input)
-    _show(Warehouse(spark, options.output).replace(options.name, answer) if options.output else answer)
+    query = all_queries()[options.name]
+    offered = {"output_dir": options.output}
+    if options.settings or options.text_model:
+        offered["settings"] = _settings(options)
+    arguments = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
+    if "settings" in offered and "settings" not in arguments:
+        raise GapAtlasError(f"The query {options.name} takes no settings.")
+    answer = query(spark, options.input, **arguments)
+    if options.output and "output_dir" not in arguments:
+        answer = Warehouse(spark, options.output).replace(options.name, answer)
+    _show(answer)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -185,7 +197,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--every", help="interval such as '10 minutes'; without it, stop once caught up")
     sub.add_argument("--files-per-batch", type=int)
 
-    sub = command("query", _query, output=False)
+    sub = command("query", _query, output=False, settings=True)
     sub.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     sub.add_argument("--output", help="folder to store the answer in")
     return parser
@@ -194,6 +206,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one subcommand and return the exit status."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("gapatlas").setLevel(logging.INFO)
     try:
         options.run(build_session(options.master), options)
     except GapAtlasError as error:

@@ -1,7 +1,7 @@
 """Jaro-Winkler scoring of names (Winkler, 1990), run inside a task on one bounded tile."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from os.path import commonprefix
 
 import numpy as np
@@ -11,6 +11,7 @@ PREFIX_WEIGHT = 0.1
 BONUS_ABOVE = 0.7
 
 _CHARACTER_SLOTS = 509
+_PROBES_AT_ONCE = 32
 
 
 def jaro_winkler_score(left: str, right: str) -> int:
@@ -44,33 +45,44 @@ def _character_counts(names: Sequence[str]) -> np.ndarray:
     return counts
 
 
-def _score_ceilings(probes: Sequence[str], candidates: Sequence[str]) -> np.ndarray:
-    """The score of each probe and candidate if all their shared characters matched in order."""
-    left = np.array([max(len(name), 1) for name in probes], dtype=np.float32)[:, None]
-    right = np.array([max(len(name), 1) for name in candidates], dtype=np.float32)[None, :]
-    shared = np.minimum(_character_counts(probes) @ _character_counts(candidates).T, np.minimum(left, right))
-    jaro = (shared / left + shared / right + (shared > 0)) / 3
-    prefix = np.zeros_like(jaro)
-    for length in range(1, PREFIX_CHARS + 1):
-        starts = np.unique([name[:length] for name in (*probes, *candidates)], return_inverse=True)[1]
-        prefix += starts[: len(probes), None] == starts[None, len(probes) :]
-    # The margin covers single-precision rounding.
-    return (100 * (jaro + prefix * PREFIX_WEIGHT * (1 - jaro)) + 0.01).astype(np.int8)
+def _prefix_codes(names: Sequence[str]) -> np.ndarray:
+    """One row per prefix length, in which two names have the same number if they start alike."""
+    codes: dict[str, int] = {}
+    lengths = range(1, PREFIX_CHARS + 1)
+    return np.array([[codes.setdefault(name[:length], len(codes)) for name in names] for length in lengths], np.int32)
+
+
+def _score_ceilings(probes: Sequence[str], candidates: Sequence[str]) -> Iterator[np.ndarray]:
+    """Per probe, its score against each candidate if all their shared characters matched in order."""
+    names, right = [*probes, *candidates], slice(len(probes), None)
+    counts, prefixes = _character_counts(names), _prefix_codes(names)
+    counts = counts[:, counts[right].any(axis=0)]
+    weights = np.array([1 / max(len(name), 1) for name in names], np.float32)
+    for start in range(0, len(probes), _PROBES_AT_ONCE):
+        left = slice(start, min(start + _PROBES_AT_ONCE, len(probes)))
+        shared = counts[left] @ counts[right].T
+        jaro = (shared * (weights[left, None] + weights[right]) + (shared > 0)) / 3
+        prefix = (prefixes[:, left, None] == prefixes[:, None, right]).sum(axis=0, dtype=np.uint8)
+        # The margin covers single-precision rounding.
+        yield from np.floor(100 * (jaro + prefix * np.float32(PREFIX_WEIGHT) * (1 - jaro)) + 0.01)
 
 
 def best_matches(probes: Sequence[str], candidates: Sequence[str]) -> list[tuple[int, int]]:
     """For each probe, its best score and the index of the first candidate that reaches it.
 
-    Candidates are scored from the highest ceiling down, until no ceiling can reach the best score.
+    Candidates are scored from the highest ceiling down, until no ceiling can beat the best so far.
+    That usually takes a handful, however many candidates there are.
     """
     matches = []
     for probe, ceilings in zip(probes, _score_ceilings(probes, candidates)):
-        best_score, best_index = -1, -1
-        for index in np.argsort(-ceilings, kind="stable"):
+        best_index = int(ceilings.argmax())
+        best_score = jaro_winkler_score(probe, candidates[best_index])
+        rivals = np.flatnonzero(ceilings >= best_score)
+        for index in rivals[np.argsort(-ceilings[rivals], kind="stable")][1:].tolist():
             if (ceilings[index], -index) < (best_score, -best_index):
                 break
             score = jaro_winkler_score(probe, candidates[index])
             if (score, -index) > (best_score, -best_index):
-                best_score, best_index = score, int(index)
+                best_score, best_index = score, index
         matches.append((best_score, best_index))
     return matches

@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapatlas.sources.scratch import materialize
+from gapatlas.sources.warehouse import Warehouse
 
 FEATURE_SLOTS = 4096
 
-_SCORE_STEPS = 10_000
-
 
 def fit_logistic(examples: DataFrame, inputs: Sequence[str]) -> PipelineModel | None:
     """Learn the boolean ``label`` of rows with a ``weight``; None if there is nothing to learn from.
@@ -36,12 +35,11 @@ def with_probability(rows: DataFrame, model: PipelineModel | None, name: str) ->
     return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
 
 
-def area_under_roc(scored: DataFrame, label: str, probability: str) -> DataFrame:
-    """One row: the chance that a yes scores above a no, from a histogram of fixed size."""
-    histogram = scored.groupBy(F.expr(f"floor({probability} * {_SCORE_STEPS}) AS step")).agg(
-        F.expr(f"count_if({label}) AS yes"), F.expr(f"count_if(NOT {label}) AS no")
-    )
-    return histogram.selectExpr("*", "sum(no) OVER (ORDER BY step) - no / 2 AS no_below").selectExpr(
-        "coalesce(sum(yes + no), 0) AS held_out_rows",
-        "try_divide(sum(yes * no_below), double(sum(yes)) * sum(no)) AS area_under_roc",
-    )
+def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> None:
+    """Store a model as the next version of ``name``."""
+    warehouse.save_files(name, lambda folder: model.save(f"{folder}/pipeline"))
+
+
+def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
+    """The model last saved under ``name``, for scoring later rows."""
+    return PipelineModel.load(f"{warehouse.location(name)}/pipeline")

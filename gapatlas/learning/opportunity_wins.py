@@ -17,6 +17,8 @@ _DOMINANT_SHARE = 0.03
 # An account's opportunities all have the same inputs, so together they weigh at most this much.
 _MOST_WEIGHT = 20
 
+_SCORE_STEPS = 10_000
+
 
 def opportunity_labels(crm_accounts: DataFrame) -> DataFrame:
     """Each opportunity once, with a ``label`` if it was closed with a known outcome."""
@@ -71,3 +73,16 @@ def predict_wins(labels: DataFrame, profiles: DataFrame, model: PipelineModel |
     """Every opportunity with the ``win_probability`` of its account."""
     accounts = with_probability(profiles, model, "win_probability").select("account_id", "held_out", "win_probability")
     return lookup(labels, accounts, "account_id")
+
+
+def held_out_roc_area(scored: DataFrame) -> DataFrame:
+    """One row: the chance that a held-out win scores above a loss, from a histogram of fixed size."""
+    histogram = (
+        scored.where("held_out")
+        .groupBy(F.expr(f"floor(win_probability * {_SCORE_STEPS}) AS step"))
+        .agg(F.expr("count_if(label) AS won"), F.expr("count_if(NOT label) AS lost"))
+    )
+    return histogram.selectExpr("*", "sum(lost) OVER (ORDER BY step) - lost / 2 AS lost_below").selectExpr(
+        "coalesce(sum(won + lost), 0) AS held_out_rows",
+        "try_divide(sum(won * lost_below), double(sum(won)) * sum(lost)) AS area_under_roc",
+    )

@@ -13,8 +13,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str] | Column,
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
     shuffle and nothing downstream relies on the join's partitioning. That fails in the commonest
-    case: a table that was just aggregated on the join key. Hiding the partitioning on all three
-    edges keeps the split available, and costs nothing when the table turns out to be broadcast.
+    case: a table that was just aggregated on the join key. Hiding the partitioning of the table and
+    of the result keeps the split available, and moves no row when the table ends up broadcast.
 
     An inner join is pinned to sort-merge. Rows full of copies compress so well that Spark would
     otherwise take them for the small side and broadcast them.
@@ -22,7 +22,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str] | Column,
     if how == "inner":
         table = table.hint("merge")
     keys = on if isinstance(on, str | Column) else list(on)
-    return _hide_partitioning(_hide_partitioning(rows).join(_hide_partitioning(table), keys, how))
+    return _hide_partitioning(rows.join(_hide_partitioning(table), keys, how))
 
 
 def _hide_partitioning(frame: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from gapatlas.operators.resolution import gateway_records
 from gapatlas.sources.scratch import materialize
 
 MATCH_THRESHOLD = 80
-NAMES_PER_TILE = 2_000
+NAMES_PER_TILE = 5_000
 
 # The outlet that stands for a city. Among equal scores the smallest wins, nulls last.
 _OUTLET = ("location_no", "city", "store")

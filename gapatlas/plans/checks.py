@@ -1,5 +1,6 @@
 """The data tests of the weekly build: which test looks at which table."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,6 +17,8 @@ from gapatlas.operators.resolution import RESOLUTION_METHODS, RULE_TYPES
 from gapatlas.operators.rule_audit import exclusion_leaks
 from gapatlas.plans.models import Models
 
+log = logging.getLogger(__name__)
+
 # Allowed values are a list, or a function that gives them as a one-column table.
 Accepted = Sequence[str] | Callable[[Models], DataFrame]
 
@@ -133,3 +136,10 @@ def offences(models: Models, checks: Sequence[Check]) -> DataFrame:
 def passes(models: Models, table: str, tests: Mapping[str, Sequence[Check]]) -> bool:
     """Whether a table passes every test that looks at it."""
     return all(check.offences(models).isEmpty() for test in tests.values() for check in test if check.table == table)
+
+
+def report_rule_problems(problems: DataFrame) -> None:
+    """Warn if resolution had to ignore rules or to choose between a merchant's verticals."""
+    example = problems.first()
+    if example:
+        log.warning("Some brand rules are faulty, such as %s. See the table rule_problems.", example.asDict())

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from gapatlas.functions.instants import in_utc, instant
 from gapatlas.operators.footprint import internal_footprint
-from gapatlas.operators.history import COVERAGE_HISTORY_COLUMNS, extend_coverage_history
-from gapatlas.operators.joins import union_all
+from gapatlas.operators.history import extend_coverage_history
 from gapatlas.operators.markets import served_coverage
 from gapatlas.operators.resolution import attach_merchants, pool_merchants
 from gapatlas.plans.models import Models
@@ -30,26 +29,32 @@ def _last_change(warehouse: Warehouse) -> datetime:
     return newest.astimezone(UTC) if newest else datetime.min.replace(tzinfo=UTC)
 
 
+def _footprints(models: Models, past_runs: Sequence[datetime]) -> DataFrame:
+    """The footprint of each numbered ``run``: the past ones, then one over all records.
+
+    Records are matched once. Each is then copied into a pool of every run that sees it.
+    """
+    missed = sum(((F.col("loaded_at") >= instant(run)).cast("int") for run in past_runs), F.lit(0))
+
+    def per_run(rows: DataFrame) -> DataFrame:
+        seen = rows.withColumn("run", F.explode(F.sequence(missed, F.lit(len(past_runs)))))
+        return seen.withColumn("row_id", F.expr("concat(run, row_id)"))
+
+    pools = pool_merchants(per_run(models.rule_hits))
+    resolved = attach_merchants(per_run(models.staged_outlets), pools, models.inputs["brand_rules"])
+    return internal_footprint(resolved, "run")
+
+
 def replay_coverage(models: Models, past_runs: Sequence[datetime]) -> DataFrame:
     """Record the coverage that builds at ``past_runs`` would have seen, and then today's.
 
     A past run sees the records loaded before it. Runs that the stored history has already passed are
-    left out, so a stopped replay can be started again. Records are staged and matched only once.
+    left out, so a stopped replay can be started again.
     """
-    models.share("staged_outlets", "rule_hits")
     recorded_until = _last_change(models.warehouse)
-    runs = {
-        run: F.col("loaded_at") < instant(run) for run in sorted(map(in_utc, past_runs)) if run > recorded_until
-    }
-    runs[models.settings.run_time] = F.lit(True)
-
-    def coverage_at(run: datetime) -> DataFrame:
-        pools = pool_merchants(models.rule_hits.where(runs[run]))
-        resolved = attach_merchants(models.staged_outlets.where(runs[run]), pools, models.inputs["brand_rules"])
-        coverage = served_coverage(models.inputs["brand_totals"], internal_footprint(resolved))
-        return coverage.selectExpr(*COVERAGE_HISTORY_COLUMNS).withColumn("run", instant(run))
-
-    coverages = materialize(union_all(map(coverage_at, runs)))
-    for run in runs:
-        record_coverage(models.warehouse, coverages.where(F.col("run") == instant(run)), run)
-    return models.warehouse.read(TABLE)
+    pending = [run for run in sorted(map(in_utc, past_runs)) if run > recorded_until]
+    footprints = materialize(_footprints(models, pending))
+    for number, run_time in enumerate([*pending, models.settings.run_time]):
+        coverage = served_coverage(models.inputs["brand_totals"], footprints.where(f"run = {number}"))
+        history = record_coverage(models.warehouse, coverage, run_time)
+    return history

@@ -7,6 +7,7 @@ from gapatlas.errors import QualityError
 from gapatlas.operators.joins import union_all
 from gapatlas.plans import checks
 from gapatlas.plans.models import Models
+from gapatlas.sources.concurrency import for_each
 
 INPUTS = ("outlets", "outlet_revenue", "franchisees", "brand_rules", "country_regions", "country_units", "brand_totals")
 
@@ -33,7 +34,7 @@ def run_weekly_build(models: Models, strict: bool = False) -> DataFrame:
     ends in a ``QualityError``. A stopped run can simply be started again.
     """
     models.inputs.require(*INPUTS)
-    models.publish("rule_problems")
+    checks.report_rule_problems(models.publish("rule_problems"))
     tests = checks.weekly_tests()
     built: list[str] = []
     failed: list[str] = []
@@ -48,10 +49,11 @@ def run_weekly_build(models: Models, strict: bool = False) -> DataFrame:
         if strict:
             failed += [name for name in ready if not checks.passes(models, name, tests)]
 
+    def run_test(name: str, test: list[checks.Check]) -> DataFrame:
+        return models.warehouse.replace(name, checks.offences(models, test))
+
     runnable = {name: [check for check in test if check.table not in skipped] for name, test in tests.items()}
-    findings = models.warehouse.replace_all(
-        {name: checks.offences(models, test) for name, test in runnable.items() if test}
-    )
+    findings = for_each(models.inputs.spark, {name: test for name, test in runnable.items() if test}, run_test)
     if failed:
         raise QualityError(f"Tests failed on {failed}; not rebuilt: {skipped}. See {models.warehouse.folder}.")
     return _report({name: models.table(name) for name in built}, findings)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gapatlas.operators import countries, grouping, resolution, rule_audit, spellings, staging
+from gapatlas.plans.checks import report_rule_problems
 from gapatlas.plans.models import Models
 from gapatlas.settings import DEFAULTS, Settings
 from gapatlas.sources.inputs import Inputs
@@ -28,7 +29,10 @@ def brand_corrections(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def brand_resolution(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Outlet records with their merchants. Faulty rules are published as ``rule_problems``."""
-    return Models.over(spark, data_dir, output_dir).publish("brand_resolution", "rule_problems")
+    models = Models.over(spark, data_dir, output_dir)
+    resolved = models.publish("brand_resolution", "rule_problems")
+    report_rule_problems(models.rule_problems)
+    return resolved
 
 
 def rule_match_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Learned estimates. Each query publishes its scores, and ``<name>_quality`` for how good they are."""
 
-from pyspark.ml import PipelineModel
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gapatlas.learning import logistic, opportunity_wins, store_revenue
@@ -12,15 +14,13 @@ from gapatlas.settings import DEFAULTS, Settings
 from gapatlas.sources.scratch import materialize
 from gapatlas.sources.warehouse import Warehouse
 
-
-def _save(warehouse: Warehouse, name: str, model: PipelineModel | None) -> None:
-    if model is not None:
-        warehouse.save_files(name, lambda folder: model.save(f"{folder}/pipeline"))
+log = logging.getLogger(__name__)
 
 
-def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
-    """The pipeline that a query last saved under ``name``, for scoring later rows."""
-    return PipelineModel.load(f"{warehouse.location(name)}/pipeline")
+def _publish(warehouse: Warehouse, name: str, scores: DataFrame, assess: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    stored = warehouse.replace(name, scores)
+    log.info("Quality of %s: %s", name, warehouse.replace(f"{name}_quality", assess(stored)).first().asDict())
+    return stored
 
 
 def merchant_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -28,18 +28,15 @@ def merchant_classifier(spark: SparkSession, data_dir: str, output_dir: str | No
     models = Models.over(spark, data_dir, output_dir)
     texts = materialize(classifier.labelled_texts(models.staged_outlets, pool_merchants(models.rule_hits)))
     votes = models.warehouse.replace("merchant_votes", classifier.learn_votes(texts))
-    scored = models.warehouse.replace("merchant_suggestions", classifier.predict_merchants(texts, votes))
-    models.warehouse.replace("merchant_suggestions_quality", classifier.held_out_accuracy(scored))
-    return scored
+    scores = classifier.predict_merchants(texts, votes)
+    return _publish(models.warehouse, "merchant_suggestions", scores, classifier.held_out_accuracy)
 
 
 def store_revenue_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimated revenue per store for each published market, learned from the other markets."""
     models = Models.over(spark, data_dir, output_dir)
     estimates = store_revenue.predict_store_revenue(models.published_markets, models.value_benchmark)
-    scored = models.warehouse.replace("store_revenue_estimates", estimates)
-    models.warehouse.replace("store_revenue_estimates_quality", store_revenue.log_errors(scored))
-    return scored
+    return _publish(models.warehouse, "store_revenue_estimates", estimates, store_revenue.log_errors)
 
 
 def opportunity_win_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,11 +46,10 @@ def opportunity_win_model(spark: SparkSession, data_dir: str, output_dir: str |
     labels = opportunity_wins.opportunity_labels(accounts)
     profiles = materialize(opportunity_wins.account_profiles(accounts, models.inputs["outlets"]))
     model = opportunity_wins.learn_wins(labels, profiles)
-    _save(models.warehouse, "win_model", model)
-    scored = models.warehouse.replace("win_probabilities", opportunity_wins.predict_wins(labels, profiles, model))
-    quality = logistic.area_under_roc(scored.where("held_out"), "label", "win_probability")
-    models.warehouse.replace("win_probabilities_quality", quality)
-    return scored
+    if model:
+        logistic.save_model(models.warehouse, "win_model", model)
+    scores = opportunity_wins.predict_wins(labels, profiles, model)
+    return _publish(models.warehouse, "win_probabilities", scores, opportunity_wins.held_out_roc_area)
 
 
 def product_propensity(
@@ -62,8 +58,5 @@ def product_propensity(
     """How likely each merchant's account is to take each product family."""
     models = Models.over(spark, data_dir, output_dir)
     rows = materialize(propensity.account_products(models.brand_resolution, settings.product_families))
-    scored = models.warehouse.replace(
-        "product_propensity", propensity.predict_propensity(rows, propensity.learn_propensity(rows))
-    )
-    models.warehouse.replace("product_propensity_quality", propensity.held_out_error(scored))
-    return scored
+    scores = propensity.predict_propensity(rows, propensity.learn_propensity(rows))
+    return _publish(models.warehouse, "product_propensity", scores, propensity.held_out_error)

@@ -5,6 +5,7 @@ Every write goes to a new folder ``<table>/v<number>-<tag>`` and counts only onc
 holds on object stores too, and a table can be rebuilt from its own previous version.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -17,6 +18,8 @@ from gapatlas.sources import files
 from gapatlas.sources.concurrency import for_each
 from gapatlas.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 _VERSION = re.compile(r"v(\d{8})-[0-9a-f]{8}")
 _MARKER = "_SUCCESS"
 _PARTITION = "partition"
@@ -89,6 +92,7 @@ class Warehouse:
         folder = f"{self.folder}/{name}/v{number:08d}-{uuid.uuid4().hex[:8]}"
         write(folder)
         files.touch(self.spark, f"{folder}/{_MARKER}")
+        log.info("Stored %s in %s", name, folder)
         return folder
 
     def _attempts(self, name: str) -> list[str]:

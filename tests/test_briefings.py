@@ -7,7 +7,7 @@ import pytest
 from gapatlas.operators import briefings
 from gapatlas.operators.text_model import STAND_IN_WRITER, TextModel, plain_reply
 from gapatlas.queries import crosssell, marts
-from gapatlas.queries.statements import statement, with_needs
+from gapatlas.queries.statements import statement
 from gapatlas.settings import DEFAULTS, Settings
 from tests.samples import SMALL_WORLD, day
 from tests.support import assert_same_rows, frame, models_of, rows_of, run_sql
@@ -70,14 +70,7 @@ def test_the_location_list_is_cut_as_if_all_locations_had_been_joined(spark):
 
 def test_crosssell_briefings_cover_the_unattended_merchants_of_the_report(spark, sample_tables):
     data_dir = str(sample_tables / "sf0.01")
-    expected = with_needs(
-        """-- needs: intelligence_report
-        SELECT merchant, location_gap_count, product_gap_count,
-               string_agg(DISTINCT missing_product, ', ' ORDER BY missing_product), max(annual_gateway_volume),
-               left(string_agg(DISTINCT location_detail, '; ' ORDER BY location_detail), 500), true
-        FROM intelligence_report WHERE NOT has_open_opportunity GROUP BY ALL
-        """
-    )
+    expected = run_sql(data_dir, statement("unattended_merchants")).fetchall()
     written = crosssell.crosssell_briefings(spark, data_dir)
-    found = written.selectExpr("* EXCEPT (prompt, narrative)", "narrative = 'Briefing: ' || prompt AS is_narrated")
-    assert_same_rows(rows_of(found).elements(), run_sql(data_dir, expected).fetchall())
+    assert_same_rows(rows_of(written.drop("prompt", "narrative")).elements(), expected)
+    assert written.where("NOT narrative <=> 'Briefing: ' || prompt").isEmpty()

@@ -7,10 +7,10 @@ from itertools import product
 import numpy as np
 import pytest
 
-from gapatlas.learning import merchant_classifier, opportunity_wins, product_propensity, store_revenue
+from gapatlas.learning import logistic, merchant_classifier, opportunity_wins, product_propensity, store_revenue
 from gapatlas.operators import sketches
 from gapatlas.queries import predictions, revenue
-from gapatlas.queries.statements import with_needs
+from gapatlas.queries.statements import statement
 from gapatlas.settings import PRODUCT_FAMILIES
 from gapatlas.sources.inputs import Inputs
 from gapatlas.sources.warehouse import Warehouse
@@ -23,18 +23,7 @@ def data_dir(sample_tables):
 
 
 def test_sketches_estimate_earning_stores_within_five_percent(spark, data_dir):
-    exact = with_needs(
-        """-- needs: outlet_merchants
-        WITH earning AS (
-            SELECT DISTINCT unnest([merchant, NULL]) AS merchant, uid, date_trunc('month', datemonth)::DATE AS earned
-            FROM outlet_revenue JOIN outlet_merchants USING (uid) WHERE total_revenue IS NOT NULL)
-        SELECT merchant, anchor, count(*) FILTER (earned = anchor) AS own, count(DISTINCT uid)
-        FROM earning JOIN (SELECT DISTINCT earned AS anchor FROM earning)
-            ON date_diff('month', earned, anchor) BETWEEN 0 AND 11
-        GROUP BY merchant, anchor HAVING own > 0
-        """
-    )
-    expected = {row[:2]: row[2:] for row in run_sql(data_dir, exact).fetchall()}
+    expected = {row[:2]: row[2:] for row in run_sql(data_dir, statement("exact_earning_stores")).fetchall()}
     found = {row[:2]: row[2:] for row in rows_of(revenue.approx_earning_stores(spark, data_dir))}
     assert found.keys() == expected.keys()
     assert all(found[key] == pytest.approx(counts, rel=0.05, abs=2) for key, counts in expected.items())
@@ -59,13 +48,8 @@ def test_quantiles_are_real_stores_within_one_percent_of_their_rank(spark):
 
 def test_the_classifier_is_accurate_and_its_saved_model_reads_misspellings(spark, data_dir, tmp_path):
     scored = predictions.merchant_classifier(spark, data_dir, tmp_path)
-    labels = with_needs(
-        """-- needs: brand_resolution
-        SELECT match_text, if(count(DISTINCT merchant) = 1, min(merchant), NULL)
-        FROM staged_outlets LEFT JOIN brand_resolution USING (row_id) GROUP BY match_text
-        """
-    )
-    assert_same_rows(rows_of(scored, "match_text", "label").elements(), run_sql(data_dir, labels).fetchall())
+    labels = run_sql(data_dir, statement("match_text_labels")).fetchall()
+    assert_same_rows(rows_of(scored, "match_text", "label").elements(), labels)
     rows = scored.toPandas()
     held_out = rows[rows.held_out]
     accuracy = (held_out.label == held_out.predicted_merchant).mean()
@@ -97,7 +81,7 @@ def test_win_probabilities_rank_held_out_opportunities(spark, data_dir, tmp_path
     again = opportunity_wins.predict_wins(
         opportunity_wins.opportunity_labels(inputs["crm_accounts"]),
         opportunity_wins.account_profiles(inputs["crm_accounts"], inputs["outlets"]),
-        predictions.load_model(warehouse, "win_model"),
+        logistic.load_model(warehouse, "win_model"),
     )
     assert rows_of(again) == rows_of(scored)
 

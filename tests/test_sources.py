@@ -12,12 +12,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gapatlas.errors import MissingTableError, SchemaError
-from gapatlas.plans.seeds import load_seeds
 from gapatlas.sources import files
 from gapatlas.sources.csv_files import read_csv, write_csv
 from gapatlas.sources.inputs import Inputs
 from gapatlas.sources.schemas import SCHEMAS
 from gapatlas.sources.scratch import materialize, scratch_scope, shared_folder
+from gapatlas.sources.seeds import load_seeds
 from gapatlas.sources.warehouse import Warehouse
 from tests.samples import totals
 from tests.support import arrow_table, frame, rows_of

@@ -1,14 +1,20 @@
 """Every query against its plain SQL statement, on generated tables with awkward rows added."""
 
+import shutil
+
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from gapatlas.operators.history import COVERAGE_TRACKED
+from gapatlas.queries import marts
 from gapatlas.queries.catalog import all_queries
 from gapatlas.queries.statements import statement, statement_names
+from gapatlas.settings import DEFAULTS
 from gapatlas.sources.schemas import SCHEMAS
 from tests.samples import ODD_ROWS
-from tests.support import arrow_table, assert_matches_sql
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 STATED = sorted(set(all_queries()) & set(statement_names()))
 
@@ -26,3 +32,15 @@ def data_dir(sample_tables, tmp_path_factory):
 @pytest.mark.parametrize("name", STATED)
 def test_query_equals_its_statement(spark, data_dir, name):
     assert_matches_sql(all_queries()[name](spark, data_dir), data_dir, statement(name))
+
+
+def test_coverage_history_holds_what_each_run_would_have_computed(spark, data_dir, tmp_path):
+    history = marts.coverage_snapshot(spark, data_dir)
+    outlets = pq.read_table(f"{data_dir}/outlets.parquet")
+    shutil.copytree(data_dir, tmp_path, dirs_exist_ok=True)
+    for run_time in (*marts.PAST_RUNS, DEFAULTS.run_time):
+        seen = outlets if run_time == DEFAULTS.run_time else outlets.filter(pc.field("loaded_at") < run_time)
+        pq.write_table(seen, tmp_path / "outlets.parquet")
+        expected = run_sql(str(tmp_path), statement("merchant_coverage")).select("merchant", *COVERAGE_TRACKED)
+        valid = history.where((history.valid_from <= run_time) & ~(history.valid_to <= run_time).eqNullSafe(True))
+        assert_same_rows(rows_of(valid, "merchant", *COVERAGE_TRACKED).elements(), expected.fetchall())
