@@ -5,7 +5,6 @@ Exit status 0 means success, and 1 that the data failed a test or was refused.
 
 import argparse
 import inspect
-import json
 import logging
 import pkgutil
 import sys
@@ -54,9 +53,9 @@ def _show(rows: DataFrame) -> None:
 
 
 def _settings(options: argparse.Namespace) -> Settings:
-    settings = Settings(**json.loads(options.settings.read_text(encoding="utf-8")) if options.settings else {})
+    settings = Settings.from_json(options.settings.read_text(encoding="utf-8")) if options.settings else Settings()
     if options.text_model:
-        model = TextModel(options.text_model, pkgutil.resolve_name(options.text_model))
+        model = TextModel(options.text_model, pkgutil.resolve_name(options.text_model), options.model_tasks)
         settings = replace(settings, briefing_model=model, extraction_model=model)
     return settings
 
@@ -159,6 +158,7 @@ def build_parser() -> argparse.ArgumentParser:
         if settings:
             sub.add_argument("--settings", type=Path, help="JSON file with fields of Settings to override")
             sub.add_argument("--text-model", metavar="MODULE:FUNCTION", help="function from prompt to reply")
+            sub.add_argument("--model-tasks", type=int, default=8, help="how many tasks call it at once")
         return sub
 
     sub = command("weekly-build", _weekly_build, settings=True)

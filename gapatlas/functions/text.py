@@ -27,6 +27,11 @@ def letters_and_digits(column: str) -> Column:
     return F.nullif(F.regexp_replace(F.lower(column), r"[^\p{L}\p{N}]+", ""), F.lit(""))
 
 
+def bare_id(column: str, tag: str) -> Column:
+    """An id without a source system's tag, wherever that stands, so that ids join across systems."""
+    return F.replace(column, F.lit(tag))
+
+
 def is_blank(column: str) -> Column:
     """True for null, empty text and text of only spaces."""
     return F.expr(f"coalesce(trim({column}), '') = ''")

@@ -19,14 +19,14 @@ _INPUTS = {
 }
 
 
-def account_products(resolved: DataFrame, families: Mapping[str, str]) -> DataFrame:
+def account_products(terminals: DataFrame, families: Mapping[str, str]) -> DataFrame:
     """One row per merchant, account and family, with inputs that leave that family's records out."""
     names = sorted(set(families.values()))
-    counts = F.array(*(F.count_if(F.col("product_family") == name) for name in names))
+    counts = (F.sum(F.when(F.col("product_family") == name, F.col("records")).otherwise(0)) for name in names)
     return (
-        with_product_family(resolved.where("account_id IS NOT NULL"), families)
+        with_product_family(terminals.where("account_id IS NOT NULL"), families)
         .groupBy("merchant", "vertical", "account_id")
-        .agg(counts.alias("counts"))
+        .agg(F.array(*counts).alias("counts"))
         .withColumn("held_out", is_held_out("account_id"))
         .select("*", F.posexplode(F.lit(names)).alias("own", "product_family"))
         .selectExpr("*", "transform(counts, (records, index) -> if(index = own, 0, records)) AS others")

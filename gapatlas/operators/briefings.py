@@ -145,7 +145,7 @@ def merchant_prompts(facts: DataFrame, instructions: str = _MERCHANT_INSTRUCTION
 
 def merchant_briefings(facts: DataFrame, model: TextModel, run_time: datetime) -> DataFrame:
     """Each merchant's narrative, beside the prompt it came from so that it can be audited."""
-    return merchant_prompts(facts).select(
+    return model.answer(merchant_prompts(facts), "grounding_prompt", "narrative").select(
         "merchant",
         "vertical",
         "served_countries",
@@ -157,7 +157,7 @@ def merchant_briefings(facts: DataFrame, model: TextModel, run_time: datetime) -
         "winback_countries",
         "top_operators",
         "grounding_prompt",
-        model.reply_to("grounding_prompt").alias("narrative"),
+        "narrative",
         F.lit(model.name).alias("model_used"),
         instant(run_time).alias("generated_at"),
     )
@@ -184,4 +184,4 @@ def crosssell_prompts(report: DataFrame, instructions: str = _CROSSSELL_INSTRUCT
 
 def crosssell_briefings(report: DataFrame, model: TextModel) -> DataFrame:
     """Narrate the location and product gaps of the merchants without an open opportunity."""
-    return crosssell_prompts(report).withColumn("narrative", model.reply_to("prompt"))
+    return model.answer(crosssell_prompts(report), "prompt", "narrative")

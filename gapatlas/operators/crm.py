@@ -35,7 +35,7 @@ def account_websites(resolved: DataFrame, crm_accounts: DataFrame) -> DataFrame:
 
 
 def intelligence_report(
-    location_gaps: DataFrame, product_gaps: DataFrame, accounts: DataFrame, still_open: DataFrame
+    location_gaps: DataFrame, product_gaps: DataFrame, resolved: DataFrame, still_open: DataFrame
 ) -> DataFrame:
     """Unserved locations and unused products in one list, flagged where a sale is under way."""
     findings = union_all(
@@ -57,7 +57,9 @@ def intelligence_report(
         ]
     )
     being_sold_to = (
-        accounts.join(still_open.select("account_id").distinct(), "account_id")
+        resolved.select("merchant", "account_id")
+        .distinct()
+        .join(still_open.select("account_id").distinct(), "account_id")
         .selectExpr("merchant", "true AS has_open_opportunity")
         .distinct()
     )

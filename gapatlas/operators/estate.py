@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapatlas.functions.money import AMOUNT, total
+from gapatlas.functions.text import bare_id
 from gapatlas.operators.joins import lookup
 from gapatlas.operators.payments import CONVERSION_AMOUNTS, lookback_start
 from gapatlas.operators.resolution import gateway_records
-from gapatlas.operators.staging import clean_source_ids
 
 # The tax-free system adds this to an outlet's id.
 TAXFREE_ID_TAG = "-TRS"
@@ -44,11 +44,11 @@ def gateway_locations(store_master: DataFrame, resolved: DataFrame) -> DataFrame
 
 def taxfree_stores(store_master: DataFrame, resolved: DataFrame) -> DataFrame:
     """The tax-free store list, keyed by outlet id, for outlets of tracked merchants."""
-    stores = store_master.where("feed = 'taxfree'").selectExpr(
-        "store_ref AS uid", "brand", "country", "store", "customer_name"
+    stores = store_master.where("feed = 'taxfree'").select(
+        bare_id("store_ref", TAXFREE_ID_TAG).alias("uid"), "brand", "country", "store", "customer_name"
     )
     tracked = resolved.select("uid").distinct()
-    return lookup(clean_source_ids(stores, "uid", TAXFREE_ID_TAG), tracked, "uid", "left_semi")
+    return lookup(stores, tracked, "uid", "left_semi")
 
 
 def _location_volumes(volumes: DataFrame) -> DataFrame:
@@ -88,14 +88,14 @@ def internal_estate(
     )
 
 
-def estate_weights(resolved: DataFrame, store_master: DataFrame) -> DataFrame:
+def estate_weights(terminals: DataFrame, store_master: DataFrame) -> DataFrame:
     """How many ``estate_rows`` each merchant, country and location has in ``internal_estate``.
 
     The estate repeats a location once per record and listing. Totals over it are taken from these
     counts, so that a much-repeated location is multiplied as a number and not as rows.
     """
     records = (
-        gateway_records(resolved).groupBy("merchant", "country", "location_no").agg(F.expr("count(*) AS records"))
+        gateway_records(terminals).groupBy("merchant", "country", "location_no").agg(F.expr("sum(records) AS records"))
     )
     listings = gateway_location_list(store_master).groupBy("location_no").agg(F.expr("count(*) AS listings"))
     return records.join(listings, "location_no", "left").selectExpr(

@@ -3,12 +3,12 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 _EVERY_PARTITION = 2**31 - 1
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str] | Column, how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, among which one key may be very common, to a table with few rows per key.
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
@@ -21,7 +21,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str] | Column,
     """
     if how == "inner":
         table = table.hint("merge")
-    keys = on if isinstance(on, str | Column) else list(on)
+    keys = on if isinstance(on, str) else list(on)
     return _hide_partitioning(rows.join(_hide_partitioning(table), keys, how))
 
 

@@ -18,12 +18,15 @@ _ANCHOR_BYTES = 3
 _LITERAL_RUNS = "if(match_mode = 'ilike', split(lower(pattern), '[%_]'), array(lower(pattern)))"
 _LONGEST_RUN = f"array_max(transform({_LITERAL_RUNS}, run -> struct(octet_length(run), run AS run))).run"
 _ESCAPED = r"regexp_replace(lower(pattern), r'[\\.\[\]{}()*+?^$|]', r'\\$0')"
-_REGEX = r"""
+
+# A run between two % signs may as well be taken where it first occurs, which rules out backtracking.
+_EARLIEST_RUNS = "regexp_replace(_escaped, '%([^%]*)(?=%)', '(?>.*?$1)')"
+_REGEX = rf"""
     CASE match_mode
         WHEN 'word' THEN concat('(?<![a-z0-9])', _escaped, '(?![a-z0-9])')
         WHEN 'prefix' THEN concat('(?<![a-z0-9])', _escaped)
         WHEN 'leading' THEN concat(r'(?:\A|\| )', _escaped)
-        ELSE concat(r'(?s)\A', regexp_replace(replace(_escaped, '_', '.'), '%+', '.*'), r'\z')
+        ELSE concat(r'(?s)\A', replace(replace({_EARLIEST_RUNS}, '%', '.*'), '_', '.'), r'\z')
     END
 """
 
@@ -38,7 +41,7 @@ _HITS = f"""
         WHEN _offset > 1 AND contains(substring(_bytes, 1, _offset + length(_literal) - 2), _literal)
             THEN false
         WHEN _scope IS NOT NULL AND NOT coalesce(array_contains(_scope, country), false) THEN false
-        WHEN _offset > 0 AND _is_substring_test THEN true
+        WHEN _is_substring_test THEN _offset > 0 OR contains(_bytes, _literal)
         ELSE match_text RLIKE _regex
     END
 """

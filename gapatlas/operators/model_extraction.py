@@ -84,18 +84,10 @@ def extract_stores_with_model(prompts: DataFrame, model: TextModel) -> DataFrame
     store keeps one row, whose ``outcome`` tells an empty answer from an unreadable one.
     """
     asked = materialize(prompts.withColumn("prompt_id", F.sha2("prompt", 256)))
-    # Calls are slow and rows are small, so the partitions must not be sized by their bytes.
-    tasks = asked.sparkSession.sparkContext.defaultParallelism
-    replies = (
-        asked.select("prompt_id", "prompt")
-        .distinct()
-        .repartition(tasks, "prompt_id")
-        .select("prompt_id", model.reply_to("prompt").alias("reply"))
-    )
+    replies = model.answer(asked.select("prompt_id", "prompt").distinct(), "prompt", "reply")
     unfenced = F.regexp_replace("reply", r"\A```(?:json)?|```\z", "")
-    stores = explode_store_lists(
-        parse_payloads(materialize(replies).select("prompt_id", unfenced.alias("payload"))), max_stores=None
-    )
+    payloads = materialize(replies.select("prompt_id", unfenced.alias("payload")))
+    stores = explode_store_lists(parse_payloads(payloads), max_stores=None)
     return lookup(asked.drop("prompt"), stores, "prompt_id", "inner").select(
         "capture_id",
         "passage_no",

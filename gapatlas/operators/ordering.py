@@ -54,7 +54,7 @@ def with_previous(
     """
     sliced = _sorted_slices(rows, [key, *order])
 
-    # Only a slice's last key can continue in the next one.
+    # Only a slice's last key can continue in the next one. That makes one row per shuffle partition.
     last_keys = sliced.groupBy("_slice").agg(F.max(key).alias(key))
     handed_on = (
         sliced.join(F.broadcast(last_keys), ["_slice", key], "left_semi")
@@ -70,7 +70,7 @@ def with_previous(
         )
     )
     earlier = f"PARTITION BY _slice, {key} ORDER BY _index ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return sliced.join(F.broadcast(handed_on), ["_slice", key], "left").selectExpr(
+    return sliced.join(handed_on, ["_slice", key], "left").selectExpr(
         *rows.columns,
         *(
             f"coalesce(last({name}, true) OVER ({earlier}), _inherited_{name}) AS previous_{name}"

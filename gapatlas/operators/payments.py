@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapatlas.functions.money import AMOUNT, total, total_or_zero
-from gapatlas.operators.joins import lookup
+from gapatlas.functions.text import bare_id
 from gapatlas.operators.resolution import gateway_records
-from gapatlas.operators.staging import clean_source_ids
+
+# Outlet records put this before the id of an acquiring merchant.
+ACQUIRING_ID_TAG = "'"
 
 CONVERSION_AMOUNTS = ("dcc_eligible_amount", "dcc_converted_amount")
 
@@ -23,14 +25,14 @@ def lookback_start(as_of: date, months: int) -> Column:
     return F.add_months(F.lit(as_of), -months)
 
 
-def gateway_volume(payments: DataFrame, resolved: DataFrame, as_of: date, months: int) -> DataFrame:
-    """Gateway transactions in the look-back per resolved location and terminal type.
+def gateway_totals(payments: DataFrame, as_of: date, months: int) -> DataFrame:
+    """Gateway transactions in the look-back per location and terminal type.
 
     Rows whose month is not a valid ``YYYYMM`` are dropped. Transactions are summed before they
-    meet the outlets, so a busy location reaches the join as a handful of rows.
+    meet the outlets, so a busy location reaches any join as a handful of rows.
     """
     start = lookback_start(as_of, months)
-    volumes = (
+    return (
         payments.where("feed = 'gateway'")
         # Valid months sort as text, which lets Parquet skip older row groups unread.
         .where(F.col("transaction_month") >= F.date_format(start, "yyyyMM"))
@@ -46,8 +48,12 @@ def gateway_volume(payments: DataFrame, resolved: DataFrame, as_of: date, months
             total("if(is_dcc, amount, 0)").alias("dcc_converted_amount"),
         )
     )
+
+
+def gateway_volume(totals: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The ``gateway_totals`` of the locations that belong to a tracked merchant."""
     # An inner join, because the optimizer would move a semi join below the aggregate.
-    return volumes.join(gateway_records(resolved).select("location_no").distinct(), "location_no")
+    return totals.join(gateway_records(resolved).select("location_no").distinct(), "location_no")
 
 
 def acquiring_volume(payments: DataFrame, as_of: date, months: int) -> DataFrame:
@@ -76,14 +82,14 @@ def conversion_uptake(gateway: DataFrame, acquiring: DataFrame, resolved: DataFr
             "'acquiring' AS feed", "merchant_id AS uid", "acquiring_volume AS volume", *CONVERSION_AMOUNTS
         )
     )
-    records = resolved.selectExpr("data_source AS feed", "uid", "merchant")
+    uid = F.when(F.expr("data_source = 'acquiring'"), bare_id("uid", ACQUIRING_ID_TAG)).otherwise(F.col("uid"))
     owners = (
-        records.where("feed = 'gateway'")
-        .unionByName(clean_source_ids(records.where("feed = 'acquiring'"), "uid", "'"))
+        resolved.where("data_source IN ('gateway', 'acquiring')")
+        .select(F.col("data_source").alias("feed"), uid.alias("uid"), "merchant")
         .distinct()
     )
     return (
-        lookup(volumes, owners, ["feed", "uid"], "inner")
+        volumes.join(owners, ["feed", "uid"])
         .groupBy("merchant", "feed")
         .agg(
             F.expr("count(DISTINCT uid) AS outlet_count"),

@@ -1,11 +1,14 @@
 """Tying outlet records to merchants by the hand-kept brand rules."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapatlas.operators.joins import lookup
+from gapatlas.operators.joins import lookup, union_all
 from gapatlas.operators.matching import MATCH_MODES, rule_hits
 from gapatlas.operators.sizing import broadcast_if_small
+from gapatlas.operators.staging import IDENTITY_COLUMNS
 
 RULE_TYPES = ("include", "subbrand", "exclude")
 RESOLUTION_METHODS = ("DIRECT", "SUBBRAND")
@@ -46,22 +49,23 @@ def record_hits(staged: DataFrame, rules: DataFrame) -> DataFrame:
     return rule_hits(records, rules.selectExpr(*RULE_COLUMNS))
 
 
-def pool_merchants(hits: DataFrame) -> DataFrame:
-    """Per ``row_id``, the sorted ``merchants`` that survive the vetoes, and those hit ``direct``.
+def pool_merchants(hits: DataFrame, pool: Sequence[str] = ("row_id",), figures: Sequence[str] = ()) -> DataFrame:
+    """Per pool, the sorted ``merchants`` that survive the vetoes, those hit ``direct``, and any ``figures``.
 
     Records of one terminal pool their hits. An exclude rule removes its own merchant from the
     pool, or every merchant if it belongs to ``*``. Pools left without a merchant drop out. The
     sets hold merchant names only, so the rule table bounds them however many records a pool has.
     """
     return (
-        hits.groupBy("row_id")
+        hits.groupBy(*pool)
         .agg(
             F.expr(f"collect_set(if({IS_CLAIM}, merchant, NULL)) AS claimed"),
             F.expr("collect_set(if(rule_type = 'include', merchant, NULL)) AS direct"),
             F.expr("collect_set(if(rule_type = 'exclude', merchant, NULL)) AS vetoed"),
+            *map(F.expr, figures),
         )
         .where("NOT array_contains(vetoed, '*')")
-        .selectExpr("row_id", "sort_array(array_except(claimed, vetoed)) AS merchants", "direct")
+        .selectExpr("* EXCEPT (claimed, vetoed)", "sort_array(array_except(claimed, vetoed)) AS merchants")
         .where("size(merchants) > 0")
     )
 
@@ -71,11 +75,9 @@ def merchant_verticals(rules: DataFrame) -> DataFrame:
     return rules.where(IS_CLAIM).groupBy("merchant").agg(F.expr("max(vertical) AS vertical"))
 
 
-def attach_merchants(records: DataFrame, pools: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per record and merchant of its pool, with how it was resolved and who shares it."""
+def _per_merchant(pooled: DataFrame, rules: DataFrame) -> DataFrame:
     return (
-        lookup(records, pools, "row_id", "inner")
-        .selectExpr("*", "explode(merchants) AS merchant")
+        pooled.selectExpr("*", "explode(merchants) AS merchant")
         .join(broadcast_if_small(merchant_verticals(rules)), "merchant", "left")
         .selectExpr(
             "* EXCEPT (merchants, direct)",
@@ -86,12 +88,39 @@ def attach_merchants(records: DataFrame, pools: DataFrame, rules: DataFrame) ->
     )
 
 
+def attach_merchants(records: DataFrame, pools: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per record and merchant of its pool, with how it was resolved and who shares it."""
+    return _per_merchant(lookup(records, pools, "row_id", "inner"), rules)
+
+
 def resolve_brands(staged: DataFrame, rules: DataFrame) -> DataFrame:
     """Resolve staged records to merchants. A shared outlet gives a row for each of its merchants."""
     pools = pool_merchants(record_hits(staged, rules))
     return attach_merchants(staged, pools, rules).selectExpr(*RESOLVED_COLUMNS)
 
 
+def resolve_terminals(staged: DataFrame, rules: DataFrame) -> DataFrame:
+    """``resolve_brands`` with a terminal's live records, and its dead ones, each folded into one row.
+
+    ``records`` says how many were folded. This is all that counts and sums need, and it takes one
+    scan, one shuffle and no join: a terminal with a million records is reduced map-side.
+    """
+    # A rule of no merchant that hits every record once brings the records into the aggregate.
+    every_record = staged.sparkSession.sql("SELECT 'ilike' AS match_mode, '%%' AS pattern")
+    pool = (*IDENTITY_COLUMNS, "country")
+    records = staged.selectExpr(*pool, "match_text", "is_decommissioned", "opportunity_id")
+    hits = rule_hits(records, union_all([rules.selectExpr(*RULE_COLUMNS), every_record]))
+    figures = (
+        "count_if(merchant IS NULL AND NOT is_decommissioned) AS live",
+        "count_if(merchant IS NULL AND is_decommissioned) AS dead",
+        "max(if(is_decommissioned, NULL, opportunity_id)) AS live_opportunity",
+    )
+    states = "stack(2, false, live, live_opportunity, true, dead, NULL) AS (is_decommissioned, records, opportunity_id)"
+    terminals = pool_merchants(hits, pool, figures).selectExpr(*pool, "merchants", "direct", states)
+    resolved = _per_merchant(terminals.where("records > 0"), rules)
+    return resolved.drop("country_raw", "resolution_method", "merchants_at_location")
+
+
 def outlet_merchants(resolved: DataFrame) -> DataFrame:
     """Each outlet's merchants, once, so that joining amounts to it never multiplies them."""
     return resolved.where("uid IS NOT NULL").select("uid", "merchant", "vertical").distinct()

@@ -81,8 +81,3 @@ def correct_brands(outlets: DataFrame, corrections: Mapping[str, str]) -> DataFr
         .withColumn("brand", F.coalesce(translated("raw_brand", corrections), "raw_brand"))
         .withColumn("is_corrected", F.expr("brand IS DISTINCT FROM raw_brand"))
     )
-
-
-def clean_source_ids(rows: DataFrame, column: str, token: str) -> DataFrame:
-    """Remove a source system's decoration from an id, wherever it stands, so that ids join."""
-    return rows.withColumn(column, F.replace(column, F.lit(token)))

@@ -6,23 +6,26 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
 class TextModel:
-    """A function from prompt to reply, and how many calls one task may have under way.
+    """A function from prompt to reply, and how hard to drive it.
 
+    Prompts are dealt out to ``tasks`` tasks, each with ``calls_per_task`` calls under way, so the
+    two can be set to a service's rate limit. Without ``tasks``, the rows stay where they are.
     ``complete`` must be picklable. An exception from it fails the task, which Spark then retries.
     """
 
     name: str
     complete: Callable[[str], str | None]
+    tasks: int | None = None
     calls_per_task: int = 1
 
-    def reply_to(self, prompt: Column | str) -> Column:
-        """The model's reply to each prompt, as plain text."""
+    def answer(self, rows: DataFrame, prompt: str, reply: str) -> DataFrame:
+        """Add the column ``reply``: what the model says to the column ``prompt``, as plain text."""
         complete, calls_per_task = self.complete, self.calls_per_task
 
         @F.pandas_udf("string")
@@ -31,8 +34,9 @@ class TextModel:
                 for prompts in batches:
                     yield pd.Series(map(plain_reply, calls.map(complete, prompts)), dtype=object)
 
-        # Otherwise the optimizer may copy the call into filters and pay for it twice.
-        return model_reply.asNondeterministic()(prompt)
+        dealt = rows.repartition(self.tasks, prompt) if self.tasks else rows
+        # A deterministic call could be copied into filters by the optimizer, and be paid for twice.
+        return dealt.withColumn(reply, model_reply.asNondeterministic()(prompt))
 
 
 def plain_reply(reply: str | None) -> str | None:

@@ -83,7 +83,10 @@ def unstamped(stamped: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def upsert(base: DataFrame, candidates: DataFrame, kind: EvidenceKind) -> DataFrame:
-    """The base table, as text, after the candidates. New keys are added without an id."""
+    """The base table, as text, after the candidates. New keys are added without an id.
+
+    Base rows with the same key must differ in the kind's ``precedence`` column.
+    """
     rows = stamped_base(base, kind).unionByName(stamped_candidates(candidates, base, kind))
     return unstamped(newest_values(rows, base.columns), base.columns)
 

@@ -1,6 +1,5 @@
 """How each derived table is made from the inputs and from the other derived tables."""
 
-from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,25 +33,6 @@ from gapatlas.sources.warehouse import Warehouse
 
 MARTS = ("merchant_coverage", "country_whitespace", "franchisee_leads")
 
-# What the aggregates need of a resolved record. Its long free-text columns stay behind.
-_SERVED_COLUMNS = (
-    "merchant",
-    "vertical",
-    "uid",
-    "account_id",
-    "account_vertical",
-    "data_source",
-    "country",
-    "city",
-    "store",
-    "opportunity_id",
-    "is_shared_location",
-    "is_decommissioned",
-)
-
-# Once the first table is stored it serves as the second too, which is just some of its columns.
-_ALSO_SERVES_AS = {"brand_resolution": "served_outlets", "franchisee_leads": "qualified_leads"}
-
 
 class Models:
     """The derived tables of one run, as attributes.
@@ -98,11 +78,14 @@ class Models:
         self.share("served_outlets", "published_markets")
         self.share("internal_footprint", "value_benchmark")
 
-    def _keep(self, stored: Mapping[str, DataFrame]) -> None:
-        for name, table in stored.items():
-            for role in {name, _ALSO_SERVES_AS.get(name, name)}:
-                setattr(self, role, table)
-                self._stored.add(role)
+    def _keep(self, stored: dict[str, DataFrame]) -> None:
+        # These two, once stored, also answer for their cheaper forms.
+        if "brand_resolution" in stored:
+            stored["served_outlets"] = stored["brand_resolution"].selectExpr("*", "1L AS records")
+        if "franchisee_leads" in stored:
+            stored["qualified_leads"] = stored["franchisee_leads"]
+        vars(self).update(stored)
+        self._stored.update(stored)
 
     # What the provider serves
 
@@ -124,7 +107,7 @@ class Models:
 
     @cached_property
     def served_outlets(self) -> DataFrame:
-        return self.brand_resolution.selectExpr(*_SERVED_COLUMNS)
+        return resolution.resolve_terminals(self.staged_outlets, self.inputs["brand_rules"])
 
     @cached_property
     def rule_problems(self) -> DataFrame:
@@ -227,9 +210,9 @@ class Models:
     # Payments and products
 
     @cached_property
-    def gateway_volume(self) -> DataFrame:
-        return payments.gateway_volume(
-            self.inputs["payment_volumes"], self.served_outlets, self.settings.as_of, self.settings.lookback_months
+    def gateway_totals(self) -> DataFrame:
+        return payments.gateway_totals(
+            self.inputs["payment_volumes"], self.settings.as_of, self.settings.lookback_months
         )
 
     @cached_property
@@ -240,11 +223,10 @@ class Models:
 
     @cached_property
     def internal_estate(self) -> DataFrame:
-        self.share("served_outlets")
         return estate.internal_estate(
-            self.served_outlets,
+            self.brand_resolution,
             self.inputs["store_master"],
-            self.gateway_volume,
+            self.gateway_totals,
             self.settings.as_of,
             self.settings.lookback_months,
         )
@@ -255,8 +237,7 @@ class Models:
 
     @cached_property
     def estate_totals(self) -> DataFrame:
-        self.share("served_outlets")
-        return products.estate_totals(estate.estate_markets(self.estate_weights, self.gateway_volume), self.countries)
+        return products.estate_totals(estate.estate_markets(self.estate_weights, self.gateway_totals), self.countries)
 
     @cached_property
     def product_eligibility(self) -> DataFrame:
@@ -295,6 +276,6 @@ class Models:
         return crm.intelligence_report(
             self.location_gaps,
             self.eligible_crosssell,
-            crm.merchant_accounts(self.served_outlets),
+            self.served_outlets,
             crm.open_opportunities(self.inputs["crm_accounts"]),
         )

@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapatlas.functions.instants import instant
 from gapatlas.operators.joins import union_all
 from gapatlas.operators.quality import table_health
 from gapatlas.plans.models import MARTS
@@ -20,5 +19,4 @@ def monitor_marts(warehouse: Warehouse, measured_at: datetime) -> DataFrame:
     The log has one partition per run time, so repeating a run does not repeat its entries.
     """
     measurements = union_all(table_health(warehouse.read(name), name, measured_at) for name in MARTS)
-    warehouse.replace_partitions(LOG, measurements, F.unix_micros("measured_at"))
-    return warehouse.read_partitions(LOG, measurements.schema).where(F.col("measured_at") == instant(measured_at))
+    return warehouse.replace_partitions(LOG, measurements, F.unix_micros("measured_at"))

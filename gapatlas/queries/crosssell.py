@@ -24,8 +24,8 @@ def intelligence_report(
     settings = replace(settings, **{name: value for name, value in window.items() if value is not None})
     models = Models.over(spark, data_dir, output_dir, settings)
     models.inputs.require("outlets", "payment_volumes", "store_master", "crm_accounts", "locator_pages")
-    models.share("served_outlets", "discovered_locations")
-    models.share("gateway_volume", "estate_weights")
+    models.share("brand_resolution", "discovered_locations", "gateway_totals")
+    models.share("estate_weights")
     models.publish("internal_estate", "fuzzy_location_match", "eligible_crosssell")
     models.publish("location_gaps")
     return models.publish("intelligence_report")
@@ -55,7 +55,7 @@ def eligible_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_presence(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The product families that each merchant uses, at how many outlets and in how many countries."""
-    return products.product_presence(Models.over(spark, data_dir).brand_resolution, settings.product_families)
+    return products.product_presence(Models.over(spark, data_dir).served_outlets, settings.product_families)
 
 
 def product_eligibility(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -65,7 +65,8 @@ def product_eligibility(spark: SparkSession, data_dir: str, settings: Settings =
 
 def gateway_volume(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A year of gateway transactions per resolved location and terminal type."""
-    return Models.over(spark, data_dir, settings=settings).gateway_volume
+    models = Models.over(spark, data_dir, settings=settings)
+    return payments.gateway_volume(models.gateway_totals, models.served_outlets)
 
 
 def acquiring_volume(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -76,8 +77,7 @@ def acquiring_volume(spark: SparkSession, data_dir: str, settings: Settings = DE
 def conversion_uptake(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The volume eligible for currency conversion that each merchant leaves unconverted."""
     models = Models.over(spark, data_dir, settings=settings)
-    models.share("served_outlets")
-    return payments.conversion_uptake(models.gateway_volume, models.acquiring_volume, models.served_outlets)
+    return payments.conversion_uptake(models.gateway_totals, models.acquiring_volume, models.served_outlets)
 
 
 def internal_estate(
@@ -90,22 +90,21 @@ def internal_estate(
 def channel_position(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per merchant and country, whether the provider takes payments in store, online or both."""
     models = Models.over(spark, data_dir, settings=settings)
-    models.share("served_outlets")
     return estate.channel_position(
-        models.estate_weights, models.gateway_volume, settings.online_keywords, settings.in_store_keywords
+        models.estate_weights, models.gateway_totals, settings.online_keywords, settings.in_store_keywords
     )
 
 
 def gateway_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gateway's location details for the outlets of tracked merchants."""
     models = Models.over(spark, data_dir)
-    return estate.gateway_locations(models.inputs["store_master"], models.brand_resolution)
+    return estate.gateway_locations(models.inputs["store_master"], models.served_outlets)
 
 
 def taxfree_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tax-free store list, keyed back to resolved outlets."""
     models = Models.over(spark, data_dir)
-    return estate.taxfree_stores(models.inputs["store_master"], models.brand_resolution)
+    return estate.taxfree_stores(models.inputs["store_master"], models.served_outlets)
 
 
 def open_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +120,7 @@ def merchant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_websites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The web addresses of each merchant's CRM accounts."""
     models = Models.over(spark, data_dir)
-    return crm.account_websites(models.brand_resolution, models.inputs["crm_accounts"])
+    return crm.account_websites(models.served_outlets, models.inputs["crm_accounts"])
 
 
 def account_groups(spark: SparkSession, data_dir: str) -> DataFrame:

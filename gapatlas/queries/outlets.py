@@ -76,13 +76,13 @@ def veto_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def matcher_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """What rule-based resolution gains and drops against brand-only tagging, per merchant."""
     models = Models.over(spark, data_dir)
-    return rule_audit.compare_matchers(models.brand_resolution, models.pattern_tagging, models.revenue_by_outlet)
+    return rule_audit.compare_matchers(models.served_outlets, models.pattern_tagging, models.revenue_by_outlet)
 
 
 def unmatched_brand_revenue(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
     """The unresolved brand names with the most revenue behind them: where rules are missing."""
     models = Models.over(spark, data_dir)
-    return rule_audit.unmatched_brands(models.staged_outlets, models.brand_resolution, models.revenue_by_outlet, top)
+    return rule_audit.unmatched_brands(models.staged_outlets, models.served_outlets, models.revenue_by_outlet, top)
 
 
 def similar_brand_spellings(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:

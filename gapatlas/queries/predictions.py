@@ -57,6 +57,6 @@ def product_propensity(
 ) -> DataFrame:
     """How likely each merchant's account is to take each product family."""
     models = Models.over(spark, data_dir, output_dir)
-    rows = materialize(propensity.account_products(models.brand_resolution, settings.product_families))
+    rows = materialize(propensity.account_products(models.served_outlets, settings.product_families))
     scores = propensity.predict_propensity(rows, propensity.learn_propensity(rows))
     return _publish(models.warehouse, "product_propensity", scores, propensity.held_out_error)

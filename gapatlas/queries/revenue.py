@@ -38,7 +38,7 @@ def benchmark_backfill(
     """The benchmark as of every past month. With ``anchors``, only those months are replaced."""
     models = Models.over(spark, data_dir, output_dir)
     months = [anchor.replace(day=1) for anchor in anchors]
-    history = benchmark_history(models.inputs["outlet_revenue"], models.brand_resolution, models.countries, months)
+    history = benchmark_history(models.inputs["outlet_revenue"], models.served_outlets, models.countries, months)
     models.warehouse.replace_partitions("benchmark_history", history, F.col("anchor_month"), map(str, months))
     return models.warehouse.read_partitions("benchmark_history", history.schema)
 
@@ -47,26 +47,26 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every revenue row accounted for: in the benchmark, or left out and why."""
     models = Models.over(spark, data_dir)
     return revenue.reconcile_revenue(
-        models.inputs["outlet_revenue"], models.inputs["outlets"], models.brand_resolution, models.countries
+        models.inputs["outlet_revenue"], models.inputs["outlets"], models.served_outlets, models.countries
     )
 
 
 def share_of_wallet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's trailing revenue and earning stores, split by product."""
     models = Models.over(spark, data_dir)
-    return revenue.share_of_wallet(models.trailing_revenue, models.brand_resolution)
+    return revenue.share_of_wallet(models.trailing_revenue, models.served_outlets)
 
 
 def dormant_outlets(spark: SparkSession, data_dir: str, idle_months: int = 3) -> DataFrame:
     """Outlets that count as served but have stopped earning: early targets for winning back."""
     models = Models.over(spark, data_dir)
-    return revenue.dormant_outlets(models.inputs["outlet_revenue"], models.brand_resolution, idle_months)
+    return revenue.dormant_outlets(models.inputs["outlet_revenue"], models.served_outlets, idle_months)
 
 
 def approx_earning_stores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimated earning stores per month and trailing year, from published monthly sketches."""
     models = Models.over(spark, data_dir, output_dir)
-    monthly = sketches.earning_store_sketches(models.inputs["outlet_revenue"], models.brand_resolution)
+    monthly = sketches.earning_store_sketches(models.inputs["outlet_revenue"], models.served_outlets)
     return sketches.estimate_earning_stores(models.warehouse.replace("earning_store_sketches", monthly))
 
 

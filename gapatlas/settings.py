@@ -1,9 +1,11 @@
 """The business parameters of a run. Change one with ``dataclasses.replace`` or ``Settings(...)``."""
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from datetime import UTC, date, datetime
 
+from gapatlas.errors import GapAtlasError
 from gapatlas.operators.model_extraction import STAND_IN_READER
 from gapatlas.operators.text_model import STAND_IN_WRITER, TextModel
 
@@ -75,5 +77,17 @@ class Settings:
     briefing_model: TextModel = STAND_IN_WRITER
     extraction_model: TextModel = STAND_IN_READER
 
+    @classmethod
+    def from_json(cls, text: str) -> "Settings":
+        """The defaults with the fields of a JSON object in their place. Dates and times are ISO text."""
+        given = json.loads(text)
+        unknown = set(given) - {one.name for one in fields(cls) if one.type is not TextModel}
+        if unknown:
+            raise GapAtlasError(f"These settings cannot be set from a file: {sorted(unknown)}.")
+        for name, parse in (("run_time", datetime.fromisoformat), ("as_of", date.fromisoformat)):
+            if name in given:
+                given[name] = parse(given[name])
+        return cls(**given)
+
 
 DEFAULTS = Settings()

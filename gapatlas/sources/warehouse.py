@@ -61,8 +61,13 @@ class Warehouse:
         """``replace`` several tables that do not depend on each other, side by side."""
         return for_each(self.spark, frames, self.replace)
 
-    def replace_partitions(self, name: str, frame: DataFrame, partition: Column, cleared: Iterable[str] = ()) -> None:
-        """Replace, all at once, the partitions that ``frame`` has rows for and those named in ``cleared``."""
+    def replace_partitions(
+        self, name: str, frame: DataFrame, partition: Column, cleared: Iterable[str] = ()
+    ) -> DataFrame:
+        """Replace, all at once, the partitions that ``frame`` has rows for and those named in ``cleared``.
+
+        Returns the rows just written.
+        """
 
         def write(folder: str) -> None:
             for value in cleared:
@@ -70,7 +75,7 @@ class Warehouse:
             labelled = frame.withColumn(_PARTITION, partition.cast("string")).hint("rebalance", _PARTITION)
             labelled.write.mode("append").partitionBy(_PARTITION).parquet(folder)
 
-        self.save_files(name, write)
+        return self._read_folders([self.save_files(name, write)], frame.schema)
 
     def read_partitions(self, name: str, schema: StructType | None = None) -> DataFrame:
         """A table kept by ``replace_partitions``: each partition from the newest version that has it.
@@ -82,8 +87,7 @@ class Warehouse:
             for child in files.children(self.spark, version):
                 if child.startswith(f"{_PARTITION}="):
                     current.setdefault(child, f"{version}/{child}")
-        reader = self.spark.read.option("recursiveFileLookup", "true")
-        return (reader.schema(schema) if schema else reader).parquet(*current.values() or [self.location(name)])
+        return self._read_folders(current.values() or [self.location(name)], schema)
 
     def save_files(self, name: str, write: Callable[[str], None]) -> str:
         """Have ``write`` fill the folder of the next version, in any format, and return that folder."""
@@ -95,5 +99,9 @@ class Warehouse:
         log.info("Stored %s in %s", name, folder)
         return folder
 
+    def _read_folders(self, folders: Iterable[str], schema: StructType | None) -> DataFrame:
+        reader = self.spark.read.option("recursiveFileLookup", "true")
+        return (reader.schema(schema) if schema else reader).parquet(*folders)
+
     def _attempts(self, name: str) -> list[str]:
         return list(filter(_VERSION.fullmatch, files.children(self.spark, f"{self.folder}/{name}")))

@@ -41,7 +41,7 @@ class ValueBenchmarkStream(StreamJob):
     def __init__(self, models: Models):
         super().__init__(models)
         self._countries = Countries(self.pinned("country_regions", lambda: models.inputs["country_regions"]))
-        self._merchants = self.pinned("outlet_merchants", lambda: outlet_merchants(models.brand_resolution))
+        self._merchants = self.pinned("outlet_merchants", lambda: outlet_merchants(models.served_outlets))
         self._stores = RunningTable(self.warehouse, self.state_name("last_earned"), _last_earned)
         self._ledger = RunningTable(self.warehouse, self.state_name("ledger"), _by_month)
 

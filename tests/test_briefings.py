@@ -41,7 +41,7 @@ def test_a_prompt_holds_every_fact_of_its_merchant(spark, sample_tables):
 
 
 def test_the_model_and_run_time_are_the_callers(spark):
-    model = TextModel("terse", lambda prompt: prompt.split("\n")[1], calls_per_task=4)
+    model = TextModel("terse", lambda prompt: prompt.split("\n")[1], tasks=2, calls_per_task=4)
     written = models_of(spark, Settings(briefing_model=model, run_time=day(9)), **SMALL_WORLD).merchant_briefings
     assert set(rows_of(written, "narrative", "model_used", "generated_at")) == {
         ("Merchant: Acme", "terse", day(9)),

@@ -100,8 +100,8 @@ def test_propensities_beat_each_familys_rate(spark, data_dir, tmp_path):
 def test_a_familys_own_records_are_no_input_for_it(spark):
     records = [("with", "gateway"), ("with", "gateway_web"), ("with", "pms"), ("without", "pms")]
     accounts = frame(spark, "account_id string, data_source string", records)
-    resolved = accounts.selectExpr("*", "'Acme' AS merchant", "'Retail' AS vertical")
-    rows = product_propensity.account_products(resolved, PRODUCT_FAMILIES).where("product_family = 'Gateway'")
+    terminals = accounts.selectExpr("*", "'Acme' AS merchant", "'Retail' AS vertical", "1 AS records")
+    rows = product_propensity.account_products(terminals, PRODUCT_FAMILIES).where("product_family = 'Gateway'")
     assert set(rows_of(rows, "account_id", "currently_uses")) == {("with", True), ("without", False)}
     assert list(rows_of(rows.drop("account_id", "currently_uses", "held_out")).values()) == [2]
 

@@ -23,7 +23,8 @@ def components_of(nodes, edges) -> dict:
     return groups
 
 
-def test_chains_hubs_and_loops_spread_over_many_tasks(spark, many_partitions):
+def test_chains_hubs_and_loops_spread_over_many_tasks(spark, configure, many_partitions):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "30"})
     chance = random.Random(17)
     edges = [
         *pairwise(f"chain {number:04d}" for number in range(400)),
@@ -34,7 +35,7 @@ def test_chains_hubs_and_loops_spread_over_many_tasks(spark, many_partitions):
         ("𝔘", ""),
     ]
     groups = components_of({node for edge in edges for node in edge}, edges)
-    found = connected_components(frame(spark, "source string, target string", edges))
+    found = connected_components(frame(spark, "source string, target string", edges), edges_per_chunk=50)
     assert rows_of(found) == Counter((node, min(group), len(group)) for node, group in groups.items())
 
 

@@ -13,7 +13,7 @@ from gapatlas.plans.models import MARTS
 from gapatlas.queries import marts, revenue
 from gapatlas.settings import Settings
 from gapatlas.sources.warehouse import Warehouse
-from tests.samples import SMALL_WORLD, day, earning, outlet, rule, units
+from tests.samples import SMALL_WORLD, candidate, day, earning, outlet, rule, units
 from tests.support import rows_of, write_inputs
 
 
@@ -126,3 +126,22 @@ def test_any_query_runs_from_the_command_line(spark, built, tmp_path, capsys):
     assert main(["query", "warm_franchisees", "--input", built[0], "--output", str(tmp_path)]) == 0
     assert "North Co" in capsys.readouterr().out
     assert rows_of(Warehouse(spark, tmp_path).read("warm_franchisees")) == {("North Co", "NORLAND"): 1}
+
+
+def test_a_settings_file_reaches_the_query_and_a_typo_in_it_is_refused(spark, tmp_path):
+    sale = {"feed": "acquiring", "merchant_id": "m", "transaction_date": date(2020, 2, 1), "txn_count": 3}
+    data_dir, file = write_inputs(tmp_path, payment_volumes=[sale]), tmp_path / "settings.json"
+    command = ["query", "acquiring_volume", "--input", data_dir, "--output", data_dir, "--settings", str(file)]
+    file.write_text('{"as_of": "2020-03-01", "lookback_months": 1}')
+    assert main(command) == 0
+    assert rows_of(Warehouse(spark, data_dir).read("acquiring_volume"), "txn_count") == {3: 1}
+    file.write_text('{"lookback": 1}')
+    assert main(command) == 1
+
+
+def test_validation_exits_with_a_failure_when_a_batch_has_issues(spark, tmp_path):
+    proposed = [candidate(1, "franchisees"), candidate(2, "franchisees", source_url="hearsay")]
+    data_dir = write_inputs(tmp_path, **SMALL_WORLD, evidence_candidates=proposed)
+    assert main(["validate", "--input", data_dir, "--output", data_dir]) == 1
+    verdicts = Warehouse(spark, data_dir).read("batch_verdicts")
+    assert set(rows_of(verdicts, "batch_id", "issues", "passed")) == {(1, None, True), (2, "bad_url", False)}

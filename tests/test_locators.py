@@ -117,6 +117,12 @@ def test_the_model_reads_every_store_of_a_long_page(spark):
     )
 
 
+def test_a_page_without_line_ends_is_cut_into_passages_without_loss(spark):
+    pages = table(spark, "locator_pages", [fetch(1, "é𝔘" * 10_000)])
+    prompts = list(rows_of(model_extraction.extraction_prompts(pages, HOSTS), "prompt").elements())
+    assert sorted(prompt.count("é𝔘") for prompt in prompts) == [2_000, 4_000, 4_000]
+
+
 def test_each_distinct_prompt_is_sent_once_and_bad_replies_are_kept(spark, tmp_path):
     calls = tmp_path / "calls"
 

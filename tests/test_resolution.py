@@ -102,6 +102,12 @@ def test_indexed_matching_equals_trying_every_rule(spark, configure, monkeypatch
     assert rows_of(found) == expected
 
 
+def test_a_pattern_with_many_wildcards_copes_with_a_long_repetitive_name(spark):
+    records = frame(spark, "match_text string, country string", [("la " * 5000 + end, None) for end in ("", "!")])
+    rules = table(spark, "brand_rules", [rule("Acme", "%la " * 9 + "%!")])
+    assert matching.rule_hits(records, rules).count() == 1
+
+
 RULES = [
     rule("Acme", "%acme%"),
     rule("Acme", "zip", "subbrand", "word", vertical="F&B"),
@@ -135,6 +141,14 @@ def test_pools_share_their_claims_and_vetoes(spark):
     }
 
 
+def test_folded_terminals_stand_for_exactly_the_resolved_records(spark):
+    outlets = [*OUTLETS * 2, outlet("pooled", "closed"), outlet(None, "Acme"), outlet(None, "Bolt", city="")]
+    models = models_of(spark, outlets=outlets, brand_rules=[*RULES * 2, rule("Acme", "%%", None)])
+    columns = ("uid", "country", "city", "merchant", "vertical", "is_shared_location", "is_decommissioned")
+    folded = {row[:-1]: row[-1] for row in rows_of(models.served_outlets, *columns, "records")}
+    assert folded == rows_of(models.brand_resolution, *columns)
+
+
 def test_adding_a_veto_never_adds_a_match(spark):
     def matches(rules):
         return rows_of(models_of(spark, outlets=OUTLETS, brand_rules=rules).brand_resolution, "uid", "merchant")

@@ -43,6 +43,12 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, configure
     assert "skew=true" in final_plan(joined.where("`max(count)` > 1"))
 
 
+def test_the_footprint_reads_the_outlets_once_and_joins_only_lookups(spark, sample_tables, nothing_is_small):
+    plan = planned(Models.over(spark, str(sample_tables / "sf0.001")).internal_footprint)
+    assert plan.count("outlets.parquet") == 1
+    assert "SortMergeJoin" not in plan
+
+
 def test_a_lookup_table_is_broadcast_only_within_the_limit(models, nothing_is_small):
     outlets, regions = models.inputs["outlets"], models.inputs["country_regions"]
     assert "BroadcastHashJoin" in planned(outlets.join(broadcast_if_small(regions), "country"))
@@ -68,7 +74,7 @@ def test_date_limits_and_column_choices_reach_the_scans(models, nothing_is_small
     revenue_plan = planned(models.revenue_by_outlet)
     assert re.search(r"PushedFilters: \[[^]]*GreaterThan\(datemonth,", revenue_plan)
     assert "ReadSchema: struct<uid:string,datemonth:date,total_revenue:decimal(18,2)>" in revenue_plan
-    assert "GreaterThanOrEqual(transaction_month,202507)" in planned(models.gateway_volume.select("*"))
+    assert "GreaterThanOrEqual(transaction_month,202507)" in planned(models.gateway_totals)
     assert "GreaterThanOrEqual(transaction_date,2025-07-01)" in planned(models.acquiring_volume)
 
 
