@@ -109,7 +109,7 @@ def resolve_terminals(staged: DataFrame, rules: DataFrame) -> DataFrame:
     every_record = staged.sparkSession.sql("SELECT 'ilike' AS match_mode, '%%' AS pattern")
     pool = (*IDENTITY_COLUMNS, "country")
     records = staged.selectExpr(*pool, "match_text", "is_decommissioned", "opportunity_id")
-    hits = rule_hits(records, union_all([rules.selectExpr(*RULE_COLUMNS), every_record]))
+    hits = rule_hits(records, union_all([rules.where("merchant IS NOT NULL").select(*RULE_COLUMNS), every_record]))
     figures = (
         "count_if(merchant IS NULL AND NOT is_decommissioned) AS live",
         "count_if(merchant IS NULL AND is_decommissioned) AS dead",

@@ -1,6 +1,7 @@
 """The scheduled jobs end to end: what they store, and what happens when they fail or run again."""
 
 import csv
+import re
 from datetime import date
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from gapatlas.errors import MissingTableError
 from gapatlas.plans import downloads, monitor
 from gapatlas.plans.models import MARTS
 from gapatlas.queries import marts, revenue
+from gapatlas.queries.catalog import all_queries
 from gapatlas.settings import Settings
 from gapatlas.sources.warehouse import Warehouse
 from tests.samples import SMALL_WORLD, candidate, day, earning, outlet, rule, units
@@ -145,3 +147,8 @@ def test_validation_exits_with_a_failure_when_a_batch_has_issues(spark, tmp_path
     assert main(["validate", "--input", data_dir, "--output", data_dir]) == 1
     verdicts = Warehouse(spark, data_dir).read("batch_verdicts")
     assert set(rows_of(verdicts, "batch_id", "issues", "passed")) == {(1, None, True), (2, "bad_url", False)}
+
+
+def test_the_catalog_in_the_docs_names_every_query():
+    catalog = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", catalog, re.MULTILINE)) == set(all_queries())

@@ -143,7 +143,7 @@ def test_pools_share_their_claims_and_vetoes(spark):
 
 def test_folded_terminals_stand_for_exactly_the_resolved_records(spark):
     outlets = [*OUTLETS * 2, outlet("pooled", "closed"), outlet(None, "Acme"), outlet(None, "Bolt", city="")]
-    models = models_of(spark, outlets=outlets, brand_rules=[*RULES * 2, rule("Acme", "%%", None)])
+    models = models_of(spark, outlets=outlets, brand_rules=[*RULES * 2, rule("Acme", "%%", None), rule(None, "%")])
     columns = ("uid", "country", "city", "merchant", "vertical", "is_shared_location", "is_decommissioned")
     folded = {row[:-1]: row[-1] for row in rows_of(models.served_outlets, *columns, "records")}
     assert folded == rows_of(models.brand_resolution, *columns)
