@@ -6,6 +6,7 @@ chosen by a fresh hash each time, so even a long chain shrinks by a constant fac
 hub's edges may be spread over any number of tasks.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import count
 
@@ -14,12 +15,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapatlas.operators.joins import lookup
+from gapatlas.operators.joins import salt, salted_lookup
 from gapatlas.sources.scratch import materialize
 
 EDGES_PER_CHUNK = 500_000
 
 
+def merge_trees(root: np.ndarray, source: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Add edges to a forest given as each node's root. The lowest node of a tree is its root."""
+    root = root.copy()
+    while (root[source] != root[target]).any():
+        np.minimum.at(root, np.maximum(root[source], root[target]), np.minimum(root[source], root[target]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _merge_chunk(edges: pa.Table) -> pa.RecordBatch:
     """Each node of these edges, with the node of lowest priority that they connect it to."""
     ends = pa.chunked_array(edges["source"].chunks + edges["target"].chunks).combine_chunks().dictionary_encode()
@@ -30,11 +41,7 @@ def _merge_chunk(edges: pa.Table) -> pa.RecordBatch:
     nodes = ends.dictionary.take(by_priority)
     source, target = np.split(np.argsort(by_priority)[numbers], 2)
 
-    root = np.arange(len(nodes))
-    while (root[source] != root[target]).any():
-        np.minimum.at(root, np.maximum(root[source], root[target]), np.minimum(root[source], root[target]))
-        while (root != root[root]).any():
-            root = root[root]
+    root = merge_trees(np.arange(len(nodes)), source, target)
     return pa.record_batch({"node": nodes, "root": nodes.take(root)})
 
 
@@ -50,40 +57,45 @@ def _local_trees(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame
             yield _merge_chunk(pa.Table.from_batches(chunk))
 
     priorities = (f"xxhash64({end}, {seed}) AS {end}_priority" for end in ("source", "target"))
-    return edges.distinct().selectExpr("*", *priorities).mapInArrow(merge, "node string, root string")
+    node_type = dict(edges.dtypes)["source"]
+    return edges.selectExpr("*", *priorities).mapInArrow(merge, f"node {node_type}, root {node_type}")
 
 
 def links_between(members: DataFrame, shared: str, node: str) -> DataFrame:
     """Edges that connect all the nodes having the same non-null ``shared`` value.
 
-    Each node is tied to the smallest of them, so a value shared by a million nodes gives a million
-    edges and not all their pairs.
+    A value's nodes are salted into groups. Each is tied to the smallest of its group, and those to
+    the smallest of all, so a value shared by a million nodes gives a million edges from many tasks.
     """
     linking = members.selectExpr(f"{shared} AS shared", f"{node} AS source").dropna()
-    hubs = (
-        linking.groupBy("shared")
-        .agg(F.expr("min(source) AS target"), F.expr("max(source) AS last"))
-        .where("target != last")
+    grouped = (
+        linking.distinct()
+        .withColumn("salt", salt(linking, "source"))
+        .selectExpr("*", "min(source) OVER (PARTITION BY shared, salt) AS hub")
     )
-    return lookup(linking, hubs, "shared", "inner").where("source != target").select("source", "target")
+    return grouped.selectExpr(
+        "source", "min(hub) OVER (PARTITION BY shared, if(source = hub, -1, salt)) AS target"
+    ).where("source != target")
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
-    """For each ``node`` of the text edges (``source``, ``target``): its ``component`` and ``size``.
+    """For each ``node`` of the edges (``source``, ``target``): its ``component`` and ``size``.
 
-    A component is named after its smallest node.
+    Nodes are texts or whole numbers. A component is named after its smallest node.
     """
     levels = []
     for seed in count():
-        trees = materialize(_local_trees(edges, seed, edges_per_chunk))
-        levels.append(trees.groupBy("node").agg(F.expr("min(root) AS root")))
-        edges = links_between(trees, shared="node", node="root")
-        if trees.groupBy("node").agg(F.expr("min(root) != max(root) AS torn")).where("torn").isEmpty():
+        edges = materialize(edges.distinct())
+        chunks = math.ceil(edges.count() / edges_per_chunk)
+        roots = materialize(_local_trees(edges.coalesce(max(chunks, 1)), seed, edges_per_chunk))
+        if chunks <= 1:
             break
+        levels.append(roots.groupBy("node").agg(F.expr("min(root) AS root")))
+        edges = links_between(roots, shared="node", node="root")
 
-    roots = levels.pop()
     while levels:
-        merged_into = materialize(roots).selectExpr("node AS root", "root AS final_root")
-        roots = lookup(levels.pop(), merged_into, "root").selectExpr("node", "coalesce(final_root, root) AS root")
+        merged_into = roots.selectExpr("node AS root", "root AS final_root")
+        merged = salted_lookup(levels.pop(), merged_into, "root", spread_by="node")
+        roots = materialize(merged.selectExpr("node", "coalesce(final_root, root) AS root"))
     components = roots.groupBy("root").agg(F.expr("min(node) AS component"), F.expr("count(*) AS size"))
-    return lookup(roots, components, "root").select("node", "component", "size")
+    return salted_lookup(roots, components, "root", spread_by="node").select("node", "component", "size")

@@ -3,9 +3,13 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gapatlas.operators.sizing import fits_broadcast
 
 _EVERY_PARTITION = 2**31 - 1
+_SALTS_PER_PARTITION = 4
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -21,8 +25,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     """
     if how == "inner":
         table = table.hint("merge")
-    keys = on if isinstance(on, str) else list(on)
-    return _hide_partitioning(rows.join(_hide_partitioning(table), keys, how))
+    return _hide_partitioning(rows.join(_hide_partitioning(table), _names(on), how))
 
 
 def _hide_partitioning(frame: DataFrame) -> DataFrame:
@@ -30,6 +33,34 @@ def _hide_partitioning(frame: DataFrame) -> DataFrame:
     return frame.coalesce(_EVERY_PARTITION)
 
 
+def salt(rows: DataFrame, *columns: str) -> Column:
+    """A number that deals the rows of one key over the shuffle partitions, the same on every attempt."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.pmod(F.xxhash64(*columns), F.lit(_SALTS_PER_PARTITION * partitions))
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], spread_by: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join rows to a table with few rows per key so that no task gets all the rows of a common key.
+
+    A table known to be small is broadcast. Otherwise the rows are salted by their ``spread_by``
+    columns, and each table row is copied once per salt that occurs with its key: a rare key costs
+    one copy and a common one a few per partition. This reads ``rows`` twice, so they should be
+    stored or cheap to make. Unlike ``lookup``, it does not depend on adaptive execution.
+    """
+    keys = _names(on)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    salted = rows.withColumn("_salt", salt(rows, *_names(spread_by)))
+    copies = salted.select(*keys, "_salt").distinct().join(table, keys)
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _names(columns: str | Sequence[str]) -> list[str]:
+    return [columns] if isinstance(columns, str) else list(columns)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, with null where one lacks a column."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

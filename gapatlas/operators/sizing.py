@@ -15,6 +15,11 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is known to be within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark a lookup table for broadcast if it is within the limit, and else leave it to a shuffle join."""
     return F.broadcast(table) if estimated_bytes(table) <= limit_bytes else table
