@@ -21,6 +21,7 @@ from gapatlas.operators.dashboard import View
 from gapatlas.operators.markets import CAPTURE_SCENARIOS, GAP_KINDS
 from gapatlas.operators.text_model import TextModel
 from gapatlas.plans import downloads, evidence_refresh, monitor
+from gapatlas.plans.marts import StoredMarts
 from gapatlas.plans.models import Models
 from gapatlas.queries import crosssell, evidence, marts, revenue
 from gapatlas.queries.catalog import all_queries
@@ -28,6 +29,7 @@ from gapatlas.session import build_session
 from gapatlas.settings import Settings
 from gapatlas.sources import seeds
 from gapatlas.sources.inputs import Inputs
+from gapatlas.sources.registry import licence_gate, read_registry
 from gapatlas.sources.warehouse import Warehouse
 from gapatlas.streaming.evidence_refresh import EvidenceRefreshStream
 from gapatlas.streaming.internal_footprint import InternalFootprintStream
@@ -52,8 +54,10 @@ def _show(rows: DataFrame) -> None:
     rows.show(ROWS_SHOWN, truncate=60)
 
 
-def _settings(options: argparse.Namespace) -> Settings:
+def _settings(spark: SparkSession, options: argparse.Namespace) -> Settings:
     settings = Settings.from_json(options.settings.read_text(encoding="utf-8")) if options.settings else Settings()
+    if options.registry:
+        settings = replace(settings, source_registry=licence_gate(read_registry(spark, options.registry)))
     if options.text_model:
         model = TextModel(options.text_model, pkgutil.resolve_name(options.text_model), options.model_tasks)
         settings = replace(settings, briefing_model=model, extraction_model=model)
@@ -62,14 +66,14 @@ def _settings(options: argparse.Namespace) -> Settings:
 
 def _weekly_build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild and test every table, and extend the coverage history."""
-    settings = _settings(options)
+    settings = _settings(spark, options)
     _show(marts.weekly_build(spark, options.input, options.output, options.run_time, options.strict, settings))
 
 
 def _intelligence_report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build the report of unserved locations and unused products."""
     window = options.as_of, options.lookback_months
-    _show(crosssell.intelligence_report(spark, options.input, options.output, *window, _settings(options)))
+    _show(crosssell.intelligence_report(spark, options.input, options.output, *window, _settings(spark, options)))
 
 
 def _load_seeds(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -91,12 +95,19 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the accepted proposals into an evidence table; in place if the folders are the same."""
     inputs, warehouse = Inputs(spark, options.input), Warehouse(spark, options.output)
+    kind = EVIDENCE_KINDS[options.kind]
     if options.file:
-        evidence_refresh.refresh_from_file(inputs, warehouse, EVIDENCE_KINDS[options.kind], options.file)
-        _fail_on_issues(warehouse.read(evidence_refresh.REJECTIONS))
+        submitted = evidence_refresh.read_candidate_file(inputs, options.file, kind)
     else:
-        evidence_refresh.refresh_table(inputs, warehouse, EVIDENCE_KINDS[options.kind])
-        _show(warehouse.read(evidence_refresh.REJECTIONS))
+        submitted = evidence_refresh.submitted_candidates(inputs)
+    _show(evidence_refresh.refresh_seeds(inputs, warehouse, submitted, [kind]).orderBy("batch_id"))
+    (_fail_on_issues if options.file else _show)(warehouse.read(evidence_refresh.REJECTIONS))
+
+
+def _refresh_all(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge CSV files of numbered candidates into all three evidence tables, and report on each batch."""
+    _show(evidence.evidence_refresh(spark, options.input, options.output, options.file).orderBy("batch_id", "kind"))
+    _show(Warehouse(spark, options.output).read(evidence_refresh.REJECTIONS))
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -108,7 +119,7 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
         warm_only=options.warm_only,
         capture_pct=options.capture,
     )
-    downloads.export_downloads(Warehouse(spark, options.input), Warehouse(spark, options.output), view)
+    downloads.export_downloads(StoredMarts(Warehouse(spark, options.input)), Warehouse(spark, options.output), view)
 
 
 def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -123,19 +134,25 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Follow a folder of arriving Parquet files, or just catch up with it."""
-    job = STREAMS[options.job](Models.over(spark, options.input, options.output, _settings(options)))
+    job = STREAMS[options.job](Models.over(spark, options.input, options.output, _settings(spark, options)))
     job.start(options.arrivals, options.every, options.files_per_batch).awaitTermination()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer any query by name, and store the answer if there is an output folder."""
     query = all_queries()[options.name]
-    offered = {"output_dir": options.output}
-    if options.settings or options.text_model:
-        offered["settings"] = _settings(options)
+    settings = _settings(spark, options)
+    offered = {
+        "output_dir": options.output,
+        "warehouse_dir": options.warehouse,
+        "registry_file": options.registry,
+        "settings": replace(settings, run_time=settings.run_time or options.run_time),
+    }
     arguments = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
-    if "settings" in offered and "settings" not in arguments:
+    if (options.settings or options.text_model or options.registry) and "settings" not in arguments:
         raise GapAtlasError(f"The query {options.name} takes no settings.")
+    if options.warehouse and "warehouse_dir" not in arguments:
+        raise GapAtlasError(f"The query {options.name} does not answer from stored marts.")
     answer = query(spark, options.input, **arguments)
     if options.output and "output_dir" not in arguments:
         answer = Warehouse(spark, options.output).replace(options.name, answer)
@@ -157,6 +174,7 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument("--output", required=True, help="folder to write to")
         if settings:
             sub.add_argument("--settings", type=Path, help="JSON file with fields of Settings to override")
+            sub.add_argument("--registry", help="CSV seed of the sources that are licensed")
             sub.add_argument("--text-model", metavar="MODULE:FUNCTION", help="function from prompt to reply")
             sub.add_argument("--model-tasks", type=int, default=8, help="how many tasks call it at once")
         return sub
@@ -178,6 +196,9 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("kind", choices=EVIDENCE_KINDS)
     sub.add_argument("--file", help="one CSV file of candidates, instead of the candidates table")
 
+    sub = command("refresh-all", _refresh_all)
+    sub.add_argument("--file", action="append", default=[], help="default: the CSV files in <input>/candidates")
+
     sub = command("export", _export)
     sub.add_argument("--merchant", action="append", default=[])
     sub.add_argument("--region", action="append", default=[])
@@ -200,6 +221,8 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command("query", _query, output=False, settings=True)
     sub.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     sub.add_argument("--output", help="folder to store the answer in")
+    sub.add_argument("--warehouse", help="answer a dashboard query from the marts stored there")
+    sub.add_argument("--run-time", type=datetime.fromisoformat, default=now, help="default: now")
     return parser
 
 

@@ -35,6 +35,12 @@ def jaro_winkler_score(left: str, right: str) -> int:
     return int(100 * similarity + 1e-9)
 
 
+def length_ceiling(shorter: str, longer: str) -> str:
+    """SQL for a score that two names of these lengths cannot exceed."""
+    jaro_shortfall = f"(1 - {shorter} / greatest({longer}, 1)) / 3"
+    return f"100 * (1 - {1 - PREFIX_CHARS * PREFIX_WEIGHT}D * {jaro_shortfall}) + 1e-6"
+
+
 def _character_counts(names: Sequence[str]) -> np.ndarray:
     """Vectors whose dot product is at least the number of characters that two names share."""
     counts = np.zeros((len(names), _CHARACTER_SLOTS), dtype=np.float32)

@@ -62,3 +62,8 @@ def joined_in_order(entry: str, order: str, separator: str) -> Column:
     """
     entries = F.expr(f"sort_array(collect_list(struct({order}, {entry} AS entry))).entry")
     return F.nullif(F.array_join(entries, separator), F.lit(""))
+
+
+def cut_to(text: Column, chars: int | None) -> Column:
+    """The first ``chars`` code points of a text, or all of it for None."""
+    return text if chars is None else F.left(text, F.lit(chars))

@@ -9,13 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapatlas.learning.holdout import is_held_out
-from gapatlas.operators.joins import lookup
+from gapatlas.operators.joins import salted_lookup
 
 _AFFIX_CHARS = 5
 
-# Every text has the empty token, which votes faintly for the commonest merchant.
 _TOKENS = rf"""array_distinct(concat(
-    array(''),
     regexp_extract_all(match_text, r'[\p{{L}}\p{{N}}.]+', 0),
     regexp_extract_all(match_text, r'(?<!\p{{L}})\p{{L}}{{{_AFFIX_CHARS}}}', 0),
     regexp_extract_all(match_text, r'\p{{L}}{{{_AFFIX_CHARS}}}(?!\p{{L}})', 0)))"""
@@ -27,7 +25,7 @@ _SHARPNESS = 6
 def labelled_texts(staged: DataFrame, pools: DataFrame) -> DataFrame:
     """Each distinct ``match_text``, with a ``label`` if its records have exactly one merchant in all."""
     return (
-        lookup(staged.select("row_id", "match_text"), pools, "row_id")
+        salted_lookup(staged.select("row_id", "match_text").distinct(), pools, "row_id", spread_by="match_text")
         .groupBy("match_text")
         .agg(F.expr("min(array_min(merchants)) AS first"), F.expr("max(array_max(merchants)) AS last"))
         .selectExpr("match_text", "if(first = last, first, NULL) AS label")
@@ -36,10 +34,13 @@ def labelled_texts(staged: DataFrame, pools: DataFrame) -> DataFrame:
 
 
 def learn_votes(texts: DataFrame) -> DataFrame:
-    """The model: for each ``token`` of the training texts, its ``merchant`` and its ``vote``."""
+    """The model: for each ``token`` of the training texts, its ``merchant`` and its ``vote``.
+
+    The empty token stands for all texts. It is the prior: a faint vote for the commonest merchant.
+    """
     return (
         texts.where("label IS NOT NULL AND NOT held_out")
-        .selectExpr("label", f"explode({_TOKENS}) AS token")
+        .selectExpr("label", f"explode(array_append({_TOKENS}, '')) AS token")
         .groupBy("token", "label")
         .agg(F.expr("count(*) AS texts"))
         .groupBy("token")
@@ -57,16 +58,22 @@ def predict_merchants(texts: DataFrame, votes: DataFrame) -> DataFrame:
 
     The confidence is the winner's share of the votes, with one vote always cast for "none of them".
     """
-    return (
-        lookup(texts.selectExpr("*", f"explode({_TOKENS}) AS token"), votes, "token")
-        .groupBy(*texts.columns, "merchant")
+    keyed = texts.withColumn("text_id", F.unhex(F.md5("match_text")))
+    tokens = keyed.selectExpr("text_id", f"explode({_TOKENS}) AS token")
+    prior = (votes.where("token = ''").select(name).scalar().alias(name) for name in ("merchant", "vote"))
+    verdicts = (
+        salted_lookup(tokens, votes, "token", spread_by="text_id", how="inner")
+        .drop("token")
+        .unionByName(keyed.select("text_id", *prior))
+        .groupBy("text_id", "merchant")
         .agg(F.expr("sum(vote) AS votes"))
-        .groupBy(*texts.columns)
+        .groupBy("text_id")
         .agg(
             F.expr("max(struct(votes, merchant)).merchant AS predicted_merchant"),
             F.expr("double(max(votes)) / (double(sum(votes)) + 1) AS confidence"),
         )
     )
+    return keyed.join(verdicts, "text_id", "left").drop("text_id")
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:

@@ -11,12 +11,6 @@ from gapatlas.operators.joins import lookup
 
 INPUTS = ("has_website", "website_origin", "has_outlets", "size", "source_systems", "account_vertical", "dcc_provider")
 
-# An account with more than this share of all opportunities would swamp the held-out rows.
-_DOMINANT_SHARE = 0.03
-
-# An account's opportunities all have the same inputs, so together they weigh at most this much.
-_MOST_WEIGHT = 20
-
 _SCORE_STEPS = 10_000
 
 
@@ -38,10 +32,8 @@ def account_profiles(crm_accounts: DataFrame, outlets: DataFrame) -> DataFrame:
         F.expr("max(account_vertical) AS account_vertical"),
         F.expr("max(dcc_provider) AS dcc_provider"),
     )
-    listed = F.expr("coalesce(array_size(opportunities), 0)")
-    is_dominant = listed > crm_accounts.select(F.sum(listed)).scalar() * _DOMINANT_SHARE
     return (
-        crm_accounts.withColumn("held_out", is_held_out("account_id") & ~is_dominant)
+        crm_accounts.withColumn("held_out", is_held_out("account_id"))
         .join(estates, "account_id", "left")
         .selectExpr(
             "account_id",
@@ -62,8 +54,8 @@ def learn_wins(labels: DataFrame, profiles: DataFrame) -> PipelineModel | None:
     outcomes = (
         labels.where("label IS NOT NULL")
         .groupBy("account_id")
-        .agg(F.expr("avg(int(label)) AS won"), F.expr(f"least(count(*), {_MOST_WEIGHT}) AS closed"))
-        .selectExpr("account_id", "stack(2, true, closed * won, false, closed * (1 - won)) AS (label, weight)")
+        .agg(F.expr("count_if(label) AS won"), F.expr("count_if(NOT label) AS lost"))
+        .selectExpr("account_id", "stack(2, true, won, false, lost) AS (label, weight)")
         .where("weight > 0")
     )
     return fit_logistic(outcomes.join(profiles.where("NOT held_out"), "account_id"), INPUTS)

@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapatlas.functions.instants import instant
-from gapatlas.functions.text import joined_in_order
+from gapatlas.functions.text import cut_to, joined_in_order
 from gapatlas.operators.leads import priority_order
 from gapatlas.operators.ordering import top_per_group
 from gapatlas.operators.text_model import TextModel
 
 ENTRIES_PER_LIST = 5
-LOCATION_LIST_CHARS = 500
 
 _MERCHANT_INSTRUCTIONS = (
     "Write a 140-word briefing for the sales team of a payments provider. Use only the facts given below "
@@ -163,25 +162,27 @@ def merchant_briefings(facts: DataFrame, model: TextModel, run_time: datetime) -
     )
 
 
-def crosssell_prompts(report: DataFrame, instructions: str = _CROSSSELL_INSTRUCTIONS) -> DataFrame:
-    """Gaps and a ``prompt`` for each merchant of the report that nobody is selling to."""
+def crosssell_prompts(
+    report: DataFrame, list_chars: int | None = None, instructions: str = _CROSSSELL_INSTRUCTIONS
+) -> DataFrame:
+    """Gaps and a ``prompt`` for each merchant of the report that nobody is selling to.
+
+    ``gap_locations`` names each of the merchant's unserved cities once, cut to ``list_chars`` if given.
+    """
     unattended = report.where("NOT has_open_opportunity")
     summary = unattended.groupBy("merchant", "location_gap_count", "product_gap_count").agg(
         F.expr("nullif(array_join(sort_array(collect_set(missing_product)), ', '), '') AS missing_products"),
         F.expr("max(annual_gateway_volume) AS annual_gateway_volume"),
     )
-    # A location and its separator take at least three characters, so later ones cannot show.
-    visible = LOCATION_LIST_CHARS // 3 + 2
     locations = unattended.select("merchant", "location_detail").dropna().distinct()
-    listed = (
-        top_per_group(locations, "merchant", ["location_detail"], visible)
-        .groupBy("merchant")
-        .agg(joined_in_order("location_detail", "position", "; ").alias("line"))
-        .selectExpr("merchant", f"left(line, {LOCATION_LIST_CHARS}) AS gap_locations")
-    )
+    if list_chars is not None:
+        # A location and its separator take at least three characters, so later ones cannot show.
+        locations = top_per_group(locations, "merchant", ["location_detail"], list_chars // 3 + 2)
+    line = cut_to(joined_in_order("location_detail", "location_detail", "; "), list_chars)
+    listed = locations.groupBy("merchant").agg(line.alias("gap_locations"))
     return summary.join(listed, "merchant", "left").withColumn("prompt", _prompt(instructions, _CROSSSELL_FACTS))
 
 
-def crosssell_briefings(report: DataFrame, model: TextModel) -> DataFrame:
+def crosssell_briefings(report: DataFrame, model: TextModel, list_chars: int | None = None) -> DataFrame:
     """Narrate the location and product gaps of the merchants without an open opportunity."""
-    return model.answer(crosssell_prompts(report), "prompt", "narrative")
+    return model.answer(crosssell_prompts(report, list_chars), "prompt", "narrative")

@@ -1,18 +1,25 @@
 """The figures and lists of the sales dashboard, computed from the three marts."""
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gapatlas.functions.text import translated
 from gapatlas.operators.evidence import PROVENANCE
 from gapatlas.operators.joins import union_all
-from gapatlas.operators.markets import CAPTURE_SCENARIOS
+from gapatlas.operators.markets import CAPTURE_SCENARIOS, GAP_KINDS
 from gapatlas.operators.ordering import top_per_group
 
 GAP_KIND_LABELS = {"NEW_COUNTRY": "New country", "WIN_BACK": "Win-back", "DEPTH": "Depth (already present)"}
 
+# A table of views has the fields of ``View``, in their order.
+_VIEW_COLUMNS = (
+    "chosen_merchants array<string>, chosen_regions array<string>, chosen_kinds array<string>,"
+    " warm_only boolean, capture_pct int"
+)
+
 
 @dataclass(frozen=True)
 class View:
@@ -133,10 +140,10 @@ def top_warm_leads(leads: DataFrame, coverage: DataFrame, view: View, count: int
 
 
 def top_market_gaps(whitespace: DataFrame, coverage: DataFrame, view: View, count: int) -> DataFrame:
-    """The ``count`` most valuable open gaps under each capture scenario."""
+    """The ``count`` most valuable open gaps of the chosen kinds under each capture scenario."""
     scenarios = ", ".join(f"{percent}, {column}" for percent, column in CAPTURE_SCENARIOS.items())
     gaps = (
-        markets_in_view(whitespace, coverage, view)
+        _among(markets_in_view(whitespace, coverage, view), "gap_kind", view.gap_kinds)
         .where("gap_units > 0")
         .selectExpr("*", f"stack({len(CAPTURE_SCENARIOS)}, {scenarios}) AS (capture_pct, scenario_value)")
     )
@@ -190,3 +197,97 @@ def filter_domains(coverage: DataFrame, whitespace: DataFrame, leads: DataFrame)
         .distinct()
         .selectExpr("*", "bigint(row_number() OVER (PARTITION BY dimension ORDER BY value)) AS position")
     )
+
+
+def briefings_in_view(briefings: DataFrame, coverage: DataFrame, merchants: Iterable[str]) -> DataFrame:
+    """The briefings of the listed merchants, or else of all with coverage, numbered by name: a row per merchant."""
+    chosen = tuple(merchants)
+    shown = _among(briefings, "merchant", chosen) if chosen else briefings.join(coverage, "merchant", "left_semi")
+    return shown.selectExpr(
+        "bigint(row_number() OVER (ORDER BY merchant)) AS position",
+        "merchant",
+        "country_whitespace_count",
+        "narrative",
+        "grounding_prompt",
+        "model_used",
+        "generated_at",
+    )
+
+
+def views_table(spark: SparkSession, views: Iterable[View]) -> DataFrame:
+    """Views as rows, for ``answer_views``."""
+    return spark.createDataFrame(list(map(astuple, views)), _VIEW_COLUMNS)
+
+
+def single_choice_views(domains: DataFrame) -> DataFrame:
+    """Every view that picks at most one merchant, region and gap kind, given the ``filter_domains``."""
+    views = domains.agg(
+        *(F.expr(f"collect_list(if(dimension = '{name}', value, NULL)) AS chosen_{name}s") for name in ("merchant", "region"))
+    ).withColumn("chosen_kinds", F.lit(list(GAP_KINDS)))
+    for choices in views.columns:
+        views = views.withColumn(choices, F.expr(f"explode(array_append(transform({choices}, one -> array(one)), array()))"))
+    views = views.withColumn("warm_only", F.explode(F.lit([False, True])))
+    return views.withColumn("capture_pct", F.explode(F.lit(list(CAPTURE_SCENARIOS))))
+
+
+def _dashboard_cells(coverage: DataFrame, whitespace: DataFrame, leads: DataFrame) -> DataFrame:
+    """The marts summed per merchant and region, and also over all of either, which null then stands for."""
+    parts = [
+        coverage.selectExpr(
+            "merchant", "1 AS merchants", "served_stores", "country_whitespace_count AS unserved_countries"
+        ),
+        markets_in_view(whitespace.where("gap_units > 0"), coverage, View()).selectExpr(
+            "merchant", "region", "gap_kind", "1 AS gap_markets", "gap_units", *CAPTURE_SCENARIOS.values()
+        ),
+        markets_in_view(leads, coverage, View()).selectExpr(
+            "merchant", "region", "is_warm", "gap_status", "1 AS leads", "est_gap_value_25pct AS lead_value"
+        ),
+    ]
+    rows = (
+        union_all(parts)
+        .withColumn("is_worldwide", F.isnotnull("merchants"))
+        .withColumn("merchant", F.expr("explode(array_distinct(array(merchant, NULL)))"))
+        .withColumn("region", F.expr("explode(array_distinct(array(region, NULL)))"))
+    )
+    cell = ("merchant", "region", "is_worldwide", "gap_kind", "is_warm", "gap_status")
+    sums = rows.groupBy(*cell).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in cell))
+    return sums.withColumn("scope", F.struct("merchant", "region", "is_worldwide"))
+
+
+def answer_views(coverage: DataFrame, whitespace: DataFrame, leads: DataFrame, views: DataFrame) -> DataFrame:
+    """The figures of ``portfolio_kpis`` and ``lead_kpis``, and those of the chosen gap kinds, for many views at once.
+
+    The marts are read once and summed into cells. Each distinct view looks up the few cells that it
+    selects, so the work on the marts does not grow with the number of views. No figure is null.
+    """
+
+    def each_of(chosen: str) -> str:
+        return f"if(size({chosen}) = 0, array(string(NULL)), array_distinct({chosen}))"
+
+    # Coverage is worldwide: a view takes its cells once, whatever regions it has chosen.
+    wanted = (
+        views.distinct()
+        .selectExpr("*", f"explode({each_of('chosen_merchants')}) AS merchant")
+        .selectExpr("*", f"posexplode(array_prepend({each_of('chosen_regions')}, NULL)) AS (place, region)")
+        .withColumn("scope", F.expr("struct(merchant, region, place = 0 AS is_worldwide)"))
+    )
+    value = f"decode(capture_pct, {', '.join(f'{percent}, {name}' for percent, name in CAPTURE_SCENARIOS.items())})"
+    is_of_kind, is_shown = "size(chosen_kinds) = 0 OR array_contains(chosen_kinds, gap_kind)", "is_warm OR NOT warm_only"
+    figures = {
+        **{name: name for name in ("merchants", "served_stores", "unserved_countries")},
+        "gap_value": value,
+        **{name: name for name in ("gap_units", "gap_markets")},
+        "warm_open_leads": "if(is_warm AND gap_status = 'OPEN_GAP', leads, 0)",
+        "warm_unsized_leads": "if(is_warm AND gap_status = 'UNSIZED', leads, 0)",
+        "kind_markets": f"if({is_of_kind}, gap_markets, 0)",
+        "kind_units": f"if({is_of_kind}, gap_units, 0)",
+        "kind_value": f"if({is_of_kind}, {value}, 0)",
+        "leads_shown": f"if({is_shown}, leads, 0)",
+        "unsized_leads": "if(gap_status = 'UNSIZED', leads, 0)",
+        "value_shown": f"if({is_shown}, lead_value, 0)",
+    }
+    return (
+        wanted.join(_dashboard_cells(coverage, whitespace, leads), "scope", "left")
+        .groupBy(*views.columns)
+        .agg(*(F.expr(f"coalesce(sum({figure}), 0) AS {name}") for name, figure in figures.items()))
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gapatlas.functions.money import AMOUNT, total
 from gapatlas.functions.text import bare_id
-from gapatlas.operators.joins import lookup
+from gapatlas.operators.joins import lookup, salted_lookup
 from gapatlas.operators.payments import CONVERSION_AMOUNTS, lookback_start
 from gapatlas.operators.resolution import gateway_records
 
@@ -64,9 +64,9 @@ def internal_estate(
 ) -> DataFrame:
     """Every gateway record with each listing of its location, and the location's whole volume."""
     listings = gateway_location_list(store_master).select("location_no", "operating_environment", "is_dcc")
-    records = lookup(gateway_records(resolved), _location_volumes(volumes), "location_no")
+    records = salted_lookup(gateway_records(resolved), _location_volumes(volumes), "location_no")
     return (
-        lookup(records, listings, "location_no")
+        salted_lookup(records, listings, "location_no")
         .withColumn("is_active", F.col("last_seen") >= lookback_start(as_of, months))
         .selectExpr(
             "merchant",

@@ -75,3 +75,36 @@ def published_markets(evidence: DataFrame) -> DataFrame:
             *(F.expr(f"max({column}) AS {column}") for column in PROVENANCE),
         )
     )
+
+
+def audit_sources(
+    registry: DataFrame, units: DataFrame, published: DataFrame, candidates: DataFrame, pages: DataFrame
+) -> DataFrame:
+    """Every source that is registered or in use: its standing, and the evidence that it admits or holds back.
+
+    ``units`` are the published counts, with canonical countries. A market is withheld if the source
+    has a count for it and ``published`` has none.
+    """
+    withheld = (
+        units.where("granularity = 'country' AND country IS NOT NULL")
+        .join(published, ["merchant", "country"], "left_anti")
+        .dropDuplicates(["source_id", "merchant", "country"])
+    )
+    uses = union_all(
+        [
+            registry.select("source_id"),
+            units.selectExpr("source_id", "1 AS evidence_rows", "external_units AS evidence_units"),
+            withheld.selectExpr("source_id", "1 AS withheld_markets"),
+            candidates.where("kind = 'country_units'").selectExpr("source_id", "1 AS candidate_rows"),
+            pages.selectExpr("source_id", "1 AS captures"),
+        ]
+    )
+    figures = uses.columns[1:]
+    return (
+        uses.groupBy("source_id")
+        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in figures))
+        .join(registry, "source_id", "left")
+        .selectExpr(
+            *registry.columns, "decode(enabled, true, 'ADMITTED', false, 'BLOCKED', 'UNREGISTERED') AS status", *figures
+        )
+    )

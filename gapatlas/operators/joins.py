@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapatlas.operators.sizing import fits_broadcast
+from gapatlas.sources.scratch import materialize
+
+ROW_NUMBER = "_row_number"
 
 _EVERY_PARTITION = 2**31 - 1
 _SALTS_PER_PARTITION = 4
@@ -20,11 +23,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     case: a table that was just aggregated on the join key. Hiding the partitioning of the table and
     of the result keeps the split available, and moves no row when the table ends up broadcast.
 
-    An inner join is pinned to sort-merge. Rows full of copies compress so well that Spark would
-    otherwise take them for the small side and broadcast them.
+    An inner join broadcasts a table known to be small and is otherwise pinned to sort-merge. Rows
+    full of copies compress so well that Spark would else take them for the small side.
     """
     if how == "inner":
-        table = table.hint("merge")
+        table = table.hint("broadcast" if fits_broadcast(table) else "merge")
     return _hide_partitioning(rows.join(_hide_partitioning(table), _names(on), how))
 
 
@@ -39,20 +42,28 @@ def salt(rows: DataFrame, *columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(_SALTS_PER_PARTITION * partitions))
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """Store the rows with a distinct ``ROW_NUMBER`` each, by which even exact copies can be salted."""
+    return materialize(rows.withColumn(ROW_NUMBER, F.monotonically_increasing_id()))
+
+
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], spread_by: str | Sequence[str], how: str = "left"
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], spread_by: str | None = None, how: str = "left"
 ) -> DataFrame:
     """Join rows to a table with few rows per key so that no task gets all the rows of a common key.
 
     A table known to be small is broadcast. Otherwise the rows are salted by their ``spread_by``
-    columns, and each table row is copied once per salt that occurs with its key: a rare key costs
+    column, and each table row is copied once per salt that occurs with its key: a rare key costs
     one copy and a common one a few per partition. This reads ``rows`` twice, so they should be
-    stored or cheap to make. Unlike ``lookup``, it does not depend on adaptive execution.
+    stored or cheap to make; without ``spread_by`` they are stored and numbered here. Unlike
+    ``lookup``, this does not depend on adaptive execution.
     """
     keys = _names(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    salted = rows.withColumn("_salt", salt(rows, *_names(spread_by)))
+    if spread_by is None:
+        return salted_lookup(numbered(rows), table, on, ROW_NUMBER, how).drop(ROW_NUMBER)
+    salted = rows.withColumn("_salt", salt(rows, spread_by))
     copies = salted.select(*keys, "_salt").distinct().join(table, keys)
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

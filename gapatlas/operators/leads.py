@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from gapatlas.functions.text import folded
 from gapatlas.operators.countries import Countries
-from gapatlas.operators.joins import lookup
+from gapatlas.operators.joins import lookup, salted_lookup
 from gapatlas.operators.markets import MARKET
 from gapatlas.operators.ordering import with_row_number
+from gapatlas.sources.scratch import materialize
 
 GAP_STATUSES = ("OPEN_GAP", "UNSIZED", "FULLY_COVERED", "PORTFOLIO")
 OPPORTUNITY_TYPES = (
@@ -38,8 +39,8 @@ def qualify_leads(franchisees: DataFrame, valued_markets: DataFrame, countries:
     """
     markets = valued_markets.select(*MARKET, "external_units", "internal_stores", "gap_units", "value_25pct")
     warm = warm_franchisees(franchisees).selectExpr("*", "true AS is_client")
-    leads = lookup(lookup(countries.with_region(franchisees), warm, "operator_name"), markets, MARKET)
-    return leads.selectExpr(
+    leads = countries.with_region(salted_lookup(franchisees, materialize(warm), "operator_name", spread_by="entry_id"))
+    return lookup(leads, markets, MARKET).selectExpr(
         "entry_id",
         "merchant",
         "country",

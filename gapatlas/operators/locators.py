@@ -4,37 +4,58 @@ Nothing here touches a network: fetching is the crawler's job, and its log is an
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapatlas.functions.text import composite_key
+from gapatlas.functions.text import composite_key, cut_to
 from gapatlas.operators.joins import union_all
 from gapatlas.operators.ordering import with_previous
-from gapatlas.operators.store_lists import STORE_FIELDS, explode_store_lists, parse_payloads
-
-# What counts as a page, and how much of an unparsed one the harvest table shows.
-MAX_PAGE_CHARS = 500_000
-MAX_RAW_CHARS = 100_000
-
-NEEDS_MODEL = "coalesce(url, '') = '' OR scrape_method <=> 'MODEL_ONLY'"
+from gapatlas.operators.store_lists import STORE_FIELDS, count_stores, explode_store_lists, parse_payloads
 
 _WEB_HOST = r"(?i)\Ahttps?://(?:[^/?#]*@)?([^/?#:@\s]+)(?::[0-9]*)?(?:[/?#]|\z)"
-_PAGE = f"left(coalesce(body, ''), {MAX_PAGE_CHARS})"
-_ERROR_VALUE = "concat('ERROR: ', outcome, ': ', left(url, 200))"
 _PAGE_COLUMNS = ("merchant", "url", "fetched_at", "source_tier", "source_id")
 
+# The hosts whose pages may be used, or None for all.
+Hosts = Sequence[str] | None
+
+
+@dataclass(frozen=True)
+class PageLimits:
+    """How much of each fetch is used. None, the default, is no limit; ``cut_fetches`` reports what limits cost."""
+
+    # A longer body is cut before it is parsed, which usually leaves it unreadable.
+    page_chars: int | None = None
+    stores_per_list: int | None = None
+    # What the harvest shows of an unparsed page, and of the address in an error.
+    raw_chars: int | None = None
+    error_url_chars: int | None = None
+
+
+UNLIMITED = PageLimits()
 
-def is_allowed(allowed_hosts: Sequence[str]) -> Column:
+
+def _page(limits: PageLimits) -> Column:
+    return cut_to(F.coalesce("body", F.lit("")), limits.page_chars)
+
+
+def _error_value(limits: PageLimits) -> Column:
+    return F.concat(F.lit("ERROR: "), "outcome", F.lit(": "), cut_to(F.col("url"), limits.error_url_chars))
+
+
+def is_allowed(allowed_hosts: Hosts) -> Column:
     """Whether ``url`` is a web address on a listed host. An entry like ``.example`` is a suffix."""
     host = F.lower(F.regexp_extract("url", _WEB_HOST, 1))
+    if allowed_hosts is None:
+        return host != ""
     allowed = F.lit(False)
     for entry in map(str.lower, allowed_hosts):
         allowed |= host.endswith(entry) if entry.startswith(".") else host == entry
     return allowed
 
 
-def fetch_outcome(allowed_hosts: Sequence[str]) -> Column:
+def fetch_outcome(allowed_hosts: Hosts) -> Column:
     """``OK``, or the first reason why a row of the fetch log gives no page."""
     logged = F.expr(
         """CASE WHEN capture_id IS NULL THEN 'NotCaptured'
@@ -45,9 +66,11 @@ def fetch_outcome(allowed_hosts: Sequence[str]) -> Column:
     return F.when(is_allowed(allowed_hosts), logged).otherwise("HostNotAllowed")
 
 
-def capture_pages(wanted: DataFrame, pages: DataFrame, allowed_hosts: Sequence[str]) -> DataFrame:
+def capture_pages(
+    wanted: DataFrame, pages: DataFrame, allowed_hosts: Hosts, limits: PageLimits = UNLIMITED
+) -> DataFrame:
     """The latest page, or an error value, for every ``url`` that is wanted or was fetched."""
-    fetches = pages.withColumn("body", F.when(fetch_outcome(allowed_hosts) == "OK", F.expr(_PAGE)))
+    fetches = pages.withColumn("body", F.when(fetch_outcome(allowed_hosts) == "OK", _page(limits)))
     latest = "max_by(struct(capture_id, http_status, body), struct(fetched_at, capture_id))"
     return (
         union_all([fetches, wanted.select("url")])
@@ -56,37 +79,39 @@ def capture_pages(wanted: DataFrame, pages: DataFrame, allowed_hosts: Sequence[s
         .agg(F.expr(f"{latest} AS fetch"))
         .select("url", "fetch.*")
         .withColumn("outcome", fetch_outcome(allowed_hosts))
-        .selectExpr("url", "outcome", f"if(outcome = 'OK', body, {_ERROR_VALUE}) AS content")
+        .withColumn("content", F.when(F.col("outcome") == "OK", F.col("body")).otherwise(_error_value(limits)))
+        .select("url", "outcome", "content")
     )
 
 
-def route_fetches(pages: DataFrame, allowed_hosts: Sequence[str]) -> DataFrame:
-    """Every fetch as a MARKER, ERROR or RAW row, or as its STORE rows, in a single scan."""
-    fetches = pages.withColumn("outcome", fetch_outcome(allowed_hosts)).selectExpr(
-        "*", f"if(outcome = 'OK' AND scrape_method = 'API', {_PAGE}, NULL) AS payload"
+def classify_fetches(pages: DataFrame, allowed_hosts: Hosts, limits: PageLimits = UNLIMITED) -> DataFrame:
+    """Parse each fetch and add its ``row_kind``: MARKER if it has no page by design, ERROR, STORE or RAW."""
+    is_api_page = F.expr("outcome = 'OK' AND scrape_method = 'API'")
+    fetches = pages.withColumn("outcome", fetch_outcome(allowed_hosts))
+    return parse_payloads(fetches.withColumn("payload", F.when(is_api_page, _page(limits)))).selectExpr(
+        "*",
+        """CASE WHEN coalesce(url, '') = '' OR scrape_method = 'MODEL_ONLY' THEN 'MARKER'
+                WHEN outcome != 'OK' THEN 'ERROR'
+                WHEN is_json THEN 'STORE'
+                ELSE 'RAW' END AS row_kind""",
     )
-    routed = (
-        parse_payloads(fetches)
-        .selectExpr(
-            "*",
-            f"""CASE WHEN {NEEDS_MODEL} THEN 'MARKER'
-                     WHEN outcome != 'OK' THEN 'ERROR'
-                     WHEN is_json THEN 'STORE'
-                     ELSE 'RAW' END AS row_kind""",
-        )
-        .selectExpr(
-            "* EXCEPT (body)",
-            f"""CASE row_kind WHEN 'MARKER' THEN 'MODEL_REQUIRED:' || merchant
-                              WHEN 'ERROR' THEN {_ERROR_VALUE}
-                              WHEN 'RAW' THEN left(coalesce(body, ''), {MAX_RAW_CHARS}) END AS raw_content""",
-        )
+
+
+def route_fetches(pages: DataFrame, allowed_hosts: Hosts, limits: PageLimits = UNLIMITED) -> DataFrame:
+    """Every fetch as a MARKER, ERROR or RAW row, or as its STORE rows, in a single scan."""
+    kind = F.col("row_kind")
+    content = (
+        F.when(kind == "MARKER", F.expr("'MODEL_REQUIRED:' || merchant"))
+        .when(kind == "ERROR", _error_value(limits))
+        .when(kind == "RAW", cut_to(_page(limits), limits.raw_chars))
     )
-    return explode_store_lists(routed).where("row_kind != 'STORE' OR position IS NOT NULL")
+    routed = classify_fetches(pages, allowed_hosts, limits).withColumn("raw_content", content).drop("body")
+    return explode_store_lists(routed, limits.stores_per_list).where("row_kind != 'STORE' OR position IS NOT NULL")
 
 
-def harvest(pages: DataFrame, allowed_hosts: Sequence[str]) -> DataFrame:
+def harvest(pages: DataFrame, allowed_hosts: Hosts, limits: PageLimits = UNLIMITED) -> DataFrame:
     """The harvest table: whatever each fetch gave, so that a bad page is a row and never a failure."""
-    return route_fetches(pages, allowed_hosts).selectExpr(
+    return route_fetches(pages, allowed_hosts, limits).selectExpr(
         "capture_id",
         "position",
         "row_kind",
@@ -97,20 +122,54 @@ def harvest(pages: DataFrame, allowed_hosts: Sequence[str]) -> DataFrame:
     )
 
 
-def locator_stores(pages: DataFrame, allowed_hosts: Sequence[str]) -> DataFrame:
+def locator_stores(pages: DataFrame, allowed_hosts: Hosts, limits: PageLimits = UNLIMITED) -> DataFrame:
     """The stores listed by successful API fetches, each with the columns of its fetch."""
     payloads = (
         pages.where("scrape_method = 'API' AND http_status < 400")
         .where(is_allowed(allowed_hosts))
-        .selectExpr("capture_id", *_PAGE_COLUMNS, f"{_PAGE} AS payload")
+        .select("capture_id", *_PAGE_COLUMNS, _page(limits).alias("payload"))
     )
     return (
-        explode_store_lists(parse_payloads(payloads))
+        explode_store_lists(parse_payloads(payloads), limits.stores_per_list)
         .where("position IS NOT NULL")
         .selectExpr("capture_id", "position", *_PAGE_COLUMNS, *STORE_FIELDS)
     )
 
 
+def cut_fetches(pages: DataFrame, allowed_hosts: Hosts, limits: PageLimits) -> DataFrame:
+    """The fetches that a limit cuts, each with which limits do and how many stores it lists, keeps and loses."""
+
+    def exceeds(figure: str, limit: int | None) -> Column:
+        return F.lit(False) if limit is None else F.col(figure) > limit
+
+    as_cut = count_stores(classify_fetches(pages, allowed_hosts, limits), "stores_found")
+    measured = as_cut.withColumn("body_chars", F.length(_page(UNLIMITED)).cast("bigint"))
+    measured = measured.withColumn("body_cut", exceeds("body_chars", limits.page_chars))
+    whole = measured.withColumn("payload", F.expr("if(body_cut AND scrape_method = 'API', body, NULL)"))
+    listed = count_stores(parse_payloads(whole), "stores_in_whole").withColumn(
+        "stores_listed", F.expr("if(body_cut, stores_in_whole, stores_found)")
+    )
+    flags = F.struct(
+        exceeds("stores_listed", limits.stores_per_list).alias("list_cut"),
+        ((F.col("row_kind") == "RAW") & exceeds("body_chars", limits.raw_chars)).alias("raw_cut"),
+    )
+    has_page = F.col("row_kind").isin("STORE", "RAW")
+    # A generator rather than a filter, which the optimizer would push below the parsing by repeating it.
+    if_cut = F.filter(F.array(flags), lambda cut: has_page & (F.col("body_cut") | cut["list_cut"] | cut["raw_cut"]))
+    return (
+        listed.select(*pages.columns, "body_chars", "body_cut", F.inline(if_cut), "stores_listed", "stores_found")
+        .withColumn("stores_kept", F.least("stores_found", F.lit(limits.stores_per_list)))
+        .selectExpr("* EXCEPT (stores_found)", "greatest(stores_listed - stores_kept, 0) AS stores_lost")
+    )
+
+
+def lost_stores(cuts: DataFrame) -> DataFrame:
+    """The stores that the rows of ``cut_fetches`` lose, as ``locator_stores`` would give them without limits."""
+    payloads = cuts.where("stores_lost > 0").selectExpr("capture_id", *_PAGE_COLUMNS, "stores_kept", "body AS payload")
+    stores = explode_store_lists(parse_payloads(payloads))
+    return stores.where("position > stores_kept").select("capture_id", "position", *_PAGE_COLUMNS, *STORE_FIELDS)
+
+
 def locator_changes(stores: DataFrame) -> DataFrame:
     """Stores that appear in, or vanish from, a locator between one list and the next.
 

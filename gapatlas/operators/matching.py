@@ -2,14 +2,15 @@
 
 Any text that a rule hits must contain the longest literal run of its pattern. Rules are therefore
 keyed by the first bytes of that run, and each record probes them with an equi-join, once per byte
-of its text. The work grows with the length of the texts rather than with records times rules, and
-with the rules broadcast it all happens inside the scan's stage.
+of its text. The work grows with the length of the texts rather than with records times rules. The
+rules are always broadcast, in chunks if they are many, so probes live only inside the scan's stage.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapatlas.operators.sizing import broadcast_if_small
+from gapatlas.operators.joins import union_all
+from gapatlas.operators.sizing import BROADCAST_LIMIT_BYTES, broadcast_chunks
 
 MATCH_MODES = ("ilike", "word", "prefix", "leading")
 
@@ -65,7 +66,7 @@ def _index_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def rule_hits(records: DataFrame, rules: DataFrame) -> DataFrame:
+def rule_hits(records: DataFrame, rules: DataFrame, chunk_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """One row per record and rule that hits it, with the columns of both.
 
     ``records`` needs a lower-cased ``match_text`` and a canonical ``country``; ``rules`` needs
@@ -76,8 +77,11 @@ def rule_hits(records: DataFrame, rules: DataFrame) -> DataFrame:
     * ``prefix``: it occurs with none before it;
     * ``leading``: it opens one of the text's name fields.
 
-    A rule with a scope hits only records in one of its ``|``-separated countries.
+    A rule with a scope hits only records in one of its ``|``-separated countries. The records
+    are scanned once per ``chunk_bytes`` of rules.
     """
     probes = records.selectExpr("*", "CAST(match_text AS binary) AS _bytes").selectExpr("*", _OFFSETS)
-    hits = probes.join(broadcast_if_small(_index_rules(rules)), F.expr(_HITS))
-    return hits.selectExpr(*records.columns, *rules.columns)
+    return union_all(
+        probes.join(chunk, F.expr(_HITS)).selectExpr(*records.columns, *rules.columns)
+        for chunk in broadcast_chunks(_index_rules(rules), chunk_bytes)
+    )

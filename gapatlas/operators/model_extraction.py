@@ -1,14 +1,14 @@
 """Getting stores from a text model where a locator offers no list that a program can read."""
 
 import json
-from collections.abc import Sequence
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapatlas.operators.joins import lookup
-from gapatlas.operators.locators import NEEDS_MODEL, fetch_outcome
-from gapatlas.operators.store_lists import STORE_FIELDS, explode_store_lists, parse_payloads
+from gapatlas.operators.joins import salted_lookup
+from gapatlas.operators.locators import UNLIMITED, Hosts, PageLimits, classify_fetches
+from gapatlas.operators.store_lists import STORE_FIELDS, TEXT_KEYS, explode_store_lists, parse_payloads
 from gapatlas.operators.text_model import TextModel
 from gapatlas.sources.scratch import materialize
 
@@ -21,12 +21,14 @@ _REPLY_FORMAT = (
 _PAGE_HEADING = "\nPage text:\n"
 _FIELD_BREAK = " | "
 
-# Applied in order, these leave one line per block of a page, with its line breaks as " | ".
+# Applied in order, these leave one line per block of a page, with its line breaks as " | ", and one per
+# entry of a JSON list. Only styles and comments are dropped: a head or a script may hold the stores.
 _MARKUP = (
-    (r"(?is)<(style|head)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)", ""),
+    (r"(?is)<style\b.*?(?:</style\s*>|\z)|<!--.*?(?:-->|\z)", ""),
     (r"\s+", " "),
+    (r"(\[|\} ?,) ?(?=\{)", "$1\n"),
     (r"(?i)<br\s*/?>|</t[dh]\s*>", _FIELD_BREAK),
-    (r"(?i)</?(?:li|p|div|tr|ul|ol|table|section|article|address|script|h[1-6])\b[^<>]*>", "\n"),
+    (r"(?i)</?(?:li|p|div|tr|ul|ol|table|section|article|address|script|title|h[1-6])\b[^<>]*>", "\n"),
     (r"</?[A-Za-z!][^<>]*>", ""),
     (r"&nbsp;", " "),
     (r"&quot;", '"'),
@@ -44,16 +46,15 @@ def _page_text(body: str) -> Column:
 
 
 def extraction_prompts(
-    pages: DataFrame, allowed_hosts: Sequence[str], passage_chars: int = PASSAGE_CHARS
+    pages: DataFrame, allowed_hosts: Hosts, limits: PageLimits = UNLIMITED, passage_chars: int = PASSAGE_CHARS
 ) -> DataFrame:
-    """One ``prompt`` per passage of each unparsed page, and one per fetch that has no page at all.
+    """At least one row for every fetch that the harvest, under ``limits``, leaves as RAW or MARKER.
 
-    A long page is cut into passages at line ends, so all of it is read and no store is torn apart.
+    A page gives a ``prompt`` per passage, cut at line ends so that no store is torn apart. It is read
+    whole, whatever the limits. A page without text gives one row whose prompt is null.
     """
-    fetches = pages.withColumn("outcome", fetch_outcome(allowed_hosts)).selectExpr(
-        "*",
-        f"if({NEEDS_MODEL}, 'MODEL_KNOWLEDGE', 'PAGE_TEXT') AS basis",
-        "if(outcome = 'OK' AND scrape_method = 'API', body, NULL) AS payload",
+    fetches = classify_fetches(pages, allowed_hosts, limits).selectExpr(
+        "*", "decode(row_kind, 'MARKER', 'MODEL_KNOWLEDGE', 'RAW', 'PAGE_TEXT') AS basis"
     )
     has_page = F.expr("basis = 'PAGE_TEXT'")
     passage = rf"(?s)\S(?:.{{0,{passage_chars - 1}}}(?=\n|\z)|.{{{passage_chars - 1}}})"
@@ -63,16 +64,15 @@ def extraction_prompts(
     )
     from_memory = F.format_string(f"List the stores of %s that you know of. {_REPLY_FORMAT}", "merchant")
     return (
-        parse_payloads(fetches)
-        .where("basis = 'MODEL_KNOWLEDGE' OR (outcome = 'OK' AND NOT is_json)")
-        .select("*", F.posexplode(passages.otherwise(F.lit([""]))).alias("offset", "passage"))
+        fetches.where("row_kind IN ('MARKER', 'RAW')")
+        .select("*", F.posexplode_outer(passages).alias("offset", "passage"))
         .select(
             "capture_id",
             "merchant",
             F.when(has_page, F.col("url")).alias("source_url"),
             "basis",
-            F.expr("offset + 1 AS passage_no"),
-            F.when(has_page, from_page).otherwise(from_memory).alias("prompt"),
+            F.expr("coalesce(offset, 0) + 1 AS passage_no"),
+            F.when(~has_page, from_memory).when(F.isnotnull("passage"), from_page).alias("prompt"),
         )
     )
 
@@ -81,36 +81,54 @@ def extract_stores_with_model(prompts: DataFrame, model: TextModel) -> DataFrame
     """The stores in the model's replies to ``extraction_prompts``.
 
     Each distinct prompt is sent once, however often its page was fetched. A passage that gives no
-    store keeps one row, whose ``outcome`` tells an empty answer from an unreadable one.
+    store keeps one row, whose ``outcome`` tells an empty page, an empty answer and an unreadable one apart.
     """
     asked = materialize(prompts.withColumn("prompt_id", F.sha2("prompt", 256)))
-    replies = model.answer(asked.select("prompt_id", "prompt").distinct(), "prompt", "reply")
+    replies = model.answer(asked.select("prompt_id", "prompt").dropna().distinct(), "prompt", "reply")
     unfenced = F.regexp_replace("reply", r"\A```(?:json)?|```\z", "")
     payloads = materialize(replies.select("prompt_id", unfenced.alias("payload")))
-    stores = explode_store_lists(parse_payloads(payloads), max_stores=None)
-    return lookup(asked.drop("prompt"), stores, "prompt_id", "inner").select(
+    stores = explode_store_lists(parse_payloads(payloads))
+    return salted_lookup(asked.drop("prompt"), stores, "prompt_id", spread_by="capture_id").select(
         "capture_id",
         "passage_no",
         "position",
         "merchant",
         "source_url",
         "basis",
-        F.expr("if(position IS NOT NULL, 'STORE', if(is_json, 'NO_STORES', 'BAD_REPLY')) AS outcome"),
+        F.expr(
+            """CASE WHEN prompt_id IS NULL THEN 'EMPTY_PAGE'
+                    WHEN position IS NOT NULL THEN 'STORE'
+                    WHEN is_json THEN 'NO_STORES'
+                    ELSE 'BAD_REPLY' END AS outcome"""
+        ),
         *STORE_FIELDS,
         F.lit(model.name).alias("model_used"),
     )
 
 
+# The keys of a store's fields in locators' own JSON and in schema.org markup.
+_JSON_KEYS = {
+    "name": TEXT_KEYS["store_name"],
+    "address": TEXT_KEYS["address"],
+    "city": (*TEXT_KEYS["city"], "addressLocality"),
+    "country": (*TEXT_KEYS["country"], "addressCountry"),
+}
+_JSON_PAIR = re.compile(r'"(\w+)" ?: ?("(?:[^"\\]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*")')
+
+
+def _read_line(line: str) -> dict[str, str]:
+    pairs = {key: json.loads(value, strict=False) for key, value in _JSON_PAIR.findall(line)}
+    if pairs:
+        return {name: pairs[key] for name, keys in _JSON_KEYS.items() for key in reversed(keys) if key in pairs}
+    name, _, place = line.partition(_FIELD_BREAK)
+    parts = [part.strip() for part in place.rsplit(",", 2)]
+    return {"name": name.strip(), **dict(zip(("address", "city", "country"), parts))} if len(parts) == 3 else {}
+
+
 def _read_listed_stores(prompt: str) -> str:
-    stores = []
-    for line in prompt.partition(_PAGE_HEADING)[2].split("\n"):
-        name, _, place = line.partition(_FIELD_BREAK)
-        parts = [part.strip() for part in place.rsplit(",", 2)]
-        if len(parts) == 3:
-            stores.append({"name": name.strip(), **dict(zip(("address", "city", "country"), parts))})
-    return json.dumps(stores)
+    return json.dumps(list(filter(None, map(_read_line, prompt.partition(_PAGE_HEADING)[2].split("\n")))))
 
 
-# For dry runs and tests: reads lines of the form "name | address, city, country" and, having no
-# knowledge of the world, supplies nothing where there is no page.
+# For dry runs and tests: reads lines of JSON or of the form "name | address, city, country" and,
+# having no knowledge of the world, supplies nothing where there is no page.
 STAND_IN_READER = TextModel("stand-in", _read_listed_stores)

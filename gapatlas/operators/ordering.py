@@ -43,6 +43,19 @@ def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -
     )
 
 
+def with_running_total(rows: DataFrame, key: str, order: Sequence[Column | str], value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over the rows of the same non-null key, up to and including each row."""
+    sliced = _sorted_slices(rows, [key, *order])
+    earlier_slices = (
+        sliced.groupBy("_slice", key)
+        .agg(F.sum(value).alias("_total"))
+        .selectExpr("_slice", key, f"sum(_total) OVER (PARTITION BY {key} ORDER BY _slice) - _total AS _before")
+    )
+    return sliced.join(earlier_slices, ["_slice", key]).selectExpr(
+        *rows.columns, f"_before + sum({value}) OVER (PARTITION BY _slice, {key} ORDER BY _index) AS {name}"
+    )
+
+
 def with_previous(
     rows: DataFrame, key: str, order: Sequence[Column | str], columns: Sequence[str]
 ) -> DataFrame:

@@ -25,12 +25,8 @@ def lookback_start(as_of: date, months: int) -> Column:
     return F.add_months(F.lit(as_of), -months)
 
 
-def gateway_totals(payments: DataFrame, as_of: date, months: int) -> DataFrame:
-    """Gateway transactions in the look-back per location and terminal type.
-
-    Rows whose month is not a valid ``YYYYMM`` are dropped. Transactions are summed before they
-    meet the outlets, so a busy location reaches any join as a handful of rows.
-    """
+def gateway_transactions(payments: DataFrame, as_of: date, months: int) -> DataFrame:
+    """The gateway's rows in the look-back, with their ``month``. Those without a valid ``YYYYMM`` are dropped."""
     start = lookback_start(as_of, months)
     return (
         payments.where("feed = 'gateway'")
@@ -38,6 +34,32 @@ def gateway_totals(payments: DataFrame, as_of: date, months: int) -> DataFrame:
         .where(F.col("transaction_month") >= F.date_format(start, "yyyyMM"))
         .withColumn("month", F.expr(_MONTH))
         .where(F.col("month") >= start)
+    )
+
+
+def acquiring_transactions(payments: DataFrame, as_of: date, months: int) -> DataFrame:
+    """The acquiring rows in the look-back."""
+    return payments.where("feed = 'acquiring'").where(F.col("transaction_date") >= lookback_start(as_of, months))
+
+
+def feed_owners(resolved: DataFrame) -> DataFrame:
+    """Each ``feed`` and ``uid``, as that feed writes the id, once with every ``merchant`` that it belongs to."""
+    uid = F.when(F.expr("data_source = 'acquiring'"), bare_id("uid", ACQUIRING_ID_TAG)).otherwise(F.col("uid"))
+    return (
+        resolved.where("data_source IN ('gateway', 'acquiring')")
+        .select(F.col("data_source").alias("feed"), uid.alias("uid"), "merchant")
+        .distinct()
+    )
+
+
+def gateway_totals(payments: DataFrame, as_of: date, months: int) -> DataFrame:
+    """Gateway transactions in the look-back per location and terminal type.
+
+    Transactions are summed before they meet the outlets, so a busy location reaches any join as a
+    handful of rows.
+    """
+    return (
+        gateway_transactions(payments, as_of, months)
         .groupBy("location_no", "terminal_type_name")
         .agg(
             total("amount").alias("gateway_volume"),
@@ -59,8 +81,7 @@ def gateway_volume(totals: DataFrame, resolved: DataFrame) -> DataFrame:
 def acquiring_volume(payments: DataFrame, as_of: date, months: int) -> DataFrame:
     """Acquiring transactions in the look-back per acquiring merchant id, resolved or not."""
     return (
-        payments.where("feed = 'acquiring'")
-        .where(F.col("transaction_date") >= lookback_start(as_of, months))
+        acquiring_transactions(payments, as_of, months)
         .groupBy("merchant_id")
         .agg(
             total("amount").alias("acquiring_volume"),
@@ -82,14 +103,8 @@ def conversion_uptake(gateway: DataFrame, acquiring: DataFrame, resolved: DataFr
             "'acquiring' AS feed", "merchant_id AS uid", "acquiring_volume AS volume", *CONVERSION_AMOUNTS
         )
     )
-    uid = F.when(F.expr("data_source = 'acquiring'"), bare_id("uid", ACQUIRING_ID_TAG)).otherwise(F.col("uid"))
-    owners = (
-        resolved.where("data_source IN ('gateway', 'acquiring')")
-        .select(F.col("data_source").alias("feed"), uid.alias("uid"), "merchant")
-        .distinct()
-    )
     return (
-        volumes.join(owners, ["feed", "uid"])
+        volumes.join(feed_owners(resolved), ["feed", "uid"])
         .groupBy("merchant", "feed")
         .agg(
             F.expr("count(DISTINCT uid) AS outlet_count"),

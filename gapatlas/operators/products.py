@@ -1,8 +1,9 @@
 """Which products merchants use, qualify for and could still be sold."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapatlas.functions.money import AMOUNT
@@ -16,6 +17,23 @@ HIGH_VOLUME = 100_000_000
 MEDIUM_VOLUME = 10_000_000
 
 
+class Eligibility(NamedTuple):
+    """A row of the hand-kept seed that says whether a vertical qualifies for a product family, and why."""
+
+    vertical: str
+    product_family: str
+    is_eligible: bool
+    rationale: str
+
+
+def _seed_rows_of_vertical(seed: Sequence[Eligibility]) -> Column:
+    """The seed's rows for a row's ``vertical``. If it lists a product twice for one, the later row holds."""
+    latest = {(row.vertical, row.product_family): row for row in seed}
+    rows = F.array(*(F.struct(*map(F.lit, row)) for row in latest.values()))
+    typed = rows.cast("array<struct<offered_to string, product_family string, is_eligible boolean, rationale string>>")
+    return F.filter(typed, lambda row: row["offered_to"] == F.col("vertical"))
+
+
 def with_product_family(resolved: DataFrame, families: Mapping[str, str]) -> DataFrame:
     """Add the ``product_family`` that a record's source system stands for, or null."""
     return resolved.withColumn("product_family", translated("data_source", families))
@@ -31,18 +49,14 @@ def product_presence(resolved: DataFrame, families: Mapping[str, str]) -> DataFr
     )
 
 
-def product_eligibility(
-    resolved: DataFrame, families: Mapping[str, str], eligibility: Mapping[str, Sequence[str]]
-) -> DataFrame:
+def product_eligibility(resolved: DataFrame, families: Mapping[str, str], seed: Sequence[Eligibility]) -> DataFrame:
     """Each product that a merchant's vertical qualifies for, and whether the merchant uses it."""
-    offered = F.lit(None).cast("array<string>")
-    for vertical, products in eligibility.items():
-        offered = F.when(F.col("vertical") == vertical, F.lit(sorted(set(products)))).otherwise(offered)
     return (
         with_product_family(resolved.select("merchant", "vertical", "data_source"), families)
         .groupBy("merchant", "vertical")
         .agg(F.expr("collect_set(product_family) AS in_use"))
-        .withColumn("product_family", F.explode(offered))
+        .select("*", F.inline(_seed_rows_of_vertical(seed)))
+        .where("is_eligible")
         .selectExpr(
             "merchant",
             "vertical",
@@ -83,3 +97,26 @@ def eligible_crosssell(eligibility: DataFrame, totals: DataFrame) -> DataFrame:
                      ELSE 'LOW' END AS opportunity_size""",
         )
     )
+
+
+def product_rationale(
+    resolved: DataFrame, presence: DataFrame, crosssell: DataFrame, seed: Sequence[Eligibility]
+) -> DataFrame:
+    """Per merchant and product listed for its vertical: whether it qualifies and why, its use, and the gap's size."""
+    sizes = crosssell.selectExpr("merchant", "missing_product AS product_family", "opportunity_size")
+    return (
+        resolved.select("merchant", "vertical")
+        .distinct()
+        .select("*", F.inline(_seed_rows_of_vertical(seed)))
+        .join(presence, ["merchant", "product_family"], "left")
+        .join(sizes, ["merchant", "product_family"], "left")
+        .selectExpr(
+            "merchant",
+            "vertical",
+            "product_family",
+            "if(is_eligible, if(location_count IS NULL, 'GAP', 'IN_USE'), 'NOT_ELIGIBLE') AS status",
+            "rationale",
+            "coalesce(location_count, 0) AS location_count",
+            "opportunity_size",
+        )
+    )

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from gapatlas.functions.instants import instant
 from gapatlas.functions.text import is_blank
+from gapatlas.operators.joins import union_all
+
+SEED_TESTS = ("not_null", "unique")
 
 
 def null_counts(table: DataFrame, name: str, required: Sequence[str]) -> DataFrame:
@@ -99,3 +102,38 @@ def table_health(table: DataFrame, name: str, measured_at: datetime) -> DataFram
         F.expr("count(*) AS row_count"),
         F.count_if(is_blank("source_url")).alias("missing_provenance"),
     )
+
+
+def _tested_cells(seed: DataFrame, tests: Sequence[tuple[str, str]]) -> DataFrame:
+    """Each row once per (column, test), with that cell's ``value``. As in a CSV file, empty text is null."""
+    if unknown := {test for _, test in tests} - set(SEED_TESTS):
+        raise ValueError(f"There are no seed tests {sorted(unknown)}.")
+    cells = ", ".join(f"'{column}', '{test}', nullif(string({column}), '')" for column, test in dict.fromkeys(tests))
+    return seed.selectExpr("struct(*) AS row", f"stack({len(set(tests))}, {cells}) AS (column_name, test, value)")
+
+
+def seed_test_results(seed: DataFrame, tests: Sequence[tuple[str, str]]) -> DataFrame:
+    """One row per (column, test), passed or not. Failures are null cells, or distinct values that repeat."""
+    listed = F.inline(F.array(*(F.struct(F.lit(column), F.lit(test)) for column, test in tests)))
+    values = (
+        _tested_cells(seed, tests)
+        .groupBy("column_name", "test", F.expr("if(test = 'unique' OR value IS NULL, value, '') AS value"))
+        .agg(F.expr("count(*) AS occurrences"))
+    )
+    failures = "if(test = 'unique', int(value IS NOT NULL AND occurrences > 1), if(value IS NULL, occurrences, 0))"
+    return (
+        union_all([values, seed.sparkSession.range(0, 1, 1, 1).select(listed).toDF("column_name", "test")])
+        .groupBy("column_name", "test")
+        .agg(F.expr("coalesce(sum(occurrences), 0) AS rows_tested"), F.expr(f"coalesce(sum({failures}), 0) AS failures"))
+        .withColumn("status", F.expr("if(failures = 0, 'PASS', 'FAIL')"))
+    )
+
+
+def seed_offences(seed: DataFrame, tests: Sequence[tuple[str, str]]) -> DataFrame:
+    """Each row, as JSON, once for every one of the ``seed_test_results`` that it fails."""
+    cells, cell = _tested_cells(seed, tests), ["column_name", "test", "value"]
+    offending = cells.where("test = 'not_null' AND value IS NULL")
+    if any(test == "unique" for _, test in tests):
+        repeated = cells.where("test = 'unique'").groupBy(*cell).count().where("count > 1")
+        offending = offending.unionByName(cells.join(repeated, cell, "left_semi"))
+    return offending.selectExpr("column_name", "test", "to_json(row) AS offending_row")

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapatlas.operators.joins import lookup, union_all
+from gapatlas.operators.joins import ROW_NUMBER, numbered, salted_lookup, union_all
 from gapatlas.operators.matching import MATCH_MODES, rule_hits
 from gapatlas.operators.sizing import broadcast_if_small
 from gapatlas.operators.staging import IDENTITY_COLUMNS
+from gapatlas.sources.scratch import materialize
 
 RULE_TYPES = ("include", "subbrand", "exclude")
 RESOLUTION_METHODS = ("DIRECT", "SUBBRAND")
@@ -75,7 +76,8 @@ def merchant_verticals(rules: DataFrame) -> DataFrame:
     return rules.where(IS_CLAIM).groupBy("merchant").agg(F.expr("max(vertical) AS vertical"))
 
 
-def _per_merchant(pooled: DataFrame, rules: DataFrame) -> DataFrame:
+def per_merchant(pooled: DataFrame, rules: DataFrame) -> DataFrame:
+    """Rows joined to ``pool_merchants``, once per merchant, with how they were resolved and who shares them."""
     return (
         pooled.selectExpr("*", "explode(merchants) AS merchant")
         .join(broadcast_if_small(merchant_verticals(rules)), "merchant", "left")
@@ -88,15 +90,16 @@ def _per_merchant(pooled: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def attach_merchants(records: DataFrame, pools: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per record and merchant of its pool, with how it was resolved and who shares it."""
-    return _per_merchant(lookup(records, pools, "row_id", "inner"), rules)
-
-
 def resolve_brands(staged: DataFrame, rules: DataFrame) -> DataFrame:
-    """Resolve staged records to merchants. A shared outlet gives a row for each of its merchants."""
-    pools = pool_merchants(record_hits(staged, rules))
-    return attach_merchants(staged, pools, rules).selectExpr(*RESOLVED_COLUMNS)
+    """Resolve staged records to merchants. A shared outlet gives a row for each of its merchants.
+
+    Records are staged once. Their pools are stored, so that few pools are broadcast and no record is
+    shuffled, while many are joined with a salt that splits even a pool of exact copies.
+    """
+    records = numbered(staged)
+    pools = materialize(pool_merchants(record_hits(records, rules)))
+    pooled = salted_lookup(records, pools, "row_id", ROW_NUMBER, "inner")
+    return per_merchant(pooled, rules).selectExpr(*RESOLVED_COLUMNS)
 
 
 def resolve_terminals(staged: DataFrame, rules: DataFrame) -> DataFrame:
@@ -117,7 +120,7 @@ def resolve_terminals(staged: DataFrame, rules: DataFrame) -> DataFrame:
     )
     states = "stack(2, false, live, live_opportunity, true, dead, NULL) AS (is_decommissioned, records, opportunity_id)"
     terminals = pool_merchants(hits, pool, figures).selectExpr(*pool, "merchants", "direct", states)
-    resolved = _per_merchant(terminals.where("records > 0"), rules)
+    resolved = per_merchant(terminals.where("records > 0"), rules)
     return resolved.drop("country_raw", "resolution_method", "merchants_at_location")
 
 
@@ -165,14 +168,6 @@ def tag_by_brand(outlets: DataFrame, rules: DataFrame) -> DataFrame:
         .selectExpr("brand", "lower(brand) AS match_text", "CAST(NULL AS string) AS country")
     )
     tags = rule_hits(brands, patterns).groupBy("brand", "merchant").agg(F.expr("max(vertical) AS vertical"))
-    return lookup(outlets, tags, "brand", "inner").selectExpr(
-        "uid",
-        "account_id",
-        "data_source",
-        "brand",
-        "customer_name",
-        "account_name",
-        "country",
-        "merchant",
-        "vertical",
-    )
+    columns = ("uid", "account_id", "data_source", "brand", "customer_name", "account_name", "country")
+    branded = outlets.where("brand IS NOT NULL").select(*columns)
+    return salted_lookup(branded, materialize(tags), "brand", how="inner").select(*columns, "merchant", "vertical")

@@ -1,13 +1,13 @@
-"""Choices that depend on how large a table is. They change the plan, never the result."""
+"""Broadcasts that rest on a checked size. They change the plan, never the result."""
+
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 8 * 2**20
+from gapatlas.sources.scratch import materialize
 
-# Compressed bytes per task: less is not worth a task, and with more a scan keeps all cores busy.
-_LEAST_TASK_BYTES = 2**17
-_AMPLE_TASK_BYTES = 8 * 2**20
+BROADCAST_LIMIT_BYTES = 8 * 2**20
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -17,20 +17,28 @@ def estimated_bytes(table: DataFrame) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is known to be within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
-def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark a lookup table for broadcast if it is within the limit, and else leave it to a shuffle join."""
-    return F.broadcast(table) if estimated_bytes(table) <= limit_bytes else table
-
+def _measured(table: DataFrame, limit_bytes: int) -> tuple[DataFrame, int]:
+    """The table and its size. One that is not plainly within the limit is stored, which makes its size real."""
+    if (size := estimated_bytes(table)) <= limit_bytes:
+        return table, size
+    stored = materialize(table)
+    return stored, estimated_bytes(stored)
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a mid-sized input out to all cores ahead of work that is costly per row.
 
-    Such an input has just a row group or two, and so would be scanned by as few tasks. Large inputs
-    are left alone.
-    """
-    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _LEAST_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 2 and size < cores * _AMPLE_TASK_BYTES else rows
+def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Mark a hand-kept lookup for broadcast if it is within the limit, and else leave it to a shuffle join."""
+    table, size = _measured(table, limit_bytes)
+    return F.broadcast(table) if size <= limit_bytes else table
+
+
+def broadcast_chunks(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> list[DataFrame]:
+    """The table cut into broadcasts of about the limit at most, for a join whose other side must not move."""
+    table, size = _measured(table, limit_bytes)
+    count = math.ceil(size / limit_bytes)
+    if count <= 1:
+        return [F.broadcast(table)]
+    return [F.broadcast(table.where(F.pmod(F.xxhash64("*"), F.lit(count)) == chunk)) for chunk in range(count)]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapatlas.functions.text import folded
-from gapatlas.operators.joins import lookup, union_all
+from gapatlas.operators.joins import lookup, salted_lookup, union_all
 from gapatlas.sources.scratch import materialize
 
 CROWDED_ABOVE = 200
@@ -34,7 +34,7 @@ def _trigram_sets(outlets: DataFrame) -> DataFrame:
     )
     frequencies = grams.groupBy("gram").agg(F.expr("count(*) AS frequency"))
     return (
-        lookup(grams, frequencies, "gram")
+        salted_lookup(grams, frequencies, "gram", spread_by="name")
         .groupBy("name", "records")
         .agg(
             F.expr("sort_array(collect_list(struct(frequency, gram))).gram AS grams"),
@@ -111,7 +111,7 @@ def similar_spellings(outlets: DataFrame, threshold: float, crowded_above: int =
     # Every bit in which two sketches differ stands for a trigram that only one of the names has.
     unshared = f"(a_size + b_size) * {(1 - threshold) / (1 + threshold)!r}D + {_ROUNDING}"
     pairs = (
-        lookup(larger, smaller, "key", "inner")
+        larger.join(smaller.hint("merge"), "key")
         .where("a_size < b_size OR (a_size = b_size AND a_id < b_id)")
         .where(f"greatest(b_size - a_size, bit_count(a_sketch ^ b_sketch)) <= {unshared}")
         .select("a_id", "b_id")

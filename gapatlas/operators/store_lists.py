@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-MAX_STORES_PER_LIST = 500
-
 # Where locators keep their list, in the order in which the places are tried.
 LIST_KEYS = ("stores", "results", "locations", "hotels", "data", "result", "items")
 FALLBACK_LIST_KEYS = ("result.stores", "result.results", "result.locations")
@@ -56,25 +54,35 @@ def parse_payloads(rows: DataFrame) -> DataFrame:
     return parsed.selectExpr("*", f"try_variant_get(_document, '$[1]', 'string') <=> {seal} AS is_json")
 
 
-def explode_store_lists(parsed: DataFrame, max_stores: int | None = MAX_STORES_PER_LIST) -> DataFrame:
+def _with_list(parsed: DataFrame) -> DataFrame:
+    return parsed.selectExpr("*", f"coalesce({_list_at('')}, {_first_list(LIST_KEYS)}) AS _first").selectExpr(
+        "*",
+        f"""CASE WHEN NOT is_json THEN NULL
+                 WHEN size(_first.shape) > 0 THEN _first
+                 ELSE {_first_list(FALLBACK_LIST_KEYS)} END AS _list""",
+    )
+
+
+def count_stores(parsed: DataFrame, name: str) -> DataFrame:
+    """Replace what ``parse_payloads`` read and added by the length of the store list, 0 if there is none."""
+    kept = [column for column in parsed.columns if column not in ("payload", "_document", "is_json")]
+    return _with_list(parsed).selectExpr(*kept, f"bigint(coalesce(array_size(_list.shape), 0)) AS {name}")
+
+
+def explode_store_lists(parsed: DataFrame, max_stores: int | None = None) -> DataFrame:
     """Turn each row of ``parse_payloads`` into one row per store, with its ``position`` from 1.
 
     A payload without stores keeps one row, with a null position. The parsed document gives the
-    exact shape, but values are read from the text: the document would reorder the keys of a nested
-    object and reformat its numbers.
+    exact shape, but values are read from the text, because the document would reorder the keys of a
+    nested object. A text field that holds a number with a fraction or an exponent gets that number
+    as a double prints: ``10000000.5`` becomes ``1.00000005E7``. Whole numbers keep their digits.
     """
     kept = [column for column in parsed.columns if column not in ("payload", "_document")]
     entries = "arrays_zip(from_json(get_json_object(payload, _list.path), 'array<string>'), _list.shape)"
     if max_stores is not None:
         entries = f"slice({entries}, 1, {max_stores:d})"
     return (
-        parsed.selectExpr("*", f"coalesce({_list_at('')}, {_first_list(LIST_KEYS)}) AS _first")
-        .selectExpr(
-            "*",
-            f"""CASE WHEN NOT is_json THEN NULL
-                     WHEN size(_first.shape) > 0 THEN _first
-                     ELSE {_first_list(FALLBACK_LIST_KEYS)} END AS _list""",
-        )
+        _with_list(parsed)
         .selectExpr(*kept, f"posexplode_outer({entries}) AS (_offset, _entry)")
         .selectExpr("*", f"from_json(if(_entry.shape IS NULL, NULL, _entry.`0`), '{_ENTRY_SCHEMA}') AS _store")
         .selectExpr(

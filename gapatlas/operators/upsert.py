@@ -14,9 +14,10 @@ from gapatlas.errors import SchemaError
 from gapatlas.functions.text import composite_key, strip_white_space
 from gapatlas.operators.candidates import ENVELOPE, EvidenceKind
 from gapatlas.operators.joins import lookup, union_all
-from gapatlas.operators.ordering import with_previous
+from gapatlas.operators.ordering import with_previous, with_running_total
 
 ROW_ID = "entry_id"
+OUTCOMES = ("added", "updated", "unchanged")
 
 
 def cells_of(base: DataFrame) -> list[str]:
@@ -91,6 +92,19 @@ def upsert(base: DataFrame, candidates: DataFrame, kind: EvidenceKind) -> DataFr
     return unstamped(newest_values(rows, base.columns), base.columns)
 
 
+def upsert_changes(base: DataFrame, candidates: DataFrame, kind: EvidenceKind) -> DataFrame:
+    """The rows that ``upsert`` adds or alters, for review: each ``change`` with the row ``before`` and ``after``."""
+    current = stamped_base(base, kind).where("_slot IS NULL")
+    merged = newest_values(current.unionByName(stamped_candidates(candidates, base, kind)), base.columns)
+    row = f"struct({', '.join(f'{column}.value AS {column}' for column in base.columns)})"
+    return (
+        merged.selectExpr("_key", f"{row} AS after")
+        .join(current.selectExpr("_key", f"{row} AS before"), "_key", "left")
+        .where("before IS DISTINCT FROM after")
+        .selectExpr("if(before IS NULL, 'ADDED', 'UPDATED') AS change", "before", "after")
+    )
+
+
 def upsert_steps(base: DataFrame, candidates: DataFrame, kind: EvidenceKind) -> DataFrame:
     """Each key's updatable base row, with a null ``candidate_id``, and its candidates."""
     steps = union_all([_keyed_base(base, kind).where("_slot IS NULL"), _keyed_candidates(candidates, base, kind)])
@@ -113,3 +127,32 @@ def upsert_outcomes(steps: DataFrame) -> DataFrame:
             f"if(previous_kind IS NULL, 'added', if({alters}, 'updated', 'unchanged')) AS outcome",
         )
     )
+
+
+def batch_report(candidates: DataFrame, issues: DataFrame, outcomes: DataFrame, base_sizes: DataFrame) -> DataFrame:
+    """Per kind and batch: whether it was merged, what its rows did, and the table's size after its last row.
+
+    ``outcomes`` come from ``upsert_outcomes``, and ``base_sizes`` has each known kind's ``base_rows``.
+    """
+    steps = candidates.select("candidate_id", "batch_id", "kind").join(outcomes.drop("kind"), "candidate_id", "left")
+    steps = steps.withColumn("adds", F.expr("int(outcome <=> 'added')"))
+    return (
+        with_running_total(steps, "kind", ["candidate_id"], "adds", "added_so_far")
+        .groupBy("kind", "batch_id")
+        .agg(
+            F.expr("count(*) AS candidates"),
+            *(F.expr(f"count_if(outcome = '{name}') AS {name}") for name in OUTCOMES),
+            F.expr("max(added_so_far) AS added_so_far"),
+        )
+        .join(issues.groupBy("kind", "batch_id").agg(F.expr("count(*) AS issues")), ["kind", "batch_id"], "left")
+        .join(base_sizes, "kind", "left")
+        .selectExpr(
+            "kind",
+            "batch_id",
+            f"if({' + '.join(OUTCOMES)} > 0, 'MERGED', 'REJECTED') AS status",
+            "candidates",
+            "coalesce(issues, 0) AS issues",
+            *OUTCOMES,
+            "base_rows + added_so_far AS total_rows",
+        )
+    )

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from gapatlas.functions.instants import in_utc, instant
 from gapatlas.operators.footprint import internal_footprint
 from gapatlas.operators.history import extend_coverage_history
+from gapatlas.operators.joins import salted_lookup
 from gapatlas.operators.markets import served_coverage
-from gapatlas.operators.resolution import attach_merchants, pool_merchants
+from gapatlas.operators.resolution import per_merchant, pool_merchants
 from gapatlas.plans.models import Models
 from gapatlas.sources.scratch import materialize
 from gapatlas.sources.warehouse import Warehouse
@@ -40,9 +41,9 @@ def _footprints(models: Models, past_runs: Sequence[datetime]) -> DataFrame:
         seen = rows.withColumn("run", F.explode(F.sequence(missed, F.lit(len(past_runs)))))
         return seen.withColumn("row_id", F.expr("concat(run, row_id)"))
 
-    pools = pool_merchants(per_run(models.rule_hits))
-    resolved = attach_merchants(per_run(models.staged_outlets), pools, models.inputs["brand_rules"])
-    return internal_footprint(resolved, "run")
+    pools = materialize(pool_merchants(per_run(models.rule_hits)))
+    pooled = salted_lookup(per_run(models.staged_outlets), pools, "row_id", how="inner")
+    return internal_footprint(per_merchant(pooled, models.inputs["brand_rules"]), "run")
 
 
 def replay_coverage(models: Models, past_runs: Sequence[datetime]) -> DataFrame:
@@ -51,10 +52,10 @@ def replay_coverage(models: Models, past_runs: Sequence[datetime]) -> DataFrame:
     A past run sees the records loaded before it. Runs that the stored history has already passed are
     left out, so a stopped replay can be started again.
     """
-    recorded_until = _last_change(models.warehouse)
+    now, recorded_until = models.run_time, _last_change(models.warehouse)
     pending = [run for run in sorted(map(in_utc, past_runs)) if run > recorded_until]
     footprints = materialize(_footprints(models, pending))
-    for number, run_time in enumerate([*pending, models.settings.run_time]):
+    for number, run_time in enumerate([*pending, now]):
         coverage = served_coverage(models.inputs["brand_totals"], footprints.where(f"run = {number}"))
         history = record_coverage(models.warehouse, coverage, run_time)
     return history

@@ -7,27 +7,15 @@ from pyspark.sql import functions as F
 
 from gapatlas.operators import dashboard
 from gapatlas.operators.dashboard import View
-from gapatlas.plans.models import MARTS
+from gapatlas.plans.marts import StoredMarts
 from gapatlas.sources.concurrency import for_each
 from gapatlas.sources.csv_files import read_csv, write_csv
 from gapatlas.sources.warehouse import Warehouse
 
-_BRIEFINGS = "merchant_briefings"
-_NO_BRIEFINGS = "merchant string, grounding_prompt string, narrative string, model_used string, generated_at timestamp"
 
-
-def load_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The stored marts by name. Briefings are optional and read as empty; the others must exist."""
-    marts = {name: warehouse.read(name) for name in MARTS}
-    if warehouse.has(_BRIEFINGS):
-        return {**marts, _BRIEFINGS: warehouse.read(_BRIEFINGS)}
-    return {**marts, _BRIEFINGS: warehouse.spark.createDataFrame([], _NO_BRIEFINGS)}
-
-
-def export_downloads(warehouse: Warehouse, downloads: Warehouse, view: View) -> dict[str, DataFrame]:
+def export_downloads(marts: StoredMarts, downloads: Warehouse, view: View) -> dict[str, DataFrame]:
     """Write the four sorted downloads for a view, and return each as read back from its files."""
-    marts = load_marts(warehouse)
-    coverage, whitespace, leads = (marts[name] for name in MARTS)
+    coverage, whitespace, leads = marts.together()
     views = {
         "coverage": dashboard.coverage_in_view(coverage, view).orderBy(F.desc("country_whitespace_count"), "merchant"),
         "whitespace": dashboard.gaps_in_view(whitespace, coverage, view).orderBy(

@@ -1,5 +1,8 @@
 """The evidence refresh: validate what researchers propose, then merge the batches that pass."""
 
+from collections.abc import Iterable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from gapatlas.errors import SchemaError
 from gapatlas.operators import evidence, markets, upsert
 from gapatlas.operators.candidates import (
     COUNTRY_UNITS,
+    ENVELOPE,
     EVIDENCE_KINDS,
     EvidenceKind,
     accepted_candidates,
@@ -14,15 +18,18 @@ from gapatlas.operators.candidates import (
 )
 from gapatlas.operators.joins import union_all
 from gapatlas.plans.models import Models
-from gapatlas.sources.csv_files import read_csv_text
+from gapatlas.sources.concurrency import for_each
+from gapatlas.sources.csv_files import read_csv_text, write_csv
 from gapatlas.sources.inputs import Inputs, with_declared_types
 from gapatlas.sources.scratch import materialize
 from gapatlas.sources.warehouse import Warehouse
 
 REJECTIONS = "rejected_candidates"
+REPORT = "refresh_report"
 
 
-def _submitted(inputs: Inputs) -> DataFrame:
+def submitted_candidates(inputs: Inputs) -> DataFrame:
+    """The table of candidates, unless it has a column that could not be merged."""
     foreign = inputs.undeclared_columns("evidence_candidates")
     if foreign:
         raise SchemaError(f"Candidates have the columns {foreign}, which no evidence table has.")
@@ -30,7 +37,7 @@ def _submitted(inputs: Inputs) -> DataFrame:
 
 
 def _accepted(inputs: Inputs) -> DataFrame:
-    submitted = _submitted(inputs)
+    submitted = submitted_candidates(inputs)
     return accepted_candidates(submitted, candidate_issues(submitted, inputs["brand_rules"]))
 
 
@@ -40,19 +47,79 @@ def refresh_table(inputs: Inputs, warehouse: Warehouse, kind: EvidenceKind) -> D
     With the warehouse in the input folder, the next build reads the merged table. The previous
     version stays untouched either way.
     """
-    submitted, base = _submitted(inputs), inputs.as_stored(kind.name)
+    submitted, base = submitted_candidates(inputs), inputs.as_stored(kind.name)
     issues = warehouse.replace(REJECTIONS, candidate_issues(submitted, inputs["brand_rules"]))
     accepted = upsert.candidates_for(accepted_candidates(submitted, issues), base, kind)
     return warehouse.replace(kind.name, upsert.upsert(base, accepted, kind))
 
 
+def read_candidate_file(inputs: Inputs, path: str, kind: EvidenceKind | None = None) -> DataFrame:
+    """Read a CSV file of candidates, whose rows carry a ``candidate_id``, a ``batch_id`` and a ``kind``.
+
+    Given a ``kind``, the file holds only cells and is one batch, whose rows apply in order. A file is
+    refused if it lacks a column that one of its kinds requires, or has one that their tables lack.
+    """
+    rows = read_csv_text(inputs.spark, str(path))
+    if kind:
+        envelope = "monotonically_increasing_id() + 1 AS candidate_id", "1L AS batch_id", f"'{kind.name}' AS kind"
+        rows = rows.selectExpr(*envelope, "*")
+    if missing := {"candidate_id", "batch_id", "kind"} - set(rows.columns):
+        raise SchemaError(f"{path} lacks the columns {sorted(missing)}.")
+    numbers = {name: F.col(name).try_cast("bigint") for name in ("candidate_id", "batch_id")}
+    rows = materialize(rows.withColumns({**numbers, "kind": F.coalesce("kind", F.lit(""))}))
+    kinds, unnumbered = rows.agg(
+        F.collect_set(F.when(F.col("kind").isin(*EVIDENCE_KINDS), F.col("kind"))),
+        F.expr("count_if(candidate_id IS NULL OR batch_id IS NULL)"),
+    ).first()
+    if unnumbered:
+        raise SchemaError(f"{path} has {unnumbered} rows whose candidate or batch is no whole number.")
+    for name in kinds:
+        if missing := set(EVIDENCE_KINDS[name].required) - set(rows.columns):
+            raise SchemaError(f"Candidates for {name} in {path} lack the required columns {sorted(missing)}.")
+        if foreign := set(rows.columns) - {*ENVELOPE, *upsert.cells_of(inputs.as_stored(name))}:
+            raise SchemaError(f"Candidates in {path} have the columns {sorted(foreign)}, which {name} lacks.")
+    return rows
+
+
+def refresh_seeds(
+    inputs: Inputs, warehouse: Warehouse, submitted: DataFrame, kinds: Iterable[EvidenceKind] = EVIDENCE_KINDS.values()
+) -> DataFrame:
+    """Validate candidates, merge the batches that pass into the seeds of ``kinds``, and report on every batch.
+
+    Stored are the issues, the report, and per seed the merged table, the same as ``<seed>_csv``, and
+    ``<seed>_changes`` with each added or altered row before and after.
+    """
+    issues = warehouse.replace(REJECTIONS, candidate_issues(submitted, inputs["brand_rules"]))
+    accepted = materialize(accepted_candidates(submitted, issues))
+    bases = {kind.name: inputs.as_stored(kind.name) for kind in kinds}
+
+    def merge(name: str, base: DataFrame) -> DataFrame:
+        kind = EVIDENCE_KINDS[name]
+        own = upsert.candidates_for(accepted, base, kind)
+        warehouse.replace(f"{name}_changes", upsert.upsert_changes(base, own, kind))
+        merged = warehouse.replace(name, upsert.upsert(base, own, kind))
+        in_file_order = merged.orderBy(F.asc_nulls_last(kind.precedence), *kind.key)
+        warehouse.save_files(f"{name}_csv", partial(write_csv, in_file_order))
+        return upsert.upsert_steps(base, own, kind)
+
+    outcomes = upsert.upsert_outcomes(union_all(for_each(inputs.spark, bases, merge).values()))
+    sizes = union_all(base.selectExpr(f"'{name}' AS kind", "count(*) AS base_rows") for name, base in bases.items())
+    left_alone = F.col("kind").isin(sorted(set(EVIDENCE_KINDS) - set(bases)))
+    return warehouse.replace(REPORT, upsert.batch_report(submitted.where(~left_alone), issues, outcomes, sizes))
+
+
 def refresh_from_file(inputs: Inputs, warehouse: Warehouse, kind: EvidenceKind, path: str) -> DataFrame:
-    """Like ``refresh_table`` for a single CSV file, which is one batch whose rows apply in order."""
-    envelope = "monotonically_increasing_id() + 1 AS candidate_id", "1L AS batch_id", f"'{kind.name}' AS kind"
-    batch = materialize(read_csv_text(inputs.spark, path).selectExpr(*envelope, "*"))
-    issues = warehouse.replace(REJECTIONS, candidate_issues(batch, inputs["brand_rules"]))
-    merged = upsert.upsert(inputs.as_stored(kind.name), accepted_candidates(batch, issues), kind)
-    return warehouse.replace(kind.name, merged)
+    """``refresh_seeds`` for one CSV file of bare cells; returns the merged table."""
+    refresh_seeds(inputs, warehouse, read_candidate_file(inputs, path, kind), [kind])
+    return warehouse.read(kind.name)
+
+
+def pending_seeds(inputs: Inputs) -> dict[str, DataFrame]:
+    """Each evidence table, as text, as a refresh would leave it. Nothing is stored."""
+    accepted, bases = _accepted(inputs), {kind: inputs.as_stored(kind.name) for kind in EVIDENCE_KINDS.values()}
+    return {
+        kind.name: upsert.upsert(base, upsert.candidates_for(accepted, base, kind), kind) for kind, base in bases.items()
+    }
 
 
 def summarize_refresh(inputs: Inputs) -> DataFrame:
@@ -66,11 +133,11 @@ def summarize_refresh(inputs: Inputs) -> DataFrame:
         [
             inputs.spark.range(1).select(F.explode(F.lit(list(EVIDENCE_KINDS))).alias("kind")),
             *(base.selectExpr(f"'{kind.name}' AS kind", "'present' AS outcome") for kind, base in bases.items()),
-            _submitted(inputs).selectExpr("kind", "'submitted' AS outcome"),
+            submitted_candidates(inputs).selectExpr("kind", "'submitted' AS outcome"),
             upsert.upsert_outcomes(steps),
         ]
     )
-    outcomes = ("added", "updated", "unchanged")
+    outcomes = upsert.OUTCOMES
     return (
         events.where(F.col("kind").isin(*EVIDENCE_KINDS))
         .groupBy("kind")
@@ -83,8 +150,7 @@ def summarize_refresh(inputs: Inputs) -> DataFrame:
 
 def preview_refresh(models: Models) -> DataFrame:
     """The markets whose gaps a refresh of the unit counts would change. Nothing stored is altered."""
-    base = models.inputs.as_stored(COUNTRY_UNITS.name)
-    merged = upsert.upsert(base, upsert.candidates_for(_accepted(models.inputs), base, COUNTRY_UNITS), COUNTRY_UNITS)
+    merged = pending_seeds(models.inputs)[COUNTRY_UNITS.name]
     published = evidence.published_markets(models.admitted_evidence(with_declared_types(COUNTRY_UNITS.name, merged)))
     models.share_market_figures()
     after = markets.market_positions(published, models.internal_footprint, models.value_benchmark)

@@ -1,10 +1,13 @@
 """How each derived table is made from the inputs and from the other derived tables."""
 
+import logging
+from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapatlas.errors import GapAtlasError
 from gapatlas.operators import (
     briefings,
     crm,
@@ -23,7 +26,6 @@ from gapatlas.operators import (
     staging,
 )
 from gapatlas.operators.countries import Countries
-from gapatlas.operators.sizing import spread
 from gapatlas.settings import DEFAULTS, Settings
 from gapatlas.sources.concurrency import for_each
 from gapatlas.sources.inputs import Inputs
@@ -31,8 +33,13 @@ from gapatlas.sources.schemas import SCHEMAS
 from gapatlas.sources.scratch import materialize
 from gapatlas.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 MARTS = ("merchant_coverage", "country_whitespace", "franchisee_leads")
 
+# Stamped on the tables of a run that keeps nothing and was given no time of its own.
+TRIAL_RUN_TIME = datetime(2026, 7, 6, tzinfo=UTC)
+
 
 class Models:
     """The derived tables of one run, as attributes.
@@ -54,6 +61,13 @@ class Models:
         """The models of an input folder. Without ``output_dir``, they are published to scratch space."""
         return cls(Inputs(spark, data_dir), Warehouse(spark, output_dir), settings)
 
+    @property
+    def run_time(self) -> datetime:
+        """The time of this run. A lasting warehouse needs a real one, because a run replaces an earlier one of its time."""
+        if self.settings.run_time is None and not self.warehouse.is_scratch:
+            raise GapAtlasError(f"A run that stores its results in {self.warehouse.folder} needs a run time.")
+        return self.settings.run_time or TRIAL_RUN_TIME
+
     def table(self, name: str) -> DataFrame:
         """An input or a derived table by name."""
         return self.inputs[name] if name in SCHEMAS else getattr(self, name)
@@ -95,7 +109,7 @@ class Models:
 
     @cached_property
     def staged_outlets(self) -> DataFrame:
-        return staging.stage_outlets(spread(self.inputs["outlets"]), self.countries)
+        return staging.stage_outlets(self.inputs["outlets"], self.countries)
 
     @cached_property
     def rule_hits(self) -> DataFrame:
@@ -146,8 +160,8 @@ class Models:
         parts = [evidence.unit_evidence(country_units, self.countries)]
         feeds = evidence.feeds_in_tiers(self.settings.feed_tiers, self.settings.enabled_tiers)
         if feeds:
-            pages = self.inputs["locator_pages"].where(F.col("source_id").isin(feeds))
-            stores = locators.locator_stores(spread(pages), self.settings.allowed_hosts)
+            pages = self.fetches.where(F.col("source_id").isin(feeds))
+            stores = locators.locator_stores(pages, self.settings.allowed_hosts, self.settings.page_limits)
             parts.append(evidence.feed_evidence(stores, self.countries))
         return evidence.admit_evidence(parts, self.settings.source_registry)
 
@@ -176,7 +190,7 @@ class Models:
     @cached_property
     def coverage_history(self) -> DataFrame:
         stored = self.warehouse.read("coverage_history") if self.warehouse.has("coverage_history") else None
-        return history.extend_coverage_history(stored, self.merchant_coverage, self.settings.run_time)
+        return history.extend_coverage_history(stored, self.merchant_coverage, self.run_time)
 
     @cached_property
     def valued_markets(self) -> DataFrame:
@@ -205,7 +219,7 @@ class Models:
 
     @cached_property
     def merchant_briefings(self) -> DataFrame:
-        return briefings.merchant_briefings(self.briefing_facts, self.settings.briefing_model, self.settings.run_time)
+        return briefings.merchant_briefings(self.briefing_facts, self.settings.briefing_model, self.run_time)
 
     # Payments and products
 
@@ -252,9 +266,16 @@ class Models:
 
     # Discovered stores
 
+    @cached_property
+    def fetches(self) -> DataFrame:
+        pages, hosts = self.inputs["locator_pages"], self.settings.allowed_hosts
+        if hosts is not None and pages.where(locators.is_allowed(hosts)).isEmpty():
+            log.warning("No fetched page is on the allowed hosts %s. Pass settings that name yours.", hosts)
+        return pages
+
     @cached_property
     def locator_stores(self) -> DataFrame:
-        return locators.locator_stores(spread(self.inputs["locator_pages"]), self.settings.allowed_hosts)
+        return locators.locator_stores(self.fetches, self.settings.allowed_hosts, self.settings.page_limits)
 
     @cached_property
     def discovered_locations(self) -> DataFrame:
@@ -268,7 +289,12 @@ class Models:
     @cached_property
     def location_gaps(self) -> DataFrame:
         self.share("served_outlets", "discovered_locations")
-        return locations.location_gaps(self.fuzzy_location_match, self.estate_weights, self.settings.gap_statuses)
+        if set(self.settings.gap_statuses) == {"UNMATCHED"} and "fuzzy_location_match" not in self._stored:
+            in_doubt = locations.possibly_unmatched(self.discovered_locations, self.served_outlets)
+            matches = locations.match_locations(in_doubt, self.served_outlets)
+        else:
+            matches = self.fuzzy_location_match
+        return locations.location_gaps(matches, self.estate_weights, self.settings.gap_statuses)
 
     @cached_property
     def intelligence_report(self) -> DataFrame:

@@ -1,5 +1,7 @@
 """The weekly build: rebuild every table, test it, and extend the coverage history."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from gapatlas.plans import checks
 from gapatlas.plans.models import Models
 from gapatlas.sources.concurrency import for_each
 
+log = logging.getLogger(__name__)
+
 INPUTS = ("outlets", "outlet_revenue", "franchisees", "brand_rules", "country_regions", "country_units", "brand_totals")
 
 # Everything that is built or tested, with what it is made from. The tables of a wave are independent.
@@ -34,6 +38,7 @@ def run_weekly_build(models: Models, strict: bool = False) -> DataFrame:
     ends in a ``QualityError``. A stopped run can simply be started again.
     """
     models.inputs.require(*INPUTS)
+    log.info("Building %s as of %s", models.warehouse.folder, models.run_time)
     checks.report_rule_problems(models.publish("rule_problems"))
     tests = checks.weekly_tests()
     built: list[str] = []

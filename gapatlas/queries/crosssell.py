@@ -5,10 +5,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapatlas.operators import briefings, crm, estate, grouping, payments, products
+from gapatlas.operators import billing, briefings, crm, estate, grouping, payments, products
 from gapatlas.plans.models import Models
-from gapatlas.settings import DEFAULTS, Settings
+from gapatlas.settings import DEFAULTS, EXAMPLE_PROVIDER, Settings
 from gapatlas.sources.inputs import Inputs
+from gapatlas.sources.scratch import materialize
 
 
 def intelligence_report(
@@ -17,7 +18,7 @@ def intelligence_report(
     output_dir: str | None = None,
     as_of: date | None = None,
     lookback_months: int | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings = EXAMPLE_PROVIDER,
 ) -> DataFrame:
     """The product and location job: publishes its four working tables and then the report."""
     window = {"as_of": as_of, "lookback_months": lookback_months}
@@ -32,12 +33,14 @@ def intelligence_report(
 
 
 def crosssell_briefings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = EXAMPLE_PROVIDER
 ) -> DataFrame:
     """A short briefing on the gaps of each merchant that nobody is selling to yet."""
     models = Models.over(spark, data_dir, output_dir, settings)
     models.share("intelligence_report")
-    narrated = briefings.crosssell_briefings(models.intelligence_report, settings.briefing_model)
+    narrated = briefings.crosssell_briefings(
+        models.intelligence_report, settings.briefing_model, settings.location_list_chars
+    )
     return models.warehouse.replace("crosssell_briefings", narrated)
 
 
@@ -48,9 +51,9 @@ def eligible_crosssell(
     return Models.over(spark, data_dir, output_dir, settings).publish("eligible_crosssell")
 
 
-def eligible_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def eligible_country_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per merchant, the countries of its gateway estate and how many of them refund tax."""
-    return Models.over(spark, data_dir).estate_totals.drop("gateway_volume")
+    return Models.over(spark, data_dir, settings=settings).estate_totals.drop("gateway_volume")
 
 
 def product_presence(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -63,6 +66,29 @@ def product_eligibility(spark: SparkSession, data_dir: str, settings: Settings =
     return Models.over(spark, data_dir, settings=settings).product_eligibility
 
 
+def product_rationale(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Why each merchant does or does not qualify for each product, beside its use of it and the size of the gap."""
+    models = Models.over(spark, data_dir, settings=settings)
+    models.share("served_outlets")
+    presence = products.product_presence(models.served_outlets, settings.product_families)
+    return products.product_rationale(
+        models.served_outlets, presence, models.eligible_crosssell, settings.product_eligibility
+    )
+
+
+def billing_reconciliation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Payments against booked revenue by month. Outlets that traded without a bill are published as ``unbilled_outlets``."""
+    models = Models.over(spark, data_dir, output_dir, settings)
+    volumes, revenue = models.inputs["payment_volumes"], models.inputs["outlet_revenue"]
+    trading = materialize(
+        billing.trading_months(volumes, revenue, models.served_outlets, settings.as_of, settings.lookback_months)
+    )
+    models.warehouse.replace("unbilled_outlets", trading.where("revenue IS NULL").drop("revenue"))
+    return billing.billing_summary(trading)
+
+
 def gateway_volume(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A year of gateway transactions per resolved location and terminal type."""
     models = Models.over(spark, data_dir, settings=settings)

@@ -1,7 +1,7 @@
 """What the sales dashboard shows and offers for download.
 
-The coverage mart has one row per row of ``brand_totals``. Where only its list of merchants matters,
-that input stands in for it.
+Given a ``warehouse_dir``, every query here answers from the marts stored there, reads no input and
+alters no mart. Without one it works the marts out from ``data_dir`` under ``settings``.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gapatlas.operators import dashboard, metrics
 from gapatlas.operators.dashboard import View
 from gapatlas.plans.downloads import export_downloads
-from gapatlas.plans.models import MARTS, Models
+from gapatlas.plans.marts import BRIEFINGS, open_marts
+from gapatlas.plans.models import MARTS
+from gapatlas.settings import DEFAULTS, Settings
 from gapatlas.sources.warehouse import Warehouse
 
 EVERYTHING = View()
@@ -19,82 +21,163 @@ CORE_REGIONS = View(regions=("WEST", "EAST"))
 WARM_IN_CORE_REGIONS = View(regions=CORE_REGIONS.regions, warm_only=True)
 ENTRIES_INTO_CORE_REGIONS = View(regions=CORE_REGIONS.regions, gap_kinds=("NEW_COUNTRY", "WIN_BACK"))
 
+# The key accounts of the invented provider behind the example tables.
+EXAMPLE_KEY_MERCHANTS = ("Ostrilwane Hotels", "Brelvano Coffee", "Nolwexa Diners", "Kazmarel Optics")
+
 
 def dashboard_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, view: View = ENTRIES_INTO_CORE_REGIONS
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    view: View = ENTRIES_INTO_CORE_REGIONS,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Write the four CSV downloads, by default to ``downloads`` beside the marts, and read the whitespace one back."""
+    marts = open_marts(spark, data_dir, warehouse_dir, settings).stored()
+    downloads = Warehouse(spark, output_dir or f"{marts.warehouse.folder}/downloads")
+    return export_downloads(marts, downloads, view)["whitespace"]
+
+
+def dashboard_answers(
+    spark: SparkSession,
+    data_dir: str,
+    views: Sequence[View] | None = None,
+    warehouse_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """All figures of the dashboard for each of ``views``, by default for every setting with single choices.
+
+    ``merchant``, ``region`` and ``gap_kind`` show a view's choices joined by `` | ``, and are null for all.
+    """
+    marts = open_marts(spark, data_dir, warehouse_dir, settings).stored().together()
+    if views is None:
+        asked = dashboard.single_choice_views(dashboard.filter_domains(*marts))
+    else:
+        asked = dashboard.views_table(spark, views)
+    labels = zip(asked.columns, ("merchant", "region", "gap_kind"))
+    return dashboard.answer_views(*marts, asked).selectExpr(
+        *(f"if(size({chosen}) = 0, NULL, array_join({chosen}, ' | ')) AS {label}" for chosen, label in labels),
+        "capture_pct",
+        "warm_only",
+        f"* EXCEPT ({', '.join(asked.columns)})",
+    )
+
+
+def briefings_view(
+    spark: SparkSession,
+    data_dir: str,
+    merchants: Sequence[str] = EXAMPLE_KEY_MERCHANTS,
+    warehouse_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Build the marts, write the four CSV downloads, and return the whitespace one as read back."""
-    models = Models.over(spark, data_dir, output_dir)
-    models.publish_marts()
-    downloads = Warehouse(spark, f"{models.warehouse.folder}/downloads")
-    return export_downloads(models.warehouse, downloads, view)["whitespace"]
+    """The stored briefings of the listed merchants, or of all for an empty list, with model, time and facts."""
+    marts = open_marts(spark, data_dir, warehouse_dir, settings).stored(BRIEFINGS)
+    return dashboard.briefings_in_view(marts.briefings, marts.coverage, merchants)
 
 
-def portfolio_kpis(spark: SparkSession, data_dir: str, view: View = CORE_REGIONS) -> DataFrame:
+def portfolio_kpis(
+    spark: SparkSession,
+    data_dir: str,
+    view: View = CORE_REGIONS,
+    warehouse_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """The headline figures for the chosen merchants, regions and capture scenario."""
-    models = Models.over(spark, data_dir)
-    models.share_market_figures()
-    return dashboard.portfolio_kpis(models.merchant_coverage, models.country_whitespace, models.qualified_leads, view)
+    return dashboard.portfolio_kpis(*open_marts(spark, data_dir, warehouse_dir, settings).together(), view)
 
 
-def filter_view(spark: SparkSession, data_dir: str, view: View = WARM_IN_CORE_REGIONS) -> DataFrame:
+def filter_view(
+    spark: SparkSession,
+    data_dir: str,
+    view: View = WARM_IN_CORE_REGIONS,
+    warehouse_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """The lead list under the filters, with the ranks of the unfiltered list."""
-    models = Models.over(spark, data_dir)
-    return dashboard.leads_shown(models.franchisee_leads, models.inputs["brand_totals"], view)
+    marts = open_marts(spark, data_dir, warehouse_dir, settings)
+    return dashboard.leads_shown(marts.ranked_leads, marts.merchants, view)
 
 
-def lead_kpis(spark: SparkSession, data_dir: str, view: View = WARM_IN_CORE_REGIONS) -> DataFrame:
+def lead_kpis(
+    spark: SparkSession,
+    data_dir: str,
+    view: View = WARM_IN_CORE_REGIONS,
+    warehouse_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """A summary of the lead list under the filters and the warm-only switch."""
-    models = Models.over(spark, data_dir)
-    return dashboard.lead_kpis(models.qualified_leads, models.inputs["brand_totals"], view)
+    marts = open_marts(spark, data_dir, warehouse_dir, settings)
+    return dashboard.lead_kpis(marts.leads, marts.merchants, view)
 
 
-def value_by_opportunity_type(spark: SparkSession, data_dir: str, view: View = EVERYTHING) -> DataFrame:
+def value_by_opportunity_type(
+    spark: SparkSession,
+    data_dir: str,
+    view: View = EVERYTHING,
+    warehouse_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """The planning value of the leads by kind of sales play."""
-    models = Models.over(spark, data_dir)
-    return dashboard.value_by_opportunity_type(models.qualified_leads, models.inputs["brand_totals"], view)
+    marts = open_marts(spark, data_dir, warehouse_dir, settings)
+    return dashboard.value_by_opportunity_type(marts.leads, marts.merchants, view)
 
 
-def top_warm_leads(spark: SparkSession, data_dir: str, view: View = CORE_REGIONS, count: int = 12) -> DataFrame:
+def top_warm_leads(
+    spark: SparkSession,
+    data_dir: str,
+    view: View = CORE_REGIONS,
+    count: int = 12,
+    warehouse_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """The call-first list: the best warm leads with an open gap."""
-    models = Models.over(spark, data_dir)
-    return dashboard.top_warm_leads(models.franchisee_leads, models.inputs["brand_totals"], view, count)
+    marts = open_marts(spark, data_dir, warehouse_dir, settings)
+    return dashboard.top_warm_leads(marts.ranked_leads, marts.merchants, view, count)
 
 
-def top_market_gaps(spark: SparkSession, data_dir: str, view: View = EVERYTHING, count: int = 15) -> DataFrame:
+def top_market_gaps(
+    spark: SparkSession,
+    data_dir: str,
+    view: View = EVERYTHING,
+    count: int = 15,
+    warehouse_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """The most valuable unserved markets under each capture scenario."""
-    models = Models.over(spark, data_dir)
-    return dashboard.top_market_gaps(models.country_whitespace, models.inputs["brand_totals"], view, count)
+    marts = open_marts(spark, data_dir, warehouse_dir, settings)
+    return dashboard.top_market_gaps(marts.whitespace, marts.merchants, view, count)
 
 
-def coverage_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_ranking(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Merchants in order of country coverage, and of the countries not yet served."""
-    return dashboard.coverage_ranking(Models.over(spark, data_dir).served_coverage)
-
+    return dashboard.coverage_ranking(open_marts(spark, data_dir, warehouse_dir, settings).served_coverage)
 
-def source_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published sources behind the marts, which pass them on from the evidence unchanged."""
-    models = Models.over(spark, data_dir)
-    return dashboard.source_catalog(models.inputs["brand_totals"], models.published_markets)
 
-
-def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merchants and regions to filter by. The evidence alone decides which the marts have."""
-    models = Models.over(spark, data_dir)
-    markets, leads = map(models.countries.with_region, (models.published_markets, models.franchisee_evidence))
-    return dashboard.filter_domains(models.inputs["brand_totals"], markets, leads)
+def source_catalog(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The published sources behind the marts."""
+    marts = open_marts(spark, data_dir, warehouse_dir, settings)
+    return dashboard.source_catalog(marts.merchants, marts.markets)
 
 
-def _marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    models = Models.over(spark, data_dir)
-    models.share_market_figures()
-    models.share("merchant_coverage", "valued_markets")
-    return dict(zip(MARTS, (models.merchant_coverage, models.country_whitespace, models.qualified_leads)))
+def filter_domains(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The merchants and regions to filter by."""
+    marts = open_marts(spark, data_dir, warehouse_dir, settings)
+    return dashboard.filter_domains(marts.merchants, marts.markets, marts.lead_regions)
 
 
-def metric_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_view(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The five business metrics by each dimension that they reach."""
-    return metrics.metrics_by_each_dimension(_marts(spark, data_dir))
+    marts = open_marts(spark, data_dir, warehouse_dir, settings)
+    return metrics.metrics_by_each_dimension(dict(zip(MARTS, marts.together())))
 
 
 def metrics_by_dimensions(
@@ -102,6 +185,9 @@ def metrics_by_dimensions(
     data_dir: str,
     measures: Sequence[str] = ("total_gap_units", "total_value_25", "lead_value_25"),
     dimensions: Sequence[str] = ("vertical", "region"),
+    warehouse_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Any metrics side by side, split by several dimensions at once."""
-    return metrics.metrics_by(_marts(spark, data_dir), measures, dimensions)
+    marts = open_marts(spark, data_dir, warehouse_dir, settings)
+    return metrics.metrics_by(dict(zip(MARTS, marts.together())), measures, dimensions)

@@ -1,16 +1,26 @@
 """Published figures: which are admitted, and how researchers' proposals get into them."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from gapatlas.errors import MissingTableError
 from gapatlas.operators import candidates, leads
-from gapatlas.plans import evidence_refresh
+from gapatlas.operators.evidence import audit_sources
+from gapatlas.operators.joins import union_all
+from gapatlas.plans import evidence_refresh as refresh
 from gapatlas.plans.models import Models
-from gapatlas.settings import DEFAULTS, SOURCE_REGISTRY, Settings
+from gapatlas.settings import DEFAULTS, EXAMPLE_PROVIDER, SOURCE_REGISTRY, Settings
+from gapatlas.sources import files
 from gapatlas.sources.inputs import Inputs
+from gapatlas.sources.registry import licence_gate, read_registry
 from gapatlas.sources.warehouse import Warehouse
 
 # Every tier is on, but of the location feeds only one is licensed.
-WITH_PLACES_FEED = Settings(enabled_tiers=("A", "B", "C"), source_registry={**SOURCE_REGISTRY, "places": True})
+WITH_PLACES_FEED = replace(
+    EXAMPLE_PROVIDER, enabled_tiers=("A", "B", "C"), source_registry={**SOURCE_REGISTRY, "places": True}
+)
 
 
 def external_footprint(
@@ -30,14 +40,30 @@ def published_markets(spark: SparkSession, data_dir: str, settings: Settings = D
     return Models.over(spark, data_dir, settings=settings).published_markets
 
 
+def source_licence_audit(
+    spark: SparkSession, data_dir: str, registry_file: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each source's tier, licence and approval, with the evidence that it admits or holds back.
+
+    The registry seed, by default ``source_registry.csv`` among the inputs, also serves as the licence gate.
+    """
+    registry = read_registry(spark, registry_file or f"{data_dir}/source_registry.csv")
+    models = Models.over(spark, data_dir, settings=replace(settings, source_registry=licence_gate(registry)))
+    units = models.countries.canonicalize(models.inputs["country_units"])
+    proposed, pages = models.inputs["evidence_candidates"], models.inputs["locator_pages"]
+    return audit_sources(registry, units, models.published_markets, proposed, pages)
+
+
 def evidence_franchisees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The franchisee map as the leads read it: canonical countries and a definite relationship flag."""
     return Models.over(spark, data_dir).franchisee_evidence
 
 
-def research_backlog(spark: SparkSession, data_dir: str, fresh_from: str = "2025") -> DataFrame:
+def research_backlog(
+    spark: SparkSession, data_dir: str, fresh_from: str = "2025", settings: Settings = DEFAULTS
+) -> DataFrame:
     """The markets whose unit counts should be sourced or refreshed, with the leads waiting on them."""
-    models = Models.over(spark, data_dir)
+    models = Models.over(spark, data_dir, settings=settings)
     models.share("valued_markets")
     return leads.research_backlog(models.qualified_leads, models.country_whitespace, fresh_from)
 
@@ -47,7 +73,7 @@ def validate_candidates(spark: SparkSession, data_dir: str, output_dir: str | No
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     submitted = inputs["evidence_candidates"]
     found = candidates.candidate_issues(submitted, inputs["brand_rules"])
-    issues = warehouse.replace(evidence_refresh.REJECTIONS, found)
+    issues = warehouse.replace(refresh.REJECTIONS, found)
     warehouse.replace("batch_verdicts", candidates.batch_verdicts(submitted, issues))
     return issues
 
@@ -59,8 +85,24 @@ def batch_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates.batch_verdicts(submitted, candidates.candidate_issues(submitted, inputs["brand_rules"]))
 
 
+def evidence_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, candidate_files: Sequence[str] = ()
+) -> DataFrame:
+    """Validate CSV files of candidates, merge them into the three seeds, and report what each batch did.
+
+    The files default to those in ``candidates`` among the inputs. The seeds are refreshed in place if
+    ``output_dir`` is ``data_dir``. Nothing is written unless every file has acceptable columns.
+    """
+    inputs, inbox = Inputs(spark, data_dir), f"{data_dir}/candidates"
+    paths = candidate_files or [f"{inbox}/{name}" for name in files.children(spark, inbox) if name.endswith(".csv")]
+    if not paths:
+        raise MissingTableError(f"No candidate files were given, and there are none in {inbox}.")
+    submitted = union_all(refresh.read_candidate_file(inputs, path) for path in paths)
+    return refresh.refresh_seeds(inputs, Warehouse(spark, output_dir), submitted)
+
+
 def _refresh(spark: SparkSession, data_dir: str, output_dir: str | None, kind: candidates.EvidenceKind) -> DataFrame:
-    return evidence_refresh.refresh_table(Inputs(spark, data_dir), Warehouse(spark, output_dir), kind)
+    return refresh.refresh_table(Inputs(spark, data_dir), Warehouse(spark, output_dir), kind)
 
 
 def refresh_country_units(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -80,9 +122,9 @@ def refresh_franchisees(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def refresh_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many proposed rows each refresh rejects, adds, updates and leaves unchanged."""
-    return evidence_refresh.summarize_refresh(Inputs(spark, data_dir))
+    return refresh.summarize_refresh(Inputs(spark, data_dir))
 
 
-def refresh_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The market gaps and values that the pending refresh of unit counts would change."""
-    return evidence_refresh.preview_refresh(Models.over(spark, data_dir))
+    return refresh.preview_refresh(Models.over(spark, data_dir, settings=settings))

@@ -3,63 +3,71 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gapatlas.operators import locators, model_extraction, proximity
-from gapatlas.operators.sizing import spread
 from gapatlas.plans.models import Models
-from gapatlas.settings import DEFAULTS, Settings
-from gapatlas.sources.inputs import Inputs
-from gapatlas.sources.warehouse import Warehouse
+from gapatlas.settings import EXAMPLE_PROVIDER, Settings
+from gapatlas.sources.scratch import materialize
 
 
-def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(Inputs(spark, data_dir)["locator_pages"])
-
-
-def page_capture(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def page_capture(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_PROVIDER) -> DataFrame:
     """The stored page, or an error value, for every locator and every cited source link."""
-    inputs = Inputs(spark, data_dir)
-    cited = inputs["country_units"].selectExpr("source_url AS url")
-    return locators.capture_pages(cited, inputs["locator_pages"], settings.allowed_hosts)
+    models = Models.over(spark, data_dir, settings=settings)
+    cited = models.inputs["country_units"].selectExpr("source_url AS url")
+    return locators.capture_pages(cited, models.fetches, settings.allowed_hosts, settings.page_limits)
 
 
 def locator_harvest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = EXAMPLE_PROVIDER
 ) -> DataFrame:
     """Every fetch as store rows, a raw page, an error or a marker."""
-    harvested = locators.harvest(_pages(spark, data_dir), settings.allowed_hosts)
-    return Warehouse(spark, output_dir).replace("locator_harvest", harvested)
+    models = Models.over(spark, data_dir, output_dir, settings)
+    harvested = locators.harvest(models.inputs["locator_pages"], settings.allowed_hosts, settings.page_limits)
+    return models.warehouse.replace("locator_harvest", harvested)
+
+
+def locator_cut_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = EXAMPLE_PROVIDER
+) -> DataFrame:
+    """The fetches that ``settings.page_limits`` cut. The stores that they lose are published as ``lost_stores``."""
+    models = Models.over(spark, data_dir, output_dir, settings)
+    cuts = materialize(locators.cut_fetches(models.fetches, settings.allowed_hosts, settings.page_limits))
+    models.warehouse.replace("lost_stores", locators.lost_stores(cuts).drop("source_id"))
+    return cuts.drop(*set(models.fetches.columns) - {"capture_id", "merchant", "url"})
 
 
-def locator_stores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def locator_stores(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_PROVIDER) -> DataFrame:
     """The place, name and coordinates of every store in the fetched JSON lists."""
     return Models.over(spark, data_dir, settings=settings).locator_stores.drop("source_id")
 
 
-def locator_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def locator_changes(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_PROVIDER) -> DataFrame:
     """Store openings and closures between successive fetches of a locator."""
     return locators.locator_changes(Models.over(spark, data_dir, settings=settings).locator_stores)
 
 
 def model_store_extraction(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = EXAMPLE_PROVIDER
 ) -> DataFrame:
     """The stores that ``settings.extraction_model`` finds in raw pages or knows for pageless merchants."""
-    prompts = model_extraction.extraction_prompts(_pages(spark, data_dir), settings.allowed_hosts)
+    models = Models.over(spark, data_dir, output_dir, settings)
+    prompts = model_extraction.extraction_prompts(models.fetches, settings.allowed_hosts, settings.page_limits)
     stores = model_extraction.extract_stores_with_model(prompts, settings.extraction_model)
-    return Warehouse(spark, output_dir).replace("model_store_extraction", stores)
+    return models.warehouse.replace("model_store_extraction", stores)
 
 
-def discovered_store_clusters(spark: SparkSession, data_dir: str, radius_metres: float = 50) -> DataFrame:
+def discovered_store_clusters(
+    spark: SparkSession, data_dir: str, radius_metres: float = 50, settings: Settings = EXAMPLE_PROVIDER
+) -> DataFrame:
     """Sightings of one store across fetches and feeds, merged by distance so that it counts once."""
-    return proximity.cluster_sightings(Models.over(spark, data_dir).locator_stores, radius_metres)
+    return proximity.cluster_sightings(Models.over(spark, data_dir, settings=settings).locator_stores, radius_metres)
 
 
-def fuzzy_location_match(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def fuzzy_location_match(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_PROVIDER) -> DataFrame:
     """Each discovered store with the most similar served city of its merchant and country."""
     return Models.over(spark, data_dir, settings=settings).fuzzy_location_match
 
 
 def location_gaps(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = EXAMPLE_PROVIDER
 ) -> DataFrame:
     """The discovered stores that the provider does not serve, by ``settings.gap_statuses``."""
     return Models.over(spark, data_dir, output_dir, settings).publish("location_gaps")

@@ -5,12 +5,15 @@ from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gapatlas.operators import briefings, leads
+from gapatlas.functions.instants import instant
+from gapatlas.operators import backtest, briefings, leads
 from gapatlas.plans.coverage_history import replay_coverage
 from gapatlas.plans.models import Models
 from gapatlas.plans.weekly_build import run_weekly_build
 from gapatlas.settings import DEFAULTS, Settings
+from gapatlas.sources.inputs import Inputs
 
 PAST_RUNS = (datetime(2025, 7, 7, tzinfo=UTC), datetime(2026, 1, 5, tzinfo=UTC), datetime(2026, 6, 29, tzinfo=UTC))
 
@@ -23,7 +26,10 @@ def weekly_build(
     strict: bool = False,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Rebuild and test every table and extend the coverage history; one row per table and test."""
+    """Rebuild and test every table and extend the coverage history; one row per table and test.
+
+    With an ``output_dir``, a ``run_time`` is required, here or in the settings.
+    """
     settings = replace(settings, run_time=run_time or settings.run_time)
     return run_weekly_build(Models.over(spark, data_dir, output_dir, settings), strict)
 
@@ -60,6 +66,19 @@ def coverage_snapshot(
     return replay_coverage(Models.over(spark, data_dir, output_dir, settings), past_runs)
 
 
+def capture_backtest(
+    spark: SparkSession, data_dir: str, baseline_time: datetime = PAST_RUNS[0], settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The gaps that a build at ``baseline_time`` saw, against the stores and revenue won since. Nothing is published."""
+    now = Models.over(spark, data_dir, settings=settings)
+    was_loaded = F.col("loaded_at") < instant(baseline_time)
+    seen = {name: now.inputs[name].where(was_loaded) for name in ("outlets", "outlet_revenue")}
+    then = Models(Inputs(spark, data_dir, seen), now.warehouse, settings)
+    then.share("served_outlets")
+    movements = backtest.store_movements(then.served_outlets, now.served_outlets, now.revenue_by_outlet)
+    return backtest.capture_backtest(then.country_whitespace, movements)
+
+
 def warm_franchisees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The franchisees that the provider already serves, under any brand, and where."""
     return leads.warm_franchisees(Models.over(spark, data_dir).franchisee_evidence)
@@ -72,29 +91,29 @@ def relationship_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return leads.audit_relationships(models.franchisee_evidence, models.brand_resolution)
 
 
-def gap_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per merchant, the markets with a gap and what closing them is worth."""
-    return briefings.gap_totals(Models.over(spark, data_dir).country_whitespace)
+    return briefings.gap_totals(Models.over(spark, data_dir, settings=settings).country_whitespace)
 
 
-def winback_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def winback_list(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per merchant, the published countries where only former terminals are left."""
-    return briefings.winback_countries(Models.over(spark, data_dir).country_whitespace)
+    return briefings.winback_countries(Models.over(spark, data_dir, settings=settings).country_whitespace)
 
 
-def top_gaps_per_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_gaps_per_merchant(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each merchant's five most valuable market gaps as one line of text."""
-    return briefings.top_gaps_text(Models.over(spark, data_dir).country_whitespace)
+    return briefings.top_gaps_text(Models.over(spark, data_dir, settings=settings).country_whitespace)
 
 
-def top_leads_per_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_leads_per_merchant(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each merchant's five best winnable leads as one line of text."""
-    return briefings.top_leads_text(Models.over(spark, data_dir).qualified_leads)
+    return briefings.top_leads_text(Models.over(spark, data_dir, settings=settings).qualified_leads)
 
 
-def briefing_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def briefing_facts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per merchant: coverage, total gap value, largest gaps, countries to win back and best leads."""
-    return Models.over(spark, data_dir).briefing_facts
+    return Models.over(spark, data_dir, settings=settings).briefing_facts
 
 
 def merchant_briefings(

@@ -32,9 +32,11 @@ def merchant_classifier(spark: SparkSession, data_dir: str, output_dir: str | No
     return _publish(models.warehouse, "merchant_suggestions", scores, classifier.held_out_accuracy)
 
 
-def store_revenue_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def store_revenue_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Estimated revenue per store for each published market, learned from the other markets."""
-    models = Models.over(spark, data_dir, output_dir)
+    models = Models.over(spark, data_dir, output_dir, settings)
     estimates = store_revenue.predict_store_revenue(models.published_markets, models.value_benchmark)
     return _publish(models.warehouse, "store_revenue_estimates", estimates, store_revenue.log_errors)
 

@@ -5,50 +5,63 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gapatlas.errors import GapAtlasError
 from gapatlas.operators import estate, quality, resolution, rule_audit
-from gapatlas.plans import checks
+from gapatlas.plans import checks, seed_checks
+from gapatlas.plans.marts import open_marts
 from gapatlas.plans.models import Models
 from gapatlas.plans.monitor import monitor_marts
+from gapatlas.settings import DEFAULTS, Settings
 
-MEASURED_AT = datetime(2026, 7, 6, 1, tzinfo=UTC)
+# The time logged by a trial, which keeps nothing.
+TRIAL_MEASURED_AT = datetime(2026, 7, 6, 1, tzinfo=UTC)
 
 
-def _test_built_tables(spark: SparkSession, data_dir: str, test: Sequence[checks.Check]) -> DataFrame:
-    models = Models.over(spark, data_dir)
+def _test_built_tables(spark: SparkSession, data_dir: str, settings: Settings, test: list[checks.Check]) -> DataFrame:
+    models = Models.over(spark, data_dir, settings=settings)
     models.share("brand_resolution", "external_footprint")
     models.share("internal_footprint", "value_benchmark", "published_markets")
     return checks.offences(models, test)
 
 
 def check_not_null(
-    spark: SparkSession, data_dir: str, required: Mapping[str, Sequence[str]] = checks.REQUIRED_COLUMNS
+    spark: SparkSession,
+    data_dir: str,
+    required: Mapping[str, Sequence[str]] = checks.REQUIRED_COLUMNS,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Required columns of the built tables that hold nulls."""
-    return _test_built_tables(spark, data_dir, checks.not_null(required))
+    return _test_built_tables(spark, data_dir, settings, checks.not_null(required))
 
 
 def check_unique(
-    spark: SparkSession, data_dir: str, keys: Sequence[tuple[str, Sequence[str]]] = checks.UNIQUE_KEYS
+    spark: SparkSession,
+    data_dir: str,
+    keys: Sequence[tuple[str, Sequence[str]]] = checks.UNIQUE_KEYS,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Repeated keys in the built tables, including evidence that would count twice."""
-    return _test_built_tables(spark, data_dir, checks.unique(keys))
+    return _test_built_tables(spark, data_dir, settings, checks.unique(keys))
 
 
 def check_accepted_values(
-    spark: SparkSession, data_dir: str, lists: Mapping[tuple[str, str], checks.Accepted] = checks.ACCEPTED_VALUES
+    spark: SparkSession,
+    data_dir: str,
+    lists: Mapping[tuple[str, str], checks.Accepted] = checks.ACCEPTED_VALUES,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Values outside the allowed lists, in seeds and built tables."""
-    return _test_built_tables(spark, data_dir, checks.accepted_values(lists))
+    return _test_built_tables(spark, data_dir, settings, checks.accepted_values(lists))
 
 
-def check_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_provenance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Admitted figures and franchisee rows without a source link or a period."""
-    return checks.offences(Models.over(spark, data_dir), checks.provenance())
+    return checks.offences(Models.over(spark, data_dir, settings=settings), checks.provenance())
 
 
-def check_whitespace_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_whitespace_invariants(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Markets whose valuation cannot be trusted."""
-    return checks.offences(Models.over(spark, data_dir), checks.whitespace_invariants())
+    return checks.offences(Models.over(spark, data_dir, settings=settings), checks.whitespace_invariants())
 
 
 def check_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,10 +81,30 @@ def check_join_rate(spark: SparkSession, data_dir: str, min_percent: float = 99)
     return quality.join_rate(resolution.gateway_records(models.brand_resolution), listed, "location_no", min_percent)
 
 
-def mart_quality_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, measured_at: datetime = MEASURED_AT
+def check_seeds(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tests: seed_checks.SeedTests = seed_checks.SEED_TESTS
 ) -> DataFrame:
-    """Build the marts, then log the size of each and its rows without a source link."""
+    """Required cells and unique keys of the seeds, now and after the pending refresh: a row per test, passed or not.
+
+    The offending rows are published as ``seed_offences``.
+    """
     models = Models.over(spark, data_dir, output_dir)
-    models.publish_marts()
-    return monitor_marts(models.warehouse, measured_at)
+    return seed_checks.check_seeds(models.inputs, models.warehouse, tests)
+
+
+def mart_quality_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    measured_at: datetime | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Log the size of each mart stored in ``warehouse_dir``, and its rows without a source link.
+
+    The marts are only read. Without a warehouse, they are first built in scratch space.
+    """
+    measured_at = measured_at or settings.run_time
+    if warehouse_dir and not measured_at:
+        raise GapAtlasError(f"The log in {warehouse_dir} needs the time of the measurement.")
+    marts = open_marts(spark, data_dir, warehouse_dir, settings).stored()
+    return monitor_marts(marts.warehouse, measured_at or TRIAL_MEASURED_AT)

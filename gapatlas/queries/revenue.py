@@ -35,11 +35,12 @@ def blended_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, anchors: Sequence[date] = ()
 ) -> DataFrame:
-    """The benchmark as of every past month. With ``anchors``, only those months are replaced."""
+    """The benchmark as of every past month. It replaces the stored history, or just the months of ``anchors``."""
     models = Models.over(spark, data_dir, output_dir)
     months = [anchor.replace(day=1) for anchor in anchors]
     history = benchmark_history(models.inputs["outlet_revenue"], models.served_outlets, models.countries, months)
-    models.warehouse.replace_partitions("benchmark_history", history, F.col("anchor_month"), map(str, months))
+    superseded = map(str, months or models.warehouse.partitions("benchmark_history"))
+    models.warehouse.replace_partitions("benchmark_history", history, F.col("anchor_month"), superseded)
     return models.warehouse.read_partitions("benchmark_history", history.schema)
 
 

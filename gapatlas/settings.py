@@ -3,10 +3,12 @@
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from gapatlas.errors import GapAtlasError
+from gapatlas.operators.locators import PageLimits
 from gapatlas.operators.model_extraction import STAND_IN_READER
+from gapatlas.operators.products import Eligibility
 from gapatlas.operators.text_model import STAND_IN_WRITER, TextModel
 
 SOURCE_REGISTRY = {
@@ -27,31 +29,34 @@ PRODUCT_FAMILIES = {
     "taxfree_legacy": "Tax Free",
     "pms": "PMS",
 }
-PRODUCT_ELIGIBILITY = {
-    "F&B": ("Gateway", "Acquiring", "DCC", "Tax Free"),
-    "Retail": ("Gateway", "Acquiring", "DCC", "Tax Free"),
-    "Hospitality": ("Gateway", "Acquiring", "DCC", "Tax Free", "PMS"),
+
+# Why a merchant needs each product family. Only hotels have a use for property management (PMS).
+_PRODUCT_NEEDS = {
+    "Gateway": "takes card payments",
+    "Acquiring": "needs an acquirer",
+    "DCC": "serves foreign cardholders",
+    "Tax Free": "sells to tourists",
+    "PMS": "manages rooms",
 }
+PRODUCT_ELIGIBILITY = tuple(
+    Eligibility(vertical, family, True, f"{vertical}: {need}")
+    if family != "PMS" or vertical == "Hospitality"
+    else Eligibility(vertical, family, False, f"{vertical}: has no rooms")
+    for vertical in ("F&B", "Hospitality", "Retail")
+    for family, need in _PRODUCT_NEEDS.items()
+)
 
 # Words in the name of a terminal type that tell its sales channel.
 ONLINE_KEYWORDS = ("ecom", "e-com", "online", "web", "internet", "virtual", "moto")
 IN_STORE_KEYWORDS = ("pos", "terminal", "chip", "contactless", "countertop", "portable", "mobile", "unattended")
 
-BRAND_CORRECTIONS = {
-    "Brevano Coffee": "Brelvano Coffee",
-    "Brellvano Coffee": "Brelvano Coffee",
-    "Brelvano Coffee": "Brelvano Coffee",
-    "Ostilwane Hotels": "Ostrilwane Hotels",
-    "Kazmmarel Optics": "Kazmarel Optics",
-}
-
 
 @dataclass(frozen=True)
 class Settings:
     """No job reads a clock or a hidden constant: equal inputs and settings give equal tables."""
 
-    # Stamped on briefings and on new versions of the coverage history.
-    run_time: datetime = datetime(2026, 7, 6, tzinfo=UTC)
+    # Stamped on briefings and on new versions of the coverage history. Only a run that keeps nothing may omit it.
+    run_time: datetime | None = None
 
     # Payment volumes count from this many months before the as-of date.
     as_of: date = date(2026, 7, 1)
@@ -62,17 +67,24 @@ class Settings:
     feed_tiers: Mapping[str, str] = field(default_factory=FEED_TIERS.copy)
     enabled_tiers: tuple[str, ...] = ("A",)
 
-    # Hosts whose pages may be used; a leading dot admits everything below that domain.
-    allowed_hosts: tuple[str, ...] = (".example",)
+    # Hosts whose pages may be used; a leading dot admits everything below that domain, and None every host.
+    allowed_hosts: tuple[str, ...] | None = None
+
+    # How much of a page is read, and how long a briefing's list of locations may get. None is no limit.
+    page_limits: PageLimits = PageLimits()
+    location_list_chars: int | None = None
+
+    # Into how many folders a new stream hashes its state. A batch reads only those that it touches.
+    state_buckets: int = 16
 
     # The match statuses under which a discovered store counts as unserved.
     gap_statuses: tuple[str, ...] = ("UNMATCHED",)
 
     product_families: Mapping[str, str] = field(default_factory=PRODUCT_FAMILIES.copy)
-    product_eligibility: Mapping[str, tuple[str, ...]] = field(default_factory=PRODUCT_ELIGIBILITY.copy)
+    product_eligibility: tuple[Eligibility, ...] = PRODUCT_ELIGIBILITY
     online_keywords: tuple[str, ...] = ONLINE_KEYWORDS
     in_store_keywords: tuple[str, ...] = IN_STORE_KEYWORDS
-    brand_corrections: Mapping[str, str] = field(default_factory=BRAND_CORRECTIONS.copy)
+    brand_corrections: Mapping[str, str] = field(default_factory=dict)
 
     briefing_model: TextModel = STAND_IN_WRITER
     extraction_model: TextModel = STAND_IN_READER
@@ -84,10 +96,28 @@ class Settings:
         unknown = set(given) - {one.name for one in fields(cls) if one.type is not TextModel}
         if unknown:
             raise GapAtlasError(f"These settings cannot be set from a file: {sorted(unknown)}.")
-        for name, parse in (("run_time", datetime.fromisoformat), ("as_of", date.fromisoformat)):
-            if name in given:
-                given[name] = parse(given[name])
-        return cls(**given)
+        parsers = {
+            "run_time": datetime.fromisoformat,
+            "as_of": date.fromisoformat,
+            "page_limits": lambda limits: PageLimits(**limits),
+            "product_eligibility": lambda rows: tuple(Eligibility(**row) for row in rows),
+        }
+        return cls(**{name: parsers[name](value) if name in parsers else value for name, value in given.items()})
 
 
 DEFAULTS = Settings()
+
+# The house rules of the invented provider behind the example tables. Queries that depend on them use
+# them unless given other settings; the operators, ``Models`` and the command line never do.
+EXAMPLE_PROVIDER = Settings(
+    allowed_hosts=(".example",),
+    page_limits=PageLimits(page_chars=500_000, stores_per_list=500, raw_chars=100_000, error_url_chars=200),
+    location_list_chars=500,
+    brand_corrections={
+        "Brevano Coffee": "Brelvano Coffee",
+        "Brellvano Coffee": "Brelvano Coffee",
+        "Brelvano Coffee": "Brelvano Coffee",
+        "Ostilwane Hotels": "Ostrilwane Hotels",
+        "Kazmmarel Optics": "Kazmarel Optics",
+    },
+)

@@ -20,15 +20,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def _paths(spark: SparkSession, statuses) -> list[str]:
+    # Joined on the JVM side: fetching the entries one by one would take several calls each.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n").splitlines()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it is missing."""
     store, location = _locate(spark, folder)
     if not store.exists(location):
         return []
-    # Joined on the JVM side: fetching the entries one by one would take several calls each.
-    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(store.listStatus(location))
-    listing = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
-    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+    return sorted(path.rpartition("/")[2] for path in _paths(spark, store.listStatus(location)))
+
+
+def grandchildren(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """The sorted (child, name inside that child) pairs of ``folder``, in a fixed number of calls to the JVM."""
+    store, location = _locate(spark, folder)
+    if not store.exists(location):
+        return []
+    inner = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(store.listStatus(location))
+    return sorted(tuple(path.split("/")[-2:]) for path in _paths(spark, store.listStatus(inner)))
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -30,6 +30,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
+        self.is_scratch = not folder
         self.folder = str(folder).rstrip("/") if folder else scratch_folder(spark)
 
     def has(self, name: str) -> bool:
@@ -75,19 +76,21 @@ class Warehouse:
             labelled = frame.withColumn(_PARTITION, partition.cast("string")).hint("rebalance", _PARTITION)
             labelled.write.mode("append").partitionBy(_PARTITION).parquet(folder)
 
-        return self._read_folders([self.save_files(name, write)], frame.schema)
+        return self.read_folders([self.save_files(name, write)], frame.schema)
 
-    def read_partitions(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """A table kept by ``replace_partitions``: each partition from the newest version that has it.
+    def partitions(self, name: str) -> dict[str, str]:
+        """For a table kept by ``replace_partitions``: each partition's folder in the newest version that has it."""
+        entries = files.grandchildren(self.spark, f"{self.folder}/{name}")
+        complete = {version for version, child in entries if child == _MARKER and _VERSION.fullmatch(version)}
+        return {
+            child.partition("=")[2]: f"{self.folder}/{name}/{version}/{child}"
+            for version, child in entries
+            if version in complete and child.startswith(f"{_PARTITION}=")
+        }
 
-        Pass the ``schema`` if the table may have no rows to tell it from.
-        """
-        current: dict[str, str] = {}
-        for version in self.versions(name):
-            for child in files.children(self.spark, version):
-                if child.startswith(f"{_PARTITION}="):
-                    current.setdefault(child, f"{version}/{child}")
-        return self._read_folders(current.values() or [self.location(name)], schema)
+    def read_partitions(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """The current ``partitions`` of a table. Pass the ``schema`` if it may have no rows to tell that from."""
+        return self.read_folders(self.partitions(name).values() or [self.location(name)], schema)
 
     def save_files(self, name: str, write: Callable[[str], None]) -> str:
         """Have ``write`` fill the folder of the next version, in any format, and return that folder."""
@@ -99,7 +102,8 @@ class Warehouse:
         log.info("Stored %s in %s", name, folder)
         return folder
 
-    def _read_folders(self, folders: Iterable[str], schema: StructType | None) -> DataFrame:
+    def read_folders(self, folders: Iterable[str], schema: StructType | None) -> DataFrame:
+        """All rows below some folders of versions or of partitions."""
         reader = self.spark.read.option("recursiveFileLookup", "true")
         return (reader.schema(schema) if schema else reader).parquet(*folders)
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from gapatlas.operators.countries import Countries
 from gapatlas.operators.footprint import COUNT_BITS, MARKET, market_members
-from gapatlas.operators.joins import union_all
-from gapatlas.operators.resolution import attach_merchants, pool_merchants, record_hits
+from gapatlas.operators.joins import lookup, union_all
+from gapatlas.operators.resolution import per_merchant, pool_merchants, record_hits
 from gapatlas.operators.staging import stage_outlets
 from gapatlas.plans.models import Models
 from gapatlas.streaming.job import StreamJob
@@ -48,29 +48,29 @@ class InternalFootprintStream(StreamJob):
         super().__init__(models)
         self._countries = Countries(self.pinned("country_regions", lambda: models.inputs["country_regions"]))
         self._rules = self.pinned("brand_rules", lambda: models.inputs["brand_rules"])
-        self._pools = RunningTable(self.warehouse, self.state_name("pools"), _distinct)
-        self._support = RunningTable(self.warehouse, self.state_name("support"), _net_support)
+        self._pools = self.keyed_state("pools", _distinct, "row_id")
+        self._support = self.keyed_state("support", _net_support, "merchant", "country", "member")
         self._counts = RunningTable(self.warehouse, self.state_name("counts"), _net_counts)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         staged = stage_outlets(batch, self._countries)
         hits = record_hits(staged, self._rules).select("row_id", "merchant", "rule_type")
-        pools = self._pools.add(batch_id, _distinct(union_all([staged.select("row_id", *_COUNTED), hits])))
-        members = self._support.add(batch_id, self._support_changes(pools, batch_id))
-        self._counts.add(batch_id, self._count_changes(members, batch_id))
+        self._pools.add(batch_id, _distinct(union_all([staged.select("row_id", *_COUNTED), hits])))
+        self._support.add(batch_id, self._support_changes(batch_id))
+        self._counts.add(batch_id, self._count_changes(batch_id))
         self.warehouse.replace(self.name, self._counts.read().where("members > 0").drop("members"))
 
-    def _support_changes(self, touched: DataFrame, batch_id: int) -> DataFrame:
-        pools = _before_and_after(self._pools.history_of(touched, ["row_id"]), batch_id).withColumn(
+    def _support_changes(self, batch_id: int) -> DataFrame:
+        pools = _before_and_after(self._pools.history_of(batch_id), batch_id).withColumn(
             "row_id", F.expr("concat(side, row_id)")
         )
         records = pools.where("merchant IS NULL").drop("merchant", "rule_type")
-        resolved = attach_merchants(records, pool_merchants(pools.where("merchant IS NOT NULL")), self._rules)
-        return _net_support(market_members(resolved, "side AS support"))
+        pooled = lookup(records, pool_merchants(pools.where("merchant IS NOT NULL")), "row_id", "inner")
+        return _net_support(market_members(per_merchant(pooled, self._rules), "side AS support"))
 
-    def _count_changes(self, touched: DataFrame, batch_id: int) -> DataFrame:
+    def _count_changes(self, batch_id: int) -> DataFrame:
         members = (
-            _before_and_after(self._support.history_of(touched, ["merchant", "country", "member"]), batch_id)
+            _before_and_after(self._support.history_of(batch_id), batch_id)
             .groupBy(*_MEMBER, "side")
             .agg(
                 F.expr("side * int(sum(support) > 0) AS members"),

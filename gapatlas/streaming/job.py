@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gapatlas.plans.models import Models
 from gapatlas.sources.schemas import SCHEMAS
 from gapatlas.sources.scratch import scratch_scope
+from gapatlas.streaming.running_table import Fold, RunningTable
 
 
 class StreamJob(ABC):
@@ -61,6 +62,10 @@ class StreamJob(ABC):
         """Where in the warehouse the job keeps something of its own."""
         return f"{self.name}_state/{part}"
 
+    def keyed_state(self, part: str, fold: Fold, *key: str) -> RunningTable:
+        """State of which a batch looks up only the keys that it touches."""
+        return RunningTable(self.warehouse, self.state_name(part), fold, key, self.models.settings.state_buckets)
+
     def pinned(self, part: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A static input as it was at the first start, since the stored state depends on it."""
         name = self.state_name(part)

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from gapatlas.functions.instants import utc_date, utc_hour
 from gapatlas.functions.money import total_or_zero
+from gapatlas.plans.models import Models
 from gapatlas.streaming.job import StreamJob
+from gapatlas.streaming.running_table import RunningTable, latest_per
 
 LATE_FROM_MONTHS = 2
 
@@ -32,15 +34,22 @@ class LoadMonitorStream(StreamJob):
     """Keeps ``hourly_load_metrics`` in Spark's state store.
 
     There is no watermark, because a row must count in its own hour however late it comes. The state
-    is one row per hour, whatever the volume of the feed.
+    is one row per hour, whatever the volume of the feed, and a batch writes only the hours it changed.
     """
 
     name = "revenue_load_metrics"
     follows = "outlet_revenue"
-    output_mode = "complete"
+    output_mode = "update"
+
+    def __init__(self, models: Models):
+        super().__init__(models)
+        self._hours = RunningTable(self.warehouse, self.name, latest_per("hour_start"))
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return hourly_load_metrics(arrivals)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.warehouse.replace(self.name, batch)
+        self._hours.add(batch_id, batch)
+
+    def result(self) -> DataFrame:
+        return self._hours.read()

@@ -39,7 +39,7 @@ class OutletStatusStream(StreamJob):
 
     def __init__(self, models: Models):
         super().__init__(models)
-        self._states = RunningTable(self.warehouse, self.state_name("timelines"), terminal_states)
+        self._states = self.keyed_state("timelines", terminal_states, "uid")
         self._status = RunningTable(self.warehouse, self.name, latest_per("uid"))
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -47,8 +47,8 @@ class OutletStatusStream(StreamJob):
         return flagged.select("uid", "loaded_at", "is_decommissioned")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self._states.add(batch_id, terminal_states(batch))
-        self._status.add(batch_id, terminal_status(terminal_states(self._states.history_of(touched, ["uid"]))))
+        self._states.add(batch_id, terminal_states(batch))
+        self._status.add(batch_id, terminal_status(terminal_states(self._states.history_of(batch_id))))
 
     def result(self) -> DataFrame:
         return self._status.read()

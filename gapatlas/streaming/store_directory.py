@@ -32,7 +32,7 @@ class StoreDirectoryStream(StreamJob):
         self._directory = RunningTable(self.warehouse, self.name, current_lists)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        routed = route_fetches(arrivals, self.models.settings.allowed_hosts)
+        routed = route_fetches(arrivals, self.models.settings.allowed_hosts, self.models.settings.page_limits)
         return routed.selectExpr(*_LISTING, "row_kind", "raw_content")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:

@@ -42,7 +42,7 @@ class ValueBenchmarkStream(StreamJob):
         super().__init__(models)
         self._countries = Countries(self.pinned("country_regions", lambda: models.inputs["country_regions"]))
         self._merchants = self.pinned("outlet_merchants", lambda: outlet_merchants(models.served_outlets))
-        self._stores = RunningTable(self.warehouse, self.state_name("last_earned"), _last_earned)
+        self._stores = self.keyed_state("last_earned", _last_earned, "uid")
         self._ledger = RunningTable(self.warehouse, self.state_name("ledger"), _by_month)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -52,9 +52,9 @@ class ValueBenchmarkStream(StreamJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         earned = batch.where("total_revenue IS NOT NULL")
         credited = materialize(store_revenue(earned, self._merchants, self._countries, "datemonth"))
-        touched = self._stores.add(batch_id, _last_earned(credited))
+        self._stores.add(batch_id, _last_earned(credited))
         moves = (
-            self._stores.history_of(touched, ["uid"])
+            self._stores.history_of(batch_id)
             .groupBy(*_STORE)
             .agg(F.expr(f"max(if({BATCH} < {batch_id}, datemonth, NULL)) AS was"), F.expr("max(datemonth) AS now"))
             .selectExpr(*MARKET, "stack(2, was, -1, now, 1) AS (datemonth, stores)")
