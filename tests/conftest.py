@@ -17,6 +17,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_tables() -> Path:
     """The folder that holds the generated tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of generated tables.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

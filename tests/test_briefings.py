@@ -6,9 +6,10 @@ import pytest
 
 from gapatlas.operators import briefings
 from gapatlas.operators.text_model import STAND_IN_WRITER, TextModel, plain_reply
+from gapatlas.plans.models import TRIAL_RUN_TIME
 from gapatlas.queries import crosssell, marts
 from gapatlas.queries.statements import statement
-from gapatlas.settings import DEFAULTS, Settings
+from gapatlas.settings import Settings
 from tests.samples import SMALL_WORLD, day
 from tests.support import assert_same_rows, frame, models_of, rows_of, run_sql
 
@@ -37,7 +38,7 @@ def test_a_prompt_holds_every_fact_of_its_merchant(spark, sample_tables):
         assert all(str(fact) in briefing["grounding_prompt"] for fact in row if fact is not None)
         assert all(words in briefing["grounding_prompt"] for words in ("140-word", "planning case", "ceiling"))
         assert briefing["narrative"] == "Briefing: " + briefing["grounding_prompt"]
-        assert (briefing["model_used"], briefing["generated_at"]) == ("stand-in", DEFAULTS.run_time)
+        assert (briefing["model_used"], briefing["generated_at"]) == ("stand-in", TRIAL_RUN_TIME)
 
 
 def test_the_model_and_run_time_are_the_callers(spark):
@@ -60,7 +61,7 @@ def test_the_location_list_is_cut_as_if_all_locations_had_been_joined(spark):
             ("Busy", "x", None, True),
         ],
     ).selectExpr("*", "string(NULL) AS missing_product", "1 AS location_gap_count", "0 AS product_gap_count")
-    written = {row["merchant"]: row for row in briefings.crosssell_briefings(report, STAND_IN_WRITER).collect()}
+    written = {row["merchant"]: row for row in briefings.crosssell_briefings(report, STAND_IN_WRITER, 500).collect()}
     assert set(written) == {"Many", "None"}
     assert written["Many"]["gap_locations"] == "; ".join(places)[:500]
     assert written["None"]["gap_locations"] is None

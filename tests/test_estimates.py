@@ -14,7 +14,7 @@ from gapatlas.queries.statements import statement
 from gapatlas.settings import PRODUCT_FAMILIES
 from gapatlas.sources.inputs import Inputs
 from gapatlas.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, frame, rows_of, run_sql, write_inputs
+from tests.support import assert_same_rows, frame, rows_of, run_sql, table, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -86,6 +86,15 @@ def test_win_probabilities_rank_held_out_opportunities(spark, data_dir, tmp_path
     assert rows_of(again) == rows_of(scored)
 
 
+def test_an_account_stays_on_its_side_of_the_split_as_the_table_grows(spark):
+    def held_out(count: int) -> set[str]:
+        accounts = [{"account_id": str(number), "opportunities": [{"opportunity_id": "o"}]} for number in range(count)]
+        profiles = opportunity_wins.account_profiles(table(spark, "crm_accounts", accounts), table(spark, "outlets"))
+        return set(rows_of(profiles.where("held_out AND int(account_id) < 30"), "account_id"))
+
+    assert held_out(30) == held_out(300) != set()
+
+
 def test_propensities_beat_each_familys_rate(spark, data_dir, tmp_path):
     rows = predictions.product_propensity(spark, data_dir, tmp_path).toPandas()
     held_out = rows[rows.held_out]

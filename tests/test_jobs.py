@@ -1,6 +1,7 @@
 """The scheduled jobs end to end: what they store, and what happens when they fail or run again."""
 
 import csv
+import inspect
 import re
 from datetime import date
 from pathlib import Path
@@ -8,10 +9,12 @@ from pathlib import Path
 import pytest
 
 from gapatlas.cli import main
-from gapatlas.errors import MissingTableError
-from gapatlas.plans import downloads, monitor
+from gapatlas.errors import GapAtlasError, MissingTableError
+from gapatlas.operators.dashboard import View
+from gapatlas.plans import monitor
+from gapatlas.plans.marts import StoredMarts
 from gapatlas.plans.models import MARTS
-from gapatlas.queries import marts, revenue
+from gapatlas.queries import dashboard, marts, quality, revenue
 from gapatlas.queries.catalog import all_queries
 from gapatlas.settings import Settings
 from gapatlas.sources.warehouse import Warehouse
@@ -70,9 +73,58 @@ def test_downloads_are_filtered_sorted_csv(spark, built, tmp_path):
 def test_briefings_are_optional_for_the_dashboard_but_marts_are_not(spark, built):
     partial = Warehouse(spark)
     with pytest.raises(MissingTableError, match="merchant_coverage"):
-        downloads.load_marts(partial)
+        StoredMarts(partial)
     partial.replace_all({name: built[1].read(name) for name in MARTS})
-    assert downloads.load_marts(partial)["merchant_briefings"].isEmpty()
+    assert dashboard.briefings_view(spark, "no inputs", (), partial.folder).isEmpty()
+
+
+def test_a_lasting_warehouse_is_never_stamped_with_a_default_time(spark, built, tmp_path):
+    for job in (marts.weekly_build, marts.coverage_snapshot, quality.mart_quality_monitor):
+        with pytest.raises(GapAtlasError, match="time"):
+            job(spark, built[0], str(tmp_path))
+    assert not any(tmp_path.iterdir())
+
+
+def test_readers_of_a_warehouse_need_no_input_and_alter_no_mart(spark, built):
+    warehouse = built[1]
+    versions = {name: list(warehouse.versions(name)) for name in MARTS}
+    readers = [query for query in all_queries().values() if "warehouse_dir" in inspect.signature(query).parameters]
+    assert len(readers) == 15
+    for query in readers:
+        assert query(spark, "no inputs", warehouse_dir=warehouse.folder, settings=Settings(run_time=day(21))).columns
+    assert {name: list(warehouse.versions(name)) for name in MARTS} == versions
+    assert rows_of(dashboard.portfolio_kpis(spark, "no inputs", warehouse_dir=warehouse.folder)) == {
+        (2, 3, 4, 900, 18, 2, 1, 1): 1
+    }
+
+
+def test_views_with_several_choices_count_coverage_once(spark, built):
+    views = [
+        View(("Acme", "Bolt", "Acme"), ("WEST", "EAST"), ("WIN_BACK", "NEW_COUNTRY"), warm_only=True, capture_pct=100),
+        View(("Bolt",), gap_kinds=("DEPTH",), capture_pct=10),
+        View(("Nobody",)),
+    ]
+    answers = dashboard.dashboard_answers(spark, "no inputs", views, built[1].folder)
+    assert {row[0]: row[5:] for row in rows_of(answers)} == {
+        "Acme | Bolt | Acme": (2, 3, 4, 3600, 18, 2, 1, 1, 1, 8, 1600, 2, 1, 500),
+        "Bolt": (1, 1, 3, 80, 20, 1, 0, 1, 0, 0, 0, 2, 1, 200),
+        "Nobody": (0,) * 14,
+    }
+
+
+def test_briefings_are_shown_for_the_listed_merchants_or_for_all(spark, built):
+    def shown(*merchants):
+        view = dashboard.briefings_view(spark, "no inputs", merchants, built[1].folder)
+        return sorted(rows_of(view, "position", "merchant", "generated_at").elements())
+
+    assert shown() == [(1, "Acme", day(20)), (2, "Bolt", day(20))]
+    assert shown("acme", "Bolt", "Bolt") == [(1, "Bolt", day(20))]
+
+
+def test_a_disabled_source_shows_in_no_answer(spark, built):
+    unlicensed = Settings(source_registry={"filings": False})
+    for name in ("top_market_gaps", "gap_totals", "store_revenue_model"):
+        assert all_queries()[name](spark, built[0], settings=unlicensed).isEmpty()
 
 
 def test_the_monitor_logs_each_mart_once_per_run_time(built):
@@ -122,6 +174,7 @@ def test_rerunning_months_of_the_backfill_replaces_only_those(spark, tmp_path):
         "2025-01": [60, 2],
         "2025-02": [12, 1],
     }
+    assert backfill("corrected", restated) == {"2024-02": [20, 1], "2025-01": [60, 2]}
 
 
 def test_any_query_runs_from_the_command_line(spark, built, tmp_path, capsys):

@@ -5,15 +5,17 @@ from collections import Counter
 
 from gapatlas.operators import locators, model_extraction
 from gapatlas.operators.text_model import TextModel
+from gapatlas.settings import EXAMPLE_PROVIDER
 from tests.samples import day, fetch
 from tests.support import frame, rows_of, table
 
 HOSTS = (".example", "stores.test")
+LIMITS = EXAMPLE_PROVIDER.page_limits
 
 
-def stores_in(spark, bodies):
+def stores_in(spark, bodies, limits=locators.UNLIMITED):
     pages = table(spark, "locator_pages", [fetch(number, body) for number, body in enumerate(bodies)])
-    return locators.locator_stores(pages, HOSTS)
+    return locators.locator_stores(pages, HOSTS, limits)
 
 
 def test_the_list_is_found_wherever_locators_keep_it(spark):
@@ -45,7 +47,29 @@ def test_fields_take_the_first_usable_key(spark):
 
 
 def test_a_list_ends_at_its_limit(spark):
-    assert set(rows_of(stores_in(spark, [[{}] * 501]), "position")) == set(range(1, 501))
+    assert set(rows_of(stores_in(spark, [[{}] * 501], LIMITS), "position")) == set(range(1, 501))
+
+
+def test_without_limits_a_huge_page_on_any_host_gives_all_its_stores(spark):
+    page = fetch(1, [{"name": f"{number:0120d}"} for number in range(5000)], url="https://shops.acme.test")
+    assert len(page["body"]) > LIMITS.page_chars
+    assert locators.locator_stores(table(spark, "locator_pages", [page]), None).count() == 5000
+
+
+def test_cuts_are_reported_with_the_stores_they_lose(spark):
+    limits = locators.PageLimits(page_chars=20, stores_per_list=2, raw_chars=10)
+    bodies = ["[1,2]".ljust(20), "[1,2]".ljust(21), "[1,2,3]", '[{"name": "Far too long"}]', "x" * 10, "x" * 11]
+    pages = [*(fetch(number, body) for number, body in enumerate(bodies)), fetch(9, "x" * 99, http_status=500)]
+    cuts = locators.cut_fetches(table(spark, "locator_pages", pages), HOSTS, limits)
+    columns = ("capture_id", "body_cut", "list_cut", "raw_cut", "stores_listed", "stores_kept", "stores_lost")
+    assert set(rows_of(cuts, *columns)) == {
+        (1, True, False, False, 2, 2, 0),
+        (2, False, True, False, 3, 2, 1),
+        (3, True, False, True, 1, 0, 1),
+        (5, False, False, True, 0, 0, 0),
+    }
+    lost = rows_of(locators.lost_stores(cuts), "capture_id", "position", "store_name")
+    assert set(lost) == {(2, 3, None), (3, 1, "Far too long")}
 
 
 def test_every_fetch_is_routed_and_none_fails_the_job(spark):
@@ -66,7 +90,7 @@ def test_every_fetch_is_routed_and_none_fails_the_job(spark):
         *((fetch(0, body), "RAW", body) for body in unparsable),
     ]
     pages = [page | {"capture_id": number} for number, (page, _, _) in enumerate(cases)]
-    harvested = locators.harvest(table(spark, "locator_pages", [*pages, fetch(99, "null")]), HOSTS)
+    harvested = locators.harvest(table(spark, "locator_pages", [*pages, fetch(99, "null")]), HOSTS, LIMITS)
     expected = {(number, kind, content): 1 for number, (_, kind, content) in enumerate(cases)}
     assert rows_of(harvested, "capture_id", "row_kind", "raw_content") == expected
 
@@ -102,14 +126,14 @@ def test_an_outage_closes_no_store(spark):
 def test_the_model_reads_every_store_of_a_long_page(spark):
     stores = [(f"A&B {number}", f"Unit 2, {number} Quay", "Oslé", "Norland") for number in range(9_000)]
     items = "".join(f"<li><b>{name.replace('&', '&amp;')}</b><br>{', '.join(place)}</li>\n" for name, *place in stores)
-    body = f"<html><head><title>a | b, c, d</title></head><body><ul>{items}</ul></body></html>"
+    body = f"<html><head><style>a | b, c, d</style><!-- <p>e | f, g, h</p> --></head><body><ul>{items}</ul></body></html>"
     pages = [
         fetch(1, body, scrape_method="HTML"),
         fetch(2, None, url=None),
         fetch(3, [{"name": "already parsed"}]),
         fetch(4, body, scrape_method="HTML", http_status=404),
     ]
-    assert len(body) > locators.MAX_PAGE_CHARS
+    assert len(body) > LIMITS.page_chars
     prompts = model_extraction.extraction_prompts(table(spark, "locator_pages", pages), HOSTS)
     found = model_extraction.extract_stores_with_model(prompts, model_extraction.STAND_IN_READER)
     assert rows_of(found, "capture_id", "outcome", "store_name", "address", "city", "country") == Counter(
@@ -117,6 +141,29 @@ def test_the_model_reads_every_store_of_a_long_page(spark):
     )
 
 
+def test_every_page_that_the_harvest_leaves_unparsed_gets_an_outcome(spark):
+    markup = json.dumps({"@type": "Store", "name": "In head", "address": {"streetAddress": "2 Quay"}})
+    bodies = [
+        "<html><head><title>Shops</title><body><p>No head end<br>1 Quay, Oslé, Norland",
+        f'<head><script type="application/ld+json">{markup}</script></head><body></body>',
+        {"padding": "x" * LIMITS.page_chars, "stores": [{"name": "Late A"}, {"name": "Late B"}]},
+        "",
+        None,
+    ]
+    pages = table(spark, "locator_pages", [fetch(number, body) for number, body in enumerate(bodies)])
+    assert rows_of(locators.harvest(pages, HOSTS, LIMITS), "row_kind") == {"RAW": 5}
+    prompts = model_extraction.extraction_prompts(pages, HOSTS, LIMITS)
+    found = model_extraction.extract_stores_with_model(prompts, model_extraction.STAND_IN_READER)
+    assert set(rows_of(found.where("outcome != 'NO_STORES'"), "capture_id", "outcome", "store_name")) == {
+        (0, "STORE", "No head end"),
+        (1, "STORE", "In head"),
+        (2, "STORE", "Late A"),
+        (2, "STORE", "Late B"),
+        (3, "EMPTY_PAGE", None),
+        (4, "EMPTY_PAGE", None),
+    }
+
+
 def test_a_page_without_line_ends_is_cut_into_passages_without_loss(spark):
     pages = table(spark, "locator_pages", [fetch(1, "é𝔘" * 10_000)])
     prompts = list(rows_of(model_extraction.extraction_prompts(pages, HOSTS), "prompt").elements())

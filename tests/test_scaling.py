@@ -7,9 +7,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from gapatlas.learning.merchant_classifier import predict_merchants
 from gapatlas.operators import ordering
 from gapatlas.operators.briefings import top_leads_text
-from gapatlas.operators.joins import lookup
+from gapatlas.operators.joins import lookup, salted_lookup
+from gapatlas.operators.matching import rule_hits
 from gapatlas.operators.sizing import broadcast_if_small
 from gapatlas.plans.models import Models
 from tests.support import final_plan, frame, rows_of
@@ -43,6 +45,41 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, configure
     assert "skew=true" in final_plan(joined.where("`max(count)` > 1"))
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+@pytest.mark.parametrize("chunk_bytes", [2**23, 2**14])
+def test_rules_of_unknown_size_are_broadcast_and_probes_never_move(spark, models, configure, threshold, chunk_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    stored = models.inputs["brand_rules"]
+    records = models.inputs["outlets"].selectExpr("lower(brand) AS match_text", "upper(country) AS country")
+    hits = rule_hits(records, spark.createDataFrame(stored.collect(), stored.schema), chunk_bytes)
+    plan = planned(hits)
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == plan.count("BuildRight")
+    assert (plan.count("BuildRight") > 1) == (chunk_bytes < 2**20)
+    assert rows_of(hits) == rows_of(rule_hits(records, stored))
+
+
+def test_a_salted_lookup_spreads_even_exact_copies_without_adaptive_help(spark, configure, nothing_is_small):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(9000).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    joined = salted_lookup(rows, spark.range(100).selectExpr("id AS key", "-id AS value"), "key")
+    assert rows_of(joined) == Counter((key, -key if key < 100 else None) for key in rows_of(rows, "key").elements())
+    per_task = rows_of(joined.select(F.when(F.col("key") == 0, F.spark_partition_id()).alias("task")), "task")
+    assert max(count for task, count in per_task.items() if task is not None) < 1000
+
+
+def test_joins_on_pools_brands_and_words_are_salted_unless_broadcast(spark, sample_tables, nothing_is_small):
+    models = Models.over(spark, str(sample_tables / "sf0.001"))
+    votes = frame(spark, "token string, merchant string, vote double", [("a", "Acme", 1.0)])
+    suggestions = predict_merchants(frame(spark, "match_text string", [("a",)]), votes)
+    for key, result in (("row_id", models.brand_resolution), ("brand", models.pattern_tagging), ("token", suggestions)):
+        assert re.search(rf"SortMergeJoin \[{key}#\d+, _salt", planned(result))
+
+
+def test_an_inner_lookup_broadcasts_a_table_of_known_small_size(models):
+    joined = lookup(models.inputs["outlets"], models.inputs["country_regions"], "country", "inner")
+    assert "BuildRight" in planned(joined)
+
+
 def test_the_footprint_reads_the_outlets_once_and_joins_only_lookups(spark, sample_tables, nothing_is_small):
     plan = planned(Models.over(spark, str(sample_tables / "sf0.001")).internal_footprint)
     assert plan.count("outlets.parquet") == 1
@@ -91,6 +128,12 @@ def test_row_numbers_run_through_all_partitions(spark, many_partitions):
     assert rows_of(numbered) == Counter((value, 5000 - value) for value in range(5000))
 
 
+def test_running_totals_start_again_with_each_key(spark, many_partitions):
+    rows = spark.range(1000).selectExpr("id", "string(id < 900) AS key", "2 AS value")
+    totals = ordering.with_running_total(rows, "key", ["id"], "value", "total")
+    assert rows_of(totals, "id", "total") == Counter((number, 2 * (number % 900 + 1)) for number in range(1000))
+
+
 def test_previous_values_carry_over_the_slices_of_a_hot_key(spark, many_partitions):
     chance = random.Random(23)
     rows = [

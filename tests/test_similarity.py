@@ -11,9 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gapatlas.functions.similarity import best_matches, jaro_winkler_score
+from gapatlas.operators import locations
 from gapatlas.operators.locations import match_locations
 from gapatlas.operators.spellings import similar_spellings
-from tests.support import frame, rows_of
+from tests.samples import fetch, outlet, rule
+from tests.support import frame, models_of, rows_of
 
 NAMES = st.text("aabbc é𝔘\x00", max_size=12)
 
@@ -67,6 +69,44 @@ def test_a_market_cut_into_tiles_gives_the_same_winners(spark, many_partitions):
     assert rows_of(matched.drop("merchant", "match_status")) == Counter(place + best(*place) for place in places)
 
 
+@pytest.fixture
+def scored_names(monkeypatch, tmp_path):
+    """Gives the served names that any tile was asked to score."""
+    log = tmp_path / "scored"
+    log.touch()
+
+    def recording(probes, candidates):
+        with log.open("a") as file:
+            file.write("".join(f"{name}\n" for name in candidates))
+        return best_matches(probes, candidates)
+
+    monkeypatch.setattr(locations, "best_matches", recording)
+    return lambda: set(log.read_text().split())
+
+
+def test_names_too_long_to_win_are_not_scored(spark, scored_names):
+    market = "'Acme' AS merchant", "'BIG' AS country"
+    served = frame(spark, "uid string, city string", [("1", "harbour"), ("2", "harbourside-on-the-northern-cliffs")])
+    matched = match_locations(
+        frame(spark, "city string", [("harbor",)]).selectExpr("*", *market),
+        served.selectExpr("*", *market, "'gateway' AS data_source", "'' AS store"),
+        names_per_tile=1,
+    )
+    assert set(rows_of(matched, "matched_city")) == scored_names() == {"harbour"}
+
+
+def test_gaps_score_only_markets_where_an_outlet_without_an_id_could_win(spark, scored_names):
+    outlets = [outlet("1", "Acme", city="safe"), outlet("2", "Acme", "Sudia", city="known"), outlet(None, "Acme", "Sudia", city="ghost")]
+    places = [("Norland", "far"), ("Sudia", "knowns"), ("Sudia", "ghosts"), ("Isla", "any")]
+    page = fetch(1, [{"country": country, "city": city} for country, city in places])
+    models = models_of(spark, brand_rules=[rule("Acme", "acme%")], outlets=outlets, locator_pages=[page], store_master=[])
+    assert set(rows_of(models.location_gaps, "city", "served_locations_in_country", "gap_type")) == {
+        ("ghosts", 2, "NEW_LOCATION_IN_KNOWN_COUNTRY"),
+        ("any", 0, "NEW_COUNTRY"),
+    }
+    assert scored_names() == {"known", "ghost"}
+
+
 @pytest.mark.parametrize(("threshold", "crowded_above"), [(0.7, 10_000), (0.7, 1), (0.4, 3)])
 def test_similar_spellings_are_exactly_the_pairs_above_the_threshold(spark, threshold, crowded_above):
     chance = random.Random(13)

@@ -8,10 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from gapatlas.operators.history import COVERAGE_TRACKED
+from gapatlas.plans.models import TRIAL_RUN_TIME
 from gapatlas.queries import marts
 from gapatlas.queries.catalog import all_queries
 from gapatlas.queries.statements import statement, statement_names
-from gapatlas.settings import DEFAULTS
 from gapatlas.sources.schemas import SCHEMAS
 from tests.samples import ODD_ROWS
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, rows_of, run_sql
@@ -38,8 +38,8 @@ def test_coverage_history_holds_what_each_run_would_have_computed(spark, data_di
     history = marts.coverage_snapshot(spark, data_dir)
     outlets = pq.read_table(f"{data_dir}/outlets.parquet")
     shutil.copytree(data_dir, tmp_path, dirs_exist_ok=True)
-    for run_time in (*marts.PAST_RUNS, DEFAULTS.run_time):
-        seen = outlets if run_time == DEFAULTS.run_time else outlets.filter(pc.field("loaded_at") < run_time)
+    for run_time in (*marts.PAST_RUNS, TRIAL_RUN_TIME):
+        seen = outlets if run_time == TRIAL_RUN_TIME else outlets.filter(pc.field("loaded_at") < run_time)
         pq.write_table(seen, tmp_path / "outlets.parquet")
         expected = run_sql(str(tmp_path), statement("merchant_coverage")).select("merchant", *COVERAGE_TRACKED)
         valid = history.where((history.valid_from <= run_time) & ~(history.valid_to <= run_time).eqNullSafe(True))
