@@ -8,8 +8,10 @@ the cluster while they are too large for a task and then inside it. Each pair of
 once, so links can be counted without ever being listed. See Jacox and Samet, "Metric space similarity
 joins", 2008.
 
-Pivots cannot split a crowd of near copies. A region that fails to halve is therefore cut into tiles by
-hash, as in Das Sarma et al., "ClusterJoin", 2014: still exact, and bounded per task.
+Pivots cannot split a crowd of near copies. Its core, the sets within r/2 of one pivot, is linked
+throughout by the same inequality, so those links are counted without a comparison. Any other region
+that fails to halve is cut into tiles by hash, as in Das Sarma et al., "ClusterJoin", 2014: still
+exact, and bounded per task.
 """
 
 from collections.abc import Iterator
@@ -44,13 +46,14 @@ class JoinSizes:
     """How the work is cut up. None of this changes a result.
 
     A region is split by ``pivots`` pivots at a time. It goes to one task once it holds about
-    ``task_shingles`` shingles, and is compared outright once it spans ``block_pairs`` pairs. A shingle
-    that is seen ``hot_count`` times is salted rather than counted in one place.
+    ``task_shingles`` shingles, and is compared outright once it spans ``block_pairs`` pairs. Beforehand,
+    shingles are counted in buckets of ``bucket_shingles``; one seen ``hot_count`` times is salted instead.
     """
 
     pivots: int = 8
     task_shingles: int = 500_000
     block_pairs: int = 4096
+    bucket_shingles: int = 1_500_000
     hot_count: int = 1000
 
 
@@ -139,16 +142,29 @@ def _join_in_tasks(members: DataFrame, threshold: Fraction, sizes: JoinSizes) ->
 
 
 def _subregions(placed: DataFrame) -> DataFrame:
-    """Copy each set from its ``home`` cell into the join with every cell within its ``reach``."""
+    """Copy each set from its ``home`` cell into the join with every cell in its ``reach``. Cores are cells below 0."""
     side = f"CASE WHEN side != {_BOTH} OR home = other THEN side WHEN home < other THEN {_LEFT} ELSE {_RIGHT} END"
     cells = f"if(side = {_RIGHT}, concat_ws('.', other, home), concat_ws('.', home, other))"
+    # For a plain explode the optimizer would add a filter that works out all distances again.
     return (
-        placed.withColumn("other", F.explode("reach"))
-        .withColumn("side", F.expr(side))
-        .selectExpr(f"region || '/' || {cells} AS region", "side", "work AS parent_work", *_SET_COLUMNS)
+        placed.withColumn("other", F.explode_outer("reach"))
+        .withColumns({"side": F.expr(side), "is_core": F.expr("home = other AND home < 0")})
+        .selectExpr(f"region || '/' || {cells} AS region", "side", "is_core", "work AS parent_work", *_SET_COLUMNS)
     )
 
 
+def _link_cores(cores: DataFrame) -> DataFrame:
+    """The result for regions in which every pair is known to be similar."""
+    totals = cores.groupBy("region").agg(
+        F.min("set_id").alias("root"),
+        F.expr(f"sum(if(side = {_RIGHT}, 0, copies)) AS left_copies"),
+        F.expr(f"sum(if(side = {_LEFT}, 0, copies)) AS right_copies"),
+    )
+    n_links = f"decode(side, {_LEFT}, right_copies, {_RIGHT}, left_copies, left_copies - copies) AS n_links"
+    linked = salted_lookup(cores.drop("shingles"), totals, "region", spread_by="set_id")
+    return linked.selectExpr("set_id", "root", n_links).where("n_links > 0")
+
+
 def _by_pivots(members: DataFrame, threshold: Fraction, sizes: JoinSizes, seed: int) -> DataFrame:
     pivots = materialize(
         members.withColumn("draw", F.xxhash64("set_id", F.lit(seed)))
@@ -160,11 +176,14 @@ def _by_pivots(members: DataFrame, threshold: Fraction, sizes: JoinSizes, seed:
     common = "transform(pivots, pivot -> size(array_intersect(shingles, pivot.shingles)))"
     distances = f"zip_with({common}, pivots.size, (common, other) -> 1 - common / (size + other - common))"
     cells = f"transform({distances}, (distance, cell) -> struct(distance, xxhash64(set_id, region, cell) AS tie, cell))"
+    # A set joins the core of the first pivot that is close enough, nearest or not. The window still holds for it.
+    cores = f"filter(cells, c -> c.distance < {float(1 - threshold) / 2 - _ROUNDING_MARGIN}D).cell"
+    in_window = f"filter(cells, c -> c.distance <= cells[0].distance + {_window(threshold)}D).cell"
     return (
         salted_lookup(members, pivots, "region", spread_by="set_id")
         .withColumn("cells", F.expr(f"sort_array({cells})"))
-        .withColumn("home", F.expr("cells[0].cell"))
-        .withColumn("reach", F.expr(f"filter(cells, c -> c.distance <= cells[0].distance + {_window(threshold)}D).cell"))
+        .withColumn("home", F.expr(f"coalesce(-1 - array_min({cores}), cells[0].cell)"))
+        .withColumn("reach", F.expr(f"flatten(transform({in_window}, cell -> array(cell, -1 - cell)))"))
     )
 
 
@@ -174,7 +193,7 @@ def _by_hash(members: DataFrame) -> DataFrame:
 
 
 def _crowded_regions(members: DataFrame, sizes: JoinSizes) -> DataFrame:
-    """Regions too large for a task: their ``work``, whether it ``halved``, and the slices that each side would need."""
+    """Regions that are too large for a task or lack a side: their ``work``, whether it ``halved``, and their slices."""
 
     def side_load(other_side: int) -> str:
         return f"sum(if(side = {other_side}, 0, {_LOAD}))"
@@ -189,7 +208,7 @@ def _crowded_regions(members: DataFrame, sizes: JoinSizes) -> DataFrame:
         F.expr(f"{slices(_RIGHT)} AS left_slices"),
         F.expr(f"{slices(_LEFT)} AS right_slices"),
     )
-    return regions.where(F.col("load") > sizes.task_shingles).selectExpr(
+    return regions.where(f"load > {sizes.task_shingles:d} OR work = 0").selectExpr(
         "region", "work", "coalesce(2 * work <= parent_work, true) AS halved", "left_slices", "right_slices"
     )
 
@@ -202,10 +221,14 @@ def metric_join(sets: DataFrame, threshold: Fraction, sizes: JoinSizes = JoinSiz
     linked set and task. ``root`` is a set that it is connected to there, and ``n_links`` adds up,
     over a set's rows, to the copies of all sets that it is linked with.
     """
-    members = sets.selectExpr("string(region) AS region", f"{_BOTH} AS side", "double(NULL) AS parent_work", *_SET_COLUMNS)
-    ready = []
+    members = sets.selectExpr(
+        "string(region) AS region", f"{_BOTH} AS side", "false AS is_core", "double(NULL) AS parent_work", *_SET_COLUMNS
+    )
+    ready, cores = [], []
     for depth in count():
-        members = materialize(members)
+        stored = materialize(members)
+        cores.append(stored.where("is_core"))
+        members = stored.where("NOT is_core")
         crowded = materialize(_crowded_regions(members, sizes))
         if crowded.isEmpty():
             ready.append(members)
@@ -216,4 +239,5 @@ def metric_join(sets: DataFrame, threshold: Fraction, sizes: JoinSizes = JoinSiz
         if crowded.where("work > 0 AND halved").isEmpty():
             break
         members = _subregions(_by_pivots(judged.where("work > 0 AND halved"), threshold, sizes, depth))
-    return _join_in_tasks(union_all(ready).drop("parent_work"), threshold, sizes)
+    compared = _join_in_tasks(union_all(ready).select("region", "side", *_SET_COLUMNS), threshold, sizes)
+    return compared.unionByName(_link_cores(union_all(cores)))

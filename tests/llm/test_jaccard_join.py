@@ -62,6 +62,13 @@ def test_regions_split_across_tasks_lose_and_repeat_no_link(spark, configure):
     assert len(sets) < len(linked) < sum(map(len, links.values())) / 2
 
 
+def test_a_tight_crowd_is_linked_by_counting_rather_than_in_tiles(spark):
+    crowd = spark.range(20_000).selectExpr(
+        "0 AS region", "id AS set_id", "51L AS size", "1L AS copies", "sequence(1L, 50L) AS shingles"
+    )
+    assert rows_of(metric_join(crowd, Fraction(4, 5)), "root", "n_links") == {(0, 19_999): 20_000}
+
+
 def test_odd_rows_hot_copies_and_exact_thresholds(spark):
     words = [f"t{number}" for number in range(14)]
     texts = {
@@ -75,7 +82,7 @@ def test_odd_rows_hot_copies_and_exact_thresholds(spark):
         **dict.fromkeys(range(100, 140), "one of many copies of this very text"),
     }
     rows = [*texts.items(), (20, "A lesser text under the same id"), (3, texts[3]), (None, texts[3])]
-    sizes = JoinSizes(task_shingles=20_000, hot_count=3)
+    sizes = JoinSizes(task_shingles=20_000, bucket_shingles=20_000, hot_count=3)
     classes = similarity_classes(documents(spark, rows), sizes=sizes)
     assert rows_of(classes.drop("copy_of")) == expected_classes(texts, 5, Fraction(4, 5))
     assert set(rows_of(classes.where("copy_of != doc_id"), "copy_of")) == {-5, 100}
