@@ -9,10 +9,10 @@ from gapatlas.queries import crosssell, dashboard, evidence, locators, marts, ou
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of this package that take a session and an input folder."""
+    """The public functions of this package, each of which takes a session and an input folder."""
     return {
         name: function
         for module in (crosssell, dashboard, evidence, locators, marts, outlets, predictions, quality, revenue)
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if not name.startswith("_") and function.__module__ == module.__name__
     }
