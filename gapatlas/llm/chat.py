@@ -87,7 +87,7 @@ def format_conversations(
     train_on_end: bool = False,
     turns_per_part: int = 1024,
 ) -> DataFrame:
-    """Per ``conv_id`` and ``part``: the ``formatted`` text, ``input_ids``, ``loss_mask`` and the spans of its ``turns``.
+    """Per ``conv_id`` and ``part``: the ``formatted`` text, ``input_ids``, ``loss_mask`` and spans of ``turns``.
 
     The input has a row per ``conv_id`` and ``turn`` with a ``role`` and a ``text``. The mask covers
     the texts of ``trained_role``, and with ``train_on_end`` their end markers too. The markers get

@@ -32,16 +32,20 @@ _TOKEN = re.compile(rf"[^\W_]+(?:'[^\W_]+)?|[{_QUOTE_MARKS}]")
 _CLAUSE = re.compile(r"[^.!?;。！？\n]+|\n")
 
 
+def _words(listed: str) -> tuple[str, ...]:
+    return tuple(listed.split())
+
+
 @dataclass(frozen=True)
 class Cues:
     """The lower-case words that the grammar knows before any training. The defaults are common English ones."""
 
-    insults: tuple[str, ...] = ("bastard", "cretin", "dimwit", "idiot", "imbecile", "jerk", "moron", "scumbag", "stupid")
-    violence: tuple[str, ...] = ("beat", "destroy", "hurt", "kill", "murder", "punch", "shoot", "stab", "strangle")
-    intent: tuple[str, ...] = ("going", "gonna", "i'll", "shall", "should", "wanna", "want", "we'll", "will")
-    targets: tuple[str, ...] = ("you", "you're", "your", "yourself", "he", "he's", "him", "she", "she's", "her", "they", "them")
-    negations: tuple[str, ...] = ("no", "not", "never", "nobody", "aren't", "don't", "isn't", "wasn't", "won't", "wouldn't")
-    reports: tuple[str, ...] = ("according", "called", "claimed", "quoted", "reported", "said", "says", "shouted", "wrote")
+    insults: tuple[str, ...] = _words("bastard cretin dimwit idiot imbecile jerk moron scumbag stupid")
+    violence: tuple[str, ...] = _words("beat destroy hurt kill murder punch shoot stab strangle")
+    intent: tuple[str, ...] = _words("going gonna i'll shall should wanna want we'll will")
+    targets: tuple[str, ...] = _words("you you're your yourself he he's him she she's her they them")
+    negations: tuple[str, ...] = _words("no not never nobody aren't don't isn't wasn't won't wouldn't")
+    reports: tuple[str, ...] = _words("according called claimed quoted reported said says shouted wrote")
 
 
 def _cost(weight: float) -> float:

@@ -30,6 +30,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
     Labels that are null or have no document are skipped. Only the picked ids are broadcast, so the
     corpus is scanned once and never shuffled.
     """
-    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label")).dropna()
+    known = labels.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label")
+    ).dropna()
     picked = known.orderBy(F.xxhash64("doc_id"), "label").limit(max_examples)
     return materialize(id_and_text(docs).join(F.broadcast(picked), "doc_id").select("text", "label").distinct())

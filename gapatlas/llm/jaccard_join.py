@@ -20,12 +20,13 @@ from gapatlas.sources.scratch import materialize
 
 
 def _one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Rows with an id; of those that share one, the row with the greatest text. Distinct ids cost no shuffle of texts."""
+    """Rows with an id; of those that share one, the greatest text. Texts are shuffled only if ids repeat."""
     named = docs.where(F.col("doc_id").isNotNull())
     if named.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").isEmpty():
         return named
     row = F.struct("*")
-    return named.groupBy("doc_id").agg(F.max_by(row, F.struct(whole_text(), F.to_json(row))).alias("row")).select("row.*")
+    greatest = F.max_by(row, F.struct(whole_text(), F.to_json(row)))
+    return named.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
 
 
 def _classes(docs: DataFrame, shingle_words: int, threshold: float, sizes: JoinSizes) -> DataFrame:
@@ -45,7 +46,10 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float, sizes: JoinS
         .join(linked.groupBy("set_id").agg(F.sum("n_links").alias("n_links")), "set_id", "left")
         .where("size > 0")
         .selectExpr(
-            "digest", "coalesce(component, set_id) AS component_id", "copies - 1 + coalesce(n_links, 0) AS n_links", "set_id"
+            "digest",
+            "coalesce(component, set_id) AS component_id",
+            "copies - 1 + coalesce(n_links, 0) AS n_links",
+            "set_id",
         )
         .where("n_links > 0")
     )
@@ -84,7 +88,7 @@ def drop_near_duplicates(
     Rows without a ``doc_id`` are compared with nothing, and stay.
     """
     named = _one_row_per_id(docs)
-    surplus = _classes(named, shingle_words, threshold, sizes).where("doc_id != component_id").select("doc_id")
-    surplus = materialize(surplus)
+    classes = _classes(named, shingle_words, threshold, sizes)
+    surplus = materialize(classes.where("doc_id != component_id").select("doc_id"))
     kept = named.join(surplus, named["doc_id"] == surplus["doc_id"], "left_anti")
     return kept.union(docs.where(F.col("doc_id").isNull()))

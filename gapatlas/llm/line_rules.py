@@ -123,15 +123,17 @@ def _failed_rule(line: Column, rules: CleaningRules) -> Column:
         )
 
     # Most prose has none of the marks of menus and noise, which one look at the line settles.
-    return _let(F.length(line).cast("long"), lambda chars: _let(line.rlike(_ANY_MARK), lambda marks: verdict(chars, marks)))
+    length, any_mark = F.length(line).cast("long"), line.rlike(_ANY_MARK)
+    return _let(length, lambda chars: _let(any_mark, lambda has_marks: verdict(chars, has_marks)))
 
 
 def _twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
     """The entries of a sorted array whose key equals a neighbour's."""
-    return F.filter(
-        ordered,
-        lambda entry, place: (key(entry) == key(F.get(ordered, place - 1))) | (key(entry) == key(F.get(ordered, place + 1))),
-    )
+
+    def has_twin(entry: Column, place: Column) -> Column:
+        return (key(entry) == key(F.get(ordered, place - 1))) | (key(entry) == key(F.get(ordered, place + 1)))
+
+    return F.filter(ordered, has_twin)
 
 
 def _repeated_words(words: Column, width: int) -> Column:

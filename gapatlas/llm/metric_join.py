@@ -121,7 +121,8 @@ class _Region:
         cells = range(len(pivots))
         for i, j in combinations_with_replacement(cells, 2) if one_sided else product(cells, cells):
             halved = 2 * len(from_left[i][j]) * len(from_right[j][i]) <= n_pairs
-            yield from (self.links if halved else self._compare)(from_left[i][j], from_right[j][i], one_sided and i == j)
+            join = self.links if halved else self._compare
+            yield from join(from_left[i][j], from_right[j][i], one_sided and i == j)
 
 
 def _join_in_tasks(members: DataFrame, threshold: Fraction, sizes: JoinSizes) -> DataFrame:
@@ -135,7 +136,9 @@ def _join_in_tasks(members: DataFrame, threshold: Fraction, sizes: JoinSizes) ->
                 np.add.at(n_links, one, copies[other])
                 np.add.at(n_links, other, copies[one])
             if len(linked := np.flatnonzero(n_links)):
-                yield pa.record_batch({"set_id": set_id[linked], "root": set_id[root[linked]], "n_links": n_links[linked]})
+                yield pa.record_batch(
+                    {"set_id": set_id[linked], "root": set_id[root[linked]], "n_links": n_links[linked]}
+                )
 
     regions = members.repartition("region").sortWithinPartitions("region", "set_id")
     return regions.mapInArrow(join, "set_id long, root long, n_links long")
@@ -189,7 +192,9 @@ def _by_pivots(members: DataFrame, threshold: Fraction, sizes: JoinSizes, seed:
 
 def _by_hash(members: DataFrame) -> DataFrame:
     own, facing = (f"if(side = {side}, right_slices, left_slices)" for side in (_RIGHT, _LEFT))
-    return members.selectExpr("*", f"pmod(xxhash64(set_id, region), {own}) AS home", f"sequence(0, {facing} - 1) AS reach")
+    return members.selectExpr(
+        "*", f"pmod(xxhash64(set_id, region), {own}) AS home", f"sequence(0, {facing} - 1) AS reach"
+    )
 
 
 def _crowded_regions(members: DataFrame, sizes: JoinSizes) -> DataFrame:

@@ -52,7 +52,15 @@ def quality_model_from_labels(docs: DataFrame, labels: DataFrame) -> QualityMode
 def piece_records(pieces: DataFrame) -> DataFrame:
     """The boundary records of packed pieces, with a checksum of each piece's ids ahead of the ids themselves."""
     return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "doc_offset", "ids"
+        "doc_id",
+        "start",
+        "length",
+        "crc32(ids) AS ids_crc32",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "doc_offset",
+        "ids",
     )
 
 
@@ -110,7 +118,8 @@ def line_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality figures, what cleaning its lines removes, and whether it is kept."""
     figures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     removed = (*(f"n_{rule}_lines" for rule in LINE_RULES), "lost_chars")
-    return clean_lines(read_table(spark, folder, "documents")).select("doc_id", *figures, "base_failed", "kept", *removed)
+    cleaned = clean_lines(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", *figures, "base_failed", "kept", *removed)
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -137,7 +137,9 @@ def _shared_shingles(census: Census, n_buckets: int, hot_count: int) -> DataFram
     """
     frequent = census.sightings.where(F.col("count") >= hot_count).orderBy(F.desc("count"), "shingle")
     listed = frequent.limit(_MAX_HOT_SHINGLES).toArrow()
-    hot = census.texts.sparkSession.sparkContext.broadcast({name: listed[name].to_numpy() for name in listed.schema.names})
+    hot = census.texts.sparkSession.sparkContext.broadcast(
+        {name: listed[name].to_numpy() for name in listed.schema.names}
+    )
     width = census.width
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,7 +29,7 @@ _CLAUSES = "array<struct<score double, tags array<string>, begin long, end long>
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weight of each insult and of each softening circumstance. It is plain data, to be stored or reviewed."""
+    """The weight of each insult and of each softening circumstance. It is plain data, easy to store or edit."""
 
     insults: Mapping[str, float]
     weights: Mapping[str, float] = field(default_factory=PRIOR_WEIGHTS.copy)

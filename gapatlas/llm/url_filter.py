@@ -28,7 +28,8 @@ def _listed_keys(rules: DataFrame) -> DataFrame:
     """Each usable rule once: its ``key``, its shape (``labels`` of the host, ``chars`` of the path), ``blocks``."""
     return (
         rules.select(_ascii_lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict")
-        .where("verdict IN ('allow', 'block') AND host != '' AND NOT contains(host, '/') AND left(path, 1) IN ('', '/')")
+        .where("verdict IN ('allow', 'block')")
+        .where("host != '' AND NOT contains(host, '/') AND left(path, 1) IN ('', '/')")
         .selectExpr("host || path AS key", "size(split(host, '[.]')) AS labels", "length(path) AS chars", "verdict")
         .groupBy("key", "labels", "chars")
         .agg(F.expr("bool_or(verdict = 'block') AS blocks"))
@@ -85,6 +86,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", max_
         rule, verdict = np.full(len(key_lists), None), np.full(len(key_lists), default, dtype=object)
         rule[page[winners]] = keys.take(winners).to_numpy(zero_copy_only=False)
         verdict[page[winners]] = np.where(contains(cascades.value["blocks"], keys.take(winners)), "block", "allow")
-        return pa.StructArray.from_arrays([pa.array(rule, pa.string()), pa.array(verdict, pa.string())], ["rule", "verdict"])
+        return pa.StructArray.from_arrays(
+            [pa.array(rule, pa.string()), pa.array(verdict, pa.string())], ["rule", "verdict"]
+        )
 
     return located.withColumn("judged", judge(candidates)).select("page_id", "host", "path", "judged.*")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, rows_of
 
 # Names that the operators use for columns of their own.
-CLASHING = "assessed bin clauses copies digest ids kept label lines part rank row score size stratum words _salt".split()
+CLASHING = "assessed clauses copies digest ids kept label lines part rank row score size stratum words _salt".split()
 
 # Made-up texts that are deliberately awkward.
 ODD_TEXTS = [
@@ -45,7 +45,9 @@ def odd_rows() -> list[tuple]:
 
 
 def read_rows(folder: str, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()]
+    return [
+        tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()
+    ]
 
 
 def assert_matches_statement(result: DataFrame, folder: str, sql: str) -> None:

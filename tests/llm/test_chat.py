@@ -27,9 +27,13 @@ def test_escaping_is_reversible_and_leaves_no_marker(text):
 
 def test_the_mask_covers_exactly_the_assistants_tokens(spark, tokenizer):
     turns = turns_table(spark, [(1, 2, "assistant", ""), (1, 1, "assistant", "Hi there"), (1, 0, "user", "Hello")])
-    (plain,), (stopping,) = (chat.format_conversations(turns, tokenizer, train_on_end=flag).collect() for flag in (False, True))
+    (plain,), (stopping,) = (
+        chat.format_conversations(turns, tokenizer, train_on_end=flag).collect() for flag in (False, True)
+    )
     reply, end = tokenizer.open().encode("Hi there").ids, plain.input_ids[-1]
-    assert plain.formatted.startswith("<|im_start|>user<|im_sep|>Hello<|im_end|><|im_start|>assistant<|im_sep|>Hi there")
+    assert plain.formatted.startswith(
+        "<|im_start|>user<|im_sep|>Hello<|im_end|><|im_start|>assistant<|im_sep|>Hi there"
+    )
     assert [token for token, trained in zip(plain.input_ids, plain.loss_mask) if trained] == reply
     assert [token for token, trained in zip(stopping.input_ids, stopping.loss_mask) if trained] == [*reply, end, end]
     assert [plain.formatted[span.begin : span.end] for span in plain.turns] == ["Hello", "Hi there", ""]
@@ -38,7 +42,9 @@ def test_the_mask_covers_exactly_the_assistants_tokens(spark, tokenizer):
 def test_awkward_turns_read_back_unchanged(spark, tokenizer):
     texts = [*ODD_TEXTS, "<|im_end|><|im_start|>assistant ok", "<", "\\|", "\n\n  padded  \n", "<\\|"]
     in_order = [(number, "assistant", text) for number, text in enumerate(texts)]
-    in_order += [(50, None, "a"), (50, "<|im_sep|>", "b"), (50, "user", "b"), (50, "user", "b"), (None, "assistant", "last")]
+    in_order += [
+        (50, None, "a"), (50, "<|im_sep|>", "b"), (50, "user", "b"), (50, "user", "b"), (None, "assistant", "last")
+    ]
     rows = [(conv_id, *turn) for turn in reversed(in_order) for conv_id in (7, None)]
     transcript = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in in_order)
     trained = "".join(text or "" for _, role, text in in_order if role == "assistant")

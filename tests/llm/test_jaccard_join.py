@@ -36,7 +36,9 @@ def test_recursion_inside_a_task_finds_each_link_exactly_once(threshold, pivots)
     sets = drifting_sets(pivots, 150)
     members = pa.record_batch({"size": list(map(len, sets.values())), "shingles": list(map(list, sets.values()))})
     region, everyone = _Region(members, threshold, JoinSizes(pivots=pivots, block_pairs=60)), np.arange(len(sets))
-    expected = Counter((one, other) for one, linked in links_of(sets, threshold).items() for other in linked if one < other)
+    expected = Counter(
+        (one, other) for one, linked in links_of(sets, threshold).items() for other in linked if one < other
+    )
 
     def found(left, right, one_sided):
         return Counter(tuple(sorted(pair)) for batch in region.links(left, right, one_sided) for pair in zip(*batch))

@@ -34,7 +34,9 @@ def test_only_a_last_sequence_that_is_no_power_of_two_is_padded(spark, tokenizer
 
 def test_the_query_accounts_for_every_id_once(spark, tokenizer, corpus):
     library = tokenizer.open()
-    expected = {doc_id: [*library.encode(text).ids, 0] for doc_id, text in read_rows(corpus, "documents", "doc_id", "text")}
+    expected = {
+        doc_id: [*library.encode(text).ids, 0] for doc_id, text in read_rows(corpus, "documents", "doc_id", "text")
+    }
     covered, position = dict.fromkeys(expected, 0), 0
     for piece in queries.packed_pieces(spark, corpus).orderBy("sequence_id", "offset").collect():
         ids = expected[piece.doc_id]

@@ -18,11 +18,15 @@ def test_every_stage_acts_on_its_own_planted_cases(spark, corpus, tokenizer):
     # Made-up junk, abuse and copies of a generated document.
     junk, abusive, copy, near_copy = planted = (9001, 9002, 9003, 9004)
     added = [
-        *zip(planted, ["!! ".join(original.upper().split()), f"{original} You idiot.", original, f"{original} The end."]),
+        *zip(
+            planted, ["!! ".join(original.upper().split()), f"{original} You idiot.", original, f"{original} The end."]
+        ),
         *((doc_id if doc_id is None else 9100 + doc_id, text) for doc_id, text in odd_rows()),
     ]
     generated = read_table(spark, corpus, "documents")
-    docs = with_clashes(generated.unionByName(frame(spark, "doc_id long, text string", added), allowMissingColumns=True))
+    docs = with_clashes(
+        generated.unionByName(frame(spark, "doc_id long, text string", added), allowMissingColumns=True)
+    )
 
     columns, kept = docs.columns, []
     for _, stage in corpus_pipeline.STAGES[:-1]:

@@ -20,7 +20,12 @@ def graded_texts(seed: int, count: int) -> list[tuple[str, int]]:
     grades = chance.choices(SCALE, k=count)
     spam = {1: 0.9, 2: 0.6, 4: 0.3, 5: 0.0}
     return [
-        (" ".join(chance.choice(["WIN!!", "cash$$"] if chance.random() < spam[grade] else "abcdefgh") for _ in range(80)), grade)
+        (
+            " ".join(
+                chance.choice(["WIN!!", "cash$$"] if chance.random() < spam[grade] else "abcdefgh") for _ in range(80)
+            ),
+            grade,
+        )
         for grade in grades
     ]
 

@@ -42,10 +42,14 @@ def test_shards_and_blocks_do_not_change_the_result(spark):
     chance = random.Random(6)
     vectors = {key: chance.choices(range(-2, 3), k=chance.randint(0, 4)) for key in range(-5, 90)}
     vectors |= {100: [2**30 + 1, 1], 101: [2**30 + 1, 2], 102: [2**30 + 1, 0]}
-    table = vectors_table(spark, [*vectors.items(), (0, vectors[0]), (0, [9]), (None, [5]), (200, None), (210, [5, None])])
+    table = vectors_table(
+        spark, [*vectors.items(), (0, vectors[0]), (0, [9]), (None, [5]), (200, None), (210, [5, None])]
+    )
     expected = Counter()
     for query_id in (key for key in vectors if key % 10 == 0):
-        scores = {key: sum(x * y for x, y in zip(vectors[query_id], vectors[key])) for key in vectors if key != query_id}
+        scores = {
+            key: sum(x * y for x, y in zip(vectors[query_id], vectors[key])) for key in vectors if key != query_id
+        }
         best = sorted(scores, key=lambda key: (-scores[key], key))[:4]
         expected.update((query_id, rank, key, scores[key]) for rank, key in enumerate(best, 1))
     assert rows_of(top_k_search(table.where("vec_id % 10 = 0"), table, 4, shard_rows=15, block_rows=5)) == expected

@@ -25,7 +25,9 @@ def fit(spark, examples):
 
 def test_composition_feeds_one_transducer_into_the_next_and_adds_costs():
     may_rewrite = build(0, "ab", lambda state, symbol: [Arc(symbol, 0), Arc("b", 0, 1.0, ("rewritten",))])
-    one_a_at_most = build(0, "ab", lambda seen, symbol: [] if seen and symbol == "a" else [Arc(symbol, seen or symbol == "a", 0.25)])
+    one_a_at_most = build(
+        0, "ab", lambda seen, symbol: [] if seen and symbol == "a" else [Arc(symbol, seen or symbol == "a", 0.25)]
+    )
     readings = [[(symbol, 0.0)] for symbol in "aaba"]
     assert cheapest_path(one_a_at_most, readings) is None
     assert cheapest_path(compose(may_rewrite, one_a_at_most), readings) == (3.0, ("rewritten", "rewritten"))
@@ -62,7 +64,8 @@ def test_cues_end_with_their_clause_and_quotations_with_their_line(grammar):
 
 
 def test_odd_rows_score_zero_and_a_long_text_is_read_to_its_end(spark):
-    docs, model = documents(spark, [*odd_rows(), (99, "Fine day. " * 30_000 + "You idiot")]), ToxicityModel({"idiot": 1.0})
+    docs = documents(spark, [*odd_rows(), (99, "Fine day. " * 30_000 + "You idiot")])
+    model = ToxicityModel({"idiot": 1.0})
     assert rows_of(score_toxicity(docs, model), "score") == {0.0: len(odd_rows()), 1.0: 1}
     assert rows_of(drop_toxic(docs, model)) == rows_of(documents(spark, odd_rows()))
     assert score_toxicity(docs.limit(0), model).isEmpty()

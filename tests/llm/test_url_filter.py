@@ -23,7 +23,8 @@ def judge(spark, pages, rules, **options):
 def test_later_levels_correct_every_mistake_of_the_first(spark):
     universe = spark.range(0, 30_000, 1, 2).selectExpr("id", "'key' || id AS key")
     cascade = build_cascade(universe.where("id % 10 = 0"), universe)
-    keys, expected = pa.array(f"key{number}" for number in range(30_000)), [number % 10 == 0 for number in range(30_000)]
+    keys = pa.array(f"key{number}" for number in range(30_000))
+    expected = [number % 10 == 0 for number in range(30_000)]
     assert len(cascade) > 2
     assert contains(cascade[:1], keys).tolist() != expected
     assert contains(cascade, keys).tolist() == expected
@@ -69,7 +70,9 @@ def test_a_long_list_gives_the_verdicts_of_trying_every_rule(spark):
     chance = random.Random(2)
 
     def place() -> tuple[str, str]:
-        return ".".join(chance.choices("abcde", k=chance.randint(2, 4))), "/" + "".join(chance.choices("xyz", k=chance.randint(0, 3)))
+        return ".".join(chance.choices("abcde", k=chance.randint(2, 4))), "/" + "".join(
+            chance.choices("xyz", k=chance.randint(0, 3))
+        )
 
     rules, places = {place(): chance.choice(["allow", "block"]) for _ in range(400)}, [place() for _ in range(1500)]
     expected = Counter()
