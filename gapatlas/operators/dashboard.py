@@ -222,10 +222,15 @@ def views_table(spark: SparkSession, views: Iterable[View]) -> DataFrame:
 def single_choice_views(domains: DataFrame) -> DataFrame:
     """Every view that picks at most one merchant, region and gap kind, given the ``filter_domains``."""
     views = domains.agg(
-        *(F.expr(f"collect_list(if(dimension = '{name}', value, NULL)) AS chosen_{name}s") for name in ("merchant", "region"))
+        *(
+            F.expr(f"collect_list(if(dimension = '{name}', value, NULL)) AS chosen_{name}s")
+            for name in ("merchant", "region")
+        )
     ).withColumn("chosen_kinds", F.lit(list(GAP_KINDS)))
     for choices in views.columns:
-        views = views.withColumn(choices, F.expr(f"explode(array_append(transform({choices}, one -> array(one)), array()))"))
+        views = views.withColumn(
+            choices, F.expr(f"explode(array_append(transform({choices}, one -> array(one)), array()))")
+        )
     views = views.withColumn("warm_only", F.explode(F.lit([False, True])))
     return views.withColumn("capture_pct", F.explode(F.lit(list(CAPTURE_SCENARIOS))))
 
@@ -272,7 +277,8 @@ def answer_views(coverage: DataFrame, whitespace: DataFrame, leads: DataFrame, v
         .withColumn("scope", F.expr("struct(merchant, region, place = 0 AS is_worldwide)"))
     )
     value = f"decode(capture_pct, {', '.join(f'{percent}, {name}' for percent, name in CAPTURE_SCENARIOS.items())})"
-    is_of_kind, is_shown = "size(chosen_kinds) = 0 OR array_contains(chosen_kinds, gap_kind)", "is_warm OR NOT warm_only"
+    is_of_kind = "size(chosen_kinds) = 0 OR array_contains(chosen_kinds, gap_kind)"
+    is_shown = "is_warm OR NOT warm_only"
     figures = {
         **{name: name for name in ("merchants", "served_stores", "unserved_countries")},
         "gap_value": value,

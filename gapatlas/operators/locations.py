@@ -50,7 +50,9 @@ def _score_tile(tile: pa.Table) -> pa.Table:
 def _best_in_bands(probes: DataFrame, served: DataFrame) -> DataFrame:
     """Each probe's winner in its ``band``. A band meets the market's probes in ``tile_rows`` separate tiles."""
     tile = [*MARKET, "band", "tile_row"]
-    asking = probes.selectExpr(*MARKET, "band", "pmod(xxhash64(name), tile_rows) AS tile_row", "true AS is_probe", "name")
+    asking = probes.selectExpr(
+        *MARKET, "band", "pmod(xxhash64(name), tile_rows) AS tile_row", "true AS is_probe", "name"
+    )
     offered = served.selectExpr(
         *MARKET, "band", "explode(sequence(0, tile_rows - 1)) AS tile_row", "false AS is_probe", "name", *_OUTLET
     )

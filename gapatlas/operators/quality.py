@@ -124,7 +124,9 @@ def seed_test_results(seed: DataFrame, tests: Sequence[tuple[str, str]]) -> Data
     return (
         union_all([values, seed.sparkSession.range(0, 1, 1, 1).select(listed).toDF("column_name", "test")])
         .groupBy("column_name", "test")
-        .agg(F.expr("coalesce(sum(occurrences), 0) AS rows_tested"), F.expr(f"coalesce(sum({failures}), 0) AS failures"))
+        .agg(
+            F.expr("coalesce(sum(occurrences), 0) AS rows_tested"), F.expr(f"coalesce(sum({failures}), 0) AS failures")
+        )
         .withColumn("status", F.expr("if(failures = 0, 'PASS', 'FAIL')"))
     )
 

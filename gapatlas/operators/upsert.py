@@ -93,7 +93,7 @@ def upsert(base: DataFrame, candidates: DataFrame, kind: EvidenceKind) -> DataFr
 
 
 def upsert_changes(base: DataFrame, candidates: DataFrame, kind: EvidenceKind) -> DataFrame:
-    """The rows that ``upsert`` adds or alters, for review: each ``change`` with the row ``before`` and ``after``."""
+    """The rows that ``upsert`` adds or alters: each ``change`` with the row ``before`` and ``after``."""
     current = stamped_base(base, kind).where("_slot IS NULL")
     merged = newest_values(current.unionByName(stamped_candidates(candidates, base, kind)), base.columns)
     row = f"struct({', '.join(f'{column}.value AS {column}' for column in base.columns)})"

@@ -118,7 +118,8 @@ def pending_seeds(inputs: Inputs) -> dict[str, DataFrame]:
     """Each evidence table, as text, as a refresh would leave it. Nothing is stored."""
     accepted, bases = _accepted(inputs), {kind: inputs.as_stored(kind.name) for kind in EVIDENCE_KINDS.values()}
     return {
-        kind.name: upsert.upsert(base, upsert.candidates_for(accepted, base, kind), kind) for kind, base in bases.items()
+        kind.name: upsert.upsert(base, upsert.candidates_for(accepted, base, kind), kind)
+        for kind, base in bases.items()
     }
 
 

@@ -94,7 +94,9 @@ class TrialMarts:
         return StoredMarts(self._models.warehouse)
 
 
-def open_marts(spark: SparkSession, data_dir: str, warehouse_dir: str | None, settings: Settings) -> StoredMarts | TrialMarts:
+def open_marts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, settings: Settings
+) -> StoredMarts | TrialMarts:
     """The marts stored in ``warehouse_dir``, in which case no input is read; else those that the inputs would give."""
     if warehouse_dir:
         return StoredMarts(Warehouse(spark, warehouse_dir))

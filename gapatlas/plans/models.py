@@ -63,7 +63,7 @@ class Models:
 
     @property
     def run_time(self) -> datetime:
-        """The time of this run. A lasting warehouse needs a real one, because a run replaces an earlier one of its time."""
+        """The time of this run. A lasting warehouse needs a real one: a run replaces any other of its time."""
         if self.settings.run_time is None and not self.warehouse.is_scratch:
             raise GapAtlasError(f"A run that stores its results in {self.warehouse.folder} needs a run time.")
         return self.settings.run_time or TRIAL_RUN_TIME

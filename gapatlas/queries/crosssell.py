@@ -79,7 +79,7 @@ def product_rationale(spark: SparkSession, data_dir: str, settings: Settings = D
 def billing_reconciliation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Payments against booked revenue by month. Outlets that traded without a bill are published as ``unbilled_outlets``."""
+    """Payments against booked revenue by month. Trade without a bill is published as ``unbilled_outlets``."""
     models = Models.over(spark, data_dir, output_dir, settings)
     volumes, revenue = models.inputs["payment_volumes"], models.inputs["outlet_revenue"]
     trading = materialize(

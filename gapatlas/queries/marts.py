@@ -69,7 +69,7 @@ def coverage_snapshot(
 def capture_backtest(
     spark: SparkSession, data_dir: str, baseline_time: datetime = PAST_RUNS[0], settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The gaps that a build at ``baseline_time`` saw, against the stores and revenue won since. Nothing is published."""
+    """The gaps that a build at ``baseline_time`` saw, against the stores and revenue won since."""
     now = Models.over(spark, data_dir, settings=settings)
     was_loaded = F.col("loaded_at") < instant(baseline_time)
     seen = {name: now.inputs[name].where(was_loaded) for name in ("outlets", "outlet_revenue")}

@@ -82,7 +82,10 @@ def check_join_rate(spark: SparkSession, data_dir: str, min_percent: float = 99)
 
 
 def check_seeds(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tests: seed_checks.SeedTests = seed_checks.SEED_TESTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tests: seed_checks.SeedTests = seed_checks.SEED_TESTS,
 ) -> DataFrame:
     """Required cells and unique keys of the seeds, now and after the pending refresh: a row per test, passed or not.
 

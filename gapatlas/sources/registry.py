@@ -7,7 +7,9 @@ from pyspark.sql.types import StructType
 from gapatlas.errors import QualityError
 from gapatlas.sources.seeds import read_seed
 
-REGISTRY_COLUMNS = "source_id string, acquisition_tier string, enabled boolean, licence_required string, approval_ref string"
+REGISTRY_COLUMNS = (
+    "source_id string, acquisition_tier string, enabled boolean, licence_required string, approval_ref string"
+)
 
 # Ways of acquiring data, from public filings (A) to scraping by a vendor (E).
 ACQUISITION_TIERS = ("A", "B", "C", "D", "E")

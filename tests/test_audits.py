@@ -92,8 +92,12 @@ def test_a_vetoed_outlet_is_lost_only_if_no_other_pool_keeps_it(spark, ledger):
 
 
 def test_brand_only_tagging_knows_no_vetoes_and_no_other_names(spark, ledger):
-    assert rows_of(outlets.pattern_tagging(spark, ledger), "uid", "merchant") == {("own", "Acme"): 3, ("valet", "Acme"): 1}
-    assert set(rows_of(outlets.matcher_comparison(spark, ledger))) == {("Acme", 1, 1, 1, 3, 4, 16), ("Bolt", 0, 3, 0, 0, 4, 0)}
+    assert rows_of(outlets.pattern_tagging(spark, ledger), "uid", "merchant") == {
+        ("own", "Acme"): 3, ("valet", "Acme"): 1
+    }
+    assert set(rows_of(outlets.matcher_comparison(spark, ledger))) == {
+        ("Acme", 1, 1, 1, 3, 4, 16), ("Bolt", 0, 3, 0, 0, 4, 0)
+    }
 
 
 def test_repeated_rules_count_once_and_idle_ones_show(spark, ledger):
@@ -128,7 +132,9 @@ def test_relationship_flags_are_held_against_active_outlets(spark, tmp_path):
         outlet("4", "Acme", account_name=""),
     ]
     folder = write_inputs(tmp_path, **{**SMALL_WORLD, "outlets": held, "franchisees": [row[0] for row in listed]})
-    found = rows_of(marts.relationship_audit(spark, folder), "entry_id", "outlets_in_market", "outlets_anywhere", "finding")
+    found = rows_of(
+        marts.relationship_audit(spark, folder), "entry_id", "outlets_in_market", "outlets_anywhere", "finding"
+    )
     assert sorted(found) == [(row["entry_id"], *rest) for row, *rest in listed]
 
 
@@ -160,7 +166,10 @@ def test_the_backlog_lists_each_reason_and_a_refresh_previews_each_change(spark,
 
 
 def test_accounts_are_chained_by_terminals_and_by_domains_that_are_not_blank(spark, tmp_path):
-    held = [outlet(uid, None, account_id=account) for uid, account in (("1", "b"), ("1", "c"), ("2", "c"), (None, "d"), (None, "e"))]
+    held = [
+        outlet(uid, None, account_id=account)
+        for uid, account in (("1", "b"), ("1", "c"), ("2", "c"), (None, "d"), (None, "e"))
+    ]
     domains = {"a": " X.example", "b": "x.EXAMPLE ", "d": " ", "e": ""}
     accounts = [{"account_id": account, "website_domain": domain} for account, domain in domains.items()]
     found = rows_of(crosssell.account_groups(spark, write_inputs(tmp_path, outlets=held, crm_accounts=accounts)))
@@ -203,12 +212,16 @@ def test_the_backtest_sets_net_wins_against_the_gap_of_the_time(spark, tmp_path)
 def test_seed_tests_count_blank_cells_and_repeated_keys_and_keep_the_rows(spark, tmp_path):
     seeds = {
         **SMALL_WORLD,
-        "country_units": [units(1, "Acme", "Norland", None, source_url=" "), units(2, "Acme", "Isla", 1, source_url="")],
+        "country_units": [
+            units(1, "Acme", "Norland", None, source_url=" "), units(2, "Acme", "Isla", 1, source_url="")
+        ],
         "country_regions": [REGIONS[0]] * 3,
         "franchisees": [],
     }
     proposed = [candidate(1, "country_units", country="Norland", external_units="3", source_tier="A")]
-    results = quality.check_seeds(spark, write_inputs(tmp_path, **seeds, evidence_candidates=proposed), tmp_path / "out")
+    results = quality.check_seeds(
+        spark, write_inputs(tmp_path, **seeds, evidence_candidates=proposed), tmp_path / "out"
+    )
     found = rows_of(results)
     assert found.total() == 31
     assert {row[:-1] for row in found if row[-1] == "FAIL"} == {
@@ -228,7 +241,9 @@ def test_the_registry_seed_is_the_gate_that_its_audit_reports_on(spark, tmp_path
         units(3, "Acme", "Sudia", 7, source_id=None, granularity="region"),
     ]
     proposed = [candidate(1, "country_units", source_id="hearsay"), candidate(2, "franchisees", source_id="unseen")]
-    tables = {"country_units": counts, "evidence_candidates": proposed, "locator_pages": [fetch(1, "", source_id="places")]}
+    tables = {
+        "country_units": counts, "evidence_candidates": proposed, "locator_pages": [fetch(1, "", source_id="places")]
+    }
     (tmp_path / "source_registry.csv").write_text(f"{REGISTRY_HEADER}places,E,true,none,ok\nfilings,A,false,,\n")
     assert set(rows_of(evidence.source_licence_audit(spark, write_inputs(tmp_path, **{**SMALL_WORLD, **tables})))) == {
         ("places", "E", True, "none", "ok", "ADMITTED", 1, 5, 0, 0, 1),
@@ -248,12 +263,16 @@ def test_a_doubtful_registry_is_refused(spark, tmp_path, rows):
 def test_a_refresh_from_files_reports_each_batch_and_writes_seeds_and_changes(spark, tmp_path):
     folder = write_inputs(tmp_path, **{**SMALL_WORLD, "brand_totals": [totals("Acme", 20, 2)]})
     header = "candidate_id,batch_id,kind,merchant,unit_type,source_url,as_of_period,source_tier"
-    rows = ["5,1,brand_totals,Acme,shops", "4,4,brand_totals,Bolt,", "3,3,brand_totals,Bolt,", "1,1,brand_totals,Acme,shops"]
+    rows = [
+        "5,1,brand_totals,Acme,shops", "4,4,brand_totals,Bolt,", "3,3,brand_totals,Bolt,", "1,1,brand_totals,Acme,shops"
+    ]
     inbox = tmp_path / "candidates"
     inbox.mkdir()
 
     def submit(name: str, columns: str, lines: list[str], extra: str = "") -> None:
-        (inbox / name).write_text("\n".join([columns, *(f"{line},https://ir.acme.example/report,2026,A{extra}" for line in lines)]))
+        (inbox / name).write_text(
+            "\n".join([columns, *(f"{line},https://ir.acme.example/report,2026,A{extra}" for line in lines)])
+        )
 
     submit("other.csv", header, ["2,3,rumours,Acme,"])
     submit("totals.csv", f"{header},country", rows, ",Isla")
@@ -272,4 +291,6 @@ def test_a_refresh_from_files_reports_each_batch_and_writes_seeds_and_changes(sp
     assert set(rows_of(changes)) == {("UPDATED", "Acme", "shops"), ("ADDED", None, None)}
     assert Inputs(spark, folder)["brand_totals"].count() == 2
     parts = sorted(Path(warehouse.location("brand_totals_csv")).glob("*.csv"))
-    assert [row["merchant"] for part in parts for row in csv.DictReader(part.read_text().splitlines())] == ["Acme", "Bolt"]
+    assert [row["merchant"] for part in parts for row in csv.DictReader(part.read_text().splitlines())] == [
+        "Acme", "Bolt"
+    ]

@@ -126,7 +126,8 @@ def test_an_outage_closes_no_store(spark):
 def test_the_model_reads_every_store_of_a_long_page(spark):
     stores = [(f"A&B {number}", f"Unit 2, {number} Quay", "Oslé", "Norland") for number in range(9_000)]
     items = "".join(f"<li><b>{name.replace('&', '&amp;')}</b><br>{', '.join(place)}</li>\n" for name, *place in stores)
-    body = f"<html><head><style>a | b, c, d</style><!-- <p>e | f, g, h</p> --></head><body><ul>{items}</ul></body></html>"
+    head = "<head><style>a | b, c, d</style><!-- <p>e | f, g, h</p> --></head>"
+    body = f"<html>{head}<body><ul>{items}</ul></body></html>"
     pages = [
         fetch(1, body, scrape_method="HTML"),
         fetch(2, None, url=None),

@@ -31,7 +31,9 @@ def shop(tmp_path_factory):
     return write_inputs(
         tmp_path_factory.mktemp("payments"),
         country_regions=REGIONS,
-        brand_rules=[rule("Acme", "%acme%"), rule("Inn", "%inn%", vertical="Hospitality"), rule("Odd", "%odd%", vertical="X")],
+        brand_rules=[
+            rule("Acme", "%acme%"), rule("Inn", "%inn%", vertical="Hospitality"), rule("Odd", "%odd%", vertical="X")
+        ],
         outlets=[
             *[outlet("a1", "Acme", account_id="A", account_vertical="Shops")] * 2,
             outlet("a2", "Acme", "Sudia", account_id="B", customer_name="closed"),
@@ -62,17 +64,28 @@ def shop(tmp_path_factory):
             earning("i1", "2025-07", 4, None),
         ],
         store_master=[
-            *({"feed": "gateway", "store_ref": ref, "is_dcc": flag} for ref, flag in (("a1", True), ("a1", False), ("o1", True))),
-            *({"feed": "taxfree", "store_ref": ref} for ref in ("a1-TRS", "-TRSo1-TRS", "a1-trs", "a1-T-TRSRS", "x1", None)),
+            *(
+                {"feed": "gateway", "store_ref": ref, "is_dcc": flag}
+                for ref, flag in (("a1", True), ("a1", False), ("o1", True))
+            ),
+            *(
+                {"feed": "taxfree", "store_ref": ref}
+                for ref in ("a1-TRS", "-TRSo1-TRS", "a1-trs", "a1-T-TRSRS", "x1", None)
+            ),
         ],
         crm_accounts=[
             {"account_id": "A", "website_origin": "", "opportunities": [{"opportunity_id": "1", "is_closed": True}]},
             {"account_id": "B", "opportunities": [None]},
-            {"account_id": "C", "opportunities": [{"opportunity_id": "2"}, {"opportunity_id": "3", "is_closed": False}]},
+            {
+                "account_id": "C",
+                "opportunities": [{"opportunity_id": "2"}, {"opportunity_id": "3", "is_closed": False}],
+            },
             {"account_id": "D", "website": "prospect.example"},
         ],
         locator_pages=[
-            fetch(1, [{"country": "Norland", "city": "Far"}, {"country": "Terra"}, {"city": "Nowhere"}], source_tier="B")
+            fetch(
+                1, [{"country": "Norland", "city": "Far"}, {"country": "Terra"}, {"city": "Nowhere"}], source_tier="B"
+            )
         ],
     )
 
@@ -110,7 +123,8 @@ def test_a_zero_is_a_bill_but_a_missing_amount_is_not(spark, shop, tmp_path):
 
 def test_every_record_and_listing_carries_the_locations_whole_volume(spark, shop):
     estate = crosssell.internal_estate(spark, shop)
-    assert rows_of(estate, "location_no", "location_is_dcc", "gateway_volume", "txn_count", "first_seen", "is_active") == {
+    columns = ("location_no", "location_is_dcc", "gateway_volume", "txn_count", "first_seen", "is_active")
+    assert rows_of(estate, *columns) == {
         ("a1", True, 125, 4, JULY, True): 2,
         ("a1", False, 125, 4, JULY, True): 2,
         ("a2", None, 0, 1, JUNE, True): 1,
@@ -141,7 +155,9 @@ def test_crm_lists(spark, shop):
 
 
 def test_closed_outlets_show_presence_and_unmapped_systems_do_not(spark, shop):
-    assert set(rows_of(crosssell.product_presence(spark, shop))) == {("Acme", "Gateway", 3, 3), ("Inn", "Acquiring", 1, 1)}
+    assert set(rows_of(crosssell.product_presence(spark, shop))) == {
+        ("Acme", "Gateway", 3, 3), ("Inn", "Acquiring", 1, 1)
+    }
 
 
 def test_each_product_comes_with_its_reason(spark, shop):
@@ -175,7 +191,10 @@ def test_opportunity_sizes_begin_exactly_at_their_volumes(spark):
     merchants = frame(spark, "merchant string", zip(sizes))
     gaps = merchants.selectExpr("merchant", "'Retail' AS vertical", "'DCC' AS product_family", "true AS is_gap")
     totals = merchants.selectExpr(
-        "merchant", "CAST(merchant AS decimal(38,2)) AS gateway_volume", "0 AS refund_country_count", "0 AS total_country_count"
+        "merchant",
+        "CAST(merchant AS decimal(38,2)) AS gateway_volume",
+        "0 AS refund_country_count",
+        "0 AS total_country_count",
     )
     assert set(rows_of(products.eligible_crosssell(gaps, totals), "merchant", "opportunity_size")) == set(sizes.items())
 

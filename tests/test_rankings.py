@@ -22,8 +22,13 @@ def whitespace(spark):
         ("Acme", "D", "EAST", "WIN_BACK", 0, 12, 0),
         ("Uncovered", "A", "NORTH", "NEW_COUNTRY", 5, 0, 500),
     ]
-    columns = "merchant string, country string, region string, gap_kind string, gap_units long, former_stores long, value_25pct long"
-    return frame(spark, columns, rows).selectExpr("*", "4 * value_25pct AS value_full", "value_25pct * 2 div 5 AS value_10pct")
+    columns = (
+        "merchant string, country string, region string, gap_kind string, gap_units long, former_stores long,"
+        " value_25pct long"
+    )
+    return frame(spark, columns, rows).selectExpr(
+        "*", "4 * value_25pct AS value_full", "value_25pct * 2 div 5 AS value_10pct"
+    )
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +51,9 @@ def leads(spark):
 
 def test_gap_totals_skip_closed_gaps_but_win_backs_do_not(whitespace):
     assert set(rows_of(briefings.gap_totals(whitespace))) == {("Acme", 3, 50, 200), ("Uncovered", 1, 500, 2000)}
-    assert rows_of(briefings.winback_countries(whitespace)) == {("Acme", "D (12 former terminals); B (3 former terminals)"): 1}
+    assert rows_of(briefings.winback_countries(whitespace)) == {
+        ("Acme", "D (12 former terminals); B (3 former terminals)"): 1
+    }
 
 
 def test_briefing_lines_follow_the_ranking(whitespace, leads):

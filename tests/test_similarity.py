@@ -96,10 +96,16 @@ def test_names_too_long_to_win_are_not_scored(spark, scored_names):
 
 
 def test_gaps_score_only_markets_where_an_outlet_without_an_id_could_win(spark, scored_names):
-    outlets = [outlet("1", "Acme", city="safe"), outlet("2", "Acme", "Sudia", city="known"), outlet(None, "Acme", "Sudia", city="ghost")]
+    outlets = [
+        outlet("1", "Acme", city="safe"),
+        outlet("2", "Acme", "Sudia", city="known"),
+        outlet(None, "Acme", "Sudia", city="ghost"),
+    ]
     places = [("Norland", "far"), ("Sudia", "knowns"), ("Sudia", "ghosts"), ("Isla", "any")]
     page = fetch(1, [{"country": country, "city": city} for country, city in places])
-    models = models_of(spark, brand_rules=[rule("Acme", "acme%")], outlets=outlets, locator_pages=[page], store_master=[])
+    models = models_of(
+        spark, brand_rules=[rule("Acme", "acme%")], outlets=outlets, locator_pages=[page], store_master=[]
+    )
     assert set(rows_of(models.location_gaps, "city", "served_locations_in_country", "gap_type")) == {
         ("ghosts", 2, "NEW_LOCATION_IN_KNOWN_COUNTRY"),
         ("any", 0, "NEW_COUNTRY"),
