@@ -6,7 +6,7 @@ from functools import cache
 
 import pytest
 
-from gapatlas.operators import matching, sizing
+from gapatlas.operators import matching
 from gapatlas.operators.countries import Countries
 from tests.samples import REGIONS, outlet, rule
 from tests.support import frame, models_of, rows_of, table
@@ -73,11 +73,9 @@ def hits(text, country, mode, pattern, scope) -> bool:
     )
 
 
-@pytest.mark.parametrize("rules_fit_in_memory", [True, False])
-def test_indexed_matching_equals_trying_every_rule(spark, configure, monkeypatch, rules_fit_in_memory):
-    if not rules_fit_in_memory:
-        configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-        monkeypatch.setattr(matching, "broadcast_if_small", lambda rules: sizing.broadcast_if_small(rules, 0))
+@pytest.mark.parametrize("chunk_bytes", [2**23, 2**13])
+def test_indexed_matching_equals_trying_every_rule(spark, configure, chunk_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     chance = random.Random(7)
     pieces = ["a", "a", "ab", "aab", "1", " ", "| ", "é", "𝔘", ".", "\\", "%", "_", "\n", "[", "$"]
 
@@ -96,6 +94,7 @@ def test_indexed_matching_equals_trying_every_rule(spark, configure, monkeypatch
     found = matching.rule_hits(
         frame(spark, "match_text string, country string", records),
         frame(spark, "match_mode string, pattern string, country_scope string", rules),
+        chunk_bytes,
     )
     expected = Counter(record + one for record in records for one in rules if hits(*record, *one))
     assert len(expected) > 500
