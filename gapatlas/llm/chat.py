@@ -26,11 +26,15 @@ from pyspark.sql.types import StructType
 
 from gapatlas.errors import GapAtlasError
 from gapatlas.llm.tokenizer import TokenizerFile
+from gapatlas.operators.joins import salted_lookup, union_all
+from gapatlas.operators.ordering import with_running_total
+from gapatlas.sources.scratch import materialize
 
 TURN_START, ROLE_END, TURN_END = MARKERS = ("<|im_start|>", "<|im_sep|>", "<|im_end|>")
 
 _TURN = re.compile("(.*?)".join(map(re.escape, MARKERS)), re.DOTALL)
-_ROWS_PER_BATCH = 128
+_TURN_ORDER = ("turn", "role", "text")
+_ROWS_PER_BATCH = 32
 
 
 def escape(text: str) -> str:
@@ -61,6 +65,21 @@ def _map_rows(rows: DataFrame, convert, columns: str) -> DataFrame:
     return rows.mapInArrow(run, columns)
 
 
+def _with_parts(turns: DataFrame, part_chars: int) -> DataFrame:
+    """Add each turn's ``part``. Only conversations that need several are sorted, and across the cluster."""
+    chars = F.length("role") + F.length("text") + len("".join(MARKERS))
+    sized = turns.withColumns({"conversation": F.struct("conv_id"), "chars": chars, "part": F.lit(0).cast("long")})
+    runaways = materialize(
+        sized.groupBy("conversation").agg(F.sum("chars").alias("total")).where(F.col("total") > part_chars)
+    )
+    if runaways.isEmpty():
+        return sized
+    flagged = salted_lookup(sized, runaways, "conversation")
+    placed = with_running_total(flagged.where("total IS NOT NULL"), "conversation", _TURN_ORDER, "chars", "reached")
+    cut = placed.withColumn("part", F.expr(f"(reached - chars) div {part_chars:d}"))
+    return union_all([flagged.where("total IS NULL"), cut])
+
+
 def _encode_turns(turns: list[dict], encoder: tokenizers.Tokenizer, trained_role: str, train_on_end: bool) -> dict:
     rendered, spans, position = [], [], 0
     for turn in turns:
@@ -85,7 +104,7 @@ def format_conversations(
     tokenizer: TokenizerFile,
     trained_role: str = "assistant",
     train_on_end: bool = False,
-    turns_per_part: int = 1024,
+    part_chars: int = 500_000,
 ) -> DataFrame:
     """Per ``conv_id`` and ``part``: the ``formatted`` text, ``input_ids``, ``loss_mask`` and spans of ``turns``.
 
@@ -93,9 +112,9 @@ def format_conversations(
     the texts of ``trained_role``, and with ``train_on_end`` their end markers too. The markers get
     the first free ids if the vocabulary lacks them.
 
-    Part 0 holds the turns numbered from 0 to below ``turns_per_part``, which is normally all. A
-    runaway conversation continues in further parts, made by other tasks; joined in order, they are
-    exactly what one rendering would give. Nothing is truncated.
+    Part 0 holds the turns that begin within the first ``part_chars`` characters, which is normally
+    all. A runaway conversation continues in further parts, made by other tasks; joined in order, they
+    are exactly what one rendering would give. No turn is split and nothing is truncated.
 
     A null role or text is empty. Rows with the same number all stay, ordered by role and text, and
     rows without a number come last. Rows without a ``conv_id`` form one conversation. Other columns
@@ -110,16 +129,14 @@ def format_conversations(
             encoded = _encode_turns(part["turns"].as_py(), encoder(), trained_role, train_on_end)
             yield {"conv_id": part["conv_id"].as_py(), "part": part["part"].as_py(), **encoded}
 
-    parts = (
-        turns.selectExpr(
-            "bigint(conv_id) AS conv_id",
-            f"coalesce(bigint(turn), {2**63 - 1}) AS turn",
-            "coalesce(string(role), '') AS role",
-            "coalesce(string(text), '') AS text",
-        )
-        .groupBy("conv_id", F.expr(f"turn div {turns_per_part:d} AS part"))
-        .agg(F.expr("sort_array(collect_list(struct(turn, role, text))) AS turns"))
+    typed = turns.selectExpr(
+        "bigint(conv_id) AS conv_id",
+        f"coalesce(bigint(turn), {2**63 - 1}) AS turn",
+        "coalesce(string(role), '') AS role",
+        "coalesce(string(text), '') AS text",
     )
+    in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER)))
+    parts = _with_parts(typed, part_chars).groupBy("conv_id", "part").agg(in_order.alias("turns"))
     return _map_rows(
         parts,
         encode,

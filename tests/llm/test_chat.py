@@ -54,10 +54,11 @@ def test_awkward_turns_read_back_unchanged(spark, tokenizer):
 
 
 def test_the_parts_of_a_runaway_conversation_add_up_to_the_whole(spark, tokenizer, many_partitions):
-    turns = turns_table(spark, [(1, turn, ("user", "assistant")[turn % 2], f" turn {turn}\n") for turn in range(60)])
-    (whole,) = chat.format_conversations(turns, tokenizer).collect()
-    parts = sorted(chat.format_conversations(turns, tokenizer, turns_per_part=7).collect())
-    assert len(parts) == 9
+    # Sixty turns of 50 rendered characters each, all under one number, and a short conversation.
+    turns = turns_table(spark, [*((None, 0, "assistant", f" turn {turn:02d}\n") for turn in range(60)), (1, 0, "", "")])
+    (whole,) = chat.format_conversations(turns, tokenizer).where("conv_id IS NULL").collect()
+    *parts, short = chat.format_conversations(turns, tokenizer, part_chars=350).orderBy("conv_id", "part").collect()
+    assert ([part.part for part in parts], short.part) == (list(range(9)), 0)
     for column in ("formatted", "input_ids", "loss_mask"):
         assert [item for part in parts for item in part[column]] == list(whole[column])
 
