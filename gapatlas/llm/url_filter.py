@@ -5,16 +5,16 @@ The keys of all pages form the universe of a Bloom filter cascade that knows exa
 rules, and a second cascade knows which rules block. Pages are then judged where they are scanned.
 """
 
+import math
 import string
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapatlas.llm.batches import run_offsets
-from gapatlas.llm.bloom_cascade import MAX_BYTES, build_cascade, contains
+from gapatlas.llm.batches import list_array, offsets_of
+from gapatlas.llm.bloom_cascade import build_cascade, contains
 from gapatlas.sources.scratch import materialize
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -47,7 +47,26 @@ def _candidate_keys(listed: DataFrame) -> Column:
     return F.array_sort(F.array_distinct(keys), lambda one, other: F.length(other) - F.length(one))
 
 
-def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", max_bytes: int = MAX_BYTES) -> DataFrame:
+def _first_listed(candidates: Column, listed: DataFrame, universe: DataFrame) -> Column:
+    """The ``place``, ``rule`` and ``blocks`` of the first candidate key that is listed; null if none is."""
+    cascades = listed.sparkSession.sparkContext.broadcast(
+        {"listed": build_cascade(listed, universe), "blocks": build_cascade(listed.where("blocks"), listed)}
+    )
+
+    @F.arrow_udf("array<struct<place long, rule string, blocks boolean>>")
+    def listed_among(key_lists: pa.Array) -> pa.Array:
+        keys, starts = key_lists.flatten(), offsets_of(key_lists.value_lengths().to_numpy())
+        hits = np.flatnonzero(contains(cascades.value["listed"], keys))
+        rules, offsets = keys.take(hits), np.searchsorted(hits, starts)
+        fields = [hits - np.repeat(starts[:-1], np.diff(offsets)), rules, contains(cascades.value["blocks"], rules)]
+        return list_array(pa.StructArray.from_arrays(fields, ["place", "rule", "blocks"]), offsets)
+
+    return F.get(listed_among(candidates), 0)
+
+
+def filter_urls(
+    pages: DataFrame, rules: DataFrame, default: str = "allow", rules_per_pass: int = 20_000_000
+) -> DataFrame:
     """Per row of ``pages``: ``page_id``, the ``host`` and ``path`` of its ``url``, the deciding ``rule``, ``verdict``.
 
     ``rules`` has a ``host``, a ``path`` and a ``verdict``, allow or block. A rule fits its host and
@@ -58,8 +77,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", max_
 
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A-Z lower-cased, and the path
     from there to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``. Every page row
-    gives a row, whatever its id or length; other columns are ignored. ``max_bytes`` bounds each of
-    the two cascades that are broadcast.
+    gives a row, whatever its id or length; other columns are ignored. A list of more than
+    ``rules_per_pass`` rules takes several passes, which bounds the cascades that are broadcast.
     """
     if default not in ("allow", "block"):
         raise ValueError("The default verdict is allow or block.")
@@ -71,23 +90,13 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", max_
     )
     listed = materialize(_listed_keys(rules))
     candidates = _candidate_keys(listed)
-    cascades = pages.sparkSession.sparkContext.broadcast(
-        {
-            "listed": build_cascade(listed, located.select(F.explode(candidates).alias("key")), max_bytes),
-            "blocks": build_cascade(listed.where("blocks"), listed, max_bytes),
-        }
-    )
-
-    @F.arrow_udf("rule string, verdict string")
-    def judge(key_lists: pa.Array) -> pa.Array:
-        keys, page = key_lists.flatten(), pc.list_parent_indices(key_lists).to_numpy()
-        hits = np.flatnonzero(contains(cascades.value["listed"], keys))
-        winners = hits[run_offsets(page[hits])[:-1]]
-        rule, verdict = np.full(len(key_lists), None), np.full(len(key_lists), default, dtype=object)
-        rule[page[winners]] = keys.take(winners).to_numpy(zero_copy_only=False)
-        verdict[page[winners]] = np.where(contains(cascades.value["blocks"], keys.take(winners)), "block", "allow")
-        return pa.StructArray.from_arrays(
-            [pa.array(rule, pa.string()), pa.array(verdict, pa.string())], ["rule", "verdict"]
-        )
-
-    return located.withColumn("judged", judge(candidates)).select("page_id", "host", "path", "judged.*")
+    universe = located.select(F.explode(candidates).alias("key"))
+    passes = max(math.ceil(listed.count() / rules_per_pass), 1)
+    judged = located
+    for number in range(passes):
+        found = _first_listed(candidates, listed.where(F.pmod(F.xxhash64("key"), F.lit(passes)) == number), universe)
+        if number:
+            judged, found = materialize(judged), F.least("best", found)
+        judged = judged.withColumn("best", found)
+    verdict = f"decode(best.blocks, true, 'block', false, 'allow', '{default}') AS verdict"
+    return judged.selectExpr("page_id", "host", "path", "best.rule", verdict)

@@ -16,7 +16,7 @@ from tests.support import final_plan, frame, rows_of
 
 
 def judge(spark, pages, rules, **options):
-    table = with_clashes(frame(spark, "page_id long, url string", pages), ("host", "path", "key", "judged", "verdict"))
+    table = with_clashes(frame(spark, "page_id long, url string", pages), ("host", "path", "key", "best", "verdict"))
     return filter_urls(table, frame(spark, "host string, path string, verdict string", rules), **options)
 
 
@@ -66,7 +66,7 @@ def test_awkward_addresses_and_rules(spark):
     assert "Join" not in final_plan(judged)
 
 
-def test_a_long_list_gives_the_verdicts_of_trying_every_rule(spark):
+def test_a_long_list_taken_in_two_passes_gives_the_verdicts_of_trying_every_rule(spark):
     chance = random.Random(2)
 
     def place() -> tuple[str, str]:
@@ -81,7 +81,9 @@ def test_a_long_list_gives_the_verdicts_of_trying_every_rule(spark):
         best = max(fitting, key=lambda rule: (len("".join(rule)), len(rule[0])), default=None)
         expected[page_id, best and "".join(best), rules.get(best, "block")] += 1
     pages = enumerate(f"https://{host}{path}" for host, path in places)
-    judged = judge(spark, pages, [(*rule, verdict) for rule, verdict in rules.items()], default="block")
+    judged = judge(
+        spark, pages, [(*rule, verdict) for rule, verdict in rules.items()], default="block", rules_per_pass=200
+    )
     assert rows_of(judged, "page_id", "rule", "verdict") == expected
 
 
