@@ -44,3 +44,25 @@ def test_coverage_history_holds_what_each_run_would_have_computed(spark, data_di
         expected = run_sql(str(tmp_path), statement("merchant_coverage")).select("merchant", *COVERAGE_TRACKED)
         valid = history.where((history.valid_from <= run_time) & ~(history.valid_to <= run_time).eqNullSafe(True))
         assert_same_rows(rows_of(valid, "merchant", *COVERAGE_TRACKED).elements(), expected.fetchall())
+
+
+def test_the_backtest_compares_two_independent_builds(spark, data_dir, tmp_path):
+    shutil.copytree(data_dir, tmp_path, dirs_exist_ok=True)
+    for name in ("outlets.parquet", "outlet_revenue.parquet"):
+        seen = pq.read_table(tmp_path / name).filter(pc.field("loaded_at") < marts.PAST_RUNS[0])
+        pq.write_table(seen, tmp_path / name)
+
+    def stores(folder) -> dict[tuple, set]:
+        active = run_sql(folder, statement("brand_resolution")).filter("NOT is_decommissioned AND uid IS NOT NULL")
+        return {row[:2]: set(row[2]) for row in active.aggregate("merchant, country, list(uid)").fetchall()}
+
+    then, now = stores(tmp_path), stores(data_dir)
+    earned = dict(run_sql(data_dir, statement("revenue_by_outlet")).fetchall())
+    gaps = run_sql(tmp_path, statement("country_whitespace")).filter("gap_units > 0")
+    expected = []
+    for gap in gaps.select("merchant, country, gap_kind, gap_units, value_25pct").fetchall():
+        before, after = then.get(gap[:2], set()), now.get(gap[:2], set())
+        won, lost, net = after - before, before - after, len(after) - len(before)
+        reached = max((percent for percent in (10, 25, 100) if 100 * net >= percent * gap[3]), default=0)
+        expected.append((*gap, len(won), len(lost), net / gap[3], reached, sum(earned.get(uid, 0) for uid in won)))
+    assert_same_rows(rows_of(marts.capture_backtest(spark, data_dir)).elements(), expected)
