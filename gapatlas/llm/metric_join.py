@@ -9,8 +9,8 @@ once, so links can be counted without ever being listed. See Jacox and Samet, "M
 joins", 2008.
 
 Pivots cannot split a crowd of near copies. Its core, the sets within r/2 of one pivot, is linked
-throughout by the same inequality, so those links are counted without a comparison. Any other region
-that fails to halve is cut into tiles by hash, as in Das Sarma et al., "ClusterJoin", 2014: still
+throughout by the same inequality, so those links are counted without a comparison. Where pivots stop
+paying off, a region is cut into tiles by hash, as in Das Sarma et al., "ClusterJoin", 2014: still
 exact, and bounded per task.
 """
 
@@ -36,6 +36,7 @@ _SET_COLUMNS = ("set_id", "size", "copies", "shingles")
 # A set weighs on a task like this many shingles besides its own, which bounds the number of tiny sets too.
 _SET_LOAD = 512
 _LOAD = f"bigint(size(shingles) + {_SET_LOAD})"
+_LEAST_PRUNING = 0.25
 _ROUNDING_MARGIN = 1e-9
 _STRIP_SETS = 512
 _STRIP_SHINGLES = 2048
@@ -164,14 +165,14 @@ def _link_cores(cores: DataFrame) -> DataFrame:
         F.expr(f"sum(if(side = {_LEFT}, 0, copies)) AS right_copies"),
     )
     n_links = f"decode(side, {_LEFT}, right_copies, {_RIGHT}, left_copies, left_copies - copies) AS n_links"
-    linked = salted_lookup(cores.drop("shingles"), totals, "region", spread_by="set_id")
+    linked = salted_lookup(cores, materialize(totals), "region", spread_by="set_id")
     return linked.selectExpr("set_id", "root", n_links).where("n_links > 0")
 
 
-def _by_pivots(members: DataFrame, threshold: Fraction, sizes: JoinSizes, seed: int) -> DataFrame:
+def _by_pivots(members: DataFrame, threshold: Fraction, seed: int) -> DataFrame:
     pivots = materialize(
         members.withColumn("draw", F.xxhash64("set_id", F.lit(seed)))
-        .groupBy("region", F.pmod("draw", F.lit(sizes.pivots)))
+        .groupBy("region", F.pmod("draw", "n_pivots"))
         .agg(F.expr("min(struct(draw, size, shingles)) AS pivot"))
         .groupBy("region")
         .agg(F.expr("sort_array(collect_list(pivot)) AS pivots"))
@@ -198,7 +199,11 @@ def _by_hash(members: DataFrame) -> DataFrame:
 
 
 def _crowded_regions(members: DataFrame, sizes: JoinSizes) -> DataFrame:
-    """Regions that are too large for a task or lack a side: their ``work``, whether it ``halved``, and their slices."""
+    """Regions that are too large for a task or lack a side: their ``work``, ``n_pivots`` and slices per side.
+
+    A region gets no more pivots than tiling would make copies, and none unless the split that made it
+    both halved it and ruled some pairs out.
+    """
 
     def side_load(other_side: int) -> str:
         return f"sum(if(side = {other_side}, 0, {_LOAD}))"
@@ -208,13 +213,18 @@ def _crowded_regions(members: DataFrame, sizes: JoinSizes) -> DataFrame:
 
     regions = members.groupBy("region").agg(
         F.expr(f"sum({_LOAD}) AS load"),
-        F.expr(f"double({side_load(_LEFT)}) * {side_load(_RIGHT)} AS work"),
+        F.expr(f"double({side_load(_LEFT)}) * {side_load(_RIGHT)} / if(max(side) = {_BOTH}, 2, 1) AS work"),
         F.expr("max(parent_work) AS parent_work"),
         F.expr(f"{slices(_RIGHT)} AS left_slices"),
         F.expr(f"{slices(_LEFT)} AS right_slices"),
     )
-    return regions.where(f"load > {sizes.task_shingles:d} OR work = 0").selectExpr(
-        "region", "work", "coalesce(2 * work <= parent_work, true) AS halved", "left_slices", "right_slices"
+    left_of_parent = "sum(work) OVER (PARTITION BY regexp_replace(region, '/[^/]*$', ''))"
+    stalled = f"2 * work > parent_work OR {left_of_parent} > {1 - _LEAST_PRUNING} * parent_work"
+    n_pivots = f"if({stalled}, 0, least({sizes.pivots:d}, left_slices, right_slices))"
+    return (
+        regions.withColumn("n_pivots", F.expr(n_pivots))
+        .where(f"load > {sizes.task_shingles:d} OR work = 0")
+        .drop("load", "parent_work")
     )
 
 
@@ -240,9 +250,10 @@ def metric_join(sets: DataFrame, threshold: Fraction, sizes: JoinSizes = JoinSiz
             break
         judged = salted_lookup(members, crowded, "region", spread_by="set_id")
         ready.append(judged.where("work IS NULL").select(members.columns))
-        ready.append(_subregions(_by_hash(judged.where("work > 0 AND NOT halved"))))
-        if crowded.where("work > 0 AND halved").isEmpty():
+        ready.append(_subregions(_by_hash(judged.where("work > 0 AND n_pivots < 2"))))
+        if crowded.where("n_pivots >= 2").isEmpty():
             break
-        members = _subregions(_by_pivots(judged.where("work > 0 AND halved"), threshold, sizes, depth))
+        members = _subregions(_by_pivots(judged.where("n_pivots >= 2"), threshold, depth))
     compared = _join_in_tasks(union_all(ready).select("region", "side", *_SET_COLUMNS), threshold, sizes)
-    return compared.unionByName(_link_cores(union_all(cores)))
+    # Only a split makes cores, so the first level has none.
+    return union_all([compared, *map(_link_cores, cores[1:])])
