@@ -54,7 +54,7 @@ class JoinSizes:
     pivots: int = 8
     task_shingles: int = 500_000
     block_pairs: int = 4096
-    bucket_shingles: int = 1_500_000
+    bucket_shingles: int = 750_000
     hot_count: int = 1000
 
 
