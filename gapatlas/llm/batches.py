@@ -59,11 +59,16 @@ def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def row_chunks(sizes: np.ndarray) -> Iterator[slice]:
+    """Consecutive rows whose sizes add up to about ``CHUNK_BYTES``. This bounds a task's working arrays."""
+    for first, last in pairwise(run_offsets(np.cumsum(sizes) // CHUNK_BYTES).tolist()):
+        yield slice(first, last)
+
+
 def text_chunks(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
-    """Consecutive whole texts of about ``CHUNK_BYTES``, with their rows. This bounds a task's working arrays."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy())
-    for first, last in pairwise(run_offsets(ends // CHUNK_BYTES).tolist()):
-        yield slice(first, last), texts[first:last]
+    """The ``row_chunks`` of a column, each with its whole texts."""
+    for rows in row_chunks(pc.binary_length(texts).to_numpy()):
+        yield rows, texts[rows]
 
 
 def split_words(texts: pa.Array) -> Words:

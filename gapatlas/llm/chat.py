@@ -11,21 +11,20 @@ special token of that form, and removing the backslash restores the text.
 
 import hashlib
 import re
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from gapatlas.errors import GapAtlasError
-from gapatlas.llm.tokenizer import TokenizerFile
+from gapatlas.llm.batches import list_array, offsets_of, ranges, row_chunks
+from gapatlas.llm.tokenizer import SpanEncoder, TokenizerFile
 from gapatlas.operators.joins import salted_lookup, union_all
 from gapatlas.operators.ordering import with_running_total
 from gapatlas.sources.scratch import materialize
@@ -34,7 +33,8 @@ TURN_START, ROLE_END, TURN_END = MARKERS = ("<|im_start|>", "<|im_sep|>", "<|im_
 
 _TURN = re.compile("(.*?)".join(map(re.escape, MARKERS)), re.DOTALL)
 _TURN_ORDER = ("turn", "role", "text")
-_ROWS_PER_BATCH = 32
+_COUNTS = ("n_turns", "loss_chars", "formatted_chars")
+_DIGESTED = {"turns_sha256": "transcript", "loss_sha256": "trained"}
 
 
 def escape(text: str) -> str:
@@ -47,56 +47,57 @@ def unescape(text: str) -> str:
     return re.sub(r"<\\(\\*\|)", r"<\1", text)
 
 
-def _with_markers(tokenizer: TokenizerFile) -> tokenizers.Tokenizer:
-    opened = tokenizer.open()
-    opened.add_special_tokens(list(MARKERS))
-    return opened
-
-
-def _map_rows(rows: DataFrame, convert, columns: str) -> DataFrame:
-    """Run a generator from rows of Arrow scalars to dicts over each partition, a few rows at a time."""
-    schema = to_arrow_schema(StructType.fromDDL(columns))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = convert(row for batch in batches for row in batch.to_struct_array())
-        while some := list(islice(results, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some, schema)
-
-    return rows.mapInArrow(run, columns)
-
-
 def _with_parts(turns: DataFrame, part_chars: int) -> DataFrame:
-    """Add each turn's ``part``. Only conversations that need several are sorted, and across the cluster."""
+    """Add each turn's ``chars``, ``part`` and ``is_runaway``. Only runaways are sorted, and across the cluster."""
     chars = F.length("role") + F.length("text") + len("".join(MARKERS))
     sized = turns.withColumns({"conversation": F.struct("conv_id"), "chars": chars, "part": F.lit(0).cast("long")})
     runaways = materialize(
         sized.groupBy("conversation").agg(F.sum("chars").alias("total")).where(F.col("total") > part_chars)
     )
     if runaways.isEmpty():
-        return sized
-    flagged = salted_lookup(sized, runaways, "conversation")
-    placed = with_running_total(flagged.where("total IS NOT NULL"), "conversation", _TURN_ORDER, "chars", "reached")
+        return sized.withColumn("is_runaway", F.lit(False))
+    flagged = salted_lookup(sized, runaways, "conversation").withColumn("is_runaway", F.col("total").isNotNull())
+    placed = with_running_total(flagged.where("is_runaway"), "conversation", _TURN_ORDER, "chars", "reached")
     cut = placed.withColumn("part", F.expr(f"(reached - chars) div {part_chars:d}"))
-    return union_all([flagged.where("total IS NULL"), cut])
-
-
-def _encode_turns(turns: list[dict], encoder: tokenizers.Tokenizer, trained_role: str, train_on_end: bool) -> dict:
-    rendered, spans, position = [], [], 0
-    for turn in turns:
-        header, text = f"{TURN_START}{escape(turn['role'])}{ROLE_END}", escape(turn["text"])
-        begin = position + len(header)
-        spans.append({"role": turn["role"], "begin": begin, "end": begin + len(text)})
-        rendered += header, text, TURN_END
-        position = begin + len(text) + len(TURN_END)
-
-    formatted = "".join(rendered)
-    encoding = encoder.encode(formatted, add_special_tokens=False)
-    offsets, mask = encoding.offsets, np.zeros(len(encoding), dtype=bool)
-    for span in spans:
-        span["first_token"] = bisect_right(offsets, span["begin"], key=itemgetter(1))
-        span["end_token"] = bisect_left(offsets, span["end"], key=itemgetter(0))
-        mask[span["first_token"] : span["end_token"] + train_on_end] = span["role"] == trained_role
-    return {"formatted": formatted, "input_ids": encoding.ids, "loss_mask": mask, "turns": spans}
+    return union_all([flagged.where("NOT is_runaway"), cut])
+
+
+def _encode_parts(parts: pa.RecordBatch, encode: SpanEncoder, trained_role: str, train_on_end: bool) -> pa.RecordBatch:
+    """Render, encode and mask several parts. Positions count through all of them until the result is cut up."""
+    turns, n_turns = parts["turns"].flatten(), parts["turns"].value_lengths().to_numpy()
+    turn_offsets = offsets_of(n_turns)
+    role, text = (pa.array(map(escape, turns.field(name).to_pylist()), pa.string()) for name in ("role", "text"))
+    rendered = pc.binary_join_element_wise(TURN_START, role, ROLE_END, text, TURN_END, "")
+    formatted = pc.binary_join(list_array(rendered, turn_offsets), "")
+    edges = offsets_of(pc.utf8_length(rendered).to_numpy())
+    end = edges[1:] - len(TURN_END)
+    begin = end - pc.utf8_length(text).to_numpy()
+
+    tokens = encode(formatted)
+    first_token, end_token = np.searchsorted(tokens.ends, begin, "right"), np.searchsorted(tokens.begins, end, "left")
+    is_trained = pc.equal(turns.field("role"), trained_role).to_numpy(zero_copy_only=False)
+    mask = np.zeros(len(tokens.ids), dtype=bool)
+    mask[ranges(first_token[is_trained], (end_token + train_on_end - first_token)[is_trained])] = True
+
+    chars_before, tokens_before = np.repeat(edges[turn_offsets[:-1]], n_turns), np.repeat(tokens.offsets[:-1], n_turns)
+    spans = {
+        "role": turns.field("role"),
+        "begin": begin - chars_before,
+        "end": end - chars_before,
+        "first_token": first_token - tokens_before,
+        "end_token": end_token - tokens_before,
+    }
+    return pa.record_batch(
+        {
+            "conv_id": parts["conv_id"],
+            "part": parts["part"],
+            "formatted": formatted,
+            "input_ids": list_array(tokens.ids.astype(np.int32), tokens.offsets),
+            "loss_mask": list_array(mask, tokens.offsets),
+            "turns": list_array(pa.record_batch(spans).to_struct_array(), turn_offsets),
+            "is_runaway": parts["is_runaway"],
+        }
+    )
 
 
 def format_conversations(
@@ -113,8 +114,9 @@ def format_conversations(
     the first free ids if the vocabulary lacks them.
 
     Part 0 holds the turns that begin within the first ``part_chars`` characters, which is normally
-    all. A runaway conversation continues in further parts, made by other tasks; joined in order, they
-    are exactly what one rendering would give. No turn is split and nothing is truncated.
+    all. A longer conversation is marked ``is_runaway`` and continues in further parts, made by other
+    tasks; joined in order, they are exactly what one rendering would give. No turn is split and
+    nothing is truncated.
 
     A null role or text is empty. Rows with the same number all stay, ordered by role and text, and
     rows without a number come last. Rows without a ``conv_id`` form one conversation. Other columns
@@ -122,12 +124,12 @@ def format_conversations(
     """
     if tokenizer.library != "tokenizers":
         raise GapAtlasError("Loss masks need token offsets, which take a .json tokenizer.")
-    encoder = tokenizer.per_worker(turns.sparkSession, _with_markers)
+    encoder = tokenizer.per_worker(turns.sparkSession, lambda file: file.span_encoder(MARKERS))
 
-    def encode(parts: Iterator[pa.StructScalar]) -> Iterator[dict]:
-        for part in parts:
-            encoded = _encode_turns(part["turns"].as_py(), encoder(), trained_role, train_on_end)
-            yield {"conv_id": part["conv_id"].as_py(), "part": part["part"].as_py(), **encoded}
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in row_chunks(batch["chars"].to_numpy()):
+                yield _encode_parts(batch[rows], encoder(), trained_role, train_on_end)
 
     typed = turns.selectExpr(
         "bigint(conv_id) AS conv_id",
@@ -136,46 +138,83 @@ def format_conversations(
         "coalesce(string(text), '') AS text",
     )
     in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER)))
-    parts = _with_parts(typed, part_chars).groupBy("conv_id", "part").agg(in_order.alias("turns"))
-    return _map_rows(
-        parts,
+    parts = _with_parts(typed, part_chars).groupBy("conv_id", "part", "is_runaway")
+    return parts.agg(in_order.alias("turns"), F.sum("chars").alias("chars")).mapInArrow(
         encode,
         "conv_id long, part long, formatted string, input_ids array<int>, loss_mask array<boolean>,"
-        " turns array<struct<role string, begin long, end long, first_token long, end_token long>>",
+        " turns array<struct<role string, begin long, end long, first_token long, end_token long>>, is_runaway boolean",
     )
 
 
+def _decode_part(decoder: tokenizers.Tokenizer, ids: list[int], mask: np.ndarray) -> dict:
+    decoded = decoder.decode(ids, skip_special_tokens=False)
+    turns = _TURN.findall(decoded)
+    runs = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2).tolist()
+    trained = "".join(unescape(decoder.decode(ids[first:last], skip_special_tokens=True)) for first, last in runs)
+    return {
+        "n_turns": len(turns),
+        "loss_chars": len(trained),
+        "formatted_chars": len(decoded),
+        "transcript": "".join(f"{unescape(role)}\n{unescape(text)}\n" for role, text in turns),
+        "trained": trained,
+    }
+
+
+def read_back(formatted: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
+    """What a trainer would really see in each row of ``format_conversations``, decoded from ids and mask alone.
+
+    ``transcript`` is role, newline, text, newline for each of ``n_turns``, and ``trained`` the
+    ``loss_chars`` code points under the mask. Both are unescaped. ``formatted_chars`` counts all that
+    the ids stand for, and ``conv_id``, ``part`` and ``is_runaway`` are kept.
+    """
+    decoder = tokenizer.per_worker(formatted.sparkSession, lambda file: file.open(MARKERS))
+    kept = ("conv_id", "part", "is_runaway")
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in row_chunks(batch["input_ids"].value_lengths().to_numpy()):
+                parts = zip(*(batch[name][rows].to_numpy(zero_copy_only=False) for name in ("input_ids", "loss_mask")))
+                decoded = [_decode_part(decoder(), ids.tolist(), mask) for ids, mask in parts]
+                columns = {name: [part[name] for part in decoded] for name in decoded[0]}
+                yield pa.record_batch({name: batch[name][rows] for name in kept} | columns)
+
+    return formatted.select(*kept, "input_ids", "loss_mask").mapInArrow(
+        decode,
+        "conv_id long, part long, is_runaway boolean, n_turns long, loss_chars long, formatted_chars long,"
+        " transcript string, trained string",
+    )
+
+
+def _digest_runaways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = (part.as_py() for batch in batches for part in batch.to_struct_array())
+    for conv_id, own_parts in groupby(parts, key=itemgetter("conv_id")):
+        counts, digests = dict.fromkeys(_COUNTS, 0), {name: hashlib.sha256() for name in _DIGESTED}
+        for part in own_parts:
+            counts = {name: count + part[name] for name, count in counts.items()}
+            for name, text in _DIGESTED.items():
+                digests[name].update(part[text].encode())
+        figures = counts | {name: digest.hexdigest() for name, digest in digests.items()}
+        yield pa.RecordBatch.from_pylist([figures]).add_column(0, "conv_id", pa.array([conv_id], pa.int64()))
+
+
 def audit_conversations(formatted: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
-    """Decode the output of ``format_conversations`` and digest what a trainer would really see.
+    """Digest the ``read_back`` of each conversation.
 
-    Per ``conv_id``: ``n_turns``; ``turns_sha256`` of role, newline, text, newline for each turn;
-    ``loss_chars`` and ``loss_sha256`` of the unescaped text under the mask; and ``formatted_chars``.
-    Only ids and masks are read. A digest has to see its conversation in order, so the parts stream
-    through one task, which holds one of them at a time.
+    Per ``conv_id``: ``n_turns``; ``turns_sha256`` of the transcript; ``loss_chars`` and ``loss_sha256``
+    of the text under the mask; and ``formatted_chars``. A conversation is digested where it lies, without
+    a shuffle. The parts of a runaway are decoded side by side too, but SHA-256 has to see their text in
+    order, so that streams through one task, a batch at a time.
     """
-    decoder = tokenizer.per_worker(formatted.sparkSession, _with_markers)
-
-    def audit(parts: Iterator[pa.StructScalar]) -> Iterator[dict]:
-        for conv_id, own_parts in groupby(parts, key=lambda part: part["conv_id"].as_py()):
-            totals = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
-            turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
-            for part in own_parts:
-                ids = part["input_ids"].values.to_numpy().tolist()
-                mask = part["loss_mask"].values.to_numpy(zero_copy_only=False)
-                decoded = decoder().decode(ids, skip_special_tokens=False)
-                totals["formatted_chars"] += len(decoded)
-                for role, text in _TURN.findall(decoded):
-                    totals["n_turns"] += 1
-                    turns_digest.update(f"{unescape(role)}\n{unescape(text)}\n".encode())
-                for first, last in np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2):
-                    trained = unescape(decoder().decode(ids[first:last], skip_special_tokens=True))
-                    totals["loss_chars"] += len(trained)
-                    loss_digest.update(trained.encode())
-            yield {**totals, "turns_sha256": turns_digest.hexdigest(), "loss_sha256": loss_digest.hexdigest()}
-
-    parts = formatted.select("conv_id", "part", "input_ids", "loss_mask")
-    return _map_rows(
-        parts.repartition("conv_id").sortWithinPartitions("conv_id", "part"),
-        audit,
-        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
+    parts = materialize(
+        read_back(formatted, tokenizer)
+        .withColumns({name: F.expr(f"if(is_runaway, NULL, sha2({text}, 256))") for name, text in _DIGESTED.items()})
+        .withColumns({text: F.expr(f"if(is_runaway, {text}, NULL)") for text in _DIGESTED.values()})
+    )
+    in_order = parts.where("is_runaway").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    runaways = in_order.mapInArrow(
+        _digest_runaways,
+        "conv_id long, n_turns long, loss_chars long, formatted_chars long, turns_sha256 string, loss_sha256 string",
+    )
+    return union_all([parts.where("NOT is_runaway"), runaways]).select(
+        "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"
     )

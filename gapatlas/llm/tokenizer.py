@@ -4,12 +4,13 @@ import hashlib
 import json
 import os
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from importlib.metadata import version
 from itertools import chain, pairwise
 from pathlib import Path
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,21 @@ Built = TypeVar("Built")
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 
 
+class TokenSpans(NamedTuple):
+    """The tokens of several texts laid end to end: text ``i`` has ``ids[offsets[i]:offsets[i + 1]]``.
+
+    A token covers the code points from its ``begins`` up to its ``ends``, counted through all the texts.
+    """
+
+    ids: np.ndarray
+    offsets: np.ndarray
+    begins: np.ndarray
+    ends: np.ndarray
+
+
+SpanEncoder = Callable[[pa.Array], TokenSpans]
+
+
 @dataclass(frozen=True)
 class TokenizerFile:
     """The content of a ``tokenizers`` (.json) or ``sentencepiece`` (.model) file.
@@ -77,12 +93,20 @@ class TokenizerFile:
             [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
         )
 
-    def open(self) -> tokenizers.Tokenizer:
+    def span_encoder(self, special_tokens: Sequence[str] = ()) -> SpanEncoder:
+        """An encoder for this process that also tells where each token lies. It takes a .json file."""
+        tokenizer = self.open(special_tokens)
+        if _encodes_word_by_word(json.loads(tokenizer.to_str())):
+            return _MemoizingEncoder(tokenizer).spans
+        return partial(_library_spans, tokenizer)
+
+    def open(self, special_tokens: Sequence[str] = ()) -> tokenizers.Tokenizer:
         """The library's own object for a .json file, on one thread: Spark already fills the cores."""
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.add_special_tokens(list(special_tokens))
         return tokenizer
 
 
@@ -91,6 +115,16 @@ def _id_column(id_lists: list[list[int]]) -> pa.Array:
     return binary_array(np.fromiter(chain.from_iterable(id_lists), ID_TYPE), offsets_of(lengths))
 
 
+def _library_spans(tokenizer: tokenizers.Tokenizer, texts: pa.Array) -> TokenSpans:
+    ids, spans, position = [], [], 0
+    for text in texts.to_pylist():
+        encoding = tokenizer.encode(text, add_special_tokens=False)
+        ids.append(np.array(encoding.ids, ID_TYPE))
+        spans.append(position + np.array(encoding.offsets, np.int64).reshape(-1, 2))
+        position += len(text)
+    return TokenSpans(np.concatenate(ids), offsets_of(list(map(len, ids))), *np.concatenate(spans).T)
+
+
 # Byte-level BPE never merges across the end of a visible character that white space follows, nor
 # across the end of a letter or digit that a mark follows. These are the bytes that show such places.
 _SPACES = b" \n"
@@ -159,6 +193,14 @@ class _MemoizingEncoder:
         ids, id_offsets = raw_bytes(pa.array(self._look_up(distinct), pa.large_binary()).take(words.indices))
         return binary_array(ids, id_offsets[np.searchsorted(word_offsets, text_offsets)])
 
+    def spans(self, texts: pa.Array) -> TokenSpans:
+        """The ids with their places, which follow from the number of bytes that each id stands for."""
+        packed, id_offsets = raw_bytes(self(texts))
+        ids = packed.view(ID_TYPE)
+        edges = offsets_of(self._token_bytes[ids])
+        chars_begun = offsets_of(~_is_among(raw_bytes(texts)[0].tobytes(), _CONTINUATIONS))
+        return TokenSpans(ids, id_offsets // ID_TYPE.itemsize, chars_begun[edges[:-1] + 1] - 1, chars_begun[edges[1:]])
+
     def _look_up(self, words: np.ndarray) -> list[bytes]:
         if len(self._memo) > self.MEMO_WORDS:
             # Frequent words were met early, so the latest entries make way.

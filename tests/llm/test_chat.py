@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gapatlas.llm import chat, queries
+from gapatlas.llm.tokenizer import TokenizerFile
 from tests.llm.support import ODD_TEXTS, with_clashes
 from tests.support import frame, rows_of
 
@@ -63,5 +64,25 @@ def test_the_parts_of_a_runaway_conversation_add_up_to_the_whole(spark, tokenize
         assert [item for part in parts for item in part[column]] == list(whole[column])
 
 
+def test_a_runaway_conversation_has_the_digests_of_the_whole(spark, tokenizer, many_partitions):
+    rows = [(conv_id, turn, "assistant", f"é <|{turn}") for conv_id in (None, 2) for turn in range(40)]
+    turns = turns_table(spark, [*rows, (1, 0, "user", "short")])
+    in_parts = chat.format_conversations(turns, tokenizer, part_chars=300)
+    assert set(rows_of(in_parts.select("conv_id", "is_runaway"))) == {(None, True), (2, True), (1, False)}
+    assert set(rows_of(chat.audit_conversations(in_parts, tokenizer))) == set(rows_of(queries.chat_audit(turns)))
+
+
+def test_spans_count_from_the_start_of_their_own_conversation(spark, tokenizer):
+    said = {conv_id: (f"question 语 {conv_id}", "naïve answer " * conv_id) for conv_id in range(20)}
+    rows = [(n, turn, role, said[n][turn]) for n in said for turn, role in enumerate(("user", "assistant"))]
+    for file in (tokenizer, TokenizerFile.load("word_bpe_49k.json")):
+        library = file.open()
+        for row in chat.format_conversations(turns_table(spark, rows), file).collect():
+            ids = [library.encode(text, add_special_tokens=False).ids for text in said[row.conv_id]]
+            assert tuple(row.formatted[span.begin : span.end] for span in row.turns) == said[row.conv_id]
+            assert [row.input_ids[span.first_token : span.end_token] for span in row.turns] == ids
+            assert [token for token, trained in zip(row.input_ids, row.loss_mask) if trained] == ids[1]
+
+
 def test_no_rows_give_no_rows(spark, tokenizer):
     assert queries.chat_audit(turns_table(spark, [])).isEmpty()

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gapatlas.errors import GapAtlasError
+from gapatlas.llm.chat import MARKERS
 from gapatlas.llm.tokenizer import ID_TYPE, TokenizerFile
 from tests.llm.support import ODD_TEXTS
 
@@ -31,6 +32,23 @@ def test_encoding_word_by_word_never_changes_an_id(tokenizer):
     compare()
 
 
+def test_spans_are_the_offsets_that_the_library_gives(tokenizer):
+    library, encoder = tokenizer.open(MARKERS), tokenizer.span_encoder(MARKERS)
+    fragments = st.sampled_from(FRAGMENTS) | st.sampled_from(MARKERS) | st.text(max_size=2)
+
+    @settings(max_examples=400, deadline=None, database=None)
+    @given(st.lists(st.lists(fragments, max_size=25).map("".join), min_size=1, max_size=4))
+    def compare(texts):
+        spans, position = encoder(pa.array(texts)), 0
+        for text, first, last in zip(texts, spans.offsets, spans.offsets[1:]):
+            expected, own = library.encode(text, add_special_tokens=False), slice(first, last)
+            assert spans.ids[own].tolist() == expected.ids
+            assert list(zip(spans.begins[own] - position, spans.ends[own] - position)) == expected.offsets
+            position += len(text)
+
+    compare()
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_other_kinds_of_tokenizer_give_their_librarys_ids(tokenizer, name):
     other, texts = TokenizerFile.load(name), [(text or "")[:2000] for text in ODD_TEXTS]
