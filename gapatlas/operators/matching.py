@@ -1,9 +1,11 @@
 """Finding which brand rules hit which records, without trying every rule on every record.
 
 Any text that a rule hits must contain the longest literal run of its pattern. Rules are therefore
-keyed by the first bytes of that run, and each record probes them with an equi-join, once per byte
-of its text. The work grows with the length of the texts rather than with records times rules. The
-rules are always broadcast, in chunks if they are many, so probes live only inside the scan's stage.
+keyed by anchors, short stretches at the start of that run, and each record probes them with an
+equi-join at every third byte of its text. A rule has anchors at three consecutive bytes, so exactly
+one of them meets a probe wherever the run lies. The work grows with the length of the texts rather
+than with records times rules. The rules are always broadcast, in chunks if they are many, so probes
+live only inside the scan's stage.
 """
 
 from pyspark.sql import DataFrame
@@ -15,6 +17,7 @@ from gapatlas.operators.sizing import BROADCAST_LIMIT_BYTES, broadcast_chunks
 MATCH_MODES = ("ilike", "word", "prefix", "leading")
 
 _ANCHOR_BYTES = 3
+_STRIDE = 3
 
 _LITERAL_RUNS = "if(match_mode = 'ilike', split(lower(pattern), '[%_]'), array(lower(pattern)))"
 _LONGEST_RUN = f"array_max(transform({_LITERAL_RUNS}, run -> struct(octet_length(run), run AS run))).run"
@@ -31,25 +34,26 @@ _REGEX = rf"""
     END
 """
 
-# Offset 0 stands for "anywhere": it meets the rules whose literal is too short to have an anchor.
-_OFFSETS = f"explode(sequence(0, greatest(length(_bytes) - {_ANCHOR_BYTES - 1}, 0))) AS _offset"
+# Offset 0 stands for "anywhere": it meets the rules whose literal is too short for all its anchors.
+_IS_SHORT = f"length(_literal) < {_ANCHOR_BYTES + _STRIDE - 1}"
+_OFFSETS = f"explode(sequence(0, greatest(length(_bytes) - {_ANCHOR_BYTES - 1}, 0), {_STRIDE})) AS _offset"
 _PROBE = f"if(_offset = 0, 0, xxhash64(substring(_bytes, _offset, {_ANCHOR_BYTES})))"
 
 # Only the literal's first occurrence counts, so that a rule pairs with a record at most once.
 _HITS = f"""
     {_PROBE} = _anchor AND CASE
-        WHEN _offset > 0 AND substring(_bytes, _offset, length(_literal)) != _literal THEN false
-        WHEN _offset > 1 AND contains(substring(_bytes, 1, _offset + length(_literal) - 2), _literal)
+        WHEN _offset = 0 AND NOT coalesce(contains(_bytes, _literal), false) THEN false
+        WHEN _offset > 0 AND substring(_bytes, _offset - _shift, length(_literal)) != _literal THEN false
+        WHEN _offset > 0 AND contains(substring(_bytes, 1, _offset - _shift + length(_literal) - 2), _literal)
             THEN false
         WHEN _scope IS NOT NULL AND NOT coalesce(array_contains(_scope, country), false) THEN false
-        WHEN _is_substring_test THEN _offset > 0 OR contains(_bytes, _literal)
-        ELSE match_text RLIKE _regex
+        ELSE _is_substring_test OR match_text RLIKE _regex
     END
 """
 
 
 def _index_rules(rules: DataFrame) -> DataFrame:
-    """Rules that can hit, each with its anchor, its literal and the exact test."""
+    """Rules that can hit, each with its literal and the exact test."""
     return (
         rules.where(F.col("match_mode").isin(*MATCH_MODES))
         .selectExpr("*", f"{_LONGEST_RUN} AS _run", f"{_ESCAPED} AS _escaped")
@@ -57,8 +61,6 @@ def _index_rules(rules: DataFrame) -> DataFrame:
         .selectExpr(
             *rules.columns,
             "_literal",
-            f"if(length(_literal) < {_ANCHOR_BYTES}, 0, xxhash64(substring(_literal, 1, {_ANCHOR_BYTES})))"
-            " AS _anchor",
             "match_mode = 'ilike' AND lower(pattern) = concat('%', _run, '%') AS _is_substring_test",
             f"{_REGEX} AS _regex",
             "split(upper(country_scope), '[|]') AS _scope",
@@ -66,6 +68,13 @@ def _index_rules(rules: DataFrame) -> DataFrame:
     )
 
 
+def _anchors(indexed: DataFrame) -> DataFrame:
+    """Each rule once per anchor, with how far into its literal that lies."""
+    return indexed.selectExpr("*", f"explode(sequence(0, if({_IS_SHORT}, 0, {_STRIDE - 1}))) AS _shift").selectExpr(
+        "*", f"if({_IS_SHORT}, 0, xxhash64(substring(_literal, 1 + _shift, {_ANCHOR_BYTES}))) AS _anchor"
+    )
+
+
 def rule_hits(records: DataFrame, rules: DataFrame, chunk_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """One row per record and rule that hits it, with the columns of both.
 
@@ -78,10 +87,10 @@ def rule_hits(records: DataFrame, rules: DataFrame, chunk_bytes: int = BROADCAST
     * ``leading``: it opens one of the text's name fields.
 
     A rule with a scope hits only records in one of its ``|``-separated countries. The records
-    are scanned once per ``chunk_bytes`` of rules.
+    are scanned once per ``chunk_bytes`` of anchored rules.
     """
     probes = records.selectExpr("*", "CAST(match_text AS binary) AS _bytes").selectExpr("*", _OFFSETS)
     return union_all(
-        probes.join(chunk, F.expr(_HITS)).selectExpr(*records.columns, *rules.columns)
-        for chunk in broadcast_chunks(_index_rules(rules), chunk_bytes)
+        probes.join(_anchors(chunk), F.expr(_HITS)).selectExpr(*records.columns, *rules.columns)
+        for chunk in broadcast_chunks(_index_rules(rules), chunk_bytes // _STRIDE)
     )

@@ -101,6 +101,19 @@ def test_indexed_matching_equals_trying_every_rule(spark, configure, chunk_bytes
     assert rows_of(found) == expected
 
 
+def test_a_literal_of_any_length_hits_once_wherever_it_lies(spark):
+    literals = [whole[:length] for whole in ("abcdefgh", "aaaaaaaa", "éa语bc") for length in range(1, len(whole) + 1)]
+    texts = {"-" * lead + literal * times for literal in literals for lead in range(7) for times in (1, 2)}
+    patterns = {("ilike", f"%{literal}%") for literal in literals} | {("word", literal) for literal in literals}
+    found = matching.rule_hits(
+        frame(spark, "match_text string, country string", [(text, None) for text in (*texts, None)]),
+        frame(spark, "match_mode string, pattern string, country_scope string", [(*one, None) for one in patterns]),
+    )
+    assert rows_of(found, "match_text", "match_mode", "pattern") == Counter(
+        (text, *one) for text in texts for one in patterns if hits(text, None, *one, None)
+    )
+
+
 def test_a_pattern_with_many_wildcards_copes_with_a_long_repetitive_name(spark):
     records = frame(spark, "match_text string, country string", [("la " * 5000 + end, None) for end in ("", "!")])
     rules = table(spark, "brand_rules", [rule("Acme", "%la " * 9 + "%!")])
