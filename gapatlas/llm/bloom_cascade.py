@@ -81,6 +81,17 @@ def _with_level(cascade: Cascade, keys: DataFrame, n_keys: int, probes: int, max
     return [*cascade, (words, probes)]
 
 
+def possible_members(rows: DataFrame, members: DataFrame, n_universe: int, max_bytes: int = MAX_BYTES) -> DataFrame:
+    """Thin out ``rows`` where they lie, ahead of an exact join. No row whose ``key`` is in ``members`` is lost.
+
+    Of ``n_universe`` distinct keys, about as many others get through as there are members. More do if a
+    filter that good would take over ``max_bytes``, and all do if most keys are members anyway.
+    """
+    n_members = max(members.count(), 1)
+    probes = int(min(math.log2(max(n_universe / n_members, 1)), 64 * (max_bytes // 8) * math.log(2) / n_members))
+    return _accepted_throughout(rows, _with_level([], members, n_members, probes, max_bytes)) if probes else rows
+
+
 def build_cascade(members: DataFrame, universe: DataFrame, max_bytes: int = MAX_BYTES) -> Cascade:
     """The cascade that tells ``members`` from the rest of ``universe``.
 

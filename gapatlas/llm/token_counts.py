@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapatlas.llm.batches import text_chunks
+from gapatlas.llm.bloom_cascade import possible_members
 from gapatlas.llm.documents import id_and_text
 from gapatlas.llm.tokenizer import ID_TYPE, TokenizerFile
 from gapatlas.operators.joins import salted_lookup
@@ -27,6 +28,13 @@ def _stored_counts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(CACHE_SCHEMA).parquet(folder)
 
 
+def _unknown_texts(texts: DataFrame, index: DataFrame, misses: DataFrame) -> DataFrame:
+    """One text per missing digest. Most hits are dropped and copies collapse before any text is shuffled."""
+    (n_digests,) = index.agg(F.approx_count_distinct("digest")).first()
+    likely = possible_members(texts.selectExpr("digest AS key", "text"), misses.toDF("key"), n_digests)
+    return likely.toDF("digest", "text").dropDuplicates(["digest"]).join(misses, "digest", "left_semi")
+
+
 def _encode(texts: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     encoder = tokenizer.per_worker(texts.sparkSession, TokenizerFile.encoder)
 
@@ -60,9 +68,7 @@ def count_tokens(
     index = materialize(texts.selectExpr("doc_id", "digest", "bigint(octet_length(text)) AS n_bytes"))
     misses = materialize(index.select("digest").distinct().join(_stored_counts(spark, folder), "digest", "left_anti"))
     if not misses.isEmpty():
-        # Copies collapse before the shuffle. With few misses, Spark drops the hits before it too.
-        unknown = texts.select("digest", "text").dropDuplicates(["digest"]).join(misses, "digest", "left_semi")
-        _encode(unknown, tokenizer).write.mode("append").parquet(folder)
+        _encode(_unknown_texts(texts, index, misses), tokenizer).write.mode("append").parquet(folder)
 
     counts = _stored_counts(spark, folder).groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
     return salted_lookup(index, counts, "digest", spread_by="doc_id").select("doc_id", "n_bytes", "n_tokens")

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from gapatlas.llm import queries
+from gapatlas.llm.bloom_cascade import possible_members
 from gapatlas.llm.token_counts import count_tokens
 from gapatlas.llm.tokenizer import TokenizerFile
 from tests.llm.support import documents, odd_rows
@@ -44,3 +45,22 @@ def test_no_rows_give_no_rows(spark, tokenizer, tmp_path):
 def test_a_text_of_exactly_one_sequence_is_not_over_the_limit(spark, tokenizer, tmp_path):
     pq.write_table(pa.table({"doc_id": [1, 2], "text": [" a" * 1024, " a" * 1025]}), tmp_path / "documents.parquet")
     assert set(rows_of(queries.token_counts(spark, tmp_path))) == {(1, 2048, 1024, False), (2, 2050, 1025, True)}
+
+
+def test_a_few_new_texts_among_many_cached_ones_are_all_counted(spark, tokenizer, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs, library = spark.range(600).selectExpr("id AS doc_id", "repeat('ab ', id % 7) || id AS text"), tokenizer.open()
+    count_tokens(docs.where("doc_id >= 20"), tokenizer, str(tmp_path))
+    counted = dict(count_tokens(docs, tokenizer, str(tmp_path)).select("doc_id", "n_tokens").collect())
+    assert counted == {doc_id: len(library.encode(text, add_special_tokens=False)) for doc_id, text in docs.collect()}
+    assert spark.read.parquet(str(tmp_path)).count() == 600
+
+
+def test_the_filter_of_misses_drops_most_hits_and_never_a_miss(spark):
+    rows = spark.range(20_000).selectExpr("id", "unhex(sha2(string(id), 256)) AS key")
+    misses = rows.where("id < 100").select("key")
+    roomy, cramped = (
+        {row.id for row in possible_members(rows, misses, 20_000, max_bytes).collect()} for max_bytes in (2**20, 40)
+    )
+    assert roomy & cramped >= set(range(100))
+    assert len(roomy) < 500 < len(cramped) < 10_000
