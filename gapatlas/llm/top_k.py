@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapatlas.llm.batches import ranges, run_offsets
+from gapatlas.llm.batches import ranges
 from gapatlas.operators.ordering import top_per_group
 
 _QUERIES_AT_ONCE = 128
@@ -69,14 +69,13 @@ class SortedLists:
 
 
 def _matrix(rows: pa.Table, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ascending distinct ids and their vectors, padded with zeros. A repeated id keeps its smallest vector."""
+    """Ascending ids and their vectors, padded with zeros."""
+    rows = rows.sort_by("id")
     ids, vectors = rows["id"].to_numpy(), rows["vector"].combine_chunks()
     matrix = np.zeros((len(ids), dimensions), dtype=np.int64)
     cells = ranges(np.arange(len(ids)) * dimensions, pc.list_value_length(vectors).to_numpy())
     matrix.flat[cells] = vectors.flatten().to_numpy()
-    order = np.lexsort((*matrix.T[::-1], ids))
-    first = order[run_offsets(ids[order])[:-1]]
-    return ids[first], matrix[first]
+    return ids, matrix
 
 
 def _search_tile(tile: pa.Table, k: int) -> pa.Table:
@@ -98,6 +97,30 @@ def _search_tile(tile: pa.Table, k: int) -> pa.Table:
     return pa.Table.from_batches(found)
 
 
+def _one_vector_per_id(rows: DataFrame) -> DataFrame:
+    """Repeats of an id collapse before they are shuffled, so they cannot swell the one shard that the id falls in."""
+    typed = rows.selectExpr("bigint(vec_id) AS id", "CAST(vector AS array<bigint>) AS vector")
+    usable = typed.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
+    return usable.groupBy("id").agg(F.min("vector").alias("vector"))
+
+
+def _tiles(queries: DataFrame, candidates: DataFrame, shard_rows: int, block_rows: int) -> DataFrame:
+    """Each query in its ``block`` of every ``shard``, and each candidate in its shard of every block."""
+
+    def own(count: int) -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
+
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    shards = max(math.ceil(candidates.count() / shard_rows), 1)
+    blocks = max(math.ceil(queries.count() / block_rows), 1)
+    as_query = {"is_query": F.lit(True), "block": own(blocks), "shard": every(shards)}
+    as_candidate = {"is_query": F.lit(False), "block": every(blocks), "shard": own(shards)}
+    asking = _one_vector_per_id(queries).withColumns(as_query)
+    return asking.unionByName(_one_vector_per_id(candidates).withColumns(as_candidate))
+
+
 def top_k_search(
     queries: DataFrame,
     candidates: DataFrame,
@@ -119,23 +142,8 @@ def top_k_search(
     """
     if k < 1:
         raise ValueError("k is at least 1.")
-
-    def usable(rows: DataFrame) -> DataFrame:
-        typed = rows.selectExpr("bigint(vec_id) AS id", "CAST(vector AS array<bigint>) AS vector")
-        return typed.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-
-    def own(count: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
-
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    shards = max(math.ceil(candidates.count() / shard_rows), 1)
-    blocks = max(math.ceil(queries.count() / block_rows), 1)
-    asking = usable(queries).withColumns({"is_query": F.lit(True), "block": own(blocks), "shard": every(shards)})
-    offered = usable(candidates).withColumns({"is_query": F.lit(False), "block": every(blocks), "shard": own(shards)})
     matches = (
-        asking.unionByName(offered)
+        _tiles(queries, candidates, shard_rows, block_rows)
         .groupBy("block", "shard")
         .applyInArrow(lambda tile: _search_tile(tile, k + skip_own_id), "query_id long, vec_id long, score long")
     )
