@@ -52,11 +52,12 @@ class Mix:
 
 
 def _sized(docs: DataFrame, *carried: Column) -> DataFrame:
-    """``stratum`` wraps the source, so that a null source joins like any other."""
+    """``stratum`` wraps the source, so that null joins like any other. ``identity`` parts rows that share an id."""
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.struct(F.col("source").cast("string").alias("source")).alias("stratum"),
         F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"),
+        F.xxhash64(F.col("doc_id").cast("long"), whole_text()).alias("identity"),
         *carried,
     )
 
@@ -110,11 +111,11 @@ def _ranked(sized: DataFrame, quotas: DataFrame, mix: Mix) -> DataFrame:
     def log_odds(probability: Column) -> Column:
         return F.log(probability / (1 - probability))
 
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), "doc_id", "size"), 12) + 0.5) / float(2**52)
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), "identity"), 12) + 0.5) / float(2**52)
     share = F.try_divide(F.col("remainder") * mix.preference(F.col("size")), F.col("preferred_size"))
     bounded = F.least(F.greatest("inclusion", F.lit(_ALMOST_ZERO)), F.lit(1 - _ALMOST_ZERO))
     return (
-        salted_lookup(sized, quotas, "stratum", spread_by="doc_id")
+        salted_lookup(sized, quotas, "stratum", spread_by="identity")
         .withColumn("inclusion", F.least(F.coalesce(share, F.lit(0.0)), F.lit(1.0)))
         .withColumn("rank", log_odds(uniform) - log_odds(bounded))
         # Log odds of a uniform number have a density of at most 1/4, so n documents put about sqrt(n) in a bin.
@@ -156,7 +157,7 @@ def mix_decisions(docs: DataFrame, mix: Mix) -> DataFrame:
     The result depends on the rows and the seed alone, not on their order or partitioning.
 
     Null is a source of its own. A null or empty text has size 0 and is never taken; a long one is
-    taken whole or not at all. Rows of one source that agree in ``doc_id`` (null included) and size
+    taken whole or not at all. Rows of one source that agree in ``doc_id`` (null included) and text
     tie in rank: each counts, and they are drawn together. Other columns are ignored, and no rows
     give no rows.
     """
@@ -174,8 +175,8 @@ def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     cutoffs = _with_cutoffs(materialize(_sized(docs)), mix)
     return (
         _with_copies(_sized(docs, F.struct("*").alias("row")), cutoffs, mix)
-        .select("doc_id", "row", F.posexplode(F.expr("array_repeat(true, int(copies))")))
-        .select("row", F.xxhash64("pos", "doc_id", F.lit(mix.seed)).alias("place"))
+        .select("identity", "row", F.posexplode(F.expr("array_repeat(true, int(copies))")))
+        .select("row", F.xxhash64("pos", "identity", F.lit(mix.seed)).alias("place"))
         .repartition("place")
         .sortWithinPartitions("place")
         .select("row.*")
