@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gapatlas.llm import queries
 from gapatlas.llm.statements import statement
-from gapatlas.llm.top_k import SortedLists, quantize, top_k_search
+from gapatlas.llm.top_k import SortedLists, _tiles, quantize, top_k_search
 from tests.llm.support import assert_matches_statement, with_clashes
 from tests.support import frame, rows_of
 
@@ -55,6 +55,12 @@ def test_shards_and_blocks_do_not_change_the_result(spark):
     assert rows_of(top_k_search(table.where("vec_id % 10 = 0"), table, 4, shard_rows=15, block_rows=5)) == expected
 
 
+def test_a_much_repeated_id_does_not_swell_its_tile(spark):
+    table = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) AS vec_id", "array(id, 1) AS vector")
+    tile_sizes = rows_of(_tiles(table, table, shard_rows=200, block_rows=200), "block", "shard")
+    assert max(tile_sizes.values()) <= 400
+
+
 def test_with_few_or_no_candidates_a_query_gets_what_there_is(spark):
     table = vectors_table(spark, [(1, [2]), (2, [-3])])
     assert set(rows_of(top_k_search(table, table))) == {(1, 1, 2, -6), (2, 1, 1, -6)}
