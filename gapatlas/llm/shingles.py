@@ -38,6 +38,10 @@ _MULTIPLIER = 1_583_458_089
 _CHUNK_SIGHTINGS = 3
 _MAX_HOT_SHINGLES = 500_000
 
+# At most so many sets with exact copies are broadcast: 12 MB.
+_MAX_COPIED_SETS = 500_000
+_DIGEST_TYPE = np.dtype("S16")
+
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct shingles of all texts, one text after the other, and where each text's begin.
@@ -63,6 +67,10 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[is_new], offsets_of(is_new)[offsets]
 
 
+def _digests(shingles: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    return [xxhash.xxh3_128_digest(shingles[first:last]) for first, last in pairwise(offsets.tolist())]
+
+
 @dataclass(frozen=True)
 class Census:
     """A first look at the ``texts`` (``doc_id``, ``text``), whose ids are distinct.
@@ -86,12 +94,11 @@ def take_census(texts: DataFrame, width: int) -> Census:
         for batch in batches:
             for rows, chunk in text_chunks(batch["text"]):
                 shingles, offsets = shingle_sets(chunk, width)
-                digests = [xxhash.xxh3_128_digest(shingles[first:last]) for first, last in pairwise(offsets.tolist())]
                 distinct, counts = np.unique(shingles, return_counts=True)
                 columns = {
                     "doc_id": batch["doc_id"][rows],
                     "n_shingles": np.diff(offsets),
-                    "digest": digests,
+                    "digest": _digests(shingles, offsets),
                     "shingle": distinct[counts >= _CHUNK_SIGHTINGS],
                     "count": counts[counts >= _CHUNK_SIGHTINGS],
                 }
@@ -129,24 +136,45 @@ def _places_in(values: np.ndarray, among: np.ndarray) -> np.ndarray:
     return pc.index_in(pa.array(values), pa.array(among)).fill_null(-1).to_numpy()
 
 
+def _most_copied(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted digests and the ids of the sets whose exact copies hold the most shingles."""
+    copied = sets.where("copies > 1").orderBy(F.expr("(copies - 1) * size").desc(), "digest")
+    listed = copied.limit(_MAX_COPIED_SETS).select("digest", "set_id").toArrow().sort_by("digest")
+    return np.array(listed["digest"].to_pylist(), _DIGEST_TYPE), listed["set_id"].to_numpy()
+
+
+def _is_further_copy(doc_id: np.ndarray, digests: list[bytes], listed: np.ndarray, set_id: np.ndarray) -> np.ndarray:
+    """Which documents have one of the ``listed`` digests, but not the smallest id among those that do."""
+    if not len(listed):
+        return np.zeros(len(doc_id), dtype=bool)
+    digest = np.array(digests, _DIGEST_TYPE)
+    place = np.searchsorted(listed[:-1], digest)
+    return (listed[place] == digest) & (set_id[place] != doc_id)
+
+
 def _shared_shingles(census: Census, n_buckets: int, hot_count: int) -> DataFrame:
     """Packs, by bucket of document, of each shingle that its ``owner`` may share, with a corpus-wide ``count``.
 
     Shingles meet in the bucket of their fingerprint to be counted. One sighted ``hot_count`` times is
     known to be shared already, so it is salted by document instead and its sightings are its count.
+
+    A much-copied set is sent once, and its copies stay where they are scanned. Copies of other sets
+    travel along. That can only make a shingle look shared when it is not, which loses no link.
     """
+    context = census.texts.sparkSession.sparkContext
     frequent = census.sightings.where(F.col("count") >= hot_count).orderBy(F.desc("count"), "shingle")
     listed = frequent.limit(_MAX_HOT_SHINGLES).toArrow()
-    hot = census.texts.sparkSession.sparkContext.broadcast(
-        {name: listed[name].to_numpy() for name in listed.schema.names}
-    )
+    hot = context.broadcast({name: listed[name].to_numpy() for name in listed.schema.names})
+    copied = context.broadcast(_most_copied(census.sets))
     width = census.width
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, chunk in text_chunks(batch["text"]):
                 shingle, offsets = shingle_sets(chunk, width)
-                owner = np.repeat(batch["doc_id"][rows].to_numpy(), np.diff(offsets))
+                doc_id, sizes = batch["doc_id"][rows].to_numpy(), np.diff(offsets)
+                is_sent = ~_is_further_copy(doc_id, _digests(shingle, offsets), *copied.value)
+                shingle, owner = shingle[np.repeat(is_sent, sizes)], np.repeat(doc_id, sizes * is_sent)
                 bucket, is_hot = shingle % n_buckets, _places_in(shingle, hot.value["shingle"]) >= 0
                 bucket[is_hot] = _bucket_of_document(owner[is_hot], n_buckets)
                 yield _pack(bucket, shingle=shingle, owner=owner)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gapatlas.llm import queries
+from gapatlas.llm import queries, shingles
 from gapatlas.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from gapatlas.llm.metric_join import JoinSizes, _Region, metric_join
 from tests.llm.support import components_of, documents, links_of, odd_rows, read_rows, shingles_of
@@ -90,6 +90,18 @@ def test_odd_rows_hot_copies_and_exact_thresholds(spark):
     assert set(rows_of(classes.where("copy_of != doc_id"), "copy_of")) == {-5, 100}
 
 
+@pytest.mark.parametrize(("n_listed", "linkable"), [(3, {20, 22}), (1, {10, 20, 22}), (0, {0, 10, 20, 22})])
+def test_exact_copies_alone_do_not_make_a_listed_set_linkable(spark, monkeypatch, n_listed, linkable):
+    def text(stem: str, n_words: int) -> str:
+        return " ".join(f"{stem}{number}" for number in range(n_words))
+
+    monkeypatch.setattr(shingles, "_MAX_COPIED_SETS", n_listed)
+    copies = {text("a", 30): range(9, -1, -1), text("b", 30): (10, 11), text("c", 30): (20, 21), text("c", 29): (22,)}
+    texts = frame(spark, "doc_id long, text string", [(doc_id, one) for one, ids in copies.items() for doc_id in ids])
+    sets = shingles.linkable_sets(shingles.take_census(texts, 5), Fraction(4, 5), 100, 1000)
+    assert set(rows_of(sets, "set_id")) == linkable
+
+
 def test_one_row_of_each_group_stays(spark):
     kept = [(1, "a b c d e f"), (4, "other words"), (5, None), (6, ""), (None, "a b c d e f")]
     docs = documents(spark, [*kept, kept[0], kept[1], (2, "A B c d e f"), (3, "a b c d e f")])
