@@ -8,17 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapatlas.llm.chat import audit_conversations, format_conversations
+from gapatlas.llm.clustering import cluster_vectors
 from gapatlas.llm.documents import is_held_out
 from gapatlas.llm.jaccard_join import similarity_classes
 from gapatlas.llm.line_rules import LINE_RULES, clean_lines
 from gapatlas.llm.mixing import Mix, mix_decisions
 from gapatlas.llm.packing import pack_documents
 from gapatlas.llm.quality_model import QualityModel, fit_quality_model, grade_documents
+from gapatlas.llm.simhash import simhash_classes
 from gapatlas.llm.token_counts import count_tokens
 from gapatlas.llm.tokenizer import TokenizerFile
-from gapatlas.llm.top_k import quantize, top_k_search
+from gapatlas.llm.top_k import top_k_search
 from gapatlas.llm.toxicity import fit_toxicity, score_toxicity
 from gapatlas.llm.url_filter import filter_urls
+from gapatlas.llm.vectors import quantize
+from gapatlas.llm.whitening import fit_whitening, whiten
 from gapatlas.sources.scratch import scratch_folder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -127,7 +131,44 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     return similarity_classes(read_table(spark, folder, "documents"), shingle_words=4, threshold=0.85)
 
 
+def fingerprint_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash of three-word shingles, and its group: those linked by two differing bits or fewer."""
+    classes = simhash_classes(read_table(spark, folder, "documents"), shingle_words=3, radius=2)
+    return classes.withColumn("fingerprint", F.expr("lpad(lower(hex(fingerprint)), 16, '0')"))
+
+
+def _quantized_embeddings(spark: SparkSession, folder: str, scale: int, offset: int = 0) -> DataFrame:
+    vector = quantize(F.col("embedding"), scale, offset)
+    return read_table(spark, folder, "embeddings").select("vec_id", vector.alias("vector"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For each embedding whose id is a multiple of 50, the five others with the highest quantized inner product."""
-    vectors = read_table(spark, folder, "embeddings").select("vec_id", quantize(F.col("embedding")).alias("vector"))
+    vectors = _quantized_embeddings(spark, folder, scale=256)
     return top_k_search(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster, of 40 after five rounds, with its distance, the inertias and its centroid's digest."""
+    clustering = cluster_vectors(_quantized_embeddings(spark, folder, scale=256), k=40, rounds=5, seed=2)
+    digest = "sha2(array_join(CAST(centroid AS array<string>), ','), 256) AS centroid_sha256"
+    clusters = clustering.clusters.selectExpr("cluster", "cluster_inertia", "inertia", digest)
+    return clustering.assignments.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, offset: int = 1_000_000) -> DataFrame:
+    """A row per embedding and each of the 16 leading components: its whitened value, and the figures of the fit."""
+    vectors = _quantized_embeddings(spark, folder, scale=64, offset=offset)
+    whitening = fit_whitening(vectors, n_components=16, fill=offset)
+    entries = whiten(vectors, whitening).selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, whitened)")
+    return entries.select(
+        "vec_id",
+        F.expr("place + 1 AS component"),
+        F.lit(whitening.mean.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(whitening.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(whitening.identity_error).alias("identity_error"),
+    )

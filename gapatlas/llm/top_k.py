@@ -23,13 +23,6 @@ _QUERIES_AT_ONCE = 128
 _MATCH_SCHEMA = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
-def quantize(vector: Column, scale: int = 256) -> Column:
-    """Each component x as ``floor(scale * x)``. Null if the vector is null or has a null or non-finite component."""
-    doubles = vector.cast("array<double>")
-    is_finite = F.forall(doubles, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
-    return F.when(is_finite, F.transform(doubles, lambda x: F.floor(x * scale)))
-
-
 class SortedLists:
     """A shard's candidates as one list of (candidate, value) per dimension, largest magnitude first."""
 
@@ -131,7 +124,7 @@ def top_k_search(
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both inputs have a ``vec_id`` and a ``vector`` of whole numbers (see ``quantize``) whose products
+    Both inputs have a ``vec_id`` and a ``vector`` of whole numbers (see ``vectors.quantize``) whose products
     sum to 64 bits at most. Ties go to the smaller ``vec_id``, and a query with fewer than ``k``
     candidates gets them all. With ``skip_own_id`` a query is not its own candidate. ``shard_rows``
     and ``block_rows`` size a task and do not change the result.

@@ -1,17 +1,20 @@
 """Small document tables, and plain one-machine versions of what the operators compute."""
 
+import math
 import re
 import string
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from fractions import Fraction
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import arrow_table, assert_same_rows, frame, rows_of
 
 # Names that the operators use for columns of their own.
 CLASHING = "assessed clauses copies digest ids kept label lines part rank row score size stratum words _salt".split()
@@ -64,9 +67,25 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def shingles_of(text: str | None, width: int) -> set[tuple]:
+def windows_of(text: str | None, width: int) -> list[tuple]:
     words = words_of((text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
-    return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
+    return [tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))]
+
+
+def shingles_of(text: str | None, width: int) -> set[tuple]:
+    return set(windows_of(text, width))
+
+
+def odd_embeddings(corpus: str, folder: Path) -> list[tuple]:
+    """Write the corpus's embeddings, with copies and broken vectors among them, and return the rows that are sound."""
+    rows = read_rows(corpus, "embeddings", "vec_id", "embedding")
+    first = rows[0][1]
+    rows += [(10_000 + copy, first) for copy in range(200)]
+    broken = enumerate([None, [None, *first[1:]], [math.nan, *first[1:]], [*first[1:], -math.inf]], 20_000)
+    schema = StructType.fromDDL("vec_id long, embedding array<float>")
+    table = arrow_table(schema, (dict(zip(schema.names, row)) for row in (*rows, *broken)))
+    pq.write_table(table, folder / "embeddings.parquet")
+    return rows
 
 
 def links_of(sets: dict[int, set], threshold: Fraction) -> dict[int, set[int]]:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from gapatlas.llm import queries
 from gapatlas.llm.statements import statement
-from gapatlas.llm.top_k import SortedLists, _tiles, quantize, top_k_search
+from gapatlas.llm.top_k import SortedLists, _tiles, top_k_search
+from gapatlas.llm.vectors import quantize
 from tests.llm.support import assert_matches_statement, with_clashes
 from tests.support import frame, rows_of
 
