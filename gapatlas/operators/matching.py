@@ -1,23 +1,37 @@
 """Finding which brand rules hit which records, without trying every rule on every record.
 
 Any text that a rule hits must contain the longest literal run of its pattern. Rules are therefore
-keyed by anchors, short stretches at the start of that run, and each record probes them with an
-equi-join at every third byte of its text. A rule has anchors at three consecutive bytes, so exactly
-one of them meets a probe wherever the run lies. The work grows with the length of the texts rather
-than with records times rules. The rules are always broadcast, in chunks if they are many, so probes
-live only inside the scan's stage.
+keyed by anchors, short stretches of that run, and each record probes them with an equi-join along
+its text. A long literal has anchors at three consecutive bytes, so probing every third byte meets
+exactly one of them wherever the run lies. A short literal is its own anchor, probed for at every byte.
+Of its literal, a rule takes the stretch that is rarest among all rules, so that rules with a common
+stem do not share anchors.
+
+The work grows with the length of the texts rather than with records times rules. The rules are always
+broadcast, in chunks if they are many, so the records are scanned once and probes never leave that stage.
 """
 
+import math
+from collections import Counter
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapatlas.operators.joins import union_all
-from gapatlas.operators.sizing import BROADCAST_LIMIT_BYTES, broadcast_chunks
+from gapatlas.operators.sizing import BROADCAST_LIMIT_BYTES, measured
+from gapatlas.sources.scratch import materialize
 
 MATCH_MODES = ("ilike", "word", "prefix", "leading")
 
-_ANCHOR_BYTES = 3
+# A span is how many bytes of a literal its anchors cover. Each span costs every record a set of probes,
+# so it is used only if it has so many rules. Other rules take the next shorter span in use, and at
+# span 0 a rule is simply tried on every record.
+_LEAST_RULES = {8: 2000, 5: 1, 4: 32, 3: 32, 2: 32, 1: 32, 0: 0}
+
+# Spans from this length on are made of three anchors, and shorter ones of one.
+_STRIDED_FROM = 5
 _STRIDE = 3
+_WIDTH = f"if(_span >= {_STRIDED_FROM}, _span - {_STRIDE - 1}, _span)"
 
 _LITERAL_RUNS = "if(match_mode = 'ilike', split(lower(pattern), '[%_]'), array(lower(pattern)))"
 _LONGEST_RUN = f"array_max(transform({_LITERAL_RUNS}, run -> struct(octet_length(run), run AS run))).run"
@@ -34,16 +48,12 @@ _REGEX = rf"""
     END
 """
 
-# Offset 0 stands for "anywhere": it meets the rules whose literal is too short for all its anchors.
-_IS_SHORT = f"length(_literal) < {_ANCHOR_BYTES + _STRIDE - 1}"
-_OFFSETS = f"explode(sequence(0, greatest(length(_bytes) - {_ANCHOR_BYTES - 1}, 0), {_STRIDE})) AS _offset"
-_PROBE = f"if(_offset = 0, 0, xxhash64(substring(_bytes, _offset, {_ANCHOR_BYTES})))"
-
 # Only the literal's first occurrence counts, so that a rule pairs with a record at most once.
-_HITS = f"""
-    {_PROBE} = _anchor AND CASE
+_HITS = """
+    _probe = _anchor AND CASE
         WHEN _offset = 0 AND NOT coalesce(contains(_bytes, _literal), false) THEN false
-        WHEN _offset > 0 AND substring(_bytes, _offset - _shift, length(_literal)) != _literal THEN false
+        WHEN _offset > 0 AND (_offset <= _shift OR substring(_bytes, _offset - _shift, length(_literal)) != _literal)
+            THEN false
         WHEN _offset > 0 AND contains(substring(_bytes, 1, _offset - _shift + length(_literal) - 2), _literal)
             THEN false
         WHEN _scope IS NOT NULL AND NOT coalesce(array_contains(_scope, country), false) THEN false
@@ -59,7 +69,7 @@ def _index_rules(rules: DataFrame) -> DataFrame:
         .selectExpr("*", f"{_LONGEST_RUN} AS _run", f"{_ESCAPED} AS _escaped")
         .selectExpr("*", "CAST(_run AS binary) AS _literal")
         .selectExpr(
-            *rules.columns,
+            f"struct({', '.join(rules.columns)}) AS _rule",
             "_literal",
             "match_mode = 'ilike' AND lower(pattern) = concat('%', _run, '%') AS _is_substring_test",
             f"{_REGEX} AS _regex",
@@ -68,13 +78,66 @@ def _index_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def _anchors(indexed: DataFrame) -> DataFrame:
-    """Each rule once per anchor, with how far into its literal that lies."""
-    return indexed.selectExpr("*", f"explode(sequence(0, if({_IS_SHORT}, 0, {_STRIDE - 1}))) AS _shift").selectExpr(
-        "*", f"if({_IS_SHORT}, 0, xxhash64(substring(_literal, 1 + _shift, {_ANCHOR_BYTES}))) AS _anchor"
+def _spans_in_use(indexed: DataFrame) -> list[int]:
+    """The spans that have enough rules to be worth their probes, longest first."""
+    lengths = indexed.groupBy(F.least(F.length("_literal"), F.lit(max(_LEAST_RULES)))).count()
+    waiting, spans = Counter(dict(lengths.collect())), []
+    for span, least_rules in _LEAST_RULES.items():
+        fitting = Counter({length: count for length, count in waiting.items() if length >= span})
+        if fitting.total() >= least_rules:
+            spans.append(span)
+            waiting -= fitting
+    return spans
+
+
+def _anchors(indexed: DataFrame, spans: Sequence[int]) -> DataFrame:
+    """Each rule once per anchor of its rarest span, with the ``_shift`` of that anchor into its literal."""
+    longest_fitting = " ".join(f"WHEN length(_literal) >= {span} THEN {span}" for span in spans)
+    in_span = f"PARTITION BY _literal ORDER BY _shift RANGE BETWEEN CURRENT ROW AND {_STRIDE - 1} FOLLOWING"
+    rarest = "min(if(_shift + _span <= length(_literal), struct(_load, _shift), NULL)) OVER (PARTITION BY _literal)"
+    return (
+        indexed.selectExpr("*", f"CASE {longest_fitting} END AS _span")
+        .selectExpr("*", f"explode_outer(sequence(0, if(_span = 0, 0, length(_literal) - {_WIDTH}))) AS _shift")
+        .selectExpr("*", f"xxhash64(_span, substring(_literal, 1 + _shift, {_WIDTH})) AS _anchor")
+        .selectExpr("*", "count(*) OVER (PARTITION BY _anchor) AS _uses")
+        .selectExpr("*", f"if(_span >= {_STRIDED_FROM}, sum(_uses) OVER ({in_span}), _uses) AS _load")
+        .selectExpr("*", f"{rarest} AS _rarest")
+        .where(f"_shift - _rarest._shift BETWEEN 0 AND _span - {_WIDTH}")
+        .selectExpr(*indexed.columns, "_shift", "_anchor")
+    )
+
+
+def _probes(records: DataFrame, spans: Sequence[int]) -> DataFrame:
+    """Each record once per ``_offset`` at which an anchor of these spans could lie; 0 stands for anywhere."""
+    # One flat list of numbers holds offsets and spans, so that a single generator does.
+    step = max(_LEAST_RULES) + 1
+
+    def places(span: int) -> str:
+        stride = _STRIDE if span >= _STRIDED_FROM else 1
+        last = f"greatest(length(_bytes) - {span - stride}, {stride})"
+        return f"sequence({stride * step + span}, {last} * {step} + {span}, {stride * step})" if span else "array(0)"
+
+    return (
+        records.selectExpr("*", "CAST(match_text AS binary) AS _bytes")
+        .selectExpr("*", f"explode_outer(concat({', '.join(map(places, spans))})) AS _place")
+        .selectExpr("*", f"int(_place div {step}) AS _offset", f"_place % {step} AS _span")
+        .selectExpr("* EXCEPT (_place, _span)", f"xxhash64(_span, substring(_bytes, _offset, {_WIDTH})) AS _probe")
     )
 
 
+def anchor_index(records: DataFrame, rules: DataFrame, chunk_bytes: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The records' probes, and the rules' anchors in chunks of about ``chunk_bytes``. An anchor is in one chunk."""
+    indexed, size = measured(_index_rules(rules), chunk_bytes // _STRIDE)
+    n_chunks = math.ceil(size * _STRIDE / chunk_bytes)
+    # Rules that fit one broadcast are ranked in one task, which needs no shuffle.
+    indexed = indexed if n_chunks > 1 else indexed.coalesce(1)
+    spans = _spans_in_use(indexed)
+    if n_chunks <= 1:
+        return _probes(records, spans), [_anchors(indexed, spans)]
+    anchors = materialize(_anchors(indexed, spans))
+    return _probes(records, spans), [anchors.where(f"pmod(_anchor, {n_chunks}) = {one}") for one in range(n_chunks)]
+
+
 def rule_hits(records: DataFrame, rules: DataFrame, chunk_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """One row per record and rule that hits it, with the columns of both.
 
@@ -86,11 +149,11 @@ def rule_hits(records: DataFrame, rules: DataFrame, chunk_bytes: int = BROADCAST
     * ``prefix``: it occurs with none before it;
     * ``leading``: it opens one of the text's name fields.
 
-    A rule with a scope hits only records in one of its ``|``-separated countries. The records
-    are scanned once per ``chunk_bytes`` of anchored rules.
+    A rule with a scope hits only records in one of its ``|``-separated countries.
     """
-    probes = records.selectExpr("*", "CAST(match_text AS binary) AS _bytes").selectExpr("*", _OFFSETS)
-    return union_all(
-        probes.join(_anchors(chunk), F.expr(_HITS)).selectExpr(*records.columns, *rules.columns)
-        for chunk in broadcast_chunks(_index_rules(rules), chunk_bytes // _STRIDE)
-    )
+    probes, chunks = anchor_index(records, rules, chunk_bytes)
+    hits = probes.selectExpr("*", "NULL AS _hit")
+    for chunk in chunks:
+        tried = hits.join(F.broadcast(chunk), F.expr(_HITS), "left" if len(chunks) > 1 else "inner")
+        hits = tried.selectExpr(*probes.columns, "coalesce(_hit, _rule) AS _hit")
+    return hits.where("_hit IS NOT NULL").selectExpr(*records.columns, "_hit.*")

@@ -1,7 +1,5 @@
 """Broadcasts that rest on a checked size. They change the plan, never the result."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
-def _measured(table: DataFrame, limit_bytes: int) -> tuple[DataFrame, int]:
+def measured(table: DataFrame, limit_bytes: int) -> tuple[DataFrame, int]:
     """The table and its size. One that is not plainly within the limit is stored, which makes its size real."""
     if (size := estimated_bytes(table)) <= limit_bytes:
         return table, size
@@ -31,14 +29,15 @@ def _measured(table: DataFrame, limit_bytes: int) -> tuple[DataFrame, int]:
 
 def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark a hand-kept lookup for broadcast if it is within the limit, and else leave it to a shuffle join."""
-    table, size = _measured(table, limit_bytes)
+    table, size = measured(table, limit_bytes)
     return F.broadcast(table) if size <= limit_bytes else table
 
 
-def broadcast_chunks(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> list[DataFrame]:
-    """The table cut into broadcasts of about the limit at most, for a join whose other side must not move."""
-    table, size = _measured(table, limit_bytes)
-    count = math.ceil(size / limit_bytes)
-    if count <= 1:
-        return [F.broadcast(table)]
-    return [F.broadcast(table.where(F.pmod(F.xxhash64("*"), F.lit(count)) == chunk)) for chunk in range(count)]
+def stored_if_large(table: DataFrame) -> DataFrame:
+    """A table that is not known to fit a broadcast is stored, so that it can be measured and read again cheaply."""
+    return table if fits_broadcast(table) else materialize(table)
+
+
+def text_bytes(table: DataFrame) -> int:
+    """The size of the rows written out in full. Unlike the size of their files, it counts every copy of a row."""
+    return table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]

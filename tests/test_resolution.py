@@ -1,6 +1,7 @@
 """Cleaning outlet records, matching rules against them, and resolving merchants."""
 
 import random
+import string
 from collections import Counter
 from functools import cache
 
@@ -114,6 +115,39 @@ def test_a_literal_of_any_length_hits_once_wherever_it_lies(spark):
     )
 
 
+def rules_tried_per_record(records, rules) -> float:
+    probes, (anchors,) = matching.anchor_index(records, rules, 2**23)
+    return probes.join(anchors, probes["_probe"] == anchors["_anchor"]).count() / records.count()
+
+
+def test_thousands_of_short_rules_are_not_tried_on_every_record(spark):
+    chance, letters = random.Random(5), string.ascii_lowercase + string.digits + "é"
+
+    def word(length: int) -> str:
+        return "".join(chance.choices(letters, k=length))
+
+    lengths = chance.choices(range(1, 5), (1, 10, 30, 30), k=5000)
+    shapes = [("word", "{}"), ("prefix", "{}"), ("leading", "{}"), ("ilike", "%{}%")]
+    rules = [(mode, form.format(word(length)), None) for length, (mode, form) in zip(lengths, shapes * 1250)]
+    texts = [(f"{word(7)} | {chance.choice(rules)[1].strip('%')} {word(2)}", None) for _ in range(200)]
+    records = frame(spark, "match_text string, country string", [*texts, ("", None), (None, None)])
+    listed = frame(spark, "match_mode string, pattern string, country_scope string", rules)
+    assert rows_of(matching.rule_hits(records, listed)) == Counter(
+        text + one for text in texts for one in rules if one[1].strip("%") in text[0] and hits(*text, *one)
+    )
+    assert rules_tried_per_record(records, listed) < 50
+
+
+@pytest.mark.parametrize("count", [500, 3000])
+def test_rules_with_a_common_stem_are_anchored_where_they_differ(spark, count):
+    names = [f"grand hotel {7919 * number:08x} and spa" for number in range(count)]
+    texts = [(f"{'-' * lead}{name}, {name}", None) for lead, name in enumerate(names[:60])]
+    records = frame(spark, "match_text string, country string", [*texts, (names[70][9:], None)])
+    listed = table(spark, "brand_rules", [rule(name, f"%{name}%") for name in names])
+    assert rows_of(matching.rule_hits(records, listed), "merchant") == Counter(names[:60])
+    assert rules_tried_per_record(records, listed) < 25
+
+
 def test_a_pattern_with_many_wildcards_copes_with_a_long_repetitive_name(spark):
     records = frame(spark, "match_text string, country string", [("la " * 5000 + end, None) for end in ("", "!")])
     rules = table(spark, "brand_rules", [rule("Acme", "%la " * 9 + "%!")])
