@@ -36,10 +36,14 @@ def _hide_partitioning(frame: DataFrame) -> DataFrame:
     return frame.coalesce(_EVERY_PARTITION)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the session of these rows shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def salt(rows: DataFrame, *columns: str) -> Column:
     """A number that deals the rows of one key over the shuffle partitions, the same on every attempt."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(*columns), F.lit(_SALTS_PER_PARTITION * partitions))
+    return F.pmod(F.xxhash64(*columns), F.lit(_SALTS_PER_PARTITION * shuffle_partitions(rows)))
 
 
 def numbered(rows: DataFrame) -> DataFrame:
@@ -58,11 +62,18 @@ def salted_lookup(
     stored or cheap to make; without ``spread_by`` they are stored and numbered here. Unlike
     ``lookup``, this does not depend on adaptive execution.
     """
-    keys = _names(on)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
+        return rows.join(F.broadcast(table), _names(on), how)
+    return salted_join(rows, table, on, spread_by, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], spread_by: str | None = None, how: str = "left"
+) -> DataFrame:
+    """``salted_lookup`` for a table that must not be broadcast, whatever its files weigh."""
     if spread_by is None:
-        return salted_lookup(numbered(rows), table, on, ROW_NUMBER, how).drop(ROW_NUMBER)
+        return salted_join(numbered(rows), table, on, ROW_NUMBER, how).drop(ROW_NUMBER)
+    keys = _names(on)
     salted = rows.withColumn("_salt", salt(rows, spread_by))
     copies = salted.select(*keys, "_salt").distinct().join(table, keys)
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapatlas.operators.joins import ROW_NUMBER, numbered, salted_lookup, union_all
+from gapatlas.operators.joins import salted_lookup, union_all
 from gapatlas.operators.matching import MATCH_MODES, rule_hits
 from gapatlas.operators.sizing import broadcast_if_small
+from gapatlas.operators.skew import skew_join
 from gapatlas.operators.staging import IDENTITY_COLUMNS
 from gapatlas.sources.scratch import materialize
 
@@ -50,6 +51,12 @@ def record_hits(staged: DataFrame, rules: DataFrame) -> DataFrame:
     return rule_hits(records, rules.selectExpr(*RULE_COLUMNS))
 
 
+def hits_and_records(records: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``rule_hits`` of the records and, from the same scan, each record once with a null ``merchant``."""
+    every_record = records.sparkSession.sql("SELECT 'ilike' AS match_mode, '%%' AS pattern")
+    return rule_hits(records, union_all([rules.where("merchant IS NOT NULL").select(*RULE_COLUMNS), every_record]))
+
+
 def pool_merchants(hits: DataFrame, pool: Sequence[str] = ("row_id",), figures: Sequence[str] = ()) -> DataFrame:
     """Per pool, the sorted ``merchants`` that survive the vetoes, those hit ``direct``, and any ``figures``.
 
@@ -76,30 +83,30 @@ def merchant_verticals(rules: DataFrame) -> DataFrame:
     return rules.where(IS_CLAIM).groupBy("merchant").agg(F.expr("max(vertical) AS vertical"))
 
 
+def with_vertical(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the ``vertical`` of each row's merchant."""
+    return rows.join(broadcast_if_small(merchant_verticals(rules)), "merchant", "left")
+
+
 def per_merchant(pooled: DataFrame, rules: DataFrame) -> DataFrame:
     """Rows joined to ``pool_merchants``, once per merchant, with how they were resolved and who shares them."""
-    return (
-        pooled.selectExpr("*", "explode(merchants) AS merchant")
-        .join(broadcast_if_small(merchant_verticals(rules)), "merchant", "left")
-        .selectExpr(
-            "* EXCEPT (merchants, direct)",
-            "if(array_contains(direct, merchant), 'DIRECT', 'SUBBRAND') AS resolution_method",
-            "size(merchants) > 1 AS is_shared_location",
-            "array_join(merchants, ' + ') AS merchants_at_location",
-        )
+    return with_vertical(pooled.selectExpr("*", "explode(merchants) AS merchant"), rules).selectExpr(
+        "* EXCEPT (merchants, direct)",
+        "if(array_contains(direct, merchant), 'DIRECT', 'SUBBRAND') AS resolution_method",
+        "size(merchants) > 1 AS is_shared_location",
+        "array_join(merchants, ' + ') AS merchants_at_location",
     )
 
 
 def resolve_brands(staged: DataFrame, rules: DataFrame) -> DataFrame:
     """Resolve staged records to merchants. A shared outlet gives a row for each of its merchants.
 
-    Records are staged once. Their pools are stored, so that few pools are broadcast and no record is
-    shuffled, while many are joined with a salt that splits even a pool of exact copies.
+    The rules see only names and identities, and only the pools that keep a merchant are stored. Whole
+    records are then scanned against them. Few pools are broadcast, and no record moves. With many, a
+    Bloom filter drops the unmatched records before the shuffle, and those of a huge pool stay put.
     """
-    records = numbered(staged)
-    pools = materialize(pool_merchants(record_hits(records, rules)))
-    pooled = salted_lookup(records, pools, "row_id", ROW_NUMBER, "inner")
-    return per_merchant(pooled, rules).selectExpr(*RESOLVED_COLUMNS)
+    pools = materialize(pool_merchants(record_hits(staged, rules)))
+    return per_merchant(skew_join(staged, [pools], "row_id", "inner"), rules).selectExpr(*RESOLVED_COLUMNS)
 
 
 def resolve_terminals(staged: DataFrame, rules: DataFrame) -> DataFrame:
@@ -108,11 +115,9 @@ def resolve_terminals(staged: DataFrame, rules: DataFrame) -> DataFrame:
     ``records`` says how many were folded. This is all that counts and sums need, and it takes one
     scan, one shuffle and no join: a terminal with a million records is reduced map-side.
     """
-    # A rule of no merchant that hits every record once brings the records into the aggregate.
-    every_record = staged.sparkSession.sql("SELECT 'ilike' AS match_mode, '%%' AS pattern")
     pool = (*IDENTITY_COLUMNS, "country")
     records = staged.selectExpr(*pool, "match_text", "is_decommissioned", "opportunity_id")
-    hits = rule_hits(records, union_all([rules.where("merchant IS NOT NULL").select(*RULE_COLUMNS), every_record]))
+    hits = hits_and_records(records, rules)
     figures = (
         "count_if(merchant IS NULL AND NOT is_decommissioned) AS live",
         "count_if(merchant IS NULL AND is_decommissioned) AS dead",

@@ -41,3 +41,9 @@ def configure(spark):
 def many_partitions(configure):
     """Keeps small data spread over several tasks, as large data would be."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def nothing_is_small(configure):
+    """Plans joins as if no table were small enough for the session to broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})

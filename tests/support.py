@@ -1,7 +1,10 @@
 """Building small input tables, and comparing results with SQL."""
 
+import json
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -47,6 +50,29 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def rows_moved(spark: SparkSession, log_folder: Path) -> Iterator[Counter]:
+    """Once the block ends: how many rows its jobs ``shuffled`` and ``stored``, from an event log of their own."""
+    context, name, moved = spark.sparkContext._jsc.sc(), uuid.uuid4().hex, Counter()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    logger = spark._jvm.org.apache.spark.scheduler.EventLoggingListener(
+        name, spark._jvm.scala.Option.empty(), spark._jvm.java.net.URI(log_folder.as_uri()), plain
+    )
+    logger.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(logger)
+    try:
+        yield moved
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(logger)
+        logger.stop()
+    for event in map(json.loads, (log_folder / name).read_bytes().splitlines()):
+        if task := event.get("Task Metrics"):
+            moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            moved["stored"] += task["Output Metrics"]["Records Written"]
+
+
 def write_table(path: Path, name: str, rows: Iterable[Mapping]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(SCHEMAS[name], rows), path)

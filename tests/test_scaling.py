@@ -17,11 +17,6 @@ from gapatlas.plans.models import Models
 from tests.support import final_plan, frame, rows_of
 
 
-@pytest.fixture
-def nothing_is_small(configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
-
-
 @pytest.fixture(scope="module")
 def models(spark, sample_tables):
     return Models.over(spark, str(sample_tables / "sf0.001"))
@@ -55,6 +50,7 @@ def test_rules_of_unknown_size_are_broadcast_and_probes_never_move(spark, models
     plan = planned(hits)
     assert plan.count("Exchange") == plan.count("BroadcastExchange") == plan.count("BuildRight")
     assert (plan.count("BuildRight") > 1) == (chunk_bytes < 2**20)
+    assert plan.count("outlets.parquet") == 1
     assert rows_of(hits) == rows_of(rule_hits(records, stored))
 
 
@@ -67,11 +63,11 @@ def test_a_salted_lookup_spreads_even_exact_copies_without_adaptive_help(spark,
     assert max(count for task, count in per_task.items() if task is not None) < 1000
 
 
-def test_joins_on_pools_brands_and_words_are_salted_unless_broadcast(spark, sample_tables, nothing_is_small):
+def test_joins_on_brands_and_words_are_salted_unless_broadcast(spark, sample_tables, nothing_is_small):
     models = Models.over(spark, str(sample_tables / "sf0.001"))
     votes = frame(spark, "token string, merchant string, vote double", [("a", "Acme", 1.0)])
     suggestions = predict_merchants(frame(spark, "match_text string", [("a",)]), votes)
-    for key, result in (("row_id", models.brand_resolution), ("brand", models.pattern_tagging), ("token", suggestions)):
+    for key, result in (("brand", models.pattern_tagging), ("token", suggestions)):
         assert re.search(rf"SortMergeJoin \[{key}#\d+, _salt", planned(result))
 
 
