@@ -37,17 +37,17 @@ def market_members(resolved: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def internal_footprint(resolved: DataFrame, *keys: str) -> DataFrame:
-    """Nine distinct counts per merchant, country and ``keys``. A shared outlet counts for each merchant.
+def internal_footprint(resolved: DataFrame) -> DataFrame:
+    """Nine distinct counts per merchant and country. A shared outlet counts for each merchant.
 
     Nine ``count(DISTINCT ...)`` would copy every record nine times before the shuffle. Here a
     record gives three narrow rows, and the first shuffle is by member, so a huge market spreads
     over all tasks.
     """
     return (
-        market_members(resolved, *keys)
-        .groupBy(*MARKET, *keys, "member")
+        market_members(resolved)
+        .groupBy(*MARKET, "member")
         .agg(F.expr("bit_or(counts) AS counts"))
-        .groupBy(*MARKET, *keys)
+        .groupBy(*MARKET)
         .agg(*(F.expr(f"count_if(counts & {bit} != 0) AS {name}") for name, bit in COUNT_BITS.items()))
     )

@@ -1,5 +1,7 @@
 """Published units set against served ones: the whitespace and coverage marts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,14 +106,16 @@ def _coverage_percent(served: str, published: str) -> Column:
     return F.when(F.expr(f"{served} IS NOT NULL AND {published} = 0"), 0.0).otherwise(tenths / 10)
 
 
-def served_coverage(brand_totals: DataFrame, footprint: DataFrame) -> DataFrame:
+def served_coverage(
+    brand_totals: DataFrame, footprint: DataFrame, figures: Sequence[str] = tuple(_SERVED_FIGURES)
+) -> DataFrame:
     """Served stores and countries against each merchant's published world totals.
 
     A merchant that was never served has zero counts but no percentages. Coverage can pass 100%,
-    because one shop may have several terminals.
+    because one shop may have several terminals. The footprint needs only the counts behind ``figures``.
     """
     served = footprint.groupBy("merchant", "vertical").agg(
-        *(F.expr(f"{figure} AS {name}") for name, figure in _SERVED_FIGURES.items())
+        *(F.expr(f"{_SERVED_FIGURES[name]} AS {name}") for name in figures)
     )
     return brand_totals.join(served, "merchant", "left").withColumns(
         {
@@ -119,7 +123,7 @@ def served_coverage(brand_totals: DataFrame, footprint: DataFrame) -> DataFrame:
             "country_coverage_pct": _coverage_percent("served_countries", "brand_total_countries"),
             "country_whitespace_count": F.expr("greatest(brand_total_countries - coalesce(served_countries, 0), 0)"),
             "vertical": F.expr("coalesce(vertical, 'Unknown')"),
-            **{name: F.expr(f"coalesce({name}, 0)") for name in _SERVED_FIGURES},
+            **{name: F.expr(f"coalesce({name}, 0)") for name in figures},
         }
     )
 

@@ -6,12 +6,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapatlas.functions.instants import in_utc, instant
-from gapatlas.operators.footprint import internal_footprint
+from gapatlas.functions.instants import in_utc
 from gapatlas.operators.history import extend_coverage_history
-from gapatlas.operators.joins import salted_lookup
 from gapatlas.operators.markets import served_coverage
-from gapatlas.operators.resolution import per_merchant, pool_merchants
+from gapatlas.operators.timeline import footprint_by_run
 from gapatlas.plans.models import Models
 from gapatlas.sources.scratch import materialize
 from gapatlas.sources.warehouse import Warehouse
@@ -30,32 +28,18 @@ def _last_change(warehouse: Warehouse) -> datetime:
     return newest.astimezone(UTC) if newest else datetime.min.replace(tzinfo=UTC)
 
 
-def _footprints(models: Models, past_runs: Sequence[datetime]) -> DataFrame:
-    """The footprint of each numbered ``run``: the past ones, then one over all records.
-
-    Records are matched once. Each is then copied into a pool of every run that sees it.
-    """
-    missed = sum(((F.col("loaded_at") >= instant(run)).cast("int") for run in past_runs), F.lit(0))
-
-    def per_run(rows: DataFrame) -> DataFrame:
-        seen = rows.withColumn("run", F.explode(F.sequence(missed, F.lit(len(past_runs)))))
-        return seen.withColumn("row_id", F.expr("concat(run, row_id)"))
-
-    pools = materialize(pool_merchants(per_run(models.rule_hits)))
-    pooled = salted_lookup(per_run(models.staged_outlets), pools, "row_id", how="inner")
-    return internal_footprint(per_merchant(pooled, models.inputs["brand_rules"]), "run")
-
-
 def replay_coverage(models: Models, past_runs: Sequence[datetime]) -> DataFrame:
     """Record the coverage that builds at ``past_runs`` would have seen, and then today's.
 
     A past run sees the records loaded before it. Runs that the stored history has already passed are
-    left out, so a stopped replay can be started again.
+    left out, so a stopped replay can be started again. The records are matched and shuffled once,
+    however many runs there are.
     """
     now, recorded_until = models.run_time, _last_change(models.warehouse)
     pending = [run for run in sorted(map(in_utc, past_runs)) if run > recorded_until]
-    footprints = materialize(_footprints(models, pending))
+    footprints = materialize(footprint_by_run(models.staged_outlets, models.inputs["brand_rules"], pending))
     for number, run_time in enumerate([*pending, now]):
-        coverage = served_coverage(models.inputs["brand_totals"], footprints.where(f"run = {number}"))
+        footprint = footprints.where(F.col("run") == number)
+        coverage = served_coverage(models.inputs["brand_totals"], footprint, ("served_stores", "served_countries"))
         history = record_coverage(models.warehouse, coverage, run_time)
     return history

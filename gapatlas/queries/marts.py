@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapatlas.functions.instants import instant
-from gapatlas.operators import backtest, briefings, leads
+from gapatlas.functions.instants import in_utc, instant
+from gapatlas.operators import backtest, briefings, leads, timeline
 from gapatlas.plans.coverage_history import replay_coverage
 from gapatlas.plans.models import Models
 from gapatlas.plans.weekly_build import run_weekly_build
@@ -66,6 +66,15 @@ def coverage_snapshot(
     return replay_coverage(Models.over(spark, data_dir, output_dir, settings), past_runs)
 
 
+def footprint_timeline(spark: SparkSession, data_dir: str, weeks: int = 52, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each market's active and former stores as weekly builds up to the run time would have counted them."""
+    models = Models.over(spark, data_dir, settings=settings)
+    run_times = [in_utc(models.run_time) - timedelta(weeks=back) for back in reversed(range(weeks))]
+    footprints = timeline.footprint_by_run(models.staged_outlets, models.inputs["brand_rules"], run_times)
+    run_at = F.get(F.array(*map(instant, run_times)), "run").alias("run_at")
+    return footprints.where(F.col("run") < weeks).select(run_at, "*").drop("run", "vertical")
+
+
 def capture_backtest(
     spark: SparkSession, data_dir: str, baseline_time: datetime = PAST_RUNS[0], settings: Settings = DEFAULTS
 ) -> DataFrame:
