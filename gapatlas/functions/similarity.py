@@ -35,10 +35,10 @@ def jaro_winkler_score(left: str, right: str) -> int:
     return int(100 * similarity + 1e-9)
 
 
-def length_ceiling(shorter: str, longer: str) -> str:
-    """SQL for a score that two names of these lengths cannot exceed."""
-    jaro_shortfall = f"(1 - {shorter} / greatest({longer}, 1)) / 3"
-    return f"100 * (1 - {1 - PREFIX_CHARS * PREFIX_WEIGHT}D * {jaro_shortfall}) + 1e-6"
+def score_ceiling(matches: str, left_chars: str, right_chars: str, prefix: str) -> str:
+    """SQL for the score of two non-empty names with so many matches, all in order, and so long a common prefix."""
+    jaro = f"(({matches}) * (1 / {left_chars} + 1 / {right_chars}) + 1) / 3"
+    return f"floor(100 - 100 * (1 - {jaro}) * (1 - {PREFIX_WEIGHT}D * ({prefix})) + 1e-6)"
 
 
 def _character_counts(names: Sequence[str]) -> np.ndarray:

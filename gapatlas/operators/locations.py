@@ -7,15 +7,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapatlas.functions.similarity import best_matches, length_ceiling
+from gapatlas.functions.similarity import best_matches
 from gapatlas.operators.countries import Countries
-from gapatlas.operators.joins import lookup, union_all
+from gapatlas.operators.joins import lookup, shuffle_partitions, union_all
 from gapatlas.operators.markets import MARKET
+from gapatlas.operators.name_index import NameIndex
 from gapatlas.operators.resolution import gateway_records
 from gapatlas.sources.scratch import materialize
 
+DISCOVERED_COLUMNS = (*MARKET, "city", "address", "store_name", "source_tier", "discovered_at")
+
 MATCH_THRESHOLD = 80
-NAMES_PER_TILE = 5_000
+NAMES_PER_TILE = 1_000
 
 # The outlet that stands for a city. Among equal scores the smallest wins, nulls last.
 _OUTLET = ("location_no", "city", "store")
@@ -47,66 +50,32 @@ def _score_tile(tile: pa.Table) -> pa.Table:
     return probes.append_column("score", pa.array([score for score, _ in matches], pa.int32()))
 
 
-def _best_in_bands(probes: DataFrame, served: DataFrame) -> DataFrame:
-    """Each probe's winner in its ``band``. A band meets the market's probes in ``tile_rows`` separate tiles."""
-    tile = [*MARKET, "band", "tile_row"]
-    asking = probes.selectExpr(
-        *MARKET, "band", "pmod(xxhash64(name), tile_rows) AS tile_row", "true AS is_probe", "name"
-    )
-    offered = served.selectExpr(
-        *MARKET, "band", "explode(sequence(0, tile_rows - 1)) AS tile_row", "false AS is_probe", "name", *_OUTLET
-    )
+def _best_in_tiles(names: DataFrame) -> DataFrame:
+    """A market's served names meet its other names in ``tile_rows`` separate tiles, which return only winners."""
+    tile, outlet = [*MARKET, "tile_row"], (f"outlet.{column}" for column in _OUTLET)
+    tile_row = "explode(if(outlet IS NULL, array(pmod(xxhash64(name), tile_rows)), sequence(0, tile_rows - 1)))"
+    dealt = names.selectExpr(*MARKET, f"{tile_row} AS tile_row", "outlet IS NULL AS is_probe", "name", *outlet)
     # Tiles are small but slow, so their partitions must not be merged by size.
-    partitions = int(served.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return union_all([asking, offered]).repartition(partitions, *tile).groupBy(*tile).applyInArrow(_score_tile, _SCORED)
-
-
-def _length_bands(served: DataFrame, names_per_tile: int) -> DataFrame:
-    """Add the ``band``: a market's served names, in order of length, are cut into bands of about one tile."""
-    lengths = (
-        served.groupBy(*MARKET, "chars")
-        .agg(F.expr("count(*) AS names"))
-        .selectExpr("*", "sum(names) OVER (PARTITION BY merchant, country ORDER BY chars) - names AS shorter")
-    )
-    band = f"(shorter + pmod(xxhash64(name), names)) div {names_per_tile:d} AS band"
-    return served.join(lengths, [*MARKET, "chars"]).selectExpr("*", band)
+    return dealt.repartition(shuffle_partitions(names), *tile).groupBy(*tile).applyInArrow(_score_tile, _SCORED)
 
 
 def _nearest_served_names(names: DataFrame, names_per_tile: int) -> DataFrame:
     """For each discovered name that is not itself served, the best served one of its market.
 
-    A market's names are cut into tiles of bounded size, so a huge market spreads over many tasks. A
-    tile returns one winner per discovered name, never the pairs it looked at. A name first meets the
-    band closest to it in length, and then only the bands whose lengths could still match that score.
+    Served names that fit one tile are searched there, at a bounded cost per discovered name. Those
+    of larger markets are searched through a ``NameIndex``.
     """
     grids = names.groupBy(*MARKET).agg(
         F.expr(f"ceil(count_if(outlet IS NULL) / {names_per_tile:d}) AS tile_rows"), F.expr("count(outlet) AS served")
     )
-    grids = grids.where("tile_rows > 0 AND served > 0")
-    contested = names.join(grids, MARKET).withColumn("chars", F.length("name"))
-    probes = contested.where("outlet IS NULL")
-    served = contested.where("outlet IS NOT NULL").select("*", *(f"outlet.{column}" for column in _OUTLET))
-    if grids.where(F.col("served") > names_per_tile).isEmpty():
-        return _best_in_bands(probes.withColumn("band", F.lit(0)), served.withColumn("band", F.lit(0)))
-
-    served = materialize(_length_bands(served, names_per_tile))
-    bands = served.groupBy(*MARKET, "band").agg(F.expr("min(chars) AS shortest"), F.expr("max(chars) AS longest"))
-    closest = "greatest(least(chars, b.longest), b.shortest)"
-    ceiling = length_ceiling(f"least(chars, {closest})", f"greatest(chars, {closest})")
-    probes = probes.join(
-        bands.groupBy(*MARKET).agg(F.expr("collect_list(struct(band, shortest, longest)) AS bands")), MARKET
-    ).withColumn("bands", F.expr(f"sort_array(transform(bands, b -> struct({ceiling} AS ceiling, b.band)), false)"))
-
-    first = materialize(_best_in_bands(probes.withColumn("band", F.expr("bands[0].band")), served))
-    hopeful = probes.join(first, [*MARKET, "name"]).withColumn(
-        "band", F.expr("explode(filter(bands, (b, place) -> place > 0 AND b.ceiling >= score).band)")
-    )
-    return (
-        first.unionByName(_best_in_bands(hopeful, served))
-        .groupBy(*MARKET, "name")
-        .agg(F.expr(f"min(struct(-score, score, {_OUTLET_ORDER})) AS outlet"))
-        .selectExpr(*MARKET, "name", "outlet.score", *(f"outlet.{column}" for column in _OUTLET))
-    )
+    grids, is_large = grids.where("tile_rows > 0 AND served > 0"), F.col("served") > names_per_tile
+    winners = _best_in_tiles(names.join(grids.where(~is_large), MARKET))
+    if grids.where(is_large).isEmpty():
+        return winners
+    contested = materialize(lookup(names, grids.where(is_large), MARKET, "left_semi"))
+    index = NameIndex(contested.where("outlet IS NOT NULL").withColumnRenamed("outlet", "rank"), MARKET)
+    nearest = index.nearest(contested.where("outlet IS NULL"))
+    return winners.unionByName(nearest.select(*MARKET, "name", "score", *(f"rank.{column}" for column in _OUTLET)))
 
 
 def possibly_unmatched(discovered: DataFrame, resolved: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import math
 import random
+import string
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, permutations
 
 import duckdb
 import pytest
@@ -11,8 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gapatlas.functions.similarity import best_matches, jaro_winkler_score
-from gapatlas.operators import locations
+from gapatlas.operators import locations, name_index
 from gapatlas.operators.locations import match_locations
+from gapatlas.operators.name_index import NameIndex
 from gapatlas.operators.spellings import similar_spellings
 from tests.samples import fetch, outlet, rule
 from tests.support import frame, models_of, rows_of
@@ -42,7 +44,7 @@ def test_pruning_never_loses_the_best_match(probes, candidates):
     assert best_matches(probes, candidates) == [(max(row), row.index(max(row))) for row in scores]
 
 
-def test_a_market_cut_into_tiles_gives_the_same_winners(spark, many_partitions):
+def test_markets_in_tiles_and_in_the_index_give_the_winners_of_scoring_all_pairs(spark, many_partitions):
     chance = random.Random(11)
 
     def city():
@@ -71,7 +73,7 @@ def test_a_market_cut_into_tiles_gives_the_same_winners(spark, many_partitions):
 
 @pytest.fixture
 def scored_names(monkeypatch, tmp_path):
-    """Gives the served names that any tile was asked to score."""
+    """Gives the served names that any tile or index was asked to score."""
     log = tmp_path / "scored"
     log.touch()
 
@@ -81,6 +83,7 @@ def scored_names(monkeypatch, tmp_path):
         return best_matches(probes, candidates)
 
     monkeypatch.setattr(locations, "best_matches", recording)
+    monkeypatch.setattr(name_index, "jaro_winkler_score", lambda probe, name: recording([probe], [name])[0][0])
     return lambda: set(log.read_text().split())
 
 
@@ -95,6 +98,44 @@ def test_names_too_long_to_win_are_not_scored(spark, scored_names):
     assert set(rows_of(matched, "matched_city")) == scored_names() == {"harbour"}
 
 
+def indexed(spark, names: list[str], **options) -> NameIndex:
+    ranked = frame(spark, "rank long, name string", enumerate(names))
+    return NameIndex(ranked.selectExpr("*", "'A' AS market"), ["market"], **options)
+
+
+def in_market(spark, names):
+    return frame(spark, "name string", zip(names)).selectExpr("*", "'A' AS market")
+
+
+def test_the_index_finds_every_best_match_with_its_ties(spark):
+    chance = random.Random(17)
+    # "a", "A" and "!" fall on one bit, and the last two characters on one code of a name's head.
+    alphabet = "aaabcdeA! z\U00010061\U00020061"
+    names = list(dict.fromkeys("".join(chance.choices(alphabet, k=chance.randint(0, 12))) for _ in range(900)))
+    served = list(dict.fromkeys([*names[:500], "ab" * 900, *map("".join, permutations("abcde"))]))
+    probes = {*names[480:], "", "q", "ba" * 900, "edcbaa"}
+    scores = {probe: [jaro_winkler_score(probe, name) for name in served] for probe in probes}
+    assert sum(row.count(max(row)) > 1 for row in scores.values()) > 50
+    nearest = indexed(spark, served, names_per_list=3).nearest(in_market(spark, probes))
+    assert rows_of(nearest, "name", "score", "rank") == Counter(
+        (probe, max(row), row.index(max(row))) for probe, row in scores.items()
+    )
+
+
+def test_doubling_names_of_one_length_does_not_quadruple_the_pairs(spark):
+    chance = random.Random(19)
+    served = ["".join(chance.choices(string.ascii_lowercase, k=10)) for _ in range(16_000)]
+    misspelt = [name.replace(chance.choice(name), chance.choice(string.ascii_lowercase), 1) for name in served]
+
+    def pairs_met(count: int) -> int:
+        probes = in_market(spark, misspelt[: count // 4]).selectExpr("*", "92 AS needed")
+        return indexed(spark, served[:count]).pairs(probes).count()
+
+    smaller, larger = pairs_met(8_000), pairs_met(16_000)
+    assert larger < 2.75 * smaller
+    assert larger < 0.05 * 4_000 * 16_000
+
+
 def test_gaps_score_only_markets_where_an_outlet_without_an_id_could_win(spark, scored_names):
     outlets = [
         outlet("1", "Acme", city="safe"),
