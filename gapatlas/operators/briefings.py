@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from gapatlas.functions.instants import instant
 from gapatlas.functions.text import cut_to, joined_in_order
+from gapatlas.operators.joins import lookup, union_all
 from gapatlas.operators.leads import priority_order
-from gapatlas.operators.ordering import top_per_group
+from gapatlas.operators.ordering import top_per_group, with_running_total
 from gapatlas.operators.text_model import TextModel
 
 ENTRIES_PER_LIST = 5
 
+# A list of locations continues in a further prompt once it has so many characters.
+PART_CHARS = 8_000
+
 _MERCHANT_INSTRUCTIONS = (
     "Write a 140-word briefing for the sales team of a payments provider. Use only the facts given below "
     "and add no place, company or figure of your own. Lead with the first lead: the list is in calling "
@@ -143,7 +147,7 @@ def merchant_prompts(facts: DataFrame, instructions: str = _MERCHANT_INSTRUCTION
 
 
 def merchant_briefings(facts: DataFrame, model: TextModel, run_time: datetime) -> DataFrame:
-    """Each merchant's narrative, beside the prompt it came from so that it can be audited."""
+    """Each merchant's narrative, null if the model failed, beside the prompt so that it can be audited."""
     return model.answer(merchant_prompts(facts), "grounding_prompt", "narrative").select(
         "merchant",
         "vertical",
@@ -162,12 +166,37 @@ def merchant_briefings(facts: DataFrame, model: TextModel, run_time: datetime) -
     )
 
 
+def _location_list_cut(locations: DataFrame, list_chars: int) -> DataFrame:
+    # A location and its separator take at least three characters, so later ones cannot show.
+    first = top_per_group(locations, "merchant", ["location_detail"], list_chars // 3 + 2)
+    line = cut_to(joined_in_order("location_detail", "location_detail", "; "), list_chars)
+    return first.groupBy("merchant").agg(line.alias("gap_locations"))
+
+
+def _location_list_in_parts(locations: DataFrame, part_chars: int) -> DataFrame:
+    """A location belongs to the part in which it begins, so a part exceeds ``part_chars`` by one location at most."""
+    sized = locations.withColumn("chars", F.length("location_detail") + len("; "))
+    return (
+        with_running_total(sized, "merchant", ["location_detail"], "chars", "chars_so_far")
+        .groupBy("merchant", F.expr(f"(chars_so_far - chars) div {part_chars:d} AS stretch"))
+        .agg(joined_in_order("location_detail", "location_detail", "; ").alias("gap_locations"))
+        .withColumn("parts", F.lit(1))
+        .transform(with_running_total, "merchant", ["stretch"], "parts", "part")
+        .select("merchant", "part", "gap_locations")
+    )
+
+
 def crosssell_prompts(
-    report: DataFrame, list_chars: int | None = None, instructions: str = _CROSSSELL_INSTRUCTIONS
+    report: DataFrame,
+    list_chars: int | None = None,
+    instructions: str = _CROSSSELL_INSTRUCTIONS,
+    part_chars: int = PART_CHARS,
 ) -> DataFrame:
     """Gaps and a ``prompt`` for each merchant of the report that nobody is selling to.
 
-    ``gap_locations`` names each of the merchant's unserved cities once, cut to ``list_chars`` if given.
+    ``gap_locations`` names each of the merchant's unserved cities once. Given ``list_chars``, it is cut
+    there and a merchant has one row. Otherwise none is lost: a list longer than ``part_chars``
+    continues in further rows, numbered by ``part`` from 1, that repeat the merchant's other facts.
     """
     unattended = report.where("NOT has_open_opportunity")
     summary = unattended.groupBy("merchant", "location_gap_count", "product_gap_count").agg(
@@ -176,13 +205,15 @@ def crosssell_prompts(
     )
     locations = unattended.select("merchant", "location_detail").dropna().distinct()
     if list_chars is not None:
-        # A location and its separator take at least three characters, so later ones cannot show.
-        locations = top_per_group(locations, "merchant", ["location_detail"], list_chars // 3 + 2)
-    line = cut_to(joined_in_order("location_detail", "location_detail", "; "), list_chars)
-    listed = locations.groupBy("merchant").agg(line.alias("gap_locations"))
-    return summary.join(listed, "merchant", "left").withColumn("prompt", _prompt(instructions, _CROSSSELL_FACTS))
+        gaps = summary.join(_location_list_cut(locations, list_chars), "merchant", "left")
+        return gaps.withColumn("prompt", _prompt(instructions, _CROSSSELL_FACTS))
+    parts = _location_list_in_parts(locations, part_chars)
+    without_locations = summary.join(parts.where("part = 1"), "merchant", "left_anti").withColumn("part", F.lit(1))
+    gaps = union_all([lookup(parts, summary, "merchant", "inner"), without_locations])
+    facts = (*_CROSSSELL_FACTS, ("Part of the list of locations", "part", "1"))
+    return gaps.select(*summary.columns, "part", "gap_locations", _prompt(instructions, facts).alias("prompt"))
 
 
 def crosssell_briefings(report: DataFrame, model: TextModel, list_chars: int | None = None) -> DataFrame:
-    """Narrate the location and product gaps of the merchants without an open opportunity."""
-    return model.answer(crosssell_prompts(report, list_chars), "prompt", "narrative")
+    """Narrate the ``crosssell_prompts``. A narrative that the model failed on is null."""
+    return model.answer(crosssell_prompts(report, list_chars), "prompt", "narrative").drop("model_error")

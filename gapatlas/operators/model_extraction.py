@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from gapatlas.operators.joins import salted_lookup
 from gapatlas.operators.locators import UNLIMITED, Hosts, PageLimits, classify_fetches
 from gapatlas.operators.store_lists import STORE_FIELDS, TEXT_KEYS, explode_store_lists, parse_payloads
-from gapatlas.operators.text_model import TextModel
-from gapatlas.sources.scratch import materialize
+from gapatlas.operators.text_model import TextModel, with_prompt_id
 
 PASSAGE_CHARS = 8_000
 
@@ -80,13 +79,12 @@ def extraction_prompts(
 def extract_stores_with_model(prompts: DataFrame, model: TextModel) -> DataFrame:
     """The stores in the model's replies to ``extraction_prompts``.
 
-    Each distinct prompt is sent once, however often its page was fetched. A passage that gives no
-    store keeps one row, whose ``outcome`` tells an empty page, an empty answer and an unreadable one apart.
+    Each distinct prompt is sent once, however often its page was fetched. A store's ``outcome`` is
+    FOUND. A passage that gives none keeps one row: EMPTY_PAGE, MODEL_ERROR, NO_STORES or BAD_REPLY.
     """
-    asked = materialize(prompts.withColumn("prompt_id", F.sha2("prompt", 256)))
-    replies = model.answer(asked.select("prompt_id", "prompt").dropna().distinct(), "prompt", "reply")
+    asked = with_prompt_id(prompts, "prompt")
     unfenced = F.regexp_replace("reply", r"\A```(?:json)?|```\z", "")
-    payloads = materialize(replies.select("prompt_id", unfenced.alias("payload")))
+    payloads = model.outcomes(asked).select("prompt_id", "model_error", unfenced.alias("payload"))
     stores = explode_store_lists(parse_payloads(payloads))
     return salted_lookup(asked.drop("prompt"), stores, "prompt_id", spread_by="capture_id").select(
         "capture_id",
@@ -97,12 +95,14 @@ def extract_stores_with_model(prompts: DataFrame, model: TextModel) -> DataFrame
         "basis",
         F.expr(
             """CASE WHEN prompt_id IS NULL THEN 'EMPTY_PAGE'
-                    WHEN position IS NOT NULL THEN 'STORE'
+                    WHEN model_error IS NOT NULL THEN 'MODEL_ERROR'
+                    WHEN position IS NOT NULL THEN 'FOUND'
                     WHEN is_json THEN 'NO_STORES'
                     ELSE 'BAD_REPLY' END AS outcome"""
         ),
         *STORE_FIELDS,
         F.lit(model.name).alias("model_used"),
+        "model_error",
     )
 
 

@@ -1,42 +1,146 @@
-"""Calling a text model of the caller's choice from executors."""
+"""Calling a text model of the caller's choice from executors, without paying for an answer twice.
+
+Every outcome goes into a ledger, a table that only grows. A run asks just the distinct prompts that
+have no answer there, in instalments that are each stored before the next begins. A call that fails is
+tried again after a growing wait, and then becomes an error row, which the next run takes up.
+"""
 
 import json
+import logging
+import math
+import random
+import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from gapatlas.operators.joins import shuffle_partitions
+from gapatlas.operators.skew import skew_join
+from gapatlas.sources import files
+from gapatlas.sources.scratch import materialize, scratch_folder
+from gapatlas.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+LEDGER = "model_replies"
+
+# An entry has a reply, or else the last error and the prompt that caused it.
+_ENTRY = pa.schema(
+    {**dict.fromkeys(("model", "prompt_id", "reply", "error", "failed_prompt"), pa.string()), "attempts": pa.int32()}
+)
+
+
+def read_ledger(warehouse: Warehouse) -> DataFrame:
+    """Every reply and error that any model has left in a warehouse."""
+    return warehouse.read_appended(LEDGER, from_arrow_schema(_ENTRY))
+
+
+def _ask(complete: Callable[[str], str | None], attempts: int, first_wait: float, prompt: str) -> dict:
+    """Call the model until it replies or the attempts are spent. A reply that is no valid text is a failure."""
+    for attempt in range(attempts):
+        if attempt:
+            # The jitter keeps calls that failed together from coming back together.
+            time.sleep(first_wait * 2 ** (attempt - 1) * random.uniform(0.75, 1.25))
+        try:
+            reply = plain_reply(complete(prompt))
+            return {"reply": reply and reply.encode(), "attempts": attempt + 1}
+        except Exception as failure:
+            error = f"{type(failure).__name__}: {failure}".encode(errors="replace")
+    return {"error": error, "failed_prompt": prompt, "attempts": attempts}
+
+
+def _instalments(prompts: DataFrame, size: int) -> Iterator[DataFrame]:
+    """Stored prompts in lots of about ``size``, each of which can be read without the others."""
+    spark, count = prompts.sparkSession, math.ceil(prompts.count() / size)
+    if count <= 1:
+        yield from [prompts] * count
+        return
+    folder, lot = scratch_folder(spark), F.pmod(F.xxhash64("prompt_id"), F.lit(count))
+    prompts.withColumn("lot", lot).hint("rebalance", "lot").write.partitionBy("lot").parquet(folder)
+    lots = (name for name in files.children(spark, folder) if name.startswith("lot="))
+    yield from (spark.read.schema(prompts.schema).parquet(f"{folder}/{name}") for name in lots)
 
 
 @dataclass(frozen=True)
 class TextModel:
-    """A function from prompt to reply, and how hard to drive it.
+    """A picklable function from prompt to reply, and how hard to drive it.
 
-    Prompts are dealt out to ``tasks`` tasks, each with ``calls_per_task`` calls under way, so the
-    two can be set to a service's rate limit. Without ``tasks``, the rows stay where they are.
-    ``complete`` must be picklable. An exception from it fails the task, which Spark then retries.
+    Prompts are dealt out to ``tasks`` tasks, by default one per shuffle partition, each with
+    ``calls_per_task`` calls under way, so the two can be set to a service's rate limit. A prompt gets
+    so many ``attempts``; the waits between them start at about ``first_wait`` seconds and double.
+
+    ``ledger`` is the warehouse folder that keeps the outcomes, by ``name`` and prompt, so give a changed
+    model a new name. Without one they last for a single call. A stopped run loses the replies of one
+    instalment of ``prompts_per_commit`` at most.
     """
 
     name: str
     complete: Callable[[str], str | None]
     tasks: int | None = None
     calls_per_task: int = 1
+    attempts: int = 3
+    first_wait: float = 1.0
+    ledger: str | None = None
+    prompts_per_commit: int = 10_000
 
-    def answer(self, rows: DataFrame, prompt: str, reply: str) -> DataFrame:
-        """Add the column ``reply``: what the model says to the column ``prompt``, as plain text."""
-        complete, calls_per_task = self.complete, self.calls_per_task
+    def __post_init__(self):
+        if min(self.attempts, self.calls_per_task, self.prompts_per_commit) < 1:
+            raise ValueError("Attempts, calls per task and prompts per commit are each at least 1.")
+
+    def _ask_all(self, prompts: DataFrame) -> DataFrame:
+        name, calls_per_task = self.name, self.calls_per_task
+        ask = partial(_ask, self.complete, self.attempts, self.first_wait)
 
-        @F.pandas_udf("string")
-        def model_reply(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with ThreadPoolExecutor(calls_per_task) as calls:
-                for prompts in batches:
-                    yield pd.Series(map(plain_reply, calls.map(complete, prompts)), dtype=object)
+                for batch in batches:
+                    outcomes = zip(batch["prompt_id"].to_pylist(), calls.map(ask, batch["prompt"].to_pylist()))
+                    entries = [{"model": name, "prompt_id": asked, **outcome} for asked, outcome in outcomes]
+                    yield pa.RecordBatch.from_pylist(entries, _ENTRY)
+
+        dealt = prompts.repartition(self.tasks or shuffle_partitions(prompts), "prompt_id")
+        return dealt.mapInArrow(call, from_arrow_schema(_ENTRY))
+
+    def outcomes(self, prompts: DataFrame) -> DataFrame:
+        """Per distinct ``prompt_id`` of ``with_prompt_id``: the plain ``reply``, or the ``model_error`` instead."""
+        warehouse, wanted = Warehouse(prompts.sparkSession, self.ledger), prompts.select("prompt_id", "prompt").dropna()
+
+        def entries() -> DataFrame:
+            return read_ledger(warehouse).where(F.col("model") == self.name)
+
+        answered = entries().where("error IS NULL").select("prompt_id")
+        unanswered = materialize(wanted.distinct().join(answered, "prompt_id", "left_anti"))
+        for instalment in _instalments(unanswered, self.prompts_per_commit):
+            if failed := warehouse.append(LEDGER, self._ask_all(instalment)).where("error IS NOT NULL").count():
+                log.warning("%s failed on %d prompts. See %s in %s.", self.name, failed, LEDGER, warehouse.folder)
+
+        # A reply holds for good, and else the latest error. Versions are named in the order of their writing.
+        holding = "max_by(struct(reply, error AS model_error), struct(error IS NULL, written_to)) AS outcome"
+        return materialize(
+            entries()
+            .selectExpr("*", "_metadata.file_path AS written_to")
+            .join(wanted.select("prompt_id").distinct(), "prompt_id", "left_semi")
+            .groupBy("prompt_id")
+            .agg(F.expr(holding))
+            .select("prompt_id", "outcome.*")
+        )
+
+    def answer(self, rows: DataFrame, prompt: str, reply: str) -> DataFrame:
+        """Add ``reply``, the answer to the column ``prompt``, and ``model_error``. A null prompt has neither."""
+        asked = with_prompt_id(rows, prompt)
+        outcomes = self.outcomes(asked.select("prompt_id", F.col(prompt).alias("prompt")))
+        return skew_join(asked, [outcomes.withColumnRenamed("reply", reply)], "prompt_id").drop("prompt_id")
+
 
-        dealt = rows.repartition(self.tasks, prompt) if self.tasks else rows
-        # A deterministic call could be copied into filters by the optimizer, and be paid for twice.
-        return dealt.withColumn(reply, model_reply.asNondeterministic()(prompt))
+def with_prompt_id(rows: DataFrame, prompt: str) -> DataFrame:
+    """Store the rows with the digest of the column ``prompt``, under which the ledger files it."""
+    return materialize(rows.withColumn("prompt_id", F.sha2(prompt, 256)))
 
 
 def plain_reply(reply: str | None) -> str | None:

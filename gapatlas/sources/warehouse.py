@@ -25,6 +25,10 @@ _MARKER = "_SUCCESS"
 _PARTITION = "partition"
 
 
+def _complete(entries: list[tuple[str, str]]) -> set[str]:
+    return {version for version, child in entries if child == _MARKER and _VERSION.fullmatch(version)}
+
+
 class Warehouse:
     """Named tables under ``folder``, or in scratch space when no folder is given."""
 
@@ -62,6 +66,15 @@ class Warehouse:
         """``replace`` several tables that do not depend on each other, side by side."""
         return for_each(self.spark, frames, self.replace)
 
+    def append(self, name: str, frame: DataFrame) -> DataFrame:
+        """Add rows, all at once, to a table that is the sum of its versions. Returns the rows just written."""
+        return self.replace(name, frame)
+
+    def read_appended(self, name: str, schema: StructType) -> DataFrame:
+        """All that was ever given to ``append``; no rows if nothing was."""
+        entries = files.grandchildren(self.spark, f"{self.folder}/{name}")
+        return self.read_folders((f"{self.folder}/{name}/{version}" for version in _complete(entries)), schema)
+
     def replace_partitions(
         self, name: str, frame: DataFrame, partition: Column, cleared: Iterable[str] = ()
     ) -> DataFrame:
@@ -81,7 +94,7 @@ class Warehouse:
     def partitions(self, name: str) -> dict[str, str]:
         """For a table kept by ``replace_partitions``: each partition's folder in the newest version that has it."""
         entries = files.grandchildren(self.spark, f"{self.folder}/{name}")
-        complete = {version for version, child in entries if child == _MARKER and _VERSION.fullmatch(version)}
+        complete = _complete(entries)
         return {
             child.partition("=")[2]: f"{self.folder}/{name}/{version}/{child}"
             for version, child in entries

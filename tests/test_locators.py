@@ -138,7 +138,7 @@ def test_the_model_reads_every_store_of_a_long_page(spark):
     prompts = model_extraction.extraction_prompts(table(spark, "locator_pages", pages), HOSTS)
     found = model_extraction.extract_stores_with_model(prompts, model_extraction.STAND_IN_READER)
     assert rows_of(found, "capture_id", "outcome", "store_name", "address", "city", "country") == Counter(
-        [*((1, "STORE", *store) for store in stores), (2, "NO_STORES", *[None] * 4)]
+        [*((1, "FOUND", *store) for store in stores), (2, "NO_STORES", *[None] * 4)]
     )
 
 
@@ -156,10 +156,10 @@ def test_every_page_that_the_harvest_leaves_unparsed_gets_an_outcome(spark):
     prompts = model_extraction.extraction_prompts(pages, HOSTS, LIMITS)
     found = model_extraction.extract_stores_with_model(prompts, model_extraction.STAND_IN_READER)
     assert set(rows_of(found.where("outcome != 'NO_STORES'"), "capture_id", "outcome", "store_name")) == {
-        (0, "STORE", "No head end"),
-        (1, "STORE", "In head"),
-        (2, "STORE", "Late A"),
-        (2, "STORE", "Late B"),
+        (0, "FOUND", "No head end"),
+        (1, "FOUND", "In head"),
+        (2, "FOUND", "Late A"),
+        (2, "FOUND", "Late B"),
         (3, "EMPTY_PAGE", None),
         (4, "EMPTY_PAGE", None),
     }
@@ -183,8 +183,8 @@ def test_each_distinct_prompt_is_sent_once_and_bad_replies_are_kept(spark, tmp_p
     prompts = model_extraction.extraction_prompts(table(spark, "locator_pages", pages), HOSTS)
     found = model_extraction.extract_stores_with_model(prompts, TextModel("scripted", complete))
     assert set(rows_of(found, "capture_id", "basis", "outcome", "store_name")) == {
-        (1, "MODEL_KNOWLEDGE", "STORE", "Known"),
-        (2, "MODEL_KNOWLEDGE", "STORE", "Known"),
+        (1, "MODEL_KNOWLEDGE", "FOUND", "Known"),
+        (2, "MODEL_KNOWLEDGE", "FOUND", "Known"),
         (3, "PAGE_TEXT", "BAD_REPLY", None),
     }
     assert calls.read_text() == "xx"
