@@ -1,9 +1,13 @@
-"""Folder lookups through Hadoop's file system API, so they work on any store that Spark can read."""
+"""Files and folders through Hadoop's file system API, so they work on any store that Spark can read."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+from gapatlas.errors import GapAtlasError
+
 
 def _java_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)
@@ -20,6 +24,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file, and not a folder, is there."""
+    store, location = _locate(spark, path)
+    return store.exists(location) and store.getFileStatus(location).isFile()
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The start of a file."""
+    store, location = _locate(spark, path)
+    with closing(store.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
 def _paths(spark: SparkSession, statuses) -> list[str]:
     # Joined on the JVM side: fetching the entries one by one would take several calls each.
     paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
@@ -43,6 +60,34 @@ def grandchildren(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
     return sorted(tuple(path.split("/")[-2:]) for path in _paths(spark, store.listStatus(inner)))
 
 
+def part_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files that Spark wrote to ``folder``, in the order of its partitions."""
+    names = [name for name in children(spark, folder) if name.startswith("part-")]
+    return [f"{folder}/{name}" for name in sorted(names, key=lambda name: int(name.split("-")[1]))]
+
+
+def join_files(spark: SparkSession, parts: Sequence[str], path: str) -> None:
+    """Give the file ``path`` the bytes of the parts, streamed one after the other.
+
+    They go to a new file beside it, which then takes its name, so a reader sees the old content or all
+    of the new. A store that cannot rename onto an existing file in one step leaves that file as it is.
+    """
+    store, location = _locate(spark, path)
+    _, draft = _locate(spark, f"{location.getParent()}/.{uuid.uuid4().hex}.draft")
+    # A checksum file would make the result unreadable once someone edits it by hand.
+    plain_store = store.getRawFileSystem() if store.getUri().getScheme() == "file" else store
+    try:
+        with closing(plain_store.create(draft, False)) as sink:
+            for part in parts:
+                part_store, part_location = _locate(spark, part)
+                with closing(part_store.open(part_location)) as source:
+                    source.transferTo(sink)
+        if not plain_store.rename(draft, location):
+            raise GapAtlasError(f"{path} cannot be replaced in one step on this store. Write to another folder.")
+    finally:
+        plain_store.delete(draft, False)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless one is there."""
     store, location = _locate(spark, path)
