@@ -23,7 +23,7 @@ from gapatlas.operators.text_model import TextModel
 from gapatlas.plans import downloads, evidence_refresh, monitor
 from gapatlas.plans.marts import StoredMarts
 from gapatlas.plans.models import Models
-from gapatlas.queries import crosssell, evidence, marts, revenue
+from gapatlas.queries import crosssell, evidence, locators, marts, revenue
 from gapatlas.queries.catalog import all_queries
 from gapatlas.session import build_session
 from gapatlas.settings import Settings
@@ -56,6 +56,8 @@ def _show(rows: DataFrame) -> None:
 
 def _settings(spark: SparkSession, options: argparse.Namespace) -> Settings:
     settings = Settings.from_json(options.settings.read_text(encoding="utf-8")) if options.settings else Settings()
+    if options.seeds:
+        settings = replace(settings, seed_dir=options.seeds)
     if options.registry:
         settings = replace(settings, source_registry=licence_gate(read_registry(spark, options.registry)))
     if options.text_model:
@@ -97,7 +99,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     inputs, warehouse = Inputs(spark, options.input), Warehouse(spark, options.output)
     kind = EVIDENCE_KINDS[options.kind]
     if options.file:
-        submitted = evidence_refresh.read_candidate_file(inputs, options.file, kind)
+        submitted = evidence_refresh.read_candidate_file(spark, options.file, kind)
     else:
         submitted = evidence_refresh.submitted_candidates(inputs)
     _show(evidence_refresh.refresh_seeds(inputs, warehouse, submitted, [kind]).orderBy("batch_id"))
@@ -106,10 +108,23 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _refresh_all(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge CSV files of numbered candidates into all three evidence tables, and report on each batch."""
-    _show(evidence.evidence_refresh(spark, options.input, options.output, options.file).orderBy("batch_id", "kind"))
+    report = evidence.evidence_refresh(spark, options.input, options.output, options.file, options.numbered_per_file)
+    _show(report.orderBy("batch_id", "kind"))
     _show(Warehouse(spark, options.output).read(evidence_refresh.REJECTIONS))
 
 
+def _edit_seeds(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the accepted proposals into the three seed files, and show every changed cell."""
+    folders = options.input, options.output, options.edited
+    diff = evidence.seed_file_review(spark, *folders, options.file, Settings(seed_dir=options.seeds))
+    _show(diff.orderBy("seed", "record_no", "column_name"))
+
+
+def _discover_stores(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Combine parsed stores and those that a text model finds. A rerun asks only what is unanswered."""
+    _show(locators.store_discovery(spark, options.input, options.output, _settings(spark, options)))
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the dashboard's CSV downloads from the marts stored in the input folder."""
     view = View(
@@ -124,7 +139,11 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
     """Measure the marts stored in the input folder and add that to their log."""
-    _show(monitor.monitor_marts(Warehouse(spark, options.input), options.run_time))
+    warehouse = Warehouse(spark, options.input)
+    if options.changed_only:
+        _show(monitor.log_mart_changes(warehouse, options.run_time).orderBy("run_at", ascending=False))
+    else:
+        _show(monitor.monitor_marts(warehouse, options.run_time))
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -149,7 +168,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         "settings": replace(settings, run_time=settings.run_time or options.run_time),
     }
     arguments = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
-    if (options.settings or options.text_model or options.registry) and "settings" not in arguments:
+    if (options.settings or options.text_model or options.registry or options.seeds) and "settings" not in arguments:
         raise GapAtlasError(f"The query {options.name} takes no settings.")
     if options.warehouse and "warehouse_dir" not in arguments:
         raise GapAtlasError(f"The query {options.name} does not answer from stored marts.")
@@ -174,6 +193,7 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument("--output", required=True, help="folder to write to")
         if settings:
             sub.add_argument("--settings", type=Path, help="JSON file with fields of Settings to override")
+            sub.add_argument("--seeds", help="folder of hand-kept CSV files; default: the input folder")
             sub.add_argument("--registry", help="CSV seed of the sources that are licensed")
             sub.add_argument("--text-model", metavar="MODULE:FUNCTION", help="function from prompt to reply")
             sub.add_argument("--model-tasks", type=int, default=8, help="how many tasks call it at once")
@@ -198,6 +218,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command("refresh-all", _refresh_all)
     sub.add_argument("--file", action="append", default=[], help="default: the CSV files in <input>/candidates")
+    sub.add_argument("--numbered-per-file", action="store_true", help="each file has its own ids; they apply in turn")
+
+    sub = command("edit-seeds", _edit_seeds)
+    sub.add_argument("--seeds", required=True, help="folder of the seed files")
+    sub.add_argument("--edited", help="folder for the edited files, which may be the same; without it, a preview")
+    sub.add_argument("--file", action="append", default=[], help="CSV file of candidates, instead of their table")
+
+    command("discover-stores", _discover_stores, settings=True)
 
     sub = command("export", _export)
     sub.add_argument("--merchant", action="append", default=[])
@@ -207,6 +235,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--capture", type=int, default=25, choices=CAPTURE_SCENARIOS)
 
     sub = command("monitor", _monitor, output=False)
+    sub.add_argument("--changed-only", action="store_true", help="measure only the marts rewritten since the last run")
     sub.add_argument("--run-time", type=datetime.fromisoformat, default=now, help="default: now")
 
     sub = command("backfill", _backfill)

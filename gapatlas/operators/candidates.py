@@ -36,8 +36,9 @@ EVIDENCE_KINDS = {kind.name: kind for kind in (COUNTRY_UNITS, BRAND_TOTALS, FRAN
 
 SOURCE_TIERS = ("A", "B", "C")
 
-# Columns that say how a candidate arrived, as opposed to the cells it proposes.
-ENVELOPE = ("candidate_id", "batch_id", "kind", "submitted_at")
+# Columns that say how a candidate arrived, as opposed to the cells it proposes. Only files give a lineage.
+LINEAGE = ("source_file", "id_in_file")
+ENVELOPE = ("candidate_id", "batch_id", "kind", "submitted_at", *LINEAGE)
 
 # Each issue, the cell it is about, and what that cell must look like. A rule applies to the kinds
 # that require the cell.
@@ -56,8 +57,23 @@ def _require_columns(candidates: DataFrame, kinds: Iterable[EvidenceKind]) -> No
             raise SchemaError(f"Candidates for {kind.name} lack the required columns {missing}.")
 
 
+def refuse_repeated_ids(candidates: DataFrame, *within: str) -> None:
+    """Fail, naming their files, if candidates of one kind share an id: it would not be known which applies last."""
+    file = "source_file" if "source_file" in candidates.columns else "'the table of candidates'"
+    repeated = (
+        candidates.groupBy("kind", "candidate_id", *within)
+        .agg(F.expr("count(*) AS uses"), F.expr(f"array_distinct(array(min({file}), max({file}))) AS files"))
+        .where("uses > 1")
+        .orderBy("kind", "candidate_id")
+        .first()
+    )
+    if repeated:
+        kind, candidate_id, uses, files = repeated
+        raise SchemaError(f"{uses} candidates for {kind} have the id {candidate_id}: {' and '.join(files)}.")
+
+
 def candidate_issues(candidates: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per candidate and ``issue``. Input without a column that its kind requires is refused."""
+    """One row per candidate and ``issue``, with any lineage. Input that lacks a required column is refused."""
     _require_columns(candidates, EVIDENCE_KINDS.values())
 
     def cell(column: str):
@@ -74,9 +90,10 @@ def candidate_issues(candidates: DataFrame, rules: DataFrame) -> DataFrame:
         issues.append(F.when(is_broken, issue))
 
     merchants = rules.where("merchant != '*'").selectExpr("merchant AS known_merchant").distinct()
+    lineage = [column for column in LINEAGE if column in candidates.columns]
     return (
         candidates.join(broadcast_if_small(merchants), cell("merchant") == F.col("known_merchant"), "left")
-        .select("candidate_id", "batch_id", "kind", F.explode(F.array(*issues)).alias("issue"))
+        .select("candidate_id", "batch_id", "kind", F.explode(F.array(*issues)).alias("issue"), *lineage)
         .where("issue IS NOT NULL")
     )
 

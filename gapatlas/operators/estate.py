@@ -1,16 +1,19 @@
 """The served estate: gateway outlets with their location details, volumes and channels."""
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapatlas.functions.money import AMOUNT, total
 from gapatlas.functions.text import bare_id
-from gapatlas.operators.joins import lookup, salted_lookup
+from gapatlas.operators.channels import with_channel
+from gapatlas.operators.joins import lookup
 from gapatlas.operators.payments import CONVERSION_AMOUNTS, lookback_start
 from gapatlas.operators.resolution import gateway_records
+from gapatlas.operators.sizing import stored_if_large
+from gapatlas.operators.skew import skew_join
+from gapatlas.sources.lookups import IN_STORE, ONLINE
 
 # The tax-free system adds this to an outlet's id.
 TAXFREE_ID_TAG = "-TRS"
@@ -62,11 +65,14 @@ def _location_volumes(volumes: DataFrame) -> DataFrame:
 def internal_estate(
     resolved: DataFrame, store_master: DataFrame, volumes: DataFrame, as_of: date, months: int
 ) -> DataFrame:
-    """Every gateway record with each listing of its location, and the location's whole volume."""
+    """Every gateway record with each listing of its location, and the location's whole volume.
+
+    The records are shuffled once at most and never stored. A location with very many records, or very
+    many listings, stays spread over the tasks that hold them.
+    """
     listings = gateway_location_list(store_master).select("location_no", "operating_environment", "is_dcc")
-    records = salted_lookup(gateway_records(resolved), _location_volumes(volumes), "location_no")
     return (
-        salted_lookup(records, listings, "location_no")
+        skew_join(gateway_records(resolved), [stored_if_large(_location_volumes(volumes)), listings], "location_no")
         .withColumn("is_active", F.col("last_seen") >= lookback_start(as_of, months))
         .selectExpr(
             "merchant",
@@ -112,28 +118,18 @@ def estate_markets(weights: DataFrame, volumes: DataFrame) -> DataFrame:
     )
 
 
-def _mentions(keywords: Sequence[str]) -> Column:
-    name = F.expr("lower(terminal_type_name)")
-    found = F.lit(False)
-    for keyword in keywords:
-        found |= name.contains(keyword.lower())
-    return found.eqNullSafe(True)
-
-
-def channel_position(
-    weights: DataFrame, volumes: DataFrame, online_keywords: Sequence[str], in_store_keywords: Sequence[str]
-) -> DataFrame:
+def channel_position(weights: DataFrame, volumes: DataFrame, keywords: DataFrame) -> DataFrame:
     """Whether the provider takes in-store payments, online ones or both, per merchant and country.
 
     A terminal type that names both channels is online. Its volume counts once however many
     keywords it holds.
     """
     locations = (
-        volumes.withColumns({"is_online": _mentions(online_keywords), "is_in_store": _mentions(in_store_keywords)})
+        with_channel(volumes.select("location_no", "terminal_type_name", "gateway_volume"), keywords)
         .groupBy("location_no")
         .agg(
-            F.expr("bool_or(is_in_store AND NOT is_online) AS has_card_present"),
-            F.expr("bool_or(is_online) AS has_ecom"),
+            F.expr(f"bool_or(channel <=> '{IN_STORE}') AS has_card_present"),
+            F.expr(f"bool_or(channel <=> '{ONLINE}') AS has_ecom"),
             F.expr("sum(gateway_volume) AS volume"),
         )
     )

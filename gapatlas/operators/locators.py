@@ -17,6 +17,9 @@ from gapatlas.operators.store_lists import STORE_FIELDS, count_stores, explode_s
 _WEB_HOST = r"(?i)\Ahttps?://(?:[^/?#]*@)?([^/?#:@\s]+)(?::[0-9]*)?(?:[/?#]|\z)"
 _PAGE_COLUMNS = ("merchant", "url", "fetched_at", "source_tier", "source_id")
 
+# A fetch that is no failure although it gave no page: the merchant's stores must come from a model.
+HAS_NO_PAGE = "coalesce(url, '') = '' OR scrape_method = 'MODEL_ONLY'"
+
 # The hosts whose pages may be used, or None for all.
 Hosts = Sequence[str] | None
 
@@ -90,7 +93,7 @@ def classify_fetches(pages: DataFrame, allowed_hosts: Hosts, limits: PageLimits
     fetches = pages.withColumn("outcome", fetch_outcome(allowed_hosts))
     return parse_payloads(fetches.withColumn("payload", F.when(is_api_page, _page(limits)))).selectExpr(
         "*",
-        """CASE WHEN coalesce(url, '') = '' OR scrape_method = 'MODEL_ONLY' THEN 'MARKER'
+        f"""CASE WHEN {HAS_NO_PAGE} THEN 'MARKER'
                 WHEN outcome != 'OK' THEN 'ERROR'
                 WHEN is_json THEN 'STORE'
                 ELSE 'RAW' END AS row_kind""",

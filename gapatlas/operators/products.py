@@ -1,14 +1,15 @@
 """Which products merchants use, qualify for and could still be sold."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapatlas.functions.money import AMOUNT
 from gapatlas.functions.text import translated
 from gapatlas.operators.countries import Countries
+from gapatlas.operators.sizing import broadcast_if_small
 
 TAX_FREE = "Tax Free"
 
@@ -26,14 +27,6 @@ class Eligibility(NamedTuple):
     rationale: str
 
 
-def _seed_rows_of_vertical(seed: Sequence[Eligibility]) -> Column:
-    """The seed's rows for a row's ``vertical``. If it lists a product twice for one, the later row holds."""
-    latest = {(row.vertical, row.product_family): row for row in seed}
-    rows = F.array(*(F.struct(*map(F.lit, row)) for row in latest.values()))
-    typed = rows.cast("array<struct<offered_to string, product_family string, is_eligible boolean, rationale string>>")
-    return F.filter(typed, lambda row: row["offered_to"] == F.col("vertical"))
-
-
 def with_product_family(resolved: DataFrame, families: Mapping[str, str]) -> DataFrame:
     """Add the ``product_family`` that a record's source system stands for, or null."""
     return resolved.withColumn("product_family", translated("data_source", families))
@@ -49,13 +42,13 @@ def product_presence(resolved: DataFrame, families: Mapping[str, str]) -> DataFr
     )
 
 
-def product_eligibility(resolved: DataFrame, families: Mapping[str, str], seed: Sequence[Eligibility]) -> DataFrame:
+def product_eligibility(resolved: DataFrame, families: Mapping[str, str], seed: DataFrame) -> DataFrame:
     """Each product that a merchant's vertical qualifies for, and whether the merchant uses it."""
     return (
         with_product_family(resolved.select("merchant", "vertical", "data_source"), families)
         .groupBy("merchant", "vertical")
         .agg(F.expr("collect_set(product_family) AS in_use"))
-        .select("*", F.inline(_seed_rows_of_vertical(seed)))
+        .join(broadcast_if_small(seed), "vertical")
         .where("is_eligible")
         .selectExpr(
             "merchant",
@@ -99,17 +92,13 @@ def eligible_crosssell(eligibility: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def product_rationale(
-    resolved: DataFrame, presence: DataFrame, crosssell: DataFrame, seed: Sequence[Eligibility]
-) -> DataFrame:
-    """Per merchant and product listed for its vertical: whether it qualifies and why, its use, and the gap's size."""
-    sizes = crosssell.selectExpr("merchant", "missing_product AS product_family", "opportunity_size")
+def product_statuses(resolved: DataFrame, presence: DataFrame, seed: DataFrame) -> DataFrame:
+    """Per merchant and product listed for its vertical: NOT_ELIGIBLE, IN_USE or GAP, why, and at how many outlets."""
     return (
         resolved.select("merchant", "vertical")
         .distinct()
-        .select("*", F.inline(_seed_rows_of_vertical(seed)))
+        .join(broadcast_if_small(seed), "vertical")
         .join(presence, ["merchant", "product_family"], "left")
-        .join(sizes, ["merchant", "product_family"], "left")
         .selectExpr(
             "merchant",
             "vertical",
@@ -117,6 +106,11 @@ def product_rationale(
             "if(is_eligible, if(location_count IS NULL, 'GAP', 'IN_USE'), 'NOT_ELIGIBLE') AS status",
             "rationale",
             "coalesce(location_count, 0) AS location_count",
-            "opportunity_size",
         )
     )
+
+
+def product_rationale(statuses: DataFrame, crosssell: DataFrame) -> DataFrame:
+    """The ``product_statuses`` with the size of each gap."""
+    sizes = crosssell.selectExpr("merchant", "missing_product AS product_family", "opportunity_size")
+    return statuses.join(sizes, ["merchant", "product_family"], "left").select(*statuses.columns, "opportunity_size")

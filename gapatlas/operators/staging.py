@@ -1,12 +1,11 @@
 """Row-level cleaning of outlet and revenue records."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapatlas.functions.text import composite_key, translated
+from gapatlas.functions.text import composite_key
 from gapatlas.operators.countries import Countries
+from gapatlas.operators.skew import skew_join
 
 # Records that agree on these columns describe the same terminal, whatever names they carry.
 IDENTITY_COLUMNS = ("account_id", "uid", "data_source", "country_raw", "city", "store")
@@ -74,10 +73,14 @@ def stage_revenue(revenue: DataFrame) -> DataFrame:
     return revenue.where("uid IS NOT NULL").drop("loaded_at")
 
 
-def correct_brands(outlets: DataFrame, corrections: Mapping[str, str]) -> DataFrame:
-    """Replace known misspellings of ``brand``, once, and keep the original as ``raw_brand``."""
+def correct_brands(outlets: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Replace known misspellings of ``brand``, once, and keep the original as ``raw_brand``.
+
+    ``corrections`` gives each ``raw_brand`` its ``brand``. It is broadcast only if it is known to be small.
+    """
+    overrides = corrections.selectExpr("raw_brand", "brand AS _override")
     return (
-        outlets.withColumnRenamed("brand", "raw_brand")
-        .withColumn("brand", F.coalesce(translated("raw_brand", corrections), "raw_brand"))
+        skew_join(outlets.withColumnRenamed("brand", "raw_brand"), [overrides], "raw_brand")
+        .selectExpr("* EXCEPT (_override)", "coalesce(_override, raw_brand) AS brand")
         .withColumn("is_corrected", F.expr("brand IS DISTINCT FROM raw_brand"))
     )

@@ -31,7 +31,7 @@ def candidates_for(candidates: DataFrame, base: DataFrame, kind: EvidenceKind) -
     return candidates.where(F.col("kind") == kind.name).select("candidate_id", *cells)
 
 
-def _keyed_text(rows: DataFrame, cells: list[str], kind: EvidenceKind) -> DataFrame:
+def keyed_text(rows: DataFrame, cells: list[str], kind: EvidenceKind) -> DataFrame:
     """Cells as text, empty or absent ones null, and a ``_key`` that ignores case and padding."""
     others = [column for column in rows.columns if column not in cells]
     texts = (f"nullif(string({cell if cell in rows.columns else 'NULL'}), '') AS {cell}" for cell in cells)
@@ -41,7 +41,7 @@ def _keyed_text(rows: DataFrame, cells: list[str], kind: EvidenceKind) -> DataFr
 
 def _keyed_base(base: DataFrame, kind: EvidenceKind) -> DataFrame:
     """The row that candidates update has a null ``_slot``; each other row of its key has its own."""
-    keyed = _keyed_text(base, cells_of(base), kind)
+    keyed = keyed_text(base, cells_of(base), kind)
     targets = keyed.groupBy("_key").agg(F.max(kind.precedence).alias("_target"))
     return lookup(keyed, targets, "_key").selectExpr(
         "* EXCEPT (_target)",
@@ -54,7 +54,7 @@ def _keyed_candidates(candidates: DataFrame, base: DataFrame, kind: EvidenceKind
     foreign = [column for column in candidates.columns if column not in (*ENVELOPE, *cells_of(base))]
     if foreign:
         raise SchemaError(f"Candidates have the columns {foreign}, which {kind.name} lacks.")
-    keyed = _keyed_text(candidates, cells_of(base), kind)
+    keyed = keyed_text(candidates, cells_of(base), kind)
     return keyed.selectExpr("*", "string(NULL) AS _slot", f"bigint(NULL) AS {ROW_ID}")
 
 
@@ -134,7 +134,7 @@ def batch_report(candidates: DataFrame, issues: DataFrame, outcomes: DataFrame,
 
     ``outcomes`` come from ``upsert_outcomes``, and ``base_sizes`` has each known kind's ``base_rows``.
     """
-    steps = candidates.select("candidate_id", "batch_id", "kind").join(outcomes.drop("kind"), "candidate_id", "left")
+    steps = candidates.select("candidate_id", "batch_id", "kind").join(outcomes, ["kind", "candidate_id"], "left")
     steps = steps.withColumn("adds", F.expr("int(outcome <=> 'added')"))
     return (
         with_running_total(steps, "kind", ["candidate_id"], "adds", "added_so_far")

@@ -1,9 +1,9 @@
 """The evidence refresh: validate what researchers propose, then merge the batches that pass."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapatlas.errors import SchemaError
@@ -12,20 +12,25 @@ from gapatlas.operators.candidates import (
     COUNTRY_UNITS,
     ENVELOPE,
     EVIDENCE_KINDS,
+    LINEAGE,
     EvidenceKind,
     accepted_candidates,
     candidate_issues,
+    refuse_repeated_ids,
 )
-from gapatlas.operators.joins import union_all
+from gapatlas.operators.joins import lookup, union_all
+from gapatlas.operators.ordering import with_row_number
 from gapatlas.plans.models import Models
 from gapatlas.sources.concurrency import for_each
 from gapatlas.sources.csv_files import read_csv_text, write_csv
 from gapatlas.sources.inputs import Inputs, with_declared_types
+from gapatlas.sources.schemas import SCHEMAS
 from gapatlas.sources.scratch import materialize
 from gapatlas.sources.warehouse import Warehouse
 
 REJECTIONS = "rejected_candidates"
 REPORT = "refresh_report"
+TRACE = "candidate_lineage"
 
 
 def submitted_candidates(inputs: Inputs) -> DataFrame:
@@ -53,20 +58,35 @@ def refresh_table(inputs: Inputs, warehouse: Warehouse, kind: EvidenceKind) -> D
     return warehouse.replace(kind.name, upsert.upsert(base, accepted, kind))
 
 
-def read_candidate_file(inputs: Inputs, path: str, kind: EvidenceKind | None = None) -> DataFrame:
-    """Read a CSV file of candidates, whose rows carry a ``candidate_id``, a ``batch_id`` and a ``kind``.
+def seed_cells(name: str) -> list[str]:
+    """The columns of an evidence seed that candidates can set."""
+    return [column for column in SCHEMAS[name].names if column != upsert.ROW_ID]
 
-    Given a ``kind``, the file holds only cells and is one batch, whose rows apply in order. A file is
-    refused if it lacks a column that one of its kinds requires, or has one that their tables lack.
+
+def _numbered_through(rows: DataFrame, *file_order: str) -> DataFrame:
+    """Give candidates and batches ids that are distinct across files. A batch takes that of its first candidate."""
+    numbered = with_row_number(rows, [*file_order, "source_file", "candidate_id", "kind"], "candidate_id")
+    batches = numbered.groupBy("source_file", "batch_id").agg(F.expr("min(candidate_id) AS first_id"))
+    placed = lookup(numbered, batches, ["source_file", "batch_id"]).withColumn("batch_id", F.col("first_id"))
+    return placed.drop("first_id", *file_order)
+
+
+def read_candidate_file(spark: SparkSession, path: str, kind: EvidenceKind | None = None) -> DataFrame:
+    """Read a CSV file or folder of candidates, whose rows carry a ``candidate_id``, a ``batch_id`` and a ``kind``.
+
+    Given a ``kind``, a file holds only cells and is one batch; files apply in the order of their names,
+    and rows in theirs. Each row keeps its ``source_file`` and its ``id_in_file``. A file is refused if
+    it lacks a column that one of its kinds requires, or has one that their tables lack.
     """
-    rows = read_csv_text(inputs.spark, str(path))
+    rows = read_csv_text(spark, str(path)).withColumn("source_file", F.col("_metadata.file_path"))
     if kind:
-        envelope = "monotonically_increasing_id() + 1 AS candidate_id", "1L AS batch_id", f"'{kind.name}' AS kind"
-        rows = rows.selectExpr(*envelope, "*")
+        envelope = "monotonically_increasing_id() AS candidate_id", "1L AS batch_id", f"'{kind.name}' AS kind"
+        rows = _numbered_through(rows.selectExpr(*envelope, "*"))
     if missing := {"candidate_id", "batch_id", "kind"} - set(rows.columns):
         raise SchemaError(f"{path} lacks the columns {sorted(missing)}.")
     numbers = {name: F.col(name).try_cast("bigint") for name in ("candidate_id", "batch_id")}
-    rows = materialize(rows.withColumns({**numbers, "kind": F.coalesce("kind", F.lit(""))}))
+    id_in_file = F.expr("candidate_id - batch_id + 1") if kind else numbers["candidate_id"]
+    rows = materialize(rows.withColumns({**numbers, "kind": F.coalesce("kind", F.lit("")), "id_in_file": id_in_file}))
     kinds, unnumbered = rows.agg(
         F.collect_set(F.when(F.col("kind").isin(*EVIDENCE_KINDS), F.col("kind"))),
         F.expr("count_if(candidate_id IS NULL OR batch_id IS NULL)"),
@@ -76,19 +96,34 @@ def read_candidate_file(inputs: Inputs, path: str, kind: EvidenceKind | None = N
     for name in kinds:
         if missing := set(EVIDENCE_KINDS[name].required) - set(rows.columns):
             raise SchemaError(f"Candidates for {name} in {path} lack the required columns {sorted(missing)}.")
-        if foreign := set(rows.columns) - {*ENVELOPE, *upsert.cells_of(inputs.as_stored(name))}:
+        if foreign := set(rows.columns) - {*ENVELOPE, *seed_cells(name)}:
             raise SchemaError(f"Candidates in {path} have the columns {sorted(foreign)}, which {name} lacks.")
     return rows
 
 
+def read_candidate_files(spark: SparkSession, paths: Sequence[str], numbered_per_file: bool = False) -> DataFrame:
+    """The candidates of several files. If those are ``numbered_per_file``, a row's identity includes its file.
+
+    They then apply in the order given, batches of different files are different batches, and all get new ids.
+    """
+    listed = [read_candidate_file(spark, path) for path in paths]
+    if not numbered_per_file:
+        return union_all(listed)
+    rows = union_all(file.withColumn("file_no", F.lit(number)) for number, file in enumerate(listed))
+    refuse_repeated_ids(rows, "source_file")
+    return materialize(_numbered_through(rows, "file_no"))
+
+
 def refresh_seeds(
     inputs: Inputs, warehouse: Warehouse, submitted: DataFrame, kinds: Iterable[EvidenceKind] = EVIDENCE_KINDS.values()
 ) -> DataFrame:
     """Validate candidates, merge the batches that pass into the seeds of ``kinds``, and report on every batch.
 
     Stored are the issues, the report, and per seed the merged table, the same as ``<seed>_csv``, and
-    ``<seed>_changes`` with each added or altered row before and after.
+    ``<seed>_changes`` with each added or altered row before and after. For candidates from files,
+    ``candidate_lineage`` says where each came from and what it did. Repeated ids are refused first.
     """
+    refuse_repeated_ids(submitted)
     issues = warehouse.replace(REJECTIONS, candidate_issues(submitted, inputs["brand_rules"]))
     accepted = materialize(accepted_candidates(submitted, issues))
     bases = {kind.name: inputs.as_stored(kind.name) for kind in kinds}
@@ -105,12 +140,17 @@ def refresh_seeds(
     outcomes = upsert.upsert_outcomes(union_all(for_each(inputs.spark, bases, merge).values()))
     sizes = union_all(base.selectExpr(f"'{name}' AS kind", "count(*) AS base_rows") for name, base in bases.items())
     left_alone = F.col("kind").isin(sorted(set(EVIDENCE_KINDS) - set(bases)))
-    return warehouse.replace(REPORT, upsert.batch_report(submitted.where(~left_alone), issues, outcomes, sizes))
+    considered = submitted.where(~left_alone)
+    if set(LINEAGE) <= set(submitted.columns):
+        traced = considered.join(outcomes, ["kind", "candidate_id"], "left").fillna({"outcome": "rejected"})
+        outcomes = warehouse.replace(TRACE, traced.select(*LINEAGE, "kind", "batch_id", "candidate_id", "outcome"))
+    report = upsert.batch_report(considered, issues, outcomes.select("kind", "candidate_id", "outcome"), sizes)
+    return warehouse.replace(REPORT, report)
 
 
 def refresh_from_file(inputs: Inputs, warehouse: Warehouse, kind: EvidenceKind, path: str) -> DataFrame:
     """``refresh_seeds`` for one CSV file of bare cells; returns the merged table."""
-    refresh_seeds(inputs, warehouse, read_candidate_file(inputs, path, kind), [kind])
+    refresh_seeds(inputs, warehouse, read_candidate_file(inputs.spark, path, kind), [kind])
     return warehouse.read(kind.name)
 
 
@@ -149,10 +189,15 @@ def summarize_refresh(inputs: Inputs) -> DataFrame:
     )
 
 
-def preview_refresh(models: Models) -> DataFrame:
-    """The markets whose gaps a refresh of the unit counts would change. Nothing stored is altered."""
+def refreshed_markets(models: Models) -> DataFrame:
+    """The valued markets as a refresh of the unit counts would leave them. Nothing stored is altered."""
     merged = pending_seeds(models.inputs)[COUNTRY_UNITS.name]
     published = evidence.published_markets(models.admitted_evidence(with_declared_types(COUNTRY_UNITS.name, merged)))
     models.share_market_figures()
-    after = markets.market_positions(published, models.internal_footprint, models.value_benchmark)
-    return markets.whitespace_changes(models.valued_markets, markets.value_gaps(after))
+    return markets.value_gaps(markets.market_positions(published, models.internal_footprint, models.value_benchmark))
+
+
+def preview_refresh(models: Models) -> DataFrame:
+    """The markets whose gaps a refresh of the unit counts would change."""
+    after = refreshed_markets(models)
+    return markets.whitespace_changes(models.valued_markets, after)

@@ -1,13 +1,15 @@
 """How each derived table is made from the inputs and from the other derived tables."""
 
 import logging
+from collections.abc import Iterable
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapatlas.errors import GapAtlasError
+from gapatlas.errors import GapAtlasError, MissingTableError
 from gapatlas.operators import (
     briefings,
     crm,
@@ -19,6 +21,7 @@ from gapatlas.operators import (
     locations,
     locators,
     markets,
+    model_extraction,
     payments,
     products,
     resolution,
@@ -26,7 +29,9 @@ from gapatlas.operators import (
     staging,
 )
 from gapatlas.operators.countries import Countries
+from gapatlas.operators.text_model import TextModel
 from gapatlas.settings import DEFAULTS, Settings
+from gapatlas.sources import files, lookups
 from gapatlas.sources.concurrency import for_each
 from gapatlas.sources.inputs import Inputs
 from gapatlas.sources.schemas import SCHEMAS
@@ -36,6 +41,7 @@ from gapatlas.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 MARTS = ("merchant_coverage", "country_whitespace", "franchisee_leads")
+DISCOVERED = "store_discovery"
 
 # Stamped on the tables of a run that keeps nothing and was given no time of its own.
 TRIAL_RUN_TIME = datetime(2026, 7, 6, tzinfo=UTC)
@@ -101,6 +107,41 @@ class Models:
         vars(self).update(stored)
         self._stored.update(stored)
 
+    def resumable(self, model: TextModel) -> TextModel:
+        """The model with its replies kept in this run's warehouse, unless it has a ledger of its own."""
+        return replace(model, ledger=model.ledger or self.warehouse.folder)
+
+    # Hand-kept lookups
+
+    @cached_property
+    def seed_dir(self) -> str | None:
+        if self.settings.seed_dir and not files.exists(self.inputs.spark, self.settings.seed_dir):
+            raise MissingTableError(f"There is no folder of seeds {self.settings.seed_dir}.")
+        return self.settings.seed_dir or self.inputs.folder
+
+    def _lookup(self, lookup: lookups.Lookup, in_settings: Iterable[tuple]) -> DataFrame:
+        """The first of: its CSV file, the table that a seed load stored among the inputs, the settings' rows."""
+        spark, path = self.inputs.spark, f"{self.seed_dir}/{lookup.name}.csv"
+        if self.seed_dir and files.exists(spark, path):
+            return lookup.read(spark, path)
+        if self.inputs.folder and (loaded := Warehouse(spark, self.inputs.folder)).has(lookup.name):
+            return loaded.read(lookup.name)
+        return lookup.of_rows(spark, in_settings)
+
+    @cached_property
+    def corrections(self) -> DataFrame:
+        return self._lookup(lookups.CORRECTIONS, self.settings.brand_corrections.items())
+
+    @cached_property
+    def channels(self) -> DataFrame:
+        words = {lookups.IN_STORE: self.settings.in_store_keywords, lookups.ONLINE: self.settings.online_keywords}
+        patterns = ((f"%{word}%", channel) for channel in words for word in words[channel])
+        return self._lookup(lookups.CHANNEL_KEYWORDS, patterns)
+
+    @cached_property
+    def eligibility(self) -> DataFrame:
+        return self._lookup(lookups.ELIGIBILITY, self.settings.product_eligibility)
+
     # What the provider serves
 
     @cached_property
@@ -219,7 +260,8 @@ class Models:
 
     @cached_property
     def merchant_briefings(self) -> DataFrame:
-        return briefings.merchant_briefings(self.briefing_facts, self.settings.briefing_model, self.run_time)
+        model = self.resumable(self.settings.briefing_model)
+        return briefings.merchant_briefings(self.briefing_facts, model, self.run_time)
 
     # Payments and products
 
@@ -255,9 +297,13 @@ class Models:
 
     @cached_property
     def product_eligibility(self) -> DataFrame:
-        return products.product_eligibility(
-            self.served_outlets, self.settings.product_families, self.settings.product_eligibility
-        )
+        return products.product_eligibility(self.served_outlets, self.settings.product_families, self.eligibility)
+
+    @cached_property
+    def product_statuses(self) -> DataFrame:
+        self.share("served_outlets")
+        presence = products.product_presence(self.served_outlets, self.settings.product_families)
+        return products.product_statuses(self.served_outlets, presence, self.eligibility)
 
     @cached_property
     def eligible_crosssell(self) -> DataFrame:
@@ -277,8 +323,17 @@ class Models:
     def locator_stores(self) -> DataFrame:
         return locators.locator_stores(self.fetches, self.settings.allowed_hosts, self.settings.page_limits)
 
+    @cached_property
+    def model_store_extraction(self) -> DataFrame:
+        settings = self.settings
+        prompts = model_extraction.extraction_prompts(self.fetches, settings.allowed_hosts, settings.page_limits)
+        return model_extraction.extract_stores_with_model(prompts, self.resumable(settings.extraction_model))
+
     @cached_property
     def discovered_locations(self) -> DataFrame:
+        if self.settings.discovery_dir:
+            listed = Warehouse(self.inputs.spark, self.settings.discovery_dir).read(DISCOVERED)
+            return listed.select(*locations.DISCOVERED_COLUMNS)
         return locations.discovered_locations(self.locator_stores, self.countries)
 
     @cached_property

@@ -1,16 +1,26 @@
 """The hourly monitor of the stored marts."""
 
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from gapatlas.errors import GapAtlasError
+from gapatlas.functions.instants import in_utc, instant
 from gapatlas.operators.joins import union_all
 from gapatlas.operators.quality import table_health
 from gapatlas.plans.models import MARTS
 from gapatlas.sources.warehouse import Warehouse
 
 LOG = "mart_quality_log"
+CHANGE_LOG = "mart_change_log"
+
+# An entry names the stored version of the mart that its figures are of.
+_CHANGE_ENTRY = (
+    "table_name string, run_at timestamp, status string, measured_at timestamp, row_count bigint,"
+    " missing_provenance bigint, row_change bigint, version string"
+)
 
 
 def monitor_marts(warehouse: Warehouse, measured_at: datetime) -> DataFrame:
@@ -20,3 +30,36 @@ def monitor_marts(warehouse: Warehouse, measured_at: datetime) -> DataFrame:
     """
     measurements = union_all(table_health(warehouse.read(name), name, measured_at) for name in MARTS)
     return warehouse.replace_partitions(LOG, measurements, F.unix_micros("measured_at"))
+
+
+def _change_entries(warehouse: Warehouse, previous_run: DataFrame, run_at: datetime) -> DataFrame:
+    previous, entries = {entry.table_name: entry for entry in previous_run.collect()}, []
+    for name in MARTS:
+        folder, before = warehouse.location(name), previous.get(name)
+        version = folder.rpartition("/")[2]
+        if before and before.version == version:
+            status, figures = "UNCHANGED", previous_run.where(F.col("table_name") == name)
+        else:
+            status, figures = "MEASURED", table_health(warehouse.read_folders([folder], None), name, run_at)
+        row_change = F.col("row_count") - F.lit(before.row_count if before else None).cast("bigint")
+        own = {"run_at": instant(run_at), "status": F.lit(status), "row_change": row_change, "version": F.lit(version)}
+        entries.append(figures.withColumns(own).select(previous_run.columns))
+    return union_all(entries)
+
+
+def log_mart_changes(warehouse: Warehouse, run_at: datetime) -> DataFrame:
+    """Log every mart's size, missing source links and growth for one run, and return the whole log.
+
+    A mart is measured only if a new version has been stored since the previous run, even one with equal
+    rows. Otherwise none of its files is opened, and the entry repeats the last measurement. Repeating a
+    run changes nothing, and a new run must be later than all those logged.
+    """
+    schema = StructType.fromDDL(_CHANGE_ENTRY)
+    runs = {int(micros): folder for micros, folder in warehouse.partitions(CHANGE_LOG).items()}
+    now = (in_utc(run_at) - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
+    if now not in runs:
+        if now < max(runs, default=now):
+            raise GapAtlasError(f"The log in {warehouse.folder} already holds runs after {run_at}.")
+        previous_run = warehouse.read_folders([runs[max(runs)]] if runs else [], schema)
+        warehouse.replace_partitions(CHANGE_LOG, _change_entries(warehouse, previous_run, run_at), F.lit(now))
+    return warehouse.read_partitions(CHANGE_LOG, schema).drop("version")

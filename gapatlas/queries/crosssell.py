@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gapatlas.operators import billing, briefings, crm, estate, grouping, payments, products
 from gapatlas.plans.models import Models
-from gapatlas.settings import DEFAULTS, EXAMPLE_PROVIDER, Settings
+from gapatlas.settings import DEFAULTS, Settings
 from gapatlas.sources.inputs import Inputs
 from gapatlas.sources.scratch import materialize
 
@@ -18,7 +18,7 @@ def intelligence_report(
     output_dir: str | None = None,
     as_of: date | None = None,
     lookback_months: int | None = None,
-    settings: Settings = EXAMPLE_PROVIDER,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The product and location job: publishes its four working tables and then the report."""
     window = {"as_of": as_of, "lookback_months": lookback_months}
@@ -33,13 +33,13 @@ def intelligence_report(
 
 
 def crosssell_briefings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = EXAMPLE_PROVIDER
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """A short briefing on the gaps of each merchant that nobody is selling to yet."""
     models = Models.over(spark, data_dir, output_dir, settings)
     models.share("intelligence_report")
     narrated = briefings.crosssell_briefings(
-        models.intelligence_report, settings.briefing_model, settings.location_list_chars
+        models.intelligence_report, models.resumable(settings.briefing_model), settings.location_list_chars
     )
     return models.warehouse.replace("crosssell_briefings", narrated)
 
@@ -69,11 +69,7 @@ def product_eligibility(spark: SparkSession, data_dir: str, settings: Settings =
 def product_rationale(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Why each merchant does or does not qualify for each product, beside its use of it and the size of the gap."""
     models = Models.over(spark, data_dir, settings=settings)
-    models.share("served_outlets")
-    presence = products.product_presence(models.served_outlets, settings.product_families)
-    return products.product_rationale(
-        models.served_outlets, presence, models.eligible_crosssell, settings.product_eligibility
-    )
+    return products.product_rationale(models.product_statuses, models.eligible_crosssell)
 
 
 def billing_reconciliation(
@@ -116,9 +112,7 @@ def internal_estate(
 def channel_position(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per merchant and country, whether the provider takes payments in store, online or both."""
     models = Models.over(spark, data_dir, settings=settings)
-    return estate.channel_position(
-        models.estate_weights, models.gateway_totals, settings.online_keywords, settings.in_store_keywords
-    )
+    return estate.channel_position(models.estate_weights, models.gateway_totals, models.channels)
 
 
 def gateway_locations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,20 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from gapatlas.errors import MissingTableError
 from gapatlas.operators import candidates, leads
 from gapatlas.operators.evidence import audit_sources
-from gapatlas.operators.joins import union_all
 from gapatlas.plans import evidence_refresh as refresh
 from gapatlas.plans.models import Models
-from gapatlas.settings import DEFAULTS, EXAMPLE_PROVIDER, SOURCE_REGISTRY, Settings
+from gapatlas.plans.seed_review import edit_seed_files
+from gapatlas.settings import DEFAULTS, Settings
 from gapatlas.sources import files
 from gapatlas.sources.inputs import Inputs
 from gapatlas.sources.registry import licence_gate, read_registry
+from gapatlas.sources.scratch import scratch_folder
 from gapatlas.sources.warehouse import Warehouse
 
-# Every tier is on, but of the location feeds only one is licensed.
-WITH_PLACES_FEED = replace(
-    EXAMPLE_PROVIDER, enabled_tiers=("A", "B", "C"), source_registry={**SOURCE_REGISTRY, "places": True}
-)
-
 
 def external_footprint(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
@@ -30,8 +26,8 @@ def external_footprint(
     return Models.over(spark, data_dir, output_dir, settings).publish("external_footprint")
 
 
-def location_feed_footprint(spark: SparkSession, data_dir: str, settings: Settings = WITH_PLACES_FEED) -> DataFrame:
-    """The published unit counts together with counts made from licensed location feeds."""
+def location_feed_footprint(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The published unit counts together with counts made from the location feeds that the settings license."""
     return Models.over(spark, data_dir, settings=settings).external_footprint.drop("entry_id")
 
 
@@ -86,21 +82,48 @@ def batch_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evidence_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, candidate_files: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    candidate_files: Sequence[str] = (),
+    numbered_per_file: bool = False,
 ) -> DataFrame:
     """Validate CSV files of candidates, merge them into the three seeds, and report what each batch did.
 
     The files default to those in ``candidates`` among the inputs. The seeds are refreshed in place if
-    ``output_dir`` is ``data_dir``. Nothing is written unless every file has acceptable columns.
+    ``output_dir`` is ``data_dir``. Nothing is written unless every file has acceptable columns and
+    no two candidates of a kind share an id. Files that are ``numbered_per_file`` may, and apply in turn.
     """
     inputs, inbox = Inputs(spark, data_dir), f"{data_dir}/candidates"
     paths = candidate_files or [f"{inbox}/{name}" for name in files.children(spark, inbox) if name.endswith(".csv")]
     if not paths:
         raise MissingTableError(f"No candidate files were given, and there are none in {inbox}.")
-    submitted = union_all(refresh.read_candidate_file(inputs, path) for path in paths)
+    submitted = refresh.read_candidate_files(spark, paths, numbered_per_file)
     return refresh.refresh_seeds(inputs, Warehouse(spark, output_dir), submitted)
 
 
+def seed_file_review(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    edited_dir: str | None = None,
+    candidate_files: Sequence[str] = (),
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Merge the accepted candidates into the three seed files, and list each changed cell with its candidate.
+
+    The files are read from ``settings.seed_dir`` and written to ``edited_dir``, which may be the same
+    folder. Without an ``edited_dir`` this is a preview. Candidates come from the files or else the table.
+    """
+    models = Models.over(spark, data_dir, output_dir, settings)
+    if candidate_files:
+        submitted = refresh.read_candidate_files(spark, candidate_files)
+    else:
+        submitted = refresh.submitted_candidates(models.inputs)
+    rules = models.inputs["brand_rules"]
+    return edit_seed_files(submitted, rules, models.warehouse, models.seed_dir, edited_dir or scratch_folder(spark))
+
+
 def _refresh(spark: SparkSession, data_dir: str, output_dir: str | None, kind: candidates.EvidenceKind) -> DataFrame:
     return refresh.refresh_table(Inputs(spark, data_dir), Warehouse(spark, output_dir), kind)
 

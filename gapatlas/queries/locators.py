@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapatlas.operators import locators, model_extraction, proximity
+from gapatlas.operators import locators, proximity, targets
 from gapatlas.plans.models import Models
-from gapatlas.settings import EXAMPLE_PROVIDER, Settings
+from gapatlas.plans.store_discovery import discover_stores
+from gapatlas.settings import DEFAULTS, Settings
 from gapatlas.sources.scratch import materialize
+from gapatlas.sources.seeds import read_targets
 
 
-def page_capture(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_PROVIDER) -> DataFrame:
+def page_capture(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The stored page, or an error value, for every locator and every cited source link."""
     models = Models.over(spark, data_dir, settings=settings)
     cited = models.inputs["country_units"].selectExpr("source_url AS url")
@@ -16,7 +18,7 @@ def page_capture(spark: SparkSession, data_dir: str, settings: Settings = EXAMPL
 
 
 def locator_harvest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = EXAMPLE_PROVIDER
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every fetch as store rows, a raw page, an error or a marker."""
     models = Models.over(spark, data_dir, output_dir, settings)
@@ -24,8 +26,22 @@ def locator_harvest(
     return models.warehouse.replace("locator_harvest", harvested)
 
 
+def locator_target_status(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """What each target in the seed ``locator_targets.csv`` gave, also if it was never fetched.
+
+    The harvest of each target's latest page, read in full, is published as ``target_harvest``.
+    """
+    models = Models.over(spark, data_dir, output_dir, settings)
+    listed = read_targets(spark, f"{models.seed_dir}/locator_targets.csv")
+    fetches = targets.target_fetches(listed, models.inputs["locator_pages"])
+    models.warehouse.replace("target_harvest", locators.harvest(fetches, settings.allowed_hosts))
+    return targets.target_status(fetches, settings.allowed_hosts)
+
+
 def locator_cut_audit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = EXAMPLE_PROVIDER
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The fetches that ``settings.page_limits`` cut. The stores that they lose are published as ``lost_stores``."""
     models = Models.over(spark, data_dir, output_dir, settings)
@@ -34,40 +50,48 @@ def locator_cut_audit(
     return cuts.drop(*set(models.fetches.columns) - {"capture_id", "merchant", "url"})
 
 
-def locator_stores(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_PROVIDER) -> DataFrame:
+def locator_stores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The place, name and coordinates of every store in the fetched JSON lists."""
     return Models.over(spark, data_dir, settings=settings).locator_stores.drop("source_id")
 
 
-def locator_changes(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_PROVIDER) -> DataFrame:
+def locator_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store openings and closures between successive fetches of a locator."""
     return locators.locator_changes(Models.over(spark, data_dir, settings=settings).locator_stores)
 
 
 def model_store_extraction(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = EXAMPLE_PROVIDER
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The stores that ``settings.extraction_model`` finds in raw pages or knows for pageless merchants."""
-    models = Models.over(spark, data_dir, output_dir, settings)
-    prompts = model_extraction.extraction_prompts(models.fetches, settings.allowed_hosts, settings.page_limits)
-    stores = model_extraction.extract_stores_with_model(prompts, settings.extraction_model)
-    return models.warehouse.replace("model_store_extraction", stores)
+    return Models.over(spark, data_dir, output_dir, settings).publish("model_store_extraction")
+
+
+def store_discovery(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """One row per discovered location, from parsed lists and ``settings.extraction_model``, with its best sighting.
+
+    Failed fetches and model errors are published as ``discovery_failures``. To match from the list,
+    pass its ``output_dir`` to the location queries as ``settings.discovery_dir``.
+    """
+    return discover_stores(Models.over(spark, data_dir, output_dir, settings))
 
 
 def discovered_store_clusters(
-    spark: SparkSession, data_dir: str, radius_metres: float = 50, settings: Settings = EXAMPLE_PROVIDER
+    spark: SparkSession, data_dir: str, radius_metres: float = 50, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Sightings of one store across fetches and feeds, merged by distance so that it counts once."""
     return proximity.cluster_sightings(Models.over(spark, data_dir, settings=settings).locator_stores, radius_metres)
 
 
-def fuzzy_location_match(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_PROVIDER) -> DataFrame:
+def fuzzy_location_match(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each discovered store with the most similar served city of its merchant and country."""
     return Models.over(spark, data_dir, settings=settings).fuzzy_location_match
 
 
 def location_gaps(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = EXAMPLE_PROVIDER
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The discovered stores that the provider does not serve, by ``settings.gap_statuses``."""
     return Models.over(spark, data_dir, output_dir, settings).publish("location_gaps")

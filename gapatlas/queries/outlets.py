@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gapatlas.operators import countries, grouping, resolution, rule_audit, spellings, staging
 from gapatlas.plans.checks import report_rule_problems
 from gapatlas.plans.models import Models
-from gapatlas.settings import EXAMPLE_PROVIDER, Settings
+from gapatlas.settings import DEFAULTS, Settings
 from gapatlas.sources.inputs import Inputs
 
 
@@ -21,9 +21,10 @@ def staged_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
     return Models.over(spark, data_dir).staged_outlets
 
 
-def brand_corrections(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_PROVIDER) -> DataFrame:
+def brand_corrections(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every outlet record with known misspellings of its brand put right."""
-    corrected = staging.correct_brands(Inputs(spark, data_dir)["outlets"], settings.brand_corrections)
+    models = Models.over(spark, data_dir, settings=settings)
+    corrected = staging.correct_brands(models.inputs["outlets"], models.corrections)
     return corrected.select("uid", "account_id", "data_source", "raw_brand", "brand", "is_corrected")
 
 

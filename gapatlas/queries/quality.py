@@ -6,12 +6,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gapatlas.errors import GapAtlasError
-from gapatlas.operators import estate, quality, resolution, rule_audit
+from gapatlas.operators import estate, lookup_audit, quality, resolution, rule_audit
+from gapatlas.operators.joins import union_all
 from gapatlas.plans import checks, seed_checks
-from gapatlas.plans.marts import open_marts
 from gapatlas.plans.models import Models
-from gapatlas.plans.monitor import monitor_marts
+from gapatlas.plans.monitor import log_mart_changes, monitor_marts
 from gapatlas.settings import DEFAULTS, Settings
+from gapatlas.sources.lookups import LOOKUPS
+from gapatlas.sources.warehouse import Warehouse
 
 # The time logged by a trial, which keeps nothing.
 TRIAL_MEASURED_AT = datetime(2026, 7, 6, 1, tzinfo=UTC)
@@ -95,6 +97,35 @@ def check_seeds(
     return seed_checks.check_seeds(models.inputs, models.warehouse, tests)
 
 
+def lookup_seed_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How many rows each brand correction, channel keyword and eligibility entry matches, and has an effect on.
+
+    The three lookups are checked and published under their names first.
+    """
+    models = Models.over(spark, data_dir, output_dir, settings)
+    models.publish(*LOOKUPS)
+    audits = (
+        lookup_audit.audit_corrections(models.corrections, models.inputs["outlets"]),
+        lookup_audit.audit_channels(models.channels, models.inputs["payment_volumes"]),
+        lookup_audit.audit_eligibility(models.eligibility, models.product_statuses),
+    )
+    return union_all(audits)
+
+
+def _watched(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, moment: datetime | None, settings: Settings
+) -> tuple[Warehouse, datetime]:
+    moment = moment or settings.run_time
+    if warehouse_dir and not moment:
+        raise GapAtlasError(f"The log in {warehouse_dir} needs the time of the measurement.")
+    models = Models.over(spark, data_dir, warehouse_dir, settings)
+    if not warehouse_dir:
+        models.publish_marts()
+    return models.warehouse, moment or TRIAL_MEASURED_AT
+
+
 def mart_quality_monitor(
     spark: SparkSession,
     data_dir: str,
@@ -106,8 +137,18 @@ def mart_quality_monitor(
 
     The marts are only read. Without a warehouse, they are first built in scratch space.
     """
-    measured_at = measured_at or settings.run_time
-    if warehouse_dir and not measured_at:
-        raise GapAtlasError(f"The log in {warehouse_dir} needs the time of the measurement.")
-    marts = open_marts(spark, data_dir, warehouse_dir, settings).stored()
-    return monitor_marts(marts.warehouse, measured_at or TRIAL_MEASURED_AT)
+    return monitor_marts(*_watched(spark, data_dir, warehouse_dir, measured_at, settings))
+
+
+def mart_change_log(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_at: datetime | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Add a run to the log of the marts in ``warehouse_dir``, measuring only those rewritten, and return the log.
+
+    The marts are only read. Without a warehouse, they are first built in scratch space.
+    """
+    return log_mart_changes(*_watched(spark, data_dir, warehouse_dir, run_at, settings))

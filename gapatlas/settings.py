@@ -80,7 +80,14 @@ class Settings:
     # The match statuses under which a discovered store counts as unserved.
     gap_statuses: tuple[str, ...] = ("UNMATCHED",)
 
+    # The warehouse of a store discovery. Locations are then matched from its list, not from parsed stores alone.
+    discovery_dir: str | None = None
+
     product_families: Mapping[str, str] = field(default_factory=PRODUCT_FAMILIES.copy)
+
+    # The folder of hand-kept CSV files, by default that of the inputs. Its eligibility.csv, channels.csv and
+    # corrections.csv take the place of the four settings below, and so do tables loaded from such files.
+    seed_dir: str | None = None
     product_eligibility: tuple[Eligibility, ...] = PRODUCT_ELIGIBILITY
     online_keywords: tuple[str, ...] = ONLINE_KEYWORDS
     in_store_keywords: tuple[str, ...] = IN_STORE_KEYWORDS
@@ -107,8 +114,8 @@ class Settings:
 
 DEFAULTS = Settings()
 
-# The house rules of the invented provider behind the example tables. Queries that depend on them use
-# them unless given other settings; the operators, ``Models`` and the command line never do.
+# The house rules of the invented provider behind the example tables. They are no query's default;
+# ``queries.example_provider`` applies them.
 EXAMPLE_PROVIDER = Settings(
     allowed_hosts=(".example",),
     page_limits=PageLimits(page_chars=500_000, stores_per_list=500, raw_chars=100_000, error_url_chars=200),

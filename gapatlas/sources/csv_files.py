@@ -34,6 +34,6 @@ def check_header(spark: SparkSession, path: str, schema: StructType) -> None:
         raise SchemaError(f"{path} has the header {header}; expected {schema.names}.")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read with declared types. A cell that does not fit its type fails the job that reads it."""
-    return spark.read.options(**_READING).schema(schema).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: StructType, lenient: bool = False) -> DataFrame:
+    """Read with declared types. A cell that is missing or ill-typed fails the job, or is null if ``lenient``."""
+    return spark.read.options(**_READING).schema(schema).csv(path, mode="PERMISSIVE" if lenient else None)

@@ -8,13 +8,16 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from gapatlas.sources.concurrency import for_each
 from gapatlas.sources.csv_files import check_header, read_csv
+from gapatlas.sources.lookups import LOOKUPS
 from gapatlas.sources.schemas import SCHEMAS, TEXT
 from gapatlas.sources.warehouse import Warehouse
 
 SEEDS = ("brand_rules", "country_units", "brand_totals", "franchisees")
 
-# The country lookup seldom changes, so it is loaded only on request.
-LOADABLE = (*SEEDS, "country_regions")
+# The lookups seldom change, so they are loaded only on request.
+LOADABLE = (*SEEDS, "country_regions", *LOOKUPS)
+
+TARGET_COLUMNS = "merchant string, url string, scrape_method string"
 
 
 def read_seed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -25,14 +28,22 @@ def read_seed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return read_csv(spark, path, flat).withColumns({name: F.split(name, "[|]") for name in lists})
 
 
+def read_targets(spark: SparkSession, path: str) -> DataFrame:
+    """Read the list of locator targets. A record with too few or too many cells is still a target."""
+    schema = StructType.fromDDL(TARGET_COLUMNS)
+    check_header(spark, path, schema)
+    return read_csv(spark, path, schema, lenient=True)
+
+
 def load_seeds(seed_dir: str, warehouse: Warehouse, names: Sequence[str] = SEEDS) -> dict[str, DataFrame]:
     """Replace each seed's table with the rows of ``seed_dir/<name>.csv``.
 
-    All headers are checked before anything is written. A cell that does not fit its type fails the
-    load and leaves that table as it was.
+    All headers, and the cells and keys of lookups, are checked before anything is written. Any other
+    cell that does not fit its type fails the load and leaves that table as it was.
     """
 
-    def read(name: str, schema: StructType) -> DataFrame:
-        return read_seed(warehouse.spark, f"{seed_dir}/{name}.csv", schema)
+    def read(name: str, path: str) -> DataFrame:
+        spark = warehouse.spark
+        return LOOKUPS[name].read(spark, path) if name in LOOKUPS else read_seed(spark, path, SCHEMAS[name])
 
-    return warehouse.replace_all(for_each(warehouse.spark, {name: SCHEMAS[name] for name in names}, read))
+    return warehouse.replace_all(for_each(warehouse.spark, {name: f"{seed_dir}/{name}.csv" for name in names}, read))

@@ -7,7 +7,7 @@ import pytest
 from gapatlas.operators import briefings
 from gapatlas.operators.text_model import STAND_IN_WRITER, TextModel, plain_reply
 from gapatlas.plans.models import TRIAL_RUN_TIME
-from gapatlas.queries import crosssell, marts
+from gapatlas.queries import example_provider, marts
 from gapatlas.queries.statements import statement
 from gapatlas.settings import Settings
 from tests.samples import SMALL_WORLD, day
@@ -69,9 +69,24 @@ def test_the_location_list_is_cut_as_if_all_locations_had_been_joined(spark):
     assert written["None"]["prompt"].endswith("EUR: 3")
 
 
+def test_without_a_limit_a_long_list_continues_in_further_prompts(spark):
+    places = sorted([*(f"place {number}" for number in range(300)), "place 5" + "x" * 700])
+    rows = [*(("Many", place) for place in places * 2), ("Few", "here"), ("None", None)]
+    facts = "false AS has_open_opportunity", "'PMS' AS missing_product", "1 AS annual_gateway_volume"
+    report = frame(spark, "merchant string, location_detail string", rows).selectExpr(
+        "*", *facts, "1 AS location_gap_count", "1 AS product_gap_count"
+    )
+    few, *many, none = briefings.crosssell_prompts(report, part_chars=200).orderBy("merchant", "part").collect()
+    assert [(row.part, row.gap_locations) for row in (few, none)] == [(1, "here"), (1, None)]
+    assert [row.part for row in many] == list(range(1, len(many) + 1))
+    assert "; ".join(row.gap_locations for row in many) == "; ".join(places)
+    assert all(len(row.gap_locations.rpartition("; ")[0]) < 200 for row in many)
+    assert all(row.gap_locations in row.prompt and "PMS" in row.prompt for row in many)
+
+
 def test_crosssell_briefings_cover_the_unattended_merchants_of_the_report(spark, sample_tables):
     data_dir = str(sample_tables / "sf0.01")
     expected = run_sql(data_dir, statement("unattended_merchants")).fetchall()
-    written = crosssell.crosssell_briefings(spark, data_dir)
+    written = example_provider.crosssell_briefings(spark, data_dir)
     assert_same_rows(rows_of(written.drop("prompt", "narrative")).elements(), expected)
     assert written.where("NOT narrative <=> 'Briefing: ' || prompt").isEmpty()

@@ -9,7 +9,7 @@ import pytest
 
 from gapatlas.operators.history import COVERAGE_TRACKED
 from gapatlas.plans.models import TRIAL_RUN_TIME
-from gapatlas.queries import marts
+from gapatlas.queries import example_provider, marts
 from gapatlas.queries.catalog import all_queries
 from gapatlas.queries.statements import statement, statement_names
 from gapatlas.sources.schemas import SCHEMAS
@@ -31,6 +31,13 @@ def data_dir(sample_tables, tmp_path_factory):
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_equals_its_statement(spark, data_dir, name):
+    query = getattr(example_provider, name, all_queries()[name])
+    assert_matches_sql(query(spark, data_dir), data_dir, statement(name))
+
+
+@pytest.mark.parametrize("name", ["brand_resolution", "internal_estate"])
+def test_query_equals_its_statement_when_no_table_is_small(spark, data_dir, configure, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert_matches_sql(all_queries()[name](spark, data_dir), data_dir, statement(name))
 
 
