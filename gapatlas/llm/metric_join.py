@@ -11,9 +11,10 @@ joins", 2008.
 Pivots cannot split a crowd of near copies. Its core, the sets within r/2 of one pivot, is linked
 throughout by the same inequality, so those links are counted without a comparison. Where pivots stop
 paying off, a region is cut into tiles by hash, as in Das Sarma et al., "ClusterJoin", 2014: still
-exact, and bounded per task.
+exact, and bounded per task. Inside its task, a tile goes through pivots like any other region.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -46,8 +47,8 @@ _STRIP_SHINGLES = 2048
 class JoinSizes:
     """How the work is cut up. None of this changes a result.
 
-    A region is split by ``pivots`` pivots at a time. It goes to one task once it holds about
-    ``task_shingles`` shingles, and is compared outright once it spans ``block_pairs`` pairs. Beforehand,
+    A region is split by up to ``pivots`` pivots at a time. It goes to one task once it holds about
+    ``task_shingles`` shingles, and a cell is split no further once it spans ``block_pairs`` pairs. Beforehand,
     shingles are counted in buckets of ``bucket_shingles``; one seen ``hot_count`` times is salted instead.
     """
 
@@ -111,19 +112,23 @@ class _Region:
         return [[sets[(home == i) & reach[:, j]] for j in range(len(pivots))] for i in range(len(pivots))]
 
     def links(self, left: np.ndarray, right: np.ndarray, one_sided: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of the similar pairs between two sides, or within one. Each pair comes once."""
-        n_pairs = len(left) * len(right)
-        if n_pairs <= self._sizes.block_pairs:
-            yield from self._compare(left, right, one_sided) if n_pairs else ()
+        """Batches of the similar pairs between two sides, or within one. Each pair comes once.
+
+        However few the sets are, pivots part them first. Only a cell or two facing windows are compared outright.
+        """
+        sets, n_pairs = np.union1d(left, right), len(left) * len(right)
+        if not n_pairs:
             return
-        pivots = np.random.default_rng(n_pairs).permutation(np.union1d(left, right))[: self._sizes.pivots]
+        n_pivots = min(max(math.isqrt(len(sets)), 2), self._sizes.pivots)
+        pivots = np.random.default_rng(n_pairs).permutation(sets)[:n_pivots]
         from_left = self._windows(left, pivots)
         from_right = from_left if one_sided else self._windows(right, pivots)
         cells = range(len(pivots))
         for i, j in combinations_with_replacement(cells, 2) if one_sided else product(cells, cells):
-            halved = 2 * len(from_left[i][j]) * len(from_right[j][i]) <= n_pairs
-            join = self.links if halved else self._compare
-            yield from join(from_left[i][j], from_right[j][i], one_sided and i == j)
+            within_cell, n_facing = one_sided and i == j, len(from_left[i][j]) * len(from_right[j][i])
+            if n_facing > within_cell:
+                join = self.links if self._sizes.block_pairs < n_facing <= n_pairs / 2 else self._compare
+                yield from join(from_left[i][j], from_right[j][i], within_cell)
 
 
 def _join_in_tasks(members: DataFrame, threshold: Fraction, sizes: JoinSizes) -> DataFrame:

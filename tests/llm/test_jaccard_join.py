@@ -115,3 +115,12 @@ def test_no_rows_give_no_rows(spark):
 def test_the_query_equals_comparing_all_documents(spark, corpus):
     expected = expected_classes(dict(read_rows(corpus, "documents", "doc_id", "text")), 4, Fraction(85, 100))
     assert rows_of(queries.near_duplicate_classes(spark, corpus).drop("copy_of")) == expected
+
+
+def test_without_the_windows_of_pivots_the_query_links_no_two_different_sets(spark, corpus, monkeypatch):
+    def links_between_sets() -> int:
+        return queries.near_duplicate_classes(spark, corpus).where("component_id != copy_of").count()
+
+    assert links_between_sets() > 0
+    monkeypatch.setattr(_Region, "_windows", lambda _, sets, pivots: [[sets[:0]] * len(pivots)] * len(pivots))
+    assert links_between_sets() == 0
