@@ -8,8 +8,9 @@ the cluster while they are too large for a task and then inside it. Each pair of
 once, so links can be counted without ever being listed. See Jacox and Samet, "Metric space similarity
 joins", 2008.
 
-Pivots cannot split a crowd of near copies. Its core, the sets within r/2 of one pivot, is linked
-throughout by the same inequality, so those links are counted without a comparison. Where pivots stop
+Pivots cannot split a crowd of near copies. Those filled in from one template are the same point to
+every other set, so one stands for all. The core of a crowd, the sets within r/2 of one pivot, is linked
+throughout by the triangle inequality, so those links are counted without a comparison. Where pivots stop
 paying off, a region is cut into tiles by hash, as in Das Sarma et al., "ClusterJoin", 2014: still
 exact, and bounded per task. Inside its task, a tile goes through pivots like any other region.
 """
@@ -146,8 +147,8 @@ def _join_in_tasks(members: DataFrame, threshold: Fraction, sizes: JoinSizes) ->
                     {"set_id": set_id[linked], "root": set_id[root[linked]], "n_links": n_links[linked]}
                 )
 
-    regions = members.repartition("region").sortWithinPartitions("region", "set_id")
-    return regions.mapInArrow(join, "set_id long, root long, n_links long")
+    regions = members.select("region", "side", *_SET_COLUMNS).repartition("region")
+    return regions.sortWithinPartitions("region", "set_id").mapInArrow(join, "set_id long, root long, n_links long")
 
 
 def _subregions(placed: DataFrame) -> DataFrame:
@@ -233,22 +234,9 @@ def _crowded_regions(members: DataFrame, sizes: JoinSizes) -> DataFrame:
     )
 
 
-def metric_join(sets: DataFrame, threshold: Fraction, sizes: JoinSizes = JoinSizes()) -> DataFrame:
-    """Link the sets of each ``region`` whose Jaccard similarity is ``threshold`` or more.
-
-    ``sets`` has a distinct ``set_id``, a positive ``size``, the number of ``copies`` that the set
-    stands for, and ``shingles``: at least those that another set has too. The result has a row per
-    linked set and task. ``root`` is a set that it is connected to there, and ``n_links`` adds up,
-    over a set's rows, to the copies of all sets that it is linked with.
-    """
-    members = sets.selectExpr(
-        "string(region) AS region", f"{_BOTH} AS side", "false AS is_core", "double(NULL) AS parent_work", *_SET_COLUMNS
-    )
+def _split_and_join(members: DataFrame, threshold: Fraction, sizes: JoinSizes) -> DataFrame:
     ready, cores = [], []
     for depth in count():
-        stored = materialize(members)
-        cores.append(stored.where("is_core"))
-        members = stored.where("NOT is_core")
         crowded = materialize(_crowded_regions(members, sizes))
         if crowded.isEmpty():
             ready.append(members)
@@ -258,7 +246,58 @@ def metric_join(sets: DataFrame, threshold: Fraction, sizes: JoinSizes = JoinSiz
         ready.append(_subregions(_by_hash(judged.where("work > 0 AND n_pivots < 2"))))
         if crowded.where("n_pivots >= 2").isEmpty():
             break
-        members = _subregions(_by_pivots(judged.where("n_pivots >= 2"), threshold, depth))
-    compared = _join_in_tasks(union_all(ready).select("region", "side", *_SET_COLUMNS), threshold, sizes)
-    # Only a split makes cores, so the first level has none.
-    return union_all([compared, *map(_link_cores, cores[1:])])
+        split = materialize(_subregions(_by_pivots(judged.where("n_pivots >= 2"), threshold, depth)))
+        cores.append(split.where("is_core"))
+        members = split.where("NOT is_core")
+    return union_all([_join_in_tasks(union_all(ready), threshold, sizes), *map(_link_cores, cores)])
+
+
+def _twins(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The sets that differ from others of their region only in shingles that nobody shares, and not in size.
+
+    Twins are equally far from any third set and any two of them from each other. Each row has the ``head``
+    that stands for its family, the ``family_copies``, and whether the family ``is_linked`` within.
+    """
+    ordered = F.sort_array("shingles")
+    family = F.struct(*(F.xxhash64(F.lit(seed), "region", "size", ordered) for seed in range(2)))
+    is_linked = f"{threshold.denominator}L * size(shingles) >= {threshold.numerator}L * (2 * size - size(shingles))"
+    kin = materialize(members.select("set_id", "copies", family.alias("family"), F.expr(is_linked).alias("is_linked")))
+    families = kin.groupBy("family").agg(
+        F.min("set_id").alias("head"), F.sum("copies").alias("family_copies"), F.count("*").alias("n_twins")
+    )
+    twins = salted_lookup(kin, materialize(families.where("n_twins > 1")), "family", "set_id", "inner")
+    return materialize(twins.drop("family", "n_twins"))
+
+
+def _heads_only(members: DataFrame, twins: DataFrame) -> DataFrame:
+    marked = members.join(twins.select("set_id", "head", "family_copies"), "set_id", "left")
+    heads = marked.where("head IS NULL OR head = set_id").withColumn("copies", F.coalesce("family_copies", "copies"))
+    return heads.select(members.columns)
+
+
+def _link_twins(twins: DataFrame, linked: DataFrame) -> DataFrame:
+    """Hand each head's links on to its twins, and add those within the family."""
+    of_heads = linked.groupBy(F.col("set_id").alias("head")).agg(F.sum("n_links").alias("inherited"))
+    n_links = "if(set_id = head, 0, coalesce(inherited, 0)) + if(is_linked, family_copies - copies, 0) AS n_links"
+    heirs = salted_lookup(twins, of_heads, "head", spread_by="set_id")
+    return heirs.selectExpr("set_id", "head AS root", n_links).where("n_links > 0")
+
+
+def metric_join(sets: DataFrame, threshold: Fraction, sizes: JoinSizes = JoinSizes()) -> DataFrame:
+    """Link the sets of each ``region`` whose Jaccard similarity is ``threshold`` or more.
+
+    ``sets`` has a distinct ``set_id``, a positive ``size``, the number of ``copies`` that the set
+    stands for, and ``shingles``: at least those that another set has too. The result has a row per
+    linked set and task. ``root`` is a set that it is connected to there, and ``n_links`` adds up,
+    over a set's rows, to the copies of all sets that it is linked with.
+    """
+    members = sets.selectExpr(
+        "string(region) AS region", f"{_BOTH} AS side", "false AS is_core", "double(NULL) AS parent_work", *_SET_COLUMNS
+    )
+    members = materialize(members)
+    crowded = materialize(_crowded_regions(members, sizes))
+    if crowded.isEmpty():
+        return _join_in_tasks(members, threshold, sizes)
+    twins = _twins(salted_lookup(members, crowded, "region", "set_id", "inner"), threshold)
+    linked = materialize(_split_and_join(_heads_only(members, twins), threshold, sizes))
+    return linked.unionByName(_link_twins(twins, linked))

@@ -12,7 +12,7 @@ from gapatlas.llm import queries, shingles
 from gapatlas.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from gapatlas.llm.metric_join import JoinSizes, _Region, metric_join
 from tests.llm.support import components_of, documents, links_of, odd_rows, read_rows, shingles_of
-from tests.support import frame, rows_of
+from tests.support import frame, rows_moved, rows_of
 
 
 def drifting_sets(seed: int, count: int) -> dict[int, set]:
@@ -65,12 +65,33 @@ def test_regions_split_across_tasks_lose_and_repeat_no_link(spark, configure):
 
 
 def test_a_tight_crowd_is_linked_by_counting_rather_than_in_tiles(spark):
-    crowd = spark.range(20_000).selectExpr(
-        "0 AS region", "id AS set_id", "51L AS size", "1L AS copies", "sequence(1L, 50L) AS shingles"
-    )
+    own = "concat(sequence(1L, 50L), array(100 + id div 2, 20000 + (id + 1) div 2)) AS shingles"
+    crowd = spark.range(20_000).selectExpr("0 AS region", "id AS set_id", "52L AS size", "1L AS copies", own)
     assert rows_of(metric_join(crowd, Fraction(4, 5)), "root", "n_links") == {(0, 19_999): 20_000}
 
 
+def test_doubling_a_loose_crowd_from_one_template_at_most_doubles_the_rows_moved(spark, tmp_path):
+    def moved_for(count: int) -> int:
+        crowd = spark.range(count).selectExpr(
+            "0 AS region", "id AS set_id", "53L AS size", "1L AS copies", "sequence(1L, 50L) AS shingles"
+        )
+        with rows_moved(spark, tmp_path) as moved:
+            assert rows_of(metric_join(crowd, Fraction(17, 20)), "root", "n_links") == {(0, count - 1): count}
+        return moved.total()
+
+    assert moved_for(12_000) <= 2 * moved_for(6_000) < 4 * 12_000
+
+
+def test_twins_share_their_links_whether_or_not_they_are_linked_with_each_other(spark):
+    # Two templates, each followed by up to six words of its own: the more of those, the fewer links.
+    def text(key: int) -> str:
+        return " ".join([*(f"t{number}" for number in range(20 + key % 2)), *(f"k{key}_{n}" for n in range(key % 7))])
+
+    texts = {**{key: text(key) for key in range(120)}, **{200 + key: text(key) for key in range(30)}}
+    classes = similarity_classes(documents(spark, texts.items()), sizes=JoinSizes(task_shingles=20_000))
+    assert rows_of(classes.drop("copy_of")) == expected_classes(texts, 5, Fraction(4, 5))
+
+
 def test_odd_rows_hot_copies_and_exact_thresholds(spark):
     words = [f"t{number}" for number in range(14)]
     texts = {
