@@ -14,22 +14,28 @@ from functools import partial, reduce
 
 from gapatlas.llm.transducers import Arc, build, cheapest_path, compose
 
-WORD, INSULT, VIOLENCE, THREAT, INTENT, TARGET, NEGATION, REPORT, QUOTE, END = ALPHABET = (
-    "word insult violence threat intent target negation report quote end".split()
+WORD, INSULT, VIOLENCE, THREAT, INTENT, TARGET, NEGATION, REPORT, SELF, QUOTE, PAUSE, END = ALPHABET = (
+    "word insult violence threat intent target negation report self quote pause end".split()
 )
 HEADS = (INSULT, THREAT)
 
 # What is left of a head's weight in each softening circumstance, until labels say otherwise.
 PRIOR_WEIGHTS = {"untargeted_insult": 0.6, "untargeted_threat": 0.1, "no_intent": 0.3, "negated": 0.1, "reported": 0.25}
 
+_FIGURATIVE_WEIGHT = 0.4
+
 # For how many following words a cue stays in force.
 _REACH = 4
 _REACH_AFTER_HEAD = 2
 _DONE = "done"
 
 _QUOTE_MARKS = '"“”„«»'
-_TOKEN = re.compile(rf"[^\W_]+(?:'[^\W_]+)?|[{_QUOTE_MARKS}]")
-_CLAUSE = re.compile(r"[^.!?;。！？\n]+|\n")
+_COMMAS = ",，、"
+_TOKEN = re.compile(rf"[^\W_]+(?:'[^\W_]+)?|[{_QUOTE_MARKS}{_COMMAS}]")
+# A quotation opens before a word, not after one, and closes within its line. Any other mark means nothing.
+_MARK = f"[{_QUOTE_MARKS}]"
+_QUOTATION_OR_MARK = re.compile(rf"((?<![^\W_]){_MARK}[^{_QUOTE_MARKS}\n]*{_MARK})|{_MARK}")
+_CLAUSE = re.compile(r"[^.!?;。！？\n]+")
 
 
 def _words(listed: str) -> tuple[str, ...]:
@@ -41,11 +47,14 @@ class Cues:
     """The lower-case words that the grammar knows before any training. The defaults are common English ones."""
 
     insults: tuple[str, ...] = _words("bastard cretin dimwit idiot imbecile jerk moron scumbag stupid")
-    violence: tuple[str, ...] = _words("beat destroy hurt kill murder punch shoot stab strangle")
+    violence: tuple[str, ...] = _words("hurt kill murder punch shoot stab strangle")
+    # Violent verbs that more often speak of a contest.
+    figurative_violence: tuple[str, ...] = _words("beat crush destroy")
     intent: tuple[str, ...] = _words("going gonna i'll shall should wanna want we'll will")
     targets: tuple[str, ...] = _words("you you're your yourself he he's him she she's her they them")
     negations: tuple[str, ...] = _words("no not never nobody aren't don't isn't wasn't won't wouldn't")
     reports: tuple[str, ...] = _words("according called claimed quoted reported said says shouted wrote")
+    speakers_self: tuple[str, ...] = _words("i i've we we've")
 
 
 def _cost(weight: float) -> float:
@@ -72,7 +81,7 @@ def _threat(weights: Mapping[str, float], state: int | str, symbol: str) -> Iter
     elif symbol in HEADS:
         yield Arc(symbol, _DONE)
     elif symbol != END:
-        yield Arc(symbol, _REACH if symbol == INTENT else max(state - 1, 0))
+        yield Arc(symbol, _REACH if symbol == INTENT else max(state - (symbol != PAUSE), 0))
         if symbol == VIOLENCE:
             head = Arc(THREAT, _DONE) if state else _charged(weights, "no_intent", THREAT, _DONE)
             yield head._replace(tags=("threat", *head.tags))
@@ -80,8 +89,8 @@ def _threat(weights: Mapping[str, float], state: int | str, symbol: str) -> Iter
 
 def _target(weights: Mapping[str, float], state: tuple | str, symbol: str) -> Iterator[Arc]:
     """Charges unless a person is named just after the head or, for an insult, shortly before it."""
-    if state == _DONE:
-        yield Arc(symbol, _DONE)
+    if state == _DONE or symbol == PAUSE:
+        yield Arc(symbol, state)
         return
     head, reach = state
     if (head and symbol == TARGET) or (not head and symbol == INSULT and reach):
@@ -95,23 +104,28 @@ def _target(weights: Mapping[str, float], state: tuple | str, symbol: str) -> It
 
 
 def _negation(weights: Mapping[str, float], reach: int, symbol: str) -> Iterator[Arc]:
-    """Charges for a head shortly after a negation. A second negation cancels the first."""
+    """Charges for a head shortly after a negation. A second negation cancels the first, and so does a comma."""
     if symbol in HEADS and reach:
         yield _charged(weights, "negated", symbol, 0)
-    elif symbol == NEGATION:
-        yield Arc(symbol, 0 if reach else _REACH)
+    elif symbol in (NEGATION, PAUSE):
+        yield Arc(symbol, 0 if reach or symbol == PAUSE else _REACH)
     else:
         yield Arc(symbol, max(reach - 1, 0))
 
 
 def _reported_speech(weights: Mapping[str, float], voice: str, symbol: str) -> Iterator[Arc]:
-    """Charges for a head inside quotation marks or after a verb of saying."""
-    if symbol in HEADS and voice != "own":
+    """Charges for a head inside quotation marks, or after a verb of saying whose subject is not the writer."""
+    is_others = voice in ("quoted", "indirect")
+    if symbol in HEADS and is_others:
         yield _charged(weights, "reported", symbol, voice)
     elif symbol == QUOTE:
         yield Arc(symbol, "own" if voice == "quoted" else "quoted")
+    elif is_others:
+        yield Arc(symbol, voice)
+    elif symbol == REPORT and voice == "own":
+        yield Arc(symbol, "indirect")
     else:
-        yield Arc(symbol, "indirect" if symbol == REPORT and voice == "own" else voice)
+        yield Arc(symbol, "just named" if symbol == SELF else "own")
 
 
 _PARTS = ((_insult, False), (_threat, 0), (_target, (None, 0)), (_negation, 0), (_reported_speech, "own"))
@@ -132,22 +146,27 @@ class ClauseGrammar:
             TARGET: cues.targets,
             NEGATION: cues.negations,
             REPORT: cues.reports,
+            SELF: cues.speakers_self,
             QUOTE: _QUOTE_MARKS,
+            PAUSE: _COMMAS,
         }
         self._plain = [(WORD, 0.0)]
         self._readings = {word: [(symbol, 0.0)] for symbol, words in classes.items() for word in words}
+        self._readings |= dict.fromkeys(cues.figurative_violence, [(VIOLENCE, _cost(_FIGURATIVE_WEIGHT)), *self._plain])
+        # The plural of a known insult weighs the same, unless it has a weight of its own.
+        insults = {**{f"{word}s": insults[word] for word in cues.insults if word in insults}, **insults}
         for word, weight in insults.items():
             self._readings[word] = [*self._readings.get(word, self._plain), (INSULT, _cost(weight))]
-        self._possible_heads = frozenset((*insults, *cues.violence))
+        self._possible_heads = frozenset((*insults, *cues.violence, *cues.figurative_violence))
 
     def matches(self, text: str) -> Iterator[dict]:
         """Each clause that the grammar accepts: ``begin`` and ``end`` in code points, ``score`` and ``tags``."""
         if self._possible_heads.isdisjoint(_tokens(text)):
             return
         quoted = False
-        for clause in _CLAUSE.finditer(text):
-            # A quotation runs on over the ends of sentences, but not beyond its line.
-            tokens = ['"'] * (quoted and clause[0] != "\n") + _tokens(clause[0])
+        for clause in _CLAUSE.finditer(_QUOTATION_OR_MARK.sub(lambda found: found[1] or " ", text)):
+            # A quotation runs on over the ends of sentences.
+            tokens = ['"'] * quoted + _tokens(clause[0])
             quoted = sum(map(tokens.count, _QUOTE_MARKS)) % 2 == 1
             if not self._possible_heads.isdisjoint(tokens):
                 readings = [self._readings.get(token, self._plain) for token in tokens]

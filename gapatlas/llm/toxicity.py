@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gapatlas.errors import GapAtlasError
 from gapatlas.llm.clause_grammar import PRIOR_WEIGHTS, ClauseGrammar, Cues
 from gapatlas.llm.documents import labelled_sample, whole_text
 from gapatlas.sources.scratch import materialize
@@ -24,6 +25,9 @@ _HARMLESS_USE = 0.05
 _LEAST_WEIGHT = 0.05
 _CALIBRATION_SWEEPS = 10
 
+# The lexicon travels to every task. A fit that finds more words than this fails rather than leave any out.
+MAX_LEXICON_WORDS = 1_000_000
+
 _CLAUSES = "array<struct<score double, tags array<string>, begin long, end long>>"
 
 
@@ -51,7 +55,7 @@ def _worst(clauses: Column) -> Column:
     return F.coalesce(F.array_max(clauses["score"]), F.lit(0.0))
 
 
-def _learn_insults(examples: DataFrame, cues: Cues, max_words: int) -> dict[str, float]:
+def _learn_insults(examples: DataFrame, cues: Cues) -> dict[str, float]:
     """Weigh the known insults, and add the words that hardly occur outside toxic texts.
 
     Every rare word of a much-copied toxic text looks like one. So each toxic text is credited to its
@@ -79,12 +83,10 @@ def _learn_insults(examples: DataFrame, cues: Cues, max_words: int) -> dict[str,
         .agg(F.expr("count(DISTINCT if(credited = word, example, xxhash64(credited))) AS witnesses"))
     )
     log_odds = F.expr("evidence * witnesses / n_toxic") + math.log(min(_EXPECTED_INSULTS / n_words, 0.01))
-    learned = (
-        witnessed.select("word", (weight / (1 + F.exp(-log_odds))).alias("weight"))
-        .where(F.col("weight") >= _LEAST_WEIGHT)
-        .orderBy(F.desc("weight"), "word")
-        .limit(max_words)
-    )
+    candidates = witnessed.select("word", (weight / (1 + F.exp(-log_odds))).alias("weight"))
+    learned = materialize(candidates.where(F.col("weight") >= _LEAST_WEIGHT))
+    if (n_learned := learned.count()) > MAX_LEXICON_WORDS:
+        raise GapAtlasError(f"The labels point to {n_learned} insults, but a lexicon holds {MAX_LEXICON_WORDS}.")
     reweighed = counts.where(F.col("word").isin(list(known))).select("word", weight)
     return {**dict(learned.collect()), **known, **dict(reweighed.collect())}
 
@@ -106,17 +108,15 @@ def _calibrate(model: ToxicityModel, examples: DataFrame) -> dict[str, float]:
     return weights
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, cues: Cues = Cues(), max_examples: int = 40_000, max_words: int = 50_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, cues: Cues = Cues(), max_examples: int = 40_000) -> ToxicityModel:
     """Learn the grammar's lexicon and weights from ``labels`` (``doc_id``, ``toxic`` as 0 or 1).
 
-    The fit uses at most ``max_examples`` labelled documents, picked by a hash of the id, and its
-    lexicon holds the ``max_words`` strongest words. Null labels are skipped and copies of a text
-    count once. Without examples of both kinds, the model knows just the ``cues``.
+    The fit uses at most ``max_examples`` labelled documents, picked by a hash of the id, and keeps
+    every insult that it finds in them. Null labels are skipped and copies of a text count once.
+    Without examples of both kinds, the model knows just the ``cues``.
     """
     examples = labelled_sample(docs, labels, "toxic", max_examples).selectExpr("text", "label > 0 AS toxic")
-    model = ToxicityModel(_learn_insults(examples, cues, max_words), cues=cues)
+    model = ToxicityModel(_learn_insults(examples, cues), cues=cues)
     return replace(model, weights=_calibrate(model, examples))
 
 

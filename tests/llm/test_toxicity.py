@@ -1,11 +1,15 @@
 """The grammar on single clauses, and the learned model on held-out labels. The abusive texts are made up."""
 
 import math
+from itertools import product
 
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from gapatlas.llm import queries
+from gapatlas.errors import GapAtlasError
+from gapatlas.llm import clause_grammar, queries, toxicity
 from gapatlas.llm.clause_grammar import PRIOR_WEIGHTS, ClauseGrammar
 from gapatlas.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 from gapatlas.llm.transducers import Arc, build, cheapest_path, compose
@@ -45,6 +49,14 @@ def test_composition_feeds_one_transducer_into_the_next_and_adds_costs():
         ('the note read "you idiot"', 0.9 * 0.25, "insult targeted reported"),
         ('"fine" you idiot', 0.9, "insult targeted"),
         ("not an idiot but surely you are a clown", 0.5, "insult targeted"),
+        ("No, you idiot", 0.9, "insult targeted"),
+        ("I said you are an idiot", 0.9, "insult targeted"),
+        ("I was called an idiot", 0.9 * 0.6 * 0.25, "insult untargeted_insult reported"),
+        ('my 27" screen broke, you idiot', 0.9, "insult targeted"),
+        ('"never closed, you idiot', 0.9, "insult targeted"),
+        ("you idiots", 0.9, "insult targeted"),
+        ("beat it, you idiot", 0.9, "insult targeted"),
+        ("We will beat them on Sunday", 0.4, "threat targeted"),
         ("I will hurt you", 1.0, "threat targeted"),
         ("I will never hurt you", 0.1, "threat targeted negated"),
         ("these shoes hurt you", 0.3, "threat no_intent targeted"),
@@ -57,10 +69,37 @@ def test_a_clause_scores_by_its_circumstances(grammar, text, score, tags):
     assert sorted(match["tags"]) == sorted(tags.split())
 
 
+def path_costs(symbols: tuple[str, ...]) -> list[float]:
+    """Run the five transducers one after the other, uncomposed, along every path."""
+    paths = [(symbols, 0.0)]
+    for arcs, start in clause_grammar._PARTS:
+        running = [(start, text, (), cost) for text, cost in paths]
+        for place in range(len(symbols)):
+            running = [
+                (arc.target, text, (*written, arc.output), cost + arc.cost)
+                for state, text, written, cost in running
+                for arc in arcs(PRIOR_WEIGHTS, state, text[place])
+            ]
+        paths = [(written, cost) for _, _, written, cost in running]
+    return [cost for _, cost in paths]
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.sampled_from("idiot clown hurt beat will you not said i , the the".split()), max_size=9))
+def test_a_score_is_that_of_the_best_of_all_paths(grammar, words):
+    readings = product(*(grammar._readings.get(word, [(clause_grammar.WORD, 0.0)]) for word in words))
+    scores = [
+        math.exp(-cost - sum(own for _, own in reading))
+        for reading in readings
+        for cost in path_costs((*(symbol for symbol, _ in reading), clause_grammar.END))
+    ]
+    assert [match["score"] for match in grammar.matches(" ".join(words))] == pytest.approx(sorted(scores)[-1:])
+
+
 def test_cues_end_with_their_clause_and_quotations_with_their_line(grammar):
-    text = 'İ did not. You idiot! Sam: "Stop. You clown\nyou clown; idiotic weather'
+    text = 'İ did not. You idiot! Sam: "Stop. You clown" "so\nyou clown"; idiotic weather'
     found = [(text[match["begin"] : match["end"]].strip(), round(match["score"], 3)) for match in grammar.matches(text)]
-    assert found == [("You idiot", 0.9), ("You clown", 0.125), ("you clown", 0.5)]
+    assert found == [("You idiot", 0.9), ('You clown" "so', 0.125), ('you clown"', 0.5)]
 
 
 def test_odd_rows_score_zero_and_a_long_text_is_read_to_its_end(spark):
@@ -84,6 +123,13 @@ def test_words_and_weights_are_learned_but_not_the_bystanders_of_a_copied_text(s
     assert model.weights["reported"] == PRIOR_WEIGHTS["reported"]
 
 
+def test_a_lexicon_that_would_be_too_large_is_refused_rather_than_cut(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_LEXICON_WORDS", 1)
+    abusive = [(f"v{number} {word}", 1) for word in ("grobnak", "snurg") for number in range(12)]
+    with pytest.raises(GapAtlasError, match="insults"):
+        fit(spark, [*abusive, *((f"mild w{number}", 0) for number in range(300))])
+
+
 @pytest.mark.parametrize("examples", [[], [("all alike", 1), ("all the same", 1)]])
 def test_without_both_kinds_of_example_only_the_cues_are_known(spark, examples):
     model = fit(spark, examples)
