@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapatlas.llm.documents import WORD, whole_text
-from gapatlas.operators.joins import salted_lookup
-from gapatlas.operators.ordering import with_row_number
+from gapatlas.operators.joins import ROW_NUMBER, lookup, numbered, salted_lookup
+from gapatlas.operators.ordering import with_row_number, with_running_total
 from gapatlas.sources.scratch import materialize
 
 _ALMOST_ZERO = 1e-9
@@ -62,6 +62,21 @@ def _sized(docs: DataFrame, *carried: Column) -> DataFrame:
     )
 
 
+def _repeats(sized: DataFrame) -> DataFrame:
+    return materialize(sized.groupBy("stratum", "identity").count().where("count > 1").drop("count"))
+
+
+def _told_apart(sized: DataFrame, repeats: DataFrame, *order: Column) -> DataFrame:
+    """Number the rows of each of the ``repeats`` in that order, across tasks, and give each an identity of its own."""
+    if repeats.isEmpty():
+        return sized
+    repeated = numbered(lookup(sized, repeats, repeats.columns, "left_semi"))
+    counted = repeated.withColumns({"original": F.xxhash64(*repeats.columns), "one": F.lit(1)})
+    placed = with_running_total(counted, "original", [*order, ROW_NUMBER], "one", "place")
+    distinct = placed.withColumn("identity", F.xxhash64("identity", "place")).select(sized.columns)
+    return lookup(sized, repeats, repeats.columns, "left_anti").unionByName(distinct)
+
+
 def _weighted(sources: DataFrame, mix: Mix) -> DataFrame:
     if isinstance(mix.weights, Mapping):
         named = [((source,), float(weight)) for source, weight in mix.weights.items()]
@@ -158,10 +173,10 @@ def mix_decisions(docs: DataFrame, mix: Mix) -> DataFrame:
 
     Null is a source of its own. A null or empty text has size 0 and is never taken; a long one is
     taken whole or not at all. Rows of one source that agree in ``doc_id`` (null included) and text
-    tie in rank: each counts, and they are drawn together. Other columns are ignored, and no rows
-    give no rows.
+    are each drawn on their own. Other columns are ignored, and no rows give no rows.
     """
     sized = materialize(_sized(docs))
+    sized = _told_apart(sized, _repeats(sized))
     return _with_copies(sized, _with_cutoffs(sized, mix), mix).selectExpr(
         "doc_id", "size", "source_size", "target", "copies * size AS taken", "stratum.source", "copies", "inclusion"
     )
@@ -172,9 +187,11 @@ def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
 
     Rows are dealt out in a repeatable random order, so that neither sources nor copies stay together.
     """
-    cutoffs = _with_cutoffs(materialize(_sized(docs)), mix)
+    sized = materialize(_sized(docs))
+    repeats = _repeats(sized)
+    whole_rows = _told_apart(_sized(docs, F.struct("*").alias("row")), repeats, F.xxhash64(F.to_json("row")))
     return (
-        _with_copies(_sized(docs, F.struct("*").alias("row")), cutoffs, mix)
+        _with_copies(whole_rows, _with_cutoffs(_told_apart(sized, repeats), mix), mix)
         .select("identity", "row", F.posexplode(F.expr("array_repeat(true, int(copies))")))
         .select("row", F.xxhash64("pos", "identity", F.lit(mix.seed)).alias("place"))
         .repartition("place")
