@@ -1,26 +1,34 @@
 """Exact top-k inner-product search by no-random-access aggregation (Fagin, Lotem and Naor, 2001).
 
-Candidates are dealt into shards and queries into blocks, and one task meets one block with one shard.
-It holds a list per dimension, sorted by falling magnitude, and reads all lists from the top, one
-stretch after another. What has been read gives each candidate a partial score. What has not is no
-larger than the list's next entry, which gives a lower and an upper bound, whatever the signs. A query
-stops once no outsider's upper bound reaches the k-th lower bound, and only its winners' scores are
-then resolved. The best k of each shard are merged at the end.
+A shard of candidates is held as a list per dimension, sorted by falling magnitude, and all lists are
+read from the top, one stretch after another. What has been read gives each candidate a partial score.
+What has not is no larger than the list's next entry, which gives a lower and an upper bound, whatever
+the signs. A query stops once no outsider's upper bound reaches the k-th lower bound, and only its
+winners' scores are then resolved.
+
+The candidates are shuffled once and stored. Queries are broadcast to them in bounded blocks. A task goes
+through its shards, longest vectors first, and carries each query's k-th score along: it raises the lower
+bound in later shards, and a query skips those whose vectors are too short to reach it.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapatlas.llm.batches import ranges
+from gapatlas.llm.vectors import complete_vectors, vector_matrix
 from gapatlas.operators.ordering import top_per_group
+from gapatlas.sources.scratch import materialize, scratch_folder
+
+# A block of queries has about this many components at most: 64 MB.
+BLOCK_COMPONENTS = 2**23
 
 _QUERIES_AT_ONCE = 128
-_MATCH_SCHEMA = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
+_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 
 
 class SortedLists:
@@ -30,8 +38,13 @@ class SortedLists:
         self.candidates = np.argsort(-np.abs(vectors), axis=0)
         self.values = np.take_along_axis(vectors, self.candidates, axis=0)
 
-    def top_k(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per query: its best ``k`` candidates with ties to the earlier one, their scores, and the depth read."""
+    def top_k(
+        self, queries: np.ndarray, k: int, floors: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per query: its best ``k`` candidates with ties to the earlier one, their scores, and the depth read.
+
+        Candidates below a query's floor are of no interest, so any may fill the places that they would take.
+        """
         size, dimensions = self.values.shape
         k = min(k, size)
         read, unread = np.zeros_like(self.values), np.ones_like(self.values)
@@ -48,11 +61,12 @@ class SortedLists:
             # Scores count in steps of the shard's size, less the candidate's place, so that no two tie.
             partial = (queries[running] * size) @ read[contenders].T - contenders
             slack = (np.abs(queries[running]) * frontier * size) @ unread[contenders].T
-            kth_lower_bound = np.partition(partial - slack, -k, axis=1)[:, [-k]]
-            may_qualify = partial + slack >= kth_lower_bound
+            lower, upper = partial - slack, partial + slack
+            reaches_kth = upper >= np.partition(lower, -k, axis=1)[:, [-k]]
+            may_qualify = reaches_kth if floors is None else reaches_kth & (upper > (floors[running, None] - 1) * size)
 
-            decided = np.count_nonzero(may_qualify, axis=1) == k
-            winners[running[decided]] = contenders[np.nonzero(may_qualify[decided])[1]].reshape(-1, k)
+            decided = np.count_nonzero(may_qualify, axis=1) <= k
+            winners[running[decided]] = np.sort(contenders[np.argpartition(upper[decided], -k, axis=1)[:, -k:]])
             stopped_at[running[decided]] = depth
             running, contenders = running[~decided], contenders[may_qualify[~decided].any(axis=0)]
 
@@ -62,56 +76,64 @@ class SortedLists:
 
 
 def _matrix(rows: pa.Table, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ascending ids and their vectors, padded with zeros."""
+    """Ascending ids and their vectors, cut to ``dimensions`` or padded with zeros."""
     rows = rows.sort_by("id")
-    ids, vectors = rows["id"].to_numpy(), rows["vector"].combine_chunks()
-    matrix = np.zeros((len(ids), dimensions), dtype=np.int64)
-    cells = ranges(np.arange(len(ids)) * dimensions, pc.list_value_length(vectors).to_numpy())
-    matrix.flat[cells] = vectors.flatten().to_numpy()
-    return ids, matrix
-
-
-def _search_tile(tile: pa.Table, k: int) -> pa.Table:
-    dimensions = max(pc.max(pc.list_value_length(tile["vector"])).as_py(), 1)
-    query_ids, queries = _matrix(tile.filter(tile["is_query"]), dimensions)
-    ids, vectors = _matrix(tile.filter(pc.invert(tile["is_query"])), dimensions)
-    if not len(ids) or not len(query_ids):
-        return _MATCH_SCHEMA.empty_table()
-
-    # Doubles multiply fastest and are exact below 2**53. Beyond that, Python's integers take over.
-    largest = np.abs(queries, dtype=float).max() * np.abs(vectors, dtype=float).max() * dimensions * len(ids)
-    number = float if largest < 2**52 else object
-    lists, found = SortedLists(vectors.astype(number)), []
-    for first in range(0, len(query_ids), _QUERIES_AT_ONCE):
-        some = slice(first, first + _QUERIES_AT_ONCE)
-        winners, scores, _ = lists.top_k(queries[some].astype(number), k)
-        columns = [np.repeat(query_ids[some], winners.shape[1]), ids[winners].ravel(), scores.astype(np.int64).ravel()]
-        found.append(pa.record_batch(columns, schema=_MATCH_SCHEMA))
-    return pa.Table.from_batches(found)
+    vectors = pc.list_slice(rows["vector"].combine_chunks(), 0, dimensions)
+    return rows["id"].to_numpy(), vector_matrix(vectors, dimensions)
+
+
+class _Leaders:
+    """The best ``k`` candidates so far of each query in a block. Scores stop at the ends of 64 bits."""
+
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int, skip_own_id: bool):
+        self._query_ids, self._queries, self._k, self._skip_own_id = query_ids, queries, k, skip_own_id
+        self._norms = np.linalg.norm(queries.astype(float), axis=1)
+        self._ids, self._scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), _LOWEST)
+        self._is_vacant = np.ones((len(queries), k), bool)
+
+    def search(self, shard: pa.Table) -> int:
+        """Take in a shard's candidates, and say for how many queries it had to be read."""
+        ids, vectors = _matrix(shard, self._queries.shape[1])
+        ceilings = self._norms * np.linalg.norm(vectors.astype(float), axis=1).max() * (1 + 1e-9)
+        hopeful = np.flatnonzero(ceilings >= self._scores[:, -1])
+        if not len(hopeful):
+            return 0
+        # Doubles multiply fastest and are exact below 2**53. Beyond that, Python's integers take over.
+        number = float if ceilings[hopeful].max() * vectors.size < 2**51 else object
+        lists = SortedLists(vectors.astype(number))
+        for some in np.array_split(hopeful, math.ceil(len(hopeful) / _QUERIES_AT_ONCE)):
+            floors = self._scores[some, -1].astype(number)
+            winners, scores, _ = lists.top_k(self._queries[some].astype(number), self._k + self._skip_own_id, floors)
+            self._merge(some, ids[winners], np.clip(scores, _LOWEST, _HIGHEST).astype(np.int64))
+        return len(hopeful)
+
+    def _merge(self, some: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        is_own = (ids == self._query_ids[some, None]) & self._skip_own_id
+        kept, new = (self._ids, self._scores, self._is_vacant), (ids, np.where(is_own, _LOWEST, scores), is_own)
+        ids, scores, is_vacant = both = [np.hstack([old[some], found]) for old, found in zip(kept, new)]
+        best = np.lexsort((ids, ~scores, is_vacant))[:, : self._k]
+        for old, merged in zip(kept, both):
+            old[some] = np.take_along_axis(merged, best, axis=1)
+
+    def rows(self) -> pa.RecordBatch:
+        """A row per query and leader."""
+        taken = np.nonzero(~self._is_vacant)
+        columns = {"query_id": self._query_ids[taken[0]], "vec_id": self._ids[taken], "score": self._scores[taken]}
+        return pa.record_batch(columns)
 
 
 def _one_vector_per_id(rows: DataFrame) -> DataFrame:
-    """Repeats of an id collapse before they are shuffled, so they cannot swell the one shard that the id falls in."""
-    typed = rows.selectExpr("bigint(vec_id) AS id", "CAST(vector AS array<bigint>) AS vector")
-    usable = typed.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-    return usable.groupBy("id").agg(F.min("vector").alias("vector"))
-
-
-def _tiles(queries: DataFrame, candidates: DataFrame, shard_rows: int, block_rows: int) -> DataFrame:
-    """Each query in its ``block`` of every ``shard``, and each candidate in its shard of every block."""
-
-    def own(count: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
+    """Repeats of an id collapse before they are shuffled, so they cannot swell the one task that the id falls to."""
+    named = complete_vectors(rows).where("vec_id IS NOT NULL")
+    return named.groupBy(F.col("vec_id").alias("id")).agg(F.min("vector").alias("vector"))
 
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
-    shards = max(math.ceil(candidates.count() / shard_rows), 1)
-    blocks = max(math.ceil(queries.count() / block_rows), 1)
-    as_query = {"is_query": F.lit(True), "block": own(blocks), "shard": every(shards)}
-    as_candidate = {"is_query": F.lit(False), "block": every(blocks), "shard": own(shards)}
-    asking = _one_vector_per_id(queries).withColumns(as_query)
-    return asking.unionByName(_one_vector_per_id(candidates).withColumns(as_candidate))
+def _query_blocks(queries: DataFrame, block_rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    stored = materialize(_one_vector_per_id(queries))
+    count, dimensions = stored.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
+    n_blocks = math.ceil(max(count / block_rows, count * dimensions / BLOCK_COMPONENTS))
+    for block in range(n_blocks):
+        yield _matrix(stored.where(f"pmod(xxhash64(id), {n_blocks}) = {block}").toArrow(), dimensions)
 
 
 def top_k_search(
@@ -120,14 +142,14 @@ def top_k_search(
     k: int = 5,
     skip_own_id: bool = True,
     shard_rows: int = 4096,
-    block_rows: int = 16384,
+    block_rows: int = 131_072,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both inputs have a ``vec_id`` and a ``vector`` of whole numbers (see ``vectors.quantize``) whose products
-    sum to 64 bits at most. Ties go to the smaller ``vec_id``, and a query with fewer than ``k``
-    candidates gets them all. With ``skip_own_id`` a query is not its own candidate. ``shard_rows``
-    and ``block_rows`` size a task and do not change the result.
+    Both inputs have a ``vec_id`` and a ``vector`` of whole numbers (see ``vectors.quantize``). Ties go
+    to the smaller ``vec_id``, and a query with fewer than ``k`` candidates gets them all. Scores at
+    or beyond an end of 64 bits are null and tie with each other. With ``skip_own_id`` a query is not its
+    own candidate. ``shard_rows`` and ``block_rows`` size the work and do not change the result.
 
     Rows with a null id, vector or component take no part. Vectors of different lengths are padded
     with zeros. A repeated id counts once, with its smallest vector. Other columns are ignored, and
@@ -135,11 +157,26 @@ def top_k_search(
     """
     if k < 1:
         raise ValueError("k is at least 1.")
-    matches = (
-        _tiles(queries, candidates, shard_rows, block_rows)
-        .groupBy("block", "shard")
-        .applyInArrow(lambda tile: _search_tile(tile, k + skip_own_id), "query_id long, vec_id long, score long")
-    )
-    others = matches.where("query_id != vec_id") if skip_own_id else matches
-    best = top_per_group(others, "query_id", [F.desc("score"), "vec_id"], k)
-    return best.selectExpr("query_id", "position AS rank", "vec_id", "score")
+    spark = candidates.sparkSession
+    norm = F.expr("aggregate(vector, 0D, (total, x) -> total + double(x) * x)")
+    stored = materialize(_one_vector_per_id(candidates).withColumn("norm", norm).sortWithinPartitions(F.desc("norm")))
+
+    def search_block(block: tuple[np.ndarray, np.ndarray], path: str) -> str:
+        shared = spark.sparkContext.broadcast(block)
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            leaders = _Leaders(*shared.value, k, skip_own_id)
+            for batch in batches:
+                for first in range(0, len(batch), shard_rows):
+                    leaders.search(pa.table(batch.slice(first, shard_rows)))
+            yield leaders.rows()
+
+        matches = stored.drop("norm").mapInArrow(search, "query_id long, vec_id long, score long")
+        best = top_per_group(matches, "query_id", [F.desc("score"), "vec_id"], k)
+        score = F.when(~F.col("score").isin(_LOWEST, _HIGHEST), F.col("score"))
+        best.select("query_id", F.col("position").alias("rank"), "vec_id", score.alias("score")).write.parquet(path)
+        shared.destroy()
+        return path
+
+    paths = [search_block(block, scratch_folder(spark)) for block in _query_blocks(queries, block_rows)]
+    return spark.read.schema("query_id long, rank int, vec_id long, score long").parquet(*paths)

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
@@ -12,10 +13,10 @@ from pyspark.sql import functions as F
 
 from gapatlas.llm import queries
 from gapatlas.llm.statements import statement
-from gapatlas.llm.top_k import SortedLists, _tiles, top_k_search
+from gapatlas.llm.top_k import SortedLists, _Leaders, top_k_search
 from gapatlas.llm.vectors import quantize
 from tests.llm.support import assert_matches_statement, with_clashes
-from tests.support import frame, rows_of
+from tests.support import frame, rows_moved, rows_of
 
 MATRICES = arrays(np.int64, st.tuples(st.integers(1, 30), st.just(3)), elements=st.integers(-4, 4))
 
@@ -56,10 +57,38 @@ def test_shards_and_blocks_do_not_change_the_result(spark):
     assert rows_of(top_k_search(table.where("vec_id % 10 = 0"), table, 4, shard_rows=15, block_rows=5)) == expected
 
 
-def test_a_much_repeated_id_does_not_swell_its_tile(spark):
-    table = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) AS vec_id", "array(id, 1) AS vector")
-    tile_sizes = rows_of(_tiles(table, table, shard_rows=200, block_rows=200), "block", "shard")
-    assert max(tile_sizes.values()) <= 400
+def test_candidates_are_shuffled_once_however_many_blocks_and_repeats_of_an_id_there_are(spark, tmp_path):
+    table = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS vec_id", "array(id, 1) AS vector")
+    with rows_moved(spark, tmp_path) as moved:
+        assert top_k_search(table.where("vec_id BETWEEN 1 AND 30"), table, shard_rows=200, block_rows=5).count() == 100
+    assert moved["shuffled"] < 21_000
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(MATRICES, MATRICES, st.integers(1, 4), st.integers(1, 9))
+def test_bounds_carried_from_shard_to_shard_lose_no_winner_or_tie(vectors, asked, k, shard_rows):
+    leaders = _Leaders(np.arange(len(asked)), asked, k, skip_own_id=True)
+    table = pa.table({"id": np.arange(len(vectors))[::-1], "vector": list(vectors[::-1])})
+    for first in range(0, len(vectors), shard_rows):
+        leaders.search(table.slice(first, shard_rows))
+    assert list(zip(*leaders.rows().to_pydict().values())) == [
+        (query, other, scores[other])
+        for query, scores in enumerate(asked @ vectors.T)
+        for other in [other for other in np.argsort(-scores, kind="stable") if other != query][:k]
+    ]
+
+
+def test_a_shard_of_short_vectors_is_skipped_by_the_queries_that_have_done_better():
+    leaders = _Leaders(np.array([1, 2]), np.array([[1, 0], [0, 1]]), 1, skip_own_id=True)
+    assert leaders.search(pa.table({"id": [3], "vector": [[90, 1]]})) == 2
+    assert leaders.search(pa.table({"id": [4], "vector": [[3, 4]]})) == 1
+
+
+def test_a_score_beyond_64_bits_does_no_harm_unless_it_is_wanted_and_is_then_null(spark):
+    table = vectors_table(spark, [(0, [5 * 10**9, 0]), (1, [128, 25]), (2, [51, 76])])
+    asked = table.where("vec_id = 0")
+    assert set(rows_of(top_k_search(asked, table))) == {(0, 1, 1, 640 * 10**9), (0, 2, 2, 255 * 10**9)}
+    assert set(rows_of(top_k_search(asked, table, 1, skip_own_id=False))) == {(0, 1, 0, None)}
 
 
 def test_with_few_or_no_candidates_a_query_gets_what_there_is(spark):
