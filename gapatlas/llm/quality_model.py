@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from gapatlas.llm.batches import hash_strings, list_array, raw_bytes, run_offsets, scramble, split_words, text_chunks
 from gapatlas.llm.documents import labelled_sample, whole_text
+from gapatlas.llm.vectors import sum_over_batches
+from gapatlas.sources.scratch import materialize
 
 # Added to a text's length before features become shares of it, so that a few words prove little.
 _PRIOR_WORDS = 5
@@ -91,8 +93,8 @@ class QualityModel:
         return assessed(text)
 
 
-def _sparse_rows(examples: DataFrame, n_buckets: int) -> pa.Table:
-    """Each example's ``label``, ``buckets`` and ``shares``, made by the executors and put in a repeatable order."""
+def _sparse_rows(examples: DataFrame, n_buckets: int) -> DataFrame:
+    """Each example's ``label``, ``buckets`` and ``shares``, with a ``digest`` to put them in a repeatable order."""
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,8 +115,46 @@ def _sparse_rows(examples: DataFrame, n_buckets: int) -> pa.Table:
                     }
                 )
 
-    rows = examples.mapInArrow(featurize, "digest long, label int, buckets array<int>, shares array<float>")
-    return rows.toArrow().sort_by([("digest", "ascending"), ("label", "ascending")])
+    return examples.mapInArrow(featurize, "digest long, label int, buckets array<int>, shares array<float>")
+
+
+def _thresholds(free: np.ndarray) -> np.ndarray:
+    """The first is free and each later one adds a positive gap, which keeps them in order."""
+    return np.cumsum(np.concatenate([free[:1], np.logaddexp(0, free[1:])]))
+
+
+def _loss(rows: pa.Table | pa.RecordBatch, scale: list[int]) -> Callable[[np.ndarray], np.ndarray]:
+    """For some ``_sparse_rows``, from weights and free thresholds: minus the log likelihood, then its gradient."""
+    level = np.searchsorted(scale, rows["label"].to_numpy())
+    row = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["buckets"]).to_numpy())
+    bucket, share = (pc.list_flatten(rows[name]).to_numpy() for name in ("buckets", "shares"))
+
+    def at(point: np.ndarray) -> np.ndarray:
+        weights, free = np.split(point, [1 - len(scale)])
+        cuts = np.concatenate([[-np.inf], _thresholds(free), [np.inf]])
+        merit = np.bincount(row, weights[bucket] * share, len(level))
+        at_least, above = _sigmoid(merit - cuts[level]), _sigmoid(merit - cuts[level + 1])
+        likelihood = np.maximum(at_least * _sigmoid(cuts[level + 1] - merit) * -np.expm1(-np.diff(cuts))[level], 1e-300)
+        squeeze = (np.exp(-np.diff(cuts)) / np.maximum(-np.expm1(-np.diff(cuts)), 1e-300))[level]
+        by_cut = np.bincount(level, 1 - at_least + squeeze, len(cuts)).astype(float)
+        by_cut -= np.bincount(level + 1, above + squeeze, len(cuts))
+        by_gap = np.cumsum(by_cut[-2:0:-1])[::-1]
+        by_gap[1:] *= _sigmoid(free[1:])
+        by_weight = np.bincount(bucket, (at_least + above - 1)[row] * share, len(weights))
+        return np.concatenate([[-np.log(likelihood).sum()], by_weight, by_gap])
+
+    return at
+
+
+def _loss_of_stored(rows: DataFrame, scale: list[int], local_entries: int) -> Callable[[np.ndarray], np.ndarray]:
+    """``_loss`` summed by the executors, a job per call, unless the rows are measured to be few enough to collect."""
+    if rows.selectExpr("coalesce(sum(size(buckets) + 1), 0)").first()[0] <= local_entries:
+        return _loss(rows.toArrow().sort_by([("digest", "ascending"), ("label", "ascending")]), scale)
+
+    def at(point: np.ndarray) -> np.ndarray:
+        return sum_over_batches(rows, lambda batch: _loss(batch, scale)(point), (1 + len(point),))
+
+    return at
 
 
 def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int) -> np.ndarray:
@@ -148,11 +188,13 @@ def fit_quality_model(
     n_buckets: int = 2**16,
     penalty: float = 0.02,
     steps: int = 60,
+    local_entries: int = 5_000_000,
 ) -> QualityModel:
     """Fit the model to ``ratings`` (``doc_id``, ``grade``) on the scale ``grades`` by penalised maximum likelihood.
 
-    The fit uses at most ``max_examples`` rated documents, picked by a hash of the id. Their sparse
-    feature rows, of at most ``n_buckets`` entries each, are all that leaves the executors. Ratings
+    The fit uses at most ``max_examples`` rated documents, picked by a hash of the id. Each step
+    sends the weights to the executors and gets back one gradient. Only if the sparse features have
+    ``local_entries`` entries or fewer, 8 bytes each, are they collected to save those jobs. Ratings
     that are null or off the scale are skipped, and copies of a text count once per grade. Every
     grade also gets one featureless example, so a grade that nobody gave, or no rating at all, still
     yields a model: with none, all grades are equally likely.
@@ -161,31 +203,18 @@ def fit_quality_model(
     if len(scale) < 2:
         raise ValueError("A scale has at least two grades.")
     examples = labelled_sample(docs, ratings.where(F.col("grade").isin(scale)), "grade", max_examples)
-    table = _sparse_rows(examples, n_buckets)
-    level = np.concatenate([np.searchsorted(scale, table["label"].to_numpy()), np.arange(len(scale))])
-    row = np.repeat(np.arange(len(table)), pc.list_value_length(table["buckets"]).to_numpy())
-    bucket, share = (pc.list_flatten(table[name]).to_numpy() for name in ("buckets", "shares"))
-
-    def thresholds(point: np.ndarray) -> np.ndarray:
-        """The first is free and each later one adds a positive gap, which keeps them in order."""
-        return np.cumsum(np.concatenate([point[[n_buckets]], np.logaddexp(0, point[n_buckets + 1 :])]))
+    of_examples = _loss_of_stored(materialize(_sparse_rows(examples, n_buckets)), scale, local_entries)
+    of_prior = _loss(pa.Table.from_pylist([{"label": one, "buckets": [0], "shares": [0.0]} for one in scale]), scale)
+    n_examples = examples.count() + len(scale)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, cuts = point[:n_buckets], np.concatenate([[-np.inf], thresholds(point), [np.inf]])
-        merit = np.bincount(row, weights[bucket] * share, len(level))
-        at_least, above = _sigmoid(merit - cuts[level]), _sigmoid(merit - cuts[level + 1])
-        likelihood = np.maximum(at_least * _sigmoid(cuts[level + 1] - merit) * -np.expm1(-np.diff(cuts))[level], 1e-300)
-        by_merit = at_least + above - 1
-        squeeze = (np.exp(-np.diff(cuts)) / np.maximum(-np.expm1(-np.diff(cuts)), 1e-300))[level]
-        by_cut = np.bincount(level, 1 - at_least + squeeze, len(cuts)) - np.bincount(level + 1, above + squeeze)
-        by_gap = np.cumsum(by_cut[-2:0:-1])[::-1]
-        by_gap[1:] *= _sigmoid(point[n_buckets + 1 :])
-        by_weight = np.bincount(bucket, by_merit[row] * share, n_buckets) + penalty * weights
-        loss = penalty / 2 * (weights @ weights) - np.log(likelihood).sum()
-        return loss / len(level), np.concatenate([by_weight, by_gap]) / len(level)
+        total, weights = of_examples(point) + of_prior(point), point[:n_buckets]
+        total[0] += penalty / 2 * (weights @ weights)
+        total[1 : 1 + n_buckets] += penalty * weights
+        return total[0] / n_examples, total[1:] / n_examples
 
     best = _minimize(objective, np.zeros(n_buckets + len(scale) - 1), steps)
-    return QualityModel(np.array(scale), thresholds(best), best[:n_buckets])
+    return QualityModel(np.array(scale), _thresholds(best[n_buckets:]), best[:n_buckets])
 
 
 def grade_documents(docs: DataFrame, model: QualityModel, min_grade: int, min_probability: float = 0.5) -> DataFrame:

@@ -4,10 +4,11 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from gapatlas.llm import queries
-from gapatlas.llm.quality_model import drop_low_grades, fit_quality_model, grade_documents
+from gapatlas.llm.quality_model import _loss, drop_low_grades, fit_quality_model, grade_documents
 from tests.llm.support import documents, odd_rows, words_of
 from tests.support import frame, rows_of
 
@@ -49,6 +50,25 @@ def test_expected_grades_and_tails_follow_unseen_ratings(spark, model):
     assert (found.kept == (grades >= 4)).mean() > 0.97
 
 
+def test_the_loss_is_the_plain_likelihood_and_its_gradient_that_of_finite_differences():
+    chance = np.random.default_rng(0)
+    shares, levels, point = chance.random((30, 5)), chance.integers(0, 4, 30), chance.normal(size=8)
+
+    def plain_loss(point: np.ndarray) -> float:
+        cuts = point[5] + np.cumsum([0, *np.log1p(np.exp(point[6:]))])
+        tails = [[1, *(1 / (1 + np.exp(cuts - merit))), 0] for merit in shares @ point[:5]]
+        return -sum(np.log(tail[level] - tail[level + 1]) for tail, level in zip(tails, levels))
+
+    rows = pa.table({"label": np.take(SCALE, levels), "buckets": [np.arange(5)] * 30, "shares": list(shares)})
+    slopes = [(plain_loss(point + step) - plain_loss(point - step)) / 2e-6 for step in 1e-6 * np.eye(8)]
+    assert _loss(rows, list(SCALE))(point) == pytest.approx([plain_loss(point), *slopes], rel=1e-6)
+
+
+def test_summing_the_gradient_on_the_executors_gives_the_same_model(spark):
+    local, spread = (fit(spark, graded_texts(4, 60), n_buckets=64, steps=5, local_entries=n) for n in (10**6, 0))
+    assert [*spread.thresholds, *spread.weights] == pytest.approx([*local.thresholds, *local.weights])
+
+
 def test_the_expected_grade_is_the_sum_of_falling_tails(spark, model):
     docs = documents(spark, [(1, "a b WIN!! c cash$$ d WIN!! e f g")])
     rows = [grade_documents(docs, model, min_grade).first() for min_grade in range(1, 7)]
