@@ -19,7 +19,7 @@ import tokenizers
 from pyspark.sql import SparkSession
 
 from gapatlas.errors import GapAtlasError
-from gapatlas.llm.batches import binary_array, offsets_of, raw_bytes
+from gapatlas.llm.batches import binary_array, offsets_of, raw_bytes, run_offsets
 
 ID_TYPE = np.dtype("<u4")
 
@@ -134,12 +134,21 @@ _VISIBLE_ASCII = bytes(range(0x21, 0x7F))
 _CONTINUATIONS = bytes(range(0x80, 0xC0))
 # The last byte but one of every white-space character outside ASCII.
 _WIDE_SPACE_BYTES = b"\x80\x81\x9a\xa0\xc2"
+# Text without spaces has such places too: the marks of Chinese and Japanese, three bytes each, after an ideograph.
+_WIDE_MARKS = "、。，！？；："
+_IDEOGRAPH_FIRST_BYTES = range(0xE5, 0xE9)
 
 
 def _is_among(data: bytes, members: bytes) -> np.ndarray:
     return np.frombuffer(data.translate(bytes(byte in members for byte in range(256))), bool)
 
 
+def _wide_marks_after_ideographs(data: np.ndarray) -> np.ndarray:
+    after = np.flatnonzero((data[:-5] >= _IDEOGRAPH_FIRST_BYTES.start) & (data[:-5] < _IDEOGRAPH_FIRST_BYTES.stop)) + 3
+    marks = [int.from_bytes(mark.encode()) for mark in _WIDE_MARKS]
+    return after[np.isin(sum(data[after + place].astype(np.int32) << 16 - 8 * place for place in range(3)), marks)]
+
+
 def _word_offsets(data: bytes, text_offsets: np.ndarray) -> np.ndarray:
     """Places where texts can be cut without changing their byte-level BPE ids."""
     ends_visible = _is_among(data, _VISIBLE_ASCII).copy()
@@ -147,6 +156,7 @@ def _word_offsets(data: bytes, text_offsets: np.ndarray) -> np.ndarray:
     cuts = np.zeros(len(data) + 1, dtype=bool)
     cuts[1:-1] = ends_visible[:-1] & _is_among(data, _SPACES)[1:]
     cuts[1:-1] |= _is_among(data, _LETTERS_AND_DIGITS)[:-1] & _is_among(data, _MARKS)[1:]
+    cuts[_wide_marks_after_ideographs(np.frombuffer(data, np.uint8))] = True
     cuts[text_offsets] = True
     return np.flatnonzero(cuts)
 
@@ -164,7 +174,7 @@ def _encodes_word_by_word(definition: dict) -> bool:
         and all(byte in model["vocab"] for byte in tokenizers.pre_tokenizers.ByteLevel.alphabet())
         and not any(
             any(map(token.get, ("lstrip", "rstrip", "single_word")))
-            or set(token["content"].encode()) & set(_SPACES + _MARKS)
+            or set(token["content"]) & set((_SPACES + _MARKS).decode() + _WIDE_MARKS)
             for token in definition.get("added_tokens", ())
         )
     )
@@ -175,6 +185,8 @@ class _MemoizingEncoder:
 
     MEMO_WORDS = 600_000
     LONGEST_MEMO_WORD = 40
+    # The library takes over a hundred bytes per id, so it gets only about so many characters at a time.
+    CHARS_PER_CALL = 100_000
 
     def __init__(self, tokenizer: tokenizers.Tokenizer):
         self._tokenizer = tokenizer
@@ -208,7 +220,9 @@ class _MemoizingEncoder:
                 self._memo.popitem()
         found = list(map(self._memo.get, words))
         missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._encode(words[missing].tolist()) if missing else ()):
+        calls = run_offsets(np.cumsum(list(map(len, words[missing]))) // self.CHARS_PER_CALL)
+        encoded = (self._encode(words[missing[first:last]].tolist()) for first, last in pairwise(calls.tolist()))
+        for place, ids in zip(missing, chain.from_iterable(encoded)):
             found[place] = ids
             if len(words[place]) <= self.LONGEST_MEMO_WORD:
                 self._memo[words[place]] = ids

@@ -9,10 +9,11 @@ from hypothesis import strategies as st
 
 from gapatlas.errors import GapAtlasError
 from gapatlas.llm.chat import MARKERS
-from gapatlas.llm.tokenizer import ID_TYPE, TokenizerFile
+from gapatlas.llm.tokenizer import ID_TYPE, TokenizerFile, _word_offsets
 from tests.llm.support import ODD_TEXTS
 
 FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u1680\u180e\u2003\u2028\u205f\u3000.,!#'<|>aZ7éà语𝔘", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS += ["语。", "的，", "䷀、", "！"]
 
 
 def ids_in(column: pa.Array) -> list[list[int]]:
@@ -21,7 +22,7 @@ def ids_in(column: pa.Array) -> list[list[int]]:
 
 def test_encoding_word_by_word_never_changes_an_id(tokenizer):
     library, encoder = tokenizer.open(), tokenizer.encoder()
-    encoder.MEMO_WORDS = 50
+    encoder.MEMO_WORDS, encoder.CHARS_PER_CALL = 50, 7
 
     @settings(max_examples=400, deadline=None, database=None)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=25).map("".join), max_size=4))
@@ -32,6 +33,11 @@ def test_encoding_word_by_word_never_changes_an_id(tokenizer):
     compare()
 
 
+def test_text_without_spaces_is_cut_at_its_own_marks():
+    data = "今天天气很好，我们去公园。".encode() * 1000
+    assert np.diff(_word_offsets(data, np.array([0, len(data)]))).max() == 21
+
+
 def test_spans_are_the_offsets_that_the_library_gives(tokenizer):
     library, encoder = tokenizer.open(MARKERS), tokenizer.span_encoder(MARKERS)
     fragments = st.sampled_from(FRAGMENTS) | st.sampled_from(MARKERS) | st.text(max_size=2)
