@@ -14,7 +14,7 @@ from gapatlas.llm.packing import pack_documents
 from gapatlas.llm.quality_model import drop_low_grades
 from gapatlas.llm.tokenizer import TokenizerFile
 from gapatlas.llm.toxicity import drop_toxic, fit_toxicity
-from gapatlas.sources.scratch import materialize
+from gapatlas.sources.scratch import scratch_folder, scratch_scope
 
 
 def _training_tables(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -56,9 +56,17 @@ STAGES = [
 ]
 
 
+def _result_of(spark: SparkSession, sf_dir: str, n_stages: int) -> DataFrame:
+    """A stage's input and working tables lie in its own scratch scope, and go as soon as its result is written."""
+    if not n_stages:
+        return queries.read_table(spark, sf_dir, "documents")
+    folder, (_, stage) = scratch_folder(spark), STAGES[n_stages - 1]
+    with scratch_scope(spark):
+        result = stage(spark, _result_of(spark, sf_dir, n_stages - 1), sf_dir)
+        result.write.parquet(folder)
+    return spark.read.schema(result.schema).parquet(folder)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written to shared storage and read again."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return _result_of(spark, sf_dir, len(STAGES))
