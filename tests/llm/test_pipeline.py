@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from gapatlas.llm.queries import read_table
-from gapatlas.sources.scratch import materialize
+from gapatlas.sources import files
+from gapatlas.sources.scratch import materialize, scratch_folder, scratch_scope
 from tests.llm.support import odd_rows, read_rows, with_clashes
 from tests.support import frame, rows_of
 
@@ -43,7 +44,9 @@ def test_every_stage_acts_on_its_own_planted_cases(spark, corpus, tokenizer):
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == mixed
 
 
-def test_empty_tables_give_no_pieces(spark, corpus, tokenizer, tmp_path):
+def test_empty_tables_give_no_pieces_and_only_the_last_result_stays(spark, corpus, tokenizer, tmp_path):
     for name in ("documents", "labels"):
         pq.write_table(pq.read_schema(f"{corpus}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    with scratch_scope(spark):
+        assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+        assert len(files.children(spark, scratch_folder(spark).rpartition("/")[0])) == 1
