@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapatlas.operators.joins import union_all
-from gapatlas.operators.sizing import broadcast_if_small
+from gapatlas.operators.sizing import broadcast_if_small, in_one_task_if_small
 
 # Cleaned values of a country column that name no country.
 NOT_A_COUNTRY = (
@@ -24,7 +24,8 @@ NOT_A_COUNTRY = (
 
 
 def _cleaned(column: str) -> Column:
-    return F.expr(rf"upper(trim(regexp_replace({column}, r' *\([^)]*\)', '')))")
+    without_notes = rf"regexp_replace({column}, r' *\([^)]*\)', '')"
+    return F.expr(f"upper(trim(if(contains({column}, '('), {without_notes}, {column})))")
 
 
 class Countries:
@@ -33,7 +34,8 @@ class Countries:
     def __init__(self, country_regions: DataFrame):
         self.table = country_regions
         self._aliases = broadcast_if_small(
-            country_regions.selectExpr("explode(aliases) AS _spelling", "country")
+            in_one_task_if_small(country_regions)
+            .selectExpr("explode(aliases) AS _spelling", "country")
             .groupBy("_spelling")
             .agg(F.expr("min(country) AS _aliased"))
         )

@@ -4,8 +4,8 @@ Any text that a rule hits must contain the longest literal run of its pattern. R
 keyed by anchors, short stretches of that run, and each record probes them with an equi-join along
 its text. A long literal has anchors at three consecutive bytes, so probing every third byte meets
 exactly one of them wherever the run lies. A short literal is its own anchor, probed for at every byte.
-Of its literal, a rule takes the stretch that is rarest among all rules, so that rules with a common
-stem do not share anchors.
+Where rules are many, each takes the stretch of its literal that is rarest among them all, so that rules
+with a common stem do not share anchors.
 
 The work grows with the length of the texts rather than with records times rules. The rules are always
 broadcast, in chunks if they are many, so the records are scanned once and probes never leave that stage.
@@ -28,6 +28,9 @@ MATCH_MODES = ("ilike", "word", "prefix", "leading")
 # span 0 a rule is simply tried on every record.
 _LEAST_RULES = {8: 2000, 5: 1, 4: 32, 3: 32, 2: 32, 1: 32, 0: 0}
 
+# With fewer rules than this, no anchor can be shared by enough of them to repay a search for rarer ones.
+_LEAST_RULES_TO_RANK = 500
+
 # Spans from this length on are made of three anchors, and shorter ones of one.
 _STRIDED_FROM = 5
 _STRIDE = 3
@@ -78,32 +81,36 @@ def _index_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def _spans_in_use(indexed: DataFrame) -> list[int]:
-    """The spans that have enough rules to be worth their probes, longest first."""
-    lengths = indexed.groupBy(F.least(F.length("_literal"), F.lit(max(_LEAST_RULES)))).count()
-    waiting, spans = Counter(dict(lengths.collect())), []
+def _spans_in_use(lengths: Counter) -> list[int]:
+    """From the number of literals of each length: the spans that are worth their probes, longest first."""
+    spans = []
     for span, least_rules in _LEAST_RULES.items():
-        fitting = Counter({length: count for length, count in waiting.items() if length >= span})
+        fitting = Counter({length: count for length, count in lengths.items() if length >= span})
         if fitting.total() >= least_rules:
             spans.append(span)
-            waiting -= fitting
+            lengths = lengths - fitting
     return spans
 
 
-def _anchors(indexed: DataFrame, spans: Sequence[int]) -> DataFrame:
-    """Each rule once per anchor of its rarest span, with the ``_shift`` of that anchor into its literal."""
+def _anchors(indexed: DataFrame, spans: Sequence[int], by_rarity: bool) -> DataFrame:
+    """Each rule once per anchor of its rarest span, or else its first, with the anchor's ``_shift`` in its literal."""
     longest_fitting = " ".join(f"WHEN length(_literal) >= {span} THEN {span}" for span in spans)
+    searched = "if(_span = 0, 0, length(_literal))" if by_rarity else "_span"
+    stretches = (
+        indexed.selectExpr("*", f"CASE {longest_fitting} END AS _span")
+        .selectExpr("*", f"explode_outer(sequence(0, {searched} - {_WIDTH})) AS _shift")
+        .selectExpr("*", f"xxhash64(_span, substring(_literal, 1 + _shift, {_WIDTH})) AS _anchor")
+    )
+    if not by_rarity:
+        return stretches
     in_span = f"PARTITION BY _literal ORDER BY _shift RANGE BETWEEN CURRENT ROW AND {_STRIDE - 1} FOLLOWING"
     rarest = "min(if(_shift + _span <= length(_literal), struct(_load, _shift), NULL)) OVER (PARTITION BY _literal)"
     return (
-        indexed.selectExpr("*", f"CASE {longest_fitting} END AS _span")
-        .selectExpr("*", f"explode_outer(sequence(0, if(_span = 0, 0, length(_literal) - {_WIDTH}))) AS _shift")
-        .selectExpr("*", f"xxhash64(_span, substring(_literal, 1 + _shift, {_WIDTH})) AS _anchor")
-        .selectExpr("*", "count(*) OVER (PARTITION BY _anchor) AS _uses")
+        stretches.selectExpr("*", "count(*) OVER (PARTITION BY _anchor) AS _uses")
         .selectExpr("*", f"if(_span >= {_STRIDED_FROM}, sum(_uses) OVER ({in_span}), _uses) AS _load")
         .selectExpr("*", f"{rarest} AS _rarest")
         .where(f"_shift - _rarest._shift BETWEEN 0 AND _span - {_WIDTH}")
-        .selectExpr(*indexed.columns, "_shift", "_anchor")
+        .select(stretches.columns)
     )
 
 
@@ -129,12 +136,13 @@ def anchor_index(records: DataFrame, rules: DataFrame, chunk_bytes: int) -> tupl
     """The records' probes, and the rules' anchors in chunks of about ``chunk_bytes``. An anchor is in one chunk."""
     indexed, size = measured(_index_rules(rules), chunk_bytes // _STRIDE)
     n_chunks = math.ceil(size * _STRIDE / chunk_bytes)
-    # Rules that fit one broadcast are ranked in one task, which needs no shuffle.
     indexed = indexed if n_chunks > 1 else indexed.coalesce(1)
-    spans = _spans_in_use(indexed)
+    lengths = Counter(dict(indexed.groupBy(F.expr(f"least(length(_literal), {max(_LEAST_RULES)})")).count().collect()))
+    spans = _spans_in_use(lengths)
+    anchors = _anchors(indexed, spans, by_rarity=lengths.total() >= _LEAST_RULES_TO_RANK)
     if n_chunks <= 1:
-        return _probes(records, spans), [_anchors(indexed, spans)]
-    anchors = materialize(_anchors(indexed, spans))
+        return _probes(records, spans), [anchors]
+    anchors = materialize(anchors)
     return _probes(records, spans), [anchors.where(f"pmod(_anchor, {n_chunks}) = {one}") for one in range(n_chunks)]
 
 

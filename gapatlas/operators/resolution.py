@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gapatlas.operators.joins import salted_lookup, union_all
 from gapatlas.operators.matching import MATCH_MODES, rule_hits
-from gapatlas.operators.sizing import broadcast_if_small
+from gapatlas.operators.sizing import broadcast_if_small, in_one_task_if_small
 from gapatlas.operators.skew import skew_join
 from gapatlas.operators.staging import IDENTITY_COLUMNS
 from gapatlas.sources.scratch import materialize
@@ -78,14 +78,10 @@ def pool_merchants(hits: DataFrame, pool: Sequence[str] = ("row_id",), figures:
     )
 
 
-def merchant_verticals(rules: DataFrame) -> DataFrame:
-    """Each merchant's vertical; the greatest one if its rules disagree."""
-    return rules.where(IS_CLAIM).groupBy("merchant").agg(F.expr("max(vertical) AS vertical"))
-
-
 def with_vertical(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the ``vertical`` of each row's merchant."""
-    return rows.join(broadcast_if_small(merchant_verticals(rules)), "merchant", "left")
+    """Add the ``vertical`` of each row's merchant; the greatest one if its rules disagree."""
+    verticals = in_one_task_if_small(rules).where(IS_CLAIM).groupBy("merchant").agg(F.expr("max(vertical) AS vertical"))
+    return rows.join(broadcast_if_small(verticals), "merchant", "left")
 
 
 def per_merchant(pooled: DataFrame, rules: DataFrame) -> DataFrame:

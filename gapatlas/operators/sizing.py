@@ -33,6 +33,11 @@ def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     return F.broadcast(table) if size <= limit_bytes else table
 
 
+def in_one_task_if_small(table: DataFrame) -> DataFrame:
+    """A table that is plainly within the broadcast limit as one partition, which is grouped without a shuffle."""
+    return table.coalesce(1) if estimated_bytes(table) <= BROADCAST_LIMIT_BYTES else table
+
+
 def stored_if_large(table: DataFrame) -> DataFrame:
     """A table that is not known to fit a broadcast is stored, so that it can be measured and read again cheaply."""
     return table if fits_broadcast(table) else materialize(table)

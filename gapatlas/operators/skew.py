@@ -6,6 +6,7 @@ partners are brought to it (Xu et al., "Handling data skew in parallel joins", 2
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,7 +72,9 @@ def skew_join(
         raise ValueError(f"A skew join is left or inner, not {how}.")
     sides = [(one, None if fits_broadcast(one) else heavy_hitters(one.dropna(subset=key), key)) for one in tables]
     of_large_tables = [in_table for _, in_table in sides if in_table is not None]
-    heavy = heavy_hitters(rows, key).union(*of_large_tables) if of_large_tables else set()
+    if not of_large_tables:
+        return reduce(lambda joined, table: joined.join(F.broadcast(table), key, how), tables, rows)
+    heavy = heavy_hitters(rows, key).union(*of_large_tables)
     is_heavy = _is_among(key, heavy)
 
     ordinary, common = rows.where(~is_heavy), rows.where(is_heavy)

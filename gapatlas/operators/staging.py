@@ -10,8 +10,12 @@ from gapatlas.operators.skew import skew_join
 # Records that agree on these columns describe the same terminal, whatever names they carry.
 IDENTITY_COLUMNS = ("account_id", "uid", "data_source", "country_raw", "city", "store")
 
-# How staff mark a dead or test terminal in its lower-cased name.
-DECOMMISSIONED_MARKERS = r"\A[#*]|decom|dnu\*|do not use|(?<![a-z])(?:test|closed)(?![a-z])"
+# How staff mark a dead or test terminal in its lower-cased name. Few names get as far as the slow expression.
+_IS_MARKED_DEAD = """
+    left(outlet_name, 1) IN ('#', '*')
+    OR outlet_name LIKE ANY ('%decom%', '%dnu*%', '%do not use%')
+    OR outlet_name LIKE ANY ('%test%', '%closed%') AND outlet_name RLIKE '(?<![a-z])(?:test|closed)(?![a-z])'
+"""
 
 MATCH_TEXT = (
     "lower(concat_ws(' | ', coalesce(brand, ''), coalesce(customer_name, ''), coalesce(account_name, '')))"
@@ -51,7 +55,7 @@ def named_outlets(outlets: DataFrame) -> DataFrame:
 def flag_decommissioned(outlets: DataFrame) -> DataFrame:
     """Add ``outlet_name`` and whether it marks the terminal as dead or as a test."""
     named = outlets.withColumn("outlet_name", F.expr("lower(coalesce(customer_name, brand, ''))"))
-    return named.withColumn("is_decommissioned", F.col("outlet_name").rlike(DECOMMISSIONED_MARKERS))
+    return named.withColumn("is_decommissioned", F.expr(_IS_MARKED_DEAD))
 
 
 def with_match_keys(outlets: DataFrame) -> DataFrame:
