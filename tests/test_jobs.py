@@ -89,7 +89,7 @@ def test_readers_of_a_warehouse_need_no_input_and_alter_no_mart(spark, built):
     warehouse = built[1]
     versions = {name: list(warehouse.versions(name)) for name in MARTS}
     readers = [query for query in all_queries().values() if "warehouse_dir" in inspect.signature(query).parameters]
-    assert len(readers) == 15
+    assert len(readers) == 16
     for query in readers:
         assert query(spark, "no inputs", warehouse_dir=warehouse.folder, settings=Settings(run_time=day(21))).columns
     assert {name: list(warehouse.versions(name)) for name in MARTS} == versions
