@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,6 +70,11 @@ class Whitening:
         return (steps - self.mean.fraction) @ self.components / np.sqrt(self.eigenvalues)
 
 
+def _broadcast(whitening: Whitening, rows: DataFrame) -> Broadcast:
+    """Pickled together with its classes, so that executors need no installed copy of this package."""
+    return rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps(whitening))
+
+
 def _fit_list(vectors: DataFrame, fill: int) -> DataFrame:
     """The distinct vectors, without any ``fill`` at their ends: with or without it, they are the same."""
     last_own = f"array_max(transform(vector, (x, place) -> if(x = {fill:d}, 0, place + 1)))"
@@ -102,10 +108,11 @@ def _covariance(fit_list: DataFrame, mean: Mean) -> np.ndarray:
 
 
 def _identity_error(fit_list: DataFrame, whitening: Whitening) -> float:
-    shared, identity = fit_list.sparkSession.sparkContext.broadcast(whitening), np.eye(len(whitening.eigenvalues))
+    shared, identity = _broadcast(whitening, fit_list), np.eye(len(whitening.eigenvalues))
 
     def products(batch: pa.RecordBatch) -> np.ndarray:
-        whitened = shared.value.project(shared.value.mean.steps(batch["vector"]))
+        fitted = cloudpickle.loads(shared.value)
+        whitened = fitted.project(fitted.mean.steps(batch["vector"]))
         return whitened.T @ whitened
 
     covariance = sum_over_batches(fit_list, products, identity.shape) / max(whitening.mean.n, 1)
@@ -139,17 +146,18 @@ def whiten(vectors: DataFrame, whitening: Whitening) -> DataFrame:
     null or repeated id. Dimensions that no fitted vector had are ignored, and so are other columns.
     No rows give no rows.
     """
-    shared = vectors.sparkSession.sparkContext.broadcast(whitening)
+    shared = _broadcast(whitening, vectors)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitted = cloudpickle.loads(shared.value)
         for batch in batches:
-            steps = shared.value.mean.steps(batch["vector"])
-            whitened = shared.value.project(steps)
+            steps = fitted.mean.steps(batch["vector"])
+            whitened = fitted.project(steps)
             yield pa.record_batch(
                 {
                     "vec_id": batch["vec_id"],
                     "whitened": list_array(whitened.ravel(), np.arange(len(steps) + 1) * whitened.shape[1]),
-                    "deviation": shared.value.mean.deviations(steps),
+                    "deviation": fitted.mean.deviations(steps),
                 }
             )
 
