@@ -64,15 +64,20 @@ def pool_merchants(hits: DataFrame, pool: Sequence[str] = ("row_id",), figures:
     pool, or every merchant if it belongs to ``*``. Pools left without a merchant drop out. The
     sets hold merchant names only, so the rule table bounds them however many records a pool has.
     """
-    return (
-        hits.groupBy(*pool)
-        .agg(
+    return surviving_merchants(
+        hits.groupBy(*pool).agg(
             F.expr(f"collect_set(if({IS_CLAIM}, merchant, NULL)) AS claimed"),
             F.expr("collect_set(if(rule_type = 'include', merchant, NULL)) AS direct"),
             F.expr("collect_set(if(rule_type = 'exclude', merchant, NULL)) AS vetoed"),
             *map(F.expr, figures),
         )
-        .where("NOT array_contains(vetoed, '*')")
+    )
+
+
+def surviving_merchants(pools: DataFrame) -> DataFrame:
+    """Turn each pool's ``claimed`` and ``vetoed`` merchants into the sorted ``merchants`` that it keeps, if any."""
+    return (
+        pools.where("NOT array_contains(vetoed, '*')")
         .selectExpr("* EXCEPT (claimed, vetoed)", "sort_array(array_except(claimed, vetoed)) AS merchants")
         .where("size(merchants) > 0")
     )

@@ -74,9 +74,6 @@ class Settings:
     page_limits: PageLimits = PageLimits()
     location_list_chars: int | None = None
 
-    # Into how many folders a new stream hashes its state. A batch reads only those that it touches.
-    state_buckets: int = 16
-
     # The match statuses under which a discovered store counts as unserved.
     gap_statuses: tuple[str, ...] = ("UNMATCHED",)
 

@@ -5,79 +5,74 @@ from pyspark.sql import functions as F
 
 from gapatlas.operators.countries import Countries
 from gapatlas.operators.footprint import COUNT_BITS, MARKET, market_members
-from gapatlas.operators.joins import lookup, union_all
-from gapatlas.operators.resolution import per_merchant, pool_merchants, record_hits
-from gapatlas.operators.staging import stage_outlets
+from gapatlas.operators.resolution import IS_CLAIM, hits_and_records, per_merchant, surviving_merchants
+from gapatlas.operators.staging import IDENTITY_COLUMNS, stage_outlets
 from gapatlas.plans.models import Models
 from gapatlas.streaming.job import StreamJob
-from gapatlas.streaming.running_table import BATCH, RunningTable
+from gapatlas.streaming.running_table import RunningTable
+from gapatlas.streaming.state import facts_before_and_after, totals_and_changes
 
-_COUNTED = ("uid", "account_id", "data_source", "country", "city", "opportunity_id", "is_decommissioned")
+_POOL = (*IDENTITY_COLUMNS, "country")
 _MEMBER = (*MARKET, "member")
+_COUNTS = (*COUNT_BITS, "members")
 
 
-def _distinct(rows: DataFrame) -> DataFrame:
-    return rows.drop(BATCH).distinct()
+def _pool_facts(staged: DataFrame, rules: DataFrame) -> DataFrame:
+    """What records tell of their pools. The merchants bound a pool's distinct facts, however many records it has."""
+    records = staged.select(*_POOL, "match_text", "is_decommissioned", "opportunity_id")
+    return hits_and_records(records.where("country IS NOT NULL"), rules).selectExpr(
+        *_POOL,
+        f"if({IS_CLAIM}, merchant, NULL) AS claimed",
+        "if(rule_type = 'include', merchant, NULL) AS direct",
+        "if(rule_type = 'exclude', merchant, NULL) AS vetoed",
+        "struct(is_decommissioned, nvl2(opportunity_id, 'any', NULL) AS opportunity_id) AS record",
+    )
 
 
-def _net_support(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_MEMBER, "counts").agg(F.expr("sum(support) AS support")).where("support != 0")
+def _support_changes(sides: DataFrame, rules: DataFrame) -> DataFrame:
+    """Resolve both sides of the changed pools: the earlier one takes its members' support away, the later gives it."""
+    hit = (f"array_compact(facts.{name}) AS {name}" for name in ("claimed", "direct", "vetoed"))
+    pools = surviving_merchants(sides.selectExpr(*_POOL, "side", "array_distinct(facts.record) AS records", *hit))
+    members = market_members(per_merchant(pools.selectExpr("* EXCEPT (records)", "inline(records)"), rules), "side")
+    in_count = (f"if(counts & {bit} != 0, side, 0) AS {name}" for name, bit in COUNT_BITS.items())
+    return members.selectExpr(*_MEMBER, *in_count, "side AS members")
 
 
-def _net_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*MARKET).agg(*(F.expr(f"sum({name}) AS {name}") for name in (*COUNT_BITS, "members")))
+def _count_changes(support: DataFrame) -> DataFrame:
+    """A count moves when a member's support starts or ends."""
+    moves = (
+        f"int(sum(if(is_total, {name}, 0)) > 0) - int(sum(if(is_total, {name}, -{name})) > 0) AS {name}"
+        for name in _COUNTS
+    )
+    return _net_counts(support.groupBy(*_MEMBER).agg(*map(F.expr, moves)))
 
 
-def _before_and_after(history: DataFrame, batch_id: int) -> DataFrame:
-    """The rows from before the batch with ``side`` -1, and all rows including it with ``side`` 1."""
-    return history.selectExpr("*", f"explode(if({BATCH} < {batch_id}, array(-1, 1), array(1))) AS side")
+def _net_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*MARKET).agg(*(F.expr(f"sum({name}) AS {name}") for name in _COUNTS))
 
 
 class InternalFootprintStream(StreamJob):
     """Distinct counts that can also go down, since a late record may veto an earlier match.
 
-    A batch resolves only the pools it touches, once without and once with its records. The
-    difference changes the ``support`` of outlets, cities and accounts in their markets, and a count
-    moves when a support starts or ends.
+    Spark's state store holds what is known of each pool, and how many pools support each outlet, city
+    and account in its market. A batch resolves only the pools that it tells something new, once without
+    and once with that, and the difference changes the support. Repeated records go no further than one lookup.
     """
 
     name = "internal_footprint"
     follows = "outlets"
+    output_mode = "update"
 
     def __init__(self, models: Models):
         super().__init__(models)
         self._countries = Countries(self.pinned("country_regions", lambda: models.inputs["country_regions"]))
         self._rules = self.pinned("brand_rules", lambda: models.inputs["brand_rules"])
-        self._pools = self.keyed_state("pools", _distinct, "row_id")
-        self._support = self.keyed_state("support", _net_support, "merchant", "country", "member")
         self._counts = RunningTable(self.warehouse, self.state_name("counts"), _net_counts)
 
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        facts = _pool_facts(stage_outlets(arrivals, self._countries), self._rules)
+        return totals_and_changes(_support_changes(facts_before_and_after(facts, _POOL), self._rules), _MEMBER)
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        staged = stage_outlets(batch, self._countries)
-        hits = record_hits(staged, self._rules).select("row_id", "merchant", "rule_type")
-        self._pools.add(batch_id, _distinct(union_all([staged.select("row_id", *_COUNTED), hits])))
-        self._support.add(batch_id, self._support_changes(batch_id))
-        self._counts.add(batch_id, self._count_changes(batch_id))
+        self._counts.add(batch_id, _count_changes(batch))
         self.warehouse.replace(self.name, self._counts.read().where("members > 0").drop("members"))
-
-    def _support_changes(self, batch_id: int) -> DataFrame:
-        pools = _before_and_after(self._pools.history_of(batch_id), batch_id).withColumn(
-            "row_id", F.expr("concat(side, row_id)")
-        )
-        records = pools.where("merchant IS NULL").drop("merchant", "rule_type")
-        pooled = lookup(records, pool_merchants(pools.where("merchant IS NOT NULL")), "row_id", "inner")
-        return _net_support(market_members(per_merchant(pooled, self._rules), "side AS support"))
-
-    def _count_changes(self, batch_id: int) -> DataFrame:
-        members = (
-            _before_and_after(self._support.history_of(batch_id), batch_id)
-            .groupBy(*_MEMBER, "side")
-            .agg(
-                F.expr("side * int(sum(support) > 0) AS members"),
-                *(
-                    F.expr(f"side * int(sum(if(counts & {bit} != 0, support, 0)) > 0) AS {name}")
-                    for name, bit in COUNT_BITS.items()
-                ),
-            )
-        )
-        return _net_counts(members)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gapatlas.plans.models import Models
 from gapatlas.sources.schemas import SCHEMAS
 from gapatlas.sources.scratch import scratch_scope
-from gapatlas.streaming.running_table import Fold, RunningTable
+from gapatlas.streaming.state import state_settings
 
 
 class StreamJob(ABC):
@@ -32,14 +32,15 @@ class StreamJob(ABC):
         reader = self.warehouse.spark.readStream.schema(SCHEMAS[self.follows])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return (
+        writer = (
             self.prepare(reader.parquet(str(arrivals_dir)))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.warehouse.folder}/{self.state_name('checkpoint')}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .start()
         )
+        with state_settings(self.warehouse.spark):
+            return writer.start()
 
     def catch_up(self, arrivals_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """Take in the files that have not been seen yet, stop, and return the result."""
@@ -52,7 +53,10 @@ class StreamJob(ABC):
 
     @abstractmethod
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the stored tables up to date. Running a batch twice must equal running it once."""
+        """Bring the stored tables up to date. Running a batch twice must equal running it once.
+
+        If ``prepare`` aggregates, read the batch once and whole: that is what updates Spark's state.
+        """
 
     def result(self) -> DataFrame:
         """The job's table as of the last finished batch."""
@@ -62,10 +66,6 @@ class StreamJob(ABC):
         """Where in the warehouse the job keeps something of its own."""
         return f"{self.name}_state/{part}"
 
-    def keyed_state(self, part: str, fold: Fold, *key: str) -> RunningTable:
-        """State of which a batch looks up only the keys that it touches."""
-        return RunningTable(self.warehouse, self.state_name(part), fold, key, self.models.settings.state_buckets)
-
     def pinned(self, part: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A static input as it was at the first start, since the stored state depends on it."""
         name = self.state_name(part)

@@ -3,52 +3,73 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapatlas.operators.ordering import with_previous
+from gapatlas.functions.instants import utc_hour
 from gapatlas.operators.staging import flag_decommissioned, named_outlets
 from gapatlas.plans.models import Models
 from gapatlas.streaming.job import StreamJob
 from gapatlas.streaming.running_table import RunningTable, latest_per
 
+# A stretch sums up a part of a timeline. This is that of one instant, and that of two stretches in a row.
+_INSTANT = """named_struct(
+    'first_at', loaded_at, 'began_closed', is_decommissioned, 'is_closed', is_decommissioned,
+    'since', loaded_at, 'closures', 0L, 'reopenings', 0L
+)"""
+_FOLLOWED_BY = """(early, late) -> named_struct(
+    'first_at', early.first_at, 'began_closed', early.began_closed, 'is_closed', late.is_closed,
+    'since', if(late.since = late.first_at AND early.is_closed = late.began_closed, early.since, late.since),
+    'closures', early.closures + late.closures + int(late.began_closed AND NOT early.is_closed),
+    'reopenings', early.reopenings + late.reopenings + int(early.is_closed AND NOT late.began_closed)
+)"""
 
-def terminal_states(records: DataFrame) -> DataFrame:
-    """A terminal is decommissioned at an instant only if all its records of that instant say so."""
-    return records.groupBy("uid", "loaded_at").agg(F.expr("bool_and(is_decommissioned) AS is_decommissioned"))
 
-
-def terminal_status(states: DataFrame) -> DataFrame:
-    """Each terminal's last state, since when it holds, and its changes either way."""
+def _joined(stretches: DataFrame, *key: str) -> DataFrame:
+    """One ``stretch`` per key, from the best of each ``slot`` in turn, and how many ``entries`` it rests on."""
+    best = "filter(known, (entry, place) -> place = 0 OR NOT (entry.slot <=> known[place - 1].slot)).stretch"
     return (
-        with_previous(states, "uid", ["loaded_at"], ["is_decommissioned"])
-        .withColumnsRenamed({"is_decommissioned": "is_closed", "previous_is_decommissioned": "was_closed"})
-        .groupBy("uid")
-        .agg(
-            F.expr("if(max_by(is_closed, loaded_at), 'DECOMMISSIONED', 'ACTIVE') AS status"),
-            F.expr("max(if(is_closed <=> was_closed, NULL, loaded_at)) AS status_since"),
-            F.expr("min(loaded_at) AS first_loaded_at"),
-            F.expr("count_if(is_closed AND NOT was_closed) AS closures"),
-            F.expr("count_if(was_closed AND NOT is_closed) AS reopenings"),
-        )
+        stretches.groupBy(*key)
+        .agg(F.expr("sort_array(collect_set(struct(slot, rank, stretch))) AS known"))
+        .selectExpr(*key, "size(known) AS entries", f"{best} AS parts")
+        .selectExpr(*key, "entries", f"aggregate(slice(parts, 2, size(parts)), parts[0], {_FOLLOWED_BY}) AS stretch")
+    )
+
+
+def terminal_status(records: DataFrame) -> DataFrame:
+    """Each terminal's last state, since when it holds, and its changes either way, from a table or a stream.
+
+    A terminal is decommissioned at an instant only if all its records of that instant say so. Instants
+    are summed up per hour and hours per terminal, so a very busy terminal spreads over the tasks, and a
+    late record retraces one hour. A stream sums up an hour again as it grows; the fullest summary counts.
+    """
+    instants = records.withColumn("hour", utc_hour("loaded_at")).selectExpr(
+        "uid", "hour", "loaded_at AS slot", "is_decommissioned AS rank", f"{_INSTANT} AS stretch"
+    )
+    hours = _joined(instants, "uid", "hour").selectExpr("uid", "hour AS slot", "-entries AS rank", "stretch")
+    return _joined(hours, "uid").selectExpr(
+        "uid",
+        "if(stretch.is_closed, 'DECOMMISSIONED', 'ACTIVE') AS status",
+        "stretch.since AS status_since",
+        "stretch.first_at AS first_loaded_at",
+        "stretch.closures",
+        "stretch.reopenings",
     )
 
 
 class OutletStatusStream(StreamJob):
-    """A late record can land anywhere in a timeline, so a batch retraces the terminals it touches."""
+    """Keeps ``terminal_status`` in Spark's state store. A batch reads and writes only the terminals that it names."""
 
     name = "outlet_status"
     follows = "outlets"
+    output_mode = "update"
 
     def __init__(self, models: Models):
         super().__init__(models)
-        self._states = self.keyed_state("timelines", terminal_states, "uid")
         self._status = RunningTable(self.warehouse, self.name, latest_per("uid"))
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        flagged = flag_decommissioned(named_outlets(arrivals).where("uid IS NOT NULL"))
-        return flagged.select("uid", "loaded_at", "is_decommissioned")
+        return terminal_status(flag_decommissioned(named_outlets(arrivals).where("uid IS NOT NULL")))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self._states.add(batch_id, terminal_states(batch))
-        self._status.add(batch_id, terminal_status(terminal_states(self._states.history_of(batch_id))))
+        self._status.add(batch_id, batch)
 
     def result(self) -> DataFrame:
         return self._status.read()

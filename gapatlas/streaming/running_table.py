@@ -1,21 +1,18 @@
 """A table that a stream changes batch by batch without rewriting it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gapatlas.errors import MissingTableError
-from gapatlas.operators.joins import lookup
 from gapatlas.sources import files
 from gapatlas.sources.warehouse import Warehouse
 
 BATCH = "micro_batch"
 COMPACT_EVERY = 32
 
-_BUCKET_COUNT = "buckets-"
-
 Fold = Callable[[DataFrame], DataFrame]
 
 
@@ -30,24 +27,11 @@ class RunningTable:
 
     A batch that is run again after a stop replaces its own changes, so nothing is lost or doubled.
     Now and then the changes so far are stored folded, which keeps the number of files to read low.
-
-    With a ``key``, rows are filed in ``buckets`` folders by its hash, and looking up a batch's keys
-    reads only the folders that the batch touched. A table keeps the number that it began with.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        name: str,
-        fold: Fold,
-        key: Sequence[str] = (),
-        buckets: int = 1,
-        compact_every: int = COMPACT_EVERY,
-    ):
+    def __init__(self, warehouse: Warehouse, name: str, fold: Fold, compact_every: int = COMPACT_EVERY):
         self._parts = Warehouse(warehouse.spark, f"{warehouse.folder}/{name}")
         self._fold = fold
-        self._key = list(key)
-        self._buckets = self._pinned_buckets(buckets) if key else 1
         self._compact_every = compact_every
         self._schema: StructType | None = None
 
@@ -63,42 +47,17 @@ class RunningTable:
             self._store(folded, self.read(), batch_id - 1)
         self._store(_part_name(batch_id, "changes"), changes, batch_id)
 
-    def history_of(self, batch_id: int) -> DataFrame:
-        """The unfolded rows, each with its batch, of the keys that a batch has just changed."""
-        changed, folders = self._parts.location(_part_name(batch_id, "changes")), self._live_parts()
-        if self._buckets > 1:
-            touched = self._buckets_in(changed)
-            folders = [f"{part}/{bucket}" for part in folders for bucket in self._buckets_in(part) & touched]
-        keys = self._rows([changed]).select(*self._key).distinct()
-        return lookup(self._rows(folders or [changed]), keys, self._key, "left_semi")
-
     def read(self) -> DataFrame:
         """The table as of the last stored batch."""
-        return self._fold(self._rows(self._live_parts())).drop(BATCH)
-
-    def _pinned_buckets(self, wanted: int) -> int:
-        spark, folder = self._parts.spark, self._parts.folder
-        present = files.children(spark, folder)
-        if not present:
-            files.make_folder(spark, f"{folder}/{_BUCKET_COUNT}{wanted}")
-            return wanted
-        return next((int(name.removeprefix(_BUCKET_COUNT)) for name in present if name.startswith(_BUCKET_COUNT)), 1)
-
-    def _buckets_in(self, part: str) -> set[str]:
-        return {name for name in files.children(self._parts.spark, part) if "=" in name}
+        folders = self._live_parts()
+        if not folders:
+            raise MissingTableError(f"Nothing has arrived in {self._parts.folder} yet.")
+        return self._fold(self._parts.read_folders(folders, self._schema)).drop(BATCH)
 
     def _store(self, part: str, rows: DataFrame, batch_id: int) -> None:
         rows = rows.selectExpr("*", f"{batch_id:d}L AS {BATCH}")
         self._schema = rows.schema
-
-        def write_buckets(folder: str) -> None:
-            filed = rows.withColumn("bucket", F.pmod(F.xxhash64(*self._key), F.lit(self._buckets)))
-            filed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
-            if not self._buckets_in(folder):
-                # Without rows there would be no file to tell a later reader the columns.
-                rows.limit(0).write.mode("append").parquet(folder)
-
-        self._parts.save_files(part, write_buckets if self._buckets > 1 else rows.write.parquet)
+        self._parts.save_files(part, rows.write.parquet)
 
     def _live_parts(self) -> list[str]:
         """The folders of the last complete base and of the changes after it."""
@@ -111,11 +70,6 @@ class RunningTable:
                     break
         return live
 
-    def _rows(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            raise MissingTableError(f"Nothing has arrived in {self._parts.folder} yet.")
-        return self._parts.read_folders(folders, self._schema)
-
 
 def _part_name(batch_id: int, kind: str) -> str:
     """A batch's base, which holds everything before that batch, sorts ahead of its changes."""

@@ -8,22 +8,19 @@ from gapatlas.operators.countries import Countries
 from gapatlas.operators.footprint import MARKET
 from gapatlas.operators.joins import union_all
 from gapatlas.operators.resolution import outlet_merchants
-from gapatlas.operators.revenue import REVENUE_PER_STORE, TRAILING_MONTHS, store_revenue
+from gapatlas.operators.revenue import REVENUE_PER_STORE, TRAILING_MONTHS
 from gapatlas.operators.staging import stage_revenue
 from gapatlas.plans.models import Models
 from gapatlas.sources.scratch import materialize
 from gapatlas.streaming.job import StreamJob
-from gapatlas.streaming.running_table import BATCH, RunningTable
+from gapatlas.streaming.running_table import RunningTable
+from gapatlas.streaming.state import facts_before_and_after
 
-_STORE = ("uid", *MARKET)
+_STORE = ("uid", "country")
 
 
-def _last_earned(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_STORE).agg(F.expr("max(datemonth) AS datemonth"))
-
-
-def _by_month(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*MARKET, "datemonth").agg(total("revenue").alias("revenue"), F.expr("sum(stores) AS stores"))
+def _by_month(rows: DataFrame, key: tuple[str, ...] = MARKET) -> DataFrame:
+    return rows.groupBy(*key, "datemonth").agg(total("revenue").alias("revenue"), F.expr("sum(stores) AS stores"))
 
 
 class ValueBenchmarkStream(StreamJob):
@@ -32,36 +29,37 @@ class ValueBenchmarkStream(StreamJob):
     The window always ends at the newest month seen, so a store is in it exactly when its last
     earning month is. A small ledger holds, per market and month, the revenue and the stores that
     last earned then. A batch adds its revenue and moves its stores forward; the benchmark is the
-    sum of the ledger's last twelve months.
+    sum of the ledger's last twelve months. Each store's earning months are in Spark's state store,
+    of which a batch reads only its own stores.
     """
 
     name = "value_benchmark"
     follows = "outlet_revenue"
+    output_mode = "update"
 
     def __init__(self, models: Models):
         super().__init__(models)
         self._countries = Countries(self.pinned("country_regions", lambda: models.inputs["country_regions"]))
         self._merchants = self.pinned("outlet_merchants", lambda: outlet_merchants(models.served_outlets))
-        self._stores = self.keyed_state("last_earned", _last_earned, "uid")
         self._ledger = RunningTable(self.warehouse, self.state_name("ledger"), _by_month)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         dated = stage_revenue(arrivals).where("datemonth IS NOT NULL")
-        return dated.select("uid", "country", "datemonth", "total_revenue")
+        booked = self._countries.canonicalize(dated.selectExpr(*_STORE, "datemonth", "total_revenue AS revenue"))
+        months = booked.where("revenue IS NOT NULL AND country IS NOT NULL").drop("revenue")
+        moves = facts_before_and_after(months, _STORE).selectExpr(
+            *_STORE, "array_max(facts.datemonth) AS datemonth", "side AS stores"
+        )
+        return union_all([moves, booked])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        earned = batch.where("total_revenue IS NOT NULL")
-        credited = materialize(store_revenue(earned, self._merchants, self._countries, "datemonth"))
-        self._stores.add(batch_id, _last_earned(credited))
-        moves = (
-            self._stores.history_of(batch_id)
-            .groupBy(*_STORE)
-            .agg(F.expr(f"max(if({BATCH} < {batch_id}, datemonth, NULL)) AS was"), F.expr("max(datemonth) AS now"))
-            .selectExpr(*MARKET, "stack(2, was, -1, now, 1) AS (datemonth, stores)")
+        changes = materialize(_by_month(batch, _STORE))
+        credited = changes.where("country IS NOT NULL AND (revenue IS NOT NULL OR stores != 0)").join(
+            self._merchants, "uid"
         )
         # Rows without an amount or a merchant move the window too; they enter as a month of no market.
-        clock = batch.selectExpr("max(datemonth) AS datemonth")
-        self._ledger.add(batch_id, _by_month(union_all([credited, moves, clock]).where("datemonth IS NOT NULL")))
+        clock = changes.selectExpr("max(datemonth) AS datemonth")
+        self._ledger.add(batch_id, _by_month(union_all([credited, clock]).where("datemonth IS NOT NULL")))
         self.warehouse.replace(self.name, self._benchmark())
 
     def _benchmark(self) -> DataFrame:

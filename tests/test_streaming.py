@@ -160,22 +160,6 @@ def test_compaction_and_repeated_batches_leave_a_running_total_right(spark):
     assert len(table.read().inputFiles()) == 3
 
 
-def test_a_one_key_batch_reads_one_bucket_of_the_state(spark):
-    warehouse = Warehouse(spark)
-
-    def restarted(buckets: int) -> RunningTable:
-        return RunningTable(warehouse, "seen", lambda rows: rows, ["id"], buckets)
-
-    restarted(16).add(0, spark.range(1000))
-    restarted(5).add(1, spark.range(0))
-    assert restarted(5).history_of(1).isEmpty()
-    table = restarted(5)
-    table.add(2, spark.range(7, 8))
-    assert rows_of(table.history_of(2)) == {(7, 0): 1, (7, 2): 1}
-    assert len(table.history_of(2).inputFiles()) == 2
-    assert len(table.read().inputFiles()) == 18
-
-
 def test_the_load_monitor_writes_only_the_hours_that_changed(spark, follow, tmp_path):
     arrivals = [[earning("u", None, 1, loaded_at=day(number)) for number in days] for days in ((1, 2, 3), (2,))]
     assert follow(LoadMonitorStream, arrivals, "row_count")[-1] == [1, 1, 2]
