@@ -74,6 +74,10 @@ class Settings:
     page_limits: PageLimits = PageLimits()
     location_list_chars: int | None = None
 
+    # Into how many partitions a new stream divides its state, for good. None takes the session's shuffle
+    # partitions, but on a single machine no more than its cores: each partition costs every batch a commit.
+    state_partitions: int | None = None
+
     # The match statuses under which a discovered store counts as unserved.
     gap_statuses: tuple[str, ...] = ("UNMATCHED",)
 

@@ -39,7 +39,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.warehouse.folder}/{self.state_name('checkpoint')}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        with state_settings(self.warehouse.spark):
+        with state_settings(self.warehouse.spark, self.models.settings.state_partitions):
             return writer.start()
 
     def catch_up(self, arrivals_dir: str, files_per_batch: int | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STORE = "spark.sql.streaming.stateStore"
 
 # State lies on the executors' disks, and a batch sends only its own changes to the checkpoint.
@@ -25,11 +26,18 @@ _STORE_DEFAULTS = {
 _CHAINED_AGGREGATES = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
 
+def _default_partitions(spark: SparkSession) -> int:
+    context, shuffle_partitions = spark.sparkContext, int(spark.conf.get(_PARTITIONS))
+    is_local = context.master.partition("[")[0] == "local"
+    return min(shuffle_partitions, context.defaultParallelism) if is_local else shuffle_partitions
+
+
 @contextmanager
-def state_settings(spark: SparkSession) -> Iterator[None]:
+def state_settings(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
     """Settings for the streams that start inside the block. A state store that the session chose stays."""
     before = spark.conf.getAll
     wanted = {key: value for key, value in _STORE_DEFAULTS.items() if key not in before} | _CHAINED_AGGREGATES
+    wanted[_PARTITIONS] = str(partitions or _default_partitions(spark))
     for key, value in wanted.items():
         spark.conf.set(key, value)
     try:

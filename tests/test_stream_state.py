@@ -17,7 +17,7 @@ from tests.support import frame, rows_moved, rows_of
 def arrive(spark, tmp_path):
     """Resumes a stream for one more arrival, and gives that batch's rows and the figures of its state operators."""
 
-    def run(declare, rows):
+    def run(declare, rows, partitions=None):
         rows.write.mode("append").parquet(str(tmp_path / "arrivals"))
         found = Counter()
         writer = (
@@ -26,7 +26,7 @@ def arrive(spark, tmp_path):
             .foreachBatch(lambda batch, _: found.update(rows_of(batch)))
             .trigger(availableNow=True)
         )
-        with state_settings(spark):
+        with state_settings(spark, partitions):
             query = writer.start(checkpointLocation=str(tmp_path / "checkpoint"))
         query.awaitTermination()
         return found, query.lastProgress.stateOperators
@@ -80,6 +80,15 @@ def test_a_thousand_keys_against_a_million_stored_ones_touch_only_their_own(spar
         assert operator.customMetrics["rocksdbTotalBytesReadThroughIterator"] == 0
 
 
+def test_the_state_keeps_the_partitions_that_it_began_with(spark, arrive, configure):
+    configure({"spark.sql.shuffle.partitions": "5000"})
+    for partitions in (3, 7):
+        _, operators = arrive(sides, frame(spark, "key string, fact int", [("a", partitions)]), partitions)
+        assert {operator.numShufflePartitions for operator in operators} == {3}
+    with state_settings(spark):
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) == spark.sparkContext.defaultParallelism
+
+
 def plain_status(records: list[tuple]) -> dict[str, tuple]:
     timelines = defaultdict(dict)
     for uid, instant, is_closed in records:
