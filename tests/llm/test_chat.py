@@ -1,13 +1,14 @@
 """Masks and round trips of formatted conversations. All turns are made up for the tests."""
 
 import hashlib
+from collections import defaultdict
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gapatlas.llm import chat, queries
 from gapatlas.llm.tokenizer import TokenizerFile
-from tests.llm.support import ODD_TEXTS, with_clashes
+from tests.llm.support import ODD_TEXTS, read_rows, with_clashes
 from tests.support import frame, rows_of
 
 
@@ -84,5 +85,18 @@ def test_spans_count_from_the_start_of_their_own_conversation(spark, tokenizer):
             assert [token for token, trained in zip(row.input_ids, row.loss_mask) if trained] == ids[1]
 
 
+def test_all_conversations_read_back_as_plainly_joined(spark, corpus, tokenizer):
+    said, expected = defaultdict(list), []
+    rows = read_rows(corpus, "conversations", "conv_id", "turn", "role", "text")
+    for conv_id, _, role, text in sorted(rows, key=lambda row: row[:2]):
+        said[conv_id].append((role, text or ""))
+    for conv_id, turns in said.items():
+        transcript = "".join(f"{role}\n{text}\n" for role, text in turns)
+        trained = "".join(text for role, text in turns if role == "assistant")
+        expected.append((conv_id, len(turns), digest(transcript), len(trained), digest(trained)))
+    audit = queries.chat_audit(queries.read_table(spark, corpus, "conversations"))
+    assert sorted(rows_of(audit.drop("formatted_chars")).elements()) == expected
+
+
 def test_no_rows_give_no_rows(spark, tokenizer):
     assert queries.chat_audit(turns_table(spark, [])).isEmpty()

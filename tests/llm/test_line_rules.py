@@ -7,9 +7,9 @@ from collections import Counter
 import pandas as pd
 
 from gapatlas.llm import queries
-from gapatlas.llm.line_rules import clean_lines
+from gapatlas.llm.line_rules import BOILERPLATE_PHRASES, NAVIGATION_LABELS, clean_lines
 from gapatlas.llm.statements import statement
-from tests.llm.support import assert_matches_statement, documents, odd_rows, words_of
+from tests.llm.support import assert_matches_statement, documents, odd_rows, read_rows, words_of
 from tests.support import final_plan, rows_of
 
 PROSE = "The ferry leaves at nine and returns well before the evening tide."
@@ -25,6 +25,37 @@ def base_figures(text: str | None) -> tuple:
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
+def is_removed(line: str) -> bool:
+    items = len(re.split(" [|>»›·•] ", line))
+    noise = sum(character in "#*$%&|<>" for character in line) + sum(map(len, re.findall("[!?][!?]+", line)))
+    ends_a_sentence = any(mark in line for mark in "。！？") or any(
+        word.rstrip("\"')]”’»").endswith(tuple(".!?…:؟।")) for word in words_of(line)
+    )
+    failures = (
+        len(line) <= 300 and any(phrase in line.lower() for phrase in BOILERPLATE_PHRASES),
+        len(line) <= 30 and line.strip(" \t\r.!<>«»").lower() in NAVIGATION_LABELS,
+        items >= 3 and len(line) <= 30 * items,
+        10 * noise > len(line) or not ends_a_sentence,
+    )
+    return bool(words_of(line)) and any(failures)
+
+
+def plain_verdict(text: str | None) -> tuple[int, bool]:
+    lost = sum(map(len, filter(is_removed, (text or "").split("\n"))))
+    return lost, not base_figures(text)[-1] and 2 * lost <= len(text)
+
+
+def test_the_querys_verdicts_equal_a_plain_reading_of_the_rules(spark, corpus, tmp_path):
+    chance = random.Random(9)
+    pieces = [" | ", "!!", "$", ". ", ".”", "。", "\n", "\n", "\nNext »\n", " Terms of Use ", "\r"]
+    pieces += [f" word{number}" for number in range(30)]
+    rows = [*read_rows(corpus, "documents", "doc_id", "text"), *odd_rows()]
+    rows += [(-size, "".join(chance.choices(pieces, k=size))) for size in range(1, 200)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = rows_of(queries.line_cleaning(spark, str(tmp_path)), "doc_id", "lost_chars", "kept")
+    assert found == Counter((doc_id, *plain_verdict(text)) for doc_id, text in rows)
+
+
 def test_base_figures_equal_a_plain_recount(spark):
     chance = random.Random(8)
     pieces = ["a ", "a ", "b ", "A\t", "𝔘|", "\n", " \n", "\r\n", "\xa0"]
