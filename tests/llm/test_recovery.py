@@ -2,18 +2,24 @@
 
 import multiprocessing
 from collections import Counter
+from collections.abc import Callable
 from concurrent.futures import ProcessPoolExecutor
+from functools import partial
 from pathlib import Path
 
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from gapatlas.llm.clustering import cluster_vectors
 from gapatlas.llm.jaccard_join import similarity_classes
 from gapatlas.llm.mixing import mix_documents
 from gapatlas.llm.packing import pack_documents
 from gapatlas.llm.queries import SOURCE_MIX, read_table
+from gapatlas.llm.simhash import simhash_classes
 from gapatlas.llm.token_counts import count_tokens
 from gapatlas.llm.tokenizer import TokenizerFile
+from gapatlas.llm.vectors import quantize
+from gapatlas.llm.whitening import fit_whitening, whiten
 from gapatlas.session import build_session
 from tests.support import rows_of
 
@@ -30,13 +36,18 @@ def dying_once(docs: DataFrame, deaths: Path) -> DataFrame:
     return docs.mapInArrow(read, docs.schema)
 
 
-def results(spark: SparkSession, docs: DataFrame, tokenizer: TokenizerFile, cache: Path) -> dict[str, Counter]:
+def results(read: Callable[[str], DataFrame], tokenizer: TokenizerFile, cache: Path) -> dict[str, Counter]:
+    docs, embeddings = read("documents"), read("embeddings")
+    spark, vectors = docs.sparkSession, embeddings.withColumn("vector", quantize(embeddings["embedding"]))
     return {
         "pieces": rows_of(pack_documents(docs, tokenizer).selectExpr("* EXCEPT (ids)", "crc32(ids)")),
         "counts": rows_of(count_tokens(docs, tokenizer, str(cache))),
         "cache": rows_of(spark.read.parquet(str(cache)).selectExpr("hex(digest)", "n_tokens")),
         "classes": rows_of(similarity_classes(docs)),
         "mix": rows_of(mix_documents(docs, SOURCE_MIX), "doc_id"),
+        "fingerprints": rows_of(simhash_classes(docs)),
+        "clusters": rows_of(cluster_vectors(vectors, k=8).assignments),
+        "whitened": rows_of(whiten(vectors, fit_whitening(vectors, 4)).selectExpr("vec_id", "posexplode(whitened)")),
     }
 
 
@@ -44,7 +55,7 @@ def results_despite_deaths(corpus: str, tokenizer: TokenizerFile, cache: Path, d
     spark = build_session("local[4,2]", {"spark.sql.shuffle.partitions": "4"})
     spark.sparkContext.setLogLevel("OFF")
     try:
-        return results(spark, dying_once(read_table(spark, corpus, "documents"), deaths), tokenizer, cache)
+        return results(lambda name: dying_once(read_table(spark, corpus, name), deaths), tokenizer, cache)
     finally:
         spark.stop()
 
@@ -54,7 +65,7 @@ def test_tasks_that_die_and_are_run_again_change_no_result(spark, corpus, tokeni
     # Whether a local session retries tasks is fixed when it starts, so this one needs a process of its own.
     with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as process:
         retried = process.submit(results_despite_deaths, corpus, tokenizer, tmp_path / "retried", deaths)
-        undisturbed = results(spark, read_table(spark, corpus, "documents"), tokenizer, tmp_path / "undisturbed")
+        undisturbed = results(partial(read_table, spark, corpus), tokenizer, tmp_path / "undisturbed")
         assert retried.result() == undisturbed
     assert all(undisturbed.values())
     assert len(list(deaths.iterdir())) >= len(undisturbed)
