@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gapatlas.llm.chat import audit_conversations, format_conversations
 from gapatlas.llm.clustering import cluster_vectors
 from gapatlas.llm.documents import is_held_out
+from gapatlas.llm.graded_examples import graded_examples
 from gapatlas.llm.jaccard_join import similarity_classes
 from gapatlas.llm.line_rules import LINE_RULES, clean_lines
 from gapatlas.llm.mixing import Mix, mix_decisions
@@ -22,7 +23,7 @@ from gapatlas.llm.top_k import top_k_search
 from gapatlas.llm.toxicity import fit_toxicity, score_toxicity
 from gapatlas.llm.url_filter import filter_urls
 from gapatlas.llm.vectors import quantize
-from gapatlas.llm.whitening import fit_whitening, whiten
+from gapatlas.llm.whitening import fit_whitening, whiten, within_range
 from gapatlas.sources.scratch import scratch_folder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -38,7 +39,7 @@ URL_RULES = (
 )
 
 # The rating scale, from worst to best.
-JUNK, TOXIC_PROSE, CLEAN_PROSE = GRADES = (0, 1, 2)
+JUNK, MOSTLY_JUNK, MOSTLY_PROSE, PROSE = GRADES = (0, 1, 2, 3)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,10 +48,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def quality_model_from_labels(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit the quality model to the raters' two marks, ``quality`` and ``toxic``, read as one grade."""
-    prose = F.when(F.col("toxic") == 1, TOXIC_PROSE).otherwise(CLEAN_PROSE)
-    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, prose)
-    return fit_quality_model(docs, labels.select("doc_id", grade.alias("grade")), GRADES)
+    """Fit the quality model to the texts that raters marked as junk or prose, and to blends of the two."""
+    examples = graded_examples(docs, labels, top_grade=PROSE)
+    return fit_quality_model(examples, examples, GRADES)
 
 
 def piece_records(pieces: DataFrame) -> DataFrame:
@@ -101,10 +101,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's expected grade and its chance of being better than junk, learned without the held-out fifth."""
+    """Each document's expected grade and its chance of being mostly prose, learned without the held-out fifth."""
     docs = read_table(spark, folder, "documents")
     model = quality_model_from_labels(docs, read_table(spark, folder, "labels").where(~is_held_out()))
-    return grade_documents(docs, model, min_grade=TOXIC_PROSE).withColumn("held_out", is_held_out())
+    return grade_documents(docs, model, min_grade=MOSTLY_PROSE).withColumn("held_out", is_held_out())
 
 
 def chat_audit(turns: DataFrame, tokenizer: str = TOKENIZER) -> DataFrame:
@@ -159,8 +159,12 @@ def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def whitened_embeddings(spark: SparkSession, folder: str, offset: int = 1_000_000) -> DataFrame:
-    """A row per embedding and each of the 16 leading components: its whitened value, and the figures of the fit."""
-    vectors = _quantized_embeddings(spark, folder, scale=64, offset=offset)
+    """A row per embedding and each of the 16 leading components: its whitened value, and the figures of the fit.
+
+    A finite entry too large for a whole number counts as the largest that can be whitened (``within_range``).
+    """
+    vector = quantize(within_range(F.col("embedding"), scale=64), scale=64, offset=offset)
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", vector.alias("vector"))
     whitening = fit_whitening(vectors, n_components=16, fill=offset)
     entries = whiten(vectors, whitening).selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, whitened)")
     return entries.select(

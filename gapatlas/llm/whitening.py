@@ -5,13 +5,14 @@ the centred vectors. Only that square matrix reaches the driver, where ``qdwh``
 components. These are broadcast, checked by a third scan, and applied where the rows lie.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapatlas.llm.batches import list_array
@@ -22,6 +23,9 @@ from gapatlas.sources.scratch import materialize
 # The covariance of so many dimensions takes 128 MB, on the driver and in each task.
 MAX_DIMENSIONS = 4096
 
+# Whole numbers up to this size can be moved by an offset and subtracted from each other within 64 bits.
+MAX_ENTRY = 2**61
+
 # An eigenvalue below this share of the trace cannot be told from rounding.
 _LEAST_SHARE = 64 * EPSILON
 
@@ -70,6 +74,16 @@ class Whitening:
         return (steps - self.mean.fraction) @ self.components / np.sqrt(self.eigenvalues)
 
 
+def within_range(vector: Column, scale: int) -> Column:
+    """The vector with each finite entry held to the size at which ``vectors.quantize`` makes it ``MAX_ENTRY``."""
+    limit = MAX_ENTRY / scale
+
+    def held(x: Column) -> Column:
+        return F.when((F.abs(x) > limit) & (F.abs(x) < math.inf), F.signum(x) * limit).otherwise(x)
+
+    return F.transform(vector.cast("array<double>"), held)
+
+
 def _broadcast(whitening: Whitening, rows: DataFrame) -> Broadcast:
     """Pickled together with its classes, so that executors need no installed copy of this package."""
     return rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps(whitening))

@@ -8,8 +8,10 @@ import pyarrow as pa
 import pytest
 
 from gapatlas.llm import queries
+from gapatlas.llm.documents import is_held_out
+from gapatlas.llm.graded_examples import graded_examples
 from gapatlas.llm.quality_model import _loss, drop_low_grades, fit_quality_model, grade_documents
-from tests.llm.support import documents, odd_rows, words_of
+from tests.llm.support import documents, odd_rows, with_clashes, words_of
 from tests.support import frame, rows_of
 
 SCALE = (1, 2, 4, 5)
@@ -101,3 +103,32 @@ def test_the_query_tells_held_out_junk_from_prose(spark, corpus):
     kept = rated[rated.held_out].groupby("quality").kept.mean()
     assert kept[1] > 0.98
     assert kept[0] < 0.15
+
+
+def examples_of(spark, marked: list[tuple[str | None, int | None]]) -> list[tuple[str, int]]:
+    docs = with_clashes(documents(spark, enumerate(text for text, _ in marked)), ("grade", "filler", "quality"))
+    marks = frame(spark, "doc_id long, quality int", enumerate(mark for _, mark in marked))
+    return sorted(rows_of(graded_examples(docs, marks, top_grade=3), "text", "grade").elements())
+
+
+def test_a_blend_keeps_its_grades_share_of_the_prose(spark):
+    prose = [("é" * 30 * size, 1) for size in range(1, 41)]
+    examples = examples_of(spark, [*prose, *prose, ("$$ !!", 0), (None, 0), ("unmarked", None), ("off the scale", 2)])
+    assert sorted(len(text) for text, _ in examples) == [0, 5, *range(30, 1201, 30)]
+    assert {grade for _, grade in examples} == {0, 1, 2, 3}
+    for text, grade in examples:
+        assert not grade or text == ("é" * (len(text) * grade // 3) + " $$ !!" * 200)[: len(text)]
+
+
+def test_without_junk_that_has_a_word_all_prose_stays_whole(spark):
+    prose = [f"text {number}" for number in range(10)]
+    assert examples_of(spark, [(" ", 0), *((text, 1) for text in prose)]) == [(" ", 0), *((text, 3) for text in prose)]
+    assert examples_of(spark, []) == []
+
+
+def test_expected_grades_of_held_out_blends_lie_near_their_own(spark, corpus):
+    docs, labels = (queries.read_table(spark, corpus, name) for name in ("documents", "labels"))
+    model = queries.quality_model_from_labels(docs, labels.where(~is_held_out()))
+    unseen = graded_examples(docs, labels.where(is_held_out()), queries.PROSE)
+    graded = grade_documents(unseen, model, queries.MOSTLY_PROSE).join(unseen.drop("text"), "doc_id").toPandas()
+    assert list(graded.groupby("grade").expected_grade.mean()) == pytest.approx(queries.GRADES, abs=0.25)
