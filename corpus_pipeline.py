@@ -22,9 +22,9 @@ def _training_tables(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataF
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is more likely junk than not, and texts without words. Each row is judged by its whole text alone."""
+    """Drop what is likely more junk than prose, and texts without words. Each row is judged by its whole text alone."""
     model = queries.quality_model_from_labels(*_training_tables(spark, sf_dir))
-    return drop_low_grades(docs, model, min_grade=queries.TOXIC_PROSE)
+    return drop_low_grades(docs, model, min_grade=queries.MOSTLY_PROSE)
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
