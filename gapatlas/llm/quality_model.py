@@ -23,6 +23,7 @@ from gapatlas.sources.scratch import materialize
 # Added to a text's length before features become shares of it, so that a few words prove little.
 _PRIOR_WORDS = 5
 _CURVATURE_PAIRS = 8
+_ROWS_AT_ONCE = 500
 
 
 def _character_classes() -> np.ndarray:
@@ -149,7 +150,9 @@ def _loss(rows: pa.Table | pa.RecordBatch, scale: list[int]) -> Callable[[np.nda
 def _loss_of_stored(rows: DataFrame, scale: list[int], local_entries: int) -> Callable[[np.ndarray], np.ndarray]:
     """``_loss`` summed by the executors, a job per call, unless the rows are measured to be few enough to collect."""
     if rows.selectExpr("coalesce(sum(size(buckets) + 1), 0)").first()[0] <= local_entries:
-        return _loss(rows.toArrow().sort_by([("digest", "ascending"), ("label", "ascending")]), scale)
+        collected = rows.toArrow().sort_by([("digest", "ascending"), ("label", "ascending")])
+        parts = [_loss(batch, scale) for batch in collected.to_batches(_ROWS_AT_ONCE)]
+        return lambda point: sum((part(point) for part in parts), np.zeros(1 + len(point)))
 
     def at(point: np.ndarray) -> np.ndarray:
         return sum_over_batches(rows, lambda batch: _loss(batch, scale)(point), (1 + len(point),))
