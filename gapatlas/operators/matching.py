@@ -7,8 +7,9 @@ exactly one of them wherever the run lies. A short literal is its own anchor, pr
 Where rules are many, each takes the stretch of its literal that is rarest among them all, so that rules
 with a common stem do not share anchors.
 
-The work grows with the length of the texts rather than with records times rules. The rules are always
-broadcast, in chunks if they are many, so the records are scanned once and probes never leave that stage.
+The work grows with the length of the texts rather than with records times rules. Up to a measured size the
+rules are broadcast, in chunks if they are many, so the records are scanned once and probes never leave that
+stage. Beyond it, only the probes that pass a Bloom filter of the anchors are shuffled to them.
 """
 
 import math
@@ -19,10 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapatlas.operators.sizing import BROADCAST_LIMIT_BYTES, measured
+from gapatlas.operators.skew import skew_join
 from gapatlas.sources.scratch import materialize
 
 MATCH_MODES = ("ilike", "word", "prefix", "leading")
 
+# All chunks of anchors are on every executor at once, so together they are broadcast only up to this size.
+ANCHORS_LIMIT_BYTES = 64 * 2**20
+
 # A span is how many bytes of a literal its anchors cover. Each span costs every record a set of probes,
 # so it is used only if it has so many rules. Other rules take the next shorter span in use, and at
 # span 0 a rule is simply tried on every record.
@@ -132,21 +137,39 @@ def _probes(records: DataFrame, spans: Sequence[int]) -> DataFrame:
     )
 
 
-def anchor_index(records: DataFrame, rules: DataFrame, chunk_bytes: int) -> tuple[DataFrame, list[DataFrame]]:
-    """The records' probes, and the rules' anchors in chunks of about ``chunk_bytes``. An anchor is in one chunk."""
+def anchor_index(records: DataFrame, rules: DataFrame, chunk_bytes: int) -> tuple[DataFrame, DataFrame, int]:
+    """The records' probes, the rules' anchors, and how many chunks of about ``chunk_bytes`` these fill."""
     indexed, size = measured(_index_rules(rules), chunk_bytes // _STRIDE)
-    n_chunks = math.ceil(size * _STRIDE / chunk_bytes)
+    n_chunks = max(math.ceil(size * _STRIDE / chunk_bytes), 1)
     indexed = indexed if n_chunks > 1 else indexed.coalesce(1)
     lengths = Counter(dict(indexed.groupBy(F.expr(f"least(length(_literal), {max(_LEAST_RULES)})")).count().collect()))
     spans = _spans_in_use(lengths)
     anchors = _anchors(indexed, spans, by_rarity=lengths.total() >= _LEAST_RULES_TO_RANK)
-    if n_chunks <= 1:
-        return _probes(records, spans), [anchors]
-    anchors = materialize(anchors)
-    return _probes(records, spans), [anchors.where(f"pmod(_anchor, {n_chunks}) = {one}") for one in range(n_chunks)]
+    return _probes(records, spans), materialize(anchors) if n_chunks > 1 else anchors, n_chunks
+
+
+def _hits_by_broadcast(probes: DataFrame, anchors: DataFrame, n_chunks: int) -> DataFrame:
+    """An anchor lies in one chunk, so a probe finds all its rules in one of the joins and passes through the others."""
+    hits = probes.selectExpr("*", "NULL AS _hit")
+    for number in range(n_chunks):
+        chunk = anchors.where(f"pmod(_anchor, {n_chunks}) = {number}") if n_chunks > 1 else anchors
+        tried = hits.join(F.broadcast(chunk), F.expr(_HITS), "left" if n_chunks > 1 else "inner")
+        hits = tried.selectExpr(*probes.columns, "coalesce(_hit, _rule) AS _hit")
+    return hits.where("_hit IS NOT NULL")
 
 
-def rule_hits(records: DataFrame, rules: DataFrame, chunk_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def _hits_by_shuffle(probes: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Probes for a stretch that very many texts contain stay where they are made, and its rules come to them."""
+    met = skew_join(probes, [anchors.withColumn("_probe", F.col("_anchor"))], "_probe", "inner")
+    return met.where(_HITS).withColumnRenamed("_rule", "_hit")
+
+
+def rule_hits(
+    records: DataFrame,
+    rules: DataFrame,
+    chunk_bytes: int = BROADCAST_LIMIT_BYTES,
+    limit_bytes: int = ANCHORS_LIMIT_BYTES,
+) -> DataFrame:
     """One row per record and rule that hits it, with the columns of both.
 
     ``records`` needs a lower-cased ``match_text`` and a canonical ``country``; ``rules`` needs
@@ -159,9 +182,9 @@ def rule_hits(records: DataFrame, rules: DataFrame, chunk_bytes: int = BROADCAST
 
     A rule with a scope hits only records in one of its ``|``-separated countries.
     """
-    probes, chunks = anchor_index(records, rules, chunk_bytes)
-    hits = probes.selectExpr("*", "NULL AS _hit")
-    for chunk in chunks:
-        tried = hits.join(F.broadcast(chunk), F.expr(_HITS), "left" if len(chunks) > 1 else "inner")
-        hits = tried.selectExpr(*probes.columns, "coalesce(_hit, _rule) AS _hit")
-    return hits.where("_hit IS NOT NULL").selectExpr(*records.columns, "_hit.*")
+    probes, anchors, n_chunks = anchor_index(records, rules, chunk_bytes)
+    if n_chunks * chunk_bytes > limit_bytes:
+        hits = _hits_by_shuffle(probes, anchors)
+    else:
+        hits = _hits_by_broadcast(probes, anchors, n_chunks)
+    return hits.selectExpr(*records.columns, "_hit.*")

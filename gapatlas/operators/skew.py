@@ -63,18 +63,21 @@ def skew_join(
 ) -> DataFrame:
     """Join rows to each of the tables on one column, ``left`` or ``inner``, so that no task gets all of a common key.
 
-    A table known to be small is broadcast, and if all are, nothing else happens. Otherwise the rows of
-    ordinary keys are shuffled once for all tables, and for an inner join only if a Bloom filter says
-    that they may have a partner. Each side is then read more than once, so it should be stored or
-    cheap to make.
+    A table known to be small is broadcast, and if all are, nothing else happens. Otherwise an inner join
+    first drops the rows that a Bloom filter shows to have no partner, and a key is heavy by its share of
+    the rest. The rows of ordinary keys are shuffled once for all tables. Each side is then read more
+    than once, so it should be stored or cheap to make.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A skew join is left or inner, not {how}.")
     sides = [(one, None if fits_broadcast(one) else heavy_hitters(one.dropna(subset=key), key)) for one in tables]
-    of_large_tables = [in_table for _, in_table in sides if in_table is not None]
-    if not of_large_tables:
+    large = [(table, in_table) for table, in_table in sides if in_table is not None]
+    if not large:
         return reduce(lambda joined, table: joined.join(F.broadcast(table), key, how), tables, rows)
-    heavy = heavy_hitters(rows, key).union(*of_large_tables)
+    if how == "inner":
+        for table, _ in large:
+            rows = bloom_reduced(rows, table, key)
+    heavy = heavy_hitters(rows, key).union(*(in_table for _, in_table in large))
     is_heavy = _is_among(key, heavy)
 
     ordinary, common = rows.where(~is_heavy), rows.where(is_heavy)
@@ -82,8 +85,6 @@ def skew_join(
         if in_table is None:
             ordinary, common = (part.join(F.broadcast(table), key, how) for part in (ordinary, common))
             continue
-        if how == "inner":
-            ordinary = bloom_reduced(ordinary, table, key)
         ordinary = ordinary.join(table.where(~is_heavy).hint("merge"), key, how)
         if heavy:
             common = _join_heavy(common, table.where(_is_among(key, heavy - {None})), key, how, in_table, limit_bytes)

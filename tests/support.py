@@ -51,9 +51,9 @@ def final_plan(result: DataFrame) -> str:
 
 
 @contextmanager
-def rows_moved(spark: SparkSession, log_folder: Path) -> Iterator[Counter]:
-    """Once the block ends: how many rows its jobs ``shuffled`` and ``stored``, from an event log of their own."""
-    context, name, moved = spark.sparkContext._jsc.sc(), uuid.uuid4().hex, Counter()
+def task_metrics(spark: SparkSession, log_folder: Path) -> Iterator[list[dict]]:
+    """Once the block ends: the metrics of each task of its jobs, from an event log of their own."""
+    context, name, tasks = spark.sparkContext._jsc.sc(), uuid.uuid4().hex, []
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     logger = spark._jvm.org.apache.spark.scheduler.EventLoggingListener(
         name, spark._jvm.scala.Option.empty(), spark._jvm.java.net.URI(log_folder.as_uri()), plain
@@ -62,15 +62,24 @@ def rows_moved(spark: SparkSession, log_folder: Path) -> Iterator[Counter]:
     context.listenerBus().waitUntilEmpty()
     context.addSparkListener(logger)
     try:
-        yield moved
+        yield tasks
     finally:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(logger)
         logger.stop()
-    for event in map(json.loads, (log_folder / name).read_bytes().splitlines()):
-        if task := event.get("Task Metrics"):
-            moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
-            moved["stored"] += task["Output Metrics"]["Records Written"]
+    events = map(json.loads, (log_folder / name).read_bytes().splitlines())
+    tasks += (event["Task Metrics"] for event in events if event.get("Task Metrics"))
+
+
+@contextmanager
+def rows_moved(spark: SparkSession, log_folder: Path) -> Iterator[Counter]:
+    """Once the block ends: how many rows its jobs ``shuffled`` and ``stored``."""
+    moved = Counter()
+    with task_metrics(spark, log_folder) as tasks:
+        yield moved
+    for task in tasks:
+        moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+        moved["stored"] += task["Output Metrics"]["Records Written"]
 
 
 def write_table(path: Path, name: str, rows: Iterable[Mapping]) -> None:

@@ -74,8 +74,8 @@ def hits(text, country, mode, pattern, scope) -> bool:
     )
 
 
-@pytest.mark.parametrize("chunk_bytes", [2**23, 2**13])
-def test_indexed_matching_equals_trying_every_rule(spark, configure, chunk_bytes):
+@pytest.mark.parametrize(("chunk_bytes", "limit_bytes"), [(2**23, 2**26), (2**13, 2**26), (2**13, 0)])
+def test_indexed_matching_equals_trying_every_rule(spark, configure, chunk_bytes, limit_bytes):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     chance = random.Random(7)
     pieces = ["a", "a", "ab", "aab", "1", " ", "| ", "é", "𝔘", ".", "\\", "%", "_", "\n", "[", "$"]
@@ -96,6 +96,7 @@ def test_indexed_matching_equals_trying_every_rule(spark, configure, chunk_bytes
         frame(spark, "match_text string, country string", records),
         frame(spark, "match_mode string, pattern string, country_scope string", rules),
         chunk_bytes,
+        limit_bytes,
     )
     expected = Counter(record + one for record in records for one in rules if hits(*record, *one))
     assert len(expected) > 500
@@ -116,7 +117,7 @@ def test_a_literal_of_any_length_hits_once_wherever_it_lies(spark):
 
 
 def rules_tried_per_record(records, rules) -> float:
-    probes, (anchors,) = matching.anchor_index(records, rules, 2**23)
+    probes, anchors, _ = matching.anchor_index(records, rules, 2**23)
     return probes.join(anchors, probes["_probe"] == anchors["_anchor"]).count() / records.count()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from gapatlas.operators import estate
 from gapatlas.operators.bloom import bloom_reduced
+from gapatlas.operators.matching import rule_hits
 from gapatlas.operators.resolution import resolve_brands
 from gapatlas.operators.skew import heavy_hitters, skew_join
 from gapatlas.operators.staging import stage_outlets
@@ -73,6 +74,21 @@ def test_unmatched_records_and_a_huge_pool_are_neither_stored_nor_shuffled(spark
     assert most_in_one_task(resolved, "uid = '0'") <= 2500
 
 
+def test_rules_beyond_the_limit_meet_only_hopeful_probes_and_a_common_name_stays_put(spark, nothing_is_small, tmp_path):
+    # Of 30,000 records, 10,000 carry one name, 200 others match, and the rest make ten probes each in vain.
+    text = "CASE WHEN id % 3 = 0 THEN 'cfcd2084' WHEN id < 300 THEN md5(string(id)) ELSE md5(string(-id)) END"
+    records = generated(spark, StructType.fromDDL("match_text string, country string"), 30_000, match_text=text)
+    pattern = "left(md5(string(id)), 8)"
+    rules = generated(spark, SCHEMAS["brand_rules"], 2000, merchant="id", match_mode="'prefix'", pattern=pattern)
+    with rows_moved(spark, tmp_path) as moved:
+        hits = rule_hits(records, rules, limit_bytes=0)
+        found = rows_of(hits, "merchant")
+    assert found == {"0": 10_000, **{str(number): 1 for number in range(300) if number % 3}}
+    assert "SortMergeJoin [_probe" in hits._jdf.queryExecution().executedPlan().toString()
+    assert moved["shuffled"] < 30_000
+    assert most_in_one_task(hits, "merchant = '0'") <= 1250
+
+
 def test_the_estate_shuffles_ordinary_records_once_and_stores_none(spark, nothing_is_small, tmp_path):
     models = models_of(spark, brand_rules=[], outlets=[], payment_volumes=[])
     schema = models.served_outlets.schema
