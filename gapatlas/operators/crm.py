@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapatlas.operators.joins import lookup, union_all
+from gapatlas.operators.joins import union_all
+from gapatlas.operators.skew import skew_join
+from gapatlas.sources.scratch import materialize
 
 WEB_FIELDS = ("website", "website_domain", "website_origin")
 
@@ -73,4 +75,4 @@ def intelligence_report(
         .join(being_sold_to, "merchant", "left")
         .fillna(False, ["has_open_opportunity"])
     )
-    return lookup(findings, merchants, "merchant")
+    return skew_join(findings, [materialize(merchants)], "merchant")

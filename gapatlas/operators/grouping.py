@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gapatlas.functions.text import composite_key, folded, letters_and_digits
 from gapatlas.operators.components import connected_components, links_between
-from gapatlas.operators.joins import lookup, union_all
+from gapatlas.operators.joins import salted_lookup, union_all
 from gapatlas.sources.scratch import materialize
 
 
@@ -29,7 +29,8 @@ def account_groups(outlets: DataFrame, crm_accounts: DataFrame) -> DataFrame:
     groups = accounts.groupBy("group_id").agg(
         F.expr("count(*) AS group_accounts"), F.expr("sum(outlets) AS group_outlets")
     )
-    return lookup(accounts, groups, "group_id").select("account_id", "group_id", "group_accounts", "group_outlets")
+    sized = salted_lookup(accounts, materialize(groups), "group_id", spread_by="account_id")
+    return sized.select("account_id", "group_id", "group_accounts", "group_outlets")
 
 
 def physical_sites(resolved: DataFrame) -> DataFrame:

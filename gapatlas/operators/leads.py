@@ -98,8 +98,9 @@ def audit_relationships(franchisees: DataFrame, resolved: DataFrame) -> DataFram
         .agg(F.expr("count(DISTINCT uid) AS outlets_in_market"))
     )
     named = franchisees.withColumn("name", folded("operator_name"))
+    named = salted_lookup(named, materialize(in_market), ["name", *MARKET], spread_by="entry_id")
     return (
-        lookup(lookup(named, in_market, ["name", *MARKET]), anywhere, "name")
+        salted_lookup(named, materialize(anywhere), "name", spread_by="entry_id")
         .fillna(0, ["outlets_in_market", "outlets_anywhere"])
         .selectExpr(
             "entry_id",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapatlas.operators.components import connected_components
-from gapatlas.operators.joins import lookup, union_all
+from gapatlas.operators.joins import ROW_NUMBER, numbered, salted_lookup, union_all
 from gapatlas.sources.scratch import materialize
 
 EARTH_RADIUS_METRES = 6_371_000
@@ -81,7 +81,7 @@ def _neighbouring_boxes(points: DataFrame) -> DataFrame:
 def _split_boxes(pairs: DataFrame, points: DataFrame, bits: int, finer_bits: int) -> DataFrame:
     """Replace each pair of cubes by the pairs of the smaller cubes that are occupied in them."""
     in_doubt = pairs.selectExpr("explode(array(a.node, b.node)) AS node").distinct()
-    inside = lookup(points, in_doubt, "node", "left_semi").selectExpr("*", f"{_cube(bits)} AS parent")
+    inside = salted_lookup(points, in_doubt, "node", ROW_NUMBER, "left_semi").withColumn("parent", F.expr(_cube(bits)))
     parts = _boxes(inside, finer_bits, "parent").select("node", "parent", "box")
     for side in ("a", "b"):
         pairs = pairs.join(parts, F.expr(f"{side}.node = node AND {side}.cube = parent"))
@@ -116,17 +116,19 @@ def cluster_sightings(stores: DataFrame, radius_metres: float) -> DataFrame:
     # A hop spans a little more than a cube's diagonal, and less than two of its sides.
     reach = 1.75
     unit_metres = chord / reach
-    points = materialize(_points(stores, unit_metres))
+    points = numbered(_points(stores, unit_metres))
     finest_bits = math.ceil(math.log2(unit_metres / _RESOLUTION_METRES))
     components = connected_components(_cube_links(points, reach, finest_bits))
 
-    labelled = lookup(points, components, "node").selectExpr(
-        "capture_id", "position", "merchant", "coalesce(component, node) AS cluster"
+    labelled = materialize(
+        salted_lookup(points, materialize(components), "node", ROW_NUMBER).selectExpr(
+            ROW_NUMBER, "capture_id", "position", "merchant", "coalesce(component, node) AS cluster"
+        )
     )
     clusters = labelled.groupBy("cluster").agg(
         F.expr("min(struct(capture_id, position)) AS first"), F.expr("count(*) AS sightings")
     )
-    return lookup(labelled, clusters, "cluster").selectExpr(
+    return salted_lookup(labelled, materialize(clusters), "cluster", ROW_NUMBER).selectExpr(
         "capture_id",
         "position",
         "merchant",

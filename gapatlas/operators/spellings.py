@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapatlas.functions.text import folded
-from gapatlas.operators.joins import lookup, salted_lookup, union_all
+from gapatlas.operators.joins import salted_lookup, union_all
+from gapatlas.operators.skew import skew_join
 from gapatlas.sources.scratch import materialize
 
 CROWDED_ABOVE = 200
@@ -93,7 +94,7 @@ def _join_keys(sets: DataFrame, threshold: float, crowded_above: int) -> DataFra
         )
         if crowded.isEmpty():
             break
-        keys = lookup(keys, crowded, "key")
+        keys = materialize(salted_lookup(keys, crowded, "key", spread_by="id"))
         # Very short names may be similar without sharing anything beyond the key.
         settled.append(keys.where(f"is_crowded IS NULL OR overlap <= {length}"))
         keys = _extend_keys(keys.where("is_crowded"))
@@ -105,21 +106,21 @@ def similar_spellings(outlets: DataFrame, threshold: float, crowded_above: int =
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     sets = materialize(_trigram_sets(outlets))
-    keys = _join_keys(sets, threshold, crowded_above)
+    keys = materialize(_join_keys(sets, threshold, crowded_above).select("key", "is_smaller", "id", "size", "sketch"))
     smaller = keys.where("is_smaller").selectExpr("key", "id AS a_id", "size AS a_size", "sketch AS a_sketch")
     larger = keys.where("NOT is_smaller").selectExpr("key", "id AS b_id", "size AS b_size", "sketch AS b_sketch")
     # Every bit in which two sketches differ stands for a trigram that only one of the names has.
     unshared = f"(a_size + b_size) * {(1 - threshold) / (1 + threshold)!r}D + {_ROUNDING}"
-    pairs = (
-        larger.join(smaller.hint("merge"), "key")
+    pairs = materialize(
+        skew_join(larger, [smaller], "key", "inner")
         .where("a_size < b_size OR (a_size = b_size AND a_id < b_id)")
         .where(f"greatest(b_size - a_size, bit_count(a_sketch ^ b_sketch)) <= {unshared}")
         .select("a_id", "b_id")
         .distinct()
     )
-    for side in ("a", "b"):
+    for side, other in ("ab", "ba"):
         named = sets.selectExpr(f"id AS {side}_id", f"struct(name, records, grams, size) AS {side}")
-        pairs = lookup(pairs, named, f"{side}_id")
+        pairs = salted_lookup(pairs, named, f"{side}_id", spread_by=f"{other}_id")
     return (
         pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "size(array_intersect(a.grams, b.grams)) AS n")
         .selectExpr(
