@@ -137,14 +137,17 @@ class NameIndex:
         listed = self._postings.selectExpr("node", *self._group, "rank", *theirs)
         return lookup(reached, listed, ["node", *self._group], "inner")
 
-    def nearest(self, probes: DataFrame) -> DataFrame:
-        """For each distinct ``name`` of a group that has candidates: its best ``score``, and the winner's ``rank``."""
+    def nearest(self, probes: DataFrame, min_score: int = 0) -> DataFrame:
+        """For each distinct ``name`` of a group that has candidates: its best ``score``, and the winner's ``rank``.
+
+        A name whose best score is below ``min_score`` gives no row, and meets no list that cannot reach it.
+        """
         key = [*self._group, "name"]
         ceiling, is_filed_here = _ceiling("-1L", _PREFIX), f"initial != {_OTHER_INITIALS} OR {_PREFIX} = 0"
         # No score is below 0, so the lowest rank leads until another beats that.
         undecided = lookup(probes.select(key), self._lowest_ranks, self._group, "inner").withColumn("score", F.lit(0))
         decided, seen_from = [], 101
-        for floor in _WAVE_FLOORS:
+        for floor in sorted({max(floor, min_score) for floor in _WAVE_FLOORS}, reverse=True):
             scored = (
                 self.pairs(undecided.select(*key, F.greatest("score", F.lit(floor)).alias("needed")))
                 .where(F.expr(is_filed_here) & (ceiling >= F.col("needed")) & (ceiling < seen_from))
@@ -160,4 +163,4 @@ class NameIndex:
             undecided, seen_from = leaders.where(F.col("score") < floor), floor
             if undecided.isEmpty():
                 break
-        return union_all([*decided, undecided])
+        return union_all([*decided, undecided.where(F.col("score") >= min_score)])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapatlas.operators import countries, grouping, resolution, rule_audit, spellings, staging
+from gapatlas.operators import corrections, countries, grouping, resolution, rule_audit, spellings, staging
 from gapatlas.plans.checks import report_rule_problems
 from gapatlas.plans.models import Models
 from gapatlas.settings import DEFAULTS, Settings
@@ -28,6 +28,15 @@ def brand_corrections(spark: SparkSession, data_dir: str, settings: Settings = D
     return corrected.select("uid", "account_id", "data_source", "raw_brand", "brand", "is_corrected")
 
 
+def suggested_corrections(
+    spark: SparkSession, data_dir: str, min_score: int = corrections.MIN_SCORE, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Rows to review for ``corrections.csv``: each brand that no rule hits, with the most similar one that resolves."""
+    models = Models.over(spark, data_dir, settings=settings)
+    tables = models.inputs["outlets"], models.inputs["brand_rules"], models.corrections
+    return corrections.suggest_corrections(*tables, min_score)
+
+
 def brand_resolution(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Outlet records with their merchants. Faulty rules are published as ``rule_problems``."""
     models = Models.over(spark, data_dir, output_dir)
