@@ -18,7 +18,7 @@ def spark():
 def sample_tables() -> Path:
     """The folder that holds the generated tables at several scales."""
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.skip("TEST_DATA_DIR does not name the folder of generated tables.")
+        pytest.fail("TEST_DATA_DIR must name the folder of generated tables.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
