@@ -34,7 +34,8 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float, sizes: JoinS
         raise ValueError("A shingle has at least one word, and the threshold is above 0 and at most 1.")
     exact_threshold = Fraction(threshold).limit_denominator(10**6)
     census = take_census(id_and_text(docs), shingle_words)
-    sets = materialize(linkable_sets(census, exact_threshold, sizes.bucket_shingles, sizes.hot_count))
+    linkable = linkable_sets(census, exact_threshold, sizes.bucket_shingles, sizes.hot_count, sizes.direct_buckets)
+    sets = materialize(linkable)
 
     rare_links = links_between(sets.select("set_id", F.explode("rarest").alias("shingle")), "shingle", "set_id")
     neighbourhoods = connected_components(rare_links).selectExpr("node AS set_id", "component AS region")

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapatlas.llm.batches import offsets_of, ranges, sorted_groups
+from gapatlas.llm.shingles import DIRECT_BUCKETS
 from gapatlas.operators.components import merge_trees
 from gapatlas.operators.joins import salted_lookup, union_all
 from gapatlas.sources.scratch import materialize
@@ -51,6 +52,7 @@ class JoinSizes:
     A region is split by up to ``pivots`` pivots at a time. It goes to one task once it holds about
     ``task_shingles`` shingles, and a cell is split no further once it spans ``block_pairs`` pairs. Beforehand,
     shingles are counted in buckets of ``bucket_shingles``; one seen ``hot_count`` times is salted instead.
+    Beyond ``direct_buckets`` buckets, they travel in two hops.
     """
 
     pivots: int = 8
@@ -58,6 +60,7 @@ class JoinSizes:
     block_pairs: int = 4096
     bucket_shingles: int = 750_000
     hot_count: int = 1000
+    direct_buckets: int = DIRECT_BUCKETS
 
 
 def _window(threshold: Fraction) -> float:

@@ -2,10 +2,14 @@
 
 A shingle is represented by a 64-bit fingerprint. There are hundreds of shingles per document, so they
 travel between tasks in packed arrays, a row per chunk of texts and bucket, rather than a row each.
+
+A large corpus has more buckets than a chunk has shingles, which would leave one shingle to a pack. Packs
+then go in two hops: a chunk makes one per block of buckets, and a relay that has gathered many chunks'
+packs for a block parts them by bucket. Either hop fans out by the square root of the number of buckets.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -14,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +47,11 @@ _MAX_HOT_SHINGLES = 500_000
 _MAX_COPIED_SETS = 500_000
 _DIGEST_TYPE = np.dtype("S16")
 
+# With more buckets than this, a chunk's packs hold under ten shingles each, and their rows outweigh a second hop.
+DIRECT_BUCKETS = 32_768
+
+_ENTRY_TYPES = {"shingle": np.int64, "owner": np.int64, "count": np.int32}
+
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct shingles of all texts, one text after the other, and where each text's begin.
@@ -122,8 +132,36 @@ def _pack(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bucket": bucket[order[offsets[:-1]]], **packed})
 
 
-def _unpack(packs: pa.Table, name: str, dtype: type = np.int64) -> np.ndarray:
-    return raw_bytes(packs[name].combine_chunks())[0].view(dtype)
+def _unpack(packs: pa.Table, name: str) -> np.ndarray:
+    return raw_bytes(packs[name].combine_chunks())[0].view(_ENTRY_TYPES[name])
+
+
+@dataclass(frozen=True)
+class _Route:
+    """Takes entries to the ``bucket_of`` their shingle and owner, through a relay if a ``block`` is several buckets."""
+
+    bucket_of: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    block: int
+
+    def send(self, **entries: np.ndarray) -> pa.RecordBatch:
+        """Pack entries inside a task. A block has a relay per bucket, and a task uses the same one in every attempt."""
+        bucket = self.bucket_of(entries["shingle"], entries["owner"])
+        if self.block > 1:
+            bucket += TaskContext.get().partitionId() % self.block - bucket % self.block
+        return _pack(bucket, **entries)
+
+    def delivered(self, sent: DataFrame) -> DataFrame:
+        """The entries that were sent, in packs that name their own bucket."""
+
+        def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                packs = pa.table(batch).drop_columns("bucket")
+                entries = {name: _unpack(packs, name) for name in packs.column_names}
+                yield _pack(self.bucket_of(entries["shingle"], entries["owner"]), **entries)
+
+        if self.block == 1:
+            return sent
+        return sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(relay, sent.schema)
 
 
 def _bucket_of_document(doc_id, n_buckets: int):
@@ -152,7 +190,7 @@ def _is_further_copy(doc_id: np.ndarray, digests: list[bytes], listed: np.ndarra
     return (listed[place] == digest) & (set_id[place] != doc_id)
 
 
-def _shared_shingles(census: Census, n_buckets: int, hot_count: int) -> DataFrame:
+def _shared_shingles(census: Census, n_buckets: int, block: int, hot_count: int) -> DataFrame:
     """Packs, by bucket of document, of each shingle that its ``owner`` may share, with a corpus-wide ``count``.
 
     Shingles meet in the bucket of their fingerprint to be counted. One sighted ``hot_count`` times is
@@ -168,16 +206,21 @@ def _shared_shingles(census: Census, n_buckets: int, hot_count: int) -> DataFram
     copied = context.broadcast(_most_copied(census.sets))
     width = census.width
 
+    def counting_bucket(shingle: np.ndarray, owner: np.ndarray) -> np.ndarray:
+        bucket, is_hot = shingle % n_buckets, _places_in(shingle, hot.value["shingle"]) >= 0
+        bucket[is_hot] = _bucket_of_document(owner[is_hot], n_buckets)
+        return bucket
+
+    outward = _Route(counting_bucket, block)
+    homeward = _Route(lambda _, owner: _bucket_of_document(owner, n_buckets), block)
+
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, chunk in text_chunks(batch["text"]):
                 shingle, offsets = shingle_sets(chunk, width)
                 doc_id, sizes = batch["doc_id"][rows].to_numpy(), np.diff(offsets)
                 is_sent = ~_is_further_copy(doc_id, _digests(shingle, offsets), *copied.value)
-                shingle, owner = shingle[np.repeat(is_sent, sizes)], np.repeat(doc_id, sizes * is_sent)
-                bucket, is_hot = shingle % n_buckets, _places_in(shingle, hot.value["shingle"]) >= 0
-                bucket[is_hot] = _bucket_of_document(owner[is_hot], n_buckets)
-                yield _pack(bucket, shingle=shingle, owner=owner)
+                yield outward.send(shingle=shingle[np.repeat(is_sent, sizes)], owner=np.repeat(doc_id, sizes * is_sent))
 
     def tally(packs: pa.Table) -> pa.Table:
         shingle, owner = _unpack(packs, "shingle"), _unpack(packs, "owner")
@@ -185,14 +228,16 @@ def _shared_shingles(census: Census, n_buckets: int, hot_count: int) -> DataFram
         hot_place = _places_in(distinct, hot.value["shingle"])
         count[hot_place >= 0] = hot.value["count"][hot_place[hot_place >= 0]]
         count = np.minimum(count, _PRIME).astype(np.int32)[which]
-        shingle, owner, count = shingle[count > 1], owner[count > 1], count[count > 1]
-        return pa.table(_pack(_bucket_of_document(owner, n_buckets), shingle=shingle, owner=owner, count=count))
+        return pa.table(homeward.send(shingle=shingle[count > 1], owner=owner[count > 1], count=count[count > 1]))
 
     schema = "bucket long, shingle binary, owner binary"
-    return census.texts.mapInArrow(scatter, schema).groupBy("bucket").applyInArrow(tally, f"{schema}, count binary")
+    scattered = outward.delivered(census.texts.mapInArrow(scatter, schema))
+    return homeward.delivered(scattered.groupBy("bucket").applyInArrow(tally, f"{schema}, count binary"))
 
 
-def linkable_sets(census: Census, threshold: Fraction, shingles_per_bucket: int, hot_count: int) -> DataFrame:
+def linkable_sets(
+    census: Census, threshold: Fraction, shingles_per_bucket: int, hot_count: int, direct_buckets: int = DIRECT_BUCKETS
+) -> DataFrame:
     """The distinct sets that can reach ``threshold`` with another: ``set_id``, ``size``, ``copies`` and ``shingles``.
 
     Such a set shares at least that part of its shingles with the rest of the corpus. ``shingles``
@@ -201,9 +246,10 @@ def linkable_sets(census: Census, threshold: Fraction, shingles_per_bucket: int,
     """
     (total,) = census.documents.agg(F.sum("n_shingles")).first()
     n_buckets = max(math.ceil((total or 0) / shingles_per_bucket), 1)
+    block = math.isqrt(n_buckets) if n_buckets > direct_buckets else 1
 
     def gather(packs: pa.Table, sets: pa.Table) -> pa.Table:
-        shingle, count = _unpack(packs, "shingle"), _unpack(packs, "count", np.int32)
+        shingle, count = _unpack(packs, "shingle"), _unpack(packs, "count")
         member = _places_in(_unpack(packs, "owner"), sets["set_id"].to_numpy())
         n_shared = np.bincount(member[member >= 0], minlength=len(sets))
         needed = -(-sets["size"].to_numpy() * threshold.numerator // threshold.denominator)
@@ -223,7 +269,7 @@ def linkable_sets(census: Census, threshold: Fraction, shingles_per_bucket: int,
         _bucket_of_document(F.col("set_id"), n_buckets).alias("bucket"), "set_id", "size", "copies"
     )
     return (
-        _shared_shingles(census, n_buckets, hot_count)
+        _shared_shingles(census, n_buckets, block, hot_count)
         .groupBy("bucket")
         .cogroup(sets.groupBy("bucket"))
         .applyInArrow(gather, "set_id long, size long, copies long, shingles array<long>, rarest array<long>")

@@ -123,6 +123,23 @@ def test_exact_copies_alone_do_not_make_a_listed_set_linkable(spark, monkeypatch
     assert set(rows_of(sets, "set_id")) == linkable
 
 
+def test_two_hops_give_the_same_classes_in_far_fewer_packs(spark, tmp_path):
+    # Pairs of near copies with one footer, in 120 buckets of 1,500 shingles.
+    def text(key: int) -> str:
+        return " ".join([*(f"w{key // 2}_{number}" for number in range(290 + key % 2)), *"the same footer".split() * 4])
+
+    texts = {key: text(key) for key in range(600)}
+    docs, expected = documents(spark, texts.items()), expected_classes(texts, 5, Fraction(4, 5))
+
+    def shuffled_with(direct_buckets: int) -> int:
+        sizes = JoinSizes(bucket_shingles=1500, direct_buckets=direct_buckets)
+        with rows_moved(spark, tmp_path) as moved:
+            assert rows_of(similarity_classes(docs, sizes=sizes).drop("copy_of")) == expected
+        return moved["shuffled"]
+
+    assert shuffled_with(100) < shuffled_with(1000) - 0.8 * 120**2
+
+
 def test_one_row_of_each_group_stays(spark):
     kept = [(1, "a b c d e f"), (4, "other words"), (5, None), (6, ""), (None, "a b c d e f")]
     docs = documents(spark, [*kept, kept[0], kept[1], (2, "A B c d e f"), (3, "a b c d e f")])
