@@ -1,5 +1,7 @@
 """What the operators agree on about tables of documents."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,24 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Rows with an id; of those that share one, the greatest text. Texts are shuffled only if ids repeat."""
+    named = docs.where(F.col("doc_id").isNotNull())
+    if named.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").isEmpty():
+        return named
+    row = F.struct("*")
+    greatest = F.max_by(row, F.struct(whole_text(), F.to_json(row)))
+    return named.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
+
+
+def one_row_per_component(docs: DataFrame, classes_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows without an id, and those of ``one_row_per_id`` that are their own ``component_id`` in ``classes_of``."""
+    named = one_row_per_id(docs)
+    surplus = materialize(classes_of(named).where("doc_id != component_id").select("doc_id"))
+    kept = named.join(surplus, named["doc_id"] == surplus["doc_id"], "left_anti")
+    return kept.union(docs.where(F.col("doc_id").isNull()))
+
+
 def is_held_out() -> Column:
     """Whether a ``doc_id`` is in the fixed fifth of documents that is set aside for measuring models."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapatlas.llm.documents import id_and_text, whole_text
+from gapatlas.llm.documents import id_and_text, one_row_per_component, one_row_per_id
 from gapatlas.llm.metric_join import JoinSizes, metric_join
 from gapatlas.llm.shingles import linkable_sets, take_census
 from gapatlas.operators.components import connected_components, links_between
@@ -19,16 +19,6 @@ from gapatlas.operators.joins import salted_lookup
 from gapatlas.sources.scratch import materialize
 
 
-def _one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Rows with an id; of those that share one, the greatest text. Texts are shuffled only if ids repeat."""
-    named = docs.where(F.col("doc_id").isNotNull())
-    if named.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").isEmpty():
-        return named
-    row = F.struct("*")
-    greatest = F.max_by(row, F.struct(whole_text(), F.to_json(row)))
-    return named.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
-
-
 def _classes(docs: DataFrame, shingle_words: int, threshold: float, sizes: JoinSizes) -> DataFrame:
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle has at least one word, and the threshold is above 0 and at most 1.")
@@ -78,7 +68,7 @@ def similarity_classes(
     no part, and rows that share one are a single document with the greatest of their texts. Other
     columns are ignored, and no rows give no rows.
     """
-    return _classes(_one_row_per_id(id_and_text(docs)), shingle_words, threshold, sizes)
+    return _classes(one_row_per_id(id_and_text(docs)), shingle_words, threshold, sizes)
 
 
 def drop_near_duplicates(
@@ -88,8 +78,4 @@ def drop_near_duplicates(
 
     Rows without a ``doc_id`` are compared with nothing, and stay.
     """
-    named = _one_row_per_id(docs)
-    classes = _classes(named, shingle_words, threshold, sizes)
-    surplus = materialize(classes.where("doc_id != component_id").select("doc_id"))
-    kept = named.join(surplus, named["doc_id"] == surplus["doc_id"], "left_anti")
-    return kept.union(docs.where(F.col("doc_id").isNull()))
+    return one_row_per_component(docs, lambda named: _classes(named, shingle_words, threshold, sizes))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapatlas.llm.batches import Words, ranges, run_offsets, split_words, text_chunks
-from gapatlas.llm.documents import id_and_text
+from gapatlas.llm.documents import id_and_text, one_row_per_component
 from gapatlas.llm.pivot_table import BITS, TableSizes, hamming_forest
 from gapatlas.operators.components import connected_components
 from gapatlas.operators.joins import salted_lookup
@@ -112,3 +112,14 @@ def simhash_classes(
     Other columns are ignored, and no rows give no rows.
     """
     return hamming_classes(fingerprint_documents(docs, shingle_words), radius, sizes)
+
+
+def drop_simhash_duplicates(
+    docs: DataFrame, shingle_words: int = 5, radius: int = 3, sizes: TableSizes = TableSizes()
+) -> DataFrame:
+    """One row, with all its columns, of each component of ``simhash_classes``: that with the smallest id.
+
+    Rows that share a ``doc_id`` are first made one, with the greatest of their texts. Rows without one are
+    compared with nothing, and stay. Of all texts without words, one stays. No rows give no rows.
+    """
+    return one_row_per_component(docs, lambda named: simhash_classes(named, shingle_words, radius, sizes))

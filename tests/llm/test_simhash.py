@@ -12,7 +12,13 @@ from hypothesis import strategies as st
 
 from gapatlas.llm import queries
 from gapatlas.llm.pivot_table import PivotTable, TableSizes, deal_into_cells, hamming_forest, reference_fingerprints
-from gapatlas.llm.simhash import fingerprint_documents, hamming_classes, simhash_classes, text_fingerprints
+from gapatlas.llm.simhash import (
+    drop_simhash_duplicates,
+    fingerprint_documents,
+    hamming_classes,
+    simhash_classes,
+    text_fingerprints,
+)
 from tests.llm.support import components_of, documents, odd_rows, read_rows, windows_of, with_clashes
 from tests.support import frame, rows_of
 
@@ -114,8 +120,18 @@ def test_odd_rows(spark):
     assert rows_of(simhash_classes(docs)) == Counter((key, signed(bits), *group) for key, bits, *group in expected)
 
 
+def test_one_whole_row_of_each_component_stays(spark):
+    text = " ".join(f"w{number}" for number in range(3000))
+    near_copy = f"{text} and some more words"
+    assert 0 < (plain_fingerprint(text, 5) ^ plain_fingerprint(near_copy, 5)).bit_count() <= 3
+    kept = [(1, text), (4, "other words"), (5, None), (None, text)]
+    docs = documents(spark, [*kept, kept[0], (2, text.upper()), (3, near_copy), (4, "a lesser text"), (6, " ")])
+    assert rows_of(drop_simhash_duplicates(docs)) == rows_of(documents(spark, kept))
+
+
 def test_no_rows_give_no_rows(spark):
     assert simhash_classes(documents(spark, [])).isEmpty()
+    assert drop_simhash_duplicates(documents(spark, [])).isEmpty()
 
 
 def test_the_query_equals_comparing_all_documents(spark, corpus, tmp_path):
