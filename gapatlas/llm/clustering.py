@@ -86,15 +86,17 @@ def _moved_centroids(packed: DataFrame, centroids: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, sums[:, :-1] // np.maximum(sizes, 1), centroids).astype(np.int64)
 
 
-def _assignments(packed: DataFrame, centroids: np.ndarray) -> DataFrame:
-    shared, dimensions = packed.sparkSession.sparkContext.broadcast(pack_planes(centroids)), centroids.shape[1]
+def _assignments(packed: DataFrame, centroids: np.ndarray, numbers: np.ndarray) -> DataFrame:
+    shared = packed.sparkSession.sparkContext.broadcast((pack_planes(centroids), numbers))
+    dimensions = centroids.shape[1]
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centroid_planes, cluster = shared.value
         for batch in batches:
-            cluster, distance = _nearest(read_planes(batch["planes"], dimensions), shared.value)
+            nearest, distance = _nearest(read_planes(batch["planes"], dimensions), centroid_planes)
             too_large = distance >= 2**63
             distance = pa.array(np.where(too_large, 0, distance).astype(np.int64), mask=too_large)
-            yield pa.record_batch({"vec_id": batch["vec_id"], "cluster": cluster, "distance": distance})
+            yield pa.record_batch({"vec_id": batch["vec_id"], "cluster": cluster[nearest], "distance": distance})
 
     return packed.drop("digest").mapInArrow(assign, "vec_id long, cluster int, distance long")
 
@@ -137,5 +139,20 @@ def cluster_vectors(vectors: DataFrame, k: int, dimensions: int = 64, rounds: in
         centroids, before = _moved_centroids(packed, centroids), centroids
         if np.array_equal(centroids, before):
             break
-    assignments = materialize(_assignments(packed, centroids))
+    assignments = materialize(_assignments(packed, centroids, np.arange(len(centroids), dtype=np.int32)))
     return Clustering(assignments, _cluster_table(assignments, centroids))
+
+
+def assign_vectors(vectors: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The ``Clustering.assignments`` of further vectors to stored ``clusters``, or to any of their rows.
+
+    Only ``cluster`` and ``centroid`` are read, and the centroids do not move. Vectors and ties are treated
+    as in ``cluster_vectors``. No vectors or no clusters give no rows.
+    """
+    k, dimensions = clusters.selectExpr("count(*)", "coalesce(max(size(centroid)), 1)").first()
+    if k * dimensions > MAX_CENTROID_COMPONENTS:
+        raise ValueError(f"The centroids have more than {MAX_CENTROID_COMPONENTS} components in all.")
+    listed = clusters.select("cluster", "centroid").toArrow().sort_by("cluster")
+    centroids = vector_matrix(listed["centroid"].combine_chunks(), dimensions)
+    packed = _packed(vectors.where(F.lit(k > 0)), dimensions)
+    return _assignments(packed, centroids, listed["cluster"].to_numpy().astype(np.int32))

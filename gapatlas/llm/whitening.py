@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapatlas.llm.batches import list_array
@@ -153,6 +153,30 @@ def fit_whitening(vectors: DataFrame, n_components: int | None = None, fill: int
     return replace(whitening, identity_error=_identity_error(fit_list, whitening))
 
 
+def save_whitening(spark: SparkSession, whitening: Whitening, folder: str) -> None:
+    """Store a fit in a new folder, as the Parquet tables ``components`` and ``mean``, so that later runs can use it."""
+    mean, (dimensions, n_components) = whitening.mean, whitening.components.shape
+    components = {
+        "component": np.arange(n_components) + 1,
+        "eigenvalue": whitening.eigenvalues,
+        "explained": whitening.explained,
+        "direction": list_array(whitening.components.T.ravel(), np.arange(n_components + 1) * dimensions),
+    }
+    figures = {**vars(mean), "identity_error": whitening.identity_error}
+    spark.createDataFrame(pa.table(components)).write.parquet(f"{folder}/components")
+    spark.createDataFrame(pa.Table.from_pylist([figures])).write.parquet(f"{folder}/mean")
+
+
+def load_whitening(spark: SparkSession, folder: str) -> Whitening:
+    """The fit that ``save_whitening`` stored, bit for bit."""
+    figures = spark.read.parquet(f"{folder}/mean").first()
+    mean = Mean(figures.n, np.array(figures.whole, np.int64), np.array(figures.remainder, np.int64), figures.fill)
+    components = spark.read.parquet(f"{folder}/components").toArrow().sort_by("component")
+    directions = components["direction"].combine_chunks().flatten().to_numpy().reshape(len(components), len(mean.whole))
+    values, explained = (components[name].to_numpy() for name in ("eigenvalue", "explained"))
+    return Whitening(mean, directions.T, values, explained, figures.identity_error)
+
+
 def whiten(vectors: DataFrame, whitening: Whitening) -> DataFrame:
     """Per row: ``vec_id``, the array ``whitened`` with an entry per component, and ``deviation`` (``Mean.deviations``).
 

@@ -14,7 +14,7 @@ from hypothesis.extra.numpy import arrays
 
 from gapatlas.llm import queries
 from gapatlas.llm.bit_planes import pack_planes, planes_column, read_planes, squared_distances, unpack_planes
-from gapatlas.llm.clustering import cluster_vectors
+from gapatlas.llm.clustering import assign_vectors, cluster_vectors
 from tests.llm.support import odd_embeddings, with_clashes
 from tests.support import frame, rows_of
 
@@ -96,6 +96,22 @@ def test_huge_components_are_exact_and_only_figures_beyond_64_bits_are_null(spar
     assert tuple(together) == (0, [(2**63 - 5) // 3], 3, None, None)
 
 
+def test_stored_clusters_take_further_vectors_under_their_own_numbers(spark, tmp_path):
+    chance = random.Random(1)
+    rows = [(key, chance.choices(range(-9, 9), k=3)) for key in range(80)]
+    cluster_vectors(vectors_table(spark, rows[:40]), 6, 3, rounds=1).clusters.write.parquet(f"{tmp_path}/clusters")
+    clusters = spark.read.parquet(f"{tmp_path}/clusters").where("cluster % 2 = 1").orderBy("cluster", ascending=False)
+    _, centroids = plain_clustering(rows[:40], 6, 1, 0)
+
+    def nearest(vector: list[int]) -> tuple[int, int]:
+        return min((sum((x - y) ** 2 for x, y in zip(vector, centroids[one])), one) for one in (1, 3, 5))[::-1]
+
+    rows += [rows[0], (None, [2**20, 0, 0])]
+    further = vectors_table(spark, [*rows, (90, None), (91, [1, None, 1]), (92, [1])])
+    assert rows_of(assign_vectors(further, clusters)) == Counter((key, *nearest(vector)) for key, vector in rows)
+    assert assign_vectors(further, clusters.limit(0)).isEmpty()
+
+
 def test_no_rows_give_no_rows(spark):
     assert all(table.isEmpty() for table in cluster_vectors(vectors_table(spark, []), 3))
 
