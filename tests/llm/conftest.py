@@ -9,7 +9,7 @@ from gapatlas.llm.tokenizer import TokenizerFile
 @pytest.fixture(scope="session")
 def tokenizer() -> TokenizerFile:
     if "TOKENIZER_DIR" not in os.environ:
-        pytest.skip("TOKENIZER_DIR does not name the folder of tokenizer files.")
+        pytest.fail("TOKENIZER_DIR must name the folder of tokenizer files.", pytrace=False)
     return TokenizerFile.load(TOKENIZER)
 
 
