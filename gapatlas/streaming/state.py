@@ -19,6 +19,8 @@ _STORE = "spark.sql.streaming.stateStore"
 _STORE_DEFAULTS = {
     f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # RocksDB would reserve 4 MB of disk for each partition of each aggregate at every start, however little it holds.
+    f"{_STORE}.rocksdb.allowFAllocate": "false",
 }
 
 # Spark distrusts an aggregate of an aggregate's updates, which might be counted twice or dropped as late.
@@ -64,6 +66,20 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     )
 
 
+def running_maxima(rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:
+    """Each key's greatest ``column`` so far, in the batches that raise it. One that equals it may give it again.
+
+    The state keeps one row per key, however many values the key has.
+    """
+    return (
+        rows.withColumn("_batch", F.current_timestamp())
+        .groupBy(*key)
+        .agg(F.max(column).alias(column), F.max_by("_batch", column).alias("_arrived"))
+        .where(F.col("_arrived") == F.current_timestamp())
+        .drop("_arrived")
+    )
+
+
 def facts_before_and_after(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """For each key that a batch tells something new: its ``facts`` without that (``side`` -1) and with it (1).
 

@@ -1,9 +1,10 @@
 """Keeping the revenue-per-store benchmark current as revenue arrives."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapatlas.functions.money import total
+from gapatlas.operators.bloom import bloom_reduced
 from gapatlas.operators.countries import Countries
 from gapatlas.operators.footprint import MARKET
 from gapatlas.operators.joins import union_all
@@ -11,10 +12,9 @@ from gapatlas.operators.resolution import outlet_merchants
 from gapatlas.operators.revenue import REVENUE_PER_STORE, TRAILING_MONTHS
 from gapatlas.operators.staging import stage_revenue
 from gapatlas.plans.models import Models
-from gapatlas.sources.scratch import materialize
 from gapatlas.streaming.job import StreamJob
 from gapatlas.streaming.running_table import RunningTable
-from gapatlas.streaming.state import facts_before_and_after
+from gapatlas.streaming.state import facts_before_and_after, running_maxima
 
 _STORE = ("uid", "country")
 
@@ -23,14 +23,21 @@ def _by_month(rows: DataFrame, key: tuple[str, ...] = MARKET) -> DataFrame:
     return rows.groupBy(*key, "datemonth").agg(total("revenue").alias("revenue"), F.expr("sum(stores) AS stores"))
 
 
+def _in_window(ledger: DataFrame) -> Column:
+    """Whether ``datemonth`` is after the start of the ledger's window. A ledger without months rules nothing out."""
+    start = F.add_months(ledger.selectExpr("max(datemonth)").scalar(), -TRAILING_MONTHS)
+    return F.coalesce(F.col("datemonth") > start, F.lit(True))
+
+
 class ValueBenchmarkStream(StreamJob):
     """Exact distinct stores in a moving window, without going back to earlier arrivals.
 
     The window always ends at the newest month seen, so a store is in it exactly when its last
     earning month is. A small ledger holds, per market and month, the revenue and the stores that
     last earned then. A batch adds its revenue and moves its stores forward; the benchmark is the
-    sum of the ledger's last twelve months. Each store's earning months are in Spark's state store,
-    of which a batch reads only its own stores.
+    sum of the ledger's last twelve months. Spark's state store holds only the months that were a
+    store's last after some batch. A batch reads just its own stores there, and a store whose rows
+    are all late goes no further than one lookup.
     """
 
     name = "value_benchmark"
@@ -45,28 +52,29 @@ class ValueBenchmarkStream(StreamJob):
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         dated = stage_revenue(arrivals).where("datemonth IS NOT NULL")
-        booked = self._countries.canonicalize(dated.selectExpr(*_STORE, "datemonth", "total_revenue AS revenue"))
-        months = booked.where("revenue IS NOT NULL AND country IS NOT NULL").drop("revenue")
+        booked = dated.selectExpr(*_STORE, "datemonth", "total_revenue AS revenue")
+        earned = bloom_reduced(booked.where("revenue IS NOT NULL"), self._merchants, "uid")
+        # Each spelling of a store's country has a last month of its own; the latest of them is the store's.
+        months = self._countries.canonicalize(running_maxima(earned, _STORE, "datemonth")).where("country IS NOT NULL")
         moves = facts_before_and_after(months, _STORE).selectExpr(
             *_STORE, "array_max(facts.datemonth) AS datemonth", "side AS stores"
         )
-        return union_all([moves, booked])
+        return union_all([moves, self._countries.canonicalize(booked)])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        changes = materialize(_by_month(batch, _STORE))
-        credited = changes.where("country IS NOT NULL AND (revenue IS NOT NULL OR stores != 0)").join(
-            self._merchants, "uid"
-        )
+        # The window never moves back, so a month that has left it cannot count again.
+        current = batch.where(_in_window(self._ledger.read())) if batch_id else batch
         # Rows without an amount or a merchant move the window too; they enter as a month of no market.
-        clock = changes.selectExpr("max(datemonth) AS datemonth")
-        self._ledger.add(batch_id, _by_month(union_all([credited, clock]).where("datemonth IS NOT NULL")))
+        counts = "country IS NOT NULL AND (revenue IS NOT NULL OR stores != 0)"
+        keyed = current.withColumns({name: F.expr(f"if({counts}, {name}, NULL)") for name in _STORE})
+        credited = _by_month(keyed, _STORE).join(self._merchants, "uid", "left")
+        self._ledger.add(batch_id, _by_month(credited.withColumn("country", F.expr("nvl2(merchant, country, NULL)"))))
         self.warehouse.replace(self.name, self._benchmark())
 
     def _benchmark(self) -> DataFrame:
         ledger = self._ledger.read()
-        start = F.add_months(ledger.selectExpr("max(datemonth)").scalar(), -TRAILING_MONTHS)
         return (
-            ledger.where(F.isnotnull("merchant") & (F.col("datemonth") > start))
+            ledger.where(F.isnotnull("merchant") & _in_window(ledger))
             .groupBy(*MARKET)
             .agg(total("revenue").alias("ttm_revenue"), F.expr("sum(stores) AS revenue_stores"))
             .selectExpr("*", REVENUE_PER_STORE)

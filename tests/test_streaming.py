@@ -86,6 +86,39 @@ def test_stores_and_markets_leave_the_benchmark_as_the_window_moves(follow):
     ]
 
 
+def test_the_benchmarks_state_grows_with_the_stores_and_not_with_their_months(spark, tmp_path):
+    uids = [str(number) for number in range(50)]
+    data_dir = write_inputs(tmp_path / "static", **{**SMALL_WORLD, "outlets": [outlet(uid, "Acme") for uid in uids]})
+    job = ValueBenchmarkStream(Models.over(spark, data_dir, tmp_path / "out"))
+
+    def state_after(name, months):
+        earners = [*uids, *(f"stranger {uid}" for uid in uids)]
+        rows = [earning(uid, f"{year}-{month:02d}", 1) for uid in earners for year in (2024, 2025) for month in months]
+        write_table(tmp_path / "arrivals" / f"{name}.parquet", job.follows, rows)
+        query = job.start(tmp_path / "arrivals")
+        query.awaitTermination()
+        return query.lastProgress.stateOperators
+
+    assert sum(operator.numRowsTotal for operator in state_after("first", range(2, 13, 2))) <= 3 * len(uids)
+    assert sum(operator.numRowsUpdated for operator in state_after("late", range(1, 12, 2))) <= len(uids)
+    assert rows_of(job.result(), "merchant", "ttm_revenue", "revenue_stores") == {("Acme", 600, 50): 1}
+
+
+def test_a_store_counts_once_whichever_spelling_brings_its_last_month(follow):
+    arrivals = [
+        [earning("a1", None, 1), earning(None, "2030-01", 1)],
+        [earning("a1", "2025-03", 1), earning("a1", "2025-06", 2, "NL"), earning("a2", "2024-06", 4)],
+        [earning("a1", "2025-04", 8), earning("a1", "2025-06", 16, "NL"), earning("a2", "2024-06-02", 32)],
+        [earning("a2", "2026-04", 64, "unknown"), earning("b1", "2026-01", None)],
+    ]
+    assert follow(ValueBenchmarkStream, arrivals, "merchant", "country", "ttm_revenue", "revenue_stores") == [
+        [],
+        [("Acme", "NORLAND", 3, 1)],
+        [("Acme", "NORLAND", 59, 2)],
+        [("Acme", "NORLAND", 18, 1)],
+    ]
+
+
 def test_a_late_record_lands_in_the_middle_of_a_timeline(follow):
     def seen(number, name):
         return outlet("u", name, loaded_at=day(number))
