@@ -5,17 +5,22 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapatlas.functions.money import total, total_or_zero
+from gapatlas.functions.money import AMOUNT, total, total_or_zero
 from gapatlas.functions.text import bare_id
 from gapatlas.operators import payments
 
 
+def _monthly_revenue(bills: DataFrame, name: str) -> DataFrame:
+    return bills.groupBy("uid", F.trunc("datemonth", "month").alias("month")).agg(total("total_revenue").alias(name))
+
+
 def trading_months(volumes: DataFrame, revenue: DataFrame, resolved: DataFrame, as_of: date, months: int) -> DataFrame:
     """Per ``merchant``, ``feed``, outlet (``uid``) and ``month`` with a positive ``volume``: the ``revenue`` booked.
 
     Months run from the start of the look-back to the one before that of ``as_of``. Revenue is null
     where nothing was billed; an amount of zero or less is still a bill. Both large tables are summed
-    per outlet and month before they meet, so a busy outlet reaches a join as one row a month.
+    per outlet and month before they meet, so a busy outlet reaches a join as one row a month. The feeds
+    are columns of these sums, not keys: a bill is not copied per feed, and the sums join where they lie.
     """
     end = F.trunc(F.lit(as_of), "month")
     gateway = payments.gateway_transactions(volumes, as_of, months)
@@ -23,22 +28,32 @@ def trading_months(volumes: DataFrame, revenue: DataFrame, resolved: DataFrame,
     trading = (
         gateway.select("feed", F.col("location_no").alias("uid"), "month", "amount")
         .union(acquiring.select("feed", "merchant_id", F.trunc("transaction_date", "month"), "amount"))
-        .where(F.col("month") < end)
-        .groupBy("feed", "uid", "month")
-        .agg(total("amount").alias("volume"))
-        .where("volume > 0")
+        .where(F.col("uid").isNotNull() & (F.col("month") < end))
+        .groupBy("uid", "month")
+        .agg(
+            total("if(feed = 'gateway', amount, NULL)").alias("gateway_volume"),
+            total("if(feed = 'acquiring', amount, NULL)").alias("acquiring_volume"),
+        )
+        .where("gateway_volume > 0 OR acquiring_volume > 0")
     )
     start = F.trunc(payments.lookback_start(as_of, months), "month")
-    as_each_feed = F.create_map(F.lit("gateway"), "uid", F.lit("acquiring"), bare_id("uid", payments.ACQUIRING_ID_TAG))
-    billed = (
-        revenue.where((F.col("datemonth") >= start) & (F.col("datemonth") < end))
-        .groupBy("uid", F.trunc("datemonth", "month").alias("month"))
-        .agg(F.sum("total_revenue").alias("revenue"))
-        .select(F.explode(as_each_feed).alias("feed", "uid"), "month", "revenue")
-        .groupBy("feed", "uid", "month")
-        .agg(total("revenue").alias("revenue"))
+    bills = revenue.where((F.col("datemonth") >= start) & (F.col("datemonth") < end))
+    # Both feeds take the bills under the very id. Acquiring also takes those that write it with its tag.
+    tagged = bills.where(F.col("uid").contains(payments.ACQUIRING_ID_TAG))
+    untagged = tagged.withColumn("uid", bare_id("uid", payments.ACQUIRING_ID_TAG))
+    per_feed = f"""
+        stack(2,
+            'gateway', gateway_volume, billed,
+            'acquiring', acquiring_volume, CAST(coalesce(billed + with_tag, billed, with_tag) AS {AMOUNT})
+        ) AS (feed, volume, revenue)
+    """
+    reconciled = (
+        trading.join(_monthly_revenue(bills, "billed"), ["uid", "month"], "left")
+        .join(_monthly_revenue(untagged, "with_tag"), ["uid", "month"], "left")
+        .selectExpr("uid", "month", per_feed)
+        .where("volume > 0")
+        .select("feed", "uid", "month", "volume", "revenue")
     )
-    reconciled = trading.join(billed, ["feed", "uid", "month"], "left")
     return reconciled.join(payments.feed_owners(resolved), ["feed", "uid"]).select("merchant", *reconciled.columns)
 
 

@@ -3,13 +3,40 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapatlas.functions.money import total
 from gapatlas.operators.countries import Countries
+from gapatlas.operators.joins import union_all
+from gapatlas.operators.resolution import outlet_merchants
 from gapatlas.operators.revenue import REVENUE_PER_STORE, TRAILING_MONTHS, store_revenue
+from gapatlas.operators.skew import has_heavy_key
 from gapatlas.operators.staging import stage_revenue
+from gapatlas.sources.scratch import materialize
+
+# Monthly sums are shuffled twice, to be made and to be joined, so they pay off from two rows a sum on.
+_LEAST_ROWS_PER_SUM = 2
+
+
+def _credit_in_parts(earned: DataFrame, is_busy: Column, resolved: DataFrame, countries: Countries) -> list[DataFrame]:
+    """Credited revenue of the busy outlets, summed per month ahead of the join, and of the others row by row."""
+    merchants = materialize(outlet_merchants(resolved))
+    others = earned.where(~is_busy).selectExpr("uid", "country", "month", "total_revenue AS revenue")
+    return [
+        store_revenue(earned.where(is_busy), merchants, countries, "month"),
+        countries.canonicalize(others).where("country IS NOT NULL").join(merchants, "uid"),
+    ]
+
+
+def _spans(credited: DataFrame, months: int) -> DataFrame:
+    """Revenue and stores per market, month and span. All but one of a store's rows in a month vouch for 0 months."""
+    next_month = "lead(month) OVER (PARTITION BY uid, merchant, country ORDER BY month)"
+    return (
+        credited.selectExpr("*", f"least(int(months_between({next_month}, month)), {months:d}) AS vouches_for")
+        .groupBy("merchant", "country", "month", "vouches_for")
+        .agg(F.expr("sum(revenue) AS revenue"), F.expr("count(*) AS stores"))
+    )
 
 
 def benchmark_history(
@@ -24,7 +51,8 @@ def benchmark_history(
     A month's revenue belongs to the windows of ``months`` anchors. A store is counted in a window
     through its last earning month there, so each of its months vouches for it until its next one.
     Both spans are known per store and month, which lets the rows be summed per market before they
-    are spread over the anchors: the large table is read once and never multiplied.
+    are spread over the anchors: the large table is never multiplied. Where most stores have about one
+    row a month, it is shuffled just once, by outlet, and only busy outlets are summed beforehand.
     """
     dated = stage_revenue(revenue).where("datemonth IS NOT NULL")
     if anchors:
@@ -32,17 +60,22 @@ def benchmark_history(
         dated = dated.where(F.col("datemonth").between(start, F.last_day(F.lit(max(anchors)))))
     dated = dated.withColumn("month", F.trunc("datemonth", "month"))
 
-    anchor_months = dated.selectExpr("month AS anchor_month").distinct()
+    is_busy = has_heavy_key(dated, "uid")
+    calendar = materialize(
+        dated.groupBy("month").agg(
+            F.count_if(~is_busy).alias("n_rows"), F.approx_count_distinct(F.xxhash64("uid", "country")).alias("n_sums")
+        )
+    )
+    anchor_months = calendar.selectExpr("month AS anchor_month")
     if anchors:
         anchor_months = anchor_months.where(F.col("anchor_month").isin(*anchors))
 
-    next_month = "lead(month) OVER (PARTITION BY uid, merchant, country ORDER BY month)"
-    spans = (
-        store_revenue(dated.where("total_revenue IS NOT NULL"), resolved, countries, "month")
-        .selectExpr("*", f"least(int(months_between({next_month}, month)), {months:d}) AS vouches_for")
-        .groupBy("merchant", "country", "month", "vouches_for")
-        .agg(F.expr("sum(revenue) AS revenue"), F.expr("count(*) AS stores"))
-    )
+    earned = dated.where("total_revenue IS NOT NULL")
+    if calendar.selectExpr(f"sum(n_rows) < {_LEAST_ROWS_PER_SUM} * sum(n_sums)").first()[0]:
+        parts = _credit_in_parts(earned, is_busy, resolved, countries)
+    else:
+        parts = [store_revenue(earned, resolved, countries, "month")]
+    spans = union_all(_spans(part, months) for part in parts)
     return (
         spans.selectExpr("*", f"explode(sequence(0, {months - 1:d})) AS age")
         .selectExpr("*", "add_months(month, age) AS anchor_month")

@@ -41,6 +41,11 @@ def _is_among(key: str, values: set) -> Column:
     return F.when(F.isnull(key), None in values).otherwise(F.col(key).isin(sorted(values - {None})))
 
 
+def has_heavy_key(rows: DataFrame, key: str) -> Column:
+    """Whether a row's ``key`` is one of the ``heavy_hitters`` of these rows. Never null."""
+    return _is_among(key, heavy_hitters(rows, key))
+
+
 def _bring_partners(many: DataFrame, partners: DataFrame, key: str, how: str, limit_bytes: int) -> DataFrame:
     """Broadcast the partners if they are measured to be few. Only otherwise are the many stored and salted."""
     partners = materialize(partners)

@@ -6,12 +6,12 @@ from decimal import Decimal
 
 import pytest
 
-from gapatlas.operators import products
+from gapatlas.operators import billing, products
 from gapatlas.queries import crosssell
 from gapatlas.settings import Settings
 from gapatlas.sources.warehouse import Warehouse
 from tests.samples import REGIONS, earning, fetch, outlet, rule
-from tests.support import frame, rows_of, write_inputs
+from tests.support import frame, rows_moved, rows_of, table, write_inputs
 
 JULY, JUNE, FAR_FUTURE = date(2025, 7, 1), date(2026, 6, 1), date(2030, 1, 1)
 
@@ -121,6 +121,45 @@ def test_a_zero_is_a_bill_but_a_missing_amount_is_not(spark, shop, tmp_path):
     assert rows_of(Warehouse(spark, tmp_path).read("unbilled_outlets")) == {("Acme", "gateway", "a1", JUNE, 100): 1}
 
 
+def traded(spark, volumes, earnings, owners):
+    resolved = frame(spark, "data_source string, uid string, merchant string", owners)
+    tables = table(spark, "payment_volumes", volumes), table(spark, "outlet_revenue", earnings)
+    return billing.trading_months(*tables, resolved, date(2026, 7, 1), 12)
+
+
+def test_each_feed_reads_a_shared_quoted_or_missing_id_in_its_own_way(spark):
+    volumes = [
+        *(sale(uid, "202507", 10) for uid in ("7", "7", "'7", "8", "", None)),
+        sale("9", "202507", -10),
+        *(acquired(uid, JULY, 5) for uid in ("7", "'7", "8", "9", "", None)),
+    ]
+    amounts = [("7", 1), ("7", 1), ("'7", 4), ("7''", 8), ("8", None), ("'8", 16), ("9", 32), ("'", 64), (None, 128)]
+    owners = [(feed, uid, "Acme") for feed in ("gateway", "acquiring") for uid in ("7", "'7", "8", "9", "", None)]
+    trading = traded(spark, volumes, [earning(uid, "2025-07", amount) for uid, amount in amounts], owners)
+    assert rows_of(trading, "feed", "uid", "volume", "revenue") == Counter(
+        [
+            ("gateway", "7", 20, 2),
+            ("gateway", "'7", 10, 4),
+            ("gateway", "8", 10, None),
+            ("gateway", "", 10, None),
+            ("acquiring", "7", 5, 14),
+            ("acquiring", "8", 5, 16),
+            ("acquiring", "9", 5, 32),
+            ("acquiring", "", 5, 64),
+        ]
+    )
+    assert trading.dtypes[-2:] == [("volume", "decimal(38,2)"), ("revenue", "decimal(38,2)")]
+    assert traded(spark, [], [], owners).isEmpty()
+
+
+def test_a_bill_is_shuffled_once_and_not_again_for_each_feed(spark, tmp_path, nothing_is_small):
+    earnings = [earning(str(uid), "2025-07", 1) for uid in range(2000)]
+    with rows_moved(spark, tmp_path) as moved:
+        found = rows_of(traded(spark, [sale("7", "202507", 10)], earnings, [("gateway", "7", "Acme")]))
+    assert found == {("Acme", "gateway", "7", JULY, 10, 1): 1}
+    assert moved["shuffled"] < 2100
+
+
 def test_every_record_and_listing_carries_the_locations_whole_volume(spark, shop):
     estate = crosssell.internal_estate(spark, shop)
     columns = ("location_no", "location_is_dcc", "gateway_volume", "txn_count", "first_seen", "is_active")
