Shuffle tagged bills once in billing_reconciliation

Symptom: billing_reconciliation wrote and read 111 MB of shuffle for 82 MB of input.
Evidence: The monthly revenue sums were the largest shuffle, 32 MB in 2.03 million rows. 0.47 million of those have an id with the acquiring tag and were shuffled a second time without it. The copy as written can only match a gateway location whose own id has the tag.
Fix: Store the outlet owners first, and leave that copy out unless an owned id has the tag. The owners stay in a sort-merge join, because they grow with the estate.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 832 -> 607 s, shuffle 2.10 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.85 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 772 -> 738 MB; at 6 GB of input CPU 3306 -> 2048 s, shuffle 11.69 -> 6.68 GB, spill 4.64 -> 0.00 GB, read 3.99 -> 5.13 GB, longest task 39 -> 30 s, peak JVM execution memory of a task 1141 -> 772 MB; with hot keys, at 1 GB of input CPU 766 -> 595 s, shuffle 1.84 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.83 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 772 -> 646 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gapatlas.functions.money import AMOUNT, total, total_or_zero
 from gapatlas.functions.text import bare_id
 from gapatlas.operators import payments
+from gapatlas.sources.scratch import materialize
 
 
 def _monthly_revenue(bills: DataFrame, name: str) -> DataFrame:
@@ -38,9 +39,12 @@ def trading_months(volumes: DataFrame, revenue: DataFrame, resolved: DataFrame,
     )
     start = F.trunc(payments.lookback_start(as_of, months), "month")
     bills = revenue.where((F.col("datemonth") >= start) & (F.col("datemonth") < end))
+    owners = materialize(payments.feed_owners(resolved).where("uid IS NOT NULL"))
     # Both feeds take the bills under the very id. Acquiring also takes those that write it with its tag.
-    tagged = bills.where(F.col("uid").contains(payments.ACQUIRING_ID_TAG))
-    untagged = tagged.withColumn("uid", bare_id("uid", payments.ACQUIRING_ID_TAG))
+    is_tagged = F.col("uid").contains(payments.ACQUIRING_ID_TAG)
+    untagged = bills.where(is_tagged).withColumn("uid", bare_id("uid", payments.ACQUIRING_ID_TAG))
+    # As written, a tagged id can only be a gateway location's. Unless one has the tag, such bills move just once.
+    as_written = bills.where(~is_tagged) if owners.where(is_tagged).isEmpty() else bills
     per_feed = f"""
         stack(2,
             'gateway', gateway_volume, billed,
@@ -48,13 +52,14 @@ def trading_months(volumes: DataFrame, revenue: DataFrame, resolved: DataFrame,
         ) AS (feed, volume, revenue)
     """
     reconciled = (
-        trading.join(_monthly_revenue(bills, "billed"), ["uid", "month"], "left")
+        trading.join(_monthly_revenue(as_written, "billed"), ["uid", "month"], "left")
         .join(_monthly_revenue(untagged, "with_tag"), ["uid", "month"], "left")
         .selectExpr("uid", "month", per_feed)
         .where("volume > 0")
         .select("feed", "uid", "month", "volume", "revenue")
     )
-    return reconciled.join(payments.feed_owners(resolved), ["feed", "uid"]).select("merchant", *reconciled.columns)
+    # The owners grow with the estate, so they are not broadcast, however little their files weigh.
+    return reconciled.join(owners.hint("merge"), ["feed", "uid"]).select("merchant", *reconciled.columns)
 
 
 def billing_summary(trading: DataFrame) -> DataFrame:

@@ -160,6 +160,38 @@ def test_a_bill_is_shuffled_once_and_not_again_for_each_feed(spark, tmp_path, no
     assert moved["shuffled"] < 2100
 
 
+def test_a_tagged_bill_is_shuffled_once_when_no_gateway_location_has_the_tag(spark, tmp_path, nothing_is_small):
+    earnings = [earning(f"'{uid}", "2025-07", 1) for uid in range(2000)]
+    owners = [("acquiring", "'7", "Acme"), ("gateway", "7", "Bolt")]
+    with rows_moved(spark, tmp_path) as moved:
+        found = rows_of(traded(spark, [acquired("7", JULY, 5), sale("7", "202507", 10)], earnings, owners))
+    assert found == {("Acme", "acquiring", "7", JULY, 5, 1): 1, ("Bolt", "gateway", "7", JULY, 10, None): 1}
+    assert moved["shuffled"] < 2100
+
+
+def test_repeated_missing_and_unowned_ids_count_alike_when_no_gateway_location_has_the_tag(spark):
+    volumes = [
+        *(sale(uid, "202507", 10) for uid in ("7", "7", "'7", "", None)),
+        *(acquired(uid, JULY, 5) for uid in ("7", "'7", "8", "", None)),
+    ]
+    amounts = [("7", 1), ("7", 1), ("'7", 4), ("'7", 4), ("'8", None), ("'", 16), (None, 32)]
+    earnings = [earning(uid, "2025-07", amount) for uid, amount in amounts]
+    owners = [
+        *(("gateway", uid, "Acme") for uid in ("7", "7", "", None)),
+        *(("acquiring", uid, "Acme") for uid in ("'7", "7", "'8", "'", None)),
+    ]
+    assert rows_of(traded(spark, volumes, earnings, owners), "feed", "uid", "volume", "revenue") == Counter(
+        [
+            ("gateway", "7", 20, 2),
+            ("gateway", "", 10, None),
+            ("acquiring", "7", 5, 10),
+            ("acquiring", "8", 5, None),
+            ("acquiring", "", 5, 16),
+        ]
+    )
+    assert traded(spark, volumes, earnings, []).isEmpty()
+
+
 def test_every_record_and_listing_carries_the_locations_whole_volume(spark, shop):
     estate = crosssell.internal_estate(spark, shop)
     columns = ("location_no", "location_is_dcc", "gateway_volume", "txn_count", "first_seen", "is_active")
